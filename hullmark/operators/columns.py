@@ -1,0 +1,98 @@
+"""Steps that rewrite whole text columns of a vessel table. None of them shuffles or leaves the JVM."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from typing import Literal
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from hullmark.functions import measures
+from hullmark.functions.text import matched_group, non_empty, trimmed, without_unit
+
+
+def strip_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Remove Unicode white space at both ends of each column."""
+    return df.withColumns({col: trimmed(col) for col in cols})
+
+
+def blank_to_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Turn empty cells into nulls."""
+    return df.withColumns({col: non_empty(col) for col in cols})
+
+
+def grouped_int_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Read cells such as ``151,200`` as integers; signs, decimals and dashes give null."""
+    return df.withColumns({col: measures.grouped_integer(col) for col in cols})
+
+
+def strip_unit_columns(
+    df: DataFrame, units: Mapping[str, str], otherwise: Literal["null", "keep"] = "null"
+) -> DataFrame:
+    """Remove each column's unit, as in ``14.6 m``. ``otherwise`` says what becomes of a cell without it."""
+    if otherwise not in ("null", "keep"):
+        raise ValueError(f"otherwise must be 'null' or 'keep', not {otherwise!r}")
+    bare = {col: without_unit(col, unit) for col, unit in units.items()}
+    return df.withColumns(bare if otherwise == "null" else {col: F.coalesce(text, col) for col, text in bare.items()})
+
+
+def split_size_x(df: DataFrame, col: str) -> DataFrame:
+    """Replace a column like ``274 x 48 m`` by the texts ``length_m`` and ``width_m``, both or neither."""
+    return _split(df, col, measures.SIZE, "length_m", "width_m")
+
+
+def split_course_speed(df: DataFrame, col: str, decimal_course: bool = False) -> DataFrame:
+    """Replace a column like ``215° / 11.4 kn`` by the texts ``course_deg`` and ``speed_kn``, both or neither."""
+    pattern = measures.DECIMAL_COURSE_AND_SPEED if decimal_course else measures.WHOLE_COURSE_AND_SPEED
+    return _split(df, col, pattern, "course_deg", "speed_kn")
+
+
+def split_size_slash(df: DataFrame, col: str) -> DataFrame:
+    """Replace a column like ``274 / 48`` by the integers ``length_m`` and ``width_m``, each read on its own."""
+    has_one_slash = F.expr(f"length({col}) - length(replace({col}, '/')) = 1")
+    sides = {
+        name: F.when(has_one_slash, measures.grouped_integer(F.substring_index(col, "/", side)))
+        for name, side in (("length_m", 1), ("width_m", -1))
+    }
+    return df.withColumns(sides).drop(col)
+
+
+def imo_from_path(df: DataFrame, col: str) -> DataFrame:
+    """Add ``imo``: whatever follows the last slash of a link."""
+    return df.withColumn("imo", F.substring_index(col, "/", -1))
+
+
+def cast_numeric(df: DataFrame, types: Mapping[str, str], strict: bool = False) -> DataFrame:
+    """Convert text columns to ``double`` or an integer type.
+
+    Unreadable text becomes null, or with ``strict`` fails the job and names the cell.
+    """
+
+    def convert(col: str, dtype: str) -> Column:
+        number = measures.decimal_number(col) if dtype == "double" else measures.whole_number(col, dtype)
+        if not strict:
+            return number
+        failure = F.raise_error(F.concat(F.lit(f"unreadable {col}: "), col))
+        return F.coalesce(number, F.when(F.col(col) != "", failure))
+
+    return df.withColumns({col: convert(col, dtype) for col, dtype in types.items()})
+
+
+def evaluated_once(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Keep later filters from repeating the parsing behind these columns.
+
+    Catalyst pushes a filter below a projection by copying the projected expression into it, once per mention.
+    It cannot push one through a generator, and a generator over a one-element array changes no rows.
+    """
+    others = [_quoted(col) for col in df.columns if col not in cols]
+    generated = f"inline(array(struct({', '.join(map(_quoted, cols))})))"
+    return df.selectExpr(*others, generated).selectExpr(*map(_quoted, df.columns))
+
+
+def _quoted(col: str) -> str:
+    return "`" + col.replace("`", "``") + "`"
+
+
+def _split(df: DataFrame, col: str, pattern: str, *names: str) -> DataFrame:
+    return df.withColumns({name: matched_group(col, pattern, group) for group, name in enumerate(names, 1)}).drop(col)

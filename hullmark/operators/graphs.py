@@ -1,0 +1,115 @@
+"""Connected components, PageRank and shortest paths over tables of edges.
+
+Loops write each pass to the shared folder, so their plans stay short and a lost executor costs one pass at most.
+"""
+
+from __future__ import annotations
+
+import math
+from collections import defaultdict
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hullmark.operators import graph_tasks
+from hullmark.operators.skew import is_small, join_lookup, salted_join
+from hullmark.session import materialize
+
+EDGES_PER_TASK = 1_000_000
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """From edges between the integers ``a`` and ``b``, each ``node`` with the smallest node of its ``component``.
+
+    That smallest node has no row of its own. Each task first contracts its share of the edges. What crosses tasks
+    is resolved by the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
+    Beyond" (2014), which need few passes even for very long chains and never add edges.
+    """
+    links = materialize(_pointing_down(edges), "edges")
+    while (n_tasks := math.ceil(links.count() / EDGES_PER_TASK)) > 0:
+        shares = links.repartitionByRange(n_tasks, "parent", "node")
+        links = materialize(shares.mapInPandas(graph_tasks.contract_edges, links.schema), "edges")
+        if n_tasks == 1 or _are_stars(links):
+            break
+        links = materialize(_small_star(materialize(_large_star(links), "edges")), "edges")
+    return links.withColumnRenamed("parent", "component")
+
+
+def _pointing_down(edges: DataFrame) -> DataFrame:
+    return edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent").distinct()
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node with a parent has just one, and no children."""
+    roles = links.selectExpr("stack(2, node, true, parent, false) AS (node, has_parent)")
+    return roles.groupBy("node").agg(F.expr("bool_or(has_parent) AND count(*) > 1 AS bad")).where("bad").isEmpty()
+
+
+def _lowest_parents(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.expr("min(parent) AS lowest"))
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Move every node's children to its lowest parent."""
+    moved = salted_join(links, _lowest_parents(links).withColumnRenamed("node", "parent"), ["parent"], "left")
+    return _pointing_down(moved.selectExpr("node AS a", "coalesce(lowest, parent) AS b"))
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Move every node's other parents to its lowest one."""
+    moved = salted_join(links, _lowest_parents(links), ["node"])
+    return _pointing_down(moved.selectExpr("if(parent = lowest, node, parent) AS a", "lowest AS b"))
+
+
+def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
+    """The ``score`` of each ``node``, from materialized links with ``source``, ``target`` and ``weight``.
+
+    A walker follows a link, chosen by weight, with probability ``damping``, and otherwise or at a dead end jumps
+    anywhere. A network that measures small is iterated inside one task, and a larger one with a join per pass.
+    """
+    totals = links.groupBy("source").agg(F.expr("sum(weight) AS total"))
+    weighted = links.join(totals, "source").selectExpr("source", "target", "weight / total AS share")
+    shares = materialize(weighted.union(nodes.selectExpr("node", "node", "0D")), "shares")
+    if is_small(shares):
+        iterate = partial(graph_tasks.iterate_ranks, damping=damping, tolerance=tolerance)
+        return shares.coalesce(1).mapInPandas(iterate, nodes.selectExpr("node", "0D AS score").schema)
+
+    n_nodes = nodes.count()
+    scores, change = nodes.select("node", F.lit(1 / n_nodes).alias("score")), math.inf
+    while change > tolerance:
+        flows = join_lookup(shares, scores.withColumnRenamed("node", "source"), ["source"])
+        inflows = flows.groupBy(F.expr("target AS node")).agg((F.expr("sum(score * share)") * damping).alias("followed"))
+        step = materialize(inflows.join(scores, "node"), "scores")
+        updated = F.col("followed") + (1 - step.agg(F.sum("followed")).first()[0]) / n_nodes
+        change = step.agg(F.sum(F.abs(updated - F.col("score")))).first()[0]
+        scores = step.select("node", updated.alias("score"))
+    return scores
+
+
+def shortest_paths(links: DataFrame) -> DataFrame:
+    """The least ``cost`` from every ``source`` to every other ``target``, and the fewest ``n_links`` at that cost.
+
+    Materialized links that measure small are broadcast and the sources shared out among tasks. Otherwise, routes
+    that have just improved are extended by one link per pass until none improves.
+    """
+    routes = links.where("source != target").selectExpr("source", "target", "double(cost) AS cost", "1 AS n_links")
+    if is_small(links):
+        context = links.sparkSession.sparkContext
+        outgoing = defaultdict(list)
+        for source, target, cost, _ in routes.collect():
+            outgoing[source].append((target, cost))
+        sources = routes.select("source").repartition(context.defaultParallelism, "source").distinct()
+        return sources.mapInPandas(partial(graph_tasks.search_routes, links=context.broadcast(outgoing)), routes.schema)
+
+    onward = routes.selectExpr("source AS target", "target AS next_target", "cost AS step")
+    improved = routes
+    while not improved.isEmpty():
+        extended = salted_join(improved, onward, ["target"]).where("source != next_target")
+        offers = routes.selectExpr("*", "false AS is_new").union(
+            extended.selectExpr("source", "next_target", "cost + step", "n_links + 1", "true")
+        )
+        best = offers.groupBy("source", "target").agg(F.expr("min(struct(cost, n_links, is_new)) AS best"))
+        best = materialize(best.select("source", "target", "best.*"), "routes")
+        routes, improved = best.drop("is_new"), best.where("is_new").drop("is_new")
+    return routes

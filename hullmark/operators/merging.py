@@ -1,0 +1,49 @@
+"""Reduce the many records of one ship or page to a single row.
+
+Everything here is combined within each input partition before the shuffle, so a key with very many records
+costs no more than any other.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def first_row(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+    """The whole row that comes first in ``order`` for each key."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return df.withColumn("_place", place).where("_place = 1").drop("_place")
+
+
+def latest_row(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The whole row that comes last in ``order`` for each key."""
+    return first_row(df, keys, [F.desc(col) for col in order])
+
+
+def latest_per_imo(df: DataFrame, order: str | Sequence[str] = "row_seq") -> DataFrame:
+    """One row per IMO with the last non-null value of every other column, so a row may mix several records."""
+    order = [order] if isinstance(order, str) else list(order)
+    values = [col for col in df.columns if col not in ("imo", *order)]
+    return df.groupBy("imo").agg(*(F.expr(f"max_by(`{col}`, {_stamp(col, order)}) AS `{col}`") for col in values))
+
+
+def stamp_values(df: DataFrame, cols: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Record beside each value, as ``<column>_as_of``, where in ``order`` it was seen."""
+    return df.selectExpr("*", *(f"{_stamp(col, order)} AS {col}_as_of" for col in cols))
+
+
+def newest_stamped(cols: Sequence[str]) -> list[Column]:
+    """Aggregates that keep each column's newest stamped value, together with its stamp.
+
+    Their result can be merged again with further stamped rows, in any order and any number of times.
+    """
+    values = [F.expr(f"max_by({col}, {col}_as_of) AS {col}") for col in cols]
+    return values + [F.expr(f"max({col}_as_of) AS {col}_as_of") for col in cols]
+
+
+def _stamp(col: str, order: Sequence[str]) -> str:
+    position = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
+    return f"if(`{col}` IS NULL, NULL, {position})"

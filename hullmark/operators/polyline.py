@@ -1,0 +1,51 @@
+"""Douglas-Peucker line simplification over many lines at once, for use inside Spark tasks."""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+# Tasks carry this module with them, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def thin_pieces(batches: Iterator[pa.RecordBatch], tolerance: float) -> Iterator[pa.RecordBatch]:
+    """Filter ordered fixes in which ``starts_piece`` marks each new line. A line may span batches."""
+
+    def thinned(fixes: pa.Table) -> list[pa.RecordBatch]:
+        lon, lat, starts = (fixes[name].to_numpy() for name in ("lon", "lat", "starts_piece"))
+        return fixes.filter(points_to_keep(lon + 1j * lat, starts, tolerance)).to_batches()
+
+    unfinished = []
+    for batch in filter(len, batches):
+        fixes = pa.Table.from_batches([*unfinished, batch])
+        last_start = np.flatnonzero(fixes["starts_piece"].to_numpy())[-1]
+        yield from thinned(fixes.slice(0, last_start))
+        unfinished = fixes.slice(last_start).to_batches()
+    if unfinished:
+        yield from thinned(pa.Table.from_batches(unfinished))
+
+
+def points_to_keep(points: np.ndarray, starts: np.ndarray, tolerance: float) -> np.ndarray:
+    """Which of the complex ``points`` to keep. Each pass splits every open span at its furthest point."""
+    keep = starts | np.roll(starts, -1)
+    undecided = np.flatnonzero(~keep)
+    while undecided.size:
+        kept = np.flatnonzero(keep)
+        span = np.searchsorted(kept, undecided)
+        offset = points[undecided] - points[kept[span - 1]]
+        chord = points[kept[span]] - points[kept[span - 1]]
+        along = np.divide(offset, chord, out=np.zeros_like(offset), where=chord != 0).real.clip(0, 1)
+        error = np.abs(offset - along * chord)
+
+        worst = np.zeros(kept.size)
+        np.maximum.at(worst, span, error)
+        is_open = worst[span] > tolerance
+        furthest = np.flatnonzero(is_open & (error == worst[span]))
+        keep[undecided[furthest[np.diff(span[furthest], prepend=0) > 0]]] = True
+        undecided = undecided[is_open & ~keep[undecided]]
+    return keep

@@ -1,0 +1,128 @@
+"""Ordered computations per group that never put a whole group into one task.
+
+A plain window sends every row of a group to the same task, and one radio id can own a third of a position
+archive. Here each group is cut into *slices* that follow its order. Windows run within a slice, each slice is
+summarised in one row, and a second window over those summaries tells every slice what came before it.
+
+Rows carry their slice number in the ``SLICE`` column; null marks a group small enough to stay whole. Group keys
+must not be null.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from hullmark.functions.clock import DAY, MINUTE, period_number
+from hullmark.operators import skew
+
+SLICE = "_slice"
+_SLICES_PER_E_FOLD = 256
+
+
+def slice_by_time(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """Cut heavy groups into periods: the more rows a group has, the shorter they are, down to a minute.
+
+    The length depends on the row count alone, so stray timestamps cannot stretch it, and the calendar bounds
+    the number of slices in a group.
+    """
+    length = f"greatest({DAY * skew.HEAVY_GROUP_ROWS} div _group_rows, {MINUTE})"
+    number = F.when(F.expr("_group_rows IS NOT NULL"), period_number(time, length))
+    return rows.join(skew.heavy_groups(rows, keys), list(keys), "left").withColumn(SLICE, number).drop("_group_rows")
+
+
+def slice_by_magnitude(rows: DataFrame, value: str) -> DataFrame:
+    """Cut groups ordered by a number into bands about 0.4% wide; all 64-bit integers need some 22,000."""
+    band = f"bigint(signum({value})) * floor(log1p(abs({value})) * {_SLICES_PER_E_FOLD})"
+    return rows.withColumn(SLICE, F.expr(band))
+
+
+def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, value: Column) -> DataFrame:
+    """Add the last non-null ``value`` among the group's earlier rows as column ``name``.
+
+    With a value that is never null, such as a struct, this is ``lag``.
+    """
+    rows = rows.withColumn("_value", value)
+    earlier = (Window.unboundedPreceding, -1)
+    latest = F.last("_value", ignorenulls=True)
+    closing = F.expr(f"max_by(_value, if(_value IS NULL, NULL, struct({', '.join(order)}))) AS _value")
+    carried = (
+        rows.where(f"{SLICE} IS NOT NULL")
+        .groupBy(*keys, SLICE)
+        .agg(closing)
+        .withColumn("_carried", latest.over(Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(*earlier)))
+        .drop("_value")
+    )
+    return (
+        rows.withColumn(name, latest.over(Window.partitionBy(*keys, SLICE).orderBy(*order).rowsBetween(*earlier)))
+        .join(carried, [*keys, SLICE], "left")
+        .withColumn(name, F.coalesce(name, "_carried"))
+        .drop("_value", "_carried")
+    )
+
+
+def with_running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *amounts: str) -> DataFrame:
+    """For each amount column add ``<amount>_so_far``, which includes the row, and the group's ``<amount>_total``.
+
+    Every row needs a slice number.
+    """
+    by_group = f"PARTITION BY {', '.join(keys)}" if keys else ""
+    by_slice = f"PARTITION BY {', '.join([*keys, SLICE])}"
+    so_far = "ROWS UNBOUNDED PRECEDING"
+    before = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    offsets = (
+        rows.groupBy(*keys, SLICE)
+        .agg(*(F.expr(f"sum({amount}) AS {amount}") for amount in amounts))
+        .selectExpr(
+            *keys,
+            SLICE,
+            *(f"sum({amount}) OVER ({by_group} ORDER BY {SLICE} {before}) AS {amount}_so_far" for amount in amounts),
+            *(f"sum({amount}) OVER ({by_group}) AS {amount}_total" for amount in amounts),
+        )
+    )
+    within_slice = f"OVER ({by_slice} ORDER BY {', '.join(order)} {so_far})"
+    totals = {
+        f"{amount}_so_far": F.expr(f"coalesce({amount}_so_far, 0) + {amount}_in_slice") for amount in amounts
+    }
+    return (
+        rows.selectExpr("*", *(f"sum({amount}) {within_slice} AS {amount}_in_slice" for amount in amounts))
+        .join(offsets, [*keys, SLICE], "left")
+        .withColumns(totals)
+        .drop(*(f"{amount}_in_slice" for amount in amounts))
+    )
+
+
+def as_of_join(
+    rows: DataFrame,
+    events: DataFrame,
+    key: str,
+    *,
+    row_time: str,
+    event_time: str,
+    event_id: str,
+    name: str,
+    forward: bool = False,
+) -> DataFrame:
+    """Attach to each row, as struct ``name``, its key's latest event at or before the row's time.
+
+    With ``forward`` it is the earliest event at or after that time. Among simultaneous events the highest
+    ``event_id`` wins, or the lowest with ``forward``. Both tables are merged into one sliced timeline, so the
+    work grows with the sum of their sizes and not with the product.
+    """
+
+    def position(time: str) -> str:
+        return f"timestamp_micros(-unix_micros({time})) AS _time" if forward else f"{time} AS _time"
+
+    probes = rows.selectExpr("*", position(row_time), "true AS _is_row")
+    marks = events.selectExpr(
+        key,
+        position(event_time),
+        "false AS _is_row",
+        f"{'~' if forward else ''}{event_id} AS _id",
+        f"struct(* EXCEPT ({key})) AS _event",
+    )
+    timeline = slice_by_time(probes.unionByName(marks, allowMissingColumns=True), [key], "_time")
+    matched = with_previous(timeline, [key], ["_time", "_is_row", "_id"], name, F.col("_event"))
+    return matched.where("_is_row").select(*rows.columns, name)

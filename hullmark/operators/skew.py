@@ -1,0 +1,98 @@
+"""Joins that stay balanced when one key holds a large part of the rows.
+
+Spark's adaptive skew handling only applies when both sides of a join come straight from a shuffle, which is not
+the case when one side is an aggregate on the join key. These helpers do not depend on it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import cached_property
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+HEAVY_GROUP_ROWS = 10_000
+MAX_HEAVY_GROUPS = 10_000
+MAX_SALTS = 4096
+
+
+def is_small(df: DataFrame) -> bool:
+    """Measure whether ``df`` holds at most ``MAX_BROADCAST_BYTES``, so that one task or a broadcast can hold it."""
+    variable_width = (StringType, BinaryType, ArrayType, MapType, StructType)
+    lengths = [
+        f"coalesce(octet_length(string(`{field.name}`)), 0)"
+        for field in df.schema
+        if isinstance(field.dataType, variable_width)
+    ]
+    row_bytes = " + ".join([f"{8 * (len(df.columns) + 1)}L", *lengths])
+    return (df.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
+def heavy_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The groups worth splitting, with their size in ``_group_rows``, marked for broadcast.
+
+    The list has at most ``MAX_HEAVY_GROUPS`` rows by construction. A group that misses it is processed whole,
+    and holds less than one part in ``MAX_HEAVY_GROUPS`` of the table.
+    """
+    sizes = rows.groupBy(*keys).agg(F.expr("count(*) AS _group_rows")).where(f"_group_rows > {HEAVY_GROUP_ROWS}")
+    return F.broadcast(sizes.orderBy(F.desc("_group_rows"), *keys).limit(MAX_HEAVY_GROUPS))
+
+
+def salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Shuffle join that spreads each heavy key of ``facts`` over many tasks.
+
+    Only the lookup rows of heavy keys are repeated. The salt is a hash of the fact row, so a retried task sends
+    every row where the first attempt did. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    """
+    heavy = heavy_groups(facts, on)
+    salts = f"int(least(ceil(coalesce(_group_rows, 1) / {HEAVY_GROUP_ROWS}), {MAX_SALTS}))"
+    has_null_key = " OR ".join(f"`{key}` IS NULL" for key in on)
+    hashable = [f"`{field.name}`" for field in facts.schema if "map<" not in field.dataType.simpleString()]
+    fact_salt = f"int(pmod(xxhash64({', '.join(hashable)}), if({has_null_key}, {MAX_SALTS}, {salts})))"
+
+    def with_salt(side: DataFrame, salt: str) -> DataFrame:
+        return side.join(heavy, list(on), "left").withColumn("_salt", F.expr(salt)).drop("_group_rows")
+
+    copies = with_salt(lookup, f"explode(sequence(0, {salts} - 1))")
+    return with_salt(facts, fact_salt).join(copies, [*on, "_salt"], how).drop("_salt")
+
+
+class Lookup:
+    """A table that facts are joined to: broadcast if it measures small, otherwise shuffled with salt.
+
+    Measuring evaluates the table, once however many joins follow, so pass one that is cheap or materialized.
+    """
+
+    def __init__(self, table: DataFrame, on: Sequence[str]):
+        self.table = table
+        self.on = list(on)
+
+    @cached_property
+    def is_small(self) -> bool:
+        return is_small(self.table)
+
+    def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
+        if self.is_small:
+            return facts.join(F.broadcast(self.table), self.on, how)
+        if facts.isStreaming:
+            return facts.join(self.table, self.on, how)
+        return salted_join(facts, self.table, self.on, how)
+
+
+def join_lookup(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``facts`` to a ``Lookup`` that is needed only once."""
+    return Lookup(table, on).join(facts, how)
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Give every core a share of costly per-row work when ``df`` comes from fewer files than there are cores.
+
+    A large table has enough files and is left alone, so this never shuffles much.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or not 0 < len(df.inputFiles()) < cores:
+        return df
+    return df.repartition(cores, key)

@@ -1,0 +1,75 @@
+"""Exact and approximate summaries of numeric columns."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hullmark.operators.sequences import slice_by_magnitude, with_running_totals
+
+QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+
+
+def column_moments(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """One row with ``<column>_mean`` and the sample deviation ``<column>_std`` of each column, skipping nulls."""
+    return df.selectExpr(
+        *(moment for col in cols for moment in (f"avg({col}) AS {col}_mean", f"stddev_samp({col}) AS {col}_std"))
+    )
+
+
+def describe(df: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float] = QUARTILES) -> DataFrame:
+    """Per group: ``n``, ``mean``, sample ``std``, ``min``, exact interpolated quantiles and ``max``.
+
+    Spark's ``percentile`` gathers a group's values in the memory of one task. Instead, rows are first reduced to
+    a histogram, and a sliced running count finds the values that stand at the wanted ranks.
+    """
+    histogram = (
+        df.where(f"{value} IS NOT NULL")
+        .groupBy(*keys, F.expr(f"{value} AS x"))
+        .agg(F.expr("count(*) AS hits"))
+        .selectExpr(*keys, "double(x) AS x", "hits", "hits * double(x) AS mass")
+    )
+    ranked = with_running_totals(slice_by_magnitude(histogram, "x"), keys, ["x"], "hits", "mass")
+
+    def quantile(name: str, share: float) -> str:
+        below, above = (
+            f"min(x) FILTER (WHERE hits_so_far > {rounding}((hits_total - 1) * {share}D))"
+            for rounding in ("floor", "ceil")
+        )
+        return f"{below} + ({above} - {below}) * ((sum(hits) - 1) * {share}D % 1) AS {name}"
+
+    statistics = [
+        "coalesce(sum(hits), 0) AS n",
+        "sum(mass) / sum(hits) AS mean",
+        "sqrt(try_divide(sum(hits * pow(x - mass_total / hits_total, 2)), sum(hits) - 1)) AS std",
+        "min(x) AS min",
+        *(quantile(name, share) for name, share in quantiles.items()),
+        "max(x) AS max",
+    ]
+    return ranked.groupBy(*keys).agg(*map(F.expr, statistics))
+
+
+def describe_segments(df: DataFrame, cols: Sequence[str], by: str = "segment") -> DataFrame:
+    """``describe`` for several columns at once: one row per group and ``metric``, from a single scan."""
+    return describe(df.unpivot(by, list(cols), "metric", "value"), [by, "metric"], "value")
+
+
+def approximate_quartiles(df: DataFrame, cols: Sequence[str], by: str, accuracy: int = 1000) -> DataFrame:
+    """Per group and ``metric``: exact ``n``, ``min`` and ``max``, and quartiles within ``n / accuracy`` ranks."""
+    shares = ", ".join(map(str, QUARTILES.values()))
+    sketched = (
+        df.unpivot(by, list(cols), "metric", "value")
+        .where("value IS NOT NULL")
+        .groupBy(by, "metric")
+        .agg(
+            F.expr("count(*) AS n"),
+            F.expr("min(value) AS min"),
+            F.expr(f"percentile_approx(value, array({shares}), {accuracy}) AS quartiles"),
+            F.expr("max(value) AS max"),
+        )
+    )
+    # The sketch works in doubles, whose rounding can push a huge integer past the exact extremes.
+    clamped = (f"least(greatest(quartiles[{index}], min), max) AS {name}" for index, name in enumerate(QUARTILES))
+    return sketched.selectExpr(by, "metric", "n", "min", *clamped, "max")
