@@ -35,14 +35,14 @@ def positions_with_report(archive: DataFrame, raw_reports: DataFrame) -> DataFra
 
 
 def draught_reports(raw_reports: DataFrame) -> DataFrame:
-    """Each report that names a ship once, with its ``imo`` and its ``draught_m`` if that is positive."""
-    reports = timed_reports(raw_reports, "imo", "draught_m").where(NAMES_A_SHIP)
-    return reports.withColumn("draught_m", F.expr("nullif(draught_m, 0)")).distinct()
+    """Each report once, with its ``imo`` if that names a ship and its ``draught_m`` if that is positive."""
+    known = {"imo": F.expr(f"if({NAMES_A_SHIP}, imo, NULL)"), "draught_m": F.expr("nullif(draught_m, 0)")}
+    return timed_reports(raw_reports, *known).withColumns(known).distinct()
 
 
 def draught_changes(reports: DataFrame, min_change_m: float = 1) -> DataFrame:
     """The ``draught_reports`` in which a ship floats notably deeper or higher than before: loads and discharges."""
-    soundings = slice_by_time(reports.where("draught_m IS NOT NULL"), ["imo"], "reported_at")
+    soundings = slice_by_time(reports.where("imo IS NOT NULL AND draught_m IS NOT NULL"), ["imo"], "reported_at")
     return (
         with_previous(soundings, ["imo"], REPORT_ORDER, "previous", F.struct("reported_at", "draught_m"))
         .where(F.expr("round(abs(draught_m - previous.draught_m), 3)") >= min_change_m)

@@ -23,7 +23,7 @@ UNKNOWN_ZONE = "(unknown)"
 
 def tanker_directory(reports: DataFrame, details: DataFrame) -> DataFrame:
     """One row per radio id that last reported the IMO of an oil carrier, with that ship's capacity in barrels."""
-    identified = reports.where(f"mmsi != {DEFAULT_MMSI}").select("mmsi", *REPORT_ORDER, "imo")
+    identified = reports.where(f"mmsi != {DEFAULT_MMSI} AND imo IS NOT NULL").select("mmsi", *REPORT_ORDER, "imo")
     radios = latest_row(identified, ["mmsi"], REPORT_ORDER).select("mmsi", "imo")
     return salted_join(radios, oil_carriers(details), ["imo"]).selectExpr(
         "mmsi", "imo", "ship_type", "dwt", "draught_m AS design_draught_m", "barrels"
