@@ -9,63 +9,65 @@ from hullmark.functions.clock import DAY, micros_between
 from hullmark.functions.text import comparable_name
 from hullmark.models.evaluation import Estimates
 from hullmark.operators.merging import first_row
-from hullmark.operators.sequences import as_of_join, slice_by_time, with_previous
+from hullmark.operators.sequences import as_of_join
 from hullmark.operators.skew import join_lookup
-from hullmark.operators.zones import ZoneGrid
+from hullmark.operators.zones import fixes_in_first_zone
 from hullmark.session import materialize
-from hullmark.sources.positions import DEFAULT_MMSI, TRACK_ORDER, valid_positions
+from hullmark.sources.positions import DEFAULT_MMSI, valid_positions
 from hullmark.sources.reports import timed_reports
 
 MAX_VOYAGE = 30 * DAY
-MIN_CONFIDENCE = 0.4
+MIN_CONFIDENCE = 0.25
 
-# A text that looks exactly like a zone's name is as convincing as this many ships going there.
-_LIKENESS_VOTES = 2
+# What a text's spelling suggests is as convincing as this many voyages.
+_SPELLING_VOTES = 4
 
 
 def resolve_destinations(raw_reports: DataFrame, archive: DataFrame, zones: DataFrame) -> Estimates:
     """One row per destination text, with the zone that it stands for, or null if it has no clear meaning.
 
-    Every voyage on which a ship declared the text votes for the zones in which that voyage ended. Where votes are
-    few, or split between a port and its terminal, likeness to the zone's name decides. The report checks the votes
-    against the texts whose meaning is beyond doubt, because they spell out a zone's name.
+    Every voyage on which a ship declared the text votes for the zone where it next stopped. Most misspellings are too
+    rare for that, so the votes also teach what each three-letter fragment points to, and a text borrows from all
+    others that share its fragments. ``basis`` says what carried the decision: the zone's own ``name``, ``voyages`` or
+    ``spelling`` alone. The report checks the learned meaning of the texts that are a zone's name.
     """
-    reports = timed_reports(raw_reports, "dest").select("mmsi", "reported_at", "report_id", comparable_name("dest").alias("destination"))
-    declared = materialize(reports.where("destination != ''").distinct(), "declared")
-    votes = materialize(_votes(declared, _arrivals(archive, zones)), "votes")
+    reports = timed_reports(raw_reports, "dest", "speed_kn").withColumn("destination", comparable_name("dest"))
+    declared = materialize(reports.where("destination != ''").drop("dest").distinct(), "declared")
+    votes = materialize(_votes(declared, archive, zones), "votes")
+    texts = declared.groupBy("destination").agg(F.expr("count(*) AS n_reports"), F.expr("count(DISTINCT mmsi) AS n_ships"))
 
-    confidence = f"(n_votes + {_LIKENESS_VOTES} * {_likeness('destination', 'name')}) / (n_voyages + {_LIKENESS_VOTES})"
-    scored = votes.withColumn("name", comparable_name("zone_name")).withColumn("confidence", F.expr(confidence))
-    best = first_row(scored, ["destination"], [F.desc("confidence"), "zone_name"])
-    usage = declared.groupBy("destination").agg(F.expr("count(*) AS n_reports"), F.expr("count(DISTINCT mmsi) AS n_ships"))
+    evidence = (
+        votes.unionByName(_spelling_hints(declared.select("destination").distinct(), votes), allowMissingColumns=True)
+        .groupBy("destination", "zone_name")
+        .agg(F.expr("coalesce(sum(n_votes), 0) AS n_votes"), F.expr("coalesce(sum(hint), 0) AS hint"))
+        .withColumn("n_voyages", F.expr("sum(n_votes) OVER (PARTITION BY destination)"))
+        .withColumn("confidence", F.expr(f"round((n_votes + {_SPELLING_VOTES} * hint) / (n_voyages + {_SPELLING_VOTES}), 4)"))
+    )
+    learned = first_row(evidence, ["destination"], [F.desc("confidence"), "zone_name"])
     names = zones.groupBy(comparable_name("zone_name").alias("destination")).agg(F.expr("min(zone_name) AS named_zone"))
-    rows = join_lookup(usage.join(best, "destination", "left"), names, ["destination"], "left").selectExpr(
+    meanings = materialize(texts.join(learned, "destination", "left").join(names, "destination", "left"), "meanings")
+
+    is_clear = f"confidence >= {MIN_CONFIDENCE}D"
+    rows = meanings.selectExpr(
         "destination",
-        f"coalesce(named_zone, if(confidence >= {MIN_CONFIDENCE}D, zone_name, NULL)) AS zone_name",
-        f"CASE WHEN named_zone IS NOT NULL THEN 'name' WHEN confidence >= {MIN_CONFIDENCE}D THEN 'voyages' END AS basis",
+        f"coalesce(named_zone, if({is_clear}, zone_name, NULL)) AS zone_name",
+        f"""CASE WHEN named_zone IS NOT NULL THEN 'name'
+                 WHEN {is_clear} THEN if(n_votes > 0, 'voyages', 'spelling') END AS basis""",
         "if(named_zone IS NOT NULL, 1, coalesce(confidence, 0)) AS confidence",
         "n_reports",
         "n_ships",
         "coalesce(n_voyages, 0) AS n_voyages",
     )
-    by_votes_alone = first_row(votes, ["destination"], [F.desc("n_votes"), "zone_name"]).join(names, "destination")
-    report = by_votes_alone.selectExpr("count(*) AS n_plain_names", "avg(int(zone_name = named_zone)) AS agreement")
-    return Estimates(rows, report)
-
-
-def _arrivals(archive: DataFrame, zones: DataFrame) -> DataFrame:
-    """The fixes at which a ship lies still in ``zones`` that have nothing in common with where it last lay."""
-    stopped = ZoneGrid(zones).tag(valid_positions(archive).where(f"is_stopped AND mmsi != {DEFAULT_MMSI}"))
-    berths = stopped.where("size(zones) > 0").select("mmsi", *TRACK_ORDER, "zones").distinct()
-    moves = with_previous(slice_by_time(berths, ["mmsi"], "polled_at"), ["mmsi"], TRACK_ORDER, "before", F.col("zones"))
-    return materialize(moves.where("arrays_overlap(zones, before) IS NOT TRUE").select(*berths.columns), "arrivals")
+    checked = meanings.where("named_zone IS NOT NULL AND n_voyages > 0")
+    return Estimates(rows, checked.selectExpr("count(*) AS n_names", "avg(int(zone_name = named_zone)) AS agreement"))
 
 
-def _votes(declared: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Per text and zone, ``n_votes`` of the text's ``n_voyages`` that ended in that zone."""
+def _votes(declared: DataFrame, archive: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per text and zone, the voyages that ended there. A ship at rest may still show its last destination."""
+    berths = fixes_in_first_zone(valid_positions(archive).where(f"is_stopped AND mmsi != {DEFAULT_MMSI}"), zones)
     followed = as_of_join(
-        declared,
-        arrivals,
+        declared.where("(speed_kn < 1) IS NOT TRUE"),
+        berths,
         "mmsi",
         row_time="reported_at",
         event_time="polled_at",
@@ -73,23 +75,23 @@ def _votes(declared: DataFrame, arrivals: DataFrame) -> DataFrame:
         name="arrival",
         forward=True,
     )
-    voyages = (
-        followed.where(micros_between("reported_at", "arrival.polled_at") <= MAX_VOYAGE)
-        .select("destination", "arrival.position_id", "arrival.zones")
-        .distinct()
-    )
     return (
-        voyages.selectExpr("destination", "posexplode(zones) AS (zone_no, zone_name)")
-        .groupBy("destination", "zone_name")
-        .agg(F.expr("count(*) AS n_votes"), F.expr("count_if(zone_no = 0) AS n_voyages"))
-        .withColumn("n_voyages", F.expr("sum(n_voyages) OVER (PARTITION BY destination)"))
+        followed.where(micros_between("reported_at", "arrival.polled_at") <= MAX_VOYAGE)
+        .groupBy("destination", "arrival.zone_name")
+        .agg(F.expr("count(DISTINCT arrival.position_id) AS n_votes"))
     )
 
 
-def _likeness(text: str, name: str) -> str:
-    """SQL for the likeness, from 0 to 1, of a typed text and a name: the Dice overlap of their letter pairs."""
-    typed, named = (
-        f"array_distinct(transform(sequence(1, length({word}) + 1), at -> substr(concat(' ', {word}, ' '), at, 2)))"
-        for word in (text, name)
+def _spelling_hints(texts: DataFrame, votes: DataFrame) -> DataFrame:
+    """One row per fragment of each text, with the zone it mostly led to. A text's hints add up to at most 1."""
+    padded = "concat(' ', destination, ' ')"
+    fragments = F.expr(f"explode(transform(sequence(1, length(destination)), start -> substr({padded}, start, 3)))")
+    pointers = (
+        votes.withColumn("fragment", fragments)
+        .groupBy("fragment", "zone_name")
+        .agg(F.expr("sum(n_votes) AS n"))
+        .groupBy("fragment")
+        .agg(F.expr("min_by(zone_name, (-n, zone_name)) AS zone_name"), F.expr("max(n) / (sum(n) + 1) AS share"))
     )
-    return f"2 * size(array_intersect({typed}, {named})) / (size({typed}) + size({named}))"
+    pointed = join_lookup(texts.withColumn("fragment", fragments), pointers, ["fragment"])
+    return pointed.selectExpr("destination", "zone_name", "share / length(destination) AS hint")

@@ -14,7 +14,7 @@ from hullmark.operators.declarations import REPORT_ORDER, draught_changes
 from hullmark.operators.merging import latest_row
 from hullmark.operators.sequences import as_of_join
 from hullmark.operators.skew import salted_join
-from hullmark.operators.zones import ZoneGrid, positions_in_zones
+from hullmark.operators.zones import ZoneGrid, fixes_in_first_zone, positions_in_zones
 from hullmark.session import materialize
 from hullmark.sources.positions import DEFAULT_MMSI, TRACK_ORDER, valid_positions
 
@@ -55,8 +55,7 @@ def cargo_operations(reports: DataFrame, directory: DataFrame, archive: DataFram
     """Tankers' loads and discharges, each in the zone where the ship last lay still between its two reports."""
     changes = salted_join(draught_changes(reports), directory.select("mmsi", "imo", "barrels"), ["mmsi", "imo"])
     changes = materialize(changes.select("mmsi", "previous_at", "reported_at", "direction", "barrels"), "changes")
-    stopped = ZoneGrid(zones).tag(valid_positions(archive).where(f"is_stopped AND mmsi != {DEFAULT_MMSI}"))
-    berths = stopped.selectExpr("mmsi", *TRACK_ORDER, "explode(slice(zones, 1, 1)) AS zone_name").distinct()
+    berths = fixes_in_first_zone(valid_positions(archive).where(f"is_stopped AND mmsi != {DEFAULT_MMSI}"), zones)
     placed = as_of_join(
         changes, berths, "mmsi", row_time="reported_at", event_time="polled_at", event_id="position_id", name="berth"
     )

@@ -9,7 +9,7 @@ from hullmark.functions.clock import HOUR, micros_between, period_number
 from hullmark.operators import graphs
 from hullmark.operators.sequences import SLICE, slice_by_time, with_previous, with_running_totals
 from hullmark.operators.statistics import describe
-from hullmark.operators.zones import ZoneGrid
+from hullmark.operators.zones import ZoneGrid, fixes_in_first_zone
 from hullmark.session import materialize
 from hullmark.sources.positions import DEFAULT_MMSI, TRACK_ORDER, distinct_fixes, valid_positions
 
@@ -81,11 +81,9 @@ def _peak_occupancy(calls: DataFrame) -> DataFrame:
 def sailed_legs(archive: DataFrame, zones: DataFrame) -> DataFrame:
     """One row per passage from one zone to another, from the last fix in the first to the first in the second.
 
-    Where zones overlap, the first by name stands for all. The shared default radio id is not one ship and is left
-    out. ``position_id`` is that of the departure.
+    The shared default radio id is not one ship and is left out. ``position_id`` is that of the departure.
     """
-    located = ZoneGrid(zones).tag(valid_positions(archive).where(f"mmsi != {DEFAULT_MMSI}"))
-    fixes = located.selectExpr("mmsi", *TRACK_ORDER, "explode(slice(zones, 1, 1)) AS zone_name").distinct()
+    fixes = fixes_in_first_zone(valid_positions(archive).where(f"mmsi != {DEFAULT_MMSI}"), zones)
     sliced = slice_by_time(fixes, ["mmsi"], "polled_at")
     return (
         with_previous(sliced, ["mmsi"], TRACK_ORDER, "departure", F.struct(*TRACK_ORDER, "zone_name"))

@@ -108,6 +108,12 @@ def fixes_in_zones(archive: DataFrame, zones: DataFrame, *cols: str) -> DataFram
     return inside.select("position_id", "zone_name", "mmsi", *cols).distinct()
 
 
+def fixes_in_first_zone(fixes: DataFrame, zones: DataFrame) -> DataFrame:
+    """Each of the ``fixes`` that lies in a zone, once. Where zones overlap, the first by name stands for all."""
+    tagged = ZoneGrid(zones).tag(fixes)
+    return tagged.selectExpr("mmsi", *TRACK_ORDER, "explode(slice(zones, 1, 1)) AS zone_name").distinct()
+
+
 def zone_snapshot(positions: DataFrame, zones: DataFrame, names: Iterable[str] | None = None) -> DataFrame:
     """The ships whose latest record in the decoded map responses lies in one of the named zones."""
     shown = ["mmsi", "ship_name", "polled_at", "lat", "lon", "course_deg", "speed_kn"]
