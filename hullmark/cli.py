@@ -14,11 +14,13 @@ from hullmark.jobs.fleet_database import rebuild_fleet_database
 from hullmark.jobs.registry import build_registry, import_exports
 from hullmark.jobs.vessels import save_clean_vessels
 from hullmark.operators.fleet import fleet_profile
+from hullmark.operators.zones import us_oil_ports, zone_snapshot
 from hullmark.plans import crawl, fleet, learning, live, tankers, tracking
 from hullmark.plans.settings import SITE_URL
 from hullmark.session import build_session
 from hullmark.sources.csv_files import read_vessels
 from hullmark.sources.exports import read_export_folder
+from hullmark.sources.positions import load_map_positions
 from hullmark.sources.tables import read_table, table_path, write_snapshot
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -37,6 +39,7 @@ _OPTIONS = {
     "--page-max": {"type": int, "help": "last listing page to use"},
     "--head": {"type": int, "help": "enrich only this many ships, as a trial"},
     "--sigma-col": {"choices": ["width_m", "length_m"], "default": "width_m", "help": "spread that limits the length"},
+    "--us-ports": {"action": "store_true", "help": "use the built-in US oil ports instead of port_zones"},
     "--save-to": {"help": "save the whole result as a Parquet table"},
     "type_codes": {"type": int, "nargs": "*", "help": "vessel types; those in crawl_requests if none is given"},
     "zones": {"nargs": "*", "help": "zone names; all if none is given"},
@@ -85,7 +88,9 @@ def _clean_details(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _zone_snapshot(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show the ships that are now inside port zones."""
-    return tracking.zone_snapshot(spark, args.data_dir, args.zones or None)
+    zones = us_oil_ports(spark) if args.us_ports else read_table(spark, args.data_dir, "port_zones")
+    positions = load_map_positions(read_table(spark, args.data_dir, "map_responses"))
+    return zone_snapshot(positions, zones, args.zones or None)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -101,7 +106,7 @@ _COMMANDS = {
     "import-exports": (_import_exports, "folder --output-dir"),
     "fleet-profile": (_fleet_profile, "--data-dir --input"),
     "clean-details": (_clean_details, "--data-dir --input --output-dir --sigma-col"),
-    "zone-snapshot": (_zone_snapshot, "--data-dir --save-to zones"),
+    "zone-snapshot": (_zone_snapshot, "--data-dir --us-ports --save-to zones"),
     "query": (_query, "name --data-dir --save-to"),
 }
 

@@ -28,9 +28,14 @@ def period_number(time: str, length: int | str) -> Column:
     return F.expr(f"(unix_micros({time}) - pmod(unix_micros({time}), {length})) div {length}")
 
 
+def utc_day_sql(time: str) -> str:
+    """SQL for the UTC date of a timestamp column."""
+    return f"date_from_unix_date(int(floor(unix_seconds({time}) / 86400)))"
+
+
 def utc_day(time: str) -> Column:
     """The UTC date of a timestamp column."""
-    return F.expr(f"date_from_unix_date(int(floor(unix_seconds({time}) / 86400)))")
+    return F.expr(utc_day_sql(time))
 
 
 def utc_hour(time: str) -> Column:

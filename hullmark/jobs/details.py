@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hullmark.jobs.registry import snapshot_candidates
 from hullmark.operators import enrichment
+from hullmark.operators.merging import latest_row
 from hullmark.operators.page_store import current_page_ids, resolve_pages
 from hullmark.operators.registry import head_rows, registry_candidates
 from hullmark.operators.skew import salted_join
-from hullmark.session import materialize
+from hullmark.session import concurrently, materialize
 from hullmark.sources.csv_files import LAYOUTS, write_csv, write_fetch_list
 from hullmark.sources.pages import quarantine_pages
-from hullmark.sources.stored_table import TableLayout, by_hash
+from hullmark.sources.stored_table import TableLayout
 from hullmark.sources.tables import require_columns, write_snapshot
 
 MAX_LABEL_COLUMNS = 500
@@ -29,8 +32,10 @@ _CANDIDATE_COLUMNS = ("row_seq", "imo", "ship_type", "gt", "length_m", "width_m"
 ENRICHED = TableLayout(
     "enriched",
     "row_seq bigint, imo string, ship_type string, gt bigint, length_m bigint, width_m bigint, url string, "
-    "page_id bigint, status string, attrs map<string, string>, first_page_id bigint, first_status string",
-    by_hash("row_seq"),
+    "page_id bigint, status string, attrs map<string, string>, first_page_id bigint, first_status string, "
+    "revision bigint",
+    merge=partial(latest_row, keys=["row_seq"], order=["revision"]),
+    tombstone="status IS NULL",
 )
 
 
@@ -46,8 +51,11 @@ def build_details(
     vessels = enrichment.with_detail_url(wanted if head is None else head_rows(wanted, head), base_url)
     details = materialize(enrichment.page_details(resolve_pages(vessels, pages)), "details")
     enriched = enrichment.enrich_vessels(vessels, details)
-    write_snapshot(quarantine_pages(details, "detail"), f"{output_dir}/quarantine")
-    write_details_csv(enriched.drop("url", "page_id", "status"), f"{output_dir}/details")
+    concurrently(
+        pages.sparkSession,
+        lambda: write_snapshot(quarantine_pages(details, "detail"), f"{output_dir}/quarantine"),
+        lambda: write_details_csv(enriched.drop("url", "page_id", "status"), f"{output_dir}/details"),
+    )
     return enrichment.with_attribute_columns(enriched)
 
 
@@ -92,7 +100,7 @@ def resume_details(registry: DataFrame, pages: DataFrame, base_url: str, output_
     compared = wanted.selectExpr("row_seq", f"{inputs} AS wanted").join(saved, "row_seq", "full")
     outdated = materialize(compared.where("NOT wanted <=> saved").drop("saved"), "outdated")
 
-    if touched := table.partitions_of(outdated):
+    if not outdated.isEmpty():
         to_redo = outdated.where("wanted IS NOT NULL").select("wanted.*", "first_page_id", "first_status")
         new_pages = pages.join(to_redo.select("page_id").distinct(), "page_id", "left_semi")
         details = materialize(enrichment.page_details(new_pages), "details")
@@ -101,7 +109,8 @@ def resume_details(registry: DataFrame, pages: DataFrame, base_url: str, output_
             "first_status": F.expr("coalesce(first_status, status)"),
         }
         redone = enrichment.enrich_vessels(to_redo.drop("page_id"), details).withColumns(firsts)
-        table.replace(table.read(touched).join(outdated, "row_seq", "left_anti").unionByName(redone), touched)
+        changes = redone.unionByName(outdated.where("wanted IS NULL").select("row_seq"), allowMissingColumns=True)
+        table.upsert(changes.withColumn("revision", F.lit(table.version)))
     return enrichment.with_attribute_columns(table.read())
 
 

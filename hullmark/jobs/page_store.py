@@ -51,7 +51,7 @@ def compact_page_store(listing_pages: DataFrame, detail_pages: DataFrame, output
         extras = {"kind": F.lit(kind), "html_bytes": F.expr("bigint(octet_length(html))")}
         return current.join(copy_counts(copies), "url").withColumns(extras)
 
-    store = described("listing", listings.join(evicted, "url", "left_anti"), listing_pages).unionByName(
+    store = described("listing", listings.join(evicted, "page_id", "left_anti"), listing_pages).unionByName(
         described("detail", current_pages(detail_pages), detail_pages)
     )
     return write_snapshot(store, f"{output_dir}/pages", partition_by="kind")

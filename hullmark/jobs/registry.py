@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hullmark.operators import listings
 from hullmark.operators.registry import registry_candidates
-from hullmark.session import materialize
+from hullmark.session import concurrently, materialize
 from hullmark.sources import exports
 from hullmark.sources.csv_files import write_fetch_list, write_listing_csv
 from hullmark.sources.pages import quarantine_pages
@@ -35,16 +35,21 @@ def build_registry(
     """
     seeds = as_seeds(pages, seeds)
     paged = listings.scan_listings(pages, seeds, ["ships"])
-    registry = materialize(listings.registry_rows(listings.cut_at_last_page(paged, page_start, page_max)), "registry")
-    shipless = listings.distinct_type_codes(seeds).join(listings.distinct_type_codes(registry), "type_code", "anti")
-    emptied_types = [row.type_code for row in shipless.collect()]
-    if emptied_types:
-        log.warning("no ships found for the vessel types %s", sorted(emptied_types))
-    write_listing_csv(registry, f"{output_dir}/registry", emptied_types)
-    write_snapshot(quarantine_pages(paged, "listing"), f"{output_dir}/quarantine")
-    backlog = listings.listing_backlog(paged, seeds, base_url, page_start, page_max)
-    write_fetch_list(backlog, f"{output_dir}/fetch_list")
-    return registry
+
+    def write_registry() -> DataFrame:
+        registry = materialize(listings.registry_rows(listings.cut_at_last_page(paged, page_start, page_max)), "ships")
+        shipless = listings.distinct_type_codes(seeds).join(listings.distinct_type_codes(registry), "type_code", "anti")
+        if emptied_types := sorted(row.type_code for row in shipless.collect()):
+            log.warning("no ships found for the vessel types %s", emptied_types)
+        write_listing_csv(registry, f"{output_dir}/registry", emptied_types)
+        return registry
+
+    def write_reports() -> None:
+        write_snapshot(quarantine_pages(paged, "listing"), f"{output_dir}/quarantine")
+        backlog = listings.listing_backlog(paged, seeds, base_url, page_start, page_max)
+        write_fetch_list(backlog, f"{output_dir}/fetch_list")
+
+    return concurrently(pages.sparkSession, write_registry, write_reports)[0]
 
 
 def plan_listing_fetches(

@@ -2,57 +2,69 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hullmark.operators.merging import first_row
 from hullmark.operators.traffic import daily_ship_sketches, estimate_zone_ships
+from hullmark.session import concurrently
 from hullmark.sources import positions, reports
 from hullmark.sources.stored_table import TableLayout
 from hullmark.sources.tables import write_snapshot
 
-HISTORY_KEY = ("mmsi", "polled_at", "lat_raw", "lon_raw")
+# One record per ship, time and place. The archive wins over a response, and then the record that came first, so
+# merges may be repeated or reordered.
 POSITION_HISTORY = TableLayout(
     "position_history",
     "mmsi bigint, polled_at timestamp, lat_raw bigint, lon_raw bigint, day date, origin string, speed_kn double, "
     "course_deg double, source_id bigint, line_no int",
-    partition="day",
+    day="day",
+    merge=partial(
+        first_row, keys=["mmsi", "polled_at", "lat_raw", "lon_raw"], order=["origin", "source_id", "line_no"]
+    ),
 )
 
 
 def decode_responses(responses: DataFrame, output_dir: str) -> DataFrame:
     """The fixes in map responses. This run's other non-empty lines are saved in ``rejected_lines``."""
-    write_snapshot(positions.rejected_lines(responses), f"{output_dir}/rejected_lines")
-    return positions.load_map_positions(responses)
+    lines = positions.decode_response_lines(responses)
+    write_snapshot(positions.rejected_lines(lines), f"{output_dir}/rejected_lines")
+    return positions.accepted_lines(lines)
 
 
 def store_reports(raw_reports: DataFrame, output_dir: str) -> DataFrame:
-    """Save the typed ``reports``, and in ``rejected_reports`` the payloads that are not JSON objects."""
-    write_snapshot(reports.malformed_payloads(raw_reports), f"{output_dir}/rejected_reports")
-    return write_snapshot(reports.load_vessel_reports(raw_reports), f"{output_dir}/reports")
+    """Parse every payload once, and return the typed reports as saved in ``reports/status=typed``.
+
+    Payloads that are not JSON objects are kept as they came in ``reports/status=quarantined``.
+    """
+    status = F.expr("if(is_object, 'typed', 'quarantined')")
+    parsed = reports.parse_distinct_reports(raw_reports).withColumn("status", status).drop("is_object")
+    saved = write_snapshot(parsed, f"{output_dir}/reports", partition_by="status")
+    return saved.where("status = 'typed'").drop("status", "rejected_payload")
 
 
 def merge_archive(archive: DataFrame, output_dir: str) -> DataFrame:
-    """Merge archived fixes into the position history; this run's other rows are saved in ``rejected_positions``."""
-    write_snapshot(positions.rejected_positions(archive), f"{output_dir}/rejected_positions")
-    fixes = positions.valid_positions(archive)
-    return _merge_history(fixes.selectExpr("*", "'archive' AS origin", "position_id AS source_id", "0 AS line_no"), output_dir)
+    """Merge archived fixes into ``POSITION_HISTORY``; this run's other rows are saved in ``rejected_positions``."""
+    source = ("'archive' AS origin", "position_id AS source_id", "0 AS line_no")
+    history, _ = concurrently(
+        archive.sparkSession,
+        lambda: _merge_history(positions.valid_positions(archive).selectExpr("*", *source), output_dir),
+        lambda: write_snapshot(positions.rejected_positions(archive), f"{output_dir}/rejected_positions"),
+    )
+    return history
 
 
 def merge_responses(responses: DataFrame, output_dir: str) -> DataFrame:
-    """Merge the fixes in newly polled map responses into the position history."""
+    """Merge the fixes in newly polled map responses into ``POSITION_HISTORY``. Other days keep their files."""
     fixes = decode_responses(responses, output_dir)
     return _merge_history(fixes.selectExpr("*", "'response' AS origin", "response_id AS source_id"), output_dir)
 
 
 def _merge_history(fixes: DataFrame, output_dir: str) -> DataFrame:
-    """Keep one record per ship, time and place, and rewrite only the days that ``fixes`` fall on.
-
-    The archive wins over a response, and then the record that came first, so merges may be repeated or reordered.
-    """
     history = POSITION_HISTORY.open(fixes.sparkSession, output_dir)
-    precedence = ["origin", "source_id", "line_no"]
-    records = fixes.select(*HISTORY_KEY, "day", "speed_kn", "course_deg", *precedence)
-    history.upsert(records, lambda rows: first_row(rows, HISTORY_KEY, precedence))
+    history.upsert(fixes)
     return history.read().drop("source_id", "line_no")
 
 

@@ -8,26 +8,23 @@ from pyspark.sql import functions as F
 from hullmark.functions.text import non_empty, trimmed
 from hullmark.operators.details import NUMERIC_TYPES, clean_vessel_details, type_details
 from hullmark.operators.merging import newest_stamped, stamp_values
-from hullmark.sources.stored_table import TableLayout, by_hash
-from hullmark.sources.tables import write_snapshot
-
-MASTER_VALUES = (
-    "ship_name",
-    "ship_type",
-    "owner_country",
-    "flag",
-    "year_built",
-    "draught_m",
-    "dwt",
-    "gt",
-    "nt",
-    "length_m",
-    "width_m",
-)
-_STAMPED_VALUES = ", ".join(f"{col} {NUMERIC_TYPES.get(col, 'string')}, {col}_as_of bigint" for col in MASTER_VALUES)
+from hullmark.session import concurrently
+from hullmark.sources.stored_table import TableLayout
+from hullmark.sources.tables import SCHEMAS, write_snapshot
+
+_TEXTS = ("ship_name", "ship_type", "owner_country", "flag")
+_VALUES = (*_TEXTS, "year_built", "draught_m", "dwt", "gt", "nt", "length_m", "width_m")
+_STAMPED_VALUES = ", ".join(f"{col} {NUMERIC_TYPES.get(col, 'string')}, {col}_as_of bigint" for col in _VALUES)
+
+
+def _merge_vessels(records: DataFrame) -> DataFrame:
+    return records.groupBy("imo").agg(*newest_stamped(_VALUES), F.expr("max(last_row_seq) AS last_row_seq"))
 
-VESSEL_MASTER = TableLayout("vessel_master", f"imo string, {_STAMPED_VALUES}, last_row_seq bigint", by_hash("imo"))
-WITHOUT_IMO = TableLayout("without_imo", "row_seq bigint, record string", "row_seq div 100000000")
+
+VESSEL_MASTER = TableLayout(
+    "vessel_master", f"imo string, {_STAMPED_VALUES}, last_row_seq bigint", merge=_merge_vessels
+)
+WITHOUT_IMO = TableLayout("without_imo", SCHEMAS["details_raw"], merge=lambda records: records.distinct())
 
 
 def save_clean_vessels(details: DataFrame, output_dir: str, sigma_col: str = "width_m") -> DataFrame:
@@ -36,18 +33,14 @@ def save_clean_vessels(details: DataFrame, output_dir: str, sigma_col: str = "wi
 
 
 def upsert_vessel_master(batch: DataFrame, output_dir: str) -> DataFrame:
-    """Merge a batch of raw details into the stored master table, column by column, and return that table.
+    """Merge a batch of raw details into ``VESSEL_MASTER``, column by column, and return that table.
 
     A column takes the known value with the highest ``row_seq``, so a blank erases nothing, and batches may come in
-    any order or more than once. Records without an IMO are set aside, as JSON, in ``without_imo``.
+    any order or more than once. Records without an IMO are set aside in ``WITHOUT_IMO``.
     """
-    master = VESSEL_MASTER.open(batch.sparkSession, output_dir)
-    records = stamp_values(type_details(batch).select("row_seq", "imo", *MASTER_VALUES), MASTER_VALUES, ["row_seq"])
-    unidentified = batch.where(non_empty(trimmed("imo")).isNull()).selectExpr("row_seq", "to_json(struct(*)) AS record")
-    WITHOUT_IMO.open(batch.sparkSession, output_dir).upsert(unidentified, DataFrame.distinct)
-    master.upsert(records.withColumnRenamed("row_seq", "last_row_seq"), _merge_vessels)
-    return master.read().select("imo", *MASTER_VALUES, "last_row_seq")
-
-
-def _merge_vessels(records: DataFrame) -> DataFrame:
-    return records.groupBy("imo").agg(*newest_stamped(MASTER_VALUES), F.expr("max(last_row_seq) AS last_row_seq"))
+    spark = batch.sparkSession
+    master, without_imo = VESSEL_MASTER.open(spark, output_dir), WITHOUT_IMO.open(spark, output_dir)
+    records = stamp_values(type_details(batch), _VALUES, ["row_seq"]).withColumnRenamed("row_seq", "last_row_seq")
+    unidentified = batch.where(non_empty(trimmed("imo")).isNull())
+    concurrently(spark, lambda: master.upsert(records), lambda: without_imo.upsert(unidentified))
+    return master.read().select("imo", *_VALUES, "last_row_seq")

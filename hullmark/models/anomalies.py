@@ -98,7 +98,8 @@ def rank_unusual(signals: DataFrame) -> DataFrame:
     )
     scored = materialize(scored, "scores")
     scores = slice_by_magnitude(scored.groupBy("score").agg(F.expr("count(*) AS ships")), "score")
-    ranks = with_running_totals(scores, [], ["score"], "ships").selectExpr("score", "ships_total - ships_so_far + 1 AS rank")
+    counted = with_running_totals(scores, [], ["score"], "ships")
+    ranks = counted.selectExpr("score", "ships_total - ships_so_far + 1 AS rank")
     return salted_join(scored, ranks, ["score"]).select(
         "rank", "imo", "mmsi", "ship_type", "barrels", "score", "main_reason", "n_fixes", *SIGNALS
     )

@@ -54,7 +54,8 @@ def impute_deadweight(details: DataFrame) -> Estimates:
 
     quartiles = (
         vessels.where("split = 'train'")
-        .selectExpr(f"explode(array_compact(array({', '.join(groups.values())}))) AS peers", "ln(dwt) - ln(gt) AS ratio")
+        .withColumn("ratio", F.expr("ln(dwt) - ln(gt)"))
+        .withColumn("peers", F.expr(f"explode(array_compact(array({', '.join(groups.values())})))"))
         .groupBy("peers")
         .agg(F.expr("count(*) AS n"), F.expr("percentile_approx(ratio, array(0.25, 0.5, 0.75)) AS q"))
     )

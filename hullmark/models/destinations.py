@@ -11,10 +11,10 @@ from hullmark.models.evaluation import Estimates
 from hullmark.operators.merging import first_row
 from hullmark.operators.sequences import as_of_join
 from hullmark.operators.skew import join_lookup
-from hullmark.operators.zones import fixes_in_first_zone
+from hullmark.operators.zones import berths
 from hullmark.session import materialize
-from hullmark.sources.positions import DEFAULT_MMSI, valid_positions
-from hullmark.sources.reports import timed_reports
+from hullmark.sources.positions import TRACK_ORDER
+from hullmark.sources.reports import REPORT_ORDER, timed_reports
 
 MAX_VOYAGE = 30 * DAY
 MIN_CONFIDENCE = 0.25
@@ -34,14 +34,17 @@ def resolve_destinations(raw_reports: DataFrame, archive: DataFrame, zones: Data
     reports = timed_reports(raw_reports, "dest", "speed_kn").withColumn("destination", comparable_name("dest"))
     declared = materialize(reports.where("destination != ''").drop("dest").distinct(), "declared")
     votes = materialize(_votes(declared, archive, zones), "votes")
-    texts = declared.groupBy("destination").agg(F.expr("count(*) AS n_reports"), F.expr("count(DISTINCT mmsi) AS n_ships"))
+    texts = declared.groupBy("destination").agg(
+        F.expr("count(*) AS n_reports"), F.expr("count(DISTINCT mmsi) AS n_ships")
+    )
 
+    confidence = f"round((n_votes + {_SPELLING_VOTES} * hint) / (n_voyages + {_SPELLING_VOTES}), 4)"
     evidence = (
         votes.unionByName(_spelling_hints(declared.select("destination").distinct(), votes), allowMissingColumns=True)
         .groupBy("destination", "zone_name")
         .agg(F.expr("coalesce(sum(n_votes), 0) AS n_votes"), F.expr("coalesce(sum(hint), 0) AS hint"))
         .withColumn("n_voyages", F.expr("sum(n_votes) OVER (PARTITION BY destination)"))
-        .withColumn("confidence", F.expr(f"round((n_votes + {_SPELLING_VOTES} * hint) / (n_voyages + {_SPELLING_VOTES}), 4)"))
+        .withColumn("confidence", F.expr(confidence))
     )
     learned = first_row(evidence, ["destination"], [F.desc("confidence"), "zone_name"])
     names = zones.groupBy(comparable_name("zone_name").alias("destination")).agg(F.expr("min(zone_name) AS named_zone"))
@@ -64,16 +67,9 @@ def resolve_destinations(raw_reports: DataFrame, archive: DataFrame, zones: Data
 
 def _votes(declared: DataFrame, archive: DataFrame, zones: DataFrame) -> DataFrame:
     """Per text and zone, the voyages that ended there. A ship at rest may still show its last destination."""
-    berths = fixes_in_first_zone(valid_positions(archive).where(f"is_stopped AND mmsi != {DEFAULT_MMSI}"), zones)
+    under_way, stops = declared.where("(speed_kn < 1) IS NOT TRUE"), berths(archive, zones)
     followed = as_of_join(
-        declared.where("(speed_kn < 1) IS NOT TRUE"),
-        berths,
-        "mmsi",
-        row_time="reported_at",
-        event_time="polled_at",
-        event_id="position_id",
-        name="arrival",
-        forward=True,
+        under_way, stops, "mmsi", row_order=REPORT_ORDER, event_order=TRACK_ORDER, name="arrival", forward=True
     )
     return (
         followed.where(micros_between("reported_at", "arrival.polled_at") <= MAX_VOYAGE)

@@ -12,24 +12,15 @@ from hullmark.operators.merging import latest_row
 from hullmark.operators.sequences import as_of_join, slice_by_time, with_previous
 from hullmark.operators.skew import join_lookup, salted_join
 from hullmark.session import materialize
-from hullmark.sources.positions import distinct_fixes
-from hullmark.sources.reports import NAMES_A_SHIP, timed_reports
-
-REPORT_ORDER = ("reported_at", "report_id")
+from hullmark.sources.positions import TRACK_ORDER, valid_positions
+from hullmark.sources.reports import NAMES_A_SHIP, REPORT_ORDER, timed_reports
 
 
 def positions_with_report(archive: DataFrame, raw_reports: DataFrame) -> DataFrame:
     """Every fix with the IMO, destination and draught in its radio id's latest report by then, however old."""
     reports = timed_reports(raw_reports, "imo", "dest", "draught_m").distinct()
-    matched = as_of_join(
-        distinct_fixes(archive),
-        reports,
-        "mmsi",
-        row_time="polled_at",
-        event_time="reported_at",
-        event_id="report_id",
-        name="report",
-    )
+    fixes = valid_positions(archive).select("mmsi", *TRACK_ORDER)
+    matched = as_of_join(fixes, reports, "mmsi", row_order=TRACK_ORDER, event_order=REPORT_ORDER, name="report")
     age = seconds_between("report.reported_at", "polled_at").alias("age_s")
     return matched.select("position_id", "mmsi", "polled_at", "report.*", age).drop("reported_at")
 
@@ -65,7 +56,8 @@ def expected_arrivals(raw_reports: DataFrame, zones: DataFrame) -> DataFrame:
     bound = latest.withColumn("destination", comparable_name("dest")).where("destination != ''")
     names = zones.groupBy(comparable_name("zone_name").alias("destination")).agg(F.expr("min(zone_name) AS zone_name"))
     eta = nearest_arrival_time("etastamp", "reported_at").alias("eta")
-    return join_lookup(bound, names, ["destination"], "left").select("mmsi", "reported_at", "destination", "zone_name", eta)
+    matched = join_lookup(bound, names, ["destination"], "left")
+    return matched.select("mmsi", "reported_at", "destination", "zone_name", eta)
 
 
 def vessel_identity_groups(raw_reports: DataFrame) -> DataFrame:

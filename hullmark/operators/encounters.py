@@ -23,16 +23,17 @@ def ship_encounters(archive: DataFrame, zones: DataFrame, max_km: float = 0.5) -
     those in the cubes within its reach, eight at most, so the work follows the number of real neighbours. A crowded
     cube is spread over many tasks.
     """
-    fixes = valid_positions(archive).withColumn("hour", utc_hour("polled_at"))
-    hourly = latest_row(fixes.select("mmsi", "hour", *TRACK_ORDER, "lat", "lon", "is_stopped"), ["mmsi", "hour"], TRACK_ORDER)
+    hour = utc_hour("polled_at").alias("hour")
+    fixes = valid_positions(archive).select("mmsi", hour, *TRACK_ORDER, "lat", "lon", "is_stopped")
+    hourly = latest_row(fixes, ["mmsi", "hour"], TRACK_ORDER)
     at_sea = ZoneGrid(zones).tag(hourly.where("is_stopped")).where("size(zones) = 0")
-    still = materialize(at_sea.select("hour", "mmsi", "lat", "lon"), "still").withColumns(earth_centred_km("lat", "lon"))
+    still = materialize(at_sea.select("hour", "mmsi", "lat", "lon"), "still")
+    still = still.withColumns(earth_centred_km("lat", "lon"))
 
     reach = max_km * _ROUNDING_MARGIN
     side = 2 * reach
-    residents = still.selectExpr(
-        "hour", "mmsi AS mmsi_b", "lat AS lat_b", "lon AS lon_b", *(f"floor({axis} / {side}D) AS {axis}" for axis in "xyz")
-    )
+    own_cube = (f"floor({axis} / {side}D) AS {axis}" for axis in "xyz")
+    residents = still.selectExpr("hour", "mmsi AS mmsi_b", "lat AS lat_b", "lon AS lon_b", *own_cube)
     visitors = still.withColumnRenamed("mmsi", "mmsi_a")
     for axis in "xyz":
         cubes = f"sequence(floor(({axis} - {reach}D) / {side}D), floor(({axis} + {reach}D) / {side}D))"

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hullmark.functions.text import without_unit
+from hullmark.operators.columns import evaluated_once
 from hullmark.operators.page_store import current_pages, missing_pages, resolve_pages
 from hullmark.operators.sequences import SLICE, slice_by_time, with_previous, with_running_totals
 from hullmark.operators.skew import join_lookup
@@ -69,6 +70,7 @@ def pivot_params(pages: DataFrame, labels: Sequence[str] | None = None) -> DataF
         .withColumn("labels", F.col("pairs.label"))
         .withColumn("attrs", F.expr(f"map_from_entries(transform(array_distinct(labels), {first_of_label}))"))
         .drop("params", "report_text", "pairs", "labels")
+        .transform(evaluated_once, ["attrs"])
     )
 
 
@@ -87,7 +89,8 @@ def finalize_details(details: DataFrame) -> DataFrame:
         value = F.col("attrs")[label]
         return F.create_map(F.lit(short_label), F.coalesce(without_unit(value, "t"), value))
 
-    return details.withColumn("attrs", F.map_concat(kept, *(tonnage(*each) for each in _SHORT_TONNAGE_LABELS.items())))
+    final = F.map_concat(kept, *(tonnage(*labels) for labels in _SHORT_TONNAGE_LABELS.items()))
+    return evaluated_once(details.withColumn("attrs", final), ["attrs"])
 
 
 def page_details(pages: DataFrame) -> DataFrame:
@@ -132,8 +135,12 @@ def attribute_history(pages: DataFrame, labels: Sequence[str] = TRACKED_LABELS)
     series, order = ["url", "label"], ["fetched_at", "page_id"]
     pairs = pivot_params(pages, labels).selectExpr("url", *order, "explode(attrs) AS (label, value_text)")
     observations = materialize(pairs.where("value_text != ''"), "observations")
-    compared = with_previous(slice_by_time(observations, series, order[0]), series, order, "before", F.col("value_text"))
-    changes = compared.withColumns({"change": F.expr("int(NOT value_text <=> before)"), SLICE: F.expr(f"nvl({SLICE}, 0)")})
+    changes = (
+        slice_by_time(observations, series, "fetched_at")
+        .transform(with_previous, series, order, "before", F.col("value_text"))
+        .withColumn("change", F.expr("int(NOT value_text <=> before)"))
+        .fillna(0, [SLICE])
+    )
     numbered = with_running_totals(changes, series, order, "change")
     # The observation that opens a version is also counted, as its end, towards the version before.
     roles = "explode(sequence(int(greatest(change_so_far - change, 1)), int(change_so_far)))"

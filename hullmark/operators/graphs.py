@@ -79,7 +79,8 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
     scores, change = nodes.select("node", F.lit(1 / n_nodes).alias("score")), math.inf
     while change > tolerance:
         flows = join_lookup(shares, scores.withColumnRenamed("node", "source"), ["source"])
-        inflows = flows.groupBy(F.expr("target AS node")).agg((F.expr("sum(score * share)") * damping).alias("followed"))
+        followed = (F.expr("sum(score * share)") * damping).alias("followed")
+        inflows = flows.groupBy(F.expr("target AS node")).agg(followed)
         step = materialize(inflows.join(scores, "node"), "scores")
         updated = F.col("followed") + (1 - step.agg(F.sum("followed")).first()[0]) / n_nodes
         change = step.agg(F.sum(F.abs(updated - F.col("score")))).first()[0]

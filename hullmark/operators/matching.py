@@ -7,7 +7,7 @@ ever compared pair by pair and no match is lost.
 
 from __future__ import annotations
 
-from itertools import combinations
+from itertools import combinations, product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,42 +51,38 @@ def match_missing_imo(raw: DataFrame) -> DataFrame:
 
 def _similar_names(wanted: DataFrame, known: DataFrame) -> DataFrame:
     """Every ``name`` and ``known_name`` of one block that are at most ``MAX_EDITS`` apart."""
-    sizes = known.groupBy(*_BLOCK).agg(F.expr(f"count(*) > {CROWDED_BLOCK_NAMES} AS is_crowded"))
-    crowded = Lookup(materialize(sizes.where("is_crowded"), "crowded-blocks"), _BLOCK)
+    sizes = known.groupBy(*_BLOCK).count()
+    crowded = Lookup(materialize(sizes.where(f"count > {CROWDED_BLOCK_NAMES}").drop("count"), "blocks"), _BLOCK)
+    pairs = crowded.join(wanted, "left_anti").join(crowded.join(known, "left_anti"), _BLOCK)
+    if not crowded.table.isEmpty():
+        probes = _with_signatures(crowded.join(wanted, "left_semi"), "name", growths=(-1, 0, 1))
+        entries = _with_signatures(crowded.join(known, "left_semi"), "known_name", growths=(0,))
+        pairs = pairs.unionByName(probes.join(entries, ["signature", *_BLOCK]).drop("signature"))
+    edits = F.levenshtein("name", "known_name", MAX_EDITS)
+    return pairs.withColumn("edits", edits).where("edits >= 0").distinct()
+
+
+def _with_signatures(names: DataFrame, name: str, growths: tuple[int, ...]) -> DataFrame:
+    """Repeat each row with hashes of ``name``, of which one is shared with any known name at most two edits away.
+
+    Cut a known name into equal pieces: two edits spoil at most two of them. A ``signature`` hashes what is left
+    without two pieces, so it covers three quarters of the name. The misspelt side does not know whether the spoilt
+    pieces lost or gained a letter, and tries each of ``growths`` for both. Two edits in one piece are found through
+    a neighbouring piece, since nothing lies between them. A long name has no more signatures than a short one.
+    """
+    cases = product(combinations(range(_NAME_PIECES), 2), growths, growths)
+    listed = ", ".join(f"({first}, {second}, {grown}, {also_grown})" for (first, second), grown, also_grown in cases)
 
-    def with_signatures(names: DataFrame, signatures: str) -> DataFrame:
-        signature = F.expr(f"explode(if(is_crowded, {signatures}, array(0L)))")
-        return crowded.join(names, "left").withColumn("signature", signature).drop("is_crowded")
+    def start_of(piece: str) -> str:
+        return f"int(known_length * ({piece}) div {_NAME_PIECES})"
 
-    probes = with_signatures(wanted, _signatures("name", growths=(-1, 0, 1)))
-    entries = with_signatures(known, _signatures("known_name", growths=(0,)))
+    head = f"left({name}, {start_of('first')})"
+    middle = f"substr({name}, {start_of('first + 1')} + grown + 1, {start_of('second')} - {start_of('first + 1')})"
+    tail = f"right({name}, int(known_length) - {start_of('second + 1')})"
+    # Spark sizes tasks by their input, which says nothing about how much it is about to grow.
     return (
-        probes.join(entries, [*_BLOCK, "signature"])
-        .selectExpr(*_BLOCK, "name", "known_name", f"levenshtein(name, known_name, {MAX_EDITS}) AS edits")
-        .where("edits >= 0")
-        .distinct()
+        names.repartition(names.sparkSession.sparkContext.defaultParallelism, name)
+        .selectExpr("*", f"inline(array({listed})) AS (first, second, grown, also_grown)")
+        .withColumn("known_length", F.expr(f"bigint(length({name}) - grown - also_grown)"))
+        .selectExpr(*names.columns, f"xxhash64(known_length, first, second, {head}, {middle}, {tail}) AS signature")
     )
-
-
-def _signatures(name: str, growths: tuple[int, ...]) -> str:
-    """SQL for hashes of ``name`` of which one is shared with any known name at most two edits away.
-
-    Cut a known name into equal pieces: two edits spoil at most two of them. A signature hashes what is left
-    without two pieces, so it covers three quarters of the name. The misspelt side does not know whether the
-    spoilt pieces lost or gained a letter, and tries each of ``growths`` for both. Two edits in one piece are
-    found through a neighbouring piece, since nothing lies between them. The number of signatures does not depend
-    on the length of the name.
-    """
-    spoilt = ", ".join(f"array({first}, {second})" for first, second in combinations(range(_NAME_PIECES), 2))
-    grown = ", ".join(f"array({first}, {second})" for first in growths for second in growths)
-    known_length = f"bigint(length({name}) - grown[0] - grown[1])"
-
-    def start_of(piece: str) -> str:
-        return f"int({known_length} * ({piece}) div {_NAME_PIECES})"
-
-    middle_start = start_of("spoilt[0] + 1")
-    head = f"left({name}, {start_of('spoilt[0]')})"
-    middle = f"substr({name}, {middle_start} + grown[0] + 1, {start_of('spoilt[1]')} - {middle_start})"
-    tail = f"right({name}, int({known_length}) - {start_of('spoilt[1] + 1')})"
-    signature = f"xxhash64({known_length}, spoilt, {head}, {middle}, {tail})"
-    return f"flatten(transform(array({spoilt}), spoilt -> transform(array({grown}), grown -> {signature})))"

@@ -8,15 +8,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hullmark.functions.clock import utc_day, utc_monday
+from hullmark.functions.clock import DAY, micros_between, utc_day, utc_monday
 from hullmark.operators.cargo import oil_carriers
-from hullmark.operators.declarations import REPORT_ORDER, draught_changes
+from hullmark.operators.declarations import draught_changes
 from hullmark.operators.merging import latest_row
-from hullmark.operators.sequences import as_of_join
+from hullmark.operators.sequences import as_of_join, slice_by_time, with_previous
 from hullmark.operators.skew import salted_join
-from hullmark.operators.zones import ZoneGrid, fixes_in_first_zone, positions_in_zones
+from hullmark.operators.zones import ZoneGrid, berths, positions_in_zones
 from hullmark.session import materialize
 from hullmark.sources.positions import DEFAULT_MMSI, TRACK_ORDER, valid_positions
+from hullmark.sources.reports import REPORT_ORDER
 
 UNKNOWN_ZONE = "(unknown)"
 
@@ -54,10 +55,9 @@ def tanker_capacity_in_zones(archive: DataFrame, zones: DataFrame, directory: Da
 def cargo_operations(reports: DataFrame, directory: DataFrame, archive: DataFrame, zones: DataFrame) -> DataFrame:
     """Tankers' loads and discharges, each in the zone where the ship last lay still between its two reports."""
     changes = salted_join(draught_changes(reports), directory.select("mmsi", "imo", "barrels"), ["mmsi", "imo"])
-    changes = materialize(changes.select("mmsi", "previous_at", "reported_at", "direction", "barrels"), "changes")
-    berths = fixes_in_first_zone(valid_positions(archive).where(f"is_stopped AND mmsi != {DEFAULT_MMSI}"), zones)
+    changes = materialize(changes.drop("before_m", "after_m"), "changes")
     placed = as_of_join(
-        changes, berths, "mmsi", row_time="reported_at", event_time="polled_at", event_id="position_id", name="berth"
+        changes, berths(archive, zones), "mmsi", row_order=REPORT_ORDER, event_order=TRACK_ORDER, name="berth"
     )
     zone = F.expr(f"if(berth.polled_at >= previous_at, berth.zone_name, '{UNKNOWN_ZONE}')")
     return placed.withColumn("zone_name", zone).drop("berth")
@@ -73,6 +73,47 @@ def zone_oil_flows(operations: DataFrame) -> DataFrame:
     )
 
 
+def oil_trade_routes(operations: DataFrame) -> DataFrame:
+    """Cargoes by where they were loaded and discharged: each discharge that directly follows the ship's load."""
+    sliced = slice_by_time(materialize(operations, "operations"), ["imo"], "reported_at")
+    return (
+        with_previous(sliced, ["imo"], REPORT_ORDER, "before", F.struct("direction", "zone_name", "reported_at"))
+        .where("before.direction = 'load' AND direction = 'discharge'")
+        .groupBy(F.expr("before.zone_name AS load_zone"), F.expr("zone_name AS discharge_zone"))
+        .agg(
+            F.expr("count(*) AS n_cargoes"),
+            F.expr("count(DISTINCT imo) AS n_tankers"),
+            F.expr("sum(barrels) AS barrels"),
+            F.avg(micros_between("before.reported_at", "reported_at") / DAY).alias("mean_days_laden"),
+        )
+    )
+
+
+def oil_on_water(reports: DataFrame, details: DataFrame, laden_share: float = 0.75, valid_days: int = 7) -> DataFrame:
+    """Per day, the oil carriers of known draught, how many of them ended it laden, and the barrels that those hold.
+
+    A ship is laden from ``laden_share`` of its design draught. A report stands until the next one, but for no more
+    than ``valid_days``, and not beyond the last day of the data.
+    """
+    soundings = reports.where("imo IS NOT NULL AND draught_m IS NOT NULL").withColumn("day", utc_day("reported_at"))
+    daily = latest_row(soundings, ["imo", "day"], REPORT_ORDER)
+    carriers = oil_carriers(details).selectExpr("imo", "draught_m AS design_m", "barrels").dropna()
+    next_day = "lead(day) OVER (PARTITION BY imo ORDER BY day)"
+    return (
+        daily.join(carriers, "imo")
+        .withColumn("final_day", soundings.selectExpr("max(day)").scalar())
+        .withColumn("n_days", F.expr(f"least(datediff({next_day}, day), datediff(final_day, day) + 1, {valid_days:d})"))
+        .selectExpr("*", f"draught_m >= {float(laden_share)}D * design_m AS is_laden")
+        .withColumn("days_later", F.expr("explode(sequence(0, n_days - 1))"))
+        .groupBy(F.expr("date_add(day, days_later) AS day"))
+        .agg(
+            F.expr("count(*) AS n_tankers"),
+            F.expr("count_if(is_laden) AS n_laden"),
+            F.expr("sum(if(is_laden, barrels, 0)) AS barrels"),
+        )
+    )
+
+
 def idle_days(archive: DataFrame, zones: DataFrame) -> DataFrame:
     """Each ``mmsi`` and ``day`` on which the ship was seen stopped, but never moving and never in a zone."""
     return (

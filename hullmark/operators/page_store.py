@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hullmark.operators.merging import latest_row
+from hullmark.session import materialize
 
 
 def fetched_before(pages: DataFrame, time: datetime) -> DataFrame:
@@ -27,8 +28,13 @@ def current_page_ids(pages: DataFrame) -> DataFrame:
 
 
 def resolve_pages(requests: DataFrame, pages: DataFrame) -> DataFrame:
-    """The current copy of every requested URL that is stored, once however often it was requested."""
-    return current_pages(pages).join(requests.select("url").distinct(), "url", "left_semi")
+    """The current copy of every requested URL that is stored, once however often it was requested.
+
+    Copies are chosen without their HTML, which is then fetched by the unique ``page_id``, so no URL can crowd a
+    task. The ids are written out so that Spark knows their size, and leaves the HTML in place when they are few.
+    """
+    chosen = current_page_ids(pages).join(requests.select("url").distinct(), "url").select("page_id")
+    return pages.join(materialize(chosen, "page-ids"), "page_id", "left_semi")
 
 
 def missing_pages(

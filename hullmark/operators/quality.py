@@ -23,10 +23,11 @@ _CELL_CLASSES = ("null", "blank", "placeholder", "readable", "malformed")
 
 def details_quality_report(raw: DataFrame) -> DataFrame:
     """Per measure of the details export: its cells by class, and the ships that have no readable cell for it."""
+    length, width = (matched_group("ship_size", SIZE, side).try_cast("bigint") for side in (1, 2))
     readings = {
         "built": whole_number("built"),
         **{col: decimal_number(without_unit(col, unit)) for col, unit in _AUDITED_UNITS.items()},
-        "ship_size": F.nvl2(*(matched_group("ship_size", SIZE, side).try_cast("bigint") for side in (1, 2)), F.lit(None)),
+        "ship_size": F.when(length.isNotNull(), width),
     }
 
     def cell_class(col: str) -> Column:

@@ -5,14 +5,14 @@ archive. Here each group is cut into *slices* that follow its order. Windows run
 summarised in one row, and a second window over those summaries tells every slice what came before it.
 
 Rows carry their slice number in the ``SLICE`` column; null marks a group small enough to stay whole. Group keys
-must not be null.
+must not be null, and the last column of an ``order`` is an id: rows that agree in the whole order are copies.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hullmark.functions.clock import DAY, MINUTE, period_number
@@ -20,6 +20,7 @@ from hullmark.operators import skew
 
 SLICE = "_slice"
 _SLICES_PER_E_FOLD = 256
+_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 def slice_by_time(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
@@ -33,6 +34,23 @@ def slice_by_time(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     return rows.join(skew.heavy_groups(rows, keys), list(keys), "left").withColumn(SLICE, number).drop("_group_rows")
 
 
+def merge_heavy_copies(sliced: DataFrame) -> DataFrame:
+    """Remove repeated rows from the sliced groups, because no slicing could split very many copies of one row.
+
+    The other groups are small, so their copies can wait for the window and need no shuffle of their own.
+    """
+    return sliced.where(f"{SLICE} IS NULL").union(sliced.where(f"{SLICE} IS NOT NULL").distinct())
+
+
+def is_first_copy(keys: Sequence[str], order: Sequence[str]) -> Column:
+    """A window expression that is true for exactly one of each row's copies."""
+    return F.expr(f"NOT {order[-1]} <=> lag({order[-1]}) OVER ({_within_slice(keys, order)})")
+
+
+def _within_slice(keys: Sequence[str], order: Sequence[str]) -> str:
+    return f"PARTITION BY {', '.join([*keys, SLICE])} ORDER BY {', '.join(order)}"
+
+
 def slice_by_magnitude(rows: DataFrame, value: str) -> DataFrame:
     """Cut groups ordered by a number into bands about 0.4% wide; all 64-bit integers need some 22,000."""
     band = f"bigint(signum({value})) * floor(log1p(abs({value})) * {_SLICES_PER_E_FOLD})"
@@ -40,57 +58,51 @@ def slice_by_magnitude(rows: DataFrame, value: str) -> DataFrame:
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, value: Column) -> DataFrame:
-    """Add the last non-null ``value`` among the group's earlier rows as column ``name``.
+    """Each row once, with the last non-null ``value`` among the group's earlier rows as column ``name``.
 
     With a value that is never null, such as a struct, this is ``lag``.
     """
     rows = rows.withColumn("_value", value)
-    earlier = (Window.unboundedPreceding, -1)
-    latest = F.last("_value", ignorenulls=True)
-    closing = F.expr(f"max_by(_value, if(_value IS NULL, NULL, struct({', '.join(order)}))) AS _value")
+    across_slices = f"PARTITION BY {', '.join(keys)} ORDER BY {SLICE}"
     carried = (
         rows.where(f"{SLICE} IS NOT NULL")
         .groupBy(*keys, SLICE)
-        .agg(closing)
-        .withColumn("_carried", latest.over(Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(*earlier)))
-        .drop("_value")
+        .agg(F.expr(f"max_by(_value, if(_value IS NULL, NULL, struct({', '.join(order)}))) AS _value"))
+        .selectExpr(*keys, SLICE, f"last(_value, true) OVER ({across_slices} {_EARLIER_ROWS}) AS _carried")
     )
+    in_slice = F.expr(f"last(_value, true) OVER ({_within_slice(keys, order)} {_EARLIER_ROWS})")
     return (
-        rows.withColumn(name, latest.over(Window.partitionBy(*keys, SLICE).orderBy(*order).rowsBetween(*earlier)))
+        rows.withColumns({name: in_slice, "_is_first_copy": is_first_copy(keys, order)})
+        .where("_is_first_copy")
         .join(carried, [*keys, SLICE], "left")
         .withColumn(name, F.coalesce(name, "_carried"))
-        .drop("_value", "_carried")
+        .drop("_value", "_carried", "_is_first_copy")
     )
 
 
 def with_running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *amounts: str) -> DataFrame:
     """For each amount column add ``<amount>_so_far``, which includes the row, and the group's ``<amount>_total``.
 
-    Every row needs a slice number.
+    Rows must be distinct, and every one needs a slice number.
     """
-    by_group = f"PARTITION BY {', '.join(keys)}" if keys else ""
-    by_slice = f"PARTITION BY {', '.join([*keys, SLICE])}"
-    so_far = "ROWS UNBOUNDED PRECEDING"
-    before = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    group = f"PARTITION BY {', '.join(keys)}" if keys else ""
+    earlier_slices = f"{group} ORDER BY {SLICE} {_EARLIER_ROWS}"
     offsets = (
         rows.groupBy(*keys, SLICE)
         .agg(*(F.expr(f"sum({amount}) AS {amount}") for amount in amounts))
         .selectExpr(
             *keys,
             SLICE,
-            *(f"sum({amount}) OVER ({by_group} ORDER BY {SLICE} {before}) AS {amount}_so_far" for amount in amounts),
-            *(f"sum({amount}) OVER ({by_group}) AS {amount}_total" for amount in amounts),
+            *(f"coalesce(sum({amount}) OVER ({earlier_slices}), 0) AS {amount}_offset" for amount in amounts),
+            *(f"sum({amount}) OVER ({group}) AS {amount}_total" for amount in amounts),
         )
     )
-    within_slice = f"OVER ({by_slice} ORDER BY {', '.join(order)} {so_far})"
-    totals = {
-        f"{amount}_so_far": F.expr(f"coalesce({amount}_so_far, 0) + {amount}_in_slice") for amount in amounts
-    }
+    slice_so_far = f"{_within_slice(keys, order)} ROWS UNBOUNDED PRECEDING"
     return (
-        rows.selectExpr("*", *(f"sum({amount}) {within_slice} AS {amount}_in_slice" for amount in amounts))
+        rows.selectExpr("*", *(f"sum({amount}) OVER ({slice_so_far}) AS {amount}_so_far" for amount in amounts))
         .join(offsets, [*keys, SLICE], "left")
-        .withColumns(totals)
-        .drop(*(f"{amount}_in_slice" for amount in amounts))
+        .withColumns({f"{amount}_so_far": F.expr(f"{amount}_so_far + {amount}_offset") for amount in amounts})
+        .drop(*(f"{amount}_offset" for amount in amounts))
     )
 
 
@@ -99,30 +111,25 @@ def as_of_join(
     events: DataFrame,
     key: str,
     *,
-    row_time: str,
-    event_time: str,
-    event_id: str,
+    row_order: Sequence[str],
+    event_order: Sequence[str],
     name: str,
     forward: bool = False,
 ) -> DataFrame:
-    """Attach to each row, as struct ``name``, its key's latest event at or before the row's time.
+    """Each row once, with its key's latest event at or before the row's time as struct ``name``.
 
-    With ``forward`` it is the earliest event at or after that time. Among simultaneous events the highest
-    ``event_id`` wins, or the lowest with ``forward``. Both tables are merged into one sliced timeline, so the
-    work grows with the sum of their sizes and not with the product.
+    Both orders name a time and an id. With ``forward`` it is the earliest event at or after the row's time. Among
+    simultaneous events the highest id wins, or the lowest with ``forward``. The tables are merged into one sliced
+    timeline, so the work grows with the sum of their sizes and not with the product.
     """
 
-    def position(time: str) -> str:
-        return f"timestamp_micros(-unix_micros({time})) AS _time" if forward else f"{time} AS _time"
+    def place(time: str, id_: str, is_row: bool) -> list[str]:
+        if forward:
+            time, id_ = f"timestamp_micros(-unix_micros({time}))", f"~{id_}"
+        return [f"{time} AS _time", f"struct({is_row} AS is_row, bigint({id_}) AS id) AS _id"]
 
-    probes = rows.selectExpr("*", position(row_time), "true AS _is_row")
-    marks = events.selectExpr(
-        key,
-        position(event_time),
-        "false AS _is_row",
-        f"{'~' if forward else ''}{event_id} AS _id",
-        f"struct(* EXCEPT ({key})) AS _event",
-    )
-    timeline = slice_by_time(probes.unionByName(marks, allowMissingColumns=True), [key], "_time")
-    matched = with_previous(timeline, [key], ["_time", "_is_row", "_id"], name, F.col("_event"))
-    return matched.where("_is_row").select(*rows.columns, name)
+    probes = rows.selectExpr("*", *place(*row_order, is_row=True))
+    marks = events.selectExpr(key, *place(*event_order, is_row=False), f"struct(* EXCEPT ({key})) AS _event")
+    timeline = merge_heavy_copies(slice_by_time(probes.unionByName(marks, allowMissingColumns=True), [key], "_time"))
+    matched = with_previous(timeline, [key], ["_time", "_id"], name, F.col("_event"))
+    return matched.where("_id.is_row").select(*rows.columns, name)

@@ -51,7 +51,8 @@ def salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     salts = f"int(least(ceil(coalesce(_group_rows, 1) / {HEAVY_GROUP_ROWS}), {MAX_SALTS}))"
     has_null_key = " OR ".join(f"`{key}` IS NULL" for key in on)
     hashable = [f"`{field.name}`" for field in facts.schema if "map<" not in field.dataType.simpleString()]
-    fact_salt = f"int(pmod(xxhash64({', '.join(hashable)}), if({has_null_key}, {MAX_SALTS}, {salts})))"
+    row_hash = f"hash({', '.join(hashable)})"
+    fact_salt = f"CASE WHEN {has_null_key} THEN {row_hash} WHEN {salts} > 1 THEN pmod({row_hash}, {salts}) ELSE 0 END"
 
     def with_salt(side: DataFrame, salt: str) -> DataFrame:
         return side.join(heavy, list(on), "left").withColumn("_salt", F.expr(salt)).drop("_group_rows")

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hullmark.functions.clock import DAY, HOUR, SECOND, micros_between, seconds_between
 from hullmark.functions.geo import great_circle_km
 from hullmark.operators import polyline
 from hullmark.operators.columns import evaluated_once
-from hullmark.operators.sequences import SLICE, slice_by_time, with_previous
-from hullmark.sources.positions import TRACK_ORDER, UNITS_PER_DEGREE, distinct_fixes, valid_positions
+from hullmark.operators.sequences import SLICE, is_first_copy, merge_heavy_copies, slice_by_time, with_previous
+from hullmark.sources.positions import TRACK_ORDER, UNITS_PER_DEGREE, valid_positions
 
 MAX_SPEED_KMH = 92.6  # 50 knots
 MIN_JUMP_KM = 10
@@ -22,16 +23,22 @@ IS_SAILED = f"hop_hours > 0 AND hop_km <= {MAX_SPEED_KMH}D * hop_hours"
 IS_JUMP = f"hop_km > {MIN_JUMP_KM} AND hop_km > {MAX_SPEED_KMH}D * hop_hours"
 
 
+def sliced_fixes(archive: DataFrame, *cols: str, track: Sequence[str] = ("mmsi",)) -> DataFrame:
+    """The archive's fixes with the given further columns, ready for sliced windows, which drop the last copies."""
+    fixes = valid_positions(archive).select("mmsi", *TRACK_ORDER, *cols)
+    return merge_heavy_copies(slice_by_time(fixes, track, "polled_at"))
+
+
 def hops(archive: DataFrame, *cols: str) -> DataFrame:
     """Each fix with the ship's ``previous`` one and the ``hop_km`` and ``hop_hours`` since; null for its first."""
-    fixes = slice_by_time(distinct_fixes(archive, "lat", "lon", *cols), ["mmsi"], "polled_at")
-    paired = with_previous(fixes, ["mmsi"], TRACK_ORDER, "previous", F.struct(*TRACK_ORDER, "lat", "lon"))
-    return paired.drop(SLICE).withColumns(
-        {
-            "hop_km": great_circle_km("previous.lat", "previous.lon", "lat", "lon"),
-            "hop_hours": micros_between("previous.polled_at", "polled_at") / HOUR,
-        }
-    ).transform(evaluated_once, ["hop_km"])
+    fixes = sliced_fixes(archive, "lat", "lon", *cols)
+    return (
+        with_previous(fixes, ["mmsi"], TRACK_ORDER, "previous", F.struct(*TRACK_ORDER, "lat", "lon"))
+        .drop(SLICE)
+        .withColumn("hop_km", great_circle_km("previous.lat", "previous.lon", "lat", "lon"))
+        .withColumn("hop_hours", micros_between("previous.polled_at", "polled_at") / HOUR)
+        .transform(evaluated_once, ["hop_km"])
+    )
 
 
 def daily_distance(archive: DataFrame) -> DataFrame:
@@ -54,9 +61,8 @@ def position_jumps(archive: DataFrame) -> DataFrame:
         hops(archive)
         .where(IS_JUMP)
         .withColumn("elapsed_s", seconds_between("previous.polled_at", "polled_at"))
-        .selectExpr(
-            "position_id", "mmsi", "polled_at", "previous.position_id AS previous_id", "hop_km AS distance_km", "elapsed_s"
-        )
+        .withColumn("previous_id", F.col("previous.position_id"))
+        .selectExpr("position_id", "mmsi", "polled_at", "previous_id", "hop_km AS distance_km", "elapsed_s")
     )
 
 
@@ -103,10 +109,12 @@ def simplify_tracks(archive: DataFrame, tolerance: float = 0.02) -> DataFrame:
     track is cut into pieces, which keeps the error bound and costs about two more fixes per piece.
     """
     track = ["mmsi", "day"]
-    fixes = slice_by_time(distinct_fixes(archive, "lat", "lon", "day"), track, "polled_at")
-    fix_no = f"row_number() OVER (PARTITION BY mmsi, day, {SLICE} ORDER BY {', '.join(TRACK_ORDER)})"
+    fixes = sliced_fixes(archive, "lat", "lon", "day", track=track)
+    fix_no = F.dense_rank().over(Window.partitionBy(*track, SLICE).orderBy(*TRACK_ORDER))
+    starts_piece = (fix_no - 1) % MAX_PIECE_FIXES == 0
     ordered = (
-        fixes.withColumn("starts_piece", F.expr(f"({fix_no} - 1) % {MAX_PIECE_FIXES} = 0"))
+        fixes.withColumns({"starts_piece": starts_piece, "is_first_copy": is_first_copy(track, TRACK_ORDER)})
+        .where("is_first_copy")
         .sortWithinPartitions(*track, SLICE, *TRACK_ORDER)
         .select("position_id", "mmsi", "polled_at", "lat", "lon", "starts_piece")
     )

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from hullmark.functions.clock import HOUR, micros_between, period_number
 from hullmark.operators import graphs
-from hullmark.operators.sequences import SLICE, slice_by_time, with_previous, with_running_totals
+from hullmark.operators.sequences import SLICE, with_previous, with_running_totals
 from hullmark.operators.statistics import describe
-from hullmark.operators.zones import ZoneGrid, fixes_in_first_zone
+from hullmark.operators.tracks import sliced_fixes
+from hullmark.operators.zones import ZoneGrid, in_first_zone
 from hullmark.session import materialize
-from hullmark.sources.positions import DEFAULT_MMSI, TRACK_ORDER, distinct_fixes, valid_positions
+from hullmark.sources.positions import DEFAULT_MMSI, TRACK_ORDER
 
 _ZONE_PAIR = ["from_zone", "to_zone"]
 
@@ -21,7 +22,7 @@ def zone_visits(archive: DataFrame, zones: DataFrame) -> DataFrame:
 
     Each fix inside a zone, and the first one outside again, is labelled with the fix that opened the visit.
     """
-    fixes = ZoneGrid(zones).tag(slice_by_time(distinct_fixes(archive, "lat", "lon"), ["mmsi"], "polled_at"))
+    fixes = ZoneGrid(zones).tag(sliced_fixes(archive, "lat", "lon"))
     steps = (
         with_previous(fixes.drop("lat", "lon"), ["mmsi"], TRACK_ORDER, "zones_before", F.col("zones"))
         .withColumn("zone_name", F.expr("explode(array_union(zones, coalesce(zones_before, zones)))"))
@@ -56,9 +57,8 @@ def zone_congestion(visits: DataFrame, min_hours: float = 1) -> DataFrame:
     return (
         durations.join(ships, "zone_name")
         .join(_peak_occupancy(calls), "zone_name")
-        .selectExpr(
-            "zone_name", "n AS n_calls", "n_ships", "mean AS mean_hours", "median_hours", "p90_hours", "peak_calls", "peak_at"
-        )
+        .withColumnsRenamed({"n": "n_calls", "mean": "mean_hours"})
+        .select("zone_name", "n_calls", "n_ships", "mean_hours", "median_hours", "p90_hours", "peak_calls", "peak_at")
     )
 
 
@@ -83,10 +83,10 @@ def sailed_legs(archive: DataFrame, zones: DataFrame) -> DataFrame:
 
     The shared default radio id is not one ship and is left out. ``position_id`` is that of the departure.
     """
-    fixes = fixes_in_first_zone(valid_positions(archive).where(f"mmsi != {DEFAULT_MMSI}"), zones)
-    sliced = slice_by_time(fixes, ["mmsi"], "polled_at")
+    fixes = sliced_fixes(archive.where(f"mmsi != {DEFAULT_MMSI}"), "lat", "lon")
+    placed = in_first_zone(fixes, zones)
     return (
-        with_previous(sliced, ["mmsi"], TRACK_ORDER, "departure", F.struct(*TRACK_ORDER, "zone_name"))
+        with_previous(placed, ["mmsi"], TRACK_ORDER, "departure", F.struct(*TRACK_ORDER, "zone_name"))
         .where("departure.zone_name != zone_name")
         .selectExpr(
             "departure.position_id",
@@ -117,7 +117,8 @@ def zone_rank(legs: DataFrame, zones: DataFrame, damping: float = 0.85) -> DataF
         .agg(F.expr("sum(legs_in) AS legs_in"), F.expr("sum(legs_out) AS legs_out"))
     )
     scores = graphs.page_rank(zones.selectExpr("zone_name AS node"), links, damping)
-    return scores.join(traffic, "node", "left").fillna(0).selectExpr("node AS zone_name", "legs_in", "legs_out", "score")
+    ranked = scores.join(traffic, "node", "left").fillna(0)
+    return ranked.selectExpr("node AS zone_name", "legs_in", "legs_out", "score")
 
 
 def fastest_zone_routes(legs: DataFrame, min_legs: int = 3) -> DataFrame:

@@ -4,29 +4,36 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hullmark.functions.geo import EARTH_RADIUS_KM, KM_PER_NAUTICAL_MILE, great_circle_km
 from hullmark.operators.merging import latest_row
 from hullmark.operators.skew import Lookup, join_lookup
-from hullmark.sources.positions import TRACK_ORDER, valid_positions
+from hullmark.sources.positions import DEFAULT_MMSI, TRACK_ORDER, valid_positions
+from hullmark.sources.tables import SCHEMAS
 
 # The map service's address for the ships in a box.
 MAP_PATH = "/map/get_data_json/sw_x:%s/sw_y:%s/ne_x:%s/ne_y:%s/zoom:%d/station:0"
 
-# The oil ports that are monitored unless other zones are given: two opposite corners, longitude first.
+# The main oil ports of the United States and a trial box in the Gulf of Mexico: two opposite corners, longitude first.
 US_OIL_PORTS = (
     ("Houston", -95.45, 29.83, -93.60, 28.70),
     ("Corpus Christi", -96.20, 26.90, -97.60, 28.30),
     ("New Orleans", -91.00, 30.50, -88.30, 28.85),
     ("Los Angeles", -117.80, 33.46, -118.60, 34.00),
+    ("Test", -94.0, 18.0, -89.0, 23.0),
 )
 
 _CORNERS = ("sw_x", "sw_y", "ne_x", "ne_y")
 _REGION_DEGREES = 10
 
 
+def us_oil_ports(spark: SparkSession) -> DataFrame:
+    """``US_OIL_PORTS`` as a table of zones, for those who have none of their own."""
+    return spark.createDataFrame(US_OIL_PORTS, SCHEMAS["port_zones"])
+
+
 def normalize_zones(zones: DataFrame) -> DataFrame:
     """Each zone by its true south-west and north-east corners, whichever two opposite ones were given."""
     return zones.selectExpr(
@@ -108,10 +115,15 @@ def fixes_in_zones(archive: DataFrame, zones: DataFrame, *cols: str) -> DataFram
     return inside.select("position_id", "zone_name", "mmsi", *cols).distinct()
 
 
-def fixes_in_first_zone(fixes: DataFrame, zones: DataFrame) -> DataFrame:
-    """Each of the ``fixes`` that lies in a zone, once. Where zones overlap, the first by name stands for all."""
-    tagged = ZoneGrid(zones).tag(fixes)
-    return tagged.selectExpr("mmsi", *TRACK_ORDER, "explode(slice(zones, 1, 1)) AS zone_name").distinct()
+def in_first_zone(positions: DataFrame, zones: DataFrame) -> DataFrame:
+    """The positions that lie in a zone, with its ``zone_name``. Of overlapping zones the first by name counts."""
+    return ZoneGrid(zones).tag(positions).selectExpr("* EXCEPT (zones)", "explode(slice(zones, 1, 1)) AS zone_name")
+
+
+def berths(archive: DataFrame, zones: DataFrame) -> DataFrame:
+    """The fixes at which a ship with a radio id of its own lay still in a zone."""
+    stopped = valid_positions(archive).where(f"is_stopped AND mmsi != {DEFAULT_MMSI}")
+    return in_first_zone(stopped, zones).select("mmsi", *TRACK_ORDER, "zone_name")
 
 
 def zone_snapshot(positions: DataFrame, zones: DataFrame, names: Iterable[str] | None = None) -> DataFrame:

@@ -123,9 +123,9 @@ def resume_build_details(spark: SparkSession, data_dir: str, stopped_at: datetim
     raw, stored = read_tables(spark, data_dir, "registry_raw", "detail_pages")
     output_dir = scratch_folder(spark, "details")
     details.resume_details(raw, fetched_before(stored, stopped_at), SITE_URL, output_dir)
-    return details.resume_details(raw, stored, SITE_URL, output_dir).selectExpr(
-        "row_seq", "imo", "first_status", "status", "page_id", "NOT page_id <=> first_page_id AS redone", *_MAIN_ATTRIBUTES
-    )
+    resumed = details.resume_details(raw, stored, SITE_URL, output_dir)
+    redone = "NOT page_id <=> first_page_id AS redone"
+    return resumed.selectExpr("row_seq", "imo", "first_status", "status", "page_id", redone, *_MAIN_ATTRIBUTES)
 
 
 def rebuild_fleet_database(spark: SparkSession, data_dir: str) -> DataFrame:

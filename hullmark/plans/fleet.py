@@ -96,8 +96,9 @@ def size_outlier_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_vessel_master(spark: SparkSession, data_dir: str, n_batches: int = 3) -> DataFrame:
     """The master table after the details export was merged in batches, the first of them delivered twice."""
     raw, output_dir = read_table(spark, data_dir, "details_raw"), scratch_folder(spark, "vessel-master")
-    for batch_no in [*range(n_batches), 0]:
-        master = vessels.upsert_vessel_master(raw.where(F.pmod(F.xxhash64("row_seq"), n_batches) == batch_no), output_dir)
+    batches = [raw.where(F.pmod(F.xxhash64("row_seq"), n_batches) == batch_no) for batch_no in range(n_batches)]
+    for batch in [*batches, batches[0]]:
+        master = vessels.upsert_vessel_master(batch, output_dir)
     return master
 
 

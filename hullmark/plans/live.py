@@ -19,7 +19,8 @@ def _backfill(
     spark: SparkSession, data_dir: str, feeds: Sequence[str], job: Callable[..., StreamingQuery], result: TableLayout
 ) -> DataFrame:
     output_dir = scratch_folder(spark, result.name)
-    replay({name: read_table(spark, data_dir, name) for name in feeds}, partial(job, output_dir=output_dir))
+    streams = [replay(read_table(spark, data_dir, name), name) for name in feeds]
+    job(*streams, output_dir=output_dir).awaitTermination()
     return result.open(spark, output_dir).read()
 
 
@@ -38,7 +39,7 @@ def stream_zone_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_zone_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     """An event for each time a ship entered or left a zone."""
     job = partial(zones.detect_crossings, zones=read_table(spark, data_dir, "port_zones"))
-    return _backfill(spark, data_dir, ["map_positions"], job, zones.CROSSINGS)
+    return _backfill(spark, data_dir, ["map_positions"], job, zones.CROSSINGS).drop("revision")
 
 
 def stream_latest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,13 +55,14 @@ def stream_signal_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_report_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ship report once, in its latest version."""
-    return _backfill(spark, data_dir, ["vessel_reports"], reports.deduplicate_reports, reports.REPORTS).drop("received_at")
+    stored = _backfill(spark, data_dir, ["vessel_reports"], reports.deduplicate_reports, reports.REPORTS)
+    return stored.drop("received_at")
 
 
 def stream_locate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ship report with the position nearest to it in time."""
     feeds = ["vessel_reports", "map_positions"]
-    return _backfill(spark, data_dir, feeds, reports.locate_reports, reports.LOCATED_REPORTS)
+    return _backfill(spark, data_dir, feeds, reports.locate_reports, reports.LOCATED_REPORTS).drop("gap_micros")
 
 
 def stream_registry_upserts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,6 +63,18 @@ def zone_oil_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return oil.zone_oil_flows(oil.cargo_operations(*_reports_and_directory(spark, data_dir), archive, zones))
 
 
+def oil_trade_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated cargoes and barrels from each loading zone to each discharging zone."""
+    archive, zones = read_tables(spark, data_dir, "map_positions", "port_zones")
+    return oil.oil_trade_routes(oil.cargo_operations(*_reports_and_directory(spark, data_dir), archive, zones))
+
+
+def oil_on_water(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Laden tankers and the barrels afloat in them, day by day."""
+    reports = materialize(_reports(spark, data_dir), "reports")
+    return oil.oil_on_water(reports, read_table(spark, data_dir, "details_raw"))
+
+
 def floating_storage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Oil carriers that lie still offshore for days."""
     idle = oil.idle_days(*read_tables(spark, data_dir, "map_positions", "port_zones"))
@@ -73,4 +85,5 @@ def unusual_voyages(spark: SparkSession, data_dir: str) -> DataFrame:
     """All tracked tankers, ranked by their detours, silences, offshore stops, meetings and draught changes."""
     archive, zones = read_tables(spark, data_dir, "map_positions", "port_zones")
     reports, directory = _reports_and_directory(spark, data_dir)
-    return anomalies.rank_unusual(anomalies.voyage_signals(archive, zones, reports, materialize(directory, "directory")))
+    signals = anomalies.voyage_signals(archive, zones, reports, materialize(directory, "directory"))
+    return anomalies.rank_unusual(signals)

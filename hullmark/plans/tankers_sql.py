@@ -60,13 +60,15 @@ SELECT zone_name, day, count(*) AS n_tankers, count(*) FILTER (WHERE stopped) AS
        sum(barrels) AS barrels
 FROM present GROUP BY ALL"""
 
-ZONE_OIL_FLOWS = f"""WITH {FIXES}, {_DIRECTORY}, {_CHANGES},
+_OPERATIONS = f"""{FIXES}, {_DIRECTORY}, {_CHANGES},
 berths AS (SELECT mmsi, polled_at, position_id, zone_name FROM fixes JOIN port_zones ON {INSIDE} WHERE {STOPPED}),
 placed AS (
-    SELECT reported_at, direction, barrels, coalesce(berths.zone_name, '(unknown)') AS place
+    SELECT imo, report_id, reported_at, direction, barrels, coalesce(berths.zone_name, '(unknown)') AS place
     FROM changes JOIN directory USING (mmsi, imo)
     LEFT JOIN berths ON berths.mmsi = changes.mmsi AND polled_at BETWEEN previous_at AND reported_at
-    QUALIFY row_number() OVER (PARTITION BY report_id ORDER BY polled_at DESC, position_id DESC, zone_name) = 1)
+    QUALIFY row_number() OVER (PARTITION BY report_id ORDER BY polled_at DESC, position_id DESC, zone_name) = 1)"""
+
+ZONE_OIL_FLOWS = f"""WITH {_OPERATIONS}
 SELECT place AS zone_name, date_trunc('week', reported_at)::DATE AS week_start,
        count(*) FILTER (WHERE direction = 'load') AS n_loads,
        count(*) FILTER (WHERE direction = 'discharge') AS n_discharges,
@@ -74,6 +76,28 @@ SELECT place AS zone_name, date_trunc('week', reported_at)::DATE AS week_start,
        coalesce(sum(barrels) FILTER (WHERE direction = 'discharge'), 0) AS discharged_barrels
 FROM placed GROUP BY ALL"""
 
+OIL_TRADE_ROUTES = f"""WITH {_OPERATIONS},
+cargoes AS (
+    SELECT imo, barrels, lag(place) OVER ship AS load_zone, place AS discharge_zone,
+           {seconds("lag(reported_at) OVER ship", "reported_at")} / 86400 AS days_laden
+    FROM placed WINDOW ship AS (PARTITION BY imo ORDER BY reported_at, report_id)
+    QUALIFY direction = 'discharge' AND lag(direction) OVER ship = 'load')
+SELECT load_zone, discharge_zone, count(*) AS n_cargoes, count(DISTINCT imo) AS n_tankers, sum(barrels) AS barrels,
+       avg(days_laden) AS mean_days_laden
+FROM cargoes GROUP BY ALL"""
+
+OIL_ON_WATER = f"""WITH {REPORTS}, {VESSELS},
+soundings AS (SELECT * FROM reports WHERE imo NOT IN ('', '0') AND draught_m > 0),
+standing AS (
+    SELECT imo, draught_m AS sounding_m, reported_at::DATE + step::INTEGER AS day
+    FROM (SELECT *, unnest(range(7)) AS step FROM soundings)
+    QUALIFY row_number() OVER (PARTITION BY imo, day ORDER BY reported_at DESC, report_id DESC) = 1)
+SELECT day, count(*) AS n_tankers, count(*) FILTER (WHERE sounding_m >= 0.75 * draught_m) AS n_laden,
+       coalesce(sum(dwt * 0.8 / 0.85 * 6.28981) FILTER (WHERE sounding_m >= 0.75 * draught_m), 0) AS barrels
+FROM standing JOIN vessels USING (imo)
+WHERE dwt > 0 AND draught_m > 0 AND contains(ship_type, 'Oil') AND day <= (SELECT max(reported_at) FROM soundings)
+GROUP BY day"""
+
 FLOATING_STORAGE = f"""WITH {FIXES}, {_DIRECTORY},
 idle AS (
     SELECT mmsi, day FROM fixes LEFT JOIN port_zones ON {INSIDE} GROUP BY ALL

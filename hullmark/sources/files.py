@@ -21,10 +21,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder and its parents, unless they exist."""
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes in all files under ``folder``."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

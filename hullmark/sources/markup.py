@@ -17,34 +17,41 @@ from pyspark import cloudpickle
 # Tasks carry this module with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A tag with its name and attributes, or else a comment, script, style, declaration or cut-off tag to be skipped.
+# The inside of a tag, or else a comment, script, style, declaration or cut-off tag, which hold no elements.
 _MARKUP = re.compile(
-    r"""<(?: !--.*?(?:-->|\Z)
-           | script[\s>].*?(?:</script\s*>|\Z)
-           | style[\s>].*?(?:</style\s*>|\Z)
-           | (/?[a-z][^\s/>]*+) ((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+) >
-           | [a-z!?/][^>]*+>? )""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+    r"""<(?: (?![sS](?i:cript|tyle)[\s>]) (/?[a-zA-Z][^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?+[^>=]*+)*+) >
+           | !--.*?(?:-->|\Z)
+           | (?i:script[\s>].*?(?:</script\s*>|\Z) | style[\s>].*?(?:</style\s*>|\Z))
+           | [a-zA-Z!?/][^>]*+>? )""",
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_UNQUOTED_LAST_VALUE = re.compile(r"""=\s*[^\s"']+\Z""")
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _WHOLE_PAGE = -1
 
 
-class _AttributeCache(dict):
-    """Parsed attributes by their source text, which repeats from row to row and from page to page."""
+class _TagCache(dict):
+    """Tags by their source text, which repeats from row to row and from page to page.
 
-    def __missing__(self, source: str) -> dict:
+    A tag is the name of the element that it starts, the name of the one that it ends, and its attributes.
+    """
+
+    def __missing__(self, source: str | None) -> tuple[str | None, str | None, dict]:
         if len(self) > 20_000:
             self.clear()
-        parsed = {name.lower(): unescape("".join(value)) for name, *value in _ATTRIBUTE.findall(source)}
-        parsed["class"] = parsed.get("class", "").split()
-        self[source] = parsed
-        return parsed
+        words = _ATTRIBUTE.findall(source or "")
+        name = words[0][0].lower() if words else None
+        if name is None or source[0] == "/":
+            self[source] = (None, name, {})
+        else:
+            attributes = {key.lower(): unescape("".join(value)) for key, *value in words[1:]}
+            attributes["class"] = attributes.get("class", "").split()
+            is_empty = name in _VOID_TAGS or (source[-1] == "/" and not words[-1][-1].endswith("/"))
+            self[source] = (name, name if is_empty else None, attributes)
+        return self[source]
 
 
-_ATTRIBUTES = _AttributeCache()
+_TAGS = _TagCache()
 
 
 class Page:
@@ -55,48 +62,56 @@ class Page:
 
     def __init__(self, html: str):
         pieces = _MARKUP.split(html)
-        self._texts, self._sources = pieces[3::3], pieces[2::3]
-        self._tags = tags = [tag.lower() if tag else "/" for tag in pieces[1::3]]
-        self._ends = ends = [len(tags)] * (len(tags) + 1)
-        unclosed, n_open = [], {}
-        for position, tag in enumerate(tags):
-            if tag[0] == "/":
-                name = tag[1:]
-                while n_open.get(name):
-                    element = unclosed.pop()
+        self._texts = pieces[2::2]
+        self._names, closes, self._attributes = zip(*map(_TAGS.__getitem__, [*pieces[1::2], None]))
+        self._ends = ends = [len(closes)] * len(closes)
+        names, unclosed, not_open = self._names, [_WHOLE_PAGE], set()
+        for position, name in enumerate(closes):
+            if names[position]:
+                unclosed.append(position)
+                if not_open:
+                    not_open.discard(names[position])
+            if name is None:
+                continue
+            if names[unclosed[-1]] == name:
+                ends[unclosed.pop()] = position
+            elif name not in not_open and name in map(names.__getitem__, reversed(unclosed)):
+                while names[element := unclosed.pop()] != name:
                     ends[element] = position
-                    n_open[tags[element]] -= 1
-                    if tags[element] == name:
-                        break
-            elif tag in _VOID_TAGS or (
-                (source := self._sources[position])[-1:] == "/" and not _UNQUOTED_LAST_VALUE.search(source)
-            ):
-                ends[position] = position
+                ends[element] = position
             else:
-                unclosed.append(position)
-                n_open[tag] = n_open.get(tag, 0) + 1
+                not_open.add(name)
 
     def all(self, tags: Sequence[str] | None, within: int = _WHOLE_PAGE) -> list[int]:
         """The elements with one of ``tags``, or with any tag, at any depth and in document order."""
-        inside = enumerate(self._tags[within + 1 : self._ends[within]], within + 1)
-        return [element for element, tag in inside if (tag in tags if tags else tag[0] != "/")]
+        inside = enumerate(self._names[within + 1 : self._ends[within]], within + 1)
+        return [element for element, name in inside if name and (tags is None or name in tags)]
 
     def first(self, tag: str, within: int | None = _WHOLE_PAGE, key: str = "", value: str = "") -> int | None:
         """The first ``tag`` element whose attribute ``key`` is ``value``, or for ``class`` includes it."""
         if within is not None:
-            for element in range(within + 1, self._ends[within]):
-                if self._tags[element] == tag:
-                    found = _ATTRIBUTES[self._sources[element]].get(key, "")
-                    if value in found if key == "class" else value == found:
-                        return element
+            element = within
+            for _ in range(self._names[within + 1 : self._ends[within]].count(tag)):
+                element = self._names.index(tag, element + 1)
+                found = self._attributes[element].get(key, "")
+                if value in found if key == "class" else value == found:
+                    return element
         return None
 
+    def by_class(self, tag: str, within: int | None) -> dict[str, int]:
+        """The first ``tag`` element of each class."""
+        elements = () if within is None else reversed(self.all((tag,), within))
+        return {name: element for element in elements for name in self._attributes[element]["class"]}
+
     def attributes(self, element: int | None) -> dict:
-        return {} if element is None else _ATTRIBUTES[self._sources[element]]
+        return {} if element is None else self._attributes[element]
 
     def text(self, element: int | None) -> str | None:
         """The decoded text of an element and its descendants."""
-        return None if element is None else "".join(map(unescape, self._texts[element : self._ends[element]]))
+        if element is None:
+            return None
+        text = "".join(parts := self._texts[element : self._ends[element]])
+        return "".join(map(unescape, parts)) if "&" in text else text
 
     def leading_text(self, element: int | None) -> str | None:
         """The element's first child, if that is text."""
@@ -133,13 +148,12 @@ class ListingPage(Page):
         return [self._ship(row) for row in self.all(["tr"], self._results)]
 
     def _ship(self, row: int) -> tuple:
-        identity, *measures = (self.first("td", row, "class", name) for name in ("v2", "v3", "v4", "v5", "v6"))
+        cell = self.by_class("td", row).get
+        box = self.by_class("div", cell("v2")).get
         return (
-            self.attributes(self.first("a", identity)).get("href"),
-            self.attributes(self.first("div", identity, "class", "flag-icon")).get("title"),
-            self.text(self.first("div", identity, "class", "slna")),
-            self.text(self.first("div", identity, "class", "slty")),
-            *map(self.text, measures),
+            self.attributes(self.first("a", cell("v2"))).get("href"),
+            self.attributes(box("flag-icon")).get("title"),
+            *map(self.text, (box("slna"), box("slty"), cell("v3"), cell("v4"), cell("v5"), cell("v6"))),
         )
 
 

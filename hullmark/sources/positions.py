@@ -1,7 +1,7 @@
 """Ship positions, from the map service's responses and from the archive of its records.
 
 A *fix* is a record that names a radio id (MMSI) and a possible place. Nothing here keeps state or starts a job, so
-every function but ``distinct_fixes`` also takes a stream.
+every function also takes a stream.
 """
 
 from __future__ import annotations
@@ -58,15 +58,19 @@ def decode_response_lines(responses: DataFrame) -> DataFrame:
     )
 
 
-def load_map_positions(responses: DataFrame) -> DataFrame:
-    """The fixes in the map service's tab-separated responses, each known by ``response_id`` and ``line_no``."""
-    return _scaled(decode_response_lines(responses).where("reason IS NULL").drop("line", "reason"))
+def accepted_lines(lines: DataFrame) -> DataFrame:
+    """The decoded lines that are fixes, in ordinary units."""
+    return _scaled(lines.where("reason IS NULL").drop("line", "reason"))
+
+
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """The decoded lines that are not fixes, as they came and with the reason."""
+    return lines.where("reason IS NOT NULL").select("response_id", "line_no", "line", "reason")
 
 
-def rejected_lines(responses: DataFrame) -> DataFrame:
-    """The non-empty response lines that are not fixes, with the reason."""
-    lines = decode_response_lines(responses).where("reason IS NOT NULL")
-    return lines.select("response_id", "line_no", "polled_at", "line", "reason")
+def load_map_positions(responses: DataFrame) -> DataFrame:
+    """The fixes in the map service's tab-separated responses, each known by ``response_id`` and ``line_no``."""
+    return accepted_lines(decode_response_lines(responses))
 
 
 def valid_positions(positions: DataFrame) -> DataFrame:
@@ -74,11 +78,6 @@ def valid_positions(positions: DataFrame) -> DataFrame:
     return _scaled(positions.where(f"mmsi IS NOT NULL AND {_HAS_PLACE}"))
 
 
-def distinct_fixes(positions: DataFrame, *cols: str) -> DataFrame:
-    """Each fix of the archive once: ``mmsi``, ``polled_at``, ``position_id`` and the further columns asked for."""
-    return valid_positions(positions).select("mmsi", *TRACK_ORDER, *cols).distinct()
-
-
 def rejected_positions(positions: DataFrame) -> DataFrame:
     """The archive's rows that are not fixes, with the reason."""
     return positions.withColumn("reason", F.expr(_FAULT)).where("reason IS NOT NULL")
@@ -86,11 +85,12 @@ def rejected_positions(positions: DataFrame) -> DataFrame:
 
 def _scaled(records: DataFrame) -> DataFrame:
     """Add ordinary units and the UTC ``day``. Course, speed and ``is_stopped`` are null where they are unknown."""
+    has_speed = f"speed_raw >= 0 AND speed_raw <= {MAX_SPEED_RAW}"
     return records.selectExpr(
         "*",
         f"lat_raw / {UNITS_PER_DEGREE} AS lat",
         f"lon_raw / {UNITS_PER_DEGREE} AS lon",
         f"if(course_raw >= 0 AND course_raw <= {MAX_COURSE_RAW}, course_raw / 10, NULL) AS course_deg",
-        f"if(speed_raw >= 0 AND speed_raw <= {MAX_SPEED_RAW}, speed_raw / 10, NULL) AS speed_kn",
-        f"if(speed_raw >= 0 AND speed_raw <= {MAX_SPEED_RAW}, speed_raw <= {MAX_STOPPED_SPEED_RAW}, NULL) AS is_stopped",
+        f"if({has_speed}, speed_raw / 10, NULL) AS speed_kn",
+        f"if({has_speed}, speed_raw <= {MAX_STOPPED_SPEED_RAW}, NULL) AS is_stopped",
     ).withColumn("day", utc_day("polled_at"))

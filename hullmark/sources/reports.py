@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,54 +11,29 @@ from hullmark.functions.clock import from_epoch_seconds
 from hullmark.functions.measures import decimal_number, whole_number
 from hullmark.operators.columns import evaluated_once
 
-
-def _text_of(value: str, kinds: str) -> Column:
-    """The text of a JSON value, if its variant type starts like one of ``kinds``."""
-    return F.expr(f"if(find_in_set(left(schema_of_variant({value}), 3), '{kinds}') > 0, string({value}), NULL)")
-
-
-def _text(value: str) -> Column:
-    return _text_of(value, "STR,BIG,DEC,DOU,BOO")
-
-
-def _whole_number(value: str) -> Column:
-    return whole_number(_text_of(value, "STR,BIG"))
-
-
-def _decimal_number(value: str) -> Column:
-    return decimal_number(_text_of(value, "STR,BIG,DEC"))
-
-
-def _boolean(value: str) -> Column:
-    return _text_of(value, "BOO").cast("boolean")
-
-
-def _epoch_time(value: str) -> Column:
-    return from_epoch_seconds(_whole_number(value))
-
-
-# Each column of a typed report, the payload key that it comes from, and how that is read.
-_FIELDS: dict[str, tuple[str, Callable[[str], Column]]] = {
-    "imo": ("imo", _text),
-    "ship_name": ("name", _text),
-    "ship_type": ("type", _text),
-    "reported_at": ("t", _epoch_time),
-    "time_text": ("timestamp", _text),
-    "dest": ("dest", _text),
-    "etastamp": ("etastamp", _text),
-    "speed_kn": ("ship_speed", _decimal_number),
-    "course_deg": ("ship_course", _decimal_number),
-    "draught_m": ("draught", _decimal_number),
-    "year_built": ("year", _whole_number),
-    "gt": ("gt", _whole_number),
-    "sar": ("sar", _boolean),
-    "ff": ("ff", _boolean),
-    "vo": ("vo", _whole_number),
-    "site_id": ("__id", _text),
-    "pn": ("pn", _text),
-    "direct_link": ("direct_link", _text),
+# Each column of a typed report, the payload key that it comes from, and the kind of value that this holds.
+_FIELDS = {
+    "imo": ("imo", "text"),
+    "ship_name": ("name", "text"),
+    "ship_type": ("type", "text"),
+    "reported_at": ("t", "time"),
+    "time_text": ("timestamp", "text"),
+    "dest": ("dest", "text"),
+    "etastamp": ("etastamp", "text"),
+    "speed_kn": ("ship_speed", "decimal"),
+    "course_deg": ("ship_course", "decimal"),
+    "draught_m": ("draught", "decimal"),
+    "year_built": ("year", "integer"),
+    "gt": ("gt", "integer"),
+    "sar": ("sar", "boolean"),
+    "ff": ("ff", "boolean"),
+    "vo": ("vo", "integer"),
+    "site_id": ("__id", "text"),
+    "pn": ("pn", "text"),
+    "direct_link": ("direct_link", "text"),
 }
 REPORT_FIELDS = tuple(_FIELDS)
+REPORT_ORDER = ("reported_at", "report_id")
 
 # Transponders without a configured IMO send an empty text or a zero.
 NAMES_A_SHIP = "imo NOT IN ('', '0')"
@@ -69,31 +44,48 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def parse_payloads(raw: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Add the typed ``fields`` and ``is_object``, whether the payload is exactly one well-formed JSON object.
 
-    Values are read as variants, which remember their JSON type, and an unreadable one gives null in its column
-    alone. ``from_json`` ignores whatever follows the first value, so the payload is parsed as the first element
-    of an array: only a complete payload lets the parser reach the marker behind it.
+    An unreadable value gives null in its column alone. ``from_json`` ignores whatever follows the first value, so
+    the payload is parsed as the first element of an array: only a complete one lets the parser reach the marker.
     """
-    keys = ", ".join([*(f"`{_FIELDS[field][0]}` variant" for field in fields), "end_of_payload variant"])
+    wanted = [_FIELDS[field] for field in fields]
+    keys = "".join(f"`{key}` {'variant' if kind in ('decimal', 'boolean') else 'string'}, " for key, kind in wanted)
     framed = F.concat(F.lit("["), "payload", F.lit(', {"end_of_payload": true}]'))
-    parsed = raw.withColumn("_json", F.from_json(framed, f"array<struct<{keys}>>", _STRICT_JSON))
-    typed = {field: _FIELDS[field][1](f"get(_json, 0).`{_FIELDS[field][0]}`") for field in fields}
+    parsed = raw.withColumn("_json", F.from_json(framed, f"array<struct<{keys}end_of_payload string>>", _STRICT_JSON))
     is_object = "size(_json) <=> 2 AND get(_json, 0) IS NOT NULL AND get(_json, 1).end_of_payload IS NOT NULL"
     return (
         evaluated_once(parsed, ["_json"])
-        .withColumns({"is_object": F.expr(is_object), **typed})
+        .withColumns({"is_object": F.expr(is_object), **{field: _typed(*_FIELDS[field]) for field in fields}})
         .drop("_json")
         .transform(evaluated_once, ["is_object", *fields])
     )
 
 
-def load_vessel_reports(raw: DataFrame) -> DataFrame:
-    """One fully typed row per ``report_id`` whose payload is a JSON object."""
-    return parse_payloads(raw, REPORT_FIELDS).where("is_object").select("report_id", "mmsi", *REPORT_FIELDS).distinct()
+def _typed(key: str, kind: str) -> Column:
+    """Convert one parsed value. Variants remember their JSON type but are slow, so they serve only where it matters."""
+    value = f"get(_json, 0).`{key}`"
+    match kind:
+        case "integer":
+            return whole_number(F.expr(value))
+        case "time":
+            return from_epoch_seconds(whole_number(F.expr(value)))
+        case "decimal":
+            has_exponent = F.expr(f"schema_of_variant({value}) = 'DOUBLE'")
+            return F.when(~has_exponent, decimal_number(F.expr(f"string({value})")))
+        case "boolean":
+            return F.expr(f"if(schema_of_variant({value}) = 'BOOLEAN', boolean({value}), NULL)")
+    json_type = f"schema_of_variant(from_json(payload, '`{key}` variant').`{key}`)"
+    return F.expr(f"if(left({value}, 1) IN ('[', '{{') AND NOT {json_type} <=> 'STRING', NULL, {value})")
 
 
-def malformed_payloads(raw: DataFrame) -> DataFrame:
-    """The rows whose payload is not a JSON object, once each."""
-    return parse_payloads(raw, []).where("NOT is_object").drop("is_object").distinct()
+def parse_distinct_reports(raw: DataFrame) -> DataFrame:
+    """One fully typed row per ``report_id``, with ``is_object`` and, where that is false, the ``rejected_payload``."""
+    verdict = ("is_object", "if(is_object, NULL, payload) AS rejected_payload")
+    return parse_payloads(raw, REPORT_FIELDS).selectExpr("report_id", "mmsi", *REPORT_FIELDS, *verdict).distinct()
+
+
+def load_vessel_reports(raw: DataFrame) -> DataFrame:
+    """One fully typed row per ``report_id`` whose payload is a JSON object."""
+    return parse_distinct_reports(raw).where("is_object").drop("is_object", "rejected_payload")
 
 
 def check_reports(raw: DataFrame, *fields: str) -> DataFrame:

@@ -1,8 +1,8 @@
-"""A Parquet table that jobs update in place, without readers ever seeing half an update.
+"""A Parquet table that jobs append to and upsert into, without readers ever seeing half an update.
 
 Plain Spark cannot overwrite a table that it is reading, and a stop during an overwrite loses data. So every update
-writes new folders, then publishes a small manifest that names the current folders of each partition. Until then the
-previous manifest stands. Partitions that an update does not touch keep their files. One job writes at a time.
+writes new folders and then publishes a small manifest of the folders in use. Until then the previous manifest
+stands. One job writes at a time.
 """
 
 from __future__ import annotations
@@ -14,45 +14,42 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hullmark.sources import files
 
-MAX_FOLDERS_PER_PARTITION = 32
+MAX_REWRITE_BYTES = 1024**3
+MAX_DELTAS = 16
+
+_WHOLE_TABLE = "all"
 
 
 @dataclass(frozen=True)
 class TableLayout:
-    """A stored table's folder name, its columns, and the SQL expression that assigns a row to a partition.
+    """What a stored table is called and what it holds.
 
-    Partitions are dates or small integers, and stay the same for the life of the table.
+    ``day`` is SQL for the date by which the table is partitioned, if it is. ``merge`` reduces rows with the same key
+    to one; it must give the same result however they are grouped into steps. ``tombstone`` is an SQL condition for
+    rows that only say that their key was deleted.
     """
 
     name: str
     schema: str
-    partition: str = "0"
+    day: str | None = None
+    merge: Callable[[DataFrame], DataFrame] | None = None
+    tombstone: str | None = None
 
     def open(self, spark: SparkSession, output_dir: str) -> StoredTable:
         return StoredTable(spark, f"{output_dir}/{self.name}", self)
 
 
-def by_day(time: str) -> str:
-    """Partition by the UTC date of a timestamp column."""
-    return f"date_from_unix_date(int(floor(unix_seconds({time}) / 86400)))"
-
-
-def by_month(time: str) -> str:
-    """Partition by the UTC month of a timestamp column, for tables that grow slowly."""
-    return f"trunc({by_day(time)}, 'month')"
-
-
-def by_hash(key: str, buckets: int = 8) -> str:
-    """Partition into hash buckets of a key. A bucket is a unit of rewriting, and may hold any number of files."""
-    return f"pmod(xxhash64({key}), {buckets:d})"
-
-
 class _Folder(NamedTuple):
-    partition: str
+    """The settled rows of one day, or a delta: rows of any days that were added since."""
+
     path: str
+    days: list[str]
+    is_delta: bool
     batch_id: int | None
 
 
@@ -60,67 +57,61 @@ class StoredTable:
     """One table of a job's output folder. A write that names a ``batch_id`` is skipped if it was already made."""
 
     def __init__(self, spark: SparkSession, path: str, layout: TableLayout):
-        self.spark = spark
-        self.path = path
-        self.layout = layout
-        self._version, self._batch_id, self._folders = 0, None, []
-        versions = [name for name in files.list_names(spark, f"{path}/manifests") if name.isdigit()]
-        if versions:
+        self.spark, self.path, self.layout = spark, path, layout
+        self.version, self._batch_id, self._folders = 0, None, []
+        self._schema = StructType.fromDDL(layout.schema)
+        if versions := [name for name in files.list_names(spark, f"{path}/manifests") if name.isdigit()]:
             manifest = json.loads(files.read_text(spark, f"{path}/manifests/{versions[-1]}"))
-            if manifest["partition"] != layout.partition:
-                raise ValueError(f"{path} is partitioned by {manifest['partition']}, not by {layout.partition}")
-            self._version, self._batch_id = int(versions[-1]), manifest["batch_id"]
+            self.version, self._batch_id = int(versions[-1]), manifest["batch_id"]
             self._folders = [_Folder(*folder) for folder in manifest["folders"]]
 
-    def read(self, partitions: Iterable | None = None, before_batch: int | None = None) -> DataFrame:
-        """The current rows, of all partitions or the given ones, optionally without what the last batch added."""
-        wanted = None if partitions is None else set(map(str, partitions))
-        return self._scan(
-            folder
-            for folder in self._folders
-            if (wanted is None or folder.partition in wanted) and (before_batch is None or folder.batch_id != before_batch)
-        )
-
-    def written_by(self, batch_id: int) -> tuple[DataFrame, list[str]]:
-        """The rows that the last batch wrote, and the partitions that they fell in."""
-        folders = [folder for folder in self._folders if folder.batch_id == batch_id]
-        return self._scan(folders), [folder.partition for folder in folders]
-
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that ``rows`` belong to."""
-        return [row[0] for row in rows.selectExpr(f"string({self.layout.partition})").distinct().collect()]
-
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows. Partitions that have gathered many small folders are first rewritten as one."""
+    def read(self, days: Iterable | None = None, before_batch: int | None = None) -> DataFrame:
+        """The current rows, of all days or the given ones, optionally without what the last batch appended."""
+        days = None if days is None else set(map(str, days))
+        folders = [each for each in self._folders_of(days) if before_batch is None or each.batch_id != before_batch]
+        rows = self._scan(folders)
+        if days and any(not days.issuperset(folder.days) for folder in folders):
+            rows = rows.where(F.expr(self.layout.day).isin(days))
+        needs_merge = self.layout.merge and any(folder.is_delta for folder in folders)
+        return self._settled(rows) if needs_merge else rows
+
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> tuple[DataFrame, list[str]]:
+        """Add rows without a shuffle. Returns them as stored, and the days that they fall on."""
+        if not self.has_applied(batch_id):
+            if sum(folder.is_delta for folder in self._folders) >= MAX_DELTAS:
+                self.compact()
+            delta = _Folder(self._new_folder(), [], True, batch_id)
+            rows.to(self._schema).write.parquet(f"{self.path}/{delta.path}")
+            self._commit([*self._folders, delta._replace(days=self.days_of(self._scan([delta])))], batch_id)
+        return self._scan(self._folders[-1:]), self._folders[-1].days
+
+    def upsert(self, changes: DataFrame, batch_id: int | None = None, days: Iterable | None = None) -> None:
+        """Insert and update rows by the layout's ``merge``. Naming the ``days`` of the changes saves a pass.
+
+        The days concerned are rewritten at once while that is cheap. In a large table the changes are stored as a
+        delta that readers merge in, so that a batch costs as much as its own rows and not as much as the table.
+        """
         if self.has_applied(batch_id):
             return
-        labels = [folder.partition for folder in self._folders]
-        scattered = {label for label in labels if labels.count(label) >= MAX_FOLDERS_PER_PARTITION}
-        if scattered:
-            self.replace(self.read(scattered), scattered)
-        self._commit(self._folders + self._write(rows, batch_id), batch_id)
-
-    def replace(self, rows: DataFrame, partitions: Iterable, batch_id: int | None = None) -> None:
-        """Make ``rows`` the whole content of the given partitions."""
-        replaced = set(map(str, partitions))
-        if replaced and not self.has_applied(batch_id):
-            kept = [folder for folder in self._folders if folder.partition not in replaced]
-            self._commit(kept + self._write(rows, batch_id), batch_id)
-
-    def upsert(
-        self,
-        changes: DataFrame,
-        merge: Callable[[DataFrame], DataFrame],
-        batch_id: int | None = None,
-        partitions: Iterable | None = None,
-    ) -> None:
-        """Insert and update: ``merge`` reduces the changes and the stored rows of their partitions to new rows.
-
-        Naming the ``partitions`` that the changes fall in saves a pass over them.
-        """
-        if not self.has_applied(batch_id):
-            touched = self.partitions_of(changes) if partitions is None else list(partitions)
-            self.replace(merge(self.read(touched).unionByName(changes)), touched, batch_id)
+        changes = changes.to(self._schema)
+        days = set(map(str, self.days_of(changes) if days is None else days))
+        folders = self._folders_of(days)
+        sizes = (files.size_of(self.spark, f"{self.path}/{folder.path}") for folder in folders)
+        if any(folder.is_delta for folder in folders) or sum(sizes) > MAX_REWRITE_BYTES:
+            self.append(self.layout.merge(changes), batch_id)
+        else:
+            self._rewrite(self._settled(self._scan(folders).union(changes)), days, batch_id)
+
+    def compact(self) -> None:
+        """Fold all deltas into the days that they belong to. Other days keep their files."""
+        days = {day for folder in self._folders if folder.is_delta for day in folder.days}
+        self._rewrite(self.read(days), days, None)
+
+    def days_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that ``rows`` belong to."""
+        if self.layout.day is None:
+            return [_WHOLE_TABLE]
+        return rows.selectExpr(f"CAST(collect_set({self.layout.day}) AS array<string>)").first()[0]
 
     def has_applied(self, batch_id: int | None) -> bool:
         return None not in (batch_id, self._batch_id) and batch_id <= self._batch_id
@@ -129,20 +120,35 @@ class StoredTable:
         """The folders in use. A retention job may remove the others under ``data``; this class deletes nothing."""
         return [f"{self.path}/{folder.path}" for folder in self._folders]
 
-    def _scan(self, folders: Iterable[_Folder]) -> DataFrame:
-        paths = [f"{self.path}/{folder.path}" for folder in folders]
-        rows = self.spark.read.schema(self.layout.schema).parquet(*paths)
-        return rows if paths else rows.limit(0)
-
-    def _write(self, rows: DataFrame, batch_id: int | None) -> list[_Folder]:
-        folder = f"data/{self._version + 1:08d}-{uuid.uuid4().hex[:8]}"
-        declared = rows.to(self._scan([]).schema).selectExpr("*", f"string({self.layout.partition}) AS part")
-        declared.hint("rebalance", "part").write.parquet(f"{self.path}/{folder}", partitionBy="part")
-        names = [name for name in files.list_names(self.spark, f"{self.path}/{folder}") if name.startswith("part=")]
-        return [_Folder(name.removeprefix("part="), f"{folder}/{name}", batch_id) for name in names]
+    def _folders_of(self, days: set[str] | None) -> list[_Folder]:
+        return [folder for folder in self._folders if days is None or days.intersection(folder.days)]
+
+    def _scan(self, folders: list[_Folder]) -> DataFrame:
+        rows = self.spark.read.schema(self._schema).parquet(*(f"{self.path}/{folder.path}" for folder in folders))
+        return rows if folders else rows.limit(0)
+
+    def _settled(self, rows: DataFrame) -> DataFrame:
+        merged = self.layout.merge(rows).to(self._schema)
+        return merged.where(f"NOT ({self.layout.tombstone})") if self.layout.tombstone else merged
+
+    def _rewrite(self, rows: DataFrame, days: set[str], batch_id: int | None) -> None:
+        folder = self._new_folder()
+        if self.layout.day is None:
+            rows.write.parquet(f"{self.path}/{folder}")
+            written = {_WHOLE_TABLE: folder}
+        else:
+            dated = rows.withColumn("date", F.expr(self.layout.day)).hint("rebalance", "date")
+            dated.write.parquet(f"{self.path}/{folder}", partitionBy="date")
+            names = files.list_names(self.spark, f"{self.path}/{folder}")
+            written = {name.removeprefix("date="): f"{folder}/{name}" for name in names if name.startswith("date=")}
+        kept = [each for each in self._folders if not days.issuperset(each.days)]
+        self._commit(kept + [_Folder(path, [day], False, None) for day, path in written.items()], batch_id)
+
+    def _new_folder(self) -> str:
+        return f"data/{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
 
     def _commit(self, folders: list[_Folder], batch_id: int | None) -> None:
         batch_id = self._batch_id if batch_id is None else batch_id
-        manifest = {"partition": self.layout.partition, "batch_id": batch_id, "folders": folders}
-        files.publish_text(self.spark, f"{self.path}/manifests/{self._version + 1:012d}", json.dumps(manifest))
-        self._version, self._batch_id, self._folders = self._version + 1, batch_id, folders
+        manifest = json.dumps({"batch_id": batch_id, "folders": folders})
+        files.publish_text(self.spark, f"{self.path}/manifests/{self.version + 1:012d}", manifest)
+        self.version, self._batch_id, self._folders = self.version + 1, batch_id, folders

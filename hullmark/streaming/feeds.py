@@ -6,14 +6,14 @@ anything. They keep their memory in stored tables instead, of which a batch read
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+import math
+from collections.abc import Callable
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hullmark.session import scratch_folder
-from hullmark.sources import files
 from hullmark.sources.stored_table import StoredTable
 from hullmark.sources.tables import SCHEMAS
 
@@ -45,34 +45,28 @@ def start_job(
     return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
 
-def admit(ledger: StoredTable, rows: DataFrame, key: Sequence[str], batch_id: int) -> tuple[DataFrame, list[str]]:
+def admit(ledger: StoredTable, rows: DataFrame, key: str, batch_id: int) -> tuple[DataFrame, list[str]]:
     """Add a batch to the ledger of everything delivered so far.
 
-    Returns its rows whose ``key`` no earlier batch had, once each, and the partitions that the batch fell in.
+    Returns its rows whose ``key`` no earlier batch had, once each, and the days that the batch fell on. The ledger is
+    first narrowed to the batch's keys, so that Spark need not shuffle it when the batch is small.
     """
-    ledger.append(rows.distinct(), batch_id)
-    arrived, partitions = ledger.written_by(batch_id)
-    repeated = ledger.read(partitions, before_batch=batch_id).join(arrived, list(key), "left_semi")
-    return arrived.join(repeated, list(key), "left_anti"), partitions
+    arrived, days = ledger.append(rows, batch_id)
+    distinct = arrived.distinct()
+    repeated = ledger.read(days, before_batch=batch_id).select(key).join(distinct, key, "left_semi").distinct()
+    return distinct.join(repeated, key, "left_anti"), days
 
 
-def replay(tables: Mapping[str, DataFrame], start: Callable[..., StreamingQuery], n_deliveries: int = 3) -> None:
-    """Backfill a streaming job from stored raw tables, by name, delivering their rows in the order they arrived.
+def replay(rows: DataFrame, table: str, n_batches: int = 3) -> DataFrame:
+    """Stream the stored rows of a raw table in the order in which they arrived, to backfill a job.
 
-    ``start`` gets one stream per table. It is called after each delivery and must run until that is drained.
+    The rows are copied to a new feed in the shared folder, one equal period after another.
     """
-    spark = next(iter(tables.values())).sparkSession
-    folder = scratch_folder(spark, "replay")
-    for name, rows in tables.items():
-        arrival = f"unix_seconds({ARRIVAL_TIMES[name]})"
-        span = rows.selectExpr(f"struct(min({arrival}) AS start, max({arrival}) + 1 AS end)").scalar()
-        delivery = F.expr(f"({arrival} - span.start) * {n_deliveries:d} div (span.end - span.start)")
-        dealt = rows.withColumn("span", span).withColumn("delivery", delivery).drop("span")
-        dealt.write.parquet(f"{folder}/pending/{name}", partitionBy="delivery")
-        files.make_folder(spark, f"{folder}/{name}")
-    for delivery in range(n_deliveries):
-        for name in tables:
-            pending = f"{folder}/pending/{name}/delivery={delivery}"
-            if files.exists(spark, pending):
-                files.publish(spark, pending, f"{folder}/{name}/{delivery}")
-        start(*(read_feed(spark, f"{folder}/{name}", name) for name in tables)).awaitTermination()
+    spark, arrival = rows.sparkSession, ARRIVAL_TIMES[table]
+    folder = scratch_folder(spark, f"{table}-feed")
+    first, last = rows.selectExpr(*(f"coalesce(unix_micros({end}({arrival})), 0)" for end in ("min", "max"))).first()
+    limits = [f"timestamp_micros({first + (last + 1 - first) * n // n_batches})" for n in range(n_batches + 1)]
+    for start, end in pairwise(limits):
+        rows.where(f"{arrival} >= {start} AND {arrival} < {end}").write.parquet(folder, mode="append")
+    n_files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
+    return read_feed(spark, folder, table, math.ceil(n_files / n_batches))

@@ -8,9 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hullmark.operators.merging import newest_stamped, stamp_values
 from hullmark.operators.registry import require_imo
-from hullmark.session import cached
+from hullmark.session import cached, concurrently
 from hullmark.sources.pages import VESSEL_COLUMNS, extract_listing_rows, scan_pages
-from hullmark.sources.stored_table import TableLayout, by_hash, by_month
+from hullmark.sources.stored_table import TableLayout
 from hullmark.streaming.feeds import start_job
 
 _TEXT_COLUMNS = ("ship_name", "ship_type", "country")
@@ -19,14 +19,22 @@ _STAMPED_COLUMNS = ", ".join(
     for col in VESSEL_COLUMNS
 )
 
+
+def _merge_listings(listings: DataFrame) -> DataFrame:
+    return listings.groupBy("imo").agg(
+        *newest_stamped(VESSEL_COLUMNS),
+        F.expr("sum(n_listings) AS n_listings"),
+        F.expr("min(first_seen) AS first_seen"),
+        F.expr("max(last_seen) AS last_seen"),
+    )
+
+
 LIVE_REGISTRY = TableLayout(
     "live_registry",
     f"imo string, {_STAMPED_COLUMNS}, n_listings bigint, first_seen timestamp, last_seen timestamp",
-    by_hash("imo"),
-)
-REJECTED_PAGES = TableLayout(
-    "rejected_pages", "page_id bigint, url string, fetched_at timestamp, reason string", by_month("fetched_at")
+    merge=_merge_listings,
 )
+REJECTED_PAGES = TableLayout("rejected_pages", "page_id bigint, url string, fetched_at timestamp, reason string")
 
 
 def maintain_registry(pages: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
@@ -35,27 +43,19 @@ def maintain_registry(pages: DataFrame, output_dir: str, interval: str | None =
     "Latest" is by ``page_id`` and position on the page, so pages may arrive in any order; each stored copy is
     expected once. Broken pages go to ``REJECTED_PAGES``.
     """
-    registry, rejected = (table.open(pages.sparkSession, output_dir) for table in (LIVE_REGISTRY, REJECTED_PAGES))
+    spark = pages.sparkSession
+    registry, rejected = LIVE_REGISTRY.open(spark, output_dir), REJECTED_PAGES.open(spark, output_dir)
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(scan_pages(batch, "listing", ["ships"])) as scanned:
-            rejected.append(scanned.where("reason IS NOT NULL"), batch_id)
+    def apply_batch(scanned: DataFrame, batch_id: int) -> None:
+        with cached(scanned):
             ships = require_imo(extract_listing_rows(scanned, ["page_id", "fetched_at"]), strip=False)
             listings = stamp_values(ships, VESSEL_COLUMNS, ["page_id", "pos"]).selectExpr(
-                "* EXCEPT (page_id, pos, fetched_at, detail_path)",
-                "1 AS n_listings",
-                "fetched_at AS first_seen",
-                "fetched_at AS last_seen",
+                "*", "1 AS n_listings", "fetched_at AS first_seen", "fetched_at AS last_seen"
+            )
+            concurrently(
+                spark,
+                lambda: rejected.append(scanned.where("reason IS NOT NULL"), batch_id),
+                lambda: registry.upsert(listings, batch_id),
             )
-            registry.upsert(listings, _merge_listings, batch_id)
-
-    return start_job(pages, apply_batch, output_dir, interval)
-
 
-def _merge_listings(listings: DataFrame) -> DataFrame:
-    return listings.groupBy("imo").agg(
-        *newest_stamped(VESSEL_COLUMNS),
-        F.expr("sum(n_listings) AS n_listings"),
-        F.expr("min(first_seen) AS first_seen"),
-        F.expr("max(last_seen) AS last_seen"),
-    )
+    return start_job(scan_pages(pages, "listing", ["ships"]), apply_batch, output_dir, interval)

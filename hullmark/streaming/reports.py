@@ -9,35 +9,56 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hullmark.functions.clock import HOUR, period_number, seconds_between
+from hullmark.functions.clock import HOUR, period_number, seconds_between, utc_day_sql
 from hullmark.operators.merging import first_row
-from hullmark.session import cached
-from hullmark.sources.positions import valid_positions
+from hullmark.session import cached, concurrently
+from hullmark.sources.positions import TRACK_ORDER, valid_positions
 from hullmark.sources.reports import check_reports, timed_reports
-from hullmark.sources.stored_table import TableLayout, by_day, by_month
+from hullmark.sources.stored_table import TableLayout
 from hullmark.sources.tables import SCHEMAS
 from hullmark.streaming.feeds import admit, start_job
 
 MAX_OFFSET = HOUR
 
+_REPORT_DAY = utc_day_sql("reported_at")
+_SHIP_PERIOD = ["mmsi", "period"]
+
+
+def _latest_version(versions: DataFrame) -> DataFrame:
+    merged = versions.groupBy("mmsi", "imo", "reported_at").agg(
+        F.expr("max(struct(received_at, report_id, dest, draught_m)) AS latest"),
+        F.expr("sum(n_versions) AS n_versions"),
+    )
+    return merged.selectExpr("* EXCEPT (latest)", "latest.*")
+
+
+def _best_location(locations: DataFrame) -> DataFrame:
+    return first_row(locations, ["report_id"], [F.asc_nulls_last("gap_micros"), "position_id"])
+
+
 REPORTS = TableLayout(
     "reports",
     "mmsi bigint, imo string, reported_at timestamp, report_id bigint, dest string, draught_m double, "
     "n_versions bigint, received_at timestamp",
-    by_day("reported_at"),
+    day=_REPORT_DAY,
+    merge=_latest_version,
 )
-REJECTED_REPORTS = TableLayout("rejected_reports", f"{SCHEMAS['vessel_reports']}, reason string", by_month("received_at"))
+REJECTED_REPORTS = TableLayout("rejected_reports", f"{SCHEMAS['vessel_reports']}, reason string")
 LOCATED_REPORTS = TableLayout(
     "located_reports",
-    "report_id bigint, mmsi bigint, reported_at timestamp, position_id bigint, lat double, lon double, offset_s bigint",
-    by_day("reported_at"),
+    "report_id bigint, mmsi bigint, reported_at timestamp, position_id bigint, lat double, lon double, "
+    "offset_s bigint, gap_micros bigint",
+    day=_REPORT_DAY,
+    merge=_best_location,
 )
 
-_VERSIONS = TableLayout("versions", REPORTS.schema, REPORTS.partition)
-_FIXES = TableLayout(
-    "fixes", "mmsi bigint, polled_at timestamp, position_id bigint, lat double, lon double", by_day("polled_at")
+_VERSIONS = TableLayout("versions", REPORTS.schema, day=_REPORT_DAY)
+_SEEN_REPORTS = TableLayout("seen_reports", "mmsi bigint, reported_at timestamp, report_id bigint", day=_REPORT_DAY)
+_SEEN_FIXES = TableLayout(
+    "seen_fixes",
+    "mmsi bigint, polled_at timestamp, position_id bigint, lat double, lon double",
+    day=utc_day_sql("polled_at"),
 )
-_SHIP_PERIOD = ["mmsi", "period"]
 
 
 def deduplicate_reports(raw_reports: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
@@ -45,18 +66,25 @@ def deduplicate_reports(raw_reports: DataFrame, output_dir: str, interval: str |
 
     Rows that cannot be tied to a radio id and a time go to ``REJECTED_REPORTS``.
     """
-    reports, rejected, ledger = (
-        table.open(raw_reports.sparkSession, output_dir) for table in (REPORTS, REJECTED_REPORTS, _VERSIONS)
-    )
+    spark = raw_reports.sparkSession
+    reports, rejected, ledger = (table.open(spark, output_dir) for table in (REPORTS, REJECTED_REPORTS, _VERSIONS))
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(check_reports(batch, "imo", "dest", "draught_m")) as checked:
-            rejected.append(checked.where("reason IS NOT NULL"), batch_id)
-            usable = checked.where("reason IS NULL").drop("payload").fillna("", ["imo"])
-            versions, days = admit(ledger, usable.withColumn("n_versions", F.lit(1)), ["report_id"], batch_id)
-        reports.upsert(versions, _latest_version, batch_id, days)
+    def store(usable: DataFrame, batch_id: int) -> None:
+        versions = usable.fillna("", ["imo"]).withColumn("n_versions", F.lit(1))
+        new_versions, days = admit(ledger, versions, "report_id", batch_id)
+        reports.upsert(new_versions, batch_id, days)
 
-    return start_job(raw_reports, apply_batch, output_dir, interval)
+    def apply_batch(checked: DataFrame, batch_id: int) -> None:
+        with cached(checked):
+            concurrently(
+                spark,
+                lambda: rejected.append(checked.where("reason IS NOT NULL"), batch_id),
+                lambda: store(checked.where("reason IS NULL"), batch_id),
+            )
+
+    feed = check_reports(raw_reports, "imo", "dest", "draught_m")
+    lean_feed = feed.withColumn("payload", F.expr("if(reason IS NULL, NULL, payload)"))
+    return start_job(lean_feed, apply_batch, output_dir, interval)
 
 
 def locate_reports(
@@ -66,49 +94,44 @@ def locate_reports(
 
     Either feed may run ahead. A report is stored at once, and located again whenever a fix arrives near its time.
     """
-    located, ledger = (table.open(positions.sparkSession, output_dir) for table in (LOCATED_REPORTS, _FIXES))
-    fixes = valid_positions(positions).select("mmsi", "polled_at", "position_id", "lat", "lon")
-    report = ["mmsi", "reported_at", "report_id"]
+    spark = positions.sparkSession
+    located, reports, fixes = (table.open(spark, output_dir) for table in (LOCATED_REPORTS, _SEEN_REPORTS, _SEEN_FIXES))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            ledger.append(batch.where("position_id IS NOT NULL"), batch_id)
-            new_fixes, fix_days = ledger.written_by(batch_id)
-            stored = located.read(_with_adjacent(fix_days))
-            revisited = _near(stored, "reported_at", new_fixes, "polled_at").select(*report)
-            due = batch.where("report_id IS NOT NULL").select(*report).union(revisited).distinct()
-            with cached(due):
-                days = located.partitions_of(due)
-                nearby = _near(ledger.read(_with_adjacent(days)), "polled_at", due, "reported_at")
-                unaffected = located.read(days).join(due, "report_id", "left_anti")
-                located.replace(unaffected.unionByName(_nearest_fixes(due, nearby)), days, batch_id)
-
-    feed = timed_reports(raw_reports).unionByName(fixes, allowMissingColumns=True)
+            (new_reports, report_days), (new_fixes, fix_days) = concurrently(
+                spark,
+                lambda: reports.append(batch.where("report_id IS NOT NULL"), batch_id),
+                lambda: fixes.append(batch.where("position_id IS NOT NULL"), batch_id),
+            )
+        earlier = _in_own_period(reports.read(_with_adjacent(fix_days), before_batch=batch_id))
+        due = _in_own_period(new_reports).unionByName(_sharing_period(earlier, _in_reach(new_fixes))).distinct()
+        days = {*report_days, *_with_adjacent(fix_days)}
+        nearby = _sharing_period(_in_reach(fixes.read(_with_adjacent(days))), due)
+        located.upsert(_nearest_fixes(due, nearby), batch_id, days)
+
+    fix_feed = valid_positions(positions).select("mmsi", *TRACK_ORDER, "lat", "lon")
+    feed = timed_reports(raw_reports).unionByName(fix_feed, allowMissingColumns=True)
     return start_job(feed, apply_batch, output_dir, interval)
 
 
-def _latest_version(versions: DataFrame) -> DataFrame:
-    merged = versions.groupBy("mmsi", "imo", "reported_at").agg(
-        F.expr("max(struct(received_at, report_id, dest, draught_m)) AS latest"),
-        F.expr("sum(n_versions) AS n_versions"),
-    )
-    return merged.selectExpr("* EXCEPT (latest)", "latest.*")
+def _with_adjacent(days: Iterable[str]) -> set[str]:
+    numbers = {date.fromisoformat(day).toordinal() + step for day in days for step in (-1, 0, 1)}
+    return {str(date.fromordinal(number)) for number in numbers if 1 <= number <= date.max.toordinal()}
 
 
-def _with_adjacent(days: Iterable[str]) -> set[date]:
-    numbers = {date.fromisoformat(day).toordinal() + step for day in days for step in (-1, 0, 1)}
-    return {date.fromordinal(number) for number in numbers if 1 <= number <= date.max.toordinal()}
+def _in_own_period(reports: DataFrame) -> DataFrame:
+    return reports.withColumn("period", period_number("reported_at", MAX_OFFSET))
 
 
-def _in_adjacent_periods(rows: DataFrame, time: str) -> DataFrame:
-    own = period_number(time, MAX_OFFSET)
-    return rows.withColumn("period", F.explode(F.sequence(own - 1, own + 1)))
+def _in_reach(fixes: DataFrame) -> DataFrame:
+    """Each fix in the three periods whose reports it may locate."""
+    own = fixes.withColumn("period", period_number("polled_at", MAX_OFFSET))
+    return own.withColumn("period", F.expr("explode(array(period - 1, period, period + 1))"))
 
 
-def _near(rows: DataFrame, time: str, others: DataFrame, other_time: str) -> DataFrame:
-    """The rows that may be within ``MAX_OFFSET`` of one of the same ship's ``others``."""
-    periods = _in_adjacent_periods(others, other_time).select(*_SHIP_PERIOD).distinct()
-    return rows.withColumn("period", period_number(time, MAX_OFFSET)).join(periods, _SHIP_PERIOD, "left_semi")
+def _sharing_period(rows: DataFrame, others: DataFrame) -> DataFrame:
+    return rows.join(others.select(*_SHIP_PERIOD).distinct(), _SHIP_PERIOD, "left_semi")
 
 
 def _nearest_fixes(reports: DataFrame, fixes: DataFrame) -> DataFrame:
@@ -116,21 +139,20 @@ def _nearest_fixes(reports: DataFrame, fixes: DataFrame) -> DataFrame:
 
     A window holds one ship's reports of one period, and one fix per instant of that period and its neighbours.
     """
-    candidates = _in_adjacent_periods(first_row(fixes, ["mmsi", "polled_at"], ["position_id"]), "polled_at")
-    timeline = reports.withColumns({"time": F.col("reported_at"), "period": period_number("reported_at", MAX_OFFSET)})
-    timeline = timeline.unionByName(
-        candidates.selectExpr(*_SHIP_PERIOD, "polled_at AS time", "struct(position_id, polled_at, lat, lon) AS fix"),
-        allowMissingColumns=True,
+    candidates = first_row(fixes, [*_SHIP_PERIOD, "polled_at"], ["position_id"]).selectExpr(
+        *_SHIP_PERIOD, "polled_at AS time", "struct(position_id, polled_at, lat, lon) AS fix"
     )
     sides = ", ".join(
-        f"last(fix, true) OVER (PARTITION BY mmsi, period ORDER BY time {direction}, report_id ROWS UNBOUNDED PRECEDING)"
-        for direction in ("ASC", "DESC")
+        f"last(fix, true) OVER (PARTITION BY mmsi, period ORDER BY time {way}, report_id ROWS UNBOUNDED PRECEDING)"
+        for way in ("ASC", "DESC")
     )
     gaps = "transform(sides, fix -> struct(abs(unix_micros(fix.polled_at) - unix_micros(time)) AS gap, fix AS fix))"
     return (
-        timeline.withColumn("sides", F.expr(f"array({sides})"))
+        reports.withColumn("time", F.col("reported_at"))
+        .unionByName(candidates, allowMissingColumns=True)
+        .withColumn("sides", F.expr(f"array({sides})"))
         .where("report_id IS NOT NULL")
-        .withColumn("fix", F.expr(f"array_min(filter({gaps}, side -> side.gap <= {MAX_OFFSET})).fix"))
-        .withColumn("offset_s", seconds_between("reported_at", "fix.polled_at"))
-        .select(*reports.columns, "fix.position_id", "fix.lat", "fix.lon", "offset_s")
+        .withColumn("nearest", F.expr(f"array_min(filter({gaps}, side -> side.gap <= {MAX_OFFSET}))"))
+        .selectExpr(*reports.columns, "nearest.fix.*", "nearest.gap AS gap_micros")
+        .withColumn("offset_s", seconds_between("reported_at", "polled_at"))
     )

@@ -6,46 +6,78 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hullmark.functions.clock import HOUR, micros_between, period_number, seconds_between
+from hullmark.functions.clock import HOUR, micros_between, period_number, seconds_between, utc_day_sql
 from hullmark.functions.text import non_empty, trimmed
 from hullmark.operators.merging import newest_stamped, stamp_values
+from hullmark.session import concurrently
 from hullmark.sources.positions import TRACK_ORDER, rejected_positions, valid_positions
-from hullmark.sources.stored_table import TableLayout, by_day, by_hash, by_month
+from hullmark.sources.stored_table import TableLayout
 from hullmark.sources.tables import SCHEMAS
 from hullmark.streaming.feeds import admit, start_job
 
 MAX_SILENCE = 12 * HOUR
 
+_FIX = (*TRACK_ORDER, "lat", "lon", "speed_kn", "course_deg")
+
+
+def _newest_per_ship(fixes: DataFrame) -> DataFrame:
+    ships = fixes.groupBy("mmsi").agg(
+        F.expr(f"max(struct({', '.join(_FIX)})) AS fix"),
+        F.expr("min(first_seen_at) AS first_seen_at"),
+        *newest_stamped(["ship_name"]),
+    )
+    return ships.selectExpr("* EXCEPT (fix)", "fix.*")
+
+
+def _merge_spans(spans: DataFrame) -> DataFrame:
+    """Join spans that overlap or lie close together. A ship has only a few spans a day, however much it sends."""
+    in_order = "PARTITION BY mmsi ORDER BY started_at, ended_at"
+    heard_until = F.expr(f"max(ended_at) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)")
+    was_dark = micros_between("heard_until", "started_at") > MAX_SILENCE
+    return (
+        spans.withColumn("heard_until", heard_until)
+        .withColumn("dark_before_s", F.when(was_dark, seconds_between("heard_until", "started_at")))
+        .withColumn("session", F.expr(f"count(dark_before_s) OVER ({in_order})"))
+        .groupBy("mmsi", "session")
+        .agg(
+            F.expr("min(started_at) AS started_at"),
+            F.expr("max(ended_at) AS ended_at"),
+            F.expr("sum(n_fixes) AS n_fixes"),
+            F.expr("max(dark_before_s) AS dark_before_s"),
+        )
+    )
+
+
 LATEST_POSITIONS = TableLayout(
     "latest_positions",
     "mmsi bigint, position_id bigint, polled_at timestamp, lat double, lon double, speed_kn double, "
     "course_deg double, ship_name string, first_seen_at timestamp, "
     "ship_name_as_of struct<polled_at timestamp, position_id bigint>",
-    by_hash("mmsi"),
-)
-REJECTED_POSITIONS = TableLayout(
-    "rejected_positions", f"{SCHEMAS['map_positions']}, reason string", by_month("received_at")
+    merge=_newest_per_ship,
 )
+REJECTED_POSITIONS = TableLayout("rejected_positions", f"{SCHEMAS['map_positions']}, reason string")
 SESSIONS = TableLayout(
     "sessions",
     "mmsi bigint, started_at timestamp, ended_at timestamp, n_fixes bigint, dark_before_s bigint",
-    by_hash("mmsi"),
+    merge=_merge_spans,
 )
 
-_HEARD_FIXES = TableLayout("heard_fixes", "mmsi bigint, polled_at timestamp, position_id bigint", by_day("polled_at"))
-_FIX = (*TRACK_ORDER, "lat", "lon", "speed_kn", "course_deg")
+_HEARD_FIXES = TableLayout(
+    "heard_fixes", "mmsi bigint, polled_at timestamp, position_id bigint", day=utc_day_sql("polled_at")
+)
 
 
 def track_latest_positions(positions: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
     """Keep each ship's newest fix and newest name in ``LATEST_POSITIONS``; other rows go to ``REJECTED_POSITIONS``."""
-    latest, rejected = (table.open(positions.sparkSession, output_dir) for table in (LATEST_POSITIONS, REJECTED_POSITIONS))
+    spark = positions.sparkSession
+    latest, rejected = LATEST_POSITIONS.open(spark, output_dir), REJECTED_POSITIONS.open(spark, output_dir)
+    extras = {"ship_name": non_empty(trimmed("ship_name")), "first_seen_at": F.col("polled_at")}
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        rejected.append(rejected_positions(batch), batch_id)
-        fixes = valid_positions(batch).select(
-            "mmsi", *_FIX, non_empty(trimmed("ship_name")).alias("ship_name"), F.expr("polled_at AS first_seen_at")
+        fixes = stamp_values(valid_positions(batch).withColumns(extras), ["ship_name"], TRACK_ORDER)
+        concurrently(
+            spark, lambda: rejected.append(rejected_positions(batch), batch_id), lambda: latest.upsert(fixes, batch_id)
         )
-        latest.upsert(stamp_values(fixes, ["ship_name"], TRACK_ORDER), _newest_per_ship, batch_id)
 
     return start_job(positions, apply_batch, output_dir, interval)
 
@@ -56,44 +88,17 @@ def track_signal_sessions(positions: DataFrame, output_dir: str, interval: str |
     New fixes are summarised as spans too short to hide such a silence, and these are merged with the stored
     sessions. So a late fix can extend a session or join two, and no ship's fixes are ever sorted as a whole.
     """
-    sessions, ledger = (table.open(positions.sparkSession, output_dir) for table in (SESSIONS, _HEARD_FIXES))
+    spark = positions.sparkSession
+    sessions, ledger = SESSIONS.open(spark, output_dir), _HEARD_FIXES.open(spark, output_dir)
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        fixes, _ = admit(ledger, valid_positions(batch).select("mmsi", *TRACK_ORDER), ["position_id"], batch_id)
-        spans = fixes.groupBy("mmsi", period_number("polled_at", MAX_SILENCE).alias("period")).agg(
+    def apply_batch(fixes: DataFrame, batch_id: int) -> None:
+        new_fixes, _ = admit(ledger, fixes, "position_id", batch_id)
+        spans = new_fixes.groupBy("mmsi", period_number("polled_at", MAX_SILENCE).alias("period")).agg(
             F.expr("min(polled_at) AS started_at"),
             F.expr("max(polled_at) AS ended_at"),
             F.expr("count(*) AS n_fixes"),
             F.expr("bigint(NULL) AS dark_before_s"),
         )
-        sessions.upsert(spans.drop("period"), _merge_spans, batch_id, sessions.partitions_of(batch))
-
-    return start_job(positions, apply_batch, output_dir, interval)
-
+        sessions.upsert(spans, batch_id)
 
-def _newest_per_ship(fixes: DataFrame) -> DataFrame:
-    ships = fixes.groupBy("mmsi").agg(
-        F.max(F.struct(*_FIX)).alias("fix"),
-        F.expr("min(first_seen_at) AS first_seen_at"),
-        *newest_stamped(["ship_name"]),
-    )
-    return ships.selectExpr("* EXCEPT (fix)", "fix.*")
-
-
-def _merge_spans(spans: DataFrame) -> DataFrame:
-    """Join spans that overlap or lie close together. A ship has at most four spans a day, however much it sends."""
-    in_order = "PARTITION BY mmsi ORDER BY started_at, ended_at"
-    heard_until = F.expr(f"max(ended_at) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)")
-    was_dark = micros_between("heard_until", "started_at") > MAX_SILENCE
-    return (
-        spans.withColumn("heard_until", heard_until)
-        .withColumn("dark_before_s", F.when(was_dark, seconds_between("heard_until", "started_at")))
-        .withColumn("session", F.expr(f"count(dark_before_s) OVER ({in_order})"))
-        .groupBy("mmsi", "session")
-        .agg(
-            F.expr("min(started_at) AS started_at"),
-            F.expr("max(ended_at) AS ended_at"),
-            F.expr("sum(n_fixes) AS n_fixes"),
-            F.expr("max(dark_before_s) AS dark_before_s"),
-        )
-    )
+    return start_job(valid_positions(positions).select("mmsi", *TRACK_ORDER), apply_batch, output_dir, interval)

@@ -6,63 +6,80 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hullmark.functions.clock import HOUR, micros_between, utc_hour
+from hullmark.functions.clock import HOUR, micros_between, utc_day_sql, utc_hour
 from hullmark.operators.sequences import slice_by_time, with_previous
-from hullmark.operators.skew import salted_join
+from hullmark.operators.skew import join_lookup
 from hullmark.operators.zones import ZoneGrid
-from hullmark.session import materialize
-from hullmark.sources.positions import TRACK_ORDER, load_map_positions, rejected_lines, valid_positions
-from hullmark.sources.stored_table import TableLayout, by_day, by_month
+from hullmark.session import concurrently, materialize
+from hullmark.sources.positions import TRACK_ORDER, accepted_lines, decode_response_lines, valid_positions
+from hullmark.sources.stored_table import TableLayout
 from hullmark.streaming.feeds import start_job
 
+_ZONE_HOUR = ["zone_name", "hour_start"]
+_COUNTS = ("n_fixes", "n_ships", "n_stopped", "n_late")
+
+
+def _add_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*_ZONE_HOUR).agg(*(F.expr(f"sum({count}) AS {count}") for count in _COUNTS))
+
+
+def _newest_revision(events: DataFrame) -> DataFrame:
+    age = F.expr("rank() OVER (PARTITION BY position_id ORDER BY revision DESC)")
+    return events.withColumn("age", age).where("age = 1")
+
+
+def _first_and_last_of_day(fixes: DataFrame) -> DataFrame:
+    fix = "struct(polled_at, position_id, zones)"
+    ends = fixes.groupBy("mmsi", "day").agg(F.expr(f"array(min({fix}), max({fix})) AS ends"))
+    return ends.selectExpr("mmsi", "day", "inline(ends)")
+
+
 SIGHTINGS = TableLayout(
     "sightings",
     "response_id bigint, line_no int, zone_name string, mmsi bigint, ship_name string, polled_at timestamp, "
     "lat double, lon double",
-    by_day("polled_at"),
-)
-REJECTED_LINES = TableLayout(
-    "rejected_lines",
-    "response_id bigint, line_no int, polled_at timestamp, line string, reason string",
-    by_month("polled_at"),
+    day=utc_day_sql("polled_at"),
 )
+REJECTED_LINES = TableLayout("rejected_lines", "response_id bigint, line_no int, line string, reason string")
 HOURLY_COUNTS = TableLayout(
     "hourly_counts",
     "zone_name string, hour_start timestamp, n_fixes bigint, n_ships bigint, n_stopped bigint, n_late bigint",
-    by_month("hour_start"),
+    merge=_add_counts,
 )
 CROSSINGS = TableLayout(
     "crossings",
-    "position_id bigint, zone_name string, mmsi bigint, polled_at timestamp, crossing string",
-    by_day("polled_at"),
+    "position_id bigint, zone_name string, mmsi bigint, polled_at timestamp, crossing string, revision bigint",
+    day=utc_day_sql("polled_at"),
+    merge=_newest_revision,
+    tombstone="zone_name IS NULL",
 )
 
 _COUNTED_FIXES = TableLayout(
     "counted_fixes",
     "zone_name string, hour_start timestamp, mmsi bigint, position_id bigint, is_stopped boolean, is_late boolean",
-    by_day("hour_start"),
+    day=utc_day_sql("hour_start"),
 )
 _TAGGED_FIXES = TableLayout(
-    "tagged_fixes", "mmsi bigint, day date, polled_at timestamp, position_id bigint, zones array<string>", "day"
+    "tagged_fixes", "mmsi bigint, day date, polled_at timestamp, position_id bigint, zones array<string>", day="day"
 )
-_DAY_ENDS = TableLayout("day_ends", _TAGGED_FIXES.schema, "trunc(day, 'week')")
-
-_ZONE_HOUR = ["zone_name", "hour_start"]
-_COUNTS = ("n_fixes", "n_ships", "n_stopped", "n_late")
+_DAY_ENDS = TableLayout("day_ends", _TAGGED_FIXES.schema, merge=_first_and_last_of_day)
 
 
 def record_sightings(
     responses: DataFrame, zones: DataFrame, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append to ``SIGHTINGS`` every record of a ship inside a zone, and unusable lines to ``REJECTED_LINES``."""
-    grid = ZoneGrid(zones)
-    sightings, rejected = (table.open(responses.sparkSession, output_dir) for table in (SIGHTINGS, REJECTED_LINES))
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        rejected.append(rejected_lines(batch), batch_id)
-        sightings.append(grid.match(load_map_positions(batch)), batch_id)
+    spark, grid = responses.sparkSession, ZoneGrid(zones)
+    sightings, rejected = SIGHTINGS.open(spark, output_dir), REJECTED_LINES.open(spark, output_dir)
+
+    def apply_batch(lines: DataFrame, batch_id: int) -> None:
+        concurrently(
+            spark,
+            lambda: rejected.append(lines.where("reason IS NOT NULL"), batch_id),
+            lambda: sightings.append(grid.match(accepted_lines(lines)), batch_id),
+        )
 
-    return start_job(responses, apply_batch, output_dir, interval)
+    return start_job(decode_response_lines(responses), apply_batch, output_dir, interval)
 
 
 def count_hourly_traffic(
@@ -73,25 +90,30 @@ def count_hourly_traffic(
     A batch is compared only with the earlier fixes of its own ships and hours, and what is new in it is added to
     the stored counts.
     """
-    grid = ZoneGrid(zones)
-    counts, ledger = (table.open(positions.sparkSession, output_dir) for table in (HOURLY_COUNTS, _COUNTED_FIXES))
+    spark, grid = positions.sparkSession, ZoneGrid(zones)
+    counts, ledger = HOURLY_COUNTS.open(spark, output_dir), _COUNTED_FIXES.open(spark, output_dir)
     ship_hour = [*_ZONE_HOUR, "mmsi"]
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        timing = {"hour_start": utc_hour("polled_at"), "is_late": micros_between("polled_at", "received_at") > HOUR}
-        ledger.append(grid.match(valid_positions(batch)).withColumns(timing), batch_id)
-        arrived, days = ledger.written_by(batch_id)
-        earlier = ledger.read(days, before_batch=batch_id).join(arrived.select(*ship_hour), ship_hour, "left_semi")
-        fixes = _mark_new(arrived, earlier)
-        additions = fixes.groupBy(*ship_hour).agg(
-            F.expr("count_if(is_new) AS n_fixes"),
-            F.expr("bigint(bool_and(is_new)) AS n_ships"),
-            F.expr("count_if(is_new AND is_stopped) AS n_stopped"),
-            F.expr("count_if(is_new AND is_late) AS n_late"),
+    def apply_batch(fixes: DataFrame, batch_id: int) -> None:
+        arrived, days = ledger.append(grid.match(fixes), batch_id)
+        touched = arrived.select(*ship_hour).distinct()
+        earlier = ledger.read(days, before_batch=batch_id).join(touched, ship_hour, "left_semi")
+        additions = (
+            _mark_new(arrived, earlier)
+            .groupBy(*ship_hour)
+            .agg(
+                F.expr("count_if(is_new) AS n_fixes"),
+                F.expr("bigint(bool_and(is_new)) AS n_ships"),
+                F.expr("count_if(is_new AND is_stopped) AS n_stopped"),
+                F.expr("count_if(is_new AND is_late) AS n_late"),
+            )
         )
-        counts.upsert(additions.drop("mmsi"), _add_counts, batch_id, counts.partitions_of(arrived))
+        counts.upsert(additions, batch_id)
 
-    return start_job(positions, apply_batch, output_dir, interval)
+    timing = {"hour_start": utc_hour("polled_at"), "is_late": micros_between("polled_at", "received_at") > HOUR}
+    timed = valid_positions(positions).withColumns(timing)
+    feed = timed.select("position_id", "mmsi", "lat", "lon", "is_stopped", *timing)
+    return start_job(feed, apply_batch, output_dir, interval)
 
 
 def detect_crossings(
@@ -99,60 +121,44 @@ def detect_crossings(
 ) -> StreamingQuery:
     """Keep ``CROSSINGS``, a row for each fix at which a ship has entered or left a zone.
 
-    A new fix, however late, changes only its own events and those of the fix after it. Its two neighbours are either
-    on its own day or at the end of another day, so a ship's first and last fix of each day are kept apart, and no
-    batch has to read whole tracks.
+    A new fix, however late, changes only its own events and those of the fix after it, which are written again
+    under the batch's number as their ``revision``. Its two neighbours are either on its own day or at the end of
+    another day, so a ship's first and last fix of each day are kept apart, and no batch has to read whole tracks.
     """
-    grid = ZoneGrid(zones)
-    crossings, ledger, day_ends = (
-        table.open(positions.sparkSession, output_dir) for table in (CROSSINGS, _TAGGED_FIXES, _DAY_ENDS)
-    )
+    spark, grid = positions.sparkSession, ZoneGrid(zones)
+    crossings, ledger, day_ends = (table.open(spark, output_dir) for table in (CROSSINGS, _TAGGED_FIXES, _DAY_ENDS))
+
+    def neighbours(arrived: DataFrame, days: list[str], batch_id: int) -> DataFrame:
+        ship_days = arrived.select("mmsi", "day").distinct()
+        same_days = join_lookup(ledger.read(days, before_batch=batch_id), ship_days, ["mmsi", "day"], "left_semi")
+        return same_days.unionByName(day_ends.read().join(ship_days, "mmsi", "left_semi"))
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        ledger.append(grid.tag(valid_positions(batch)), batch_id)
-        arrived, days = ledger.written_by(batch_id)
+    def apply_batch(fixes: DataFrame, batch_id: int) -> None:
+        arrived, days = ledger.append(grid.tag(fixes), batch_id)
         if not crossings.has_applied(batch_id):
-            ship_days = arrived.select("mmsi", "day").distinct()
-            same_days = salted_join(ledger.read(days, before_batch=batch_id), ship_days, ["mmsi", "day"], "left_semi")
-            other_days = day_ends.read().join(ship_days, "mmsi", "left_semi")
-            revised = materialize(_revised_steps(_mark_new(arrived, same_days.unionByName(other_days))), "steps")
-            touched = crossings.partitions_of(revised)
-            unaffected = crossings.read(touched).join(revised, "position_id", "left_anti")
-            crossings.replace(unaffected.unionByName(_crossings(revised)), touched, batch_id)
-        day_ends.upsert(arrived, _first_and_last_of_day, batch_id)
+            events = _revised_events(_mark_new(arrived, neighbours(arrived, days, batch_id)))
+            crossings.upsert(materialize(events, "events").withColumn("revision", F.lit(batch_id)), batch_id)
+        day_ends.upsert(arrived, batch_id)
 
-    return start_job(positions, apply_batch, output_dir, interval)
+    feed = valid_positions(positions).select("mmsi", "day", *TRACK_ORDER, "lat", "lon")
+    return start_job(feed, apply_batch, output_dir, interval)
 
 
 def _mark_new(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
     """The distinct rows of both tables; ``is_new`` marks those that ``earlier`` lacks."""
-    both = arrived.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
+    both = arrived.selectExpr("*", "true AS is_new").unionByName(earlier.selectExpr("*", "false AS is_new"))
     return both.groupBy(*arrived.columns).agg(F.expr("bool_and(is_new) AS is_new"))
 
 
-def _add_counts(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(*_ZONE_HOUR).agg(*(F.expr(f"sum({count}) AS {count}") for count in _COUNTS))
-
-
-def _first_and_last_of_day(fixes: DataFrame) -> DataFrame:
-    fix = "struct(polled_at, position_id, zones)"
-    ends = fixes.groupBy("mmsi", "day").agg(F.expr(f"array(min({fix}), max({fix})) AS ends"))
-    return ends.selectExpr("mmsi", "day", "inline(ends)")
-
-
-def _revised_steps(fixes: DataFrame) -> DataFrame:
-    """The fixes that are new or follow a new one, with the zones that their ship was in just before."""
+def _revised_events(fixes: DataFrame) -> DataFrame:
+    """The events of new fixes and of old ones that follow them; a row without zone if an old one has none."""
     sliced = slice_by_time(fixes, ["mmsi"], "polled_at")
+    crossed = "concat(array_except(zones, zones_before), array_except(zones_before, zones))"
     return (
         with_previous(sliced, ["mmsi"], TRACK_ORDER, "previous", F.struct("zones", "is_new"))
         .withColumn("zones_before", F.expr("coalesce(previous.zones, array())"))
         .where("if(is_new, zones != zones_before, previous.is_new)")
-        .select("mmsi", *TRACK_ORDER, "zones", "zones_before")
-    )
-
-
-def _crossings(steps: DataFrame) -> DataFrame:
-    crossed = "explode(concat(array_except(zones, zones_before), array_except(zones_before, zones))) AS zone_name"
-    return steps.selectExpr("*", crossed).selectExpr(
-        "mmsi", *TRACK_ORDER, "zone_name", "if(array_contains(zones, zone_name), 'enter', 'exit') AS crossing"
+        .withColumn("zone_name", F.expr(f"explode_outer({crossed})"))
+        .withColumn("crossing", F.expr("if(array_contains(zones, zone_name), 'enter', 'exit')"))
+        .select("mmsi", *TRACK_ORDER, "zone_name", "crossing")
     )

@@ -218,7 +218,9 @@ def attributes_on(page):
 
 def vessel_type_catalog(data_dir):
     newest = stored(data_dir, "index")[-1:]
-    options = [each for page in newest for each in parse(page["html"]).find(None, id="advsearch-ship-type").walk("option")]
+    options = [
+        each for page in newest for each in parse(page["html"]).find(None, id="advsearch-ship-type").walk("option")
+    ]
     names = {int(o.attrs["value"]): o.text for o in options if re.fullmatch("-?[0-9]+", o.attrs.get("value", ""))}
     return [{"type_code": code, "type_name": names[code], "sort_pos": pos} for pos, code in enumerate(sorted(names), 1)]
 
@@ -280,7 +282,9 @@ def listing_changes(data_dir):
         sides = {col: (old.get(imo, {}).get(col), new.get(imo, {}).get(col)) for col in ("ship_name", "country", "gt")}
         differs = any(None not in pair and pair[0] != pair[1] for pair in sides.values())
         if change := "added" if imo not in old else "removed" if imo not in new else differs and "changed":
-            values = {f"{side}_{col}": value for col, pair in sides.items() for side, value in zip(("old", "new"), pair)}
+            values = {
+                f"{side}_{col}": value for col, pair in sides.items() for side, value in zip(("old", "new"), pair)
+            }
             yield {"imo": imo, "change": change} | values
 
 
@@ -288,7 +292,9 @@ def stream_registry_upserts(data_dir):
     listed = [page | ship for page in stored(data_dir, "listing") for ship in ships_on(page) if ship["imo"]]
     for imo, rows in group(listed, lambda row: row["imo"]).items():
         times = [row["fetched_at"] for row in rows]
-        yield dict(imo=imo, **last_known(rows, VESSEL), n_listings=len(rows), first_seen=min(times), last_seen=max(times))
+        yield dict(
+            imo=imo, **last_known(rows, VESSEL), n_listings=len(rows), first_seen=min(times), last_seen=max(times)
+        )
 
 
 def extract_ais_params(data_dir, section="ais"):
@@ -330,7 +336,9 @@ def detail_attribute_history(data_dir):
         runs = [list(run) for _, run in itertools.groupby(seen, key=lambda observation: observation[0])]
         for version, run in enumerate(runs, 1):
             dates = {"valid_from": run[0][1], "valid_to": runs[version][0][1] if version < len(runs) else None}
-            yield {"url": url, "label": label, "version": version, "value_text": run[0][0], **dates, "n_copies": len(run)}
+            yield {
+                "url": url, "label": label, "version": version, "value_text": run[0][0], **dates, "n_copies": len(run)
+            }
 
 
 def page_label_census(data_dir):
@@ -418,7 +426,9 @@ def quarantine_pages(data_dir):
         newest = current(pages := stored(data_dir, kind))
         for page in pages:
             if reason := fault(kind, page["html"]):
-                yield dict(kind=kind, **pick(page, "page_id", "url"), reason=reason, is_current=newest[page["url"]] is page)
+                yield dict(
+                    kind=kind, **pick(page, "page_id", "url"), reason=reason, is_current=newest[page["url"]] is page
+                )
 
 
 def compact_page_store(data_dir):
@@ -451,7 +461,9 @@ def export_records(data_dir):
 def read_vessel_csv(data_dir):
     for file_id, row_no, layout, cells in export_records(data_dir):
         for col_no, (label, cell) in enumerate(cells, 1):
-            yield {"file_id": file_id, "row_no": row_no, "col_no": col_no, "layout": layout, "label": label, "cell": cell}
+            yield {
+                "file_id": file_id, "row_no": row_no, "col_no": col_no, "layout": layout, "label": label, "cell": cell
+            }
 
 
 def conform_registry(data_dir):
@@ -467,5 +479,9 @@ def conform_registry(data_dir):
         if layout == "details":
             tonnages = {"gt": "Gross Tonnage", "dwt": "Deadweight", "nt": "Net Tonnage"}
             ship |= {col: integer(cell(label), " t") for col, label in tonnages.items()}
-            ship |= {"flag": cell("Flag"), "year_built": integer(cell("Built")), "draught_m": number(cell("Draught"), " m")}
-        yield dict(file_id=file_id, row_no=row_no, layout=layout) | pick(ship, "imo", *VESSEL, "flag", "nt", "draught_m")
+            ship |= {
+                "flag": cell("Flag"), "year_built": integer(cell("Built")), "draught_m": number(cell("Draught"), " m")
+            }
+        yield dict(file_id=file_id, row_no=row_no, layout=layout) | pick(
+            ship, "imo", *VESSEL, "flag", "nt", "draught_m"
+        )

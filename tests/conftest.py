@@ -5,6 +5,7 @@ import pytest
 
 from hullmark.operators import graphs, listings, skew
 from hullmark.session import build_session
+from hullmark.sources import stored_table
 from tests.handmade import write_awkward_tables, write_tables
 
 
@@ -12,10 +13,11 @@ from tests.handmade import write_awkward_tables, write_tables
 def spark():
     """A session far from UTC, so that any dependence on the session's time zone shows."""
     settings = {
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "3g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Chatham",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.buffer.pageSize": "2m",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -44,6 +46,7 @@ def as_if_huge(monkeypatch):
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(skew, "HEAVY_GROUP_ROWS", 4)
     monkeypatch.setattr(graphs, "EDGES_PER_TASK", 8)
+    monkeypatch.setattr(stored_table, "MAX_REWRITE_BYTES", 0)
     monkeypatch.setattr(listings, "PAGES_PER_SLICE", 2)
 
 

@@ -26,7 +26,9 @@ _ARROW_TYPES = {
 def arrow_table(name, rows):
     """A raw table from tuples, or from dicts in which absent columns are null."""
     schema = pa.schema((col, _ARROW_TYPES[dtype]) for col, dtype in map(str.split, SCHEMAS[name].split(",")))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema
+    )
 
 
 def frame(spark, name, rows):
@@ -113,16 +115,23 @@ ZONES = [
 ]
 
 _IMOS = [str(number) for number in range(101, 125)]
-_TYPES = ["Crude Oil Tanker"] * 5 + ["LNG Tanker", "Oil/LNG Carrier", " Crude Oil Tanker", "oil barge", "Unknown", "", None]
+_TYPES = ["Crude Oil Tanker"] * 5 + [
+    "LNG Tanker", "Oil/LNG Carrier", " Crude Oil Tanker", "oil barge", "Unknown", "", None
+]
 _COUNTRIES = ["Velmora"] * 6 + ["velmora", "Île Brévane", " Velmora", "(all)", "", None]
-_BAD_TONNAGES = ["", None, "N/A", "n/a", "81,200 t", "81200.5 t", "nan t", " t", "0 t", "-5 t", "1e5 t", "٩٠ t", "9" * 25 + " t"]
-_BAD_SIZES = ["", None, "274x48", "274.5 x 48", "274  x 48", "approx 274 x 48", "Premium users only", f"{'9' * 25} x 40"]
+_BAD_TONNAGES = [
+    "", None, "N/A", "n/a", "81,200 t", "81200.5 t", "nan t", " t", "0 t", "-5 t", "1e5 t", "٩٠ t", "9" * 25 + " t"
+]
+_BAD_SIZES = [
+    "", None, "274x48", "274.5 x 48", "274  x 48", "approx 274 x 48", "Premium users only", f"{'9' * 25} x 40"
+]
 
 
 def write_awkward_tables(folder, seed=7):
     """Tables in which boundaries, ties, repeats and unreadable values are the rule, and one key holds a third."""
     rng = random.Random(seed)
-    options = '<option value="7"> A &amp; B </option><optgroup><option value=-1>Any</option></optgroup><option>x</option>'
+    options = '<option value="7"> A &amp; B </option><optgroup><option value=-1>Any</option></optgroup>'
+    options += "<option>x</option>"
     return write_tables(
         folder,
         index_pages=[
@@ -169,7 +178,9 @@ def _registry_rows(rng):
         imo = _imo(rng)
         path = rng.choice([f"/vessels/details/{imo}"] * 6 + ["/ports/1", " /vessels/details/101", "/vessels/", None])
         cells = {"ship_name": rng.choice(names), "ship_country_owner": rng.choice(_COUNTRIES), "remarks": 'a,"b"\r\nc'}
-        yield registry_row(row_seq, imo, rng.choice(_TYPES), _tonnage(rng), _size(rng), ship_details_url_path=path, **cells)
+        yield registry_row(
+            row_seq, imo, rng.choice(_TYPES), _tonnage(rng), _size(rng), ship_details_url_path=path, **cells
+        )
     for row_seq, width in enumerate([400, 4000, 40000], 1000):
         yield registry_row(row_seq, "104", size=f"300 x {width}")
     for row_seq in range(2000, 2040):
@@ -177,7 +188,9 @@ def _registry_rows(rng):
 
 
 def _details_rows(rng):
-    motions = ["215° / 11.4 kn", "215.4° / 9.5 kn", "215° / 1.2. kn", "215° / .5 kn", "215.° / 9", "- / 3", "9² 4", None]
+    motions = [
+        "215° / 11.4 kn", "215.4° / 9.5 kn", "215° / 1.2. kn", "215° / .5 kn", "215.° / 9", "- / 3", "9² 4", None
+    ]
     draughts = ["14.6 m", "12 m", ".5 m", "9. m", " 8.1 m", "0 m", "14,6 m", "14.6m", ". m", "N/A", "", None]
     for row_seq in range(0, 1000, 2):
         owner = rng.choice(_COUNTRIES)
@@ -200,10 +213,14 @@ def _details_rows(rng):
 
 def _listing_pages(rng):
     def ship():
-        name = rng.choice(["ASH", f"{NBSP}E<b>L</b>M ", "", "O&quot;AK, \\ SØN", "TWO\r\nLINES", "<!-- no -->YEW", "#1"])
+        name = rng.choice(
+            ["ASH", f"{NBSP}E<b>L</b>M ", "", "O&quot;AK, \\ SØN", "TWO\r\nLINES", "<!-- no -->YEW", "#1"]
+        )
         gt = rng.choice(["90,000", " 60,001 ", "-", "12.5", "60000", "9" * 25])
         size = rng.choice(["250 / 44", "200/-", "1,200 / 30", "1/2/3", "333", f"201{NBSP}/{NBSP}30"])
-        ship_type, country = rng.choice(["Crude Oil Tanker", "LNG Tanker", ""]), rng.choice(["Velmora", " ", "S&atilde;o"])
+        ship_type, country = rng.choice(["Crude Oil Tanker", "LNG Tanker", ""]), rng.choice(
+            ["Velmora", " ", "S&atilde;o"]
+        )
         odd = ["<tr><td>advert</td></tr>", "<TR><TD CLASS='x v2'><a>no link</a><DIV class=slna>BOX</DIV></TD></TR>"]
         return rng.choice([ship_row(rng.choice([*_IMOS, "101", ""]), name, ship_type, gt, size, country)] * 6 + odd)
 
@@ -212,7 +229,9 @@ def _listing_pages(rng):
     totals = {711: ["12"] * 5 + ["1,1", "14"], 714: ["9"] * 8 + ["many", "2/3"], 5: ["6"], -1: ["2"], 99: ["45"]}
     for page_id in rng.sample(range(1000), 90):
         code = rng.choice([711, 711, *totals])
-        html = rng.choice([listing_html([ship() for _ in range(rng.randrange(5))], rng.choice(totals[code]))] * 20 + broken)
+        html = rng.choice(
+            [listing_html([ship() for _ in range(rng.randrange(5))], rng.choice(totals[code]))] * 20 + broken
+        )
         page_no = rng.randrange(38, 44) if code == 99 else rng.choice([*range(14), "03", "2&x=1"])
         yield listing_page(page_id, code, page_no, html, rng.randrange(0, 288, 12))
 
@@ -233,7 +252,9 @@ def _detail_pages(rng):
     times += ["Jan 3, 2024 24:00 UTC", "jan 3, 2024 07:05 UTC", "Feb 29, 2024 00:00 UTC"]
 
     def pairs():
-        return [rng.choice([(rng.choice(labels), rng.choice(values))] * 20 + odd_rows) for _ in range(rng.randrange(12))]
+        return [
+            rng.choice([(rng.choice(labels), rng.choice(values))] * 20 + odd_rows) for _ in range(rng.randrange(12))
+        ]
 
     for page_id in rng.sample(range(1000), 90):
         usable = detail_html(pairs(), pairs(), rng.choice(times))
@@ -242,7 +263,9 @@ def _detail_pages(rng):
 
 
 def _positions(rng):
-    places = [(0, 0), (1, 2), (0.4, 0.6), (4.5, -2.5), (0, 180), (0, -180), (0.2, -179.9), (7, 7), (10.5, 10.5), (90, 9)]
+    places = [
+        (0, 0), (1, 2), (0.4, 0.6), (4.5, -2.5), (0, 180), (0, -180), (0.2, -179.9), (7, 7), (10.5, 10.5), (90, 9)
+    ]
     places += [(20, 20), (20.001, 20.001), (20.02, 20.02), (20.04, 20), (-0.01, -0.01), (30, 179.999), (30, -179.999)]
     places += [(-89.999, 0), (-89.999, 180), (91, 0), (0, 181), (None, 0), (0, None)]
     ids = iter(rng.sample(range(-500, 5000), 2000))
@@ -260,8 +283,12 @@ def _positions(rng):
 
 def _responses(rng):
     def line():
-        lat, lon = rng.choice([(0, 0), (600000, 1200000), (240000, 360000), (-5, "-7"), (54600000, 0), ("+1", 0), ("1.0", 0)])
-        motion = [rng.choice([0, 3599, 3600, "-1", ""]), rng.choice([0, 1022, 1023, " 5"]), rng.choice([-3, 2**31, "x"])]
+        lat, lon = rng.choice(
+            [(0, 0), (600000, 1200000), (240000, 360000), (-5, "-7"), (54600000, 0), ("+1", 0), ("1.0", 0)]
+        )
+        motion = [
+            rng.choice([0, 3599, 3600, "-1", ""]), rng.choice([0, 1022, 1023, " 5"]), rng.choice([-3, 2**31, "x"])
+        ]
         fields = [lat, lon, *motion, rng.choice([1, 1, 2, 3, 4, "-5", "9" * 25]), rng.choice(['"A"', "", " B"]), "0"]
         return rng.choice(["\t".join(map(str, fields))] * 8 + ["", "71014", "\t" * 8])
 
@@ -272,13 +299,17 @@ def _responses(rng):
 
 def _reports(rng):
     ids = itertools.count()
-    arrivals = ["Jan 3, 07:00", "Dec 30, 23:59", "Feb 29, 10:00", "Feb 30, 10:00", "Jul 1, 00:00", "Jan 3, 24:00", "-", None]
+    arrivals = [
+        "Jan 3, 07:00", "Dec 30, 23:59", "Feb 29, 10:00", "Feb 30, 10:00", "Jul 1, 00:00", "Jan 3, 24:00", "-", None
+    ]
     for mmsi in [100_000_000] * 8 + [*range(2, 19), None]:
         for _ in range(12):
             own_imo = str(100 + (mmsi or 0) % 100 + rng.choice([0] * 15 + [1]))
             keys = {
                 "imo": rng.choice([own_imo] * 8 + [int(own_imo), "", "0", 0, None]),
-                "dest": rng.choice(["ALDER", " alder\tterminal ", "ørsund", "FOR ORDERS", "[X]", " ", None, {"a": 1}, True]),
+                "dest": rng.choice(
+                    ["ALDER", " alder\tterminal ", "ørsund", "FOR ORDERS", "[X]", " ", None, {"a": 1}, True]
+                ),
                 "etastamp": rng.choice(arrivals),
                 "draught": rng.choice([7.2, 8.2, "9.2", 9.1994, 15, 0, -3.5, "-", None]),
                 "sar": rng.choice([True, False, "true", 1]),
@@ -287,10 +318,13 @@ def _reports(rng):
             }
             keys = dict(rng.sample(sorted(keys.items()), 6)) | rng.choice([{}] * 20 + [{"t": None}, {"t": "9" * 15}])
             yield report(next(ids), mmsi, rng.randrange(0, 200, rng.choice([1, 25])), rng.choice([0, 0, 150]), **keys)
-    for payload in [None, "", "null", "[]", '[{"t":"5"}]', '{"t":"5"', '{"t":"5"} x', "{'t':'5'}", '{"t":"5"},{"t":"6"}', "{}"]:
+    for payload in [
+        None, "", "null", "[]", '[{"t":"5"}]', '{"t":"5"', '{"t":"5"} x', "{'t':'5'}", '{"t":"5"},{"t":"6"}', "{}"
+    ]:
         yield next(ids), 2, at(0), payload
 
 
+_LONG_CELL = '"' + "x,\n" * 20000 + '"'
 _EXPORTS = [
     None,
     "",
@@ -299,6 +333,7 @@ _EXPORTS = [
     "imo,name",
     "\N{BYTE ORDER MARK}imo,name,gross-tons,length_meters,extra\n101, ASH ,90000,250,x\n\n102\n,,5 t,-,y,surplus\n",
     '\N{BYTE ORDER MARK}"imo",type\r\n"1,2","a ""b""\r\n\r\nc"\r\n""\r\n\\,12" pipe\r\n   \r\n"open',
-    "\nSize,Ship type,GT,IMO,Remarks,Flag\n274 x 48 m,Tug,81200 t,103,,X\n274x48,, 81200.5 t ,,\"" + "x,\n" * 20000 + '",',
-    "IMO,Flag,Gross Tonnage,Size,GT,Ship type,Built,Draught,Net Tonnage,Deadweight\n104,V,9 t,9 x 8,1 t,,1999 ,.5 m,3 t,4\n",
+    "\nSize,Ship type,GT,IMO,Remarks,Flag\n274 x 48 m,Tug,81200 t,103,,X\n274x48,, 81200.5 t ,," + _LONG_CELL + ",",
+    "IMO,Flag,Gross Tonnage,Size,GT,Ship type,Built,Draught,Net Tonnage,Deadweight\n"
+    "104,V,9 t,9 x 8,1 t,,1999 ,.5 m,3 t,4\n",
 ]

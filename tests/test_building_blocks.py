@@ -74,13 +74,16 @@ def test_running_totals_equal_a_whole_group_window(spark):
     expected = events.selectExpr(
         "id", "sum(id) OVER (PARTITION BY key ORDER BY id) AS so_far", "sum(id) OVER (PARTITION BY key) AS total"
     )
-    assert tuples_of(with_running_totals(events, ["key"], ["id"], "id"), "id", "id_so_far", "id_total") == tuples_of(expected)
+    assert tuples_of(
+        with_running_totals(events, ["key"], ["id"], "id"), "id", "id_so_far", "id_total"
+    ) == tuples_of(expected)
 
 
 @pytest.mark.parametrize("forward", [False, True])
 def test_as_of_join_equals_a_search_over_all_events(spark, as_if_huge, forward):
     (probes, left), (events, right) = skewed_events(spark, 120, seed=3), skewed_events(spark, 25, seed=4)
-    joined = as_of_join(left, right, "key", row_time="time", event_time="time", event_id="id", name="hit", forward=forward)
+    order, repeated = ("time", "id"), left.union(left)
+    joined = as_of_join(repeated, right, "key", row_order=order, event_order=order, name="hit", forward=forward)
 
     def search(key, time):
         found = [(t, id_) for k, t, id_, _ in events if k == key and (t >= time if forward else t <= time)]
@@ -97,15 +100,21 @@ def test_describe_equals_numpy(spark):
         "tied": rng.integers(0, 3, 101).astype(float),
         "offset": 1e12 + rng.integers(0, 9, 50),
     }
-    values = spark.createDataFrame([(name, float(x)) for name, xs in groups.items() for x in xs], "name string, v double")
+    values = spark.createDataFrame(
+        [(name, float(x)) for name, xs in groups.items() for x in xs], "name string, v double"
+    )
     for name, *statistics in tuples_of(describe(values.repartition(5), ["name"], "v")):
         xs = groups.pop(name)
-        assert statistics == pytest.approx([len(xs), xs.mean(), xs.std(ddof=1), *np.quantile(xs, [0, 0.25, 0.5, 0.75, 1])])
+        assert statistics == pytest.approx(
+            [len(xs), xs.mean(), xs.std(ddof=1), *np.quantile(xs, [0, 0.25, 0.5, 0.75, 1])]
+        )
     assert not groups
 
 
 def test_latest_per_imo_skips_nulls_but_not_blanks(spark):
-    records = spark.createDataFrame([("1", 2, None, ""), ("1", 1, 2001, "X")], "imo string, row_seq int, built int, t string")
+    records = spark.createDataFrame(
+        [("1", 2, None, ""), ("1", 1, 2001, "X")], "imo string, row_seq int, built int, t string"
+    )
     assert tuples_of(latest_per_imo(records)) == [("1", 2001, "")]
 
 

@@ -32,13 +32,19 @@ def test_strip_removes_unicode_white_space_only_at_the_ends(spark):
 
 
 def test_grouped_integers(spark):
-    cases = {"160,000": 160000, " 7\n": 7, "-": None, "12.5": None, "-5": None, "1 000": None, "٩": None, "9" * 19: None}
+    cases = {
+        "160,000": 160000, " 7\n": 7, "-": None, "12.5": None, "-5": None, "1 000": None, "٩": None, "9" * 19: None
+    }
     check(spark, lambda df: columns.grouped_int_columns(df, ["cell"]), cases)
 
 
 def test_units_are_removed_and_bare_cells_are_dropped_or_kept(spark):
     check(spark, lambda df: columns.strip_unit_columns(df, {"cell": "m"}), {"12.2 m": "12.2", "12.2": None, " m": ""})
-    check(spark, lambda df: columns.strip_unit_columns(df, {"cell": "t"}, "keep"), {"5 t": "5", "500": "500", "5 T": "5 T"})
+    check(
+        spark,
+        lambda df: columns.strip_unit_columns(df, {"cell": "t"}, "keep"),
+        {"5 t": "5", "500": "500", "5 T": "5 T"},
+    )
 
 
 def test_size_with_x_gives_both_sides_or_neither(spark):
@@ -66,7 +72,9 @@ def test_imo_is_whatever_ends_the_link(spark):
 
 def test_numbers_that_a_cast_would_accept_are_unreadable(spark):
     unreadable = dict.fromkeys(["nan", "Infinity", "12d", "1e3", "+1", " 1", "1\n", ".", "", "9" * 400])
-    check(spark, lambda df: columns.cast_numeric(df, {"cell": "double"}), {"1.5": 1.5, ".5": 0.5, "5.": 5.0, **unreadable})
+    check(
+        spark, lambda df: columns.cast_numeric(df, {"cell": "double"}), {"1.5": 1.5, ".5": 0.5, "5.": 5.0, **unreadable}
+    )
 
 
 def test_strict_cast_names_the_bad_cell(spark):
@@ -82,7 +90,9 @@ def test_labels_placeholders_and_names(spark):
 
 
 def test_report_times(spark):
-    impossible = dict.fromkeys(["Feb 29, 2023 00:00 UTC", "Jan 3, 2024 24:00 UTC", "Jan 3, 2024 7:05 UTC", "None", None])
+    impossible = dict.fromkeys(
+        ["Feb 29, 2023 00:00 UTC", "Jan 3, 2024 24:00 UTC", "Jan 3, 2024 7:05 UTC", "None", None]
+    )
     check_function(spark, report_time, {"Sep 10, 2016 08:31 UTC": datetime(2016, 9, 10, 8, 31), **impossible})
 
 
@@ -102,8 +112,8 @@ def test_arrival_times_take_the_nearest_valid_year(spark):
 
 
 def test_great_circle_distances(spark):
-    places = [(0, 179.5, 0, -179.5), (90, 0, 90, 120), (10, 20, -10, -160), (None, 0, 0, 0)]
-    pairs = spark.createDataFrame([tuple(v and float(v) if v != 0 else 0.0 for v in p) for p in places], "a double, b double, c double, d double")
+    places = "(0, 179.5, 0, -179.5), (90, 0, 90, 120), (10, 20, -10, -160), (NULL, 0, 0, 0)"
+    pairs = spark.sql(f"VALUES {places}").toDF(*"abcd")
     distances = [row[0] for row in pairs.select(great_circle_km(*"abcd")).collect()]
     assert distances == pytest.approx([111.195, 0, 20015.087, None], abs=1e-3)
 

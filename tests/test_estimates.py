@@ -145,7 +145,9 @@ def test_every_ship_gets_a_segment(spark, data_dir):
     labels = {imo: t and ("lng" if "lng" in t else "oil" if "oil" in t else "other") for imo, t in types.items() if imo}
     rows = rows_of(learning.classify_ship_segment(spark, data_dir))
     assert all(row.pop("predicted") in segments.SEGMENTS for row in rows)
-    expected = [{"imo": imo, "split": split_of(imo) if label else "unlabelled", "label": label} for imo, label in labels.items()]
+    expected = [
+        {"imo": imo, "split": split_of(imo) if label else "unlabelled", "label": label} for imo, label in labels.items()
+    ]
     assert_same_rows(rows, expected)
 
 
@@ -204,19 +206,25 @@ def test_traffic_forecast_holds_up_against_the_mean(spark, data_dir):
         for ahead in range(7)
     ]
     rows = rows_of(learning.forecast_zone_traffic(spark, data_dir))
-    errors = {col: sum(abs(row[col] - row["actual_ships"]) for row in rows) for col in ("forecast_ships", "baseline_ships")}
+    errors = {
+        col: sum(abs(row[col] - row["actual_ships"]) for row in rows) for col in ("forecast_ships", "baseline_ships")
+    }
     assert errors["forecast_ships"] <= 1.05 * errors["baseline_ships"]
     assert all(0 <= row.pop("forecast_ships") < math.inf for row in rows)
     assert_same_rows(rows, expected)
 
 
 def test_destinations_are_learned_from_where_ships_went(spark, tmp_path):
-    berths = {"Alder": (-0.5, 1.5), "Birch": (4.5, -2.5), "Ørsund": (10.5, 10.5), "Point": (7, 7), "Dateline": (0, 179.5)}
+    berths = {
+        "Alder": (-0.5, 1.5), "Birch": (4.5, -2.5), "Ørsund": (10.5, 10.5), "Point": (7, 7), "Dateline": (0, 179.5)
+    }
     voyages = [("XQ7", "Birch")] * 4 + [("ald>ørs", "Ørsund")] * 3 + [("ALDR", "Alder"), ("Unvisited", "Birch")]
     voyages += [("FOR ORDERS", zone) for zone in berths] * 2
     fixes = [fix(ship, ship, 50, *berths[zone]) for ship, (_, zone) in enumerate(voyages)]
     passing = [fix(100 + ship, ship, 20, *berths["Alder"], speed=120) for ship in range(len(voyages))]
-    reports = [report(ship, ship, 10, dest=text) for ship, (text, _) in enumerate(voyages)] + [report(99, 99, 0, dest="?")]
+    reports = [report(ship, ship, 10, dest=text) for ship, (text, _) in enumerate(voyages)] + [
+        report(99, 99, 0, dest="?")
+    ]
     data_dir = write_tables(tmp_path, port_zones=ZONES, map_positions=fixes + passing, vessel_reports=reports)
     assert dict(tuples_of(learning.resolve_destinations(spark, data_dir), "destination", "zone_name")) == {
         "XQ7": "Birch",
@@ -229,7 +237,9 @@ def test_destinations_are_learned_from_where_ships_went(spark, tmp_path):
 
 
 def test_compound_destinations_resolve_to_the_port_that_they_end_in(spark, sample_dir):
-    estimates = destinations.resolve_destinations(*read_tables(spark, sample_dir, "vessel_reports", "map_positions", "port_zones"))
+    estimates = destinations.resolve_destinations(
+        *read_tables(spark, sample_dir, "vessel_reports", "map_positions", "port_zones")
+    )
     names = {zone["zone_name"].upper(): zone["zone_name"] for zone in raw_rows(sample_dir, "port_zones")}
     meanings = {
         text: (zone, names.get(text.rpartition(">")[2].removeprefix("OFF ").removesuffix(" ANCH")))
@@ -283,6 +293,7 @@ def test_all_tracked_tankers_are_ranked_by_score(spark, data_dir):
 
 
 def test_every_destination_text_gets_one_row(spark, data_dir):
-    sql = f"WITH {common_sql.REPORTS} SELECT {common_sql.tidy_name('dest')} AS text, count(*) FROM reports WHERE text <> '' GROUP BY 1"
+    text = common_sql.tidy_name("dest")
+    sql = f"WITH {common_sql.REPORTS} SELECT {text} AS text, count(*) FROM reports WHERE text <> '' GROUP BY 1"
     expected = sorted(tuple(row.values()) for row in sql_rows(sql, data_dir))
     assert tuples_of(learning.resolve_destinations(spark, data_dir), "destination", "n_reports") == expected

@@ -36,7 +36,9 @@ LISTINGS = [
     listing_page(4, 8, 1, listing_html([ship_row(4)], 1)),
 ]
 DETAILS = [
-    detail_page(1, 1, detail_html([("Flag:", "Velmora"), ("flag", "x")], [("Ship type", "N/A"), ("Deadweight", "9 t")])),
+    detail_page(
+        1, 1, detail_html([("Flag:", "Velmora"), ("flag", "x")], [("Ship type", "N/A"), ("Deadweight", "9 t")])
+    ),
     detail_page(2, 3, "<p>Slow down"),
 ]
 REGISTRY = [
@@ -74,7 +76,9 @@ def test_registry_job_writes_csv_quarantine_and_fetch_list(spark, tmp_path):
 def test_refresh_empties_a_type_and_leaves_the_others_alone(spark, tmp_path):
     registry.build_registry(frame(spark, "listing_pages", LISTINGS), [7, 8], SITE, str(tmp_path))
     before = file_states(tmp_path / "registry/type=7")
-    registry.build_registry(frame(spark, "listing_pages", [*LISTINGS, listing_page(5, 8, 1, "")]), [8], SITE, str(tmp_path))
+    registry.build_registry(
+        frame(spark, "listing_pages", [*LISTINGS, listing_page(5, 8, 1, "")]), [8], SITE, str(tmp_path)
+    )
     assert file_states(tmp_path / "registry/type=7") == before
     assert csv_records(tmp_path / "registry/type=8")[1] == []
 
@@ -90,7 +94,9 @@ def test_listing_requests_always_include_the_start_page(spark, as_if_huge):
 
 
 def build_details(spark, folder, head=None):
-    details.build_details(frame(spark, "registry_raw", REGISTRY), frame(spark, "detail_pages", DETAILS), SITE, str(folder), head)
+    details.build_details(
+        frame(spark, "registry_raw", REGISTRY), frame(spark, "detail_pages", DETAILS), SITE, str(folder), head
+    )
     header, records = csv_records(folder / "details")
     return header, {record["IMO"]: record for record in records}
 
@@ -129,7 +135,9 @@ def test_resume_parses_only_new_pages_and_follows_the_registry(spark, tmp_path,
         return page_details(pages)
 
     def resume(rows, pages):
-        table = details.resume_details(frame(spark, "registry_raw", rows), frame(spark, "detail_pages", pages), SITE, str(tmp_path))
+        table = details.resume_details(
+            frame(spark, "registry_raw", rows), frame(spark, "detail_pages", pages), SITE, str(tmp_path)
+        )
         return tuples_of(table, "imo", "first_status", "status")
 
     monkeypatch.setattr(enrichment, "page_details", recording)
@@ -148,8 +156,12 @@ def test_rebuild_continues_after_the_last_finished_stage(spark, tmp_path, monkey
         fleet_database.rebuild_fleet_database(*inputs)
     monkeypatch.setattr(listings, "scan_listings", stop)
     fleet = fleet_database.rebuild_fleet_database(*inputs)
-    assert tuples_of(fleet, "imo", "enriched", "flag") == [("1", True, "Velmora"), ("2", False, None), ("3", False, None)]
-    assert saved(spark, tmp_path / "quarantine", "kind", "reason") == [("detail", "no_ais_data"), ("listing", "no_results")]
+    assert tuples_of(fleet, "imo", "enriched", "flag") == [
+        ("1", True, "Velmora"), ("2", False, None), ("3", False, None)
+    ]
+    assert saved(spark, tmp_path / "quarantine", "kind", "reason") == [
+        ("detail", "no_ais_data"), ("listing", "no_results")
+    ]
 
 
 def test_rebuild_rejects_a_saved_stage_with_other_columns(spark, tmp_path):
@@ -203,7 +215,7 @@ def test_merging_responses_rewrites_only_their_days(spark, tmp_path):
 def test_malformed_reports_are_set_aside(spark, tmp_path):
     raw = frame(spark, "vessel_reports", [report(1, 5, 0), (2, 5, at(0), "[]"), (2, 5, at(0), "[]")])
     assert tuples_of(tracking.store_reports(raw, str(tmp_path)), "report_id") == [(1,)]
-    assert saved(spark, tmp_path / "rejected_reports", "report_id", "payload") == [(2, "[]")]
+    assert saved(spark, tmp_path / "reports/status=quarantined", "report_id", "rejected_payload") == [(2, "[]")]
 
 
 def test_missing_columns_and_unknown_zones_fail_early(spark):
@@ -236,6 +248,7 @@ def test_the_usual_length_rule_keeps_long_ships(spark, sample_dir):
         ("rebuild-database --output-dir {out}", "non_lng", "fleet"),
         ("clean-details --sigma-col length_m --output-dir {out}", "course_deg", "vessels"),
         ("zone-snapshot Alder", "Alder", None),
+        ("zone-snapshot Houston --us-ports", "zone_name", None),
         ("query tonnage_share --save-to {out}/share", "large_gt", "share"),
     ],
 )

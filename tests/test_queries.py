@@ -64,6 +64,8 @@ STATED_IN_SQL = {
     tankers.tanker_directory: tankers_sql.TANKER_DIRECTORY,
     tankers.tanker_capacity_in_zones: tankers_sql.TANKER_CAPACITY_IN_ZONES,
     tankers.zone_oil_flows: tankers_sql.ZONE_OIL_FLOWS,
+    tankers.oil_trade_routes: tankers_sql.OIL_TRADE_ROUTES,
+    tankers.oil_on_water: tankers_sql.OIL_ON_WATER,
     tankers.floating_storage: tankers_sql.FLOATING_STORAGE,
     live.stream_zone_sightings: live_sql.ZONE_SIGHTINGS,
     live.stream_zone_hourly_counts: live_sql.ZONE_HOURLY_COUNTS,

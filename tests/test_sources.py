@@ -1,12 +1,13 @@
 """Readers of CSV files and JSON reports, the stored table, and the shared folder."""
 
 from datetime import datetime
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import DataFrame
 
 from hullmark.cli import main
+from hullmark.operators.merging import latest_row
 from hullmark.session import materialize, shared_folder
 from hullmark.sources import exports, stored_table
 from hullmark.sources.csv_files import read_vessel_csv
@@ -84,26 +85,39 @@ def test_report_values_keep_their_json_type(spark, payload, column, expected):
 
 
 def test_appends_are_applied_once_and_compacted(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored_table, "MAX_FOLDERS_PER_PARTITION", 2)
-    layout = TableLayout("numbers", "id bigint", "id % 2")
-    for batch_id in (0, 1, 1, 2, 0, 3):
-        layout.open(spark, str(tmp_path)).append(spark.range(2 * batch_id, 2 * batch_id + 2), batch_id)
+    monkeypatch.setattr(stored_table, "MAX_DELTAS", 2)
+    layout = TableLayout("numbers", "id bigint", day="date_from_unix_date(int(id % 2))")
+    for batch_id in (0, 1, 1, 2, 3, 3):
+        added, days = layout.open(spark, str(tmp_path)).append(spark.range(2 * batch_id, 2 * batch_id + 2), batch_id)
+    assert tuples_of(added) == [(6,), (7,)] and sorted(days) == ["1970-01-01", "1970-01-02"]
     table = layout.open(spark, str(tmp_path))
     assert tuples_of(table.read()) == [(number,) for number in range(8)]
-    assert tuples_of(table.read([1], before_batch=3)) == [(1,), (3,), (5,)]
-    assert tuples_of(table.written_by(3)[0]) == [(6,), (7,)]
-    assert len(table.current_folders()) == 4
+    assert tuples_of(table.read(["1970-01-02"], before_batch=3)) == [(1,), (3,), (5,)]
+    assert sum("date=" in folder for folder in table.current_folders()) == 2
 
 
-def test_a_second_writer_and_a_changed_layout_are_refused(spark, tmp_path):
-    layout = TableLayout("numbers", "id bigint", "id % 2")
+@pytest.mark.parametrize("max_rewrite_bytes, n_folders", [(10**6, 1), (0, 3)])
+def test_upserts_read_alike_whether_rewritten_or_kept_as_deltas(
+    spark, tmp_path, monkeypatch, max_rewrite_bytes, n_folders
+):
+    monkeypatch.setattr(stored_table, "MAX_REWRITE_BYTES", max_rewrite_bytes)
+    newest = partial(latest_row, keys=["id"], order=["revision"])
+    layout = TableLayout("ships", "id int, name string, revision int", merge=newest, tombstone="name IS NULL")
+    table = layout.open(spark, str(tmp_path))
+    for rows in ([(1, "ASH", 0), (2, "ELM", 0)], [(1, "OAK", 1), (3, "YEW", 1)], [(2, None, 2)]):
+        table.upsert(spark.createDataFrame(rows, layout.schema))
+    assert tuples_of(table.read()) == [(1, "OAK", 1), (3, "YEW", 1)] and len(table.current_folders()) == n_folders
+    table.compact()
+    assert tuples_of(spark.read.parquet(*table.current_folders())) == [(1, "OAK", 1), (3, "YEW", 1)]
+
+
+def test_a_second_writer_is_refused(spark, tmp_path):
+    layout = TableLayout("numbers", "id bigint")
     first, second = (layout.open(spark, str(tmp_path)) for _ in range(2))
-    first.upsert(spark.range(2), DataFrame.distinct)
+    first.append(spark.range(2))
     with pytest.raises(FileExistsError, match="another job"):
-        second.upsert(spark.range(9), DataFrame.distinct)
+        second.append(spark.range(9))
     assert layout.open(spark, str(tmp_path)).read().count() == 2
-    with pytest.raises(ValueError, match="is partitioned by id % 2"):
-        TableLayout("numbers", "id bigint", "id % 3").open(spark, str(tmp_path))
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):

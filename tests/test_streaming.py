@@ -8,9 +8,9 @@ from pyspark.errors import StreamingQueryException
 
 from hullmark.operators.zones import positions_in_zones
 from hullmark.plans import live_sql
-from hullmark.sources import files
+from hullmark.sources import files, stored_table
 from hullmark.sources.pages import quarantine_pages
-from hullmark.sources.positions import load_map_positions, rejected_lines, rejected_positions
+from hullmark.sources.positions import decode_response_lines, load_map_positions, rejected_lines, rejected_positions
 from hullmark.sources.reports import check_reports
 from hullmark.sources.tables import read_table, table_path
 from hullmark.streaming import registry, reports, ships, zones
@@ -68,13 +68,18 @@ class Ordeal:
 
 @pytest.fixture
 def ordeal(spark, awkward_dir, tmp_path, monkeypatch):
+    """Tables take deltas and compact them often, so that crashes also hit those steps."""
+    monkeypatch.setattr(stored_table, "MAX_REWRITE_BYTES", -1)
+    monkeypatch.setattr(stored_table, "MAX_DELTAS", 1)
     return Ordeal(spark, awkward_dir, tmp_path, monkeypatch)
 
 
 def test_sightings(ordeal):
     ordeal.run(zones.record_sightings, ["map_responses"], ordeal.zones)
     ordeal.assert_holds(zones.SIGHTINGS, live_sql.ZONE_SIGHTINGS)
-    ordeal.assert_holds(zones.REJECTED_LINES, rows_of(rejected_lines(ordeal.raw("map_responses"))))
+    ordeal.assert_holds(
+        zones.REJECTED_LINES, rows_of(rejected_lines(decode_response_lines(ordeal.raw("map_responses"))))
+    )
 
 
 def test_hourly_counts(ordeal):
@@ -121,4 +126,6 @@ def test_decoding_and_zone_matching_work_directly_on_a_stream(spark, awkward_dir
     stream = spark.readStream.schema(responses.schema).parquet(awkward_dir, pathGlobFilter="map_responses*")
     sightings = positions_in_zones(load_map_positions(stream), port_zones)
     sightings.writeStream.format("memory").queryName("sightings").trigger(availableNow=True).start().awaitTermination()
-    assert tuples_of(spark.table("sightings")) == tuples_of(positions_in_zones(load_map_positions(responses), port_zones))
+    assert tuples_of(spark.table("sightings")) == tuples_of(
+        positions_in_zones(load_map_positions(responses), port_zones)
+    )
