@@ -21,7 +21,7 @@ from hullmark.session import build_session
 from hullmark.sources.csv_files import read_vessels
 from hullmark.sources.exports import read_export_folder
 from hullmark.sources.positions import load_map_positions
-from hullmark.sources.tables import read_table, table_path, write_snapshot
+from hullmark.sources.tables import read_table, table_path
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: query
@@ -33,14 +33,14 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 _OPTIONS = {
     "--data-dir": {"default": ".", "help": "folder with the raw tables"},
     "--output-dir": {"required": True, "help": "folder to write to"},
-    "--input": {"help": "Parquet table, CSV file or folder of CSV files to read instead of the raw table"},
+    "--input": {"help": "Parquet table, CSV file or CSV folder to read instead of the raw table"},
     "--base-url": {"default": SITE_URL, "help": "address of the vessel site"},
     "--page-start": {"type": int, "default": 1, "help": "first listing page to use"},
     "--page-max": {"type": int, "help": "last listing page to use"},
     "--head": {"type": int, "help": "enrich only this many ships, as a trial"},
     "--sigma-col": {"choices": ["width_m", "length_m"], "default": "width_m", "help": "spread that limits the length"},
     "--us-ports": {"action": "store_true", "help": "use the built-in US oil ports instead of port_zones"},
-    "--save-to": {"help": "save the whole result as a Parquet table"},
+    "--save-to": {"help": "save the whole result as a new Parquet table"},
     "type_codes": {"type": int, "nargs": "*", "help": "vessel types; those in crawl_requests if none is given"},
     "zones": {"nargs": "*", "help": "zone names; all if none is given"},
     "folder": {"help": "folder of CSV files"},
@@ -134,5 +134,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("hullmark").setLevel(logging.INFO)
     result = args.run(SparkSession.getActiveSession() or build_session(), args)
     if args.save_to:
-        result = write_snapshot(result, args.save_to)
+        result.write.parquet(args.save_to)
+        result = result.sparkSession.read.parquet(args.save_to)
     result.show(args.show, truncate=40)

@@ -11,6 +11,7 @@ from hullmark.operators.skew import Lookup
 from hullmark.session import materialize
 
 MIN_PEERS = 3
+_MAX_EXPONENT = 700  # beyond this, exp() leaves the range of a double
 
 # Ways to find a ship's peers. Draught and net tonnage are taken relative to gross tonnage, in steps of about 10%.
 _RELATIVE_DRAUGHT = "round(10 * ln(draught_m / cbrt(gt)))"
@@ -66,8 +67,9 @@ def impute_deadweight(details: DataFrame) -> Estimates:
 
     for name, peers in groups.items():
         vessels = model.join(vessels.withColumn("peers", F.expr(peers)), "left").withColumnRenamed("factor", name)
-    predicted = f"exp(least(greatest(ln(gt) + least({', '.join(groups)}).ratio, -700), 700)) AS predicted_dwt"
-    rows = vessels.selectExpr("imo", "split", "gt", "dwt", predicted)
+    rows = vessels.withColumn("log_dwt", F.expr(f"ln(gt) + least({', '.join(groups)}).ratio")).selectExpr(
+        "imo", "split", "gt", "dwt", f"exp(signum(log_dwt) * least(abs(log_dwt), {_MAX_EXPONENT})) AS predicted_dwt"
+    )
     error = "abs(predicted_dwt - dwt) / dwt"
     report = rows.where("split = 'test'").selectExpr(
         "count(*) AS n_test",

@@ -23,7 +23,8 @@ _TYPED_NAMES = {
     "gross_tonnage": "gt",
     "net_tonnage": "nt",
 }
-CELLS = ("imo", "ship_name", "ship_type", "flag", "course_speed", "ship_size", *_TYPED_NAMES)
+_REQUIRED_CELLS = ("imo", "flag", "course_speed", "ship_size", *_TYPED_NAMES)
+_UNUSED_CELLS = ("gt", "crude_bbl")
 UNITS = {"current_draught_m": "m", "draught_m": "m", "dwt": "t", "gt": "t", "nt": "t"}
 NUMERIC_TYPES = {
     "year_built": "bigint",
@@ -41,9 +42,10 @@ OUTLIER_DEVIATIONS = 6
 
 def measure_texts(raw: DataFrame, decimal_course: bool = False) -> DataFrame:
     """Give each measure a text column of its own, without unit; null where the cell does not hold it."""
-    cells = raw.selectExpr("row_seq", *(f"{cell} AS {_TYPED_NAMES.get(cell, cell)}" for cell in CELLS))
     return (
-        cells.transform(columns.blank_to_null, ["year_built"])
+        raw.drop(*_UNUSED_CELLS)
+        .withColumnsRenamed(_TYPED_NAMES)
+        .transform(columns.blank_to_null, ["year_built"])
         .transform(columns.strip_unit_columns, UNITS)
         .transform(columns.split_size_x, "ship_size")
         .transform(columns.split_course_speed, "course_speed", decimal_course)
@@ -52,9 +54,10 @@ def measure_texts(raw: DataFrame, decimal_course: bool = False) -> DataFrame:
 
 def type_details(raw: DataFrame) -> DataFrame:
     """Every record that has an IMO, trimmed and typed. Empty and unreadable cells give null."""
+    cells = (*_REQUIRED_CELLS, "ship_name", "ship_type")
     typed = (
-        require_imo(_checked(raw))
-        .transform(columns.strip_columns, CELLS)
+        require_imo(_checked(raw, cells))
+        .transform(columns.strip_columns, cells)
         .transform(measure_texts, decimal_course=True)
         .transform(columns.blank_to_null, ["ship_name", "ship_type", "owner_country", "flag"])
         .transform(columns.cast_numeric, NUMERIC_TYPES)
@@ -83,18 +86,19 @@ def merge_home_flagged(raw: DataFrame, decimal_course: bool = False) -> DataFram
     """One typed row per IMO from the records that fly their owner's flag.
 
     Texts are merged before they are converted, so the latest word counts even when it is unreadable, and a later
-    blank name, type or flag replaces an earlier one.
+    blank name, type or flag replaces an earlier one. Further text columns are merged like those.
     """
-    return (
-        require_imo(_checked(raw), strip=False)
+    vessels = (
+        require_imo(_checked(raw, _REQUIRED_CELLS), strip=False)
         .transform(require_flag_match)
-        .fillna("", ["ship_name", "ship_type", "flag"])
+        .fillna("")
         .transform(measure_texts, decimal_course)
-        .select("row_seq", "imo", "ship_name", "ship_type", "flag", *NUMERIC_TYPES)
+        .drop("owner_country")
         .transform(latest_per_imo)
         .transform(columns.strip_columns, list(NUMERIC_TYPES))
         .transform(columns.cast_numeric, NUMERIC_TYPES)
     )
+    return vessels.selectExpr(f"* EXCEPT ({', '.join(NUMERIC_TYPES)})", *NUMERIC_TYPES)
 
 
 def trim_width_outliers(vessels: DataFrame, k: float = OUTLIER_DEVIATIONS) -> DataFrame:
@@ -144,5 +148,5 @@ def _upper_limits(vessels: DataFrame, col: str, sigma_cols: Sequence[str], k: fl
     return [F.lit(limit).cast("double") for limit in column_moments(vessels, _SIZE).selectExpr(*limits).first()]
 
 
-def _checked(raw: DataFrame) -> DataFrame:
-    return require_columns(raw, ("row_seq", *CELLS), "the details export")
+def _checked(raw: DataFrame, cells: Sequence[str]) -> DataFrame:
+    return require_columns(raw, ("row_seq", *cells), "the details export")

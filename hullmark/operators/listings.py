@@ -126,7 +126,7 @@ def listing_backlog(
     paged: DataFrame, seeds: DataFrame, base_url: str, page_start: int = 1, page_max: int | None = None
 ) -> DataFrame:
     """The pages of the requested types that are missing or broken, up to the largest total that any page states."""
-    totals = union_listing_pages(paged.select("type_code", "page_last"), seeds.select("type_code"))
+    totals = paged.select("type_code", "page_last").union(seeds.selectExpr("type_code", "NULL"))
     types = totals.groupBy("type_code").agg(F.expr("max(page_last) AS page_last"))
     wanted = listing_requests(types, base_url, page_start, page_max)
     return missing_pages(wanted, paged, paged.where("reason IS NOT NULL"), PAGE_KEY)

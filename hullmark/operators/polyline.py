@@ -12,6 +12,9 @@ from pyspark import cloudpickle
 # Tasks carry this module with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A point that is off by just the tolerance is kept, so that the bound holds however the distance is rounded.
+_ROUNDING_MARGIN = 1 - 1e-9
+
 
 def thin_pieces(batches: Iterator[pa.RecordBatch], tolerance: float) -> Iterator[pa.RecordBatch]:
     """Filter ordered fixes in which ``starts_piece`` marks each new line. A line may span batches."""
@@ -44,7 +47,7 @@ def points_to_keep(points: np.ndarray, starts: np.ndarray, tolerance: float) ->
 
         worst = np.zeros(kept.size)
         np.maximum.at(worst, span, error)
-        is_open = worst[span] > tolerance
+        is_open = worst[span] > tolerance * _ROUNDING_MARGIN
         furthest = np.flatnonzero(is_open & (error == worst[span]))
         keep[undecided[furthest[np.diff(span[furthest], prepend=0) > 0]]] = True
         undecided = undecided[is_open & ~keep[undecided]]

@@ -9,7 +9,6 @@ from hullmark.functions.text import trimmed
 from hullmark.operators import columns
 from hullmark.sources.tables import require_columns
 
-REQUIRED_COLUMNS = ("imo", "ship_type", "gt", "ship_size")
 MEASURES = ("gt", "length_m", "width_m")
 
 
@@ -21,12 +20,16 @@ def require_imo(df: DataFrame, strip: bool = True) -> DataFrame:
 def type_registry(raw: DataFrame, skip_empty_imo: bool = True) -> DataFrame:
     """Read ``gt`` and ``ship_size`` into the integers ``gt``, ``length_m`` and ``width_m``.
 
-    A bad cell becomes null and never stops the job. All other columns pass through as they stand.
+    A bad cell becomes null and never stops the job. All other columns pass through as they stand, as do the
+    measures of a registry that is already typed.
     """
-    require_columns(raw, REQUIRED_COLUMNS, "the registry")
+    is_typed = "ship_size" not in raw.columns and all((measure, "bigint") in raw.dtypes for measure in MEASURES)
+    require_columns(raw, ("imo", "ship_type", *(MEASURES if is_typed else ("gt", "ship_size"))), "the registry")
+    rows = require_imo(raw) if skip_empty_imo else raw
+    if is_typed:
+        return rows
     return (
-        (require_imo(raw) if skip_empty_imo else raw)
-        .transform(columns.strip_columns, ["gt", "ship_size"])
+        rows.transform(columns.strip_columns, ["gt", "ship_size"])
         .transform(columns.strip_unit_columns, {"gt": "t"})
         .transform(columns.split_size_x, "ship_size")
         .transform(columns.cast_numeric, dict.fromkeys(MEASURES, "bigint"))

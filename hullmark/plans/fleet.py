@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hullmark.jobs import vessels
 from hullmark.jobs.registry import snapshot_candidates
@@ -11,7 +10,7 @@ from hullmark.operators import cargo, details, fleet, matching, quality, registr
 from hullmark.plans.settings import GT_CLASS_THRESHOLD
 from hullmark.session import scratch_folder
 from hullmark.sources.csv_files import read_vessels
-from hullmark.sources.tables import read_table, read_tables, table_path
+from hullmark.sources.tables import consecutive_batches, read_table, read_tables, table_path
 
 
 def type_registry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,8 +94,8 @@ def size_outlier_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_vessel_master(spark: SparkSession, data_dir: str, n_batches: int = 3) -> DataFrame:
     """The master table after the details export was merged in batches, the first of them delivered twice."""
-    raw, output_dir = read_table(spark, data_dir, "details_raw"), scratch_folder(spark, "vessel-master")
-    batches = [raw.where(F.pmod(F.xxhash64("row_seq"), n_batches) == batch_no) for batch_no in range(n_batches)]
+    batches = consecutive_batches(read_table(spark, data_dir, "details_raw"), "row_seq", n_batches)
+    output_dir = scratch_folder(spark, "vessel-master")
     for batch in [*batches, batches[0]]:
         master = vessels.upsert_vessel_master(batch, output_dir)
     return master

@@ -23,6 +23,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     defaults = {
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
@@ -36,14 +37,13 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may go without the setting; it gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder:
-            if context.master.partition("[")[0] != "local":
-                raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="hullmark-")
-        context.setCheckpointDir(folder)
-    return context.getCheckpointDir()
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="hullmark-"))
+        folder = context.getCheckpointDir()
+    return f"{folder.rstrip('/')}/hullmark-{context.applicationId}"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

@@ -85,6 +85,7 @@ _WRITE_OPTIONS = {**_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingW
 _READ_OPTIONS = {**_DIALECT, "multiLine": True, "enforceSchema": False}
 
 _ROW_NUMBER_BITS = 33
+_MAX_ROWS_PER_TYPE = 10**12
 
 
 def read_vessel_csv(spark: SparkSession, path: str, layout: str) -> DataFrame:
@@ -107,8 +108,15 @@ def read_vessel_csv(spark: SparkSession, path: str, layout: str) -> DataFrame:
 
 
 def read_vessels(spark: SparkSession, path: str, layout: str) -> DataFrame:
-    """Read raw vessel records from a Parquet table or from ``.csv`` files, under the raw tables' column names."""
-    if any(name.lower().endswith((".csv", ".csv.gz")) for name in [path, *list_names(spark, path)]):
+    """Read vessel records from a Parquet table or from ``.csv`` files, under the raw tables' column names.
+
+    A registry may also be a folder from ``write_listing_csv``, so that one job's output can feed the next.
+    """
+    names = list_names(spark, path)
+    if layout == "registry" and any(name.startswith("type=") for name in names):
+        listed = read_listing_csv(spark, path).selectExpr(f"type_code * {_MAX_ROWS_PER_TYPE} + row_no AS row_seq", "*")
+        return listed.withColumnsRenamed({"country": "ship_country_owner", "detail_path": "ship_details_url_path"})
+    if any(name.lower().endswith((".csv", ".csv.gz")) for name in [path, *names]):
         cells = read_vessel_csv(spark, path, layout)
         return cells.toDF(*(LAYOUTS[layout].columns.get(header, header) for header in cells.columns))
     return spark.read.parquet(path)

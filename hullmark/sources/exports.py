@@ -50,12 +50,13 @@ def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The UTF-8 files under ``folder`` as ``file_id``, ``file_name`` and ``csv_text``.
 
     ``file_id`` is a hash of the path. Each file must fit in a task's memory; ``read_vessel_csv`` streams larger
-    ones. Spark does not list files of zero bytes.
+    ones. Spark's readers skip files of zero bytes, so those are taken from the listing and get an empty text.
     """
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    return files.selectExpr(
-        "xxhash64(_metadata.file_path) AS file_id", "_metadata.file_path AS file_name", "value AS csv_text"
-    )
+    texts = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    listed = spark.createDataFrame([(name,) for name in texts.inputFiles()], "file_name string")
+    with_bytes = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).selectExpr("input_file_name()")
+    empty = listed.subtract(with_bytes).selectExpr("file_name", "'' AS csv_text")
+    return empty.union(texts.selectExpr("input_file_name()", "value")).selectExpr("xxhash64(file_name) AS file_id", "*")
 
 
 def classify_exports(files: DataFrame) -> DataFrame:

@@ -65,6 +65,11 @@ class StoredTable:
             self.version, self._batch_id = int(versions[-1]), manifest["batch_id"]
             self._folders = [_Folder(*folder) for folder in manifest["folders"]]
 
+    @property
+    def days(self) -> set[str]:
+        """The partitions that hold rows."""
+        return {day for folder in self._folders for day in folder.days}
+
     def read(self, days: Iterable | None = None, before_batch: int | None = None) -> DataFrame:
         """The current rows, of all days or the given ones, optionally without what the last batch appended."""
         days = None if days is None else set(map(str, days))
@@ -86,7 +91,7 @@ class StoredTable:
         return self._scan(self._folders[-1:]), self._folders[-1].days
 
     def upsert(self, changes: DataFrame, batch_id: int | None = None, days: Iterable | None = None) -> None:
-        """Insert and update rows by the layout's ``merge``. Naming the ``days`` of the changes saves a pass.
+        """Insert and update rows by the layout's ``merge``. Naming ``days`` that cover the changes saves a pass.
 
         The days concerned are rewritten at once while that is cheap. In a large table the changes are stored as a
         delta that readers merge in, so that a batch costs as much as its own rows and not as much as the table.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,3 +69,11 @@ def write_snapshot(df: DataFrame, path: str, partition_by: str | None = None) ->
     df.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=partition_by)
     saved = df.sparkSession.read.schema(df.schema).parquet(path)
     return saved.select(*(f"`{col}`" for col in df.columns)) if partition_by else saved
+
+
+def consecutive_batches(df: DataFrame, col: str, n_batches: int) -> list[DataFrame]:
+    """Divide a table into equal ranges of an integer or timestamp column that is never null."""
+    to_number, from_number = ("unix_micros", "timestamp_micros") if (col, "timestamp") in df.dtypes else ("", "")
+    first, last = df.selectExpr(*(f"coalesce({to_number}({end}({col})), 0)" for end in ("min", "max"))).first()
+    starts = [first + (last + 1 - first) * number // n_batches for number in range(n_batches + 1)]
+    return [df.where(f"{col} >= {from_number}({a}) AND {col} <= {from_number}({b - 1})") for a, b in pairwise(starts)]

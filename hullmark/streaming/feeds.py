@@ -8,14 +8,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hullmark.session import scratch_folder
 from hullmark.sources.stored_table import StoredTable
-from hullmark.sources.tables import SCHEMAS
+from hullmark.sources.tables import SCHEMAS, consecutive_batches
 
 ARRIVAL_TIMES = {
     "listing_pages": "fetched_at",
@@ -62,11 +61,9 @@ def replay(rows: DataFrame, table: str, n_batches: int = 3) -> DataFrame:
 
     The rows are copied to a new feed in the shared folder, one equal period after another.
     """
-    spark, arrival = rows.sparkSession, ARRIVAL_TIMES[table]
+    spark = rows.sparkSession
     folder = scratch_folder(spark, f"{table}-feed")
-    first, last = rows.selectExpr(*(f"coalesce(unix_micros({end}({arrival})), 0)" for end in ("min", "max"))).first()
-    limits = [f"timestamp_micros({first + (last + 1 - first) * n // n_batches})" for n in range(n_batches + 1)]
-    for start, end in pairwise(limits):
-        rows.where(f"{arrival} >= {start} AND {arrival} < {end}").write.parquet(folder, mode="append")
+    for delivery in consecutive_batches(rows, ARRIVAL_TIMES[table], n_batches):
+        delivery.write.parquet(folder, mode="append")
     n_files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
     return read_feed(spark, folder, table, math.ceil(n_files / n_batches))

@@ -8,9 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hullmark.functions.clock import HOUR, micros_between, utc_day_sql, utc_hour
 from hullmark.operators.sequences import slice_by_time, with_previous
-from hullmark.operators.skew import join_lookup
+from hullmark.operators.skew import Lookup
 from hullmark.operators.zones import ZoneGrid
-from hullmark.session import concurrently, materialize
+from hullmark.session import concurrently
 from hullmark.sources.positions import TRACK_ORDER, accepted_lines, decode_response_lines, valid_positions
 from hullmark.sources.stored_table import TableLayout
 from hullmark.streaming.feeds import start_job
@@ -128,17 +128,17 @@ def detect_crossings(
     spark, grid = positions.sparkSession, ZoneGrid(zones)
     crossings, ledger, day_ends = (table.open(spark, output_dir) for table in (CROSSINGS, _TAGGED_FIXES, _DAY_ENDS))
 
-    def neighbours(arrived: DataFrame, days: list[str], batch_id: int) -> DataFrame:
-        ship_days = arrived.select("mmsi", "day").distinct()
-        same_days = join_lookup(ledger.read(days, before_batch=batch_id), ship_days, ["mmsi", "day"], "left_semi")
-        return same_days.unionByName(day_ends.read().join(ship_days, "mmsi", "left_semi"))
+    def revise(arrived: DataFrame, days: list[str], batch_id: int) -> None:
+        touched = Lookup(arrived.select("mmsi", "day").distinct(), ["mmsi", "day"])
+        same_days = touched.join(ledger.read(days, before_batch=batch_id), "left_semi")
+        other_days = touched.join(day_ends.read(), "left_anti").join(touched.table, "mmsi", "left_semi")
+        events = _revised_events(_mark_new(arrived, same_days.unionByName(other_days)))
+        days_since = [day for day in ledger.days if days and day >= min(days)]
+        crossings.upsert(events.withColumn("revision", F.lit(batch_id)), batch_id, days_since)
 
     def apply_batch(fixes: DataFrame, batch_id: int) -> None:
         arrived, days = ledger.append(grid.tag(fixes), batch_id)
-        if not crossings.has_applied(batch_id):
-            events = _revised_events(_mark_new(arrived, neighbours(arrived, days, batch_id)))
-            crossings.upsert(materialize(events, "events").withColumn("revision", F.lit(batch_id)), batch_id)
-        day_ends.upsert(arrived, batch_id)
+        concurrently(spark, lambda: revise(arrived, days, batch_id), lambda: day_ends.upsert(arrived, batch_id))
 
     feed = valid_positions(positions).select("mmsi", "day", *TRACK_ORDER, "lat", "lon")
     return start_job(feed, apply_batch, output_dir, interval)

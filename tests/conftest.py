@@ -3,10 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from hullmark.operators import graphs, listings, skew
 from hullmark.session import build_session
-from hullmark.sources import stored_table
 from tests.handmade import write_awkward_tables, write_tables
+from tests.helpers import lower_size_limits
 
 
 @pytest.fixture(scope="session")
@@ -14,9 +13,9 @@ def spark():
     """A session far from UTC, so that any dependence on the session's time zone shows."""
     settings = {
         "spark.driver.memory": "3g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Chatham",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.buffer.pageSize": "2m",
     }
     session = build_session("local[*]", settings)
@@ -42,12 +41,7 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture
 def as_if_huge(monkeypatch):
-    """Lower every size limit, so that a few rows take the paths meant for very large and skewed tables."""
-    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
-    monkeypatch.setattr(skew, "HEAVY_GROUP_ROWS", 4)
-    monkeypatch.setattr(graphs, "EDGES_PER_TASK", 8)
-    monkeypatch.setattr(stored_table, "MAX_REWRITE_BYTES", 0)
-    monkeypatch.setattr(listings, "PAGES_PER_SLICE", 2)
+    lower_size_limits(monkeypatch)
 
 
 @pytest.fixture(params=["sample", "awkward", "empty"])

@@ -9,17 +9,28 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from hullmark.operators import graphs, listings, skew
+from hullmark.sources import stored_table
 from hullmark.sources.tables import SCHEMAS, table_path
 
 
-def _plain(table: pa.Table) -> pa.Table:
+def lower_size_limits(monkeypatch) -> None:
+    """Make a few rows take the paths meant for very large and skewed tables."""
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(skew, "HEAVY_GROUP_ROWS", 4)
+    monkeypatch.setattr(graphs, "EDGES_PER_TASK", 8)
+    monkeypatch.setattr(stored_table, "MAX_REWRITE_BYTES", 0)
+    monkeypatch.setattr(listings, "PAGES_PER_SLICE", 2)
+
+
+def plain(table: pa.Table) -> pa.Table:
     """The table with naive UTC timestamps and no remarks on nullability."""
     fields = [(f.name, pa.timestamp("us") if pa.types.is_timestamp(f.type) else f.type) for f in table.schema]
     return table.cast(pa.schema(fields))
 
 
 def rows_of(df) -> list[dict]:
-    return _plain(df.toArrow()).to_pylist()
+    return plain(df.toArrow()).to_pylist()
 
 
 def tuples_of(df, *cols) -> list[tuple]:
@@ -28,14 +39,14 @@ def tuples_of(df, *cols) -> list[tuple]:
 
 
 def raw_rows(data_dir: str, name: str) -> list[dict]:
-    return _plain(pq.read_table(table_path(data_dir, name))).to_pylist()
+    return plain(pq.read_table(table_path(data_dir, name))).to_pylist()
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             connection.read_parquet(table_path(data_dir, name)).create_view(name)
-        return _plain(connection.sql(sql).to_arrow_table())
+        return plain(connection.sql(sql).to_arrow_table())
 
 
 def csv_records(folder) -> tuple[list[str], list[dict]]:
@@ -72,7 +83,7 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
                 assert left[name] == value, (name, left, right)
 
 
-def assert_matches_sql(df, sql: str, data_dir: str) -> None:
-    actual, expected = _plain(df.toArrow()), run_sql(sql, data_dir)
+def assert_matches_sql(result: pa.Table, sql: str, data_dir: str) -> None:
+    actual, expected = plain(result), run_sql(sql, data_dir)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert_same_rows(actual.to_pylist(), expected.to_pylist())

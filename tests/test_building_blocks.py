@@ -173,4 +173,4 @@ def test_name_signatures_lose_no_match_in_a_crowded_block(spark, tmp_path):
     rows = [(str(number), name) for number, name in enumerate(names)] + [("", misspelt(name)) for name in names * 3]
     registry = [registry_row(row_seq, imo, ship_name=name) for row_seq, (imo, name) in enumerate(rows)]
     data_dir = write_tables(tmp_path, registry_raw=registry)
-    assert_matches_sql(fleet.match_missing_imo(spark, data_dir), fleet_sql.MISSING_IMO_MATCHES, data_dir)
+    assert_matches_sql(fleet.match_missing_imo(spark, data_dir).toArrow(), fleet_sql.MISSING_IMO_MATCHES, data_dir)

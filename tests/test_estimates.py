@@ -137,6 +137,12 @@ def test_deadweight_is_accurate_on_held_out_ships_and_never_sees_them(spark, sam
     assert tuples_of(again, "imo", "predicted_dwt") == tuples_of(estimates.rows, "imo", "predicted_dwt")
 
 
+def test_without_training_ships_models_still_answer(spark):
+    details = frame(spark, "details_raw", [{"row_seq": 1, "imo": "15", "gross_tonnage": "5 t", "deadweight": "9 t"}])
+    assert tuples_of(deadweight.impute_deadweight(details).rows) == [("15", "test", 5.0, 9.0, None)]
+    assert tuples_of(segments.classify_ship_segment(details).rows) == [("15", "unlabelled", None, "other")]
+
+
 def test_every_ship_gets_a_segment(spark, data_dir):
     types = {}
     for record in sorted(raw_rows(data_dir, "details_raw"), key=lambda record: record["row_seq"]):

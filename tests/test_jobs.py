@@ -12,6 +12,7 @@ from hullmark.operators.fleet import fleet_profile
 from hullmark.operators.registry import type_registry
 from hullmark.plans import fleet_sql
 from hullmark.sources import files
+from hullmark.sources.csv_files import read_vessels
 from hullmark.sources.tables import read_table
 from tests.handmade import (
     SITE,
@@ -83,6 +84,19 @@ def test_refresh_empties_a_type_and_leaves_the_others_alone(spark, tmp_path):
     assert csv_records(tmp_path / "registry/type=8")[1] == []
 
 
+def test_the_written_registry_feeds_enrichment_and_statistics(spark, tmp_path):
+    crawls = (
+        frame(spark, "listing_pages", LISTINGS[:1]), frame(spark, "listing_pages", LISTINGS[1:]).drop("fetched_at")
+    )
+    registry.build_registry(listings.union_listing_pages(*crawls), [8, 7], SITE, str(tmp_path))
+    listed = read_vessels(spark, str(tmp_path / "registry"), "registry")
+    enriched = details.build_details(
+        listed, frame(spark, "detail_pages", DETAILS), SITE, str(tmp_path / "next"), head=2
+    )
+    assert tuples_of(enriched, "imo", "status") == [("1", "enriched"), ("3", "broken")]
+    assert tuples_of(fleet_profile(listed).where("metric = 'gt'"), "segment", "n") == [("lng", 1), ("oil", 3)]
+
+
 def test_listing_requests_always_include_the_start_page(spark, as_if_huge):
     types = spark.createDataFrame([(1, 9), (2, None), (3, 1)], "type_code int, page_last bigint")
     wanted = listings.listing_requests(types, SITE, page_start=2, page_max=6)
@@ -189,7 +203,7 @@ def test_master_table_survives_a_stop_and_ignores_the_order_of_batches(spark, aw
         patch.setattr(files, "publish", lambda *args: stop() if "vessel_master" in args[2] else publish(*args))
         vessels.upsert_vessel_master(early, folder)
     assert tuples_of(vessels.VESSEL_MASTER.open(spark, folder).read(), *first.columns) == tuples_of(first)
-    assert_matches_sql(vessels.upsert_vessel_master(early, folder), fleet_sql.VESSEL_MASTER, awkward_dir)
+    assert_matches_sql(vessels.upsert_vessel_master(early, folder).toArrow(), fleet_sql.VESSEL_MASTER, awkward_dir)
     without_imo = raw.where("coalesce(trim(imo), '') = ''")
     assert tuples_of(vessels.WITHOUT_IMO.open(spark, folder).read(), "row_seq") == tuples_of(without_imo, "row_seq")
 

@@ -1,5 +1,7 @@
 """Every exactly defined query against an independent statement of its result, on three sets of tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from hullmark.plans import (
@@ -16,7 +18,7 @@ from hullmark.plans import (
     tracking_sql,
 )
 from tests import brute_force
-from tests.helpers import assert_matches_sql, assert_same_rows, rows_of
+from tests.helpers import assert_matches_sql, assert_same_rows, lower_size_limits, plain
 
 STATED_IN_SQL = {
     fleet.type_registry: fleet_sql.TYPED_REGISTRY,
@@ -104,11 +106,26 @@ STATED_IN_PYTHON = {
 }
 
 
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def runs(request, spark):
+    """A data folder, and the coming results of the selected queries on it, several of which run at a time."""
+    data_dir = request.getfixturevalue(f"{request.param}_dir")
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    queries = [params["query"] for params in selected if params["runs"] == request.param]
+    with pytest.MonkeyPatch.context() as monkeypatch, ThreadPoolExecutor(5) as pool:
+        if request.param == "awkward":
+            lower_size_limits(monkeypatch)
+        yield data_dir, {query: pool.submit(lambda run=query: run(spark, data_dir).toArrow()) for query in queries}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", STATED_IN_SQL)
-def test_query_equals_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), STATED_IN_SQL[query], data_dir)
+def test_query_equals_its_sql(runs, query):
+    data_dir, results = runs
+    assert_matches_sql(results[query].result(), STATED_IN_SQL[query], data_dir)
 
 
 @pytest.mark.parametrize("query", STATED_IN_PYTHON)
-def test_query_equals_brute_force(spark, data_dir, query):
-    assert_same_rows(rows_of(query(spark, data_dir)), list(STATED_IN_PYTHON[query](data_dir)))
+def test_query_equals_brute_force(runs, query):
+    data_dir, results = runs
+    assert_same_rows(plain(results[query].result()).to_pylist(), list(STATED_IN_PYTHON[query](data_dir)))

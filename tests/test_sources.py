@@ -7,10 +7,11 @@ from types import SimpleNamespace
 import pytest
 
 from hullmark.cli import main
+from hullmark.operators.details import clean_vessel_details
 from hullmark.operators.merging import latest_row
 from hullmark.session import materialize, shared_folder
 from hullmark.sources import exports, stored_table
-from hullmark.sources.csv_files import read_vessel_csv
+from hullmark.sources.csv_files import read_vessel_csv, read_vessels
 from hullmark.sources.reports import load_vessel_reports
 from hullmark.sources.stored_table import TableLayout
 from hullmark.sources.tables import read_table
@@ -40,6 +41,14 @@ def test_fleet_profile_reads_a_csv_registry(spark, tmp_path, capsys):
     assert "95000.5" in capsys.readouterr().out
 
 
+def test_cleaning_reads_a_csv_and_keeps_its_further_columns(spark, tmp_path):
+    header = "IMO,Flag,ship_country_owner,Size,Gross Tonnage,Call sign,Built,Draught,Current draught,Deadweight,"
+    records = ["1,V,V,250 x 40,9 t,OLD", "1,V,V,,,NEW", "1,X,V,,,FOREIGN", "2,,,260 x 50"]
+    path = write(tmp_path / "details.csv", "\n".join([header + "Net Tonnage,Course/Speed", *records]))
+    cleaned = clean_vessel_details(read_vessels(spark, path, "details"))
+    assert tuples_of(cleaned, "imo", "Call sign", "gt", "width_m") == [("1", "NEW", 9.0, 40), ("2", "", None, 50)]
+
+
 @pytest.mark.parametrize(
     "layout, text",
     [
@@ -62,6 +71,7 @@ def test_a_folder_of_exports_reads_like_the_table_of_their_texts(spark, awkward_
     assert tuples_of(exports.export_cells(folder), *cols) == tuples_of(exports.export_cells(table), *cols)
     rejected = tuples_of(exports.quarantine_exports(table), "file_id", "reason")
     assert rejected == [(0, "empty"), (1, "empty"), (2, "empty"), (3, "unknown_layout")]
+    assert tuples_of(exports.quarantine_exports(folder), "reason") == [(reason,) for _, reason in rejected]
 
 
 @pytest.mark.parametrize(
@@ -122,7 +132,8 @@ def test_a_second_writer_is_refused(spark, tmp_path):
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     paths = materialize(spark.range(1)).inputFiles()
-    assert paths and all(spark.sparkContext.getCheckpointDir().removeprefix("file:") in path for path in paths)
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert paths and all(folder.removeprefix("file:") in path for path in paths)
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
