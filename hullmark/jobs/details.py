@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from hullmark.jobs.registry import snapshot_candidates
 from hullmark.operators import enrichment
-from hullmark.operators.merging import latest_row
 from hullmark.operators.page_store import current_page_ids, resolve_pages
 from hullmark.operators.registry import head_rows, registry_candidates
-from hullmark.operators.skew import salted_join
+from hullmark.primitives.merging import latest_row
+from hullmark.primitives.skew import salted_join
 from hullmark.session import concurrently, materialize
 from hullmark.sources.csv_files import LAYOUTS, write_csv, write_fetch_list
 from hullmark.sources.pages import quarantine_pages

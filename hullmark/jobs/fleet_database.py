@@ -12,9 +12,9 @@ from hullmark.functions.measures import decimal_number
 from hullmark.functions.text import trimmed
 from hullmark.jobs.registry import as_seeds
 from hullmark.operators import enrichment, listings
-from hullmark.operators.merging import latest_per_imo
 from hullmark.operators.page_store import resolve_pages
 from hullmark.operators.registry import require_imo, select_candidates, split_non_lng_lng
+from hullmark.primitives.merging import latest_per_imo
 from hullmark.session import materialize
 from hullmark.sources.files import exists
 from hullmark.sources.pages import VESSEL_COLUMNS, quarantine_pages

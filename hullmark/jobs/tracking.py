@@ -7,8 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hullmark.operators.merging import first_row
 from hullmark.operators.traffic import daily_ship_sketches, estimate_zone_ships
+from hullmark.primitives.merging import first_row
 from hullmark.session import concurrently
 from hullmark.sources import positions, reports
 from hullmark.sources.stored_table import TableLayout

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hullmark.functions.text import non_empty, trimmed
 from hullmark.operators.details import NUMERIC_TYPES, clean_vessel_details, type_details
-from hullmark.operators.merging import newest_stamped, stamp_values
+from hullmark.primitives.merging import newest_stamped, stamp_values
 from hullmark.session import concurrently
 from hullmark.sources.stored_table import TableLayout
 from hullmark.sources.tables import SCHEMAS, write_snapshot

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from hullmark.functions.geo import great_circle_km
 from hullmark.operators.encounters import ship_encounters
 from hullmark.operators.oil import UNKNOWN_ZONE, cargo_operations
-from hullmark.operators.sequences import slice_by_magnitude, with_running_totals
-from hullmark.operators.skew import salted_join
 from hullmark.operators.tracks import IS_SAILED, hops
 from hullmark.operators.zones import ZoneGrid
+from hullmark.primitives.sequences import slice_by_magnitude, with_running_totals
+from hullmark.primitives.skew import salted_join
 from hullmark.session import materialize
 from hullmark.sources.positions import DEFAULT_MMSI
 

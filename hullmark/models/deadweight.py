@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hullmark.models.evaluation import TRAIN_OR_TEST, Estimates
 from hullmark.operators.details import vessel_particulars
-from hullmark.operators.skew import Lookup
+from hullmark.primitives.skew import Lookup
 from hullmark.session import materialize
 
 MIN_PEERS = 3

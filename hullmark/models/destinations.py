@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from hullmark.functions.clock import DAY, micros_between
 from hullmark.functions.text import comparable_name
 from hullmark.models.evaluation import Estimates
-from hullmark.operators.merging import first_row
-from hullmark.operators.sequences import as_of_join
-from hullmark.operators.skew import join_lookup
 from hullmark.operators.zones import berths
+from hullmark.primitives.merging import first_row
+from hullmark.primitives.sequences import as_of_join
+from hullmark.primitives.skew import join_lookup
 from hullmark.session import materialize
 from hullmark.sources.positions import TRACK_ORDER
 from hullmark.sources.reports import REPORT_ORDER, timed_reports

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hullmark.models.evaluation import Estimates
-from hullmark.operators.sequences import SLICE, slice_by_time, with_previous
-from hullmark.operators.skew import join_lookup
+from hullmark.primitives.sequences import SLICE, slice_by_time, with_previous
+from hullmark.primitives.skew import join_lookup
 from hullmark.session import materialize
 
 # What is known at a departure besides the zone: nothing, where the ship came from, and which ship it is.

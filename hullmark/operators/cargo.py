@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hullmark.operators.details import vessel_particulars
-from hullmark.operators.skew import join_lookup
+from hullmark.primitives.skew import join_lookup
 
 # Rules of thumb of the oil trade. Fuel, stores and crew take about a fifth of a tanker's deadweight.
 LOAD_FACTOR = 0.8

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from hullmark.functions.clock import nearest_arrival_time, seconds_between
 from hullmark.functions.text import comparable_name
-from hullmark.operators.graphs import connected_components
-from hullmark.operators.merging import latest_row
-from hullmark.operators.sequences import as_of_join, slice_by_time, with_previous
-from hullmark.operators.skew import join_lookup, salted_join
+from hullmark.primitives.graphs import connected_components
+from hullmark.primitives.merging import latest_row
+from hullmark.primitives.sequences import as_of_join, slice_by_time, with_previous
+from hullmark.primitives.skew import join_lookup, salted_join
 from hullmark.session import materialize
 from hullmark.sources.positions import TRACK_ORDER, valid_positions
 from hullmark.sources.reports import NAMES_A_SHIP, REPORT_ORDER, timed_reports

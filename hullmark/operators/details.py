@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hullmark.operators import columns
-from hullmark.operators.merging import latest_per_imo
+from hullmark.functions import columns
 from hullmark.operators.registry import require_imo
-from hullmark.operators.statistics import column_moments
+from hullmark.primitives.merging import latest_per_imo
+from hullmark.primitives.statistics import column_moments
 from hullmark.session import materialize
 from hullmark.sources.tables import require_columns
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from hullmark.functions.clock import utc_hour
 from hullmark.functions.geo import earth_centred_km, great_circle_km
-from hullmark.operators.merging import latest_row
-from hullmark.operators.skew import salted_join
 from hullmark.operators.zones import ZoneGrid
+from hullmark.primitives.merging import latest_row
+from hullmark.primitives.skew import salted_join
 from hullmark.session import materialize
 from hullmark.sources.positions import TRACK_ORDER, valid_positions
 

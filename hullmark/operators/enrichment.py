@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hullmark.functions.columns import evaluated_once
 from hullmark.functions.text import without_unit
-from hullmark.operators.columns import evaluated_once
 from hullmark.operators.page_store import current_pages, missing_pages, resolve_pages
-from hullmark.operators.sequences import SLICE, slice_by_time, with_previous, with_running_totals
-from hullmark.operators.skew import join_lookup
+from hullmark.primitives.sequences import SLICE, slice_by_time, with_previous, with_running_totals
+from hullmark.primitives.skew import join_lookup
 from hullmark.session import materialize
 from hullmark.sources.pages import extract_params, scan_pages, tidy_param
 

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hullmark.functions.columns import strip_columns
 from hullmark.functions.text import trimmed
-from hullmark.operators.columns import strip_columns
 from hullmark.operators.details import vessel_particulars
-from hullmark.operators.merging import latest_row
 from hullmark.operators.registry import MEASURES, select_large_vessels, split_oil_lng, type_registry
-from hullmark.operators.statistics import approximate_quartiles, describe, describe_segments
+from hullmark.primitives.merging import latest_row
+from hullmark.primitives.statistics import approximate_quartiles, describe, describe_segments
 
 # Tonnages are summed as decimals, so that a few absurd cells cannot overflow the sum and stop the job.
 _WIDE_GT = "CAST(gt AS decimal(28))"

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from hullmark.functions.text import matched_group
 from hullmark.operators.page_store import current_pages, missing_pages
-from hullmark.operators.sequences import SLICE, with_running_totals
-from hullmark.operators.skew import join_lookup
+from hullmark.primitives.sequences import SLICE, with_running_totals
+from hullmark.primitives.skew import join_lookup
 from hullmark.session import materialize
 from hullmark.sources.pages import extract_listing_rows, extract_pagination, extract_vessel_types, scan_pages
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hullmark.functions.text import comparable_name, non_empty, trimmed
 from hullmark.operators.registry import MEASURES, type_registry
-from hullmark.operators.skew import Lookup, join_lookup, salted_join
+from hullmark.primitives.skew import Lookup, join_lookup, salted_join
 from hullmark.session import materialize
 
 MAX_EDITS = 2

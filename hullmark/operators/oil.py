@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from hullmark.functions.clock import DAY, micros_between, utc_day, utc_monday
 from hullmark.operators.cargo import oil_carriers
 from hullmark.operators.declarations import draught_changes
-from hullmark.operators.merging import latest_row
-from hullmark.operators.sequences import as_of_join, slice_by_time, with_previous
-from hullmark.operators.skew import salted_join
 from hullmark.operators.zones import ZoneGrid, berths, positions_in_zones
+from hullmark.primitives.merging import latest_row
+from hullmark.primitives.sequences import as_of_join, slice_by_time, with_previous
+from hullmark.primitives.skew import salted_join
 from hullmark.session import materialize
 from hullmark.sources.positions import DEFAULT_MMSI, TRACK_ORDER, valid_positions
 from hullmark.sources.reports import REPORT_ORDER

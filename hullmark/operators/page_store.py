@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hullmark.operators.merging import latest_row
+from hullmark.primitives.merging import latest_row
 from hullmark.session import materialize
 
 

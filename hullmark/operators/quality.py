@@ -8,13 +8,13 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hullmark.functions.columns import evaluated_once, strip_columns
 from hullmark.functions.measures import SIZE, decimal_number, whole_number
 from hullmark.functions.text import is_placeholder, matched_group, non_empty, without_unit
-from hullmark.operators.columns import evaluated_once, strip_columns
 from hullmark.operators.details import OUTLIER_DEVIATIONS
-from hullmark.operators.merging import latest_per_imo
 from hullmark.operators.registry import MEASURES, type_registry
-from hullmark.operators.skew import join_lookup
+from hullmark.primitives.merging import latest_per_imo
+from hullmark.primitives.skew import join_lookup
 from hullmark.session import materialize
 
 _AUDITED_UNITS = {"current_draught": "m", "draught": "m", "deadweight": "t", "gross_tonnage": "t", "net_tonnage": "t"}

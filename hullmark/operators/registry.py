@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hullmark.functions import columns
 from hullmark.functions.text import trimmed
-from hullmark.operators import columns
 from hullmark.sources.tables import require_columns
 
 MEASURES = ("gt", "length_m", "width_m")

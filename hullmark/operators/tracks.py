@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hullmark.functions.clock import DAY, HOUR, SECOND, micros_between, seconds_between
+from hullmark.functions.columns import evaluated_once
 from hullmark.functions.geo import great_circle_km
-from hullmark.operators import polyline
-from hullmark.operators.columns import evaluated_once
-from hullmark.operators.sequences import SLICE, is_first_copy, merge_heavy_copies, slice_by_time, with_previous
+from hullmark.primitives import polyline
+from hullmark.primitives.sequences import SLICE, is_first_copy, merge_heavy_copies, slice_by_time, with_previous
 from hullmark.sources.positions import TRACK_ORDER, UNITS_PER_DEGREE, valid_positions
 
 MAX_SPEED_KMH = 92.6  # 50 knots

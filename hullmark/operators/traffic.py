@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hullmark.functions.clock import utc_day
-from hullmark.operators.graphs import connected_components
-from hullmark.operators.skew import join_lookup, salted_join
 from hullmark.operators.zones import fixes_in_zones
+from hullmark.primitives.graphs import connected_components
+from hullmark.primitives.skew import join_lookup, salted_join
 from hullmark.session import materialize
 from hullmark.sources.positions import UNITS_PER_DEGREE, valid_positions
 

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hullmark.functions.clock import HOUR, micros_between, period_number
-from hullmark.operators import graphs
-from hullmark.operators.sequences import SLICE, with_previous, with_running_totals
-from hullmark.operators.statistics import describe
 from hullmark.operators.tracks import sliced_fixes
 from hullmark.operators.zones import ZoneGrid, in_first_zone
+from hullmark.primitives import graphs
+from hullmark.primitives.sequences import SLICE, with_previous, with_running_totals
+from hullmark.primitives.statistics import describe
 from hullmark.session import materialize
 from hullmark.sources.positions import DEFAULT_MMSI, TRACK_ORDER
 

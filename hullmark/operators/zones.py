@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hullmark.functions.geo import EARTH_RADIUS_KM, KM_PER_NAUTICAL_MILE, great_circle_km
-from hullmark.operators.merging import latest_row
-from hullmark.operators.skew import Lookup, join_lookup
+from hullmark.primitives.merging import latest_row
+from hullmark.primitives.skew import Lookup, join_lookup
 from hullmark.sources.positions import DEFAULT_MMSI, TRACK_ORDER, valid_positions
 from hullmark.sources.tables import SCHEMAS
 

@@ -12,8 +12,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hullmark.operators import graph_tasks
-from hullmark.operators.skew import is_small, join_lookup, salted_join
+from hullmark.primitives import graph_tasks
+from hullmark.primitives.skew import is_small, join_lookup, salted_join
 from hullmark.session import materialize
 
 EDGES_PER_TASK = 1_000_000

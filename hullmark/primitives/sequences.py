@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hullmark.functions.clock import DAY, MINUTE, period_number
-from hullmark.operators import skew
+from hullmark.primitives import skew
 
 SLICE = "_slice"
 _SLICES_PER_E_FOLD = 256

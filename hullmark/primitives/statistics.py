@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hullmark.operators.sequences import slice_by_magnitude, with_running_totals
+from hullmark.primitives.sequences import slice_by_magnitude, with_running_totals
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 

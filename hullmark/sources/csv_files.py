@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hullmark.operators.skew import join_lookup
+from hullmark.primitives.skew import join_lookup
 from hullmark.sources.files import list_names, require_replaceable
 from hullmark.sources.tables import require_columns
 

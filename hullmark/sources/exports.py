@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hullmark.functions import columns
 from hullmark.functions.text import without_unit
-from hullmark.operators import columns
-from hullmark.operators.skew import spread
+from hullmark.primitives.skew import spread
 from hullmark.sources.csv_files import BYTE_ORDER_MARK, LAYOUTS
 
 _INSIDE_QUOTES = '(?:[^"]++|"")*+'

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from hullmark.functions import columns
 from hullmark.functions.clock import report_time, seconds_between
 from hullmark.functions.measures import grouped_integer, signed_integer
 from hullmark.functions.text import is_placeholder, matched_group, trimmed
-from hullmark.operators import columns
-from hullmark.operators.skew import spread
+from hullmark.primitives.skew import spread
 from hullmark.sources import markup
 
 

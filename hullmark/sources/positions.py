@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hullmark.functions.clock import utc_day
+from hullmark.functions.columns import evaluated_once
 from hullmark.functions.measures import signed_integer, whole_number
-from hullmark.operators.columns import evaluated_once
 
 # Units of a map record. 91° and 181°, a course of 3600 and a speed of 1023 stand for "unknown".
 UNITS_PER_DEGREE = 600_000

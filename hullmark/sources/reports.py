@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hullmark.functions.clock import from_epoch_seconds
+from hullmark.functions.columns import evaluated_once
 from hullmark.functions.measures import decimal_number, whole_number
-from hullmark.operators.columns import evaluated_once
 
 # Each column of a typed report, the payload key that it comes from, and the kind of value that this holds.
 _FIELDS = {

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hullmark.operators.merging import newest_stamped, stamp_values
 from hullmark.operators.registry import require_imo
+from hullmark.primitives.merging import newest_stamped, stamp_values
 from hullmark.session import cached, concurrently
 from hullmark.sources.pages import VESSEL_COLUMNS, extract_listing_rows, scan_pages
 from hullmark.sources.stored_table import TableLayout

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hullmark.functions.clock import HOUR, period_number, seconds_between, utc_day_sql
-from hullmark.operators.merging import first_row
+from hullmark.primitives.merging import first_row
 from hullmark.session import cached, concurrently
 from hullmark.sources.positions import TRACK_ORDER, valid_positions
 from hullmark.sources.reports import check_reports, timed_reports

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hullmark.functions.clock import HOUR, micros_between, period_number, seconds_between, utc_day_sql
 from hullmark.functions.text import non_empty, trimmed
-from hullmark.operators.merging import newest_stamped, stamp_values
+from hullmark.primitives.merging import newest_stamped, stamp_values
 from hullmark.session import concurrently
 from hullmark.sources.positions import TRACK_ORDER, rejected_positions, valid_positions
 from hullmark.sources.stored_table import TableLayout

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hullmark.functions.clock import HOUR, micros_between, utc_day_sql, utc_hour
-from hullmark.operators.sequences import slice_by_time, with_previous
-from hullmark.operators.skew import Lookup
 from hullmark.operators.zones import ZoneGrid
+from hullmark.primitives.sequences import slice_by_time, with_previous
+from hullmark.primitives.skew import Lookup
 from hullmark.session import concurrently
 from hullmark.sources.positions import TRACK_ORDER, accepted_lines, decode_response_lines, valid_positions
 from hullmark.sources.stored_table import TableLayout

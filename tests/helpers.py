@@ -9,7 +9,8 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from hullmark.operators import graphs, listings, skew
+from hullmark.operators import listings
+from hullmark.primitives import graphs, skew
 from hullmark.sources import stored_table
 from hullmark.sources.tables import SCHEMAS, table_path
 

@@ -8,11 +8,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hullmark.operators import graphs, matching, skew
-from hullmark.operators.merging import latest_per_imo
-from hullmark.operators.sequences import SLICE, as_of_join, slice_by_time, with_previous, with_running_totals
-from hullmark.operators.statistics import describe
+from hullmark.operators import matching
 from hullmark.plans import fleet, fleet_sql
+from hullmark.primitives import graphs, skew
+from hullmark.primitives.merging import latest_per_imo
+from hullmark.primitives.sequences import SLICE, as_of_join, slice_by_time, with_previous, with_running_totals
+from hullmark.primitives.statistics import describe
 from tests.handmade import at, registry_row, write_tables
 from tests.helpers import assert_matches_sql, tuples_of
 

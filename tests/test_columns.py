@@ -6,10 +6,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from hullmark.functions import columns
 from hullmark.functions.clock import nearest_arrival_time, report_time
 from hullmark.functions.geo import great_circle_km
 from hullmark.functions.text import WHITE_SPACE, comparable_name
-from hullmark.operators import cargo, columns
+from hullmark.operators import cargo
 from hullmark.sources.pages import clean_label, mask_placeholder
 from tests.helpers import tuples_of
 

@@ -8,7 +8,7 @@ import pytest
 
 from hullmark.cli import main
 from hullmark.operators.details import clean_vessel_details
-from hullmark.operators.merging import latest_row
+from hullmark.primitives.merging import latest_row
 from hullmark.session import materialize, shared_folder
 from hullmark.sources import exports, stored_table
 from hullmark.sources.csv_files import read_vessel_csv, read_vessels
