@@ -1,18 +1,21 @@
-"""Run the main jobs and any ready-made query from a shell or through ``spark-submit``."""
+"""Run the batch jobs, the streaming jobs and any ready-made query from a shell or through ``spark-submit``."""
 
 from __future__ import annotations
 
-import argparse
 import inspect
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hullmark.jobs.details import build_details
+from hullmark.jobs.details import build_details, plan_detail_fetches, resume_details
 from hullmark.jobs.fleet_database import rebuild_fleet_database
-from hullmark.jobs.registry import build_registry, import_exports
-from hullmark.jobs.vessels import save_clean_vessels
+from hullmark.jobs.page_store import compact_page_store, validate_page_store
+from hullmark.jobs.registry import build_registry, import_exports, plan_listing_fetches, snapshot_candidates
+from hullmark.jobs.tracking import merge_archive, merge_responses, store_reports
+from hullmark.jobs.vessels import save_clean_vessels, upsert_vessel_master
 from hullmark.operators.fleet import fleet_profile
 from hullmark.operators.zones import us_oil_ports, zone_snapshot
 from hullmark.plans import crawl, fleet, learning, live, tankers, tracking
@@ -20,8 +23,11 @@ from hullmark.plans.settings import SITE_URL
 from hullmark.session import build_session
 from hullmark.sources.csv_files import read_vessels
 from hullmark.sources.exports import read_export_folder
+from hullmark.sources.pages import PAGE_KINDS
 from hullmark.sources.positions import load_map_positions
-from hullmark.sources.tables import read_table, table_path
+from hullmark.sources.tables import read_table, read_tables, table_path
+from hullmark.streaming.catalog import JOBS
+from hullmark.streaming.feeds import read_feed
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: query
@@ -30,105 +36,223 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     if query.__module__ == module.__name__ and not name.startswith("_")
 }
 
-_OPTIONS = {
-    "--data-dir": {"default": ".", "help": "folder with the raw tables"},
-    "--output-dir": {"required": True, "help": "folder to write to"},
-    "--input": {"help": "Parquet table, CSV file or CSV folder to read instead of the raw table"},
-    "--base-url": {"default": SITE_URL, "help": "address of the vessel site"},
-    "--page-start": {"type": int, "default": 1, "help": "first listing page to use"},
-    "--page-max": {"type": int, "help": "last listing page to use"},
-    "--head": {"type": int, "help": "enrich only this many ships, as a trial"},
-    "--sigma-col": {"choices": ["width_m", "length_m"], "default": "width_m", "help": "spread that limits the length"},
-    "--us-ports": {"action": "store_true", "help": "use the built-in US oil ports instead of port_zones"},
-    "--save-to": {"help": "save the whole result as a new Parquet table"},
-    "type_codes": {"type": int, "nargs": "*", "help": "vessel types; those in crawl_requests if none is given"},
-    "zones": {"nargs": "*", "help": "zone names; all if none is given"},
-    "folder": {"help": "folder of CSV files"},
-    "name": {"choices": QUERIES, "metavar": "name", "help": "one of: %(choices)s"},
-}
+Runner = Callable[[SparkSession, Namespace], DataFrame]
+
+
+class Option(NamedTuple):
+    """An argument that several commands may share."""
+
+    name: str
+    settings: dict[str, Any]
+
+
+def _option(name: str, description: str, **settings: Any) -> Option:
+    return Option(name, {"help": description, **settings})
+
+
+DATA_DIR = _option("--data-dir", "folder with the raw tables", default=".")
+OUTPUT_DIR = _option("--output-dir", "folder to write to", required=True)
+INPUT = _option("--input", "Parquet table, CSV file or CSV folder to read instead of the raw table")
+SAVE_TO = _option("--save-to", "save the whole result as a new Parquet table")
+SHOW = _option("--show", "rows of the result to print", type=int, default=50)
+BASE_URL = _option("--base-url", "address of the vessel site", default=SITE_URL)
+PAGE_START = _option("--page-start", "first listing page to use", type=int, default=1)
+PAGE_MAX = _option("--page-max", "last listing page to use", type=int)
+TYPE_CODES = _option("type_codes", "vessel types; those in crawl_requests if none is given", type=int, nargs="*")
+HEAD = _option("--head", "enrich only this many ships, as a trial", type=int)
+SIGMA_COL = _option("--sigma-col", "spread that limits the length", choices=["width_m", "length_m"], default="width_m")
+
+_COMMANDS: dict[str, tuple[Runner, Sequence[Option]]] = {}
+
+
+def _command(name: str, *options: Option) -> Callable[[Runner], Runner]:
+    def register(run: Runner) -> Runner:
+        _COMMANDS[name] = (run, (*options, SHOW))
+        return run
 
+    return register
 
-def _list_types(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+
+@_command("list-types", DATA_DIR)
+def _list_types(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the site's vessel types and their codes."""
     return crawl.vessel_type_catalog(spark, args.data_dir).orderBy("sort_pos")
 
 
-def _build_registry(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+@_command("build-registry", DATA_DIR, OUTPUT_DIR, BASE_URL, PAGE_START, PAGE_MAX, TYPE_CODES)
+def _build_registry(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write a registry CSV per vessel type from the stored listing pages."""
     pages = read_table(spark, args.data_dir, "listing_pages")
     return build_registry(pages, _seeds(spark, args), args.base_url, args.output_dir, args.page_start, args.page_max)
 
 
-def _build_details(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+@_command("snapshot-candidates", DATA_DIR, INPUT, OUTPUT_DIR)
+def _snapshot_candidates(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Save the registry's large ships as an LNG and a non-LNG table."""
+    return snapshot_candidates(_vessels(spark, args, "registry"), args.output_dir)
+
+
+@_command("build-details", DATA_DIR, INPUT, OUTPUT_DIR, BASE_URL, HEAD)
+def _build_details(spark: SparkSession, args: Namespace) -> DataFrame:
     """Enrich the registry's large non-LNG ships from the stored detail pages."""
     pages = read_table(spark, args.data_dir, "detail_pages")
     return build_details(_vessels(spark, args, "registry"), pages, args.base_url, args.output_dir, args.head)
 
 
-def _rebuild_database(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+@_command("resume-details", DATA_DIR, INPUT, OUTPUT_DIR, BASE_URL)
+def _resume_details(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Start or continue a stored enrichment, redoing only the ships whose page or registry row is new."""
+    pages = read_table(spark, args.data_dir, "detail_pages")
+    return resume_details(_vessels(spark, args, "registry"), pages, args.base_url, args.output_dir)
+
+
+@_command("rebuild-database", DATA_DIR, OUTPUT_DIR, BASE_URL, TYPE_CODES)
+def _rebuild_database(spark: SparkSession, args: Namespace) -> DataFrame:
     """Build the fleet table from stored pages, continuing an interrupted run in the same output folder."""
-    listings, details = (read_table(spark, args.data_dir, name) for name in ("listing_pages", "detail_pages"))
+    listings, details = read_tables(spark, args.data_dir, "listing_pages", "detail_pages")
     return rebuild_fleet_database(listings, _seeds(spark, args), details, args.base_url, args.output_dir)
 
 
-def _import_exports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+@_command("plan-listing-fetches", DATA_DIR, OUTPUT_DIR, BASE_URL, PAGE_START, TYPE_CODES)
+def _plan_listing_fetches(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write the crawler's list of missing and broken listing pages."""
+    pages = read_table(spark, args.data_dir, "listing_pages")
+    return plan_listing_fetches(pages, _seeds(spark, args), args.base_url, args.output_dir, args.page_start)
+
+
+@_command("plan-detail-fetches", DATA_DIR, INPUT, OUTPUT_DIR, BASE_URL)
+def _plan_detail_fetches(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write the crawler's list of missing and broken detail pages."""
+    pages = read_table(spark, args.data_dir, "detail_pages")
+    return plan_detail_fetches(_vessels(spark, args, "registry"), pages, args.base_url, args.output_dir)
+
+
+@_command("validate-pages", DATA_DIR, OUTPUT_DIR)
+def _validate_pages(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Check every stored page, and save the unusable ones with the reason."""
+    by_kind = {kind: read_table(spark, args.data_dir, f"{kind}_pages") for kind in PAGE_KINDS}
+    return validate_page_store(by_kind, args.output_dir).drop("html")
+
+
+@_command("compact-pages", DATA_DIR, OUTPUT_DIR)
+def _compact_pages(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write a new page store with only current copies, and without broken listings."""
+    tables = read_tables(spark, args.data_dir, "listing_pages", "detail_pages")
+    return compact_page_store(*tables, args.output_dir).drop("html")
+
+
+@_command("import-exports", _option("folder", "folder of CSV files"), OUTPUT_DIR)
+def _import_exports(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load a folder of vessel CSV files of any layout into one typed table."""
     return import_exports(read_export_folder(spark, args.folder), args.output_dir)
 
 
-def _fleet_profile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+@_command("fleet-profile", DATA_DIR, INPUT, SAVE_TO)
+def _fleet_profile(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show size statistics of the large oil and LNG carriers."""
     return fleet_profile(_vessels(spark, args, "registry")).orderBy("segment", "metric")
 
 
-def _clean_details(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+@_command("clean-details", DATA_DIR, INPUT, OUTPUT_DIR, SIGMA_COL)
+def _clean_details(spark: SparkSession, args: Namespace) -> DataFrame:
     """Reduce the details export to one clean row per ship."""
     return save_clean_vessels(_vessels(spark, args, "details"), args.output_dir, args.sigma_col)
 
 
-def _zone_snapshot(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+@_command("upsert-master", DATA_DIR, OUTPUT_DIR)
+def _upsert_master(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge a batch of raw details, whose row_seq orders them among all batches, into the vessel master table."""
+    return upsert_vessel_master(read_table(spark, args.data_dir, "details_raw"), args.output_dir)
+
+
+@_command("merge-archive", DATA_DIR, OUTPUT_DIR)
+def _merge_archive(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge the position archive into the duplicate-free history by day."""
+    return merge_archive(read_table(spark, args.data_dir, "map_positions"), args.output_dir)
+
+
+@_command("merge-responses", DATA_DIR, OUTPUT_DIR)
+def _merge_responses(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge newly polled map responses into the history, leaving other days untouched."""
+    return merge_responses(read_table(spark, args.data_dir, "map_responses"), args.output_dir)
+
+
+@_command("store-reports", DATA_DIR, OUTPUT_DIR)
+def _store_reports(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Save the JSON ship reports as a typed table, and set malformed ones aside."""
+    return store_reports(read_table(spark, args.data_dir, "vessel_reports"), args.output_dir)
+
+
+@_command(
+    "zone-snapshot",
+    DATA_DIR,
+    SAVE_TO,
+    _option("--us-ports", "use the built-in US oil ports instead of port_zones", action="store_true"),
+    _option("zones", "zone names; all if none is given", nargs="*"),
+)
+def _zone_snapshot(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the ships that are now inside port zones."""
     zones = us_oil_ports(spark) if args.us_ports else read_table(spark, args.data_dir, "port_zones")
     positions = load_map_positions(read_table(spark, args.data_dir, "map_responses"))
     return zone_snapshot(positions, zones, args.zones or None)
 
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+@_command(
+    "stream",
+    _option("job", "one of: %(choices)s", choices=JOBS, metavar="job"),
+    _option("--inbox", "folder with a subfolder per raw table, in which Parquet files arrive", required=True),
+    _option("--interval", "time between batches, such as '1 minute'; without it, drain the inbox and stop"),
+    _option("--max-files", "most files to take in one batch", type=int),
+    DATA_DIR,
+    OUTPUT_DIR,
+)
+def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a streaming job, continuing where it last stopped in the same output folder."""
+    job = JOBS[args.job]
+    streams = [read_feed(spark, f"{args.inbox}/{table}", table, args.max_files) for table in job.feeds]
+    job.start(streams, args.data_dir, args.output_dir, args.interval).awaitTermination()
+    return job.result.open(spark, args.output_dir).read()
+
+
+@_command("query", _option("name", "see the describe command", choices=QUERIES, metavar="name"), DATA_DIR, SAVE_TO)
+def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query."""
     return QUERIES[args.name](spark, args.data_dir)
 
 
-_COMMANDS = {
-    "list-types": (_list_types, "--data-dir"),
-    "build-registry": (_build_registry, "--data-dir --output-dir --base-url --page-start --page-max type_codes"),
-    "build-details": (_build_details, "--data-dir --input --output-dir --base-url --head"),
-    "rebuild-database": (_rebuild_database, "--data-dir --output-dir --base-url type_codes"),
-    "import-exports": (_import_exports, "folder --output-dir"),
-    "fleet-profile": (_fleet_profile, "--data-dir --input"),
-    "clean-details": (_clean_details, "--data-dir --input --output-dir --sigma-col"),
-    "zone-snapshot": (_zone_snapshot, "--data-dir --us-ports --save-to zones"),
-    "query": (_query, "name --data-dir --save-to"),
-}
-
-
-def _seeds(spark: SparkSession, args: argparse.Namespace) -> DataFrame | list[int]:
+def _seeds(spark: SparkSession, args: Namespace) -> DataFrame | list[int]:
     return args.type_codes or read_table(spark, args.data_dir, "crawl_requests")
 
 
-def _vessels(spark: SparkSession, args: argparse.Namespace, layout: str) -> DataFrame:
+def _vessels(spark: SparkSession, args: Namespace, layout: str) -> DataFrame:
     return read_vessels(spark, args.input or table_path(args.data_dir, f"{layout}_raw"), layout)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="hullmark", description="Build and monitor a tanker database.")
-    commands = parser.add_subparsers(required=True, metavar="command")
+def _describe(name: str | None) -> str:
+    """List the ready-made queries, or explain one of them."""
+    if name:
+        return inspect.getdoc(QUERIES[name])
+    return "\n".join(f"{each:28}{inspect.getdoc(query).splitlines()[0]}" for each, query in QUERIES.items())
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="hullmark", description="Build and monitor a tanker database.")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, (run, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run, save_to=None)
-        for option in options.split():
-            command.add_argument(option, **_OPTIONS[option])
-        command.add_argument("--show", type=int, default=50, help="rows of the result to print")
-    args = parser.parse_args(argv)
+        for option in options:
+            command.add_argument(option.name, **option.settings)
+    describe = commands.add_parser("describe", help=_describe.__doc__)
+    describe.add_argument("name", nargs="?", choices=QUERIES, metavar="name")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    args = _parser().parse_args(argv)
+    if args.command == "describe":
+        print(_describe(args.name))
+        return
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("hullmark").setLevel(logging.INFO)

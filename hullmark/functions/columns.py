@@ -85,12 +85,13 @@ def evaluated_once(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     Catalyst pushes a filter below a projection by copying the projected expression into it, once per mention.
     It cannot push one through a generator, and a generator over a one-element array changes no rows.
     """
-    others = [_quoted(col) for col in df.columns if col not in cols]
-    generated = f"inline(array(struct({', '.join(map(_quoted, cols))})))"
-    return df.selectExpr(*others, generated).selectExpr(*map(_quoted, df.columns))
+    others = [quoted(col) for col in df.columns if col not in cols]
+    generated = f"inline(array(struct({', '.join(map(quoted, cols))})))"
+    return df.selectExpr(*others, generated).selectExpr(*map(quoted, df.columns))
 
 
-def _quoted(col: str) -> str:
+def quoted(col: str) -> str:
+    """A column name that Spark takes literally, whatever dots, spaces or backticks a CSV header brought into it."""
     return "`" + col.replace("`", "``") + "`"
 
 

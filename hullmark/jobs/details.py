@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hullmark.functions.columns import quoted
 from hullmark.jobs.registry import snapshot_candidates
 from hullmark.operators import enrichment
 from hullmark.operators.page_store import current_page_ids, resolve_pages
@@ -65,19 +66,22 @@ def write_details_csv(enriched: DataFrame, path: str) -> None:
     A label overwrites the registry column with that header. Should pages use more than ``MAX_LABEL_COLUMNS``
     labels, the rarest share one column of JSON, so that nothing is lost and the file stays readable.
     """
-    usage = enriched.selectExpr("explode(map_keys(attrs)) AS label").groupBy("label").count()
+    usage = enriched.select(F.explode(F.map_keys("attrs")).alias("label")).groupBy("label").count()
     labels = [row.label for row in usage.orderBy(F.desc("count"), "label").take(MAX_LABEL_COLUMNS + 1)]
     cells = {
-        _REGISTRY_HEADERS.get(name, name): enriched[f"`{name}`"].cast("string")
+        _REGISTRY_HEADERS.get(name, name): F.col(quoted(name)).cast("string")
         for name in enriched.columns
         if name != "attrs"
     }
     if len(labels) > MAX_LABEL_COLUMNS:
         labels = [label for label in labels[:-1] if label != OTHER_LABELS_HEADER]
         cells[OTHER_LABELS_HEADER] = F.to_json(F.map_filter("attrs", lambda label, _: ~label.isin(labels)))
-    for label in labels:
-        cells[label] = enrichment.overlaid(label, cells[label]) if label in cells else F.col("attrs")[label]
-    write_csv(enriched.select(*(cells[header].alias(header) for header in sorted(cells))), path)
+    for index, label in enumerate(labels):
+        cells[label] = enrichment.overlaid(label, cells[label]) if label in cells else F.get("_values", index)
+
+    # A map look-up per column would make one generated method too long for the JVM to compile.
+    looked_up = enriched.withColumn("_values", F.transform(F.lit(labels), lambda label: F.col("attrs")[label]))
+    write_csv(looked_up.select(*(cells[header].alias(header) for header in sorted(cells))), path)
 
 
 def plan_detail_fetches(registry: DataFrame, pages: DataFrame, base_url: str, output_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ _STAMPED_VALUES = ", ".join(f"{col} {NUMERIC_TYPES.get(col, 'string')}, {col}_as
 
 
 def _merge_vessels(records: DataFrame) -> DataFrame:
-    return records.groupBy("imo").agg(*newest_stamped(_VALUES), F.expr("max(last_row_seq) AS last_row_seq"))
+    return records.groupBy("imo").agg(*newest_stamped(_VALUES), F.max("last_row_seq").alias("last_row_seq"))
 
 
 VESSEL_MASTER = TableLayout(

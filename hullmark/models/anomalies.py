@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hullmark.functions.geo import great_circle_km
 from hullmark.operators.encounters import ship_encounters
-from hullmark.operators.oil import UNKNOWN_ZONE, cargo_operations
+from hullmark.operators.oil import UNKNOWN_ZONE, cargo_operations, tanker_positions
 from hullmark.operators.tracks import IS_SAILED, hops
 from hullmark.operators.zones import ZoneGrid
 from hullmark.primitives.sequences import slice_by_magnitude, with_running_totals
 from hullmark.primitives.skew import salted_join
-from hullmark.session import materialize
-from hullmark.sources.positions import DEFAULT_MMSI
+from hullmark.primitives.statistics import column_moments
+from hullmark.session import concurrently, materialize
+from hullmark.sources.positions import TRACK_ORDER
 
 # Each sign of unusual behaviour, and the least deviation assumed for it, so that trifles in a calm fleet score low.
 SIGNALS = {
@@ -29,46 +30,63 @@ MAX_DEVIATIONS = 6
 
 
 def voyage_signals(archive: DataFrame, zones: DataFrame, reports: DataFrame, directory: DataFrame) -> DataFrame:
-    """The ``SIGNALS`` of each tanker in a materialized directory that has a track, over all its radio ids.
-
-    A detour is what a ship sailed on a day at sea beyond the straight line. A draught change is unplaced if the ship
-    was not seen lying in any zone while it happened.
-    """
-    tracks = ZoneGrid(zones).tag(hops(archive.where(f"mmsi != {DEFAULT_MMSI}"), "day", "is_stopped"))
-    days = tracks.groupBy("mmsi", "day").agg(
-        F.expr("count(*) AS n_fixes"),
-        F.expr("max(hop_hours) AS silence_hours"),
-        F.expr("max(size(zones)) = 0 AS is_at_sea"),
-        F.expr("bool_and(is_stopped) AS is_still"),
-        F.expr(f"sum(hop_km) FILTER (WHERE {IS_SAILED}) AS sailed_km"),
-        F.expr(f"min(previous) FILTER (WHERE {IS_SAILED}) AS start"),
-        F.expr(f"max(struct(polled_at, position_id, lat, lon)) FILTER (WHERE {IS_SAILED}) AS finish"),
+    """The ``SIGNALS`` of each tanker in a materialized directory that has a track, over all its radio ids."""
+    parts = concurrently(
+        archive.sparkSession,
+        lambda: _track_signals(tanker_positions(archive, directory), zones),
+        lambda: _meeting_hours(ship_encounters(archive, zones)),
+        lambda: _unplaced_changes(cargo_operations(reports, directory, archive, zones)),
     )
-    straight_km = great_circle_km("start.lat", "start.lon", "finish.lat", "finish.lon")
-    parts = [
-        days.withColumn("straight_km", straight_km)
-        .groupBy("mmsi")
-        .agg(
-            F.expr("sum(n_fixes) AS n_fixes"),
-            F.expr("sum(greatest(sailed_km - straight_km, 0)) FILTER (WHERE is_at_sea) AS detour_km"),
-            F.expr("max(silence_hours) AS longest_silence_hours"),
-            F.expr("count_if(is_at_sea AND is_still) AS offshore_idle_days"),
-        ),
-        ship_encounters(archive, zones)
-        .selectExpr("explode(array(mmsi_a, mmsi_b)) AS mmsi", "n_hours")
-        .groupBy("mmsi")
-        .agg(F.expr("sum(n_hours) AS meeting_hours")),
-        cargo_operations(reports, directory, archive, zones)
-        .groupBy("mmsi")
-        .agg(F.expr(f"count_if(zone_name = '{UNKNOWN_ZONE}') AS unplaced_draught_changes")),
-    ]
     by_radio = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-    totals = (
-        F.expr(f"coalesce({'max' if signal.startswith('longest') else 'sum'}({signal}), 0) AS {signal}")
-        for signal in ("n_fixes", *SIGNALS)
+    summed = [signal for signal in ("n_fixes", *SIGNALS) if signal != "longest_silence_hours"]
+    return (
+        by_radio.join(directory, "mmsi")
+        .groupBy("imo", "ship_type", "barrels")
+        .agg(
+            F.min("mmsi").alias("mmsi"),
+            F.max("longest_silence_hours").alias("longest_silence_hours"),
+            *(F.sum(signal).alias(signal) for signal in summed),
+        )
+        .where("n_fixes > 0")
+        .fillna(0, list(SIGNALS))
+    )
+
+
+def _track_signals(archive: DataFrame, zones: DataFrame) -> DataFrame:
+    """The signals that a track alone shows. A detour is what a ship sailed on a day at sea beyond the straight line."""
+    is_sailed = F.expr(IS_SAILED)
+    days = (
+        ZoneGrid(zones)
+        .tag(hops(archive, "day", "is_stopped"))
+        .groupBy("mmsi", "day")
+        .agg(
+            F.count("*").alias("n_fixes"),
+            F.max("hop_hours").alias("silence_hours"),
+            F.bool_and(F.size("zones") == 0).alias("is_at_sea"),
+            F.bool_and("is_stopped").alias("is_still"),
+            F.sum(F.when(is_sailed, F.col("hop_km"))).alias("sailed_km"),
+            F.min(F.when(is_sailed, F.col("previous"))).alias("start"),
+            F.max(F.when(is_sailed, F.struct(*TRACK_ORDER, "lat", "lon"))).alias("finish"),
+        )
     )
-    tankers = by_radio.join(directory, "mmsi").groupBy("imo", "ship_type", "barrels")
-    return tankers.agg(F.expr("min(mmsi) AS mmsi"), *totals).where("n_fixes > 0")
+    detour_km = F.col("sailed_km") - great_circle_km("start.lat", "start.lon", "finish.lat", "finish.lon")
+    return days.groupBy("mmsi").agg(
+        F.sum("n_fixes").alias("n_fixes"),
+        F.sum(F.when(F.col("is_at_sea") & (detour_km > 0), detour_km)).alias("detour_km"),
+        F.max("silence_hours").alias("longest_silence_hours"),
+        F.count_if(F.col("is_at_sea") & F.col("is_still")).alias("offshore_idle_days"),
+    )
+
+
+def _meeting_hours(encounters: DataFrame) -> DataFrame:
+    each_side = encounters.select(F.explode(F.array("mmsi_a", "mmsi_b")).alias("mmsi"), "n_hours")
+    return each_side.groupBy("mmsi").agg(F.sum("n_hours").alias("meeting_hours"))
+
+
+def _unplaced_changes(operations: DataFrame) -> DataFrame:
+    """The loads and discharges during which the ship was not seen lying in any zone."""
+    unplaced = operations.where(F.col("zone_name") == UNKNOWN_ZONE)
+    return unplaced.groupBy("mmsi").agg(F.count("*").alias("unplaced_draught_changes"))
 
 
 def rank_unusual(signals: DataFrame) -> DataFrame:
@@ -78,27 +96,18 @@ def rank_unusual(signals: DataFrame) -> DataFrame:
     that several odd signs outweigh a single extreme one. Equal scores share a rank.
     """
     signals = materialize(signals, "signals")
-    norms = ", ".join(
-        f"avg({signal}) AS {signal}_mean, greatest(stddev_pop({signal}), {least}D) AS {signal}_std"
-        for signal, least in SIGNALS.items()
-    )
-    excesses = ", ".join(
-        f"""struct(least(greatest(({signal} - fleet.{signal}_mean) / fleet.{signal}_std, 0), {MAX_DEVIATIONS}) AS size,
-                   '{signal}' AS signal)"""
-        for signal in SIGNALS
-    )
-    scored = (
-        signals.withColumn("fleet", signals.selectExpr(f"struct({norms})").scalar())
-        .withColumn("excesses", F.expr(f"array({excesses})"))
-        .selectExpr(
-            *signals.columns,
-            "round(aggregate(excesses.size, 0D, (total, size) -> total + size), 3) AS score",
-            "array_max(filter(excesses, excess -> excess.size > 0)).signal AS main_reason",
-        )
+    fleet = column_moments(signals, list(SIGNALS)).fillna(0).first()
+
+    def excess(signal: str) -> Column:
+        deviations = (F.col(signal) - fleet[f"{signal}_mean"]) / max(fleet[f"{signal}_std"], SIGNALS[signal])
+        return F.least(F.greatest(deviations, F.lit(0)), F.lit(MAX_DEVIATIONS))
+
+    largest = F.greatest(*(F.struct(excess(signal).alias("size"), F.lit(signal).alias("name")) for signal in SIGNALS))
+    scored = signals.withColumns(
+        {"score": F.round(sum(map(excess, SIGNALS)), 3), "main_reason": F.when(largest["size"] > 0, largest["name"])}
     )
-    scored = materialize(scored, "scores")
-    scores = slice_by_magnitude(scored.groupBy("score").agg(F.expr("count(*) AS ships")), "score")
-    counted = with_running_totals(scores, [], ["score"], "ships")
+    ships_per_score = scored.groupBy("score").agg(F.count("*").alias("ships"))
+    counted = with_running_totals(slice_by_magnitude(ships_per_score, "score"), [], ["score"], "ships")
     ranks = counted.selectExpr("score", "ships_total - ships_so_far + 1 AS rank")
     return salted_join(scored, ranks, ["score"]).select(
         "rank", "imo", "mmsi", "ship_type", "barrels", "score", "main_reason", "n_fixes", *SIGNALS

@@ -31,9 +31,9 @@ def deadweight_regression(details: DataFrame, min_vessels: int = 10) -> DataFram
         vessels.selectExpr("ship_type", "ln(gt) AS x", "ln(dwt) AS y")
         .groupBy("ship_type")
         .agg(
-            F.expr("count(*) AS n"),
-            *(F.expr(f"regr_{statistic}(y, x) AS {statistic}") for statistic in ("intercept", "slope", "r2", "syy")),
-            F.expr("min(x) < max(x) AND min(y) < max(y) AS varies"),
+            F.count("*").alias("n"),
+            *(F.expr(f"regr_{statistic}(y, x)").alias(statistic) for statistic in ("intercept", "slope", "r2", "syy")),
+            F.expr("min(x) < max(x) AND min(y) < max(y)").alias("varies"),
         )
         .where(f"varies AND n >= {min_vessels:d}")
     )
@@ -58,7 +58,7 @@ def impute_deadweight(details: DataFrame) -> Estimates:
         .withColumn("ratio", F.expr("ln(dwt) - ln(gt)"))
         .withColumn("peers", F.expr(f"explode(array_compact(array({', '.join(groups.values())})))"))
         .groupBy("peers")
-        .agg(F.expr("count(*) AS n"), F.expr("percentile_approx(ratio, array(0.25, 0.5, 0.75)) AS q"))
+        .agg(F.count("*").alias("n"), F.expr("percentile_approx(ratio, array(0.25, 0.5, 0.75))").alias("q"))
     )
     # A small group can agree by chance, so its spread counts for more.
     doubt = f"q[2] - q[0] + if(n < {MIN_PEERS}, 10, 1) / n"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hullmark.functions.clock import DAY, micros_between
 from hullmark.functions.text import comparable_name
 from hullmark.models.evaluation import Estimates
-from hullmark.operators.zones import berths
+from hullmark.operators.zones import berths, zones_by_destination
 from hullmark.primitives.merging import first_row
 from hullmark.primitives.sequences import as_of_join
 from hullmark.primitives.skew import join_lookup
@@ -35,19 +35,19 @@ def resolve_destinations(raw_reports: DataFrame, archive: DataFrame, zones: Data
     declared = materialize(reports.where("destination != ''").drop("dest").distinct(), "declared")
     votes = materialize(_votes(declared, archive, zones), "votes")
     texts = declared.groupBy("destination").agg(
-        F.expr("count(*) AS n_reports"), F.expr("count(DISTINCT mmsi) AS n_ships")
+        F.count("*").alias("n_reports"), F.count_distinct("mmsi").alias("n_ships")
     )
 
     confidence = f"round((n_votes + {_SPELLING_VOTES} * hint) / (n_voyages + {_SPELLING_VOTES}), 4)"
     evidence = (
         votes.unionByName(_spelling_hints(declared.select("destination").distinct(), votes), allowMissingColumns=True)
         .groupBy("destination", "zone_name")
-        .agg(F.expr("coalesce(sum(n_votes), 0) AS n_votes"), F.expr("coalesce(sum(hint), 0) AS hint"))
+        .agg(F.expr("coalesce(sum(n_votes), 0)").alias("n_votes"), F.expr("coalesce(sum(hint), 0)").alias("hint"))
         .withColumn("n_voyages", F.expr("sum(n_votes) OVER (PARTITION BY destination)"))
         .withColumn("confidence", F.expr(confidence))
     )
     learned = first_row(evidence, ["destination"], [F.desc("confidence"), "zone_name"])
-    names = zones.groupBy(comparable_name("zone_name").alias("destination")).agg(F.expr("min(zone_name) AS named_zone"))
+    names = zones_by_destination(zones).withColumnRenamed("zone_name", "named_zone")
     meanings = materialize(texts.join(learned, "destination", "left").join(names, "destination", "left"), "meanings")
 
     is_clear = f"confidence >= {MIN_CONFIDENCE}D"
@@ -67,14 +67,14 @@ def resolve_destinations(raw_reports: DataFrame, archive: DataFrame, zones: Data
 
 def _votes(declared: DataFrame, archive: DataFrame, zones: DataFrame) -> DataFrame:
     """Per text and zone, the voyages that ended there. A ship at rest may still show its last destination."""
-    under_way, stops = declared.where("(speed_kn < 1) IS NOT TRUE"), berths(archive, zones)
+    under_way, stops = declared.where("(speed_kn < 1) IS NOT TRUE"), materialize(berths(archive, zones), "berths")
     followed = as_of_join(
-        under_way, stops, "mmsi", row_order=REPORT_ORDER, event_order=TRACK_ORDER, name="arrival", forward=True
+        under_way, stops, ["mmsi"], row_order=REPORT_ORDER, event_order=TRACK_ORDER, name="arrival", forward=True
     )
     return (
         followed.where(micros_between("reported_at", "arrival.polled_at") <= MAX_VOYAGE)
         .groupBy("destination", "arrival.zone_name")
-        .agg(F.expr("count(DISTINCT arrival.position_id) AS n_votes"))
+        .agg(F.count_distinct("arrival.position_id").alias("n_votes"))
     )
 
 
@@ -85,9 +85,12 @@ def _spelling_hints(texts: DataFrame, votes: DataFrame) -> DataFrame:
     pointers = (
         votes.withColumn("fragment", fragments)
         .groupBy("fragment", "zone_name")
-        .agg(F.expr("sum(n_votes) AS n"))
+        .agg(F.sum("n_votes").alias("n"))
         .groupBy("fragment")
-        .agg(F.expr("min_by(zone_name, (-n, zone_name)) AS zone_name"), F.expr("max(n) / (sum(n) + 1) AS share"))
+        .agg(
+            F.min_by("zone_name", F.struct(-F.col("n"), "zone_name")).alias("zone_name"),
+            (F.max("n") / (F.sum("n") + 1)).alias("share"),
+        )
     )
     pointed = join_lookup(texts.withColumn("fragment", fragments), pointers, ["fragment"])
     return pointed.selectExpr("destination", "zone_name", "share / length(destination) AS hint")

@@ -8,56 +8,61 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hullmark.models.evaluation import Estimates
-from hullmark.primitives.sequences import SLICE, slice_by_time, with_previous
-from hullmark.primitives.skew import join_lookup
+from hullmark.primitives.sequences import SLICE, slice_groups, with_previous
+from hullmark.primitives.skew import Lookup
 from hullmark.session import materialize
 
 # What is known at a departure besides the zone: nothing, where the ship came from, and which ship it is.
-# Each context votes for the destinations seen in it, with this weight.
-_CONTEXTS = {"zone": ("''", 0.5), "origin": ("came_from", 1.0), "ship": ("string(mmsi)", 1.0)}
+_CONTEXTS = {"zone": "''", "origin": "came_from", "ship": "string(mmsi)"}
 
-# A context that has seen this many legs gets half its weight.
-_HALF_TRUST_LEGS = 3
+# A context that has seen this many legs is trusted by half.
+_HALF_TRUST_LEGS = 2
+
+_CONTEXT_KEY = ["from_zone", "context"]
+_LEG_ORDER = ["departed_at", "position_id"]
 
 
 def predict_next_zone(legs: DataFrame, zones: DataFrame, cutoff: datetime) -> Estimates:
     """Learn from the ``sailed_legs`` completed before ``cutoff``, and predict those that start at or after it.
 
+    Each context of a departure has a favourite destination, and the one that is surest of its favourite decides.
     The report compares the hit rate with that of always naming the commonest destination from the zone.
     """
-    order = ["departed_at", "position_id"]
-    legs = with_previous(slice_by_time(legs, ["mmsi"], order[0]), ["mmsi"], order, "came_from", F.col("from_zone"))
-    stacked = ", ".join(f"'{name}', {value}, {weight}D" for name, (value, weight) in _CONTEXTS.items())
-    in_context = (
-        materialize(legs.drop(SLICE), "legs")
-        .selectExpr("*", f"stack({len(_CONTEXTS)}, {stacked}) AS (context, value, weight)")
-        .where("value IS NOT NULL")
-    )
-    context = ["from_zone", "context", "value"]
-
-    # A context has at most one row per zone, however many legs it has seen.
-    seen = in_context.where(F.col("arrived_at") < cutoff).groupBy(*context, F.expr("to_zone AS option")).count()
-    support = f"count / ({_HALF_TRUST_LEGS} + sum(count) OVER (PARTITION BY {', '.join(context)})) AS support"
-    model = materialize(seen.selectExpr(*context, "option", support), "transitions")
-
-    leg = ["position_id", "mmsi", "from_zone", "to_zone"]
-    choices = (
-        join_lookup(in_context.where(F.col("departed_at") >= cutoff), model, context, "left")
-        .groupBy(*leg, "option")
-        .agg(F.expr("sum(weight * support) AS votes"), F.expr("sum(if(context = 'zone', support, 0)) AS usual"))
-        .groupBy(*leg)
-        .agg(
-            F.expr("min_by(option, (-votes, option)) FILTER (WHERE option IS NOT NULL) AS chosen"),
-            F.expr("min_by(option, (-usual, option)) FILTER (WHERE option IS NOT NULL) AS baseline_zone"),
-        )
-    )
+    sliced = slice_groups(materialize(legs, "legs"), ["mmsi"], _LEG_ORDER)
+    contexts = {name: F.expr(f"concat('{name}:', {value})") for name, value in _CONTEXTS.items()}
+    linked = with_previous(sliced, ["mmsi"], _LEG_ORDER, "came_from", F.col("from_zone"))
+    departures = materialize(linked.drop(SLICE), "departures").withColumns(contexts)
+
+    training = departures.where(F.col("arrived_at") < cutoff)
+    model = Lookup(materialize(_favourites(training), "favourites"), _CONTEXT_KEY)
+    scored = departures.where(F.col("departed_at") >= cutoff)
+    for name in _CONTEXTS:
+        scored = model.join(scored.withColumn("context", F.col(name)), "left")
+        scored = scored.withColumnRenamed("favourite", f"by_{name}")
+
     # From a zone that nobody was seen to leave, any other zone is as good a guess as the next.
-    spare = zones.orderBy("zone_name").limit(2).selectExpr("sort_array(collect_list(zone_name))").scalar()
-    guess = F.coalesce("chosen", F.get(F.array_remove(spare, F.col("from_zone")), 0))
-    scored = materialize(choices.withColumn("predicted_zone", guess), "predictions")
+    two_zones = zones.orderBy("zone_name").limit(2).selectExpr("sort_array(collect_list(zone_name))").scalar()
+    surest = F.greatest(*(f"by_{name}" for name in _CONTEXTS))["zone_name"]
+    guess = F.coalesce(surest, F.get(F.array_remove(two_zones, F.col("from_zone")), 0))
+    scored = scored.withColumn("predicted_zone", guess).withColumnRenamed("to_zone", "actual_zone")
     report = scored.selectExpr(
         "count(*) AS n_legs",
-        "avg(int(predicted_zone <=> to_zone)) AS hit_rate",
-        "avg(int(baseline_zone <=> to_zone)) AS baseline_hit_rate",
+        "avg(int(predicted_zone <=> actual_zone)) AS hit_rate",
+        "avg(int(by_zone.zone_name <=> actual_zone)) AS baseline_hit_rate",
+    )
+    return Estimates(scored.select("position_id", "mmsi", "from_zone", "actual_zone", "predicted_zone"), report)
+
+
+def _favourites(departures: DataFrame) -> DataFrame:
+    """Per zone and context, the commonest destination and its share, which counts for less in a rare context."""
+    favourite = F.struct(
+        (F.max("count") / (F.sum("count") + _HALF_TRUST_LEGS)).alias("share"),
+        F.min_by("to_zone", F.struct(-F.col("count"), "to_zone")).alias("zone_name"),
+    )
+    return (
+        departures.withColumn("context", F.explode(F.array_compact(F.array(*_CONTEXTS))))
+        .groupBy(*_CONTEXT_KEY, "to_zone")
+        .count()
+        .groupBy(*_CONTEXT_KEY)
+        .agg(favourite.alias("favourite"))
     )
-    return Estimates(scored.selectExpr(*leg[:3], "to_zone AS actual_zone", "predicted_zone"), report)

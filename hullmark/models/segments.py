@@ -61,5 +61,5 @@ def classify_ship_segment(details: DataFrame, n_trees: int = 12, max_depth: int
         scored = forest.fit(training).transform(vessels)
     predicted = F.get(segments, F.col("prediction").cast("int")).alias("predicted")
     rows = scored.select("imo", "split", "label", predicted)
-    report = rows.where("split = 'test'").groupBy("label", "predicted").agg(F.expr("count(*) AS n_vessels"))
+    report = rows.where("split = 'test'").groupBy("label", "predicted").agg(F.count("*").alias("n_vessels"))
     return Estimates(rows, report)

@@ -29,14 +29,14 @@ def vessel_size_clusters(details: DataFrame, n_classes: int = 5) -> Estimates:
 
     if total_squares := carriers.selectExpr(f"count(*) * ({variances})").first()[0]:
         clustered = _best_clustering(points, n_classes, total_squares).transform(points)
-        sizes = clustered.groupBy("prediction").agg(F.expr("avg(ln(dwt)) AS size")).collect()
+        sizes = clustered.groupBy("prediction").agg(F.expr("avg(ln(dwt))").alias("size")).collect()
         smallest_first = [row.prediction for row in sorted(sizes, key=lambda row: row.size)]
         size_class = F.array_position(F.lit(smallest_first), F.col("prediction")).cast("int")
         rows = clustered.select(*carriers.columns, size_class.alias("size_class"))
     else:
         rows = carriers.withColumn("size_class", F.lit(1))
-    centre = (F.expr(f"exp(avg(ln({measure}))) AS {measure}") for measure in _MEASURES)
-    return Estimates(rows, rows.groupBy("size_class").agg(F.expr("count(*) AS n_vessels"), *centre))
+    centre = (F.expr(f"exp(avg(ln({measure})))").alias(measure) for measure in _MEASURES)
+    return Estimates(rows, rows.groupBy("size_class").agg(F.count("*").alias("n_vessels"), *centre))
 
 
 def _best_clustering(points: DataFrame, n_classes: int, total_squares: float) -> KMeansModel:

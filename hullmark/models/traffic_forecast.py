@@ -32,7 +32,7 @@ def forecast_zone_traffic(
         positions_in_zones(fixes, zones)
         .unionByName(calendar, allowMissingColumns=True)
         .groupBy("zone_name", "day_no")
-        .agg(F.expr("count(DISTINCT mmsi) AS actual_ships"))
+        .agg(F.count_distinct("mmsi").alias("actual_ships"))
     )
     series = counts.selectExpr(
         "*",

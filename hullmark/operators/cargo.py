@@ -66,8 +66,8 @@ def fleet_capacity_by_grade(details: DataFrame, grades: DataFrame) -> DataFrame:
     """
     fleets = (
         oil_carriers(details)
-        .groupBy(F.expr("coalesce(flag, '') AS flag"))
-        .agg(F.expr("count(*) AS n_vessels"), F.expr("sum(cargo_t) AS cargo_t"))
+        .groupBy(F.expr("coalesce(flag, '')").alias("flag"))
+        .agg(F.count("*").alias("n_vessels"), F.sum("cargo_t").alias("cargo_t"))
         .withColumn("lot", F.expr(f"explode(sequence(0, {_GRADE_LOTS - 1}))"))
     )
     return (

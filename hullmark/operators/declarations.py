@@ -1,26 +1,30 @@
-"""What ships say about themselves in their reports: who they are, where they are bound and how deep they float."""
+"""What ships say about themselves in their reports: where they are bound and how deep they float."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hullmark.functions.clock import nearest_arrival_time, seconds_between
+from hullmark.functions.clock import DAY, HOUR, micros_between, nearest_arrival_time, seconds_between
 from hullmark.functions.text import comparable_name
-from hullmark.primitives.graphs import connected_components
+from hullmark.operators.zones import zones_by_destination
 from hullmark.primitives.merging import latest_row
-from hullmark.primitives.sequences import as_of_join, slice_by_time, with_previous
-from hullmark.primitives.skew import join_lookup, salted_join
-from hullmark.session import materialize
+from hullmark.primitives.sequences import as_of_join, slice_groups, with_previous
+from hullmark.primitives.skew import join_lookup
+from hullmark.primitives.statistics import describe
+from hullmark.session import concurrently, materialize
 from hullmark.sources.positions import TRACK_ORDER, valid_positions
 from hullmark.sources.reports import NAMES_A_SHIP, REPORT_ORDER, timed_reports
 
+# Smaller changes of draught come from ballast and fuel rather than cargo.
+MIN_DRAUGHT_CHANGE_M = 1
+
 
 def positions_with_report(archive: DataFrame, raw_reports: DataFrame) -> DataFrame:
     """Every fix with the IMO, destination and draught in its radio id's latest report by then, however old."""
-    reports = timed_reports(raw_reports, "imo", "dest", "draught_m").distinct()
+    reports = materialize(timed_reports(raw_reports, "imo", "dest", "draught_m"), "reports")
     fixes = valid_positions(archive).select("mmsi", *TRACK_ORDER)
-    matched = as_of_join(fixes, reports, "mmsi", row_order=TRACK_ORDER, event_order=REPORT_ORDER, name="report")
+    matched = as_of_join(fixes, reports, ["mmsi"], row_order=TRACK_ORDER, event_order=REPORT_ORDER, name="report")
     age = seconds_between("report.reported_at", "polled_at").alias("age_s")
     return matched.select("position_id", "mmsi", "polled_at", "report.*", age).drop("reported_at")
 
@@ -31,9 +35,9 @@ def draught_reports(raw_reports: DataFrame) -> DataFrame:
     return timed_reports(raw_reports, *known).withColumns(known).distinct()
 
 
-def draught_changes(reports: DataFrame, min_change_m: float = 1) -> DataFrame:
-    """The ``draught_reports`` in which a ship floats notably deeper or higher than before: loads and discharges."""
-    soundings = slice_by_time(reports.where("imo IS NOT NULL AND draught_m IS NOT NULL"), ["imo"], "reported_at")
+def draught_changes(reports: DataFrame, min_change_m: float = MIN_DRAUGHT_CHANGE_M) -> DataFrame:
+    """Loads and discharges: the materialized ``draught_reports`` in which a ship floats notably deeper or higher."""
+    soundings = slice_groups(reports.where("imo IS NOT NULL AND draught_m IS NOT NULL"), ["imo"], REPORT_ORDER)
     return (
         with_previous(soundings, ["imo"], REPORT_ORDER, "previous", F.struct("reported_at", "draught_m"))
         .where(F.expr("round(abs(draught_m - previous.draught_m), 3)") >= min_change_m)
@@ -53,26 +57,36 @@ def draught_changes(reports: DataFrame, min_change_m: float = 1) -> DataFrame:
 def expected_arrivals(raw_reports: DataFrame, zones: DataFrame) -> DataFrame:
     """Each ship's last declared destination, the zone of that name if there is one, and its ETA as a full time."""
     latest = latest_row(timed_reports(raw_reports, "dest", "etastamp"), ["mmsi"], REPORT_ORDER)
-    bound = latest.withColumn("destination", comparable_name("dest")).where("destination != ''")
-    names = zones.groupBy(comparable_name("zone_name").alias("destination")).agg(F.expr("min(zone_name) AS zone_name"))
-    eta = nearest_arrival_time("etastamp", "reported_at").alias("eta")
-    matched = join_lookup(bound, names, ["destination"], "left")
-    return matched.select("mmsi", "reported_at", "destination", "zone_name", eta)
+    return _declared_arrivals(latest, zones).drop("report_id")
 
 
-def vessel_identity_groups(raw_reports: DataFrame) -> DataFrame:
-    """Each reported pair of IMO and radio id, with the group of all ids that such pairs chain together.
+def eta_accuracy(raw_reports: DataFrame, visits: DataFrame, zones: DataFrame) -> DataFrame:
+    """By how many hours ships missed the arrival times that they declared, per whole ``days_ahead`` of notice.
 
-    Every IMO is represented by its smallest radio id, so the graph has edges only for ships that used several.
+    A report counts if it names a zone and a future time, and the ship was not yet there but later entered. Early
+    arrivals are negative.
     """
-    reports = timed_reports(raw_reports, "imo").where(NAMES_A_SHIP)
-    pairs = materialize(reports.groupBy("imo", "mmsi").agg(F.expr("count(DISTINCT report_id) AS n_reports")), "pairs")
-    linked = salted_join(pairs, pairs.groupBy("imo").agg(F.expr("min(mmsi) AS first_mmsi")), ["imo"])
-    components = connected_components(linked.selectExpr("mmsi AS a", "first_mmsi AS b"))
-    grouped = join_lookup(pairs, components.withColumnRenamed("node", "mmsi"), ["mmsi"], "left").selectExpr(
-        "imo", "mmsi", "n_reports", "coalesce(component, mmsi) AS group_id"
+    declared = _declared_arrivals(timed_reports(raw_reports, "dest", "etastamp"), zones)
+    promises, stays = concurrently(
+        zones.sparkSession,
+        lambda: materialize(declared.where("zone_name IS NOT NULL").drop("destination"), "promises"),
+        lambda: materialize(visits.drop("left_at", "n_fixes"), "visits"),
     )
-    sizes = grouped.groupBy("group_id").agg(
-        F.expr("count(DISTINCT imo) AS n_imos"), F.expr("count(DISTINCT mmsi) AS n_mmsis")
+    order = {"row_order": REPORT_ORDER, "event_order": ("last_seen_at", "first_position_id")}
+    upcoming = promises.where("eta > reported_at")
+    delays = (
+        as_of_join(upcoming, stays, ["mmsi", "zone_name"], **order, name="stay", forward=True)
+        .where("stay.entered_at > reported_at")
+        .withColumn("days_ahead", F.floor(micros_between("reported_at", "eta") / DAY))
+        .withColumn("hours_late", micros_between("eta", "stay.entered_at") / HOUR)
     )
-    return salted_join(grouped, sizes, ["group_id"]).select(*grouped.columns, "n_imos", "n_mmsis")
+    quantiles = {"p10_hours_late": 0.1, "median_hours_late": 0.5, "p90_hours_late": 0.9}
+    spread = describe(delays, ["days_ahead"], "hours_late", quantiles)
+    return spread.select("days_ahead", F.col("n").alias("n_reports"), *quantiles)
+
+
+def _declared_arrivals(reports: DataFrame, zones: DataFrame) -> DataFrame:
+    bound = reports.withColumn("destination", comparable_name("dest")).where("destination != ''")
+    eta = nearest_arrival_time("etastamp", "reported_at").alias("eta")
+    matched = join_lookup(bound, zones_by_destination(zones), ["destination"], "left")
+    return matched.select("mmsi", *REPORT_ORDER, "destination", "zone_name", eta)

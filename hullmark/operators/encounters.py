@@ -45,9 +45,9 @@ def ship_encounters(archive: DataFrame, zones: DataFrame, max_km: float = 0.5) -
         .where(F.col("km") <= max_km)
         .groupBy("mmsi_a", "mmsi_b")
         .agg(
-            F.expr("count(*) AS n_hours"),
-            F.expr("min(hour) AS first_hour"),
-            F.expr("max(hour) AS last_hour"),
-            F.expr("min(km) AS min_km"),
+            F.count("*").alias("n_hours"),
+            F.min("hour").alias("first_hour"),
+            F.max("hour").alias("last_hour"),
+            F.min("km").alias("min_km"),
         )
     )

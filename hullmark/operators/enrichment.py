@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hullmark.functions.columns import evaluated_once
 from hullmark.functions.text import without_unit
 from hullmark.operators.page_store import current_pages, missing_pages, resolve_pages
-from hullmark.primitives.sequences import SLICE, slice_by_time, with_previous, with_running_totals
+from hullmark.primitives.sequences import slice_groups, with_previous, with_running_totals
 from hullmark.primitives.skew import join_lookup
 from hullmark.session import materialize
 from hullmark.sources.pages import extract_params, scan_pages, tidy_param
@@ -48,7 +48,7 @@ def detail_requests(vessels: DataFrame, base_url: str) -> DataFrame:
 
 def detail_backlog(requests: DataFrame, pages: DataFrame) -> DataFrame:
     """The requested detail pages that are missing or broken, each once, with the rows that wait for it."""
-    wanted = requests.groupBy("url").agg(F.expr("count(*) AS n_rows"), F.expr("min(row_seq) AS first_row_seq"))
+    wanted = requests.groupBy("url").agg(F.count("*").alias("n_rows"), F.min("row_seq").alias("first_row_seq"))
     broken = scan_pages(resolve_pages(requests, pages), "detail").where("reason IS NOT NULL")
     return missing_pages(wanted, pages, broken).select("url", "reason", "n_rows", "first_row_seq")
 
@@ -136,10 +136,9 @@ def attribute_history(pages: DataFrame, labels: Sequence[str] = TRACKED_LABELS)
     pairs = pivot_params(pages, labels).selectExpr("url", *order, "explode(attrs) AS (label, value_text)")
     observations = materialize(pairs.where("value_text != ''"), "observations")
     changes = (
-        slice_by_time(observations, series, "fetched_at")
+        slice_groups(observations, series, order)
         .transform(with_previous, series, order, "before", F.col("value_text"))
         .withColumn("change", F.expr("int(NOT value_text <=> before)"))
-        .fillna(0, [SLICE])
     )
     numbered = with_running_totals(changes, series, order, "change")
     # The observation that opens a version is also counted, as its end, towards the version before.
@@ -148,10 +147,10 @@ def attribute_history(pages: DataFrame, labels: Sequence[str] = TRACKED_LABELS)
         numbered.withColumn("version", F.expr(roles))
         .groupBy(*series, "version")
         .agg(
-            F.expr("min(value_text) FILTER (WHERE version = change_so_far) AS value_text"),
-            F.expr("min(fetched_at) AS valid_from"),
-            F.expr("min(fetched_at) FILTER (WHERE version < change_so_far) AS valid_to"),
-            F.expr("count_if(version = change_so_far) AS n_copies"),
+            F.expr("min(value_text) FILTER (WHERE version = change_so_far)").alias("value_text"),
+            F.min("fetched_at").alias("valid_from"),
+            F.expr("min(fetched_at) FILTER (WHERE version < change_so_far)").alias("valid_to"),
+            F.expr("count_if(version = change_so_far)").alias("n_copies"),
         )
     )
 
@@ -164,12 +163,12 @@ def label_census(pages: DataFrame) -> DataFrame:
         extract_params(scanned, ["page_id", "fetched_at"])
         .groupBy("section", "label")
         .agg(
-            F.expr("count(*) AS n_pairs"),
-            F.expr("count(DISTINCT page_id) AS n_pages"),
-            F.expr("count_if(value_text = '') AS n_empty"),
-            F.expr("count(DISTINCT nullif(value_text, '')) AS n_values"),
-            F.expr("min(fetched_at) AS first_seen"),
-            F.expr("max(fetched_at) AS last_seen"),
+            F.count("*").alias("n_pairs"),
+            F.count_distinct("page_id").alias("n_pages"),
+            F.expr("count_if(value_text = '')").alias("n_empty"),
+            F.expr("count(DISTINCT nullif(value_text, ''))").alias("n_values"),
+            F.min("fetched_at").alias("first_seen"),
+            F.max("fetched_at").alias("last_seen"),
         )
         .withColumn("page_share", F.col("n_pages") / n_usable_pages)
     )

@@ -57,12 +57,12 @@ def gt_class_summary(registry: DataFrame, threshold: int) -> DataFrame:
     """The size of each tonnage class of the oil and LNG fleets."""
     return (
         gt_class(split_oil_lng(strip_columns(registry, ["imo"])), threshold)
-        .groupBy("segment", F.expr("coalesce(gt_class, 'unknown') AS gt_class"))
+        .groupBy("segment", F.expr("coalesce(gt_class, 'unknown')").alias("gt_class"))
         .agg(
-            F.expr("count(*) AS n_rows"),
-            F.expr("count(DISTINCT imo) AS n_vessels"),
-            F.expr(f"try_cast(coalesce(sum({_WIDE_GT}), 0) AS bigint) AS total_gt"),
-            F.expr("avg(length_m) AS mean_length_m"),
+            F.count("*").alias("n_rows"),
+            F.count_distinct("imo").alias("n_vessels"),
+            F.expr(f"try_cast(coalesce(sum({_WIDE_GT}), 0) AS bigint)").alias("total_gt"),
+            F.avg("length_m").alias("mean_length_m"),
         )
     )
 
@@ -92,10 +92,10 @@ def owner_flag_tonnage(details: DataFrame) -> DataFrame:
         .fillna("", ["owner_country", "flag"])
         .cube("owner_country", "flag")
         .agg(
-            F.expr("elt(int(grouping_id()) + 1, 'pair', 'owner', 'flag', 'total') AS level"),
-            F.expr("count(*) AS n_vessels"),
-            F.expr("coalesce(sum(gt), 0) AS total_gt"),
-            F.expr("count_if(is_foreign) AS n_foreign"),
+            F.expr("elt(int(grouping_id()) + 1, 'pair', 'owner', 'flag', 'total')").alias("level"),
+            F.count("*").alias("n_vessels"),
+            F.expr("coalesce(sum(gt), 0)").alias("total_gt"),
+            F.count_if("is_foreign").alias("n_foreign"),
         )
         .fillna("(all)", ["owner_country", "flag"])
         .select("level", "owner_country", "flag", "n_vessels", "total_gt", "n_foreign")
@@ -108,8 +108,8 @@ def fleet_deliveries(details: DataFrame) -> DataFrame:
     vessels = vessel_particulars(dated, ["ship_type", "year_built", "dwt"]).where("year_built IS NOT NULL")
     return (
         split_oil_lng(vessels)
-        .groupBy("segment", F.expr("int(year_built) AS year_built"))
-        .agg(F.expr("count(*) AS n_vessels"), F.expr("coalesce(sum(dwt), 0) AS dwt"))
+        .groupBy("segment", F.expr("int(year_built)").alias("year_built"))
+        .agg(F.count("*").alias("n_vessels"), F.expr("coalesce(sum(dwt), 0)").alias("dwt"))
         .withColumn("cumulative_dwt", F.expr("sum(dwt) OVER (PARTITION BY segment ORDER BY year_built)"))
         .withColumn("cumulative_share", F.expr("try_divide(cumulative_dwt, sum(dwt) OVER (PARTITION BY segment))"))
     )

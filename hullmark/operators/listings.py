@@ -26,7 +26,7 @@ PAGES_PER_SLICE = 2048
 
 def sorted_type_catalog(types: DataFrame) -> DataFrame:
     """The options of one search form by code, numbered in ``sort_pos``. Of repeated codes the later wins."""
-    names = types.groupBy("page_id", "type_code").agg(F.expr("max_by(type_name, pos) AS type_name"))
+    names = types.groupBy("page_id", "type_code").agg(F.max_by("type_name", "pos").alias("type_name"))
     return names.selectExpr(
         "type_code", "type_name", "row_number() OVER (PARTITION BY page_id ORDER BY type_code) AS sort_pos"
     )
@@ -75,7 +75,7 @@ def pagination_states(paged: DataFrame, page_start: int = 1, page_max: int | Non
         paged.where(f"reason IS NULL AND page_no >= {page_start:d}")
         .where(f"page_last IS NULL OR page_no >= page_last OR {has_reached_max}")
         .groupBy("type_code")
-        .agg(F.expr("min(page_no) AS stop_no"))
+        .agg(F.min("page_no").alias("stop_no"))
     )
     state = f"""CASE WHEN reason IS NOT NULL THEN 'broken'
                      WHEN page_no < {page_start:d} THEN 'before_start'
@@ -127,7 +127,7 @@ def listing_backlog(
 ) -> DataFrame:
     """The pages of the requested types that are missing or broken, up to the largest total that any page states."""
     totals = paged.select("type_code", "page_last").union(seeds.selectExpr("type_code", "NULL"))
-    types = totals.groupBy("type_code").agg(F.expr("max(page_last) AS page_last"))
+    types = totals.groupBy("type_code").agg(F.max("page_last").alias("page_last"))
     wanted = listing_requests(types, base_url, page_start, page_max)
     return missing_pages(wanted, paged, paged.where("reason IS NOT NULL"), PAGE_KEY)
 
@@ -140,14 +140,14 @@ def listing_changes(pages: DataFrame, since: datetime) -> DataFrame:
     old_id = F.max(F.when(F.col("fetched_at") < since, F.col("page_id"))).alias("old_id")
     roles = (
         pages.groupBy("url")
-        .agg(old_id, F.expr("max(page_id) AS new_id"))
+        .agg(old_id, F.max("page_id").alias("new_id"))
         .withColumn("page_id", F.expr("explode(array_distinct(array(old_id, new_id)))"))
         .selectExpr("page_id", "page_id <=> old_id AS is_old", "page_id = new_id AS is_new")
     )
     rows = extract_listing_rows(pages.select("page_id", "html").join(roles, "page_id"), roles.columns)
     compared = ("ship_name", "country", "gt")
     sides = [
-        F.expr(f"max_by(struct({', '.join(compared)}), if(is_{side}, struct(page_id, pos), NULL)) AS {side}")
+        F.expr(f"max_by(struct({', '.join(compared)}), if(is_{side}, struct(page_id, pos), NULL))").alias(side)
         for side in ("old", "new")
     ]
     differs = " OR ".join(f"old.{col} != new.{col}" for col in compared)

@@ -42,7 +42,7 @@ def match_missing_imo(raw: DataFrame) -> DataFrame:
     matches = (
         join_lookup(known.distinct(), similar, [*_BLOCK, "known_name"])
         .groupBy(*_BLOCK, "name")
-        .agg(F.expr("min(struct(edits, imo)) AS best"), F.expr("count(DISTINCT imo) AS n_candidates"))
+        .agg(F.min(F.struct("edits", "imo")).alias("best"), F.count_distinct("imo").alias("n_candidates"))
     )
     return salted_join(orphans, matches, [*_BLOCK, "name"], "left").selectExpr(
         "row_seq", "best.imo AS matched_imo", "best.edits", "coalesce(n_candidates, 0) AS n_candidates"

@@ -1,6 +1,7 @@
 """Tie positions to oil carriers, to see where capacity is, where oil is moved and where it is stored afloat.
 
-``reports`` are ``draught_reports``; materialize them for the functions that read them more than once.
+``reports`` are ``draught_reports`` and ``directory`` is a ``tanker_directory``. Materialize both for the functions
+that read them more than once.
 """
 
 from __future__ import annotations
@@ -8,14 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hullmark.functions.clock import DAY, micros_between, utc_day, utc_monday
+from hullmark.functions.clock import utc_day
 from hullmark.operators.cargo import oil_carriers
-from hullmark.operators.declarations import draught_changes
+from hullmark.operators.declarations import MIN_DRAUGHT_CHANGE_M, draught_changes
+from hullmark.operators.tracks import hops
 from hullmark.operators.zones import ZoneGrid, berths, positions_in_zones
 from hullmark.primitives.merging import latest_row
-from hullmark.primitives.sequences import as_of_join, slice_by_time, with_previous
-from hullmark.primitives.skew import salted_join
-from hullmark.session import materialize
+from hullmark.primitives.sequences import as_of_join
+from hullmark.primitives.skew import join_lookup, salted_join
+from hullmark.session import concurrently, materialize
 from hullmark.sources.positions import DEFAULT_MMSI, TRACK_ORDER, valid_positions
 from hullmark.sources.reports import REPORT_ORDER
 
@@ -31,87 +33,53 @@ def tanker_directory(reports: DataFrame, details: DataFrame) -> DataFrame:
     )
 
 
+def tanker_positions(positions: DataFrame, directory: DataFrame) -> DataFrame:
+    """The positions of oil carriers, materialized, so that later steps neither read nor sort those of other ships."""
+    return materialize(join_lookup(positions, directory.select("mmsi"), ["mmsi"], "left_semi"), "tanker-positions")
+
+
+def with_draught(rows: DataFrame, reports: DataFrame, time: str, name: str, forward: bool = False) -> DataFrame:
+    """Add as ``name`` the draught that each row's radio id last reported by ``time``, or first from then on."""
+    soundings = reports.where("draught_m IS NOT NULL").select("mmsi", *REPORT_ORDER, "draught_m")
+    order = {"row_order": (time, "position_id"), "event_order": REPORT_ORDER}
+    matched = as_of_join(materialize(rows, "to-sound"), soundings, ["mmsi"], **order, name=name, forward=forward)
+    return matched.withColumn(name, F.col(name)["draught_m"])
+
+
 def tanker_capacity_in_zones(archive: DataFrame, zones: DataFrame, directory: DataFrame) -> DataFrame:
     """The tankers seen in each zone each day and their capacity, each counted once whatever its radio ids."""
     presence = (
         positions_in_zones(valid_positions(archive), zones)
         .groupBy("mmsi", "zone_name", "day")
-        .agg(F.expr("bool_or(is_stopped) AS is_stopped"))
+        .agg(F.bool_or("is_stopped").alias("is_stopped"))
     )
     return (
         presence.join(directory, "mmsi")
         .groupBy("zone_name", "day", "imo", "dwt", "barrels")
-        .agg(F.expr("bool_or(is_stopped) AS is_stopped"))
+        .agg(F.bool_or("is_stopped").alias("is_stopped"))
         .groupBy("zone_name", "day")
         .agg(
-            F.expr("count(*) AS n_tankers"),
-            F.expr("count_if(is_stopped) AS n_stopped"),
-            F.expr("sum(dwt) AS dwt"),
-            F.expr("sum(barrels) AS barrels"),
+            F.count("*").alias("n_tankers"),
+            F.count_if("is_stopped").alias("n_stopped"),
+            F.sum("dwt").alias("dwt"),
+            F.sum("barrels").alias("barrels"),
         )
     )
 
 
 def cargo_operations(reports: DataFrame, directory: DataFrame, archive: DataFrame, zones: DataFrame) -> DataFrame:
     """Tankers' loads and discharges, each in the zone where the ship last lay still between its two reports."""
-    changes = salted_join(draught_changes(reports), directory.select("mmsi", "imo", "barrels"), ["mmsi", "imo"])
-    changes = materialize(changes.drop("before_m", "after_m"), "changes")
-    placed = as_of_join(
-        changes, berths(archive, zones), "mmsi", row_order=REPORT_ORDER, event_order=TRACK_ORDER, name="berth"
-    )
-    zone = F.expr(f"if(berth.polled_at >= previous_at, berth.zone_name, '{UNKNOWN_ZONE}')")
-    return placed.withColumn("zone_name", zone).drop("berth")
-
-
-def zone_oil_flows(operations: DataFrame) -> DataFrame:
-    """Barrels loaded and discharged per zone and week, taking each of the ``cargo_operations`` as a full cargo."""
-    return operations.groupBy("zone_name", utc_monday("reported_at").alias("week_start")).agg(
-        F.expr("count_if(direction = 'load') AS n_loads"),
-        F.expr("count_if(direction = 'discharge') AS n_discharges"),
-        F.expr("sum(if(direction = 'load', barrels, 0)) AS loaded_barrels"),
-        F.expr("sum(if(direction = 'discharge', barrels, 0)) AS discharged_barrels"),
-    )
 
+    def tanker_changes() -> DataFrame:
+        capacities = directory.select("mmsi", "imo", "barrels")
+        return materialize(join_lookup(draught_changes(reports), capacities, ["mmsi", "imo"]), "changes")
 
-def oil_trade_routes(operations: DataFrame) -> DataFrame:
-    """Cargoes by where they were loaded and discharged: each discharge that directly follows the ship's load."""
-    sliced = slice_by_time(materialize(operations, "operations"), ["imo"], "reported_at")
-    return (
-        with_previous(sliced, ["imo"], REPORT_ORDER, "before", F.struct("direction", "zone_name", "reported_at"))
-        .where("before.direction = 'load' AND direction = 'discharge'")
-        .groupBy(F.expr("before.zone_name AS load_zone"), F.expr("zone_name AS discharge_zone"))
-        .agg(
-            F.expr("count(*) AS n_cargoes"),
-            F.expr("count(DISTINCT imo) AS n_tankers"),
-            F.expr("sum(barrels) AS barrels"),
-            F.avg(micros_between("before.reported_at", "reported_at") / DAY).alias("mean_days_laden"),
-        )
-    )
-
-
-def oil_on_water(reports: DataFrame, details: DataFrame, laden_share: float = 0.75, valid_days: int = 7) -> DataFrame:
-    """Per day, the oil carriers of known draught, how many of them ended it laden, and the barrels that those hold.
-
-    A ship is laden from ``laden_share`` of its design draught. A report stands until the next one, but for no more
-    than ``valid_days``, and not beyond the last day of the data.
-    """
-    soundings = reports.where("imo IS NOT NULL AND draught_m IS NOT NULL").withColumn("day", utc_day("reported_at"))
-    daily = latest_row(soundings, ["imo", "day"], REPORT_ORDER)
-    carriers = oil_carriers(details).selectExpr("imo", "draught_m AS design_m", "barrels").dropna()
-    next_day = "lead(day) OVER (PARTITION BY imo ORDER BY day)"
-    return (
-        daily.join(carriers, "imo")
-        .withColumn("final_day", soundings.selectExpr("max(day)").scalar())
-        .withColumn("n_days", F.expr(f"least(datediff({next_day}, day), datediff(final_day, day) + 1, {valid_days:d})"))
-        .selectExpr("*", f"draught_m >= {float(laden_share)}D * design_m AS is_laden")
-        .withColumn("days_later", F.expr("explode(sequence(0, n_days - 1))"))
-        .groupBy(F.expr("date_add(day, days_later) AS day"))
-        .agg(
-            F.expr("count(*) AS n_tankers"),
-            F.expr("count_if(is_laden) AS n_laden"),
-            F.expr("sum(if(is_laden, barrels, 0)) AS barrels"),
-        )
+    changes, stops = concurrently(
+        archive.sparkSession, tanker_changes, lambda: tanker_positions(berths(archive, zones), directory)
     )
+    placed = as_of_join(changes, stops, ["mmsi"], row_order=REPORT_ORDER, event_order=TRACK_ORDER, name="berth")
+    zone = F.expr(f"if(berth.polled_at >= previous_at, berth.zone_name, '{UNKNOWN_ZONE}')")
+    return placed.withColumn("zone_name", zone).drop("berth")
 
 
 def idle_days(archive: DataFrame, zones: DataFrame) -> DataFrame:
@@ -120,7 +88,7 @@ def idle_days(archive: DataFrame, zones: DataFrame) -> DataFrame:
         ZoneGrid(zones)
         .tag(valid_positions(archive))
         .groupBy("mmsi", "day")
-        .agg(F.expr("bool_and(is_stopped) AND max(size(zones)) = 0 AS is_idle"))
+        .agg(F.expr("bool_and(is_stopped) AND max(size(zones)) = 0").alias("is_idle"))
         .where("is_idle")
         .drop("is_idle")
     )
@@ -131,19 +99,47 @@ def floating_storage(idle: DataFrame, reports: DataFrame, directory: DataFrame,
 
     All tables are reduced to one row per ship and day before they meet, so the calendar bounds every group.
     """
-    draughts = reports.groupBy("mmsi", utc_day("reported_at").alias("day")).agg(F.expr("max(draught_m) AS draught_m"))
+    draughts = reports.groupBy("mmsi", utc_day("reported_at").alias("day")).agg(F.max("draught_m").alias("draught_m"))
     runs = (
         idle.join(draughts, ["mmsi", "day"], "left")
         .withColumn("run", F.expr("date_sub(day, row_number() OVER (PARTITION BY mmsi ORDER BY day))"))
         .groupBy("mmsi", "run")
         .agg(
-            F.expr("min(day) AS first_day"),
-            F.expr("max(day) AS last_day"),
-            F.expr("int(count(*)) AS n_days"),
-            F.expr("max(draught_m) AS deepest_m"),
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+            F.expr("int(count(*))").alias("n_days"),
+            F.max("draught_m").alias("deepest_m"),
         )
         .where(F.col("n_days") >= min_days)
     )
     return runs.join(directory, "mmsi").selectExpr(
         "mmsi", "first_day", "last_day", "n_days", "imo", "barrels", "deepest_m / design_draught_m AS draught_ratio"
     )
+
+
+def dark_periods(archive: DataFrame, reports: DataFrame, directory: DataFrame, min_hours: float = 24) -> DataFrame:
+    """Each silence of a tanker longer than ``min_hours``, with how far it moved and how deep it floated around it.
+
+    ``cargo_change`` is ``load`` or ``discharge`` if the two draughts differ notably: oil was moved unseen.
+    """
+    silences = (
+        hops(tanker_positions(archive, directory))
+        .where(F.col("hop_hours") > min_hours)
+        .selectExpr(
+            "mmsi",
+            "position_id",
+            "previous.polled_at AS went_dark_at",
+            "polled_at AS reappeared_at",
+            "hop_hours AS hours",
+            "hop_km AS distance_km",
+        )
+    )
+    deeper_m = F.round(F.col("after_m") - F.col("before_m"), 3)
+    change = F.when(deeper_m >= MIN_DRAUGHT_CHANGE_M, "load").when(deeper_m <= -MIN_DRAUGHT_CHANGE_M, "discharge")
+    return (
+        silences.join(directory.select("mmsi", "imo", "barrels"), "mmsi")
+        .transform(with_draught, reports, "went_dark_at", "before_m")
+        .transform(with_draught, reports, "reappeared_at", "after_m", forward=True)
+        .withColumn("cargo_change", change)
+        .drop("position_id")
+    )

@@ -24,7 +24,7 @@ def current_pages(pages: DataFrame, keys: Sequence[str] = ("url",)) -> DataFrame
 
 def current_page_ids(pages: DataFrame) -> DataFrame:
     """``url`` and ``page_id`` of each current copy, found without reading any HTML."""
-    return pages.groupBy("url").agg(F.expr("max(page_id) AS page_id"))
+    return pages.groupBy("url").agg(F.max("page_id").alias("page_id"))
 
 
 def resolve_pages(requests: DataFrame, pages: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def missing_pages(
     ``quarantined`` holds the pages whose current copy is unusable.
     """
     copies = pages.selectExpr(*keys, "false AS is_broken").union(quarantined.selectExpr(*keys, "true"))
-    stored = copies.groupBy(*keys).agg(F.expr("bool_or(is_broken) AS is_broken"))
+    stored = copies.groupBy(*keys).agg(F.bool_or("is_broken").alias("is_broken"))
     return (
         requests.join(stored, list(keys), "left")
         .where("is_broken IS NOT FALSE")
@@ -56,4 +56,4 @@ def missing_pages(
 def copy_counts(pages: DataFrame) -> DataFrame:
     """Per URL, ``n_copies`` stored and ``n_versions`` of differing HTML. Only digests are shuffled."""
     digests = pages.selectExpr("url", "sha2(html, 256) AS digest")
-    return digests.groupBy("url").agg(F.expr("count(*) AS n_copies"), F.expr("count(DISTINCT digest) AS n_versions"))
+    return digests.groupBy("url").agg(F.count("*").alias("n_copies"), F.count_distinct("digest").alias("n_versions"))

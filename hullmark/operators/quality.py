@@ -40,7 +40,7 @@ def details_quality_report(raw: DataFrame) -> DataFrame:
     per_ship = (
         evaluated_once(classes, list(readings))
         .groupBy("imo")
-        .agg(*(F.expr(f"count_if({col} = {index}) AS {counter}") for col, index, counter in counters))
+        .agg(*(F.expr(f"count_if({col} = {index})").alias(counter) for col, index, counter in counters))
     )
 
     def report_row(col: str) -> str:
@@ -86,7 +86,7 @@ def converged_width_trim(registry: DataFrame, k: float = OUTLIER_DEVIATIONS) ->
     """
     sized = registry.where("width_m IS NOT NULL").fillna("", ["ship_type"])
     rows = strip_columns(sized, ["ship_type"]).select("row_seq", "ship_type", "width_m")
-    remaining = rows.groupBy("ship_type", "width_m").agg(F.expr("count(*) AS n"))
+    remaining = rows.groupBy("ship_type", "width_m").agg(F.count("*").alias("n"))
     dropped = []
     for pass_no in count(1):
         judged = materialize(_judge_widths(remaining, k), "widths")

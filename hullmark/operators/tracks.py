@@ -12,7 +12,7 @@ from hullmark.functions.clock import DAY, HOUR, SECOND, micros_between, seconds_
 from hullmark.functions.columns import evaluated_once
 from hullmark.functions.geo import great_circle_km
 from hullmark.primitives import polyline
-from hullmark.primitives.sequences import SLICE, is_first_copy, merge_heavy_copies, slice_by_time, with_previous
+from hullmark.primitives.sequences import SLICE, is_first_copy, slice_groups, slice_keys, slice_window, with_previous
 from hullmark.sources.positions import TRACK_ORDER, UNITS_PER_DEGREE, valid_positions
 
 MAX_SPEED_KMH = 92.6  # 50 knots
@@ -26,14 +26,14 @@ IS_JUMP = f"hop_km > {MIN_JUMP_KM} AND hop_km > {MAX_SPEED_KMH}D * hop_hours"
 def sliced_fixes(archive: DataFrame, *cols: str, track: Sequence[str] = ("mmsi",)) -> DataFrame:
     """The archive's fixes with the given further columns, ready for sliced windows, which drop the last copies."""
     fixes = valid_positions(archive).select("mmsi", *TRACK_ORDER, *cols)
-    return merge_heavy_copies(slice_by_time(fixes, track, "polled_at"))
+    return slice_groups(fixes, track, TRACK_ORDER)
 
 
-def hops(archive: DataFrame, *cols: str) -> DataFrame:
-    """Each fix with the ship's ``previous`` one and the ``hop_km`` and ``hop_hours`` since; null for its first."""
-    fixes = sliced_fixes(archive, "lat", "lon", *cols)
+def hops(archive: DataFrame, *cols: str, track: Sequence[str] = ("mmsi",)) -> DataFrame:
+    """Each fix with its track's ``previous`` one and the ``hop_km`` and ``hop_hours`` since; null for the first."""
+    fixes = sliced_fixes(archive, "lat", "lon", *cols, track=track)
     return (
-        with_previous(fixes, ["mmsi"], TRACK_ORDER, "previous", F.struct(*TRACK_ORDER, "lat", "lon"))
+        with_previous(fixes, track, TRACK_ORDER, "previous", F.struct(*TRACK_ORDER, "lat", "lon"))
         .drop(SLICE)
         .withColumn("hop_km", great_circle_km("previous.lat", "previous.lon", "lat", "lon"))
         .withColumn("hop_hours", micros_between("previous.polled_at", "polled_at") / HOUR)
@@ -43,14 +43,15 @@ def hops(archive: DataFrame, *cols: str) -> DataFrame:
 
 def daily_distance(archive: DataFrame) -> DataFrame:
     """Distance and time sailed per ship and day, without impossible hops. A hop counts on the day it ends."""
+    is_sailed = F.expr(IS_SAILED)
     return (
         hops(archive, "day")
         .groupBy("mmsi", "day")
         .agg(
-            F.expr("count(*) AS n_fixes"),
-            F.expr(f"count_if({IS_SAILED}) AS n_hops"),
-            F.expr(f"sum(if({IS_SAILED}, hop_km, 0)) AS distance_km"),
-            F.expr(f"sum(if({IS_SAILED}, hop_hours, 0)) AS hours"),
+            F.count("*").alias("n_fixes"),
+            F.count_if(is_sailed).alias("n_hops"),
+            F.sum(F.when(is_sailed, F.col("hop_km")).otherwise(0)).alias("distance_km"),
+            F.sum(F.when(is_sailed, F.col("hop_hours")).otherwise(0)).alias("hours"),
         )
     )
 
@@ -69,39 +70,48 @@ def position_jumps(archive: DataFrame) -> DataFrame:
 def noon_positions(archive: DataFrame, max_gap_hours: int = 48) -> DataFrame:
     """Each ship's position at 12:00 UTC, interpolated between the fixes around it if these are close in time.
 
-    Only the first and last fix between two noons can matter, so tracks shrink to those before anything is ordered.
+    Longitudes are joined the short way round, which may lead across 180°.
     """
     half_turn = 180 * UNITS_PER_DEGREE
-    fix = "struct(unix_micros(polled_at) AS time, position_id, lat, lon_raw)"
-    coming_noon = f"unix_date(day) + int(pmod(unix_micros(polled_at), {DAY}) > {DAY // 2}) AS noon_no"
-    following = "OVER (PARTITION BY mmsi ORDER BY noon_no)"
-    lon_step = "b.lon_raw - a.lon_raw"
+    gap = F.col("after.time") - F.col("before.time")
+    progress = F.coalesce(F.try_divide(F.col("noon") - F.col("before.time"), gap), F.lit(0))
+    eastward = F.col("after.lon_raw") - F.col("before.lon_raw")
+    short_way = F.when(F.abs(eastward) > half_turn, eastward - F.signum(eastward) * 2 * half_turn).otherwise(eastward)
     return (
-        valid_positions(archive)
-        .groupBy("mmsi", F.expr(coming_noon))
-        .agg(F.expr(f"min({fix}) AS opening"), F.expr(f"max({fix}) AS a"))
-        .selectExpr("*", f"lead(opening) {following} AS b", f"lead(noon_no) {following} AS b_noon_no")
-        .withColumn("is_bridged", F.expr(f"b.time - a.time <= {max_gap_hours * HOUR}"))
-        .withColumn("day_no", F.expr("explode(sequence(noon_no, if(is_bridged, b_noon_no - 1, noon_no)))"))
-        .withColumn("since_a", F.expr(f"day_no * {DAY} + {DAY // 2} - a.time"))
-        .where("since_a = 0 OR is_bridged")
-        .withColumn("b", F.expr("if(since_a = 0, a, b)"))
-        .selectExpr(
-            "*",
-            "coalesce(try_divide(since_a, b.time - a.time), 0) AS progress",
-            f"{lon_step} - if(abs({lon_step}) > {half_turn}, signum({lon_step}) * {2 * half_turn}, 0) AS lon_step",
-        )
-        .withColumn("lon", F.expr(f"(a.lon_raw + progress * lon_step) / {UNITS_PER_DEGREE}"))
+        _fixes_around_noon(archive, max_gap_hours * HOUR)
+        .withColumn("lat", F.col("before.lat") + progress * (F.col("after.lat") - F.col("before.lat")))
+        .withColumn("lon", (F.col("before.lon_raw") + progress * short_way) / UNITS_PER_DEGREE)
         .selectExpr(
             "mmsi",
             "date_from_unix_date(day_no) AS day",
-            "a.lat + progress * (b.lat - a.lat) AS lat",
+            "lat",
             "CASE WHEN lon >= 180 THEN lon - 360 WHEN lon < -180 THEN lon + 360 ELSE lon END AS lon",
-            f"(b.time - a.time) div {SECOND} AS gap_s",
+            f"(after.time - before.time) div {SECOND} AS gap_s",
         )
     )
 
 
+def _fixes_around_noon(archive: DataFrame, max_gap: int) -> DataFrame:
+    """Per ship and ``noon``, the fixes ``before`` and ``after`` it. A fix exactly at noon serves as both.
+
+    Only the first and last fix between two noons can matter, so tracks shrink to those before anything is ordered.
+    """
+    fix = F.struct(F.unix_micros("polled_at").alias("time"), "position_id", "lat", "lon_raw")
+    is_afternoon = F.pmod(F.unix_micros("polled_at"), DAY) > DAY // 2
+    by_noon = Window.partitionBy("mmsi").orderBy("coming_noon")
+    return (
+        valid_positions(archive)
+        .groupBy("mmsi", (F.unix_date("day") + is_afternoon.cast("int")).alias("coming_noon"))
+        .agg(F.min(fix).alias("opening"), F.max(fix).alias("before"))
+        .withColumns({"after": F.lead("opening").over(by_noon), "next_noon": F.lead("coming_noon").over(by_noon)})
+        .withColumn("is_bridged", F.col("after.time") - F.col("before.time") <= max_gap)
+        .withColumn("day_no", F.expr("explode(sequence(coming_noon, if(is_bridged, next_noon - 1, coming_noon)))"))
+        .withColumn("noon", F.col("day_no") * DAY + DAY // 2)
+        .where("before.time = noon OR is_bridged")
+        .withColumn("after", F.expr("if(before.time = noon, before, after)"))
+    )
+
+
 def simplify_tracks(archive: DataFrame, tolerance: float = 0.02) -> DataFrame:
     """Thin each ship's daily track so that no omitted fix is more than ``tolerance`` degrees off the kept line.
 
@@ -110,12 +120,12 @@ def simplify_tracks(archive: DataFrame, tolerance: float = 0.02) -> DataFrame:
     """
     track = ["mmsi", "day"]
     fixes = sliced_fixes(archive, "lat", "lon", "day", track=track)
-    fix_no = F.dense_rank().over(Window.partitionBy(*track, SLICE).orderBy(*TRACK_ORDER))
-    starts_piece = (fix_no - 1) % MAX_PIECE_FIXES == 0
+    window = slice_window(fixes, track, TRACK_ORDER)
+    starts_piece = (F.dense_rank().over(window) - 1) % MAX_PIECE_FIXES == 0
     ordered = (
-        fixes.withColumns({"starts_piece": starts_piece, "is_first_copy": is_first_copy(track, TRACK_ORDER)})
+        fixes.withColumns({"starts_piece": starts_piece, "is_first_copy": is_first_copy(window, TRACK_ORDER)})
         .where("is_first_copy")
-        .sortWithinPartitions(*track, SLICE, *TRACK_ORDER)
+        .sortWithinPartitions(*slice_keys(fixes, track), *TRACK_ORDER)
         .select("position_id", "mmsi", "polled_at", "lat", "lon", "starts_piece")
     )
     return ordered.mapInArrow(partial(polyline.thin_pieces, tolerance=tolerance), ordered.schema).drop("starts_piece")

@@ -36,7 +36,7 @@ def zone_daily_traffic(archive: DataFrame, zones: DataFrame) -> DataFrame:
     return (
         counts.union(calendar)
         .groupBy("zone_name", "day")
-        .agg(*(F.expr(f"sum({count}) AS {count}") for count in ("n_fixes", "n_ships", "n_new_ships")))
+        .agg(*(F.sum(count).alias(count) for count in ("n_fixes", "n_ships", "n_new_ships")))
         .withColumn("avg_ships_7d", F.expr("avg(n_ships) OVER (PARTITION BY zone_name ORDER BY day ROWS 6 PRECEDING)"))
     )
 
@@ -46,7 +46,7 @@ def daily_ship_sketches(archive: DataFrame, zones: DataFrame) -> DataFrame:
     return (
         fixes_in_zones(archive, zones, "day")
         .groupBy("zone_name", "day")
-        .agg(F.expr("count(*) AS n_fixes"), F.expr(f"hll_sketch_agg(mmsi, {SKETCH_BITS}) AS sketch"))
+        .agg(F.count("*").alias("n_fixes"), F.expr(f"hll_sketch_agg(mmsi, {SKETCH_BITS})").alias("sketch"))
     )
 
 
@@ -54,11 +54,11 @@ def estimate_zone_ships(sketches: DataFrame) -> DataFrame:
     """Distinct ships per zone for each day and its trailing week, from the daily sketches alone."""
     return (
         sketches.withColumn("days_ago", F.expr("explode(sequence(0, 6))"))
-        .groupBy("zone_name", F.expr("date_add(day, days_ago) AS day"))
+        .groupBy("zone_name", F.expr("date_add(day, days_ago)").alias("day"))
         .agg(
-            F.expr("max(n_fixes) FILTER (WHERE days_ago = 0) AS n_fixes"),
-            F.expr("max(hll_sketch_estimate(sketch)) FILTER (WHERE days_ago = 0) AS ships_day"),
-            F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS ships_7d"),
+            F.expr("max(n_fixes) FILTER (WHERE days_ago = 0)").alias("n_fixes"),
+            F.expr("max(hll_sketch_estimate(sketch)) FILTER (WHERE days_ago = 0)").alias("ships_day"),
+            F.expr("hll_sketch_estimate(hll_union_agg(sketch))").alias("ships_7d"),
         )
         .where("n_fixes IS NOT NULL")
     )
@@ -72,12 +72,12 @@ def frequent_transmitters(archive: DataFrame, min_percent: int = 2) -> DataFrame
     counts = (
         archive.where("mmsi IS NOT NULL")
         .groupBy(utc_day("polled_at").alias("day"), "mmsi")
-        .agg(F.expr("count(*) AS est_rows"))
+        .agg(F.count("*").alias("est_rows"))
     )
     place = F.expr("row_number() OVER (PARTITION BY day ORDER BY est_rows DESC, mmsi)")
     leaders = counts.withColumn("place", place).where(f"place <= {math.ceil(100 / min_percent)}")
     return (
-        leaders.join(counts.groupBy("day").agg(F.expr("sum(est_rows) AS day_rows")), "day")
+        leaders.join(counts.groupBy("day").agg(F.sum("est_rows").alias("day_rows")), "day")
         .where(f"100 * est_rows >= {min_percent:d} * day_rows")
         .select("day", "mmsi", "day_rows", "est_rows")
     )
@@ -91,10 +91,10 @@ def traffic_density_grid(archive: DataFrame, cell_degrees: float = 0.25) -> Data
         .distinct()
         .groupBy(*_CELL)
         .agg(
-            F.expr("count(*) AS n_fixes"),
-            F.expr("count(DISTINCT mmsi) AS n_ships"),
-            F.expr("count_if(is_stopped) AS n_stopped"),
-            F.expr("avg(speed_kn) AS mean_speed_kn"),
+            F.count("*").alias("n_fixes"),
+            F.count_distinct("mmsi").alias("n_ships"),
+            F.count_if("is_stopped").alias("n_stopped"),
+            F.avg("speed_kn").alias("mean_speed_kn"),
         )
     )
 
@@ -106,7 +106,7 @@ def anchorage_clusters(archive: DataFrame, cell_degrees: float = 0.02, min_ships
     stopped = _with_cell(valid_positions(archive).where("is_stopped"), cell_degrees)
     moorings = stopped.selectExpr(f"cell_y * {row} + cell_x + {half_row} AS node", "mmsi").distinct()
     moorings = materialize(moorings, "moorings")
-    busy = moorings.groupBy("node").agg(F.expr("count(*) AS n_ships")).where(F.col("n_ships") >= min_ships)
+    busy = moorings.groupBy("node").agg(F.count("*").alias("n_ships")).where(F.col("n_ships") >= min_ships)
 
     later_neighbours = f"explode(array(node + 1, node + {row - 1}, node + {row}, node + {row + 1})) AS b"
     touching = busy.selectExpr("node AS a", later_neighbours).join(busy.selectExpr("node AS b"), "b")
@@ -115,7 +115,7 @@ def anchorage_clusters(archive: DataFrame, cell_degrees: float = 0.02, min_ships
     sizes = (
         join_lookup(moorings, cells.drop("n_ships"), ["node"])
         .groupBy("cluster")
-        .agg(F.expr("count(DISTINCT node) AS cluster_cells"), F.expr("count(DISTINCT mmsi) AS cluster_ships"))
+        .agg(F.count_distinct("node").alias("cluster_cells"), F.count_distinct("mmsi").alias("cluster_ships"))
     )
 
     def coordinates(cell_id: str, name: str) -> list[str]:

@@ -9,7 +9,7 @@ from hullmark.functions.clock import HOUR, micros_between, period_number
 from hullmark.operators.tracks import sliced_fixes
 from hullmark.operators.zones import ZoneGrid, in_first_zone
 from hullmark.primitives import graphs
-from hullmark.primitives.sequences import SLICE, with_previous, with_running_totals
+from hullmark.primitives.sequences import SLICE, slice_keys, with_previous, with_running_totals
 from hullmark.primitives.statistics import describe
 from hullmark.session import materialize
 from hullmark.sources.positions import DEFAULT_MMSI, TRACK_ORDER
@@ -27,8 +27,7 @@ def zone_visits(archive: DataFrame, zones: DataFrame) -> DataFrame:
         with_previous(fixes.drop("lat", "lon"), ["mmsi"], TRACK_ORDER, "zones_before", F.col("zones"))
         .withColumn("zone_name", F.expr("explode(array_union(zones, coalesce(zones_before, zones)))"))
         .selectExpr(
-            "mmsi",
-            SLICE,
+            *slice_keys(fixes, ["mmsi"]),
             *TRACK_ORDER,
             "zone_name",
             "array_contains(zones, zone_name) AS is_inside",
@@ -37,12 +36,12 @@ def zone_visits(archive: DataFrame, zones: DataFrame) -> DataFrame:
     )
     return (
         with_previous(steps, ["mmsi", "zone_name"], TRACK_ORDER, "earlier_entry_id", F.col("entry_id"))
-        .groupBy("zone_name", F.expr("coalesce(entry_id, earlier_entry_id) AS first_position_id"), "mmsi")
+        .groupBy("zone_name", F.expr("coalesce(entry_id, earlier_entry_id)").alias("first_position_id"), "mmsi")
         .agg(
-            F.expr("min(polled_at) AS entered_at"),
-            F.expr("max(polled_at) FILTER (WHERE is_inside) AS last_seen_at"),
-            F.expr("max(polled_at) FILTER (WHERE NOT is_inside) AS left_at"),
-            F.expr("count_if(is_inside) AS n_fixes"),
+            F.min("polled_at").alias("entered_at"),
+            F.expr("max(polled_at) FILTER (WHERE is_inside)").alias("last_seen_at"),
+            F.expr("max(polled_at) FILTER (WHERE NOT is_inside)").alias("left_at"),
+            F.count_if("is_inside").alias("n_fixes"),
         )
     )
 
@@ -53,7 +52,7 @@ def zone_congestion(visits: DataFrame, min_hours: float = 1) -> DataFrame:
     calls = stays.where(F.col("stay_hours") >= min_hours).drop("first_position_id", "left_at", "n_fixes")
     calls = materialize(calls, "calls")
     durations = describe(calls, ["zone_name"], "stay_hours", {"median_hours": 0.5, "p90_hours": 0.9})
-    ships = calls.groupBy("zone_name").agg(F.expr("count(DISTINCT mmsi) AS n_ships"))
+    ships = calls.groupBy("zone_name").agg(F.count_distinct("mmsi").alias("n_ships"))
     return (
         durations.join(ships, "zone_name")
         .join(_peak_occupancy(calls), "zone_name")
@@ -68,13 +67,16 @@ def _peak_occupancy(calls: DataFrame) -> DataFrame:
     changes = (
         calls.selectExpr("zone_name", events)
         .groupBy("zone_name", "time")
-        .agg(F.expr("sum(present) AS present"))
+        .agg(F.sum("present").alias("present"))
         .withColumn(SLICE, period_number("time", HOUR))
     )
     return (
         with_running_totals(changes, ["zone_name"], ["time"], "present")
         .groupBy("zone_name")
-        .agg(F.expr("max(present_so_far) AS peak_calls"), F.expr("min_by(time, (-present_so_far, time)) AS peak_at"))
+        .agg(
+            F.max("present_so_far").alias("peak_calls"),
+            F.min_by("time", F.struct(-F.col("present_so_far"), "time")).alias("peak_at"),
+        )
     )
 
 
@@ -102,7 +104,7 @@ def sailed_legs(archive: DataFrame, zones: DataFrame) -> DataFrame:
 def zone_legs(legs: DataFrame) -> DataFrame:
     """Per ordered pair of zones, the number of legs and ships and the median duration."""
     timed = materialize(_with_duration(legs).select(*_ZONE_PAIR, "mmsi", "micros"), "legs")
-    ships = timed.groupBy(*_ZONE_PAIR).agg(F.expr("count(DISTINCT mmsi) AS n_ships"))
+    ships = timed.groupBy(*_ZONE_PAIR).agg(F.count_distinct("mmsi").alias("n_ships"))
     pairs = describe(timed, _ZONE_PAIR, "micros", {"median": 0.5}).join(ships, _ZONE_PAIR)
     return pairs.selectExpr(*_ZONE_PAIR, "n AS n_legs", "n_ships", f"median / {HOUR} AS median_hours")
 
@@ -110,11 +112,11 @@ def zone_legs(legs: DataFrame) -> DataFrame:
 def zone_rank(legs: DataFrame, zones: DataFrame, damping: float = 0.85) -> DataFrame:
     """Each zone's legs in and out, and its PageRank ``score`` in the network of sailings."""
     ends = legs.selectExpr("from_zone AS source", "to_zone AS target")
-    links = materialize(ends.groupBy("source", "target").agg(F.expr("count(*) AS weight")), "links")
+    links = materialize(ends.groupBy("source", "target").agg(F.count("*").alias("weight")), "links")
     traffic = (
         links.selectExpr("stack(2, target, weight, 0L, source, 0L, weight) AS (node, legs_in, legs_out)")
         .groupBy("node")
-        .agg(F.expr("sum(legs_in) AS legs_in"), F.expr("sum(legs_out) AS legs_out"))
+        .agg(F.sum("legs_in").alias("legs_in"), F.sum("legs_out").alias("legs_out"))
     )
     scores = graphs.page_rank(zones.selectExpr("zone_name AS node"), links, damping)
     ranked = scores.join(traffic, "node", "left").fillna(0)

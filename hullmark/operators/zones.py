@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hullmark.functions.geo import EARTH_RADIUS_KM, KM_PER_NAUTICAL_MILE, great_circle_km
+from hullmark.functions.text import comparable_name
 from hullmark.primitives.merging import latest_row
 from hullmark.primitives.skew import Lookup, join_lookup
 from hullmark.sources.positions import DEFAULT_MMSI, TRACK_ORDER, valid_positions
@@ -56,6 +57,11 @@ def select_zones(zones: DataFrame, names: Iterable[str] | None) -> DataFrame:
     return selected
 
 
+def zones_by_destination(zones: DataFrame) -> DataFrame:
+    """Each ``zone_name`` under the ``destination`` text that names it; of names that read alike, the first."""
+    return zones.groupBy(comparable_name("zone_name").alias("destination")).agg(F.min("zone_name").alias("zone_name"))
+
+
 def zone_requests(zones: DataFrame, base_url: str, zoom: int = 9) -> DataFrame:
     """Each zone's ordered corners, and the ``url`` at which the poller asks for its ships."""
     corners = (F.expr(f"string(try_cast({corner} AS decimal(38, 2)))") for corner in _CORNERS)
@@ -83,7 +89,7 @@ class ZoneGrid:
             .select("_cell", F.struct("zone_name", *_CORNERS).alias("_box"))
         )
         self._boxes = Lookup(boxes, ["_cell"])
-        self._box_lists = Lookup(boxes.groupBy("_cell").agg(F.expr("collect_list(_box) AS _boxes")), ["_cell"])
+        self._box_lists = Lookup(boxes.groupBy("_cell").agg(F.collect_list("_box").alias("_boxes")), ["_cell"])
 
     def match(self, positions: DataFrame) -> DataFrame:
         """One row per position and ``zone_name`` that contains it, edges included."""
@@ -143,7 +149,7 @@ def nearest_zone(archive: DataFrame, zones: DataFrame) -> DataFrame:
     contenders = join_lookup(ships, _contenders_by_region(zones), ["region_y", "region_x"], "left")
     measured = contenders.withColumn("distance_km", great_circle_km("lat", "lon", "centre_y", "centre_x"))
     nearest = measured.groupBy("mmsi", "polled_at", "speed_kn", "is_stopped").agg(
-        F.expr("min(struct(distance_km, zone_name)) AS nearest")
+        F.min(F.struct("distance_km", "zone_name")).alias("nearest")
     )
     return nearest.selectExpr(
         "mmsi",
@@ -168,6 +174,6 @@ def _contenders_by_region(zones: DataFrame) -> DataFrame:
         .withColumn("region_x", F.expr(f"explode(sequence(-{cols}, {cols}))"))
         .withColumn("km", great_circle_km(*middle, "centre_y", "centre_x"))
     )
-    best = distances.groupBy("region_y", "region_x").agg(F.expr("min(km) AS best_km"))
+    best = distances.groupBy("region_y", "region_x").agg(F.min("km").alias("best_km"))
     slack_km = f"2 * {EARTH_RADIUS_KM} * radians({_REGION_DEGREES})"
     return distances.join(best, ["region_y", "region_x"]).where(f"km <= best_km + {slack_km}").drop("km", "best_km")

@@ -91,6 +91,16 @@ INSIDE = "(lon BETWEEN least(x1, x2) AND greatest(x1, x2) AND lat BETWEEN least(
 STOPPED = "speed_raw BETWEEN 0 AND 9"
 
 
+def hops(fixes: str = "fixes", track: str = "mmsi") -> str:
+    return f"""paired AS (
+    SELECT *, lag(position_id) OVER track AS previous_id, lag(polled_at) OVER track AS previous_at,
+           lag(lat) OVER track AS previous_lat, lag(lon) OVER track AS previous_lon
+    FROM {fixes} WINDOW track AS (PARTITION BY {track} ORDER BY polled_at, position_id)),
+hops AS (
+    SELECT *, {km("previous_lat", "previous_lon", "lat", "lon")} AS km, {hours("previous_at", "polled_at")} AS elapsed
+    FROM paired)"""
+
+
 def _signed(field: int, dtype: str) -> str:
     return f"try_cast(regexp_extract(f[{field}], '^-?[0-9]+$') AS {dtype})"
 

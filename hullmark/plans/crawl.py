@@ -136,7 +136,7 @@ def rebuild_fleet_database(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unusable stored page, with the reason."""
-    by_kind = {kind: read_table(spark, data_dir, f"{kind}_pages") for kind in ("index", "listing", "detail")}
+    by_kind = {kind: read_table(spark, data_dir, f"{kind}_pages") for kind in pages.PAGE_KINDS}
     return page_store.validate_page_store(by_kind, scratch_folder(spark, "quarantine")).drop("html")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hullmark.jobs import vessels
 from hullmark.jobs.registry import snapshot_candidates
-from hullmark.operators import cargo, details, fleet, matching, quality, registry
+from hullmark.operators import cargo, details, fleet, identity, matching, quality, registry
 from hullmark.plans.settings import GT_CLASS_THRESHOLD
 from hullmark.session import scratch_folder
 from hullmark.sources.csv_files import read_vessels
@@ -106,6 +106,11 @@ def owner_flag_tonnage(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.owner_flag_tonnage(read_table(spark, data_dir, "details_raw"))
 
 
+def flag_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ships moving from one flag to another."""
+    return identity.flag_changes(read_table(spark, data_dir, "details_raw"))
+
+
 def fleet_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The age structure of the oil and LNG fleets."""
     return fleet.fleet_deliveries(read_table(spark, data_dir, "details_raw"))

@@ -230,3 +230,15 @@ SELECT flag, grade, n_vessels, cargo_t,
        CASE WHEN tonnes_per_barrel > 0 AND isfinite(tonnes_per_barrel) THEN cargo_t / tonnes_per_barrel END
            AS barrels_by_factor
 FROM fleets, cargo_grades"""
+
+FLAG_CHANGES = f"""WITH records AS (
+    SELECT {trim("imo")} AS ship, row_seq, {tidy_name("flag")} AS to_flag,
+           nullif({tidy_name("ship_name")}, '') AS name, nullif({tidy_name("ship_country_owner")}, '') AS owner
+    FROM details_raw WHERE ship <> '' AND to_flag <> ''),
+steps AS (
+    SELECT ship, lag(to_flag) OVER life AS from_flag, to_flag, lag(name) OVER life <> name AS renamed,
+           lag(owner) OVER life <> owner AS sold
+    FROM records WINDOW life AS (PARTITION BY ship ORDER BY row_seq))
+SELECT from_flag, to_flag, count(*) AS n_changes, count(DISTINCT ship) AS n_vessels,
+       count(*) FILTER (WHERE renamed) AS n_renamed, count(*) FILTER (WHERE sold) AS n_sold_abroad
+FROM steps WHERE from_flag <> to_flag GROUP BY ALL"""

@@ -2,70 +2,55 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from hullmark.session import scratch_folder
-from hullmark.sources.stored_table import TableLayout
-from hullmark.sources.tables import read_table
-from hullmark.streaming import registry, reports, ships, zones
+from hullmark.streaming.catalog import JOBS
 from hullmark.streaming.feeds import replay
 
 
-def _backfill(
-    spark: SparkSession, data_dir: str, feeds: Sequence[str], job: Callable[..., StreamingQuery], result: TableLayout
-) -> DataFrame:
-    output_dir = scratch_folder(spark, result.name)
-    streams = [replay(read_table(spark, data_dir, name), name) for name in feeds]
-    job(*streams, output_dir=output_dir).awaitTermination()
-    return result.open(spark, output_dir).read()
+def _backfill(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    job, output_dir = JOBS[name], scratch_folder(spark, name)
+    job.start([replay(spark, data_dir, table) for table in job.feeds], data_dir, output_dir).awaitTermination()
+    return job.result.open(spark, output_dir).read()
 
 
 def stream_zone_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sighting of a ship inside a zone in the map responses."""
-    job = partial(zones.record_sightings, zones=read_table(spark, data_dir, "port_zones"))
-    return _backfill(spark, data_dir, ["map_responses"], job, zones.SIGHTINGS)
+    return _backfill(spark, data_dir, "zone-sightings")
 
 
 def stream_zone_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly traffic counts per zone."""
-    job = partial(zones.count_hourly_traffic, zones=read_table(spark, data_dir, "port_zones"))
-    return _backfill(spark, data_dir, ["map_positions"], job, zones.HOURLY_COUNTS)
+    return _backfill(spark, data_dir, "hourly-counts")
 
 
 def stream_zone_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     """An event for each time a ship entered or left a zone."""
-    job = partial(zones.detect_crossings, zones=read_table(spark, data_dir, "port_zones"))
-    return _backfill(spark, data_dir, ["map_positions"], job, zones.CROSSINGS).drop("revision")
+    return _backfill(spark, data_dir, "zone-crossings").drop("revision")
 
 
 def stream_latest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ship's last known position."""
-    latest = _backfill(spark, data_dir, ["map_positions"], ships.track_latest_positions, ships.LATEST_POSITIONS)
-    return latest.drop("ship_name_as_of")
+    return _backfill(spark, data_dir, "latest-positions").drop("ship_name_as_of")
 
 
 def stream_signal_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ship's periods of steady transmission, and how long it was dark before each."""
-    return _backfill(spark, data_dir, ["map_positions"], ships.track_signal_sessions, ships.SESSIONS)
+    return _backfill(spark, data_dir, "signal-sessions")
 
 
 def stream_report_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ship report once, in its latest version."""
-    stored = _backfill(spark, data_dir, ["vessel_reports"], reports.deduplicate_reports, reports.REPORTS)
-    return stored.drop("received_at")
+    return _backfill(spark, data_dir, "distinct-reports").drop("received_at")
 
 
 def stream_locate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ship report with the position nearest to it in time."""
-    feeds = ["vessel_reports", "map_positions"]
-    return _backfill(spark, data_dir, feeds, reports.locate_reports, reports.LOCATED_REPORTS).drop("gap_micros")
+    return _backfill(spark, data_dir, "located-reports").drop("gap_micros")
 
 
 def stream_registry_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per IMO from all listing pages ever stored."""
-    live = _backfill(spark, data_dir, ["listing_pages"], registry.maintain_registry, registry.LIVE_REGISTRY)
-    return live.select(*(col for col in live.columns if not col.endswith("_as_of")))
+    registry = _backfill(spark, data_dir, "live-registry")
+    return registry.select(*(col for col in registry.columns if not col.endswith("_as_of")))

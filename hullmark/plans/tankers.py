@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hullmark.jobs.tracking import store_reports
 from hullmark.models import anomalies
-from hullmark.operators import declarations, oil
+from hullmark.operators import declarations, identity, market, oil, voyages
 from hullmark.session import materialize, scratch_folder
 from hullmark.sources.tables import read_table, read_tables
 
@@ -18,7 +18,7 @@ def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def _reports_and_directory(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """For queries that need both, with the payloads parsed only once."""
     reports = materialize(_reports(spark, data_dir), "reports")
-    return reports, oil.tanker_directory(reports, read_table(spark, data_dir, "details_raw"))
+    return reports, materialize(oil.tanker_directory(reports, read_table(spark, data_dir, "details_raw")), "directory")
 
 
 def load_vessel_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,14 +36,25 @@ def expected_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return declarations.expected_arrivals(*read_tables(spark, data_dir, "vessel_reports", "port_zones"))
 
 
+def eta_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far ships miss the arrival times that they declare."""
+    raw_reports, archive, zones = read_tables(spark, data_dir, "vessel_reports", "map_positions", "port_zones")
+    return declarations.eta_accuracy(raw_reports, voyages.zone_visits(archive, zones), zones)
+
+
+def shared_radio_ships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The separate ships behind radio ids that several use."""
+    return identity.shared_radio_ships(*read_tables(spark, data_dir, "map_positions", "vessel_reports"))
+
+
 def vessel_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ships whose identities are entangled through shared, changed or handed-on radio ids."""
-    return declarations.vessel_identity_groups(read_table(spark, data_dir, "vessel_reports"))
+    return identity.vessel_identity_groups(read_table(spark, data_dir, "vessel_reports"))
 
 
 def draught_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loadings and discharges, seen in the draughts that ships report."""
-    return declarations.draught_changes(_reports(spark, data_dir))
+    return declarations.draught_changes(materialize(_reports(spark, data_dir), "reports"))
 
 
 def tanker_directory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,19 +71,30 @@ def tanker_capacity_in_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_oil_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated barrels loaded and discharged per zone and week."""
     archive, zones = read_tables(spark, data_dir, "map_positions", "port_zones")
-    return oil.zone_oil_flows(oil.cargo_operations(*_reports_and_directory(spark, data_dir), archive, zones))
+    return market.zone_oil_flows(oil.cargo_operations(*_reports_and_directory(spark, data_dir), archive, zones))
 
 
 def oil_trade_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated cargoes and barrels from each loading zone to each discharging zone."""
     archive, zones = read_tables(spark, data_dir, "map_positions", "port_zones")
-    return oil.oil_trade_routes(oil.cargo_operations(*_reports_and_directory(spark, data_dir), archive, zones))
+    return market.oil_trade_routes(oil.cargo_operations(*_reports_and_directory(spark, data_dir), archive, zones))
 
 
 def oil_on_water(spark: SparkSession, data_dir: str) -> DataFrame:
     """Laden tankers and the barrels afloat in them, day by day."""
     reports = materialize(_reports(spark, data_dir), "reports")
-    return oil.oil_on_water(reports, read_table(spark, data_dir, "details_raw"))
+    return market.oil_on_water(reports, read_table(spark, data_dir, "details_raw"))
+
+
+def tanker_tonne_miles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Miles, speed and tonne-miles of laden and empty tankers, day by day."""
+    archive = read_table(spark, data_dir, "map_positions")
+    return market.tanker_tonne_miles(archive, *_reports_and_directory(spark, data_dir))
+
+
+def dark_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tankers' silences of more than a day, and whether cargo changed meanwhile."""
+    return oil.dark_periods(read_table(spark, data_dir, "map_positions"), *_reports_and_directory(spark, data_dir))
 
 
 def floating_storage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +106,4 @@ def floating_storage(spark: SparkSession, data_dir: str) -> DataFrame:
 def unusual_voyages(spark: SparkSession, data_dir: str) -> DataFrame:
     """All tracked tankers, ranked by their detours, silences, offshore stops, meetings and draught changes."""
     archive, zones = read_tables(spark, data_dir, "map_positions", "port_zones")
-    reports, directory = _reports_and_directory(spark, data_dir)
-    signals = anomalies.voyage_signals(archive, zones, reports, materialize(directory, "directory"))
-    return anomalies.rank_unusual(signals)
+    return anomalies.rank_unusual(anomalies.voyage_signals(archive, zones, *_reports_and_directory(spark, data_dir)))

@@ -1,6 +1,7 @@
 """What the queries of ``hullmark.plans.tankers`` return, in DuckDB SQL."""
 
-from hullmark.plans.common_sql import FIXES, INSIDE, REPORTS, STOPPED, VESSELS, seconds, tidy_name
+from hullmark.plans.common_sql import FIXES, INSIDE, REPORTS, STOPPED, VESSELS, hops, hours, seconds, tidy_name
+from hullmark.plans.tracking_sql import ZONE_VISITS
 
 _IS_LATEST = "row_number() OVER (PARTITION BY mmsi ORDER BY reported_at DESC, report_id DESC) = 1"
 
@@ -12,17 +13,47 @@ SELECT position_id, fixes.mmsi, polled_at, report_id, imo, dest, draught_m,
        {seconds("reported_at", "polled_at")} AS age_s
 FROM fixes ASOF LEFT JOIN untied ON fixes.mmsi = untied.mmsi AND polled_at >= reported_at"""
 
+_ETA = """CASE WHEN regexp_full_match(etastamp, '[A-Z][a-z]{2} [0-9]{1,2}, ([01][0-9]|2[0-3]):[0-5][0-9]')
+    THEN try_strptime((year(reported_at) + step) || ' ' || etastamp, '%Y %b %d, %H:%M') END"""
+
 EXPECTED_ARRIVALS = f"""WITH {REPORTS},
 latest AS (SELECT mmsi, reported_at, {tidy_name("dest")} AS destination, etastamp FROM reports QUALIFY {_IS_LATEST}),
-readings AS (
-    SELECT *, CASE WHEN regexp_full_match(etastamp, '[A-Z][a-z]{{2}} [0-9]{{1,2}}, ([01][0-9]|2[0-3]):[0-5][0-9]')
-                   THEN try_strptime((year(reported_at) + step) || ' ' || etastamp, '%Y %b %d, %H:%M') END AS eta
-    FROM (SELECT *, unnest([-1, 0, 1]) AS step FROM latest WHERE destination <> ''))
+readings AS (SELECT *, {_ETA} AS eta FROM (SELECT *, unnest([-1, 0, 1]) AS step FROM latest WHERE destination <> ''))
 SELECT mmsi, reported_at, destination,
        (SELECT min(zone_name) FROM port_zones WHERE {tidy_name("zone_name")} = destination) AS zone_name, eta
 FROM readings
 QUALIFY row_number() OVER (PARTITION BY mmsi ORDER BY abs({seconds("reported_at", "eta")}) NULLS LAST, step) = 1"""
 
+ETA_ACCURACY = f"""WITH {REPORTS}, visits AS ({ZONE_VISITS}),
+names AS (SELECT {tidy_name("zone_name")} AS destination, min(zone_name) AS zone_name FROM port_zones GROUP BY 1),
+promises AS (
+    SELECT report_id, mmsi, reported_at, zone_name, {_ETA} AS eta
+    FROM (SELECT *, unnest([-1, 0, 1]) AS step FROM reports) JOIN names ON destination = {tidy_name("dest")}
+    QUALIFY row_number() OVER (PARTITION BY report_id ORDER BY abs({seconds("reported_at", "eta")}), step) = 1),
+arrivals AS (
+    SELECT *, {hours("eta", "entered_at")} AS late FROM promises JOIN visits USING (mmsi, zone_name)
+    WHERE eta > reported_at AND last_seen_at >= reported_at
+    QUALIFY row_number() OVER (PARTITION BY report_id ORDER BY last_seen_at, first_position_id) = 1)
+SELECT {seconds("reported_at", "eta")} // 86400 AS days_ahead, count(*) AS n_reports,
+       quantile_cont(late, 0.1) AS p10_hours_late, quantile_cont(late, 0.5) AS median_hours_late,
+       quantile_cont(late, 0.9) AS p90_hours_late
+FROM arrivals WHERE entered_at > reported_at GROUP BY 1"""
+
+SHARED_RADIO_SHIPS = f"""WITH {FIXES}, {REPORTS},
+named AS (
+    SELECT *, {tidy_name("ship_name")} AS name FROM fixes WHERE name <> ''
+    QUALIFY count(DISTINCT name) OVER (PARTITION BY mmsi) > 1),
+{hops("named", "mmsi, name")},
+tracks AS (
+    SELECT mmsi, name AS ship_name, count(*) AS n_fixes,
+           count(*) FILTER (WHERE km > 10 AND km > 92.6 * elapsed) AS n_jumps,
+           min(polled_at) AS first_seen_at, max(polled_at) AS last_seen_at
+    FROM hops GROUP BY mmsi, name),
+imos AS (
+    SELECT mmsi, {tidy_name("ship_name")} AS ship_name, last(imo ORDER BY reported_at, report_id) AS imo
+    FROM reports WHERE imo NOT IN ('', '0') GROUP BY 1, 2)
+SELECT tracks.*, imo FROM tracks LEFT JOIN imos USING (mmsi, ship_name)"""
+
 IDENTITY_GROUPS = f"""WITH RECURSIVE {REPORTS},
 pairs AS MATERIALIZED (SELECT imo, mmsi, count(*) AS n_reports FROM reports WHERE imo NOT IN ('', '0') GROUP BY ALL),
 reach AS (
@@ -112,3 +143,29 @@ SELECT runs.*, imo, barrels,
         WHERE reports.mmsi = runs.mmsi AND draught_m > 0 AND reported_at::DATE BETWEEN first_day AND last_day)
            / design_draught_m AS draught_ratio
 FROM runs JOIN directory USING (mmsi)"""
+
+_TANKER_HOPS = f"""{FIXES}, {hops()}, {_DIRECTORY},
+tanker_hops AS (SELECT * FROM hops JOIN directory USING (mmsi)),
+soundings AS (
+    SELECT mmsi AS radio, reported_at, first(draught_m ORDER BY report_id) AS first_m,
+           last(draught_m ORDER BY report_id) AS last_m
+    FROM reports WHERE draught_m > 0 GROUP BY ALL)"""
+
+TANKER_TONNE_MILES = f"""WITH {_TANKER_HOPS},
+sailed AS (
+    SELECT *, km / 1.852 AS miles, last_m >= 0.75 * design_draught_m AS is_laden
+    FROM tanker_hops ASOF LEFT JOIN soundings ON mmsi = radio AND polled_at >= reported_at
+    WHERE elapsed > 0 AND km <= 92.6 * elapsed AND miles >= elapsed)
+SELECT day, CASE WHEN is_laden THEN 'laden' WHEN NOT is_laden THEN 'ballast' ELSE 'unknown' END AS load_state,
+       count(DISTINCT imo) AS n_tankers, sum(miles) AS nautical_miles, sum(miles) / sum(elapsed) AS mean_speed_kn,
+       coalesce(sum(miles * dwt * 0.8) FILTER (WHERE is_laden), 0) AS tonne_miles
+FROM sailed GROUP BY ALL"""
+
+DARK_PERIODS = f"""WITH {_TANKER_HOPS}
+SELECT mmsi, previous_at AS went_dark_at, polled_at AS reappeared_at, elapsed AS hours, km AS distance_km, imo, barrels,
+       earlier.last_m AS before_m, later.first_m AS after_m,
+       CASE WHEN round(after_m - before_m, 3) >= 1 THEN 'load'
+            WHEN round(after_m - before_m, 3) <= -1 THEN 'discharge' END AS cargo_change
+FROM (SELECT * FROM tanker_hops WHERE elapsed > 24)
+ASOF LEFT JOIN soundings earlier ON mmsi = earlier.radio AND previous_at >= earlier.reported_at
+ASOF LEFT JOIN soundings later ON mmsi = later.radio AND polled_at <= later.reported_at"""

@@ -1,6 +1,6 @@
 """What the queries of ``hullmark.plans.tracking`` return, in DuckDB SQL."""
 
-from hullmark.plans.common_sql import FIXES, INSIDE, RECORDS, STOPPED, TRACK, hours, km, seconds
+from hullmark.plans.common_sql import FIXES, INSIDE, RECORDS, STOPPED, TRACK, hops, hours, km, seconds
 
 _URL_CORNERS = " || ".join(
     f"'/{corner}:' || {corner}::VARCHAR::DECIMAL(38, 2)" for corner in ("sw_x", "sw_y", "ne_x", "ne_y")
@@ -110,14 +110,7 @@ pairs AS (
 SELECT mmsi_a, mmsi_b, count(*) AS n_hours, min(hour) AS first_hour, max(hour) AS last_hour, min(km) AS min_km
 FROM pairs WHERE km <= 0.5 GROUP BY ALL"""
 
-_HOPS = f"""{FIXES},
-paired AS (
-    SELECT *, lag(position_id) OVER track AS previous_id, lag(polled_at) OVER track AS previous_at,
-           lag(lat) OVER track AS previous_lat, lag(lon) OVER track AS previous_lon
-    FROM fixes {TRACK}),
-hops AS (
-    SELECT *, {km("previous_lat", "previous_lon", "lat", "lon")} AS km, {hours("previous_at", "polled_at")} AS elapsed
-    FROM paired)"""
+_HOPS = f"{FIXES}, {hops()}"
 
 DAILY_DISTANCE = f"""WITH {_HOPS}
 SELECT mmsi, day, count(*) AS n_fixes, count(*) FILTER (WHERE counts) AS n_hops,

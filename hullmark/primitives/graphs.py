@@ -43,11 +43,11 @@ def _pointing_down(edges: DataFrame) -> DataFrame:
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node with a parent has just one, and no children."""
     roles = links.selectExpr("stack(2, node, true, parent, false) AS (node, has_parent)")
-    return roles.groupBy("node").agg(F.expr("bool_or(has_parent) AND count(*) > 1 AS bad")).where("bad").isEmpty()
+    return roles.groupBy("node").agg(F.expr("bool_or(has_parent) AND count(*) > 1").alias("bad")).where("bad").isEmpty()
 
 
 def _lowest_parents(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.expr("min(parent) AS lowest"))
+    return links.groupBy("node").agg(F.min("parent").alias("lowest"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
     A walker follows a link, chosen by weight, with probability ``damping``, and otherwise or at a dead end jumps
     anywhere. A network that measures small is iterated inside one task, and a larger one with a join per pass.
     """
-    totals = links.groupBy("source").agg(F.expr("sum(weight) AS total"))
+    totals = links.groupBy("source").agg(F.sum("weight").alias("total"))
     weighted = links.join(totals, "source").selectExpr("source", "target", "weight / total AS share")
     shares = materialize(weighted.union(nodes.selectExpr("node", "node", "0D")), "shares")
     if is_small(shares):
@@ -80,7 +80,7 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
     while change > tolerance:
         flows = join_lookup(shares, scores.withColumnRenamed("node", "source"), ["source"])
         followed = (F.expr("sum(score * share)") * damping).alias("followed")
-        inflows = flows.groupBy(F.expr("target AS node")).agg(followed)
+        inflows = flows.groupBy(F.col("target").alias("node")).agg(followed)
         step = materialize(inflows.join(scores, "node"), "scores")
         updated = F.col("followed") + (1 - step.agg(F.sum("followed")).first()[0]) / n_nodes
         change = step.agg(F.sum(F.abs(updated - F.col("score")))).first()[0]
@@ -110,7 +110,7 @@ def shortest_paths(links: DataFrame) -> DataFrame:
         offers = routes.selectExpr("*", "false AS is_new").union(
             extended.selectExpr("source", "next_target", "cost + step", "n_links + 1", "true")
         )
-        best = offers.groupBy("source", "target").agg(F.expr("min(struct(cost, n_links, is_new)) AS best"))
+        best = offers.groupBy("source", "target").agg(F.min(F.struct("cost", "n_links", "is_new")).alias("best"))
         best = materialize(best.select("source", "target", "best.*"), "routes")
         routes, improved = best.drop("is_new"), best.where("is_new").drop("is_new")
     return routes

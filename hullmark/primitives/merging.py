@@ -40,8 +40,8 @@ def newest_stamped(cols: Sequence[str]) -> list[Column]:
 
     Their result can be merged again with further stamped rows, in any order and any number of times.
     """
-    values = [F.expr(f"max_by({col}, {col}_as_of) AS {col}") for col in cols]
-    return values + [F.expr(f"max({col}_as_of) AS {col}_as_of") for col in cols]
+    values = [F.max_by(col, f"{col}_as_of").alias(col) for col in cols]
+    return values + [F.max(f"{col}_as_of").alias(f"{col}_as_of") for col in cols]
 
 
 def _stamp(col: str, order: Sequence[str]) -> str:

@@ -1,122 +1,166 @@
-"""Ordered computations per group that never put a whole group into one task.
+"""Ordered computations per group that never put a large group into one task.
 
 A plain window sends every row of a group to the same task, and one radio id can own a third of a position
-archive. Here each group is cut into *slices* that follow its order. Windows run within a slice, each slice is
+archive. Here such a group is cut into *slices* that follow its order. Windows run within a slice, each slice is
 summarised in one row, and a second window over those summaries tells every slice what came before it.
 
-Rows carry their slice number in the ``SLICE`` column; null marks a group small enough to stay whole. Group keys
-must not be null, and the last column of an ``order`` is an id: rows that agree in the whole order are copies.
+Rows carry their slice number in the ``SLICE`` column. It is null for a group that stays whole, and absent if all do.
+Keys and order columns must not be null, and rows that agree in all of them are copies of each other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hullmark.functions.clock import DAY, MINUTE, period_number
-from hullmark.primitives import skew
+from hullmark.functions.columns import evaluated_once
+from hullmark.session import materialize
 
 SLICE = "_slice"
+MAX_WINDOW_ROWS = 50_000
+MAX_CUTS = 2**16 - 1
+
+_SAMPLES_PER_SLICE = 32
 _SLICES_PER_E_FOLD = 256
-_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
-def slice_by_time(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """Cut heavy groups into periods: the more rows a group has, the shorter they are, down to a minute.
+def slice_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Cut the groups that are too large for one window into slices of about equal size.
 
-    The length depends on the row count alone, so stray timestamps cannot stretch it, and the calendar bounds
-    the number of slices in a group.
+    As in a distributed sort, a sample only decides where to cut; every row lands in a slice. The cuts follow the
+    rows themselves, so neither a burst at one instant nor a stray timestamp unbalances them. Slices grow with the
+    table once it would need more than ``MAX_CUTS``. ``rows`` is read several times: materialize it if it is costly.
     """
-    length = f"greatest({DAY * skew.HEAVY_GROUP_ROWS} div _group_rows, {MINUTE})"
-    number = F.when(F.expr("_group_rows IS NOT NULL"), period_number(time, length))
-    return rows.join(skew.heavy_groups(rows, keys), list(keys), "left").withColumn(SLICE, number).drop("_group_rows")
+    largest, total = rows.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).fillna(0).first()
+    slice_rows = max(MAX_WINDOW_ROWS // 2, 2 * total // MAX_CUTS)
+    if largest <= 2 * slice_rows:
+        return rows
+    stride = min(_SAMPLES_PER_SLICE, slice_rows)
+    openers = (
+        rows.sample(stride / slice_rows, seed=0)
+        .withColumn("_sample_no", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+        .where(F.col("_sample_no") % stride == 0)
+        .drop("_sample_no")
+        .limit(MAX_CUTS)
+    )
+    return _cut_at(rows, materialize(openers, "cuts"), keys, order)
 
 
-def merge_heavy_copies(sliced: DataFrame) -> DataFrame:
-    """Remove repeated rows from the sliced groups, because no slicing could split very many copies of one row.
+def _cut_at(rows: DataFrame, openers: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Number each row's slice by a binary search among the rows that open the slices of its group.
 
-    The other groups are small, so their copies can wait for the window and need no shuffle of their own.
+    No cut can split the copies of one row. But a row with very many copies is all but certain to be an opener,
+    and an opener stands in for all of its copies, so these never reach the shuffle.
     """
-    return sliced.where(f"{SLICE} IS NULL").union(sliced.where(f"{SLICE} IS NOT NULL").distinct())
+    place = F.struct(*order)
+    cuts = openers.groupBy(*keys).agg(F.sort_array(F.collect_list(place)).alias("_cuts"))
+    searched = (
+        rows.withColumn("_is_opener", F.lit(False))
+        .unionByName(openers.withColumn("_is_opener", F.lit(True)))
+        .join(F.broadcast(cuts), list(keys), "left")
+        .withColumns({"_place": place, SLICE: F.when(F.col("_cuts").isNotNull(), 0)})
+    )
+    for bit in reversed(range(MAX_CUTS.bit_length())):
+        further = f"{SLICE} + {1 << bit}"
+        searched = searched.withColumn(SLICE, F.expr(f"if(get(_cuts, {further} - 1) <= _place, {further}, {SLICE})"))
+    is_replaced = F.expr(f"NOT _is_opener AND get(_cuts, {SLICE} - 1) <=> _place").alias("_is_replaced")
+    numbered = evaluated_once(searched.select(*rows.columns, SLICE, is_replaced), [SLICE, "_is_replaced"])
+    return numbered.where("NOT _is_replaced").drop("_is_replaced")
+
+
+def slice_by_magnitude(rows: DataFrame, value: str) -> DataFrame:
+    """Cut groups of distinct numbers into bands about 0.4% wide; all 64-bit integers need some 22,000."""
+    band = f"bigint(signum({value})) * floor(log1p(abs({value})) * {_SLICES_PER_E_FOLD})"
+    # Were it nullable, the summaries would get a null check of their own, and with that their own scan of the input.
+    return rows.withColumn(SLICE, F.coalesce(F.expr(band), F.lit(0)))
 
 
-def is_first_copy(keys: Sequence[str], order: Sequence[str]) -> Column:
-    """A window expression that is true for exactly one of each row's copies."""
-    return F.expr(f"NOT {order[-1]} <=> lag({order[-1]}) OVER ({_within_slice(keys, order)})")
+def slice_keys(sliced: DataFrame, keys: Sequence[str]) -> list[str]:
+    """The columns that tell the slices of ``sliced`` apart."""
+    return [*keys, SLICE] if SLICE in sliced.columns else list(keys)
 
 
-def _within_slice(keys: Sequence[str], order: Sequence[str]) -> str:
-    return f"PARTITION BY {', '.join([*keys, SLICE])} ORDER BY {', '.join(order)}"
+def slice_window(sliced: DataFrame, keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    """The ordered window over one slice."""
+    return Window.partitionBy(*slice_keys(sliced, keys)).orderBy(*order)
 
 
-def slice_by_magnitude(rows: DataFrame, value: str) -> DataFrame:
-    """Cut groups ordered by a number into bands about 0.4% wide; all 64-bit integers need some 22,000."""
-    band = f"bigint(signum({value})) * floor(log1p(abs({value})) * {_SLICES_PER_E_FOLD})"
-    return rows.withColumn(SLICE, F.expr(band))
+def is_first_copy(window: WindowSpec, order: Sequence[str]) -> Column:
+    """True for exactly one of each row's copies in a ``slice_window``."""
+    place = F.struct(*order)
+    return ~place.eqNullSafe(F.lag(place).over(window))
 
 
-def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, value: Column) -> DataFrame:
+def with_previous(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, value: Column) -> DataFrame:
     """Each row once, with the last non-null ``value`` among the group's earlier rows as column ``name``.
 
     With a value that is never null, such as a struct, this is ``lag``.
     """
-    rows = rows.withColumn("_value", value)
-    across_slices = f"PARTITION BY {', '.join(keys)} ORDER BY {SLICE}"
+    rows = sliced.withColumn("_value", value)
+    window, last_value = slice_window(rows, keys, order), F.last("_value", ignorenulls=True)
+    linked = (
+        rows.withColumns({name: last_value.over(_earlier_rows(window)), "_is_first": is_first_copy(window, order)})
+        .where("_is_first")
+        .drop("_value", "_is_first")
+    )
+    if SLICE not in rows.columns:
+        return linked
     carried = (
-        rows.where(f"{SLICE} IS NOT NULL")
+        rows.where(F.col(SLICE).isNotNull())
         .groupBy(*keys, SLICE)
-        .agg(F.expr(f"max_by(_value, if(_value IS NULL, NULL, struct({', '.join(order)}))) AS _value"))
-        .selectExpr(*keys, SLICE, f"last(_value, true) OVER ({across_slices} {_EARLIER_ROWS}) AS _carried")
-    )
-    in_slice = F.expr(f"last(_value, true) OVER ({_within_slice(keys, order)} {_EARLIER_ROWS})")
-    return (
-        rows.withColumns({name: in_slice, "_is_first_copy": is_first_copy(keys, order)})
-        .where("_is_first_copy")
-        .join(carried, [*keys, SLICE], "left")
-        .withColumn(name, F.coalesce(name, "_carried"))
-        .drop("_value", "_carried", "_is_first_copy")
+        .agg(F.max_by("_value", F.when(F.col("_value").isNotNull(), F.struct(*order))).alias("_value"))
+        .select(*keys, SLICE, last_value.over(_earlier_slices(keys)).alias("_carried"))
     )
+    return linked.join(carried, [*keys, SLICE], "left").withColumn(name, F.coalesce(name, "_carried")).drop("_carried")
 
 
-def with_running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *amounts: str) -> DataFrame:
+def with_running_totals(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], *amounts: str) -> DataFrame:
     """For each amount column add ``<amount>_so_far``, which includes the row, and the group's ``<amount>_total``.
 
-    Rows must be distinct, and every one needs a slice number.
+    Rows must be distinct.
     """
-    group = f"PARTITION BY {', '.join(keys)}" if keys else ""
-    earlier_slices = f"{group} ORDER BY {SLICE} {_EARLIER_ROWS}"
-    offsets = (
-        rows.groupBy(*keys, SLICE)
-        .agg(*(F.expr(f"sum({amount}) AS {amount}") for amount in amounts))
-        .selectExpr(
-            *keys,
-            SLICE,
-            *(f"coalesce(sum({amount}) OVER ({earlier_slices}), 0) AS {amount}_offset" for amount in amounts),
-            *(f"sum({amount}) OVER ({group}) AS {amount}_total" for amount in amounts),
-        )
+    window = slice_window(sliced, keys, order)
+    up_to_row = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole_slice = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    summed = sliced.select(
+        "*",
+        *(F.sum(amount).over(up_to_row).alias(f"{amount}_so_far") for amount in amounts),
+        *(F.sum(amount).over(whole_slice).alias(f"{amount}_total") for amount in amounts),
+    )
+    if SLICE not in sliced.columns:
+        return summed
+
+    def sums_over(slices: WindowSpec) -> Column:
+        return F.struct(*(F.sum(amount).over(slices).alias(amount) for amount in amounts))
+
+    other_slices = (
+        sliced.where(F.col(SLICE).isNotNull())
+        .groupBy(*keys, SLICE)
+        .agg(*(F.sum(amount).alias(amount) for amount in amounts))
+        .withColumns({"_earlier": sums_over(_earlier_slices(keys)), "_all": sums_over(Window.partitionBy(*keys))})
+        .drop(*amounts)
     )
-    slice_so_far = f"{_within_slice(keys, order)} ROWS UNBOUNDED PRECEDING"
     return (
-        rows.selectExpr("*", *(f"sum({amount}) OVER ({slice_so_far}) AS {amount}_so_far" for amount in amounts))
-        .join(offsets, [*keys, SLICE], "left")
-        .withColumns({f"{amount}_so_far": F.expr(f"{amount}_so_far + {amount}_offset") for amount in amounts})
-        .drop(*(f"{amount}_offset" for amount in amounts))
+        summed.join(other_slices, [*keys, SLICE], "left")
+        .withColumns({f"{each}_so_far": F.expr(f"{each}_so_far + coalesce(_earlier.{each}, 0)") for each in amounts})
+        .withColumns({f"{each}_total": F.coalesce(f"_all.{each}", f"{each}_total") for each in amounts})
+        .drop("_earlier", "_all")
     )
 
 
 def as_of_join(
     rows: DataFrame,
     events: DataFrame,
-    key: str,
+    keys: Sequence[str],
     *,
     row_order: Sequence[str],
     event_order: Sequence[str],
     name: str,
     forward: bool = False,
 ) -> DataFrame:
-    """Each row once, with its key's latest event at or before the row's time as struct ``name``.
+    """Each row once, with its group's latest event at or before the row's time as struct ``name``.
 
     Both orders name a time and an id. With ``forward`` it is the earliest event at or after the row's time. Among
     simultaneous events the highest id wins, or the lowest with ``forward``. The tables are merged into one sliced
@@ -124,12 +168,20 @@ def as_of_join(
     """
 
     def place(time: str, id_: str, is_row: bool) -> list[str]:
-        if forward:
-            time, id_ = f"timestamp_micros(-unix_micros({time}))", f"~{id_}"
-        return [f"{time} AS _time", f"struct({is_row} AS is_row, bigint({id_}) AS id) AS _id"]
+        reverse = "~" if forward else ""
+        return [f"{reverse}unix_micros({time}) AS _time", f"{is_row} AS _is_row", f"{reverse}bigint({id_}) AS _id"]
 
+    order = ["_time", "_is_row", "_id"]
     probes = rows.selectExpr("*", *place(*row_order, is_row=True))
-    marks = events.selectExpr(key, *place(*event_order, is_row=False), f"struct(* EXCEPT ({key})) AS _event")
-    timeline = merge_heavy_copies(slice_by_time(probes.unionByName(marks, allowMissingColumns=True), [key], "_time"))
-    matched = with_previous(timeline, [key], ["_time", "_id"], name, F.col("_event"))
-    return matched.where("_id.is_row").select(*rows.columns, name)
+    event = f"struct(* EXCEPT ({', '.join(keys)})) AS _event"
+    marks = events.selectExpr(*keys, *place(*event_order, is_row=False), event)
+    timeline = slice_groups(probes.unionByName(marks, allowMissingColumns=True), keys, order)
+    return with_previous(timeline, keys, order, name, F.col("_event")).where("_is_row").select(*rows.columns, name)
+
+
+def _earlier_rows(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _earlier_slices(keys: Sequence[str]) -> WindowSpec:
+    return _earlier_rows(Window.partitionBy(*keys).orderBy(SLICE))

@@ -9,26 +9,27 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from hullmark.functions.columns import quoted
+
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 HEAVY_GROUP_ROWS = 10_000
 MAX_HEAVY_GROUPS = 10_000
 MAX_SALTS = 4096
 
+_VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
+
 
 def is_small(df: DataFrame) -> bool:
     """Measure whether ``df`` holds at most ``MAX_BROADCAST_BYTES``, so that one task or a broadcast can hold it."""
-    variable_width = (StringType, BinaryType, ArrayType, MapType, StructType)
-    lengths = [
-        f"coalesce(octet_length(string(`{field.name}`)), 0)"
-        for field in df.schema
-        if isinstance(field.dataType, variable_width)
-    ]
-    row_bytes = " + ".join([f"{8 * (len(df.columns) + 1)}L", *lengths])
-    return (df.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= MAX_BROADCAST_BYTES
+    row_bytes = F.lit(8 * (len(df.columns) + 1)).cast("bigint")
+    for field in df.schema:
+        if isinstance(field.dataType, _VARIABLE_WIDTH):
+            row_bytes += F.coalesce(F.octet_length(F.col(quoted(field.name)).cast("string")), F.lit(0))
+    return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
 def heavy_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -37,7 +38,7 @@ def heavy_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     The list has at most ``MAX_HEAVY_GROUPS`` rows by construction. A group that misses it is processed whole,
     and holds less than one part in ``MAX_HEAVY_GROUPS`` of the table.
     """
-    sizes = rows.groupBy(*keys).agg(F.expr("count(*) AS _group_rows")).where(f"_group_rows > {HEAVY_GROUP_ROWS}")
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_group_rows")).where(f"_group_rows > {HEAVY_GROUP_ROWS}")
     return F.broadcast(sizes.orderBy(F.desc("_group_rows"), *keys).limit(MAX_HEAVY_GROUPS))
 
 
@@ -45,19 +46,19 @@ def salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     """Shuffle join that spreads each heavy key of ``facts`` over many tasks.
 
     Only the lookup rows of heavy keys are repeated. The salt is a hash of the fact row, so a retried task sends
-    every row where the first attempt did. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    every row where the first attempt did. Rows with a null key match nothing, and are spread over all tasks.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     heavy = heavy_groups(facts, on)
-    salts = f"int(least(ceil(coalesce(_group_rows, 1) / {HEAVY_GROUP_ROWS}), {MAX_SALTS}))"
-    has_null_key = " OR ".join(f"`{key}` IS NULL" for key in on)
-    hashable = [f"`{field.name}`" for field in facts.schema if "map<" not in field.dataType.simpleString()]
-    row_hash = f"hash({', '.join(hashable)})"
-    fact_salt = f"CASE WHEN {has_null_key} THEN {row_hash} WHEN {salts} > 1 THEN pmod({row_hash}, {salts}) ELSE 0 END"
+    n_salts = F.expr(f"int(least(ceil(coalesce(_group_rows, 1) / {HEAVY_GROUP_ROWS}), {MAX_SALTS}))")
+    has_null_key = F.expr(" OR ".join(f"{quoted(key)} IS NULL" for key in on))
+    row_hash = F.hash(*(quoted(name) for name, dtype in facts.dtypes if "map<" not in dtype))
+    fact_salt = F.when(has_null_key, row_hash).when(n_salts > 1, F.pmod(row_hash, n_salts)).otherwise(0)
 
-    def with_salt(side: DataFrame, salt: str) -> DataFrame:
-        return side.join(heavy, list(on), "left").withColumn("_salt", F.expr(salt)).drop("_group_rows")
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(heavy, list(on), "left").withColumn("_salt", salt).drop("_group_rows")
 
-    copies = with_salt(lookup, f"explode(sequence(0, {salts} - 1))")
+    copies = with_salt(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return with_salt(facts, fact_salt).join(copies, [*on, "_salt"], how).drop("_salt")
 
 
@@ -86,14 +87,3 @@ class Lookup:
 def join_lookup(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``facts`` to a ``Lookup`` that is needed only once."""
     return Lookup(table, on).join(facts, how)
-
-
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of costly per-row work when ``df`` comes from fewer files than there are cores.
-
-    A large table has enough files and is left alone, so this never shuffles much.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or not 0 < len(df.inputFiles()) < cores:
-        return df
-    return df.repartition(cores, key)

@@ -23,12 +23,13 @@ def describe(df: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[
     """Per group: ``n``, ``mean``, sample ``std``, ``min``, exact interpolated quantiles and ``max``.
 
     Spark's ``percentile`` gathers a group's values in the memory of one task. Instead, rows are first reduced to
-    a histogram, and a sliced running count finds the values that stand at the wanted ranks.
+    a histogram, and a sliced running count finds the values that stand at the wanted ranks. Rows with a null key
+    or value are left out.
     """
     histogram = (
-        df.where(f"{value} IS NOT NULL")
-        .groupBy(*keys, F.expr(f"{value} AS x"))
-        .agg(F.expr("count(*) AS hits"))
+        df.where(" AND ".join(f"{col} IS NOT NULL" for col in (*keys, value)))
+        .groupBy(*keys, F.col(value).alias("x"))
+        .agg(F.count("*").alias("hits"))
         .selectExpr(*keys, "double(x) AS x", "hits", "hits * double(x) AS mass")
     )
     ranked = with_running_totals(slice_by_magnitude(histogram, "x"), keys, ["x"], "hits", "mass")
@@ -64,10 +65,10 @@ def approximate_quartiles(df: DataFrame, cols: Sequence[str], by: str, accuracy:
         .where("value IS NOT NULL")
         .groupBy(by, "metric")
         .agg(
-            F.expr("count(*) AS n"),
-            F.expr("min(value) AS min"),
-            F.expr(f"percentile_approx(value, array({shares}), {accuracy}) AS quartiles"),
-            F.expr("max(value) AS max"),
+            F.count("*").alias("n"),
+            F.min("value").alias("min"),
+            F.expr(f"percentile_approx(value, array({shares}), {accuracy})").alias("quartiles"),
+            F.max("value").alias("max"),
         )
     )
     # The sketch works in doubles, whose rounding can push a huge integer past the exact extremes.

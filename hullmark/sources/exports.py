@@ -6,14 +6,18 @@ with regular expressions in the JVM. Their quantifiers are possessive: time is l
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hullmark.functions import columns
 from hullmark.functions.text import without_unit
-from hullmark.primitives.skew import spread
 from hullmark.sources.csv_files import BYTE_ORDER_MARK, LAYOUTS
+from hullmark.sources.tables import spread
 
+# A cell is an optional quoted part, then anything up to a comma or line end. A record is a line of cells that is not
+# empty and does not start with the file's byte-order mark.
 _INSIDE_QUOTES = '(?:[^"]++|"")*+'
 _CELL = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\A{BYTE_ORDER_MARK}|\r?\n|\z){_CELL}(?:,{_CELL})*+"
@@ -61,13 +65,16 @@ def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def classify_exports(files: DataFrame) -> DataFrame:
     """Add each file's ``header`` cells and its ``layout``, which is null if the header fits none."""
-    headed = files.withColumn("header", F.regexp_substr("csv_text", F.lit(_RECORD)))
-    fits = " ".join(
-        f"WHEN size(array_except(array({', '.join(map(repr, layout.required))}), header)) = 0 THEN '{name}'"
+    fitting = (
+        F.when(F.size(F.array_except(F.lit(list(layout.required)), "header")) == 0, name)
         for name, layout in LAYOUTS.items()
     )
-    classified = headed.withColumn("header", _cells("header")).withColumn("layout", F.expr(f"CASE {fits} END"))
-    return columns.evaluated_once(classified, ["header", "layout"])
+    return (
+        files.withColumn("header", F.regexp_substr("csv_text", F.lit(_RECORD)))
+        .withColumn("header", _cells("header"))
+        .withColumn("layout", F.coalesce(*fitting))
+        .transform(columns.evaluated_once, ["header", "layout"])
+    )
 
 
 def quarantine_exports(files: DataFrame) -> DataFrame:
@@ -78,12 +85,12 @@ def quarantine_exports(files: DataFrame) -> DataFrame:
 
 def export_records(files: DataFrame) -> DataFrame:
     """One row per data record of an accepted file, with the arrays ``header`` and ``cells``."""
-    accepted = classify_exports(spread(files, "file_id")).where("layout IS NOT NULL")
+    accepted = classify_exports(spread(files)).where("layout IS NOT NULL")
     records = F.posexplode(F.regexp_extract_all("csv_text", F.lit(_RECORD), 0)).alias("row_no", "record")
     return (
         accepted.select("file_id", "layout", "header", records)
         .where("row_no > 0")
-        .select("file_id", F.expr("bigint(row_no) AS row_no"), "layout", "header", _cells("record").alias("cells"))
+        .select("file_id", F.col("row_no").cast("bigint"), "layout", "header", _cells("record").alias("cells"))
     )
 
 
@@ -117,21 +124,14 @@ def conform_registry(df: DataFrame, layout: str) -> DataFrame:
 
 
 def _conform(records: DataFrame) -> DataFrame:
-    def by_layout(choices: dict[str, str]) -> str:
-        return f"CASE layout {' '.join(f'WHEN {name!r} THEN {choice}' for name, choice in choices.items())} END"
-
-    def cell(column: str) -> str:
-        headers = {name: repr(mapped[column]) for name, mapped in _CONFORMED_HEADERS.items() if column in mapped}
-        return f"cells[{by_layout(headers)}] AS {column}"
-
-    is_mapped = by_layout({name: f"label IN {tuple(mapped.values())}" for name, mapped in _CONFORMED_HEADERS.items()})
+    """Replace each record's map of ``cells`` by typed columns, according to its ``layout``."""
     passed = [col for col in records.columns if col != "cells"]
     picked = [*CONFORMED_COLUMNS, "ship_size"]
+    mapped = _by_layout({layout: list(headers.values()) for layout, headers in _CONFORMED_HEADERS.items()})
+    other_cells = F.map_filter("cells", lambda header, _: ~F.array_contains(mapped, header))
     is_listing = F.col("layout") == "listing"
     return (
-        records.selectExpr(
-            *passed, *map(cell, picked), f"map_filter(cells, (label, cell) -> NOT {is_mapped}) AS other_cells"
-        )
+        records.select(*passed, *map(_cell_for, picked), other_cells.alias("other_cells"))
         .transform(columns.strip_columns, picked)
         .transform(columns.blank_to_null, _TEXTS)
         .transform(columns.strip_unit_columns, {"draught_m": "m"})
@@ -144,6 +144,16 @@ def _conform(records: DataFrame) -> DataFrame:
     )
 
 
+def _cell_for(column: str) -> Column:
+    """The cell that fills a common column in the record's layout; null if that layout has none."""
+    header = _by_layout({layout: headers.get(column) for layout, headers in _CONFORMED_HEADERS.items()})
+    return F.col("cells")[header].alias(column)
+
+
+def _by_layout(constants: Mapping[str, object]) -> Column:
+    return F.coalesce(*(F.when(F.col("layout") == layout, F.lit(value)) for layout, value in constants.items()))
+
+
 def _cells(record: str) -> Column:
     """The cells of one record. Most records have no quotes, and a plain split is much faster for them."""
     quoted = rf'(?s)\A"({_INSIDE_QUOTES})"?+(.*)'

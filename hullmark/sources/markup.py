@@ -28,59 +28,74 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _WHOLE_PAGE = -1
+_MAX_CACHED_TAGS = 20_000
 
 
-class _TagCache(dict):
-    """Tags by their source text, which repeats from row to row and from page to page.
+def _read_tag(source: str | None) -> tuple[str | None, str | None, dict]:
+    """The element that a tag opens, the one that it closes, and its attributes. Other markup has no source."""
+    if source is None:
+        return None, None, {}
+    words = _ATTRIBUTE.findall(source)
+    name = words[0][0].lower()
+    if source.startswith("/"):
+        return None, name, {}
+    attributes = {key.lower(): unescape("".join(value)) for key, *value in words[1:]}
+    attributes["class"] = attributes.get("class", "").split()
+    last_unquoted_value = words[-1][-1]
+    closes_itself = name in _VOID_TAGS or (source.endswith("/") and not last_unquoted_value.endswith("/"))
+    return name, name if closes_itself else None, attributes
 
-    A tag is the name of the element that it starts, the name of the one that it ends, and its attributes.
-    """
 
-    def __missing__(self, source: str | None) -> tuple[str | None, str | None, dict]:
-        if len(self) > 20_000:
+class _TagCache(dict):
+    """Tags by their source text, which repeats from row to row and from page to page."""
+
+    def __missing__(self, source: str | None) -> tuple:
+        if len(self) > _MAX_CACHED_TAGS:
             self.clear()
-        words = _ATTRIBUTE.findall(source or "")
-        name = words[0][0].lower() if words else None
-        if name is None or source[0] == "/":
-            self[source] = (None, name, {})
-        else:
-            attributes = {key.lower(): unescape("".join(value)) for key, *value in words[1:]}
-            attributes["class"] = attributes.get("class", "").split()
-            is_empty = name in _VOID_TAGS or (source[-1] == "/" and not words[-1][-1].endswith("/"))
-            self[source] = (name, name if is_empty else None, attributes)
+        self[source] = _read_tag(source)
         return self[source]
 
 
 _TAGS = _TagCache()
 
 
+def _element_ends(opens: Sequence[str | None], closes: Sequence[str | None]) -> list[int]:
+    """For the position of each start tag, the position at which its element ends.
+
+    An end tag closes the nearest open element of its name and all that was left open inside that. Names that were
+    looked for in vain are remembered, so that a page full of stray end tags still takes linear time.
+    """
+    ends = [len(opens)] * len(opens)
+    unclosed, not_open = [_WHOLE_PAGE], set()
+    for position, name in enumerate(closes):
+        if opens[position]:
+            unclosed.append(position)
+            if not_open:
+                not_open.discard(opens[position])
+        if name is None:
+            continue
+        if opens[unclosed[-1]] != name:
+            if name in not_open or all(opens[element] != name for element in reversed(unclosed)):
+                not_open.add(name)
+                continue
+            while opens[unclosed[-1]] != name:
+                ends[unclosed.pop()] = position
+        ends[unclosed.pop()] = position
+    return ends
+
+
 class Page:
-    """The elements written in a page, each known by the position of its start tag. None is implied.
+    """The elements written in a page. None is implied.
 
-    An end tag closes the nearest open element of its name and all that was left open inside that.
+    There is no tree: an element is the position of its start tag, and its descendants are the positions up to its
+    end. One more position, after the last tag, stands for the whole page.
     """
 
     def __init__(self, html: str):
         pieces = _MARKUP.split(html)
-        self._texts = pieces[2::2]
-        self._names, closes, self._attributes = zip(*map(_TAGS.__getitem__, [*pieces[1::2], None]))
-        self._ends = ends = [len(closes)] * len(closes)
-        names, unclosed, not_open = self._names, [_WHOLE_PAGE], set()
-        for position, name in enumerate(closes):
-            if names[position]:
-                unclosed.append(position)
-                if not_open:
-                    not_open.discard(names[position])
-            if name is None:
-                continue
-            if names[unclosed[-1]] == name:
-                ends[unclosed.pop()] = position
-            elif name not in not_open and name in map(names.__getitem__, reversed(unclosed)):
-                while names[element := unclosed.pop()] != name:
-                    ends[element] = position
-                ends[element] = position
-            else:
-                not_open.add(name)
+        tags, self._texts = pieces[1::2], pieces[2::2]
+        self._names, closes, self._attributes = zip(*[_TAGS[source] for source in (*tags, None)])
+        self._ends = _element_ends(self._names, closes)
 
     def all(self, tags: Sequence[str] | None, within: int = _WHOLE_PAGE) -> list[int]:
         """The elements with one of ``tags``, or with any tag, at any depth and in document order."""

@@ -18,8 +18,8 @@ from hullmark.functions import columns
 from hullmark.functions.clock import report_time, seconds_between
 from hullmark.functions.measures import grouped_integer, signed_integer
 from hullmark.functions.text import is_placeholder, matched_group, trimmed
-from hullmark.primitives.skew import spread
 from hullmark.sources import markup
+from hullmark.sources.tables import spread
 
 
 def _records(*names: str) -> ArrayType:
@@ -37,6 +37,7 @@ _PART_TYPES = {
     "report_text": StringType(),
 }
 
+PAGE_KINDS = tuple(_READERS)
 VESSEL_COLUMNS = ("ship_name", "ship_type", "country", "year_built", "gt", "dwt", "length_m", "width_m")
 
 
@@ -53,7 +54,7 @@ def scan_pages(pages: DataFrame, kind: str, parts: Sequence[str] = (), keep_reje
     passed = [field for field in pages.schema if field.name != "html"]
     schema = StructType(passed + [StructField(name, _PART_TYPES[name]) for name in added])
     read = partial(markup.read_pages, reader=_READERS[kind], parts=tuple(parts), schema=to_arrow_schema(schema))
-    return spread(pages, "page_id").mapInArrow(read, schema)
+    return spread(pages).mapInArrow(read, schema)
 
 
 def quarantine_pages(pages: DataFrame, kind: str) -> DataFrame:
@@ -109,7 +110,8 @@ def extract_params(pages: DataFrame, keep: Sequence[str] = ("page_id",), section
     """The label and value pairs of usable detail pages, live data before master data, or of one ``section``."""
     params = "params" if section is None else f"filter(params, param -> param.section = '{section}')"
     pairs = scan_pages(pages, "detail", ["params"]).selectExpr(*keep, f"posexplode({params}) AS (pos, param)")
-    return pairs.select(*keep, F.expr("pos + 1 AS pos"), "param.section", "param.form", *tidy_param(F.col("param")))
+    from_one = (F.col("pos") + 1).alias("pos")
+    return pairs.select(*keep, from_one, "param.section", "param.form", *tidy_param(F.col("param")))
 
 
 def extract_ais_params(pages: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hullmark.functions.clock import from_epoch_seconds
 from hullmark.functions.columns import evaluated_once
 from hullmark.functions.measures import decimal_number, whole_number
+from hullmark.sources.tables import spread
 
 # Each column of a typed report, the payload key that it comes from, and the kind of value that this holds.
 _FIELDS = {
@@ -50,10 +51,12 @@ def parse_payloads(raw: DataFrame, fields: Sequence[str]) -> DataFrame:
     wanted = [_FIELDS[field] for field in fields]
     keys = "".join(f"`{key}` {'variant' if kind in ('decimal', 'boolean') else 'string'}, " for key, kind in wanted)
     framed = F.concat(F.lit("["), "payload", F.lit(', {"end_of_payload": true}]'))
-    parsed = raw.withColumn("_json", F.from_json(framed, f"array<struct<{keys}end_of_payload string>>", _STRICT_JSON))
+    parsed = F.from_json(framed, f"array<struct<{keys}end_of_payload string>>", _STRICT_JSON)
     is_object = "size(_json) <=> 2 AND get(_json, 0) IS NOT NULL AND get(_json, 1).end_of_payload IS NOT NULL"
     return (
-        evaluated_once(parsed, ["_json"])
+        spread(raw)
+        .withColumn("_json", parsed)
+        .transform(evaluated_once, ["_json"])
         .withColumns({"is_object": F.expr(is_object), **{field: _typed(*_FIELDS[field]) for field in fields}})
         .drop("_json")
         .transform(evaluated_once, ["is_object", *fields])

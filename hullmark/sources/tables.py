@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from itertools import pairwise
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hullmark.sources.files import require_replaceable
+from hullmark.functions.columns import quoted
+from hullmark.sources.files import require_replaceable, size_of
 
 _PAGES = "page_id bigint, url string, fetched_at timestamp, html string"
 
@@ -36,6 +39,8 @@ SCHEMAS = {
     "cargo_grades": "grade string, density double, tonnes_per_barrel double",
 }
 
+_MAX_SPREAD_FILE_BYTES = 128 * 1024 * 1024
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the raw table ``name`` lies in a data folder."""
@@ -68,12 +73,30 @@ def write_snapshot(df: DataFrame, path: str, partition_by: str | None = None) ->
     require_replaceable(df.sparkSession, path)
     df.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=partition_by)
     saved = df.sparkSession.read.schema(df.schema).parquet(path)
-    return saved.select(*(f"`{col}`" for col in df.columns)) if partition_by else saved
+    return saved.select(*map(quoted, df.columns)) if partition_by else saved
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give every core a share of costly per-row work when ``df`` comes from just a few small files.
+
+    A large table is read by enough tasks as it is and is left alone, so this never shuffles much.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    paths = [] if df.isStreaming else df.inputFiles()
+    if 0 < len(paths) <= cores // 2 and all(size_of(spark, unquote(path)) < _MAX_SPREAD_FILE_BYTES for path in paths):
+        return df.repartition(cores)
+    return df
 
 
 def consecutive_batches(df: DataFrame, col: str, n_batches: int) -> list[DataFrame]:
     """Divide a table into equal ranges of an integer or timestamp column that is never null."""
-    to_number, from_number = ("unix_micros", "timestamp_micros") if (col, "timestamp") in df.dtypes else ("", "")
-    first, last = df.selectExpr(*(f"coalesce({to_number}({end}({col})), 0)" for end in ("min", "max"))).first()
-    starts = [first + (last + 1 - first) * number // n_batches for number in range(n_batches + 1)]
-    return [df.where(f"{col} >= {from_number}({a}) AND {col} <= {from_number}({b - 1})") for a, b in pairwise(starts)]
+    is_time = (col, "timestamp") in df.dtypes
+    number = F.unix_micros(col) if is_time else F.col(col)
+    first, last = df.agg(F.min(number).alias("first"), F.max(number).alias("last")).fillna(0).first()
+
+    def value(bound: int) -> Column:
+        return F.timestamp_micros(F.lit(bound)) if is_time else F.lit(bound)
+
+    starts = [first + (last + 1 - first) * batch_no // n_batches for batch_no in range(n_batches + 1)]
+    return [df.where(F.col(col).between(value(start), value(stop - 1))) for start, stop in pairwise(starts)]

@@ -6,7 +6,6 @@ anything. They keep their memory in stored tables instead, of which a batch read
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hullmark.session import scratch_folder
 from hullmark.sources.stored_table import StoredTable
-from hullmark.sources.tables import SCHEMAS, consecutive_batches
+from hullmark.sources.tables import SCHEMAS, consecutive_batches, read_table, table_path
 
 ARRIVAL_TIMES = {
     "listing_pages": "fetched_at",
@@ -50,20 +49,21 @@ def admit(ledger: StoredTable, rows: DataFrame, key: str, batch_id: int) -> tupl
     Returns its rows whose ``key`` no earlier batch had, once each, and the days that the batch fell on. The ledger is
     first narrowed to the batch's keys, so that Spark need not shuffle it when the batch is small.
     """
-    arrived, days = ledger.append(rows, batch_id)
-    distinct = arrived.distinct()
-    repeated = ledger.read(days, before_batch=batch_id).select(key).join(distinct, key, "left_semi").distinct()
-    return distinct.join(repeated, key, "left_anti"), days
+    arrived, days = ledger.append(rows.distinct(), batch_id)
+    repeated = ledger.read(days, before_batch=batch_id).select(key).join(arrived, key, "left_semi")
+    return arrived.join(repeated, key, "left_anti"), days
 
 
-def replay(rows: DataFrame, table: str, n_batches: int = 3) -> DataFrame:
-    """Stream the stored rows of a raw table in the order in which they arrived, to backfill a job.
+def replay(spark: SparkSession, data_dir: str, table: str, n_batches: int = 3) -> DataFrame:
+    """Stream the stored rows of a raw table in ``n_batches`` or more, to backfill a job.
 
-    The rows are copied to a new feed in the shared folder, one equal period after another.
+    A table of many files is read where it lies, oldest files first. One with too few files to fill the batches is
+    first copied to the shared folder, one period of arrivals after another.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, f"{table}-feed")
-    for delivery in consecutive_batches(rows, ARRIVAL_TIMES[table], n_batches):
-        delivery.write.parquet(folder, mode="append")
-    n_files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return read_feed(spark, folder, table, math.ceil(n_files / n_batches))
+    folder, rows = table_path(data_dir, table), read_table(spark, data_dir, table)
+    if len(rows.inputFiles()) < n_batches:
+        folder = scratch_folder(spark, f"{table}-feed")
+        for delivery in consecutive_batches(rows, ARRIVAL_TIMES[table], n_batches):
+            delivery.write.parquet(folder, mode="append")
+        rows = spark.read.schema(rows.schema).parquet(folder)
+    return read_feed(spark, folder, table, len(rows.inputFiles()) // n_batches)

@@ -23,9 +23,9 @@ _STAMPED_COLUMNS = ", ".join(
 def _merge_listings(listings: DataFrame) -> DataFrame:
     return listings.groupBy("imo").agg(
         *newest_stamped(VESSEL_COLUMNS),
-        F.expr("sum(n_listings) AS n_listings"),
-        F.expr("min(first_seen) AS first_seen"),
-        F.expr("max(last_seen) AS last_seen"),
+        F.sum("n_listings").alias("n_listings"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
     )
 
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hullmark.functions.clock import HOUR, period_number, seconds_between, utc_day_sql
+from hullmark.functions.clock import HOUR, micros_between, period_number, seconds_between, utc_day_sql
 from hullmark.primitives.merging import first_row
-from hullmark.session import cached, concurrently
+from hullmark.primitives.skew import join_lookup, salted_join
+from hullmark.session import cached, concurrently, materialize
 from hullmark.sources.positions import TRACK_ORDER, valid_positions
 from hullmark.sources.reports import check_reports, timed_reports
 from hullmark.sources.stored_table import TableLayout
@@ -22,12 +23,13 @@ MAX_OFFSET = HOUR
 
 _REPORT_DAY = utc_day_sql("reported_at")
 _SHIP_PERIOD = ["mmsi", "period"]
+_INSTANT = ["mmsi", "reported_at"]
 
 
 def _latest_version(versions: DataFrame) -> DataFrame:
     merged = versions.groupBy("mmsi", "imo", "reported_at").agg(
-        F.expr("max(struct(received_at, report_id, dest, draught_m)) AS latest"),
-        F.expr("sum(n_versions) AS n_versions"),
+        F.max(F.struct("received_at", "report_id", "dest", "draught_m")).alias("latest"),
+        F.sum("n_versions").alias("n_versions"),
     )
     return merged.selectExpr("* EXCEPT (latest)", "latest.*")
 
@@ -104,11 +106,12 @@ def locate_reports(
                 lambda: reports.append(batch.where("report_id IS NOT NULL"), batch_id),
                 lambda: fixes.append(batch.where("position_id IS NOT NULL"), batch_id),
             )
-        earlier = _in_own_period(reports.read(_with_adjacent(fix_days), before_batch=batch_id))
-        due = _in_own_period(new_reports).unionByName(_sharing_period(earlier, _in_reach(new_fixes))).distinct()
+        earlier = reports.read(_with_adjacent(fix_days), before_batch=batch_id)
+        due = materialize(new_reports.union(_near(earlier, "reported_at", new_fixes, "polled_at")), "due-reports")
         days = {*report_days, *_with_adjacent(fix_days)}
-        nearby = _sharing_period(_in_reach(fixes.read(_with_adjacent(days))), due)
-        located.upsert(_nearest_fixes(due, nearby), batch_id, days)
+        nearby = _near(fixes.read(_with_adjacent(days)), "polled_at", due, "reported_at")
+        places = _nearest_fixes(due.select(*_INSTANT).distinct(), nearby)
+        located.upsert(salted_join(due, places, _INSTANT), batch_id, days)
 
     fix_feed = valid_positions(positions).select("mmsi", *TRACK_ORDER, "lat", "lon")
     feed = timed_reports(raw_reports).unionByName(fix_feed, allowMissingColumns=True)
@@ -120,39 +123,48 @@ def _with_adjacent(days: Iterable[str]) -> set[str]:
     return {str(date.fromordinal(number)) for number in numbers if 1 <= number <= date.max.toordinal()}
 
 
-def _in_own_period(reports: DataFrame) -> DataFrame:
-    return reports.withColumn("period", period_number("reported_at", MAX_OFFSET))
+def _in_own_period(rows: DataFrame, time: str) -> DataFrame:
+    return rows.withColumn("period", period_number(time, MAX_OFFSET))
 
 
-def _in_reach(fixes: DataFrame) -> DataFrame:
-    """Each fix in the three periods whose reports it may locate."""
-    own = fixes.withColumn("period", period_number("polled_at", MAX_OFFSET))
-    return own.withColumn("period", F.expr("explode(array(period - 1, period, period + 1))"))
+def _in_reach(rows: DataFrame) -> DataFrame:
+    """Each row in its own period and the two beside it, which hold everything within ``MAX_OFFSET`` of it."""
+    return rows.withColumn("period", F.expr("explode(array(period - 1, period, period + 1))"))
 
 
-def _sharing_period(rows: DataFrame, others: DataFrame) -> DataFrame:
-    return rows.join(others.select(*_SHIP_PERIOD).distinct(), _SHIP_PERIOD, "left_semi")
+def _near(rows: DataFrame, time: str, others: DataFrame, other_time: str) -> DataFrame:
+    """The rows that may lie within ``MAX_OFFSET`` of one of their ship's ``others``."""
+    periods = _in_reach(_in_own_period(others, other_time).select(*_SHIP_PERIOD).distinct())
+    return join_lookup(_in_own_period(rows, time), periods, _SHIP_PERIOD, "left_semi").select(*rows.columns)
 
 
-def _nearest_fixes(reports: DataFrame, fixes: DataFrame) -> DataFrame:
-    """Give each report the nearer of the fixes just before and just after it.
+def _nearest_fixes(instants: DataFrame, fixes: DataFrame) -> DataFrame:
+    """Give each distinct ship and report time the nearer of the fixes just before and just after it.
 
-    A window holds one ship's reports of one period, and one fix per instant of that period and its neighbours.
+    Report times are whole seconds, so only the first and last fix of each second can be the nearest. A window holds
+    one ship's seconds of three periods, however much the ship sends.
     """
-    candidates = first_row(fixes, [*_SHIP_PERIOD, "polled_at"], ["position_id"]).selectExpr(
-        *_SHIP_PERIOD, "polled_at AS time", "struct(position_id, polled_at, lat, lon) AS fix"
+    fix = F.struct("position_id", "polled_at", "lat", "lon")
+    seconds = fixes.groupBy("mmsi", F.timestamp_seconds(F.unix_seconds("polled_at")).alias("time")).agg(
+        F.min_by(fix, F.struct(*TRACK_ORDER)).alias("first_fix"),
+        F.max_by(fix, F.struct("polled_at", F.bitwise_not("position_id"))).alias("last_fix"),
     )
-    sides = ", ".join(
-        f"last(fix, true) OVER (PARTITION BY mmsi, period ORDER BY time {way}, report_id ROWS UNBOUNDED PRECEDING)"
-        for way in ("ASC", "DESC")
-    )
-    gaps = "transform(sides, fix -> struct(abs(unix_micros(fix.polled_at) - unix_micros(time)) AS gap, fix AS fix))"
+    probes = _in_own_period(instants.withColumn("time", F.col("reported_at")), "time")
+    timeline = probes.unionByName(_in_reach(_in_own_period(seconds, "time")), allowMissingColumns=True)
+
+    # A report comes before the fixes of its own second.
+    ship_period = Window.partitionBy(*_SHIP_PERIOD).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = F.last("last_fix", ignorenulls=True).over(ship_period.orderBy("time", F.asc_nulls_last("reported_at")))
+    after = F.last("first_fix", ignorenulls=True).over(ship_period.orderBy(F.desc("time"), "reported_at"))
+
+    def if_in_reach(side: str) -> Column:
+        gap = F.abs(micros_between("reported_at", f"{side}.polled_at"))
+        return F.when(gap <= MAX_OFFSET, F.struct(gap.alias("gap_micros"), F.col(side).alias("fix")))
+
     return (
-        reports.withColumn("time", F.col("reported_at"))
-        .unionByName(candidates, allowMissingColumns=True)
-        .withColumn("sides", F.expr(f"array({sides})"))
-        .where("report_id IS NOT NULL")
-        .withColumn("nearest", F.expr(f"array_min(filter({gaps}, side -> side.gap <= {MAX_OFFSET}))"))
-        .selectExpr(*reports.columns, "nearest.fix.*", "nearest.gap AS gap_micros")
+        timeline.withColumns({"before": before, "after": after})
+        .where("reported_at IS NOT NULL")
+        .withColumn("nearest", F.least(if_in_reach("before"), if_in_reach("after")))
+        .select(*_INSTANT, "nearest.fix.*", "nearest.gap_micros")
         .withColumn("offset_s", seconds_between("reported_at", "polled_at"))
     )

@@ -22,8 +22,8 @@ _FIX = (*TRACK_ORDER, "lat", "lon", "speed_kn", "course_deg")
 
 def _newest_per_ship(fixes: DataFrame) -> DataFrame:
     ships = fixes.groupBy("mmsi").agg(
-        F.expr(f"max(struct({', '.join(_FIX)})) AS fix"),
-        F.expr("min(first_seen_at) AS first_seen_at"),
+        F.expr(f"max(struct({', '.join(_FIX)}))").alias("fix"),
+        F.min("first_seen_at").alias("first_seen_at"),
         *newest_stamped(["ship_name"]),
     )
     return ships.selectExpr("* EXCEPT (fix)", "fix.*")
@@ -40,10 +40,10 @@ def _merge_spans(spans: DataFrame) -> DataFrame:
         .withColumn("session", F.expr(f"count(dark_before_s) OVER ({in_order})"))
         .groupBy("mmsi", "session")
         .agg(
-            F.expr("min(started_at) AS started_at"),
-            F.expr("max(ended_at) AS ended_at"),
-            F.expr("sum(n_fixes) AS n_fixes"),
-            F.expr("max(dark_before_s) AS dark_before_s"),
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            F.sum("n_fixes").alias("n_fixes"),
+            F.max("dark_before_s").alias("dark_before_s"),
         )
     )
 
@@ -94,10 +94,10 @@ def track_signal_sessions(positions: DataFrame, output_dir: str, interval: str |
     def apply_batch(fixes: DataFrame, batch_id: int) -> None:
         new_fixes, _ = admit(ledger, fixes, "position_id", batch_id)
         spans = new_fixes.groupBy("mmsi", period_number("polled_at", MAX_SILENCE).alias("period")).agg(
-            F.expr("min(polled_at) AS started_at"),
-            F.expr("max(polled_at) AS ended_at"),
-            F.expr("count(*) AS n_fixes"),
-            F.expr("bigint(NULL) AS dark_before_s"),
+            F.min("polled_at").alias("started_at"),
+            F.max("polled_at").alias("ended_at"),
+            F.count("*").alias("n_fixes"),
+            F.expr("bigint(NULL)").alias("dark_before_s"),
         )
         sessions.upsert(spans, batch_id)
 

@@ -8,9 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hullmark.functions.clock import HOUR, micros_between, utc_day_sql, utc_hour
 from hullmark.operators.zones import ZoneGrid
-from hullmark.primitives.sequences import slice_by_time, with_previous
-from hullmark.primitives.skew import Lookup
-from hullmark.session import concurrently
+from hullmark.primitives.sequences import slice_groups, with_previous
+from hullmark.primitives.skew import join_lookup
+from hullmark.session import concurrently, materialize
 from hullmark.sources.positions import TRACK_ORDER, accepted_lines, decode_response_lines, valid_positions
 from hullmark.sources.stored_table import TableLayout
 from hullmark.streaming.feeds import start_job
@@ -20,7 +20,7 @@ _COUNTS = ("n_fixes", "n_ships", "n_stopped", "n_late")
 
 
 def _add_counts(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(*_ZONE_HOUR).agg(*(F.expr(f"sum({count}) AS {count}") for count in _COUNTS))
+    return counts.groupBy(*_ZONE_HOUR).agg(*(F.sum(count).alias(count) for count in _COUNTS))
 
 
 def _newest_revision(events: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def _newest_revision(events: DataFrame) -> DataFrame:
 
 def _first_and_last_of_day(fixes: DataFrame) -> DataFrame:
     fix = "struct(polled_at, position_id, zones)"
-    ends = fixes.groupBy("mmsi", "day").agg(F.expr(f"array(min({fix}), max({fix})) AS ends"))
+    ends = fixes.groupBy("mmsi", "day").agg(F.expr(f"array(min({fix}), max({fix}))").alias("ends"))
     return ends.selectExpr("mmsi", "day", "inline(ends)")
 
 
@@ -97,15 +97,17 @@ def count_hourly_traffic(
     def apply_batch(fixes: DataFrame, batch_id: int) -> None:
         arrived, days = ledger.append(grid.match(fixes), batch_id)
         touched = arrived.select(*ship_hour).distinct()
-        earlier = ledger.read(days, before_batch=batch_id).join(touched, ship_hour, "left_semi")
+        earlier = join_lookup(ledger.read(days, before_batch=batch_id), touched, ship_hour, "left_semi")
         additions = (
             _mark_new(arrived, earlier)
+            .groupBy(*arrived.columns)
+            .agg(F.bool_and("is_new").alias("is_new"))
             .groupBy(*ship_hour)
             .agg(
-                F.expr("count_if(is_new) AS n_fixes"),
-                F.expr("bigint(bool_and(is_new)) AS n_ships"),
-                F.expr("count_if(is_new AND is_stopped) AS n_stopped"),
-                F.expr("count_if(is_new AND is_late) AS n_late"),
+                F.count_if("is_new").alias("n_fixes"),
+                F.expr("bigint(bool_and(is_new))").alias("n_ships"),
+                F.expr("count_if(is_new AND is_stopped)").alias("n_stopped"),
+                F.expr("count_if(is_new AND is_late)").alias("n_late"),
             )
         )
         counts.upsert(additions, batch_id)
@@ -129,33 +131,37 @@ def detect_crossings(
     crossings, ledger, day_ends = (table.open(spark, output_dir) for table in (CROSSINGS, _TAGGED_FIXES, _DAY_ENDS))
 
     def revise(arrived: DataFrame, days: list[str], batch_id: int) -> None:
-        touched = Lookup(arrived.select("mmsi", "day").distinct(), ["mmsi", "day"])
-        same_days = touched.join(ledger.read(days, before_batch=batch_id), "left_semi")
-        other_days = touched.join(day_ends.read(), "left_anti").join(touched.table, "mmsi", "left_semi")
-        events = _revised_events(_mark_new(arrived, same_days.unionByName(other_days)))
+        ship_days = arrived.select("mmsi", "day").distinct()
+        same_days = join_lookup(ledger.read(days, before_batch=batch_id), ship_days, ["mmsi", "day"], "left_semi")
+        other_days = day_ends.read().join(ship_days, "mmsi", "left_semi")
+        events = _revised_events(_mark_new(arrived, materialize(same_days.unionByName(other_days), "neighbours")))
         days_since = [day for day in ledger.days if days and day >= min(days)]
         crossings.upsert(events.withColumn("revision", F.lit(batch_id)), batch_id, days_since)
 
     def apply_batch(fixes: DataFrame, batch_id: int) -> None:
         arrived, days = ledger.append(grid.tag(fixes), batch_id)
-        concurrently(spark, lambda: revise(arrived, days, batch_id), lambda: day_ends.upsert(arrived, batch_id))
+        revise(arrived, days, batch_id)
+        # Only now, or a repeated batch would take its own fixes for earlier ones.
+        day_ends.upsert(arrived, batch_id)
 
     feed = valid_positions(positions).select("mmsi", "day", *TRACK_ORDER, "lat", "lon")
     return start_job(feed, apply_batch, output_dir, interval)
 
 
 def _mark_new(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The distinct rows of both tables; ``is_new`` marks those that ``earlier`` lacks."""
-    both = arrived.selectExpr("*", "true AS is_new").unionByName(earlier.selectExpr("*", "false AS is_new"))
-    return both.groupBy(*arrived.columns).agg(F.expr("bool_and(is_new) AS is_new"))
+    """The rows of both tables, with ``is_new`` for those that have just arrived."""
+    return arrived.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
 
 
 def _revised_events(fixes: DataFrame) -> DataFrame:
-    """The events of new fixes and of old ones that follow them; a row without zone if an old one has none."""
-    sliced = slice_by_time(fixes, ["mmsi"], "polled_at")
+    """The events of new fixes and of old ones that follow them; a row without zone if an old one has none.
+
+    A fix that is delivered again sorts right after its earlier self, and so crosses nothing.
+    """
+    order = [*TRACK_ORDER, "is_new"]
     crossed = "concat(array_except(zones, zones_before), array_except(zones_before, zones))"
     return (
-        with_previous(sliced, ["mmsi"], TRACK_ORDER, "previous", F.struct("zones", "is_new"))
+        with_previous(slice_groups(fixes, ["mmsi"], order), ["mmsi"], order, "previous", F.struct("zones", "is_new"))
         .withColumn("zones_before", F.expr("coalesce(previous.zones, array())"))
         .where("if(is_new, zones != zones_before, previous.is_new)")
         .withColumn("zone_name", F.expr(f"explode_outer({crossed})"))

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from hullmark.operators import listings
-from hullmark.primitives import graphs, skew
+from hullmark.primitives import graphs, sequences, skew
 from hullmark.sources import stored_table
 from hullmark.sources.tables import SCHEMAS, table_path
 
@@ -19,6 +19,7 @@ def lower_size_limits(monkeypatch) -> None:
     """Make a few rows take the paths meant for very large and skewed tables."""
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(skew, "HEAVY_GROUP_ROWS", 4)
+    monkeypatch.setattr(sequences, "MAX_WINDOW_ROWS", 4)
     monkeypatch.setattr(graphs, "EDGES_PER_TASK", 8)
     monkeypatch.setattr(stored_table, "MAX_REWRITE_BYTES", 0)
     monkeypatch.setattr(listings, "PAGES_PER_SLICE", 2)

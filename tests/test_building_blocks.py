@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from hullmark.operators import matching
 from hullmark.plans import fleet, fleet_sql
-from hullmark.primitives import graphs, skew
+from hullmark.primitives import graphs, sequences, skew
 from hullmark.primitives.merging import latest_per_imo
-from hullmark.primitives.sequences import SLICE, as_of_join, slice_by_time, with_previous, with_running_totals
+from hullmark.primitives.sequences import SLICE, as_of_join, slice_groups, with_previous, with_running_totals
 from hullmark.primitives.statistics import describe
 from tests.handmade import at, registry_row, write_tables
 from tests.helpers import assert_matches_sql, tuples_of
@@ -49,29 +49,50 @@ def test_size_check_counts_the_bytes_in_wide_cells(spark, monkeypatch):
     assert not skew.is_small(spark.sql("SELECT map('a', repeat('x', 2000)) AS attrs"))
 
 
-def test_a_key_with_a_third_of_the_rows_is_cut_into_small_slices(spark):
-    rows = spark.range(600_000).selectExpr("if(id % 3 = 0, -1, id % 500) AS key", "timestamp_seconds(id div 7) AS time")
-    stray = spark.sql("SELECT -1L, timestamp'9000-01-01'")
-    sizes = slice_by_time(rows.union(stray), ["key"], "time").groupBy("key", SLICE).count()
-    assert sizes.agg(F.max("count")).first()[0] < 1.1 * skew.HEAVY_GROUP_ROWS
-    assert sizes.where(f"key >= 0 AND {SLICE} IS NOT NULL").isEmpty()
+@pytest.mark.parametrize(
+    "hot_time, hot_id",
+    [("id div 7", "id"), ("7", "id"), ("7", "0")],
+    ids=["spread over a day", "sent in one instant", "copies of one row"],
+)
+def test_a_key_with_a_third_of_the_rows_is_cut_into_small_slices(spark, monkeypatch, hot_time, hot_id):
+    monkeypatch.setattr(sequences, "MAX_WINDOW_ROWS", 10_000)
+    rows = spark.range(600_000).selectExpr(
+        "if(id % 3 = 0, -1, id % 500) AS key",
+        f"timestamp_seconds(if(id % 3 = 0, {hot_time}, id div 7)) AS time",
+        f"if(id % 3 = 0, {hot_id}, id) AS id",
+    )
+    rows = rows.union(spark.sql("SELECT -1L, timestamp'9000-01-01', -1L"))
+    sliced = slice_groups(rows, ["key"], ["time", "id"])
+    sizes = tuples_of(sliced.groupBy("key", SLICE).count())
+    assert max(size for *_, size in sizes) < sequences.MAX_WINDOW_ROWS
+    assert all(number is None for key, number, _ in sizes if key >= 0)
+    assert sliced.distinct().count() == rows.distinct().count()
+
+
+def test_a_table_of_small_groups_is_left_alone(spark):
+    rows = spark.range(1000).selectExpr("id % 10 AS key", "id")
+    assert slice_groups(rows, ["key"], ["id"]) is rows
 
 
 def test_previous_value_equals_a_whole_group_window(spark, either_size):
     _, events = skewed_events(spark, 200, seed=1)
-    sliced = with_previous(slice_by_time(events, ["key"], "time"), ["key"], ["time", "id"], "before", F.col("value"))
+    repeated = slice_groups(events.union(events.where("id % 3 = 0")), ["key"], ["time", "id"])
+    sliced = with_previous(repeated, ["key"], ["time", "id"], "before", F.col("value"))
     window = "PARTITION BY key ORDER BY time, id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     assert tuples_of(sliced, "id", "before") == tuples_of(events.selectExpr("id", f"last(value, true) OVER ({window})"))
 
 
 def test_groups_beyond_the_heavy_list_are_still_right(spark, as_if_huge, monkeypatch):
     monkeypatch.setattr(skew, "MAX_HEAVY_GROUPS", 1)
+    monkeypatch.setattr(sequences, "MAX_CUTS", 15)
     test_previous_value_equals_a_whole_group_window(spark, None)
     test_lookup_join_equals_a_plain_join(spark, None, "left")
 
 
-def test_running_totals_equal_a_whole_group_window(spark):
-    events = skewed_events(spark, 200, seed=2)[1].withColumn(SLICE, F.expr("id div 16"))
+@pytest.mark.parametrize("cuts", ["fixed", "measured"])
+def test_running_totals_equal_a_whole_group_window(spark, either_size, cuts):
+    _, events = skewed_events(spark, 200, seed=2)
+    events = events.withColumn(SLICE, F.expr("id div 16")) if cuts == "fixed" else slice_groups(events, ["key"], ["id"])
     expected = events.selectExpr(
         "id", "sum(id) OVER (PARTITION BY key ORDER BY id) AS so_far", "sum(id) OVER (PARTITION BY key) AS total"
     )
@@ -84,7 +105,7 @@ def test_running_totals_equal_a_whole_group_window(spark):
 def test_as_of_join_equals_a_search_over_all_events(spark, as_if_huge, forward):
     (probes, left), (events, right) = skewed_events(spark, 120, seed=3), skewed_events(spark, 25, seed=4)
     order, repeated = ("time", "id"), left.union(left)
-    joined = as_of_join(repeated, right, "key", row_order=order, event_order=order, name="hit", forward=forward)
+    joined = as_of_join(repeated, right, ["key"], row_order=order, event_order=order, name="hit", forward=forward)
 
     def search(key, time):
         found = [(t, id_) for k, t, id_, _ in events if k == key and (t >= time if forward else t <= time)]

@@ -13,6 +13,7 @@ import pytest
 from hullmark.models import deadweight, destinations, segments, size_classes
 from hullmark.operators import tracks
 from hullmark.plans import common_sql, fleet, fleet_sql, learning, tankers, tankers_sql, tracking, tracking_sql
+from hullmark.primitives import sequences
 from hullmark.sources.tables import read_table, read_tables
 from tests.brute_force import group
 from tests.handmade import ZONES, fix, frame, report, write_tables
@@ -107,6 +108,7 @@ def test_simplified_tracks_keep_their_shape_with_few_fixes(spark, data_dir):
 
 
 def test_one_track_longer_than_a_batch_a_slice_and_a_piece(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sequences, "MAX_WINDOW_ROWS", 20_000)
     monkeypatch.setattr(tracks, "MAX_PIECE_FIXES", 7000)
     circling = [fix(n, 1, n / 1500, 5 * math.sin(n / 900), 5 * math.cos(n / 900)) for n in range(35_000)]
     data_dir = write_tables(tmp_path, map_positions=circling)

@@ -2,6 +2,7 @@
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
 from hullmark.cli import QUERIES, main
@@ -14,9 +15,11 @@ from hullmark.plans import fleet_sql
 from hullmark.sources import files
 from hullmark.sources.csv_files import read_vessels
 from hullmark.sources.tables import read_table
+from hullmark.streaming.catalog import JOBS
 from tests.handmade import (
     SITE,
     ZONES,
+    arrow_table,
     at,
     detail_html,
     detail_page,
@@ -261,6 +264,16 @@ def test_the_usual_length_rule_keeps_long_ships(spark, sample_dir):
         ("build-details --head 5 --output-dir {out}", "status", "details"),
         ("rebuild-database --output-dir {out}", "non_lng", "fleet"),
         ("clean-details --sigma-col length_m --output-dir {out}", "course_deg", "vessels"),
+        ("snapshot-candidates --output-dir {out}", "segment", "candidates/segment=non_lng"),
+        ("resume-details --output-dir {out}", "first_status", None),
+        ("plan-listing-fetches 4242 --page-start 2 --output-dir {out}", "missing", "fetch_list"),
+        ("plan-detail-fetches --output-dir {out}", "first_row_seq", "fetch_list"),
+        ("validate-pages --output-dir {out}", "is_current", "quarantine"),
+        ("compact-pages --output-dir {out}", "n_versions", "pages/kind=detail"),
+        ("upsert-master --output-dir {out}", "last_row_seq", None),
+        ("merge-archive --output-dir {out}", "archive", "rejected_positions"),
+        ("merge-responses --output-dir {out}", "response", "rejected_lines"),
+        ("store-reports --output-dir {out}", "etastamp", "reports/status=typed"),
         ("zone-snapshot Alder", "Alder", None),
         ("zone-snapshot Houston --us-ports", "zone_name", None),
         ("query tonnage_share --save-to {out}/share", "large_gt", "share"),
@@ -270,3 +283,23 @@ def test_commands(spark, awkward_dir, tmp_path, capsys, command, printed, writte
     main([*command.format(out=tmp_path).split(), "--data-dir", awkward_dir])
     assert printed in capsys.readouterr().out
     assert written is None or any((tmp_path / written).glob("part-*"))
+
+
+def test_the_stream_command_continues_with_the_files_that_arrived_since(spark, awkward_dir, tmp_path):
+    feed = tmp_path / "inbox/map_positions"
+    feed.mkdir(parents=True)
+    command = f"stream zone-crossings --inbox {feed.parent} --data-dir {awkward_dir} --output-dir {tmp_path}/out"
+    inside, outside = (4.5, -2.5), (40, 40)
+    deliveries = ([fix(1, 5, 0, *inside), fix(3, 5, 50, *inside)], [fix(2, 5, 25, *outside), fix(1, 5, 0, *inside)])
+    for number, fixes in enumerate(deliveries):
+        pq.write_table(arrow_table("map_positions", fixes), feed / f"{number}.parquet")
+        main(command.split())
+    crossings = JOBS["zone-crossings"].result.open(spark, f"{tmp_path}/out").read()
+    assert tuples_of(crossings, "position_id", "crossing") == [(1, "enter"), (2, "exit"), (3, "enter")]
+
+
+def test_queries_can_be_listed_and_explained(capsys):
+    main(["describe"])
+    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
+    main(["describe", "floating_storage"])
+    assert "offshore" in capsys.readouterr().out

@@ -37,6 +37,7 @@ STATED_IN_SQL = {
     fleet.size_outlier_audit: fleet_sql.SIZE_OUTLIER_AUDIT,
     fleet.upsert_vessel_master: fleet_sql.VESSEL_MASTER,
     fleet.owner_flag_tonnage: fleet_sql.OWNER_FLAG_TONNAGE,
+    fleet.flag_changes: fleet_sql.FLAG_CHANGES,
     fleet.fleet_deliveries: fleet_sql.FLEET_DELIVERIES,
     fleet.vessel_barrel_capacity: fleet_sql.BARREL_CAPACITY,
     fleet.fleet_capacity_by_grade: fleet_sql.CAPACITY_BY_GRADE,
@@ -61,6 +62,8 @@ STATED_IN_SQL = {
     tankers.load_vessel_reports: tankers_sql.TYPED_REPORTS,
     tankers.positions_with_report: tankers_sql.POSITIONS_WITH_REPORT,
     tankers.expected_arrivals: tankers_sql.EXPECTED_ARRIVALS,
+    tankers.eta_accuracy: tankers_sql.ETA_ACCURACY,
+    tankers.shared_radio_ships: tankers_sql.SHARED_RADIO_SHIPS,
     tankers.vessel_identity_groups: tankers_sql.IDENTITY_GROUPS,
     tankers.draught_changes: tankers_sql.DRAUGHT_CHANGES,
     tankers.tanker_directory: tankers_sql.TANKER_DIRECTORY,
@@ -68,6 +71,8 @@ STATED_IN_SQL = {
     tankers.zone_oil_flows: tankers_sql.ZONE_OIL_FLOWS,
     tankers.oil_trade_routes: tankers_sql.OIL_TRADE_ROUTES,
     tankers.oil_on_water: tankers_sql.OIL_ON_WATER,
+    tankers.tanker_tonne_miles: tankers_sql.TANKER_TONNE_MILES,
+    tankers.dark_periods: tankers_sql.DARK_PERIODS,
     tankers.floating_storage: tankers_sql.FLOATING_STORAGE,
     live.stream_zone_sightings: live_sql.ZONE_SIGHTINGS,
     live.stream_zone_hourly_counts: live_sql.ZONE_HOURLY_COUNTS,
