@@ -8,7 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hullmark.operators.page_store import copy_counts, current_page_ids, current_pages
+from hullmark.operators.page_store import copy_counts, current_page_ids
+from hullmark.session import concurrently, materialize
 from hullmark.sources.pages import quarantine_pages, scan_pages
 from hullmark.sources.tables import write_snapshot
 
@@ -42,16 +43,21 @@ def validate_page_store(pages_by_kind: Mapping[str, DataFrame], output_dir: str)
 def compact_page_store(listing_pages: DataFrame, detail_pages: DataFrame, output_dir: str) -> DataFrame:
     """Write a new store, ``pages``, with only the current copy of each URL, and return it.
 
-    A listing whose current copy is broken is left out and named in ``evicted``, so that it is fetched again.
+    A listing whose current copy is broken is left out and named in ``evicted``, so that it is fetched again. What
+    to keep is decided on ids, and the HTML is then fetched by the unique ``page_id``.
     """
-    listings = current_pages(listing_pages)
-    evicted = write_snapshot(quarantine_pages(listings, "listing"), f"{output_dir}/evicted")
 
-    def described(kind: str, current: DataFrame, copies: DataFrame) -> DataFrame:
-        extras = {"kind": F.lit(kind), "html_bytes": F.expr("bigint(octet_length(html))")}
-        return current.join(copy_counts(copies), "url").withColumns(extras)
+    def listings_to_keep() -> DataFrame:
+        current = materialize(copy_counts(listing_pages), "current-listings")
+        broken = quarantine_pages(listing_pages.join(current, "page_id", "left_semi"), "listing")
+        return current.join(write_snapshot(broken, f"{output_dir}/evicted"), "page_id", "left_anti")
 
-    store = described("listing", listings.join(evicted, "page_id", "left_anti"), listing_pages).unionByName(
-        described("detail", current_pages(detail_pages), detail_pages)
+    def with_html(kind: str, pages: DataFrame, kept: DataFrame) -> DataFrame:
+        extras = {"kind": F.lit(kind), "html_bytes": F.octet_length("html").cast("bigint")}
+        return pages.join(kept, "page_id").withColumns(extras)
+
+    listings, details = concurrently(
+        listing_pages.sparkSession, listings_to_keep, lambda: materialize(copy_counts(detail_pages), "current-details")
     )
+    store = with_html("listing", listing_pages, listings).unionByName(with_html("detail", detail_pages, details))
     return write_snapshot(store, f"{output_dir}/pages", partition_by="kind")

@@ -74,8 +74,12 @@ def read_exports(files: DataFrame, output_dir: str) -> DataFrame:
 
 def import_exports(files: DataFrame, output_dir: str) -> DataFrame:
     """Load delivered CSV files into the typed table ``vessels``. Files of no known layout go to ``quarantine``."""
-    write_snapshot(exports.quarantine_exports(files), f"{output_dir}/quarantine")
-    return write_snapshot(exports.conform_exports(files), f"{output_dir}/vessels")
+    vessels, _ = concurrently(
+        files.sparkSession,
+        lambda: write_snapshot(exports.conform_exports(files), f"{output_dir}/vessels"),
+        lambda: write_snapshot(exports.quarantine_exports(files), f"{output_dir}/quarantine"),
+    )
+    return vessels
 
 
 def as_seeds(pages: DataFrame, seeds: DataFrame | Iterable[int]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hullmark.operators.traffic import daily_ship_sketches, estimate_zone_ships
 from hullmark.primitives.merging import first_row
-from hullmark.session import concurrently
+from hullmark.session import concurrently, materialize
 from hullmark.sources import positions, reports
 from hullmark.sources.stored_table import TableLayout
 from hullmark.sources.tables import write_snapshot
@@ -58,7 +58,7 @@ def merge_archive(archive: DataFrame, output_dir: str) -> DataFrame:
 
 def merge_responses(responses: DataFrame, output_dir: str) -> DataFrame:
     """Merge the fixes in newly polled map responses into ``POSITION_HISTORY``. Other days keep their files."""
-    fixes = decode_responses(responses, output_dir)
+    fixes = materialize(decode_responses(responses, output_dir), "fixes")
     return _merge_history(fixes.selectExpr("*", "'response' AS origin", "response_id AS source_id"), output_dir)
 
 

@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hullmark.functions.columns import evaluated_once
-from hullmark.functions.text import without_unit
+from hullmark.functions.text import non_empty, without_unit
 from hullmark.operators.page_store import current_pages, missing_pages, resolve_pages
 from hullmark.primitives.sequences import slice_groups, with_previous, with_running_totals
 from hullmark.primitives.skew import join_lookup
 from hullmark.session import materialize
-from hullmark.sources.pages import extract_params, scan_pages, tidy_param
+from hullmark.sources.pages import scan_pages, tidy_param
 
 DETAIL_PATH_PREFIX = "/vessels"
 REPORT_LABEL = "last_report_ts"
@@ -156,17 +156,24 @@ def attribute_history(pages: DataFrame, labels: Sequence[str] = TRACKED_LABELS)
 
 
 def label_census(pages: DataFrame) -> DataFrame:
-    """Which labels detail pages use, how well they are filled and when they were seen, to notice layout changes."""
-    scanned = materialize(scan_pages(pages.select("page_id", "fetched_at", "html"), "detail", ["params"]), "params")
+    """Which labels detail pages use, how well they are filled and when they were seen, to notice layout changes.
+
+    A page counts for a label at its first pair with it, so only distinct values are shuffled, and not every pair.
+    """
+    scanned = materialize(scan_pages(pages.select("fetched_at", "html"), "detail", ["params"]), "params")
     n_usable_pages = scanned.selectExpr("count_if(reason IS NULL)").scalar()
+    tidied = F.transform("params", lambda param: F.struct(param["section"].alias("section"), *tidy_param(param)))
     return (
-        extract_params(scanned, ["page_id", "fetched_at"])
-        .groupBy("section", "label")
+        scanned.withColumn("pairs", tidied)
+        .withColumn("names", F.transform("pairs", lambda pair: F.concat(pair["section"], pair["label"])))
+        .withColumn("firsts", F.transform("names", lambda name, pos: F.array_position("names", name) == pos + 1))
+        .select("fetched_at", F.inline(F.arrays_zip("pairs", "firsts")).alias("pair", "is_first"))
+        .groupBy("pair.section", "pair.label")
         .agg(
             F.count("*").alias("n_pairs"),
-            F.count_distinct("page_id").alias("n_pages"),
-            F.expr("count_if(value_text = '')").alias("n_empty"),
-            F.expr("count(DISTINCT nullif(value_text, ''))").alias("n_values"),
+            F.count_if("is_first").alias("n_pages"),
+            F.count_if(F.col("pair.value_text") == "").alias("n_empty"),
+            F.count_distinct(non_empty("pair.value_text")).alias("n_values"),
             F.min("fetched_at").alias("first_seen"),
             F.max("fetched_at").alias("last_seen"),
         )

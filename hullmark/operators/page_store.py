@@ -54,6 +54,10 @@ def missing_pages(
 
 
 def copy_counts(pages: DataFrame) -> DataFrame:
-    """Per URL, ``n_copies`` stored and ``n_versions`` of differing HTML. Only digests are shuffled."""
-    digests = pages.selectExpr("url", "sha2(html, 256) AS digest")
-    return digests.groupBy("url").agg(F.count("*").alias("n_copies"), F.count_distinct("digest").alias("n_versions"))
+    """Per URL, the current ``page_id``, ``n_copies`` and ``n_versions`` of differing HTML. No HTML is shuffled."""
+    per_url = pages.groupBy("url").agg(
+        F.max("page_id").alias("page_id"),
+        F.count("*").alias("n_copies"),
+        F.count_distinct(F.sha2("html", 256)).alias("n_versions"),
+    )
+    return per_url.drop("url")

@@ -22,35 +22,57 @@ _MAIN_ATTRIBUTES = ("ship_type", "flag", "draught", "nt", "dw")
 
 
 def vessel_type_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The site's vessel types by code."""
+    """The site's vessel types by code.
+
+    Read from the last stored search form. These are the codes that a registry can be built for.
+    """
     return listings.vessel_type_catalog(read_table(spark, data_dir, "index_pages"))
 
 
 def extract_listing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every ship on every stored listing page, typed."""
+    """Every ship on every stored listing page, typed.
+
+    One row per page and position, older copies included, so that any registry value can be traced to its page. Broken
+    pages give none.
+    """
     return pages.extract_listing_rows(read_table(spark, data_dir, "listing_pages").select("page_id", "html"))
 
 
 def listing_pagination(spark: SparkSession, data_dir: str, page_start: int = 2, page_max: int = 40) -> DataFrame:
-    """Each listing page's stated total, and whether a crawl over the given page range would use it."""
+    """Each listing page's stated total, and whether a crawl over the given page range would use it.
+
+    One row per vessel type and page number, to explain why a registry ends where it does.
+    """
     paged = listings.scan_listings(read_table(spark, data_dir, "listing_pages")).where("type_code >= 0")
     states = listings.pagination_states(paged, page_start, page_max)
     return states.select("type_code", "page_no", "page_id", "page_last", "state")
 
 
 def listing_fetch_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listing pages that a restarted crawl still has to fetch."""
+    """The listing pages that a restarted crawl still has to fetch.
+
+    One row per missing or broken page of a requested type, up to the largest total that its pages state. The list is
+    also written as CSV for the crawler.
+    """
     stored, seeds = read_tables(spark, data_dir, "listing_pages", "crawl_requests")
     return registry.plan_listing_fetches(stored, seeds, SITE_URL, scratch_folder(spark, "listing-backlog"))
 
 
 def listing_changes(spark: SparkSession, data_dir: str, since: datetime = CUTOFF) -> DataFrame:
-    """Ships added to, removed from or changed in the listings."""
+    """Ships added to, removed from or changed in the listings.
+
+    One row per IMO that differs between the page store at ``since`` and now, with its old and new name, country and
+    tonnage.
+    """
     return listings.listing_changes(read_table(spark, data_dir, "listing_pages"), since)
 
 
 def build_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed registry of all requested vessel types, also written as CSV per type."""
+    """The typed registry of all requested vessel types, also written as CSV per type.
+
+    One row per ship on the current, usable pages of each type, through the page that completes it. Ships that are
+    listed twice stay twice.
+    """
     stored, seeds = read_tables(spark, data_dir, "listing_pages", "crawl_requests")
     return registry.build_registry(stored, seeds, SITE_URL, scratch_folder(spark, "registry"))
 
@@ -58,7 +80,11 @@ def build_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_registry_types(
     spark: SparkSession, data_dir: str, type_codes: Sequence[int] = CRUDE_AND_LNG_TANKERS, built_at: datetime = CUTOFF
 ) -> DataFrame:
-    """The CSV registry as it was at ``built_at``, after only the given types have been brought up to date."""
+    """The CSV registry as it was at ``built_at``, after only the given types have been brought up to date.
+
+    Tanker listings are refreshed more often than the rest. The files of other types are not touched, and the result
+    is the whole folder as read back.
+    """
     stored, seeds = read_tables(spark, data_dir, "listing_pages", "crawl_requests")
     output_dir = scratch_folder(spark, "registry")
     registry.build_registry(fetched_before(stored, built_at), seeds, SITE_URL, output_dir)
@@ -67,43 +93,71 @@ def refresh_registry_types(
 
 
 def extract_ais_params(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The label and value pairs in the live-data section of every detail page."""
+    """The label and value pairs in the live-data section of every detail page.
+
+    One row per page and pair, older copies and repeated labels included, before any is chosen over another.
+    """
     return pages.extract_ais_params(read_table(spark, data_dir, "detail_pages").select("page_id", "html"))
 
 
 def extract_master_params(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The label and value pairs in the master-data section of every detail page."""
+    """The label and value pairs in the master-data section of every detail page.
+
+    One row per page and pair, older copies and repeated labels included. Placeholders such as ``N/A`` become empty.
+    """
     return pages.extract_master_params(read_table(spark, data_dir, "detail_pages").select("page_id", "html"))
 
 
 def extract_last_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each detail page's ship last reported, and how stale that was on fetching."""
+    """When each detail page's ship last reported, and how stale that was on fetching.
+
+    One row per usable stored copy. A large ``age_s`` means that the page's live data should not be trusted.
+    """
     return pages.extract_last_report(read_table(spark, data_dir, "detail_pages"))
 
 
 def detail_page_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The final attributes of each ship's current detail page."""
+    """The final attributes of each ship's current detail page.
+
+    One row per URL and label, with the last value of each and without units. This is what enrichment lays over the
+    registry.
+    """
     return enrichment.detail_page_attributes(read_table(spark, data_dir, "detail_pages"))
 
 
 def detail_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dated history of each ship's flag, type and tonnage."""
+    """A dated history of each ship's flag, type and tonnage.
+
+    One row per URL, label and run of equal values over the stored copies, to tell what was known about a ship on a
+    given day.
+    """
     return enrichment.attribute_history(read_table(spark, data_dir, "detail_pages"))
 
 
 def page_label_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labels that detail pages use, how well they are filled and when they appeared."""
+    """The labels that detail pages use, how well they are filled and when they appeared.
+
+    One row per section and exact label. A new spelling, or a label that stops appearing, is the first sign of a
+    layout change.
+    """
     return enrichment.label_census(read_table(spark, data_dir, "detail_pages"))
 
 
 def detail_fetch_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The detail pages that a restarted enrichment still has to fetch."""
+    """The detail pages that a restarted enrichment still has to fetch.
+
+    One row per missing or broken page, however many registry rows want it. The list is also written as CSV for the
+    crawler.
+    """
     raw, stored = read_tables(spark, data_dir, "registry_raw", "detail_pages")
     return details.plan_detail_fetches(raw, stored, SITE_URL, scratch_folder(spark, "detail-backlog"))
 
 
 def build_details(spark: SparkSession, data_dir: str, head: int | None = None) -> DataFrame:
-    """The registry's large non-LNG ships enriched from their detail pages, also written as CSV."""
+    """The registry's large non-LNG ships enriched from their detail pages, also written as CSV.
+
+    One row per candidate. ``status`` says whether it was enriched, or had no link, no stored page or a broken one.
+    """
     raw = read_vessels(spark, table_path(data_dir, "registry_raw"), "registry")
     stored = read_table(spark, data_dir, "detail_pages")
     enriched = details.build_details(raw, stored, SITE_URL, scratch_folder(spark, "details"), head)
@@ -113,13 +167,19 @@ def build_details(spark: SparkSession, data_dir: str, head: int | None = None) -
 
 
 def build_details_head(spark: SparkSession, data_dir: str, head: int = 50) -> DataFrame:
-    """A trial run of the enrichment on the first ``head`` candidates, numbered in file order."""
+    """A trial run of the enrichment on the first ``head`` candidates, numbered in file order.
+
+    Only their pages are parsed, so this is a cheap way to try a new registry or page store.
+    """
     trial = build_details(spark, data_dir, head).select("row_seq", "imo", "status", *_MAIN_ATTRIBUTES)
     return trial.selectExpr("row_seq", "row_number() OVER (ORDER BY row_seq) AS head_pos", "* EXCEPT (row_seq)")
 
 
 def resume_build_details(spark: SparkSession, data_dir: str, stopped_at: datetime = CUTOFF) -> DataFrame:
-    """An enrichment that stopped at ``stopped_at`` and was continued later, with the rows that had to be redone."""
+    """An enrichment that stopped at ``stopped_at`` and was continued later, with the rows that had to be redone.
+
+    The result equals that of one uninterrupted run, but the second run parses only pages that the first did not use.
+    """
     raw, stored = read_tables(spark, data_dir, "registry_raw", "detail_pages")
     output_dir = scratch_folder(spark, "details")
     details.resume_details(raw, fetched_before(stored, stopped_at), SITE_URL, output_dir)
@@ -129,30 +189,47 @@ def resume_build_details(spark: SparkSession, data_dir: str, stopped_at: datetim
 
 
 def rebuild_fleet_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One enriched row per large ship, built from the stored pages alone."""
+    """One enriched row per large ship, built from the stored pages alone.
+
+    Listing, selection and enrichment run as one job that saves each stage and continues after a stop.
+    """
     tables = read_tables(spark, data_dir, "listing_pages", "crawl_requests", "detail_pages")
     return fleet_database.rebuild_fleet_database(*tables, SITE_URL, scratch_folder(spark, "fleet-database"))
 
 
 def quarantine_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every unusable stored page, with the reason."""
+    """Every unusable stored page, with the reason.
+
+    The copies are saved with their HTML for inspection. ``is_current`` marks those that no later copy has replaced.
+    """
     by_kind = {kind: read_table(spark, data_dir, f"{kind}_pages") for kind in pages.PAGE_KINDS}
     return page_store.validate_page_store(by_kind, scratch_folder(spark, "quarantine")).drop("html")
 
 
 def compact_page_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The page store rewritten with only each URL's current copy, and without broken listings."""
+    """The page store rewritten with only each URL's current copy, and without broken listings.
+
+    One row per remaining URL, with how many copies and different versions it had. Evicted listings will be fetched
+    again.
+    """
     tables = read_tables(spark, data_dir, "listing_pages", "detail_pages")
     store = page_store.compact_page_store(*tables, scratch_folder(spark, "page-store"))
     return store.select("kind", "url", "page_id", "fetched_at", "html_bytes", "n_copies", "n_versions")
 
 
 def read_vessel_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every cell of the delivered CSV files, as text and in order."""
+    """Every cell of the delivered CSV files, as text and in order.
+
+    One row per file, record and column, exactly as delivered. Files whose header fits no known layout are quarantined
+    whole.
+    """
     return registry.read_exports(read_table(spark, data_dir, "export_files"), scratch_folder(spark, "exports"))
 
 
 def conform_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered CSV files of all three layouts as one typed vessel table."""
+    """The delivered CSV files of all three layouts as one typed vessel table.
+
+    One row per record under common column names, so that downloads of any kind can be queried together.
+    """
     files = read_table(spark, data_dir, "export_files")
     return registry.import_exports(files, scratch_folder(spark, "exports")).drop("other_cells")

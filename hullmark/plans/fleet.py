@@ -14,86 +14,143 @@ from hullmark.sources.tables import consecutive_batches, read_table, read_tables
 
 
 def type_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The registry's rows that have an IMO, with tonnage, length and width as numbers."""
+    """The registry's rows that have an IMO, with tonnage, length and width as numbers.
+
+    Most fleet reports start from this. Repeated IMOs stay, text columns keep their padding, and an unreadable measure
+    is null.
+    """
     typed = registry.type_registry(read_table(spark, data_dir, "registry_raw"))
     names = ("row_seq", "imo", "ship_name", "ship_type", "ship_country_owner")
     return typed.select(*names, *registry.MEASURES, "ship_details_url_path", "remarks")
 
 
 def fleet_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size statistics of the large oil and LNG carriers."""
+    """Size statistics of the large oil and LNG carriers.
+
+    One row per segment and measure, with exact quartiles, over the ships above 80,000 GT and shorter than 400 m. It
+    is the first thing to look at when a new registry arrives.
+    """
     return fleet.fleet_profile(read_vessels(spark, table_path(data_dir, "registry_raw"), "registry"))
 
 
 def candidate_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The large ships, saved as an LNG and a non-LNG table and read back."""
+    """The large ships, saved as an LNG and a non-LNG table and read back.
+
+    One row per registry row longer than 200 m or above 60,000 GT. Only these are worth the cost of fetching a detail
+    page.
+    """
     saved = snapshot_candidates(read_table(spark, data_dir, "registry_raw"), scratch_folder(spark, "candidates"))
     return saved.select("row_seq", "segment", "imo", "ship_type", *registry.MEASURES, "ship_details_url_path")
 
 
 def large_width_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Width statistics of all large ships."""
+    """Width statistics of all large ships.
+
+    A single row, whatever the ships' types. Outliers stay in, so it shows how far off the widths can be.
+    """
     return fleet.large_width_profile(type_registry(spark, data_dir))
 
 
 def approx_fleet_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate quartiles of tonnage, length and width for every ship type."""
+    """Approximate quartiles of tonnage, length and width for every ship type.
+
+    One row per type and measure, from a single pass with bounded memory. Counts and extremes are exact.
+    """
     return fleet.quartiles_by_type(type_registry(spark, data_dir))
 
 
 def tonnage_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of the fleet's gross tonnage that very large ships hold."""
+    """The share of the fleet's gross tonnage that very large ships hold.
+
+    A single row. Very large means longer than 250 m and above 80,000 GT; the share says how much of the fleet is
+    covered by following those ships alone.
+    """
     return fleet.tonnage_share(type_registry(spark, data_dir))
 
 
 def gt_class_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The oil and LNG fleets in two classes of gross tonnage."""
+    """The oil and LNG fleets in two classes of gross tonnage.
+
+    One row per segment and class, divided at 120,000 GT, which sets the very largest carriers apart. Ships without a
+    tonnage form the class ``unknown``.
+    """
     return fleet.gt_class_summary(type_registry(spark, data_dir), GT_CLASS_THRESHOLD)
 
 
 def largest_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten largest oil and LNG carriers of each owner country."""
+    """The ten largest oil and LNG carriers of each owner country.
+
+    Each ship counts once, as last listed with a tonnage. Ties go to the smaller IMO.
+    """
     return fleet.largest_carriers(type_registry(spark, data_dir))
 
 
 def converged_width_trim(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sized ship, and the pass of the repeated width filter that dropped it, if any."""
+    """Each sized ship, and the pass of the repeated width filter that dropped it, if any.
+
+    The six-sigma filter is repeated within each ship type until it settles, so that gross errors cannot hide smaller
+    ones.
+    """
     return quality.converged_width_trim(type_registry(spark, data_dir))
 
 
 def match_missing_imo(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The likeliest IMO for each registry row that lacks one."""
+    """The likeliest IMO for each registry row that lacks one.
+
+    Such rows are otherwise dropped. A match has equal tonnage, length and width, and a name at most two edits away.
+    """
     return matching.match_missing_imo(read_table(spark, data_dir, "registry_raw"))
 
 
 def reconcile_registry_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the registry and the details export know each ship and agree on its measures."""
+    """Whether the registry and the details export know each ship and agree on its measures.
+
+    One row per IMO in either source, to find what should be downloaded again.
+    """
     return quality.reconcile_registry_details(*read_tables(spark, data_dir, "registry_raw", "details_raw"))
 
 
 def type_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every details record that has an IMO, trimmed and typed."""
+    """Every details record that has an IMO, trimmed and typed.
+
+    Nothing is merged or filtered further, so this is the place to look at what a single download said.
+    """
     return details.type_details(read_table(spark, data_dir, "details_raw"))
 
 
 def details_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many cells of each measure are missing, placeholders, readable or malformed."""
+    """How many cells of each measure are missing, placeholders, readable or malformed.
+
+    One row per measure of the details export, with the number of ships that have no readable cell for it at all. A
+    jump in malformed cells means that the site has changed a format.
+    """
     return quality.details_quality_report(read_table(spark, data_dir, "details_raw"))
 
 
 def clean_vessel_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One typed row per home-flagged IMO without size outliers, saved and read back."""
+    """One typed row per home-flagged IMO without size outliers, saved and read back.
+
+    Each column takes the ship's last text for it. This is the table of ship particulars that analysts work from.
+    """
     raw = read_vessels(spark, table_path(data_dir, "details_raw"), "details")
     return vessels.save_clean_vessels(raw, scratch_folder(spark, "clean-vessels"))
 
 
 def size_outlier_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why the cleaning keeps or drops each ship."""
+    """Why the cleaning keeps or drops each ship.
+
+    One row per ship with the limits that applied, and a second verdict under a length limit based on the spread of
+    lengths, to show what the established rule costs.
+    """
     return details.size_outlier_audit(read_table(spark, data_dir, "details_raw"))
 
 
 def upsert_vessel_master(spark: SparkSession, data_dir: str, n_batches: int = 3) -> DataFrame:
-    """The master table after the details export was merged in batches, the first of them delivered twice."""
+    """The master table after the details export was merged in batches, the first of them delivered twice.
+
+    One row per IMO with the newest known value of each column. Neither the order of batches nor a repeated one
+    changes it.
+    """
     batches = consecutive_batches(read_table(spark, data_dir, "details_raw"), "row_seq", n_batches)
     output_dir = scratch_folder(spark, "vessel-master")
     for batch in [*batches, batches[0]]:
@@ -102,25 +159,45 @@ def upsert_vessel_master(spark: SparkSession, data_dir: str, n_batches: int = 3)
 
 
 def owner_flag_tonnage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fleet size by owner country and flag, with subtotals."""
+    """Fleet size by owner country and flag, with subtotals.
+
+    ``level`` says whether a row is a pair, an owner, a flag or the total. ``n_foreign`` shows how much of a country's
+    fleet flies other flags.
+    """
     return fleet.owner_flag_tonnage(read_table(spark, data_dir, "details_raw"))
 
 
 def flag_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ships moving from one flag to another."""
+    """Ships moving from one flag to another.
+
+    One row per ordered pair of flags. Reflagging, above all under a new name, is a common way to hide a tanker's
+    past.
+    """
     return identity.flag_changes(read_table(spark, data_dir, "details_raw"))
 
 
 def fleet_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The age structure of the oil and LNG fleets."""
+    """The age structure of the oil and LNG fleets.
+
+    One row per segment and year built, with running totals of deadweight, to show how much capacity is nearing the
+    end of its life.
+    """
     return fleet.fleet_deliveries(read_table(spark, data_dir, "details_raw"))
 
 
 def vessel_barrel_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each oil carrier's capacity in tonnes and barrels."""
+    """Each oil carrier's capacity in tonnes and barrels.
+
+    The oil trade counts in barrels and shipping in deadweight. One row per ship gives the conversion for crude, and
+    its range from fuel oil to gasoline.
+    """
     return cargo.vessel_barrel_capacity(read_table(spark, data_dir, "details_raw"))
 
 
 def fleet_capacity_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The barrels of each cargo grade that each flag's oil fleet could carry."""
+    """The barrels of each cargo grade that each flag's oil fleet could carry.
+
+    One row per flag and grade, converted both by density and by tonnes per barrel. A figure is null if the grade
+    lacks its divisor.
+    """
     return cargo.fleet_capacity_by_grade(*read_tables(spark, data_dir, "details_raw", "cargo_grades"))

@@ -12,43 +12,67 @@ from hullmark.sources.tables import read_table, read_tables
 
 
 def deadweight_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How deadweight scales with gross tonnage, per ship type."""
+    """How deadweight scales with gross tonnage, per ship type.
+
+    One row per type with at least ten ships: a least-squares line through the logarithms, and how well it fits.
+    """
     return deadweight.deadweight_regression(read_table(spark, data_dir, "details_raw"))
 
 
 def impute_deadweight(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ship's deadweight as predicted from its other particulars."""
+    """Each ship's deadweight as predicted from its other particulars.
+
+    It stands in for cargo capacity where the deadweight is missing. The report gives the error on held-out ships.
+    """
     estimates = deadweight.impute_deadweight(read_table(spark, data_dir, "details_raw"))
     return estimates.publish(scratch_folder(spark, "deadweight"))
 
 
 def classify_ship_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each ship's measures are those of an oil carrier, an LNG carrier or another ship."""
+    """Whether each ship's measures are those of an oil carrier, an LNG carrier or another ship.
+
+    It places ships whose type is missing. The report counts held-out ships by label and prediction.
+    """
     estimates = segments.classify_ship_segment(read_table(spark, data_dir, "details_raw"))
     return estimates.publish(scratch_folder(spark, "segments"))
 
 
 def vessel_size_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each oil carrier's learned size class."""
+    """Each oil carrier's learned size class.
+
+    Five classes by deadweight, tonnage and draught take the place of one fixed boundary. The report gives their
+    centres and sizes.
+    """
     estimates = size_classes.vessel_size_clusters(read_table(spark, data_dir, "details_raw"))
     return estimates.publish(scratch_folder(spark, "size-classes"))
 
 
 def predict_next_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each departure after the cutoff, the predicted and the actual next zone."""
+    """For each departure after the cutoff, the predicted and the actual next zone.
+
+    The model learns from earlier sailings. The report compares its hit rate with always naming the commonest
+    destination.
+    """
     archive, zones = read_tables(spark, data_dir, "map_positions", "port_zones")
     estimates = next_zone.predict_next_zone(sailed_legs(archive, zones), zones, CUTOFF)
     return estimates.publish(scratch_folder(spark, "next-zone"))
 
 
 def forecast_zone_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast and actual ships per zone for the week after the cutoff."""
+    """Forecast and actual ships per zone for the week after the cutoff.
+
+    One row per zone and day. The report compares the forecast's error with that of the last two weeks' mean.
+    """
     archive, zones = read_tables(spark, data_dir, "map_positions", "port_zones")
     estimates = traffic_forecast.forecast_zone_traffic(archive, zones, CUTOFF.date())
     return estimates.publish(scratch_folder(spark, "forecast"))
 
 
 def resolve_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The zone that each typed destination stands for."""
+    """The zone that each typed destination stands for.
+
+    Crews abbreviate, misspell and combine port names. One row per text gives the meaning learned from where the ships
+    then went, and its confidence.
+    """
     tables = read_tables(spark, data_dir, "vessel_reports", "map_positions", "port_zones")
     return destinations.resolve_destinations(*tables).publish(scratch_folder(spark, "destinations"))

@@ -16,41 +16,65 @@ def _backfill(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_zone_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sighting of a ship inside a zone in the map responses."""
+    """Every sighting of a ship inside a zone in the map responses.
+
+    Responses are decoded as they arrive, and each line is appended once for every zone that contains it.
+    """
     return _backfill(spark, data_dir, "zone-sightings")
 
 
 def stream_zone_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly traffic counts per zone."""
+    """Hourly traffic counts per zone.
+
+    One row per zone and hour. Late fixes correct hours that are already stored, and repeated ones change nothing.
+    """
     return _backfill(spark, data_dir, "hourly-counts")
 
 
 def stream_zone_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An event for each time a ship entered or left a zone."""
+    """An event for each time a ship entered or left a zone.
+
+    Per ship and zone, events alternate and start with ``enter``. A late fix may add events or take earlier ones back.
+    """
     return _backfill(spark, data_dir, "zone-crossings").drop("revision")
 
 
 def stream_latest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every ship's last known position."""
+    """Every ship's last known position.
+
+    One row per radio id, with its last known name. A late or repeated row never replaces a newer one.
+    """
     return _backfill(spark, data_dir, "latest-positions").drop("ship_name_as_of")
 
 
 def stream_signal_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ship's periods of steady transmission, and how long it was dark before each."""
+    """Each ship's periods of steady transmission, and how long it was dark before each.
+
+    A silence of more than twelve hours ends a session. A late fix may join two sessions into one.
+    """
     return _backfill(spark, data_dir, "signal-sessions")
 
 
 def stream_report_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ship report once, in its latest version."""
+    """Each ship report once, in its latest version.
+
+    Reports by one radio id and IMO at one time are versions of each other, and the last received counts.
+    """
     return _backfill(spark, data_dir, "distinct-reports").drop("received_at")
 
 
 def stream_locate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ship report with the position nearest to it in time."""
+    """Each ship report with the position nearest to it in time.
+
+    Reports carry no coordinates. One with no fix within an hour stays unlocated until such a fix arrives.
+    """
     return _backfill(spark, data_dir, "located-reports").drop("gap_micros")
 
 
 def stream_registry_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per IMO from all listing pages ever stored."""
+    """One row per IMO from all listing pages ever stored.
+
+    Each column holds the ship's last listed value, so the registry can be used while the crawler is still running.
+    """
     registry = _backfill(spark, data_dir, "live-registry")
     return registry.select(*(col for col in registry.columns if not col.endswith("_as_of")))

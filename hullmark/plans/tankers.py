@@ -22,88 +22,143 @@ def _reports_and_directory(spark: SparkSession, data_dir: str) -> tuple[DataFram
 
 
 def load_vessel_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The JSON ship reports as a typed table."""
+    """The JSON ship reports as a typed table.
+
+    One row per report. An unreadable value is null in its own column; a payload that is not a JSON object is
+    quarantined.
+    """
     return store_reports(read_table(spark, data_dir, "vessel_reports"), scratch_folder(spark, "reports"))
 
 
 def positions_with_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every fix with what its ship had last reported by then."""
+    """Every fix with what its ship had last reported by then.
+
+    Positions carry no IMO, destination or draught. They are taken from a single report, and ``age_s`` says how old
+    that was.
+    """
     return declarations.positions_with_report(*read_tables(spark, data_dir, "map_positions", "vessel_reports"))
 
 
 def expected_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An arrivals board from the ships' declared destinations and times."""
+    """An arrivals board from the ships' declared destinations and times.
+
+    One row per radio id whose latest report has a destination, with the zone of that name and the ETA given its year.
+    """
     return declarations.expected_arrivals(*read_tables(spark, data_dir, "vessel_reports", "port_zones"))
 
 
 def eta_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far ships miss the arrival times that they declare."""
+    """How far ships miss the arrival times that they declare.
+
+    One row per whole day of notice, with the spread of hours late. It says how far the arrivals board can be trusted.
+    """
     raw_reports, archive, zones = read_tables(spark, data_dir, "vessel_reports", "map_positions", "port_zones")
     return declarations.eta_accuracy(raw_reports, voyages.zone_visits(archive, zones), zones)
 
 
 def shared_radio_ships(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The separate ships behind radio ids that several use."""
+    """The separate ships behind radio ids that several use.
+
+    One row per radio id and ship name, with its IMO, so that positions sent under a factory default need not be
+    thrown away.
+    """
     return identity.shared_radio_ships(*read_tables(spark, data_dir, "map_positions", "vessel_reports"))
 
 
 def vessel_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ships whose identities are entangled through shared, changed or handed-on radio ids."""
+    """Ships whose identities are entangled through shared, changed or handed-on radio ids.
+
+    One row per reported pair of IMO and radio id. In a group of more than one IMO, a radio id alone does not identify
+    a ship.
+    """
     return identity.vessel_identity_groups(read_table(spark, data_dir, "vessel_reports"))
 
 
 def draught_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loadings and discharges, seen in the draughts that ships report."""
+    """Loadings and discharges, seen in the draughts that ships report.
+
+    One row per report that differs by at least a metre from the same IMO's previous one.
+    """
     return declarations.draught_changes(materialize(_reports(spark, data_dir), "reports"))
 
 
 def tanker_directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The radio ids of oil carriers, with each ship's capacity in barrels."""
+    """The radio ids of oil carriers, with each ship's capacity in barrels.
+
+    One row per radio id, by the IMO that it last reported. This ties positions to the vessel database.
+    """
     return oil.tanker_directory(_reports(spark, data_dir), read_table(spark, data_dir, "details_raw"))
 
 
 def tanker_capacity_in_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Oil carriers and their capacity present in each zone each day."""
+    """Oil carriers and their capacity present in each zone each day.
+
+    One row per zone and day. A tanker counts once, however many fixes or radio ids it has there.
+    """
     archive, zones = read_tables(spark, data_dir, "map_positions", "port_zones")
     return oil.tanker_capacity_in_zones(archive, zones, tanker_directory(spark, data_dir))
 
 
 def zone_oil_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated barrels loaded and discharged per zone and week."""
+    """Estimated barrels loaded and discharged per zone and week.
+
+    Each change of a tanker's draught counts as a full cargo, in the zone where it last lay still, or in
+    ``(unknown)``.
+    """
     archive, zones = read_tables(spark, data_dir, "map_positions", "port_zones")
     return market.zone_oil_flows(oil.cargo_operations(*_reports_and_directory(spark, data_dir), archive, zones))
 
 
 def oil_trade_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated cargoes and barrels from each loading zone to each discharging zone."""
+    """Estimated cargoes and barrels from each loading zone to each discharging zone.
+
+    Each discharge is paired with the same ship's load just before it, which shows who supplies whom.
+    """
     archive, zones = read_tables(spark, data_dir, "map_positions", "port_zones")
     return market.oil_trade_routes(oil.cargo_operations(*_reports_and_directory(spark, data_dir), archive, zones))
 
 
 def oil_on_water(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Laden tankers and the barrels afloat in them, day by day."""
+    """Laden tankers and the barrels afloat in them, day by day.
+
+    Oil at sea is stock that no terminal reports. A ship is laden from three quarters of its design draught.
+    """
     reports = materialize(_reports(spark, data_dir), "reports")
     return market.oil_on_water(reports, read_table(spark, data_dir, "details_raw"))
 
 
 def tanker_tonne_miles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Miles, speed and tonne-miles of laden and empty tankers, day by day."""
+    """Miles, speed and tonne-miles of laden and empty tankers, day by day.
+
+    Tonne-miles measure the demand for tankers, and the speed of empty ones how keen owners are to take the next
+    cargo.
+    """
     archive = read_table(spark, data_dir, "map_positions")
     return market.tanker_tonne_miles(archive, *_reports_and_directory(spark, data_dir))
 
 
 def dark_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tankers' silences of more than a day, and whether cargo changed meanwhile."""
+    """Tankers' silences of more than a day, and whether cargo changed meanwhile.
+
+    One row per silence. A tanker that comes back deeper or higher has moved oil where nobody saw it.
+    """
     return oil.dark_periods(read_table(spark, data_dir, "map_positions"), *_reports_and_directory(spark, data_dir))
 
 
 def floating_storage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Oil carriers that lie still offshore for days."""
+    """Oil carriers that lie still offshore for days.
+
+    One row per run of at least five idle days outside all zones. A ``draught_ratio`` near 1 means that the ship is
+    full, and so is storing oil rather than waiting for work.
+    """
     idle = oil.idle_days(*read_tables(spark, data_dir, "map_positions", "port_zones"))
     return oil.floating_storage(idle, *_reports_and_directory(spark, data_dir))
 
 
 def unusual_voyages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All tracked tankers, ranked by their detours, silences, offshore stops, meetings and draught changes."""
+    """All tracked tankers, ranked by their detours, silences, offshore stops, meetings and draught changes.
+
+    One row per IMO with its signals, a score and the main reason for it, so that an analyst can review from the top.
+    """
     archive, zones = read_tables(spark, data_dir, "map_positions", "port_zones")
     return anomalies.rank_unusual(anomalies.voyage_signals(archive, zones, *_reports_and_directory(spark, data_dir)))

@@ -19,25 +19,38 @@ def _archive_and_zones(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def zone_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each zone's ordered corners and its map request."""
+    """Each zone's ordered corners and its map request.
+
+    The map service wants south-west and north-east corners, whichever two a zone was drawn with.
+    """
     return zones.zone_requests(read_table(spark, data_dir, "port_zones"), MAP_URL)
 
 
 def load_map_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The map service's responses as typed positions."""
+    """The map service's responses as typed positions.
+
+    One row per line with eight fields, a radio id and a possible place. Other non-empty lines are quarantined with a
+    reason.
+    """
     fixes = tracking.decode_responses(read_table(spark, data_dir, "map_responses"), scratch_folder(spark, "responses"))
     motion = ("lat", "lon", "course_deg", "speed_kn")
     return fixes.select("response_id", "line_no", "polled_at", "mmsi", "ship_name", *motion, "field_5", "field_8")
 
 
 def zone_snapshot(spark: SparkSession, data_dir: str, names: Iterable[str] | None = None) -> DataFrame:
-    """The ships that are now inside the named zones, or inside any."""
+    """The ships that are now inside the named zones, or inside any.
+
+    One row per zone and ship, by the ship's latest record in the map responses. An unknown zone name is an error.
+    """
     responses, port_zones = read_tables(spark, data_dir, "map_responses", "port_zones")
     return zones.zone_snapshot(positions.load_map_positions(responses), port_zones, names)
 
 
 def merge_position_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The duplicate-free position history by day: the archive, and then the newly polled responses."""
+    """The duplicate-free position history by day: the archive, and then the newly polled responses.
+
+    One row per ship, time and place. A merge rewrites only the days that it has records for, and may be repeated.
+    """
     archive, responses = read_tables(spark, data_dir, "map_positions", "map_responses")
     output_dir = scratch_folder(spark, "position-history")
     tracking.merge_archive(archive, output_dir)
@@ -45,86 +58,145 @@ def merge_position_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def positions_in_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every archived fix with each zone that contains it."""
+    """Every archived fix with each zone that contains it.
+
+    Edges count as inside, and overlapping zones give a row each. The traffic reports are built on this.
+    """
     return zones.fixes_in_zones(*_archive_and_zones(spark, data_dir), "polled_at", "lat", "lon")
 
 
 def nearest_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The zone nearest to each ship's last position, and the sailing time to it."""
+    """The zone nearest to each ship's last position, and the sailing time to it.
+
+    One row per radio id, by great-circle distance to the zone's centre. Ships at rest or without a speed get no time.
+    """
     return zones.nearest_zone(*_archive_and_zones(spark, data_dir))
 
 
 def zone_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily ship counts per zone, with first-time visitors and a seven-day average."""
+    """Daily ship counts per zone, with first-time visitors and a seven-day average.
+
+    One row per zone and day of the archive, with zeros on quiet days, so that it can be charted as it is.
+    """
     return traffic.zone_daily_traffic(*_archive_and_zones(spark, data_dir))
 
 
 def approx_zone_ships(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct ships per zone for each day and trailing week."""
+    """Estimated distinct ships per zone for each day and trailing week.
+
+    Distinct counts cannot be added up, but the stored daily sketches can be combined, so no longer period needs the
+    archive again.
+    """
     return tracking.sketch_zone_ships(*_archive_and_zones(spark, data_dir), scratch_folder(spark, "zone-ships"))
 
 
 def zone_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ships' visits to zones, with entry and exit times."""
+    """Ships' visits to zones, with entry and exit times.
+
+    One row per run of consecutive fixes inside a zone. Only a fix outside ends a visit; ``left_at`` is null until
+    there is one.
+    """
     return voyages.zone_visits(*_archive_and_zones(spark, data_dir))
 
 
 def zone_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long ships stay in each zone, and the most that were there at once."""
+    """How long ships stay in each zone, and the most that were there at once.
+
+    One row per zone, over visits of an hour or more, so that ships passing through do not count as waiting.
+    """
     return voyages.zone_congestion(zone_visits(spark, data_dir))
 
 
 def zone_legs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sailings between each pair of zones, and their typical duration."""
+    """Sailings between each pair of zones, and their typical duration.
+
+    One row per ordered pair, with the exact median. The shared default radio id is left out.
+    """
     return voyages.zone_legs(voyages.sailed_legs(*_archive_and_zones(spark, data_dir)))
 
 
 def zone_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The importance of each zone in the network of sailings."""
+    """The importance of each zone in the network of sailings.
+
+    The score is PageRank over all sailed legs: a zone ranks high if ships come to it from zones that rank high.
+    """
     archive, port_zones = _archive_and_zones(spark, data_dir)
     return voyages.zone_rank(voyages.sailed_legs(archive, port_zones), port_zones)
 
 
 def fastest_zone_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shortest sailing time between zones, over legs that ships were seen to sail."""
+    """The shortest sailing time between zones, over legs that ships were seen to sail.
+
+    One row per pair of zones that can be reached over links sailed at least three times, each at its median duration.
+    """
     return voyages.fastest_zone_routes(voyages.sailed_legs(*_archive_and_zones(spark, data_dir)))
 
 
 def ship_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of ships that lay still side by side outside all zones."""
+    """Pairs of ships that lay still side by side outside all zones.
+
+    One row per pair that ended a clock hour within 500 m of each other. Long meetings suggest a ship-to-ship
+    transfer.
+    """
     return encounters.ship_encounters(*_archive_and_zones(spark, data_dir))
 
 
 def daily_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distance that each ship sailed each day."""
+    """The distance that each ship sailed each day.
+
+    One row per radio id and day with fixes. Hops faster than 50 knots are errors and do not count.
+    """
     return tracks.daily_distance(read_table(spark, data_dir, "map_positions"))
 
 
 def position_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Impossible jumps in ships' tracks."""
+    """Impossible jumps in ships' tracks.
+
+    One row per fix more than 10 km from the one before and too far for 50 knots. They reveal bad positions and shared
+    radio ids.
+    """
     return tracks.position_jumps(read_table(spark, data_dir, "map_positions"))
 
 
 def noon_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One interpolated position per ship and day."""
+    """One interpolated position per ship and day.
+
+    Fixes come at irregular times; positions at 12:00 UTC make ships and days comparable. Gaps of more than two days
+    are not bridged.
+    """
     return tracks.noon_positions(read_table(spark, data_dir, "map_positions"))
 
 
 def simplify_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fixes that keep the shape of each ship's daily track."""
+    """The fixes that keep the shape of each ship's daily track.
+
+    For storage and maps. Every omitted fix lies within 0.02 degrees of the kept line, and a track keeps both of its
+    ends.
+    """
     return tracks.simplify_tracks(read_table(spark, data_dir, "map_positions"))
 
 
 def traffic_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Traffic per quarter-degree cell of the map."""
+    """Traffic per quarter-degree cell of the map.
+
+    One row per cell with fixes: their number, the distinct ships and the mean speed, which together show lanes and
+    waiting areas.
+    """
     return traffic.traffic_density_grid(read_table(spark, data_dir, "map_positions"))
 
 
 def anchorage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Areas in which ships lie still, as candidates for new zones."""
+    """Areas in which ships lie still, as candidates for new zones.
+
+    One row per small map cell in which at least two ships stopped, with the cluster of touching cells that it belongs
+    to.
+    """
     return traffic.anchorage_clusters(read_table(spark, data_dir, "map_positions"))
 
 
 def frequent_transmitters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The radio ids that flood each day's position feed."""
+    """The radio ids that flood each day's position feed.
+
+    One row per day and id with at least 2% of the rows delivered, such as a factory default that many ships share.
+    """
     return traffic.frequent_transmitters(read_table(spark, data_dir, "map_positions"))

@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from itertools import pairwise
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hullmark.functions.columns import quoted
@@ -90,13 +90,7 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def consecutive_batches(df: DataFrame, col: str, n_batches: int) -> list[DataFrame]:
-    """Divide a table into equal ranges of an integer or timestamp column that is never null."""
-    is_time = (col, "timestamp") in df.dtypes
-    number = F.unix_micros(col) if is_time else F.col(col)
-    first, last = df.agg(F.min(number).alias("first"), F.max(number).alias("last")).fillna(0).first()
-
-    def value(bound: int) -> Column:
-        return F.timestamp_micros(F.lit(bound)) if is_time else F.lit(bound)
-
+    """Divide a table into equal ranges of an integer column that is never null."""
+    first, last = df.agg(F.min(col), F.max(col)).fillna(0).first()
     starts = [first + (last + 1 - first) * batch_no // n_batches for batch_no in range(n_batches + 1)]
-    return [df.where(F.col(col).between(value(start), value(stop - 1))) for start, stop in pairwise(starts)]
+    return [df.where(F.col(col).between(start, stop - 1)) for start, stop in pairwise(starts)]

@@ -6,6 +6,7 @@ anything. They keep their memory in stored tables instead, of which a batch read
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hullmark.session import scratch_folder
 from hullmark.sources.stored_table import StoredTable
-from hullmark.sources.tables import SCHEMAS, consecutive_batches, read_table, table_path
+from hullmark.sources.tables import SCHEMAS, read_table, table_path
 
 ARRIVAL_TIMES = {
     "listing_pages": "fetched_at",
@@ -58,12 +59,12 @@ def replay(spark: SparkSession, data_dir: str, table: str, n_batches: int = 3) -
     """Stream the stored rows of a raw table in ``n_batches`` or more, to backfill a job.
 
     A table of many files is read where it lies, oldest files first. One with too few files to fill the batches is
-    first copied to the shared folder, one period of arrivals after another.
+    first copied to the shared folder as smaller files, in the order in which its rows arrived.
     """
     folder, rows = table_path(data_dir, table), read_table(spark, data_dir, table)
     if len(rows.inputFiles()) < n_batches:
         folder = scratch_folder(spark, f"{table}-feed")
-        for delivery in consecutive_batches(rows, ARRIVAL_TIMES[table], n_batches):
-            delivery.write.parquet(folder, mode="append")
+        in_arrival_order = rows.sortWithinPartitions(ARRIVAL_TIMES[table])
+        in_arrival_order.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_batches)).parquet(folder)
         rows = spark.read.schema(rows.schema).parquet(folder)
     return read_feed(spark, folder, table, len(rows.inputFiles()) // n_batches)
