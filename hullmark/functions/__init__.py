@@ -1 +1 @@
-"""Column expressions for vessel text, measures, time, geography and cargo. All of them run inside the JVM."""
+"""Column expressions and column rewrites for text, measures, time and geography. All run inside the JVM."""

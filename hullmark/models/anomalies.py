@@ -12,7 +12,7 @@ from hullmark.operators.encounters import ship_encounters
 from hullmark.operators.oil import UNKNOWN_ZONE, cargo_operations, tanker_positions
 from hullmark.operators.tracks import IS_SAILED, hops
 from hullmark.operators.zones import ZoneGrid
-from hullmark.primitives.sequences import slice_by_magnitude, with_running_totals
+from hullmark.primitives.sequences import with_running_totals
 from hullmark.primitives.skew import salted_join
 from hullmark.primitives.statistics import column_moments
 from hullmark.session import concurrently, materialize
@@ -106,8 +106,8 @@ def rank_unusual(signals: DataFrame) -> DataFrame:
     scored = signals.withColumns(
         {"score": F.round(sum(map(excess, SIGNALS)), 3), "main_reason": F.when(largest["size"] > 0, largest["name"])}
     )
-    ships_per_score = scored.groupBy("score").agg(F.count("*").alias("ships"))
-    counted = with_running_totals(slice_by_magnitude(ships_per_score, "score"), [], ["score"], "ships")
+    # Scores are bounded and rounded, so there are at most 30,001 of them however large the fleet is.
+    counted = with_running_totals(scored.groupBy("score").agg(F.count("*").alias("ships")), [], ["score"], "ships")
     ranks = counted.selectExpr("score", "ships_total - ships_so_far + 1 AS rank")
     return salted_join(scored, ranks, ["score"]).select(
         "rank", "imo", "mmsi", "ship_type", "barrels", "score", "main_reason", "n_fixes", *SIGNALS

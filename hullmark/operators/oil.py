@@ -35,7 +35,8 @@ def tanker_directory(reports: DataFrame, details: DataFrame) -> DataFrame:
 
 def tanker_positions(positions: DataFrame, directory: DataFrame) -> DataFrame:
     """The positions of oil carriers, materialized, so that later steps neither read nor sort those of other ships."""
-    return materialize(join_lookup(positions, directory.select("mmsi"), ["mmsi"], "left_semi"), "tanker-positions")
+    lean = positions.drop("received_at", "ship_name", "field_5", "field_8")
+    return materialize(join_lookup(lean, directory.select("mmsi"), ["mmsi"], "left_semi"), "tanker-positions")
 
 
 def with_draught(rows: DataFrame, reports: DataFrame, time: str, name: str, forward: bool = False) -> DataFrame:

@@ -115,11 +115,12 @@ def _fixes_around_noon(archive: DataFrame, max_gap: int) -> DataFrame:
 def simplify_tracks(archive: DataFrame, tolerance: float = 0.02) -> DataFrame:
     """Thin each ship's daily track so that no omitted fix is more than ``tolerance`` degrees off the kept line.
 
-    Spark groups and orders the fixes, and tasks run Douglas-Peucker on thousands of tracks at a time. A very long
-    track is cut into pieces, which keeps the error bound and costs about two more fixes per piece.
+    Spark groups and orders the fixes, and tasks run Douglas-Peucker on thousands of tracks at a time. Cutting a track
+    keeps the error bound but costs about two more fixes, so pieces are only as short as ``MAX_PIECE_FIXES`` demands.
     """
     track = ["mmsi", "day"]
-    fixes = sliced_fixes(archive, "lat", "lon", "day", track=track)
+    points = valid_positions(archive).select(*track, *TRACK_ORDER, "lat", "lon")
+    fixes = slice_groups(points, track, TRACK_ORDER, max_rows=MAX_PIECE_FIXES)
     window = slice_window(fixes, track, TRACK_ORDER)
     starts_piece = (F.dense_rank().over(window) - 1) % MAX_PIECE_FIXES == 0
     ordered = (

@@ -23,18 +23,17 @@ MAX_WINDOW_ROWS = 50_000
 MAX_CUTS = 2**16 - 1
 
 _SAMPLES_PER_SLICE = 32
-_SLICES_PER_E_FOLD = 256
 
 
-def slice_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Cut the groups that are too large for one window into slices of about equal size.
+def slice_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], max_rows: int | None = None) -> DataFrame:
+    """If a group has more than ``max_rows``, by default ``MAX_WINDOW_ROWS``, cut slices of about half that size.
 
     As in a distributed sort, a sample only decides where to cut; every row lands in a slice. The cuts follow the
     rows themselves, so neither a burst at one instant nor a stray timestamp unbalances them. Slices grow with the
     table once it would need more than ``MAX_CUTS``. ``rows`` is read several times: materialize it if it is costly.
     """
     largest, total = rows.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).fillna(0).first()
-    slice_rows = max(MAX_WINDOW_ROWS // 2, 2 * total // MAX_CUTS)
+    slice_rows = max((max_rows or MAX_WINDOW_ROWS) // 2, 2 * total // MAX_CUTS)
     if largest <= 2 * slice_rows:
         return rows
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
@@ -70,13 +69,6 @@ def _cut_at(rows: DataFrame, openers: DataFrame, keys: Sequence[str], order: Seq
     return numbered.where("NOT _is_replaced").drop("_is_replaced")
 
 
-def slice_by_magnitude(rows: DataFrame, value: str) -> DataFrame:
-    """Cut groups of distinct numbers into bands about 0.4% wide; all 64-bit integers need some 22,000."""
-    band = f"bigint(signum({value})) * floor(log1p(abs({value})) * {_SLICES_PER_E_FOLD})"
-    # Were it nullable, the summaries would get a null check of their own, and with that their own scan of the input.
-    return rows.withColumn(SLICE, F.coalesce(F.expr(band), F.lit(0)))
-
-
 def slice_keys(sliced: DataFrame, keys: Sequence[str]) -> list[str]:
     """The columns that tell the slices of ``sliced`` apart."""
     return [*keys, SLICE] if SLICE in sliced.columns else list(keys)

@@ -45,14 +45,14 @@ def heavy_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Shuffle join that spreads each heavy key of ``facts`` over many tasks.
 
-    Only the lookup rows of heavy keys are repeated. The salt is a hash of the fact row, so a retried task sends
-    every row where the first attempt did. Rows with a null key match nothing, and are spread over all tasks.
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    Only the lookup rows of heavy keys are repeated. The salt is a hash of the fact row and of its partition, which
+    spreads even identical rows, and lets a retried task send every row where the first attempt did. Rows with a null
+    key match nothing and go to any task. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     heavy = heavy_groups(facts, on)
     n_salts = F.expr(f"int(least(ceil(coalesce(_group_rows, 1) / {HEAVY_GROUP_ROWS}), {MAX_SALTS}))")
     has_null_key = F.expr(" OR ".join(f"{quoted(key)} IS NULL" for key in on))
-    row_hash = F.hash(*(quoted(name) for name, dtype in facts.dtypes if "map<" not in dtype))
+    row_hash = F.hash(F.spark_partition_id(), *(quoted(name) for name, dtype in facts.dtypes if "map<" not in dtype))
     fact_salt = F.when(has_null_key, row_hash).when(n_salts > 1, F.pmod(row_hash, n_salts)).otherwise(0)
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:

@@ -4,52 +4,57 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hullmark.primitives.sequences import slice_by_magnitude, with_running_totals
+from hullmark.primitives.sequences import slice_groups, with_running_totals
+from hullmark.session import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
 def column_moments(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """One row with ``<column>_mean`` and the sample deviation ``<column>_std`` of each column, skipping nulls."""
-    return df.selectExpr(
-        *(moment for col in cols for moment in (f"avg({col}) AS {col}_mean", f"stddev_samp({col}) AS {col}_std"))
-    )
+    means = (F.avg(col).alias(f"{col}_mean") for col in cols)
+    deviations = (F.stddev_samp(col).alias(f"{col}_std") for col in cols)
+    return df.agg(*means, *deviations)
 
 
 def describe(df: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float] = QUARTILES) -> DataFrame:
     """Per group: ``n``, ``mean``, sample ``std``, ``min``, exact interpolated quantiles and ``max``.
 
-    Spark's ``percentile`` gathers a group's values in the memory of one task. Instead, rows are first reduced to
+    Spark's ``percentile`` gathers a group's values in the memory of one task. Instead, one pass reduces the rows to
     a histogram, and a sliced running count finds the values that stand at the wanted ranks. Rows with a null key
     or value are left out.
     """
     histogram = (
         df.where(" AND ".join(f"{col} IS NOT NULL" for col in (*keys, value)))
-        .groupBy(*keys, F.col(value).alias("x"))
+        .groupBy(*keys, F.col(value).cast("double").alias("x"))
         .agg(F.count("*").alias("hits"))
-        .selectExpr(*keys, "double(x) AS x", "hits", "hits * double(x) AS mass")
+        .withColumns({"mass": F.col("hits") * F.col("x"), "table": F.lit(0)})
+    )
+    group = list(keys) or ["table"]
+    sliced = slice_groups(materialize(histogram, "histogram"), group, ["x"])
+    ranked = with_running_totals(sliced, group, ["x"], "hits", "mass")
+
+    n = F.sum("hits")
+    squared_deviations = F.sum(F.expr("hits * pow(x - mass_total / hits_total, 2)"))
+    return ranked.groupBy(*keys).agg(
+        F.coalesce(n, F.lit(0)).alias("n"),
+        (F.sum("mass") / n).alias("mean"),
+        F.sqrt(F.try_divide(squared_deviations, n - 1)).alias("std"),
+        F.min("x").alias("min"),
+        *(_quantile(share).alias(name) for name, share in quantiles.items()),
+        F.max("x").alias("max"),
     )
-    ranked = with_running_totals(slice_by_magnitude(histogram, "x"), keys, ["x"], "hits", "mass")
 
-    def quantile(name: str, share: float) -> str:
-        below, above = (
-            f"min(x) FILTER (WHERE hits_so_far > {rounding}((hits_total - 1) * {share}D))"
-            for rounding in ("floor", "ceil")
-        )
-        return f"{below} + ({above} - {below}) * ((sum(hits) - 1) * {share}D % 1) AS {name}"
-
-    statistics = [
-        "coalesce(sum(hits), 0) AS n",
-        "sum(mass) / sum(hits) AS mean",
-        "sqrt(try_divide(sum(hits * pow(x - mass_total / hits_total, 2)), sum(hits) - 1)) AS std",
-        "min(x) AS min",
-        *(quantile(name, share) for name, share in quantiles.items()),
-        "max(x) AS max",
-    ]
-    return ranked.groupBy(*keys).agg(*map(F.expr, statistics))
+
+def _quantile(share: float) -> Column:
+    """Aggregate a histogram with running counts to the value at ``share`` of the way through its sorted rows."""
+    position = (F.col("hits_total") - 1) * share
+    below = F.min(F.when(F.col("hits_so_far") > F.floor(position), F.col("x")))
+    above = F.min(F.when(F.col("hits_so_far") > F.ceil(position), F.col("x")))
+    return below + (above - below) * F.min(position % 1)
 
 
 def describe_segments(df: DataFrame, cols: Sequence[str], by: str = "segment") -> DataFrame:

@@ -2,6 +2,7 @@
 
 import csv
 import math
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -25,6 +26,19 @@ def lower_size_limits(monkeypatch) -> None:
     monkeypatch.setattr(listings, "PAGES_PER_SLICE", 2)
 
 
+@contextmanager
+def settings(spark, changes: dict[str, str]):
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in changes}
+    try:
+        for key, value in changes.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def plain(table: pa.Table) -> pa.Table:
     """The table with naive UTC timestamps and no remarks on nullability."""
     fields = [(f.name, pa.timestamp("us") if pa.types.is_timestamp(f.type) else f.type) for f in table.schema]

@@ -15,7 +15,7 @@ from hullmark.primitives.merging import latest_per_imo
 from hullmark.primitives.sequences import SLICE, as_of_join, slice_groups, with_previous, with_running_totals
 from hullmark.primitives.statistics import describe
 from tests.handmade import at, registry_row, write_tables
-from tests.helpers import assert_matches_sql, tuples_of
+from tests.helpers import assert_matches_sql, settings, tuples_of
 
 
 @pytest.fixture(params=["small", "huge"])
@@ -42,6 +42,17 @@ def test_lookup_join_equals_a_plain_join(spark, either_size, how):
     assert tuples_of(skew.join_lookup(facts, lookup, ["key"], how)) == tuples_of(facts.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("hot_row", ["(0, id)", "(0, 0)", "(NULL, id)"], ids=["one key", "one row", "no key"])
+def test_a_salted_join_gives_no_task_the_hot_third(spark, monkeypatch, hot_row):
+    monkeypatch.setattr(skew, "HEAVY_GROUP_ROWS", 100)
+    facts = spark.range(0, 30_000, numPartitions=64).selectExpr(f"if(id % 3 = 0, array{hot_row}, array(id, id)) AS row")
+    lookup = spark.range(30_000).selectExpr("id AS key", "-id AS value")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = skew.salted_join(facts.selectExpr("row[0] AS key", "row[1] AS id"), lookup, ["key"], "left")
+        sizes = [size for _, size in tuples_of(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 30_000 and max(sizes) < 6_000
+
+
 def test_size_check_counts_the_bytes_in_wide_cells(spark, monkeypatch):
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 1000)
     assert skew.is_small(spark.range(10))
@@ -114,7 +125,7 @@ def test_as_of_join_equals_a_search_over_all_events(spark, as_if_huge, forward):
     assert tuples_of(joined.selectExpr("id", "hit.id AS hit")) == [(id_, search(k, t)) for k, t, id_, _ in probes]
 
 
-def test_describe_equals_numpy(spark):
+def test_describe_equals_numpy(spark, either_size):
     rng = np.random.default_rng(5)
     groups = {
         "textbook": np.array([1.0, 2, 3, 10]),

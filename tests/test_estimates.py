@@ -107,8 +107,9 @@ def test_simplified_tracks_keep_their_shape_with_few_fixes(spark, data_dir):
     assert len(kept) <= 1.25 * check_thinning(kept, data_dir)
 
 
-def test_one_track_longer_than_a_batch_a_slice_and_a_piece(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(sequences, "MAX_WINDOW_ROWS", 20_000)
+@pytest.mark.parametrize("max_cuts", [sequences.MAX_CUTS, 7], ids=["a piece per slice", "several pieces per slice"])
+def test_one_track_longer_than_a_batch_a_slice_and_a_piece(spark, tmp_path, monkeypatch, max_cuts):
+    monkeypatch.setattr(sequences, "MAX_CUTS", max_cuts)
     monkeypatch.setattr(tracks, "MAX_PIECE_FIXES", 7000)
     circling = [fix(n, 1, n / 1500, 5 * math.sin(n / 900), 5 * math.cos(n / 900)) for n in range(35_000)]
     data_dir = write_tables(tmp_path, map_positions=circling)

@@ -7,16 +7,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from hullmark.operators.zones import positions_in_zones
-from hullmark.plans import live_sql
+from hullmark.plans import live, live_sql
 from hullmark.sources import files, stored_table
 from hullmark.sources.pages import quarantine_pages
 from hullmark.sources.positions import decode_response_lines, load_map_positions, rejected_lines, rejected_positions
 from hullmark.sources.reports import check_reports
 from hullmark.sources.tables import read_table, table_path
 from hullmark.streaming import registry, reports, ships, zones
-from hullmark.streaming.feeds import read_feed
+from hullmark.streaming.feeds import read_feed, replay, start_job
 from tests import brute_force
-from tests.helpers import assert_same_rows, rows_of, run_sql, tuples_of
+from tests.handmade import fix, report, write_tables
+from tests.helpers import assert_matches_sql, assert_same_rows, rows_of, run_sql, tuples_of
 
 
 class Ordeal:
@@ -129,3 +130,31 @@ def test_decoding_and_zone_matching_work_directly_on_a_stream(spark, awkward_dir
     assert tuples_of(spark.table("sightings")) == tuples_of(
         positions_in_zones(load_map_positions(responses), port_zones)
     )
+
+
+def test_reports_are_located_among_fixes_less_than_a_second_apart(spark, tmp_path):
+    rng = random.Random(9)
+    seconds = [0, 0.25, 0.5, 0.75, 1, 1.5, 3599.5, 3600, 3600.25, 3601, 7200, 7200.5]
+    data_dir = write_tables(
+        tmp_path,
+        map_positions=[
+            fix(number, number % 60, rng.choice(seconds) / 3600, number / 10, 0, late_hours=rng.randrange(9))
+            for number in range(240)
+        ],
+        vessel_reports=[
+            report(number, number % 60, rng.choice([0, 1, 2, 3600, 3601, 10800]) / 3600, late_hours=rng.randrange(9))
+            for number in range(300)
+        ],
+    )
+    assert_matches_sql(live.stream_locate_reports(spark, data_dir).toArrow(), live_sql.LOCATED_REPORTS, data_dir)
+
+
+@pytest.mark.parametrize("n_files", [1, 7])
+def test_a_backfill_takes_every_row_once_in_several_batches(spark, awkward_dir, tmp_path, n_files):
+    rows = read_table(spark, awkward_dir, "map_positions")
+    rows.repartition(n_files).write.parquet(table_path(tmp_path, "map_positions"))
+    batches = []
+    feed = replay(spark, str(tmp_path), "map_positions")
+    start_job(feed, lambda batch, _: batches.append(rows_of(batch)), str(tmp_path / "out")).awaitTermination()
+    assert len(batches) >= 3
+    assert_same_rows([row for batch in batches for row in batch], rows_of(rows))
