@@ -1,4 +1,4 @@
-"""What every model returns, and the split on which ship models are judged."""
+"""What every model returns, and the split on which ship models are tested."""
 
 from __future__ import annotations
 

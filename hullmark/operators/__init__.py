@@ -1 +1 @@
-"""DataFrame-in, DataFrame-out steps, from skew-safe building blocks to fleet and track analytics."""
+"""DataFrame-in, DataFrame-out steps on ships, pages, positions, zones and cargoes."""

@@ -89,16 +89,16 @@ def converged_width_trim(registry: DataFrame, k: float = OUTLIER_DEVIATIONS) ->
     remaining = rows.groupBy("ship_type", "width_m").agg(F.count("*").alias("n"))
     dropped = []
     for pass_no in count(1):
-        judged = materialize(_judge_widths(remaining, k), "widths")
-        dropped.append(judged.where("is_outlier").selectExpr("ship_type", "width_m", f"{pass_no} AS dropped_round"))
-        if judged.isEmpty():
+        marked = materialize(_mark_outliers(remaining, k), "widths")
+        dropped.append(marked.where("is_outlier").selectExpr("ship_type", "width_m", f"{pass_no} AS dropped_round"))
+        if marked.isEmpty():
             break
-        remaining = judged.where("NOT is_outlier").drop("is_outlier")
+        remaining = marked.where("NOT is_outlier").drop("is_outlier")
     verdicts = reduce(DataFrame.unionByName, dropped)
     return join_lookup(rows, verdicts, ["ship_type", "width_m"], "left").select(*rows.columns, "dropped_round")
 
 
-def _judge_widths(histogram: DataFrame, k: float) -> DataFrame:
+def _mark_outliers(histogram: DataFrame, k: float) -> DataFrame:
     """Mark the outliers in a width histogram, and keep only the types that have some.
 
     A type has one row per distinct width in whole metres, however many ships it has.

@@ -94,7 +94,7 @@ class Page:
     def __init__(self, html: str):
         pieces = _MARKUP.split(html)
         tags, self._texts = pieces[1::2], pieces[2::2]
-        self._names, closes, self._attributes = zip(*[_TAGS[source] for source in (*tags, None)])
+        self._names, closes, self._attributes = zip(*map(_TAGS.__getitem__, [*tags, None]))
         self._ends = _element_ends(self._names, closes)
 
     def all(self, tags: Sequence[str] | None, within: int = _WHOLE_PAGE) -> list[int]:

@@ -45,7 +45,7 @@ class TableLayout:
 
 
 class _Folder(NamedTuple):
-    """The settled rows of one day, or a delta: rows of any days that were added since."""
+    """Settled rows of one day, or a delta: rows of any days that were added since."""
 
     path: str
     days: list[str]
@@ -53,6 +53,10 @@ class _Folder(NamedTuple):
     batch_id: int | None
 
 
+def _delta_days(folders: Iterable[_Folder]) -> set[str]:
+    return {day for folder in folders if folder.is_delta for day in folder.days}
+
+
 class StoredTable:
     """One table of a job's output folder. A write that names a ``batch_id`` is skipped if it was already made."""
 
@@ -74,11 +78,11 @@ class StoredTable:
         """The current rows, of all days or the given ones, optionally without what the last batch appended."""
         days = None if days is None else set(map(str, days))
         folders = [each for each in self._folders_of(days) if before_batch is None or each.batch_id != before_batch]
-        rows = self._scan(folders)
-        if days and any(not days.issuperset(folder.days) for folder in folders):
-            rows = rows.where(F.expr(self.layout.day).isin(days))
-        needs_merge = self.layout.merge and any(folder.is_delta for folder in folders)
-        return self._settled(rows) if needs_merge else rows
+        changed = _delta_days(folders) if self.layout.merge else set()
+        rows = self._scan([each for each in folders if changed.isdisjoint(each.days)], days)
+        if not changed:
+            return rows
+        return rows.union(self._merged(self._scan([each for each in folders if changed.intersection(each.days)], days)))
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> tuple[DataFrame, list[str]]:
         """Add rows without a shuffle. Returns them as stored, and the days that they fall on."""
@@ -99,18 +103,23 @@ class StoredTable:
         if self.has_applied(batch_id):
             return
         changes = changes.to(self._schema)
-        days = set(map(str, self.days_of(changes) if days is None else days))
-        folders = self._folders_of(days)
-        sizes = (files.size_of(self.spark, f"{self.path}/{folder.path}") for folder in folders)
-        if any(folder.is_delta for folder in folders) or sum(sizes) > MAX_REWRITE_BYTES:
+        folders = self._folders_of(set(map(str, self.days_of(changes) if days is None else days)))
+        if _delta_days(folders) or sum(map(self._size_of, folders)) > MAX_REWRITE_BYTES:
             self.append(self.layout.merge(changes), batch_id)
         else:
-            self._rewrite(self._settled(self._scan(folders).union(changes)), days, batch_id)
+            self._replace(folders, self._merged(self._scan(folders).union(changes)), batch_id)
 
     def compact(self) -> None:
-        """Fold all deltas into the days that they belong to. Other days keep their files."""
-        days = {day for folder in self._folders if folder.is_delta for day in folder.days}
-        self._rewrite(self.read(days), days, None)
+        """Fold all deltas into the days that they belong to.
+
+        Other days keep their files. So do the large folders of a table that is only appended to.
+        """
+        folders = self._folders_of(_delta_days(self._folders))
+        if self.layout.merge:
+            self._replace(folders, self._merged(self._scan(folders)), None)
+        else:
+            small = [each for each in folders if each.is_delta or self._size_of(each) <= MAX_REWRITE_BYTES]
+            self._replace(small, self._scan(small), None)
 
     def days_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belong to."""
@@ -119,6 +128,7 @@ class StoredTable:
         return rows.selectExpr(f"CAST(collect_set({self.layout.day}) AS array<string>)").first()[0]
 
     def has_applied(self, batch_id: int | None) -> bool:
+        """Whether this batch of a stream, or a later one, is already in the table."""
         return None not in (batch_id, self._batch_id) and batch_id <= self._batch_id
 
     def current_folders(self) -> list[str]:
@@ -128,15 +138,20 @@ class StoredTable:
     def _folders_of(self, days: set[str] | None) -> list[_Folder]:
         return [folder for folder in self._folders if days is None or days.intersection(folder.days)]
 
-    def _scan(self, folders: list[_Folder]) -> DataFrame:
+    def _size_of(self, folder: _Folder) -> int:
+        return files.size_of(self.spark, f"{self.path}/{folder.path}")
+
+    def _scan(self, folders: list[_Folder], days: set[str] | None = None) -> DataFrame:
         rows = self.spark.read.schema(self._schema).parquet(*(f"{self.path}/{folder.path}" for folder in folders))
+        if days and any(not days.issuperset(folder.days) for folder in folders):
+            return rows.where(F.expr(self.layout.day).isin(days))
         return rows if folders else rows.limit(0)
 
-    def _settled(self, rows: DataFrame) -> DataFrame:
+    def _merged(self, rows: DataFrame) -> DataFrame:
         merged = self.layout.merge(rows).to(self._schema)
         return merged.where(f"NOT ({self.layout.tombstone})") if self.layout.tombstone else merged
 
-    def _rewrite(self, rows: DataFrame, days: set[str], batch_id: int | None) -> None:
+    def _replace(self, old: list[_Folder], rows: DataFrame, batch_id: int | None) -> None:
         folder = self._new_folder()
         if self.layout.day is None:
             rows.write.parquet(f"{self.path}/{folder}")
@@ -146,7 +161,7 @@ class StoredTable:
             dated.write.parquet(f"{self.path}/{folder}", partitionBy="date")
             names = files.list_names(self.spark, f"{self.path}/{folder}")
             written = {name.removeprefix("date="): f"{folder}/{name}" for name in names if name.startswith("date=")}
-        kept = [each for each in self._folders if not days.issuperset(each.days)]
+        kept = [each for each in self._folders if each.days and each not in old]
         self._commit(kept + [_Folder(path, [day], False, None) for day, path in written.items()], batch_id)
 
     def _new_folder(self) -> str:

@@ -64,7 +64,7 @@ def replay(spark: SparkSession, data_dir: str, table: str, n_batches: int = 3) -
     folder, rows = table_path(data_dir, table), read_table(spark, data_dir, table)
     if len(rows.inputFiles()) < n_batches:
         folder = scratch_folder(spark, f"{table}-feed")
-        in_arrival_order = rows.sortWithinPartitions(ARRIVAL_TIMES[table])
-        in_arrival_order.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_batches)).parquet(folder)
+        rows_per_file = math.ceil(rows.count() / n_batches)
+        rows.sortWithinPartitions(ARRIVAL_TIMES[table]).write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
         rows = spark.read.schema(rows.schema).parquet(folder)
-    return read_feed(spark, folder, table, len(rows.inputFiles()) // n_batches)
+    return read_feed(spark, folder, table, max(len(rows.inputFiles()) // n_batches, 1))

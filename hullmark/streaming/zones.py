@@ -62,7 +62,7 @@ _COUNTED_FIXES = TableLayout(
 _TAGGED_FIXES = TableLayout(
     "tagged_fixes", "mmsi bigint, day date, polled_at timestamp, position_id bigint, zones array<string>", day="day"
 )
-_DAY_ENDS = TableLayout("day_ends", _TAGGED_FIXES.schema, merge=_first_and_last_of_day)
+_DAY_ENDS = TableLayout("day_ends", _TAGGED_FIXES.schema, day="day", merge=_first_and_last_of_day)
 
 
 def record_sightings(
@@ -133,16 +133,15 @@ def detect_crossings(
     def revise(arrived: DataFrame, days: list[str], batch_id: int) -> None:
         ship_days = arrived.select("mmsi", "day").distinct()
         same_days = join_lookup(ledger.read(days, before_batch=batch_id), ship_days, ["mmsi", "day"], "left_semi")
-        other_days = day_ends.read().join(ship_days, "mmsi", "left_semi")
+        ships = arrived.groupBy("mmsi").agg(F.collect_set("day").alias("new_days"))
+        other_days = day_ends.read().join(ships, "mmsi").where("NOT array_contains(new_days, day)").drop("new_days")
         events = _revised_events(_mark_new(arrived, materialize(same_days.unionByName(other_days), "neighbours")))
         days_since = [day for day in ledger.days if days and day >= min(days)]
         crossings.upsert(events.withColumn("revision", F.lit(batch_id)), batch_id, days_since)
 
     def apply_batch(fixes: DataFrame, batch_id: int) -> None:
         arrived, days = ledger.append(grid.tag(fixes), batch_id)
-        revise(arrived, days, batch_id)
-        # Only now, or a repeated batch would take its own fixes for earlier ones.
-        day_ends.upsert(arrived, batch_id)
+        concurrently(spark, lambda: revise(arrived, days, batch_id), lambda: day_ends.upsert(arrived, batch_id, days))
 
     feed = valid_positions(positions).select("mmsi", "day", *TRACK_ORDER, "lat", "lon")
     return start_job(feed, apply_batch, output_dir, interval)

@@ -106,6 +106,25 @@ def test_appends_are_applied_once_and_compacted(spark, tmp_path, monkeypatch):
     assert sum("date=" in folder for folder in table.current_folders()) == 2
 
 
+def test_empty_batches_do_not_pile_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_DELTAS", 2)
+    table = TableLayout("numbers", "id bigint", day="date_from_unix_date(int(id))").open(spark, str(tmp_path))
+    for batch_id in range(5):
+        table.append(spark.range(0), batch_id)
+    assert len(table.current_folders()) <= 2 and table.read().isEmpty()
+
+
+def test_compaction_never_rewrites_the_large_folders_of_a_growing_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_REWRITE_BYTES", 0)
+    table = TableLayout("numbers", "id bigint").open(spark, str(tmp_path))
+    settled = []
+    for start in (0, 2):
+        table.append(spark.range(start, start + 2))
+        table.compact()
+        settled.append(table.current_folders()[-1])
+    assert table.current_folders() == settled and tuples_of(table.read()) == [(0,), (1,), (2,), (3,)]
+
+
 @pytest.mark.parametrize("max_rewrite_bytes, n_folders", [(10**6, 1), (0, 3)])
 def test_upserts_read_alike_whether_rewritten_or_kept_as_deltas(
     spark, tmp_path, monkeypatch, max_rewrite_bytes, n_folders
