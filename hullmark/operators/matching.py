@@ -1,13 +1,14 @@
 """Recover missing IMOs from rows that describe the same hull under nearly the same name.
 
 Rows are compared only within a *block* of equal tonnage, length and width. Most blocks hold a handful of names.
-A crowded block, such as a long series of sister ships, is divided further by name signatures, so that no block is
-ever compared pair by pair and no match is lost.
+A crowded block, such as a long series of sister ships, is divided by ever finer name signatures, so that it is never
+compared pair by pair and no match is lost.
 """
 
 from __future__ import annotations
 
-from itertools import combinations, product
+from collections.abc import Iterator
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,10 @@ from hullmark.session import materialize
 
 MAX_EDITS = 2
 CROWDED_BLOCK_NAMES = 64
-_NAME_PIECES = 8
+
+# With two pieces a signature is just the block and the name's length. With the most, a piece is a single letter of
+# any ordinary name, which also tells apart names that differ only in a serial number.
+_NAME_PIECES = (2, 8, 48)
 
 _BLOCK = list(MEASURES)
 _IS_COMPARABLE = " AND ".join(f"{col} IS NOT NULL" for col in [*_BLOCK, "name"])
@@ -51,38 +55,59 @@ def match_missing_imo(raw: DataFrame) -> DataFrame:
 
 def _similar_names(wanted: DataFrame, known: DataFrame) -> DataFrame:
     """Every ``name`` and ``known_name`` of one block that are at most ``MAX_EDITS`` apart."""
-    sizes = known.groupBy(*_BLOCK).count()
-    crowded = Lookup(materialize(sizes.where(f"count > {CROWDED_BLOCK_NAMES}").drop("count"), "blocks"), _BLOCK)
-    pairs = crowded.join(wanted, "left_anti").join(crowded.join(known, "left_anti"), _BLOCK)
-    if not crowded.table.isEmpty():
-        probes = _with_signatures(crowded.join(wanted, "left_semi"), "name", growths=(-1, 0, 1))
-        entries = _with_signatures(crowded.join(known, "left_semi"), "known_name", growths=(0,))
-        pairs = pairs.unionByName(probes.join(entries, ["signature", *_BLOCK]).drop("signature"))
-    edits = F.levenshtein("name", "known_name", MAX_EDITS)
-    return pairs.withColumn("edits", edits).where("edits >= 0").distinct()
-
-
-def _with_signatures(names: DataFrame, name: str, growths: tuple[int, ...]) -> DataFrame:
+    pairs = reduce(DataFrame.unionByName, _candidate_pairs(wanted, known))
+    return pairs.withColumn("edits", F.levenshtein("name", "known_name", MAX_EDITS)).where("edits >= 0").distinct()
+
+
+def _candidate_pairs(wanted: DataFrame, known: DataFrame) -> Iterator[DataFrame]:
+    """Pair the names that share a rare signature, and pass those that have a crowded one on to finer signatures."""
+    for max_pieces in _NAME_PIECES:
+        probes = _with_signatures(wanted, "name", max_pieces, growths=[-1, 0, 1])
+        entries = _with_signatures(known, "known_name", max_pieces, growths=[0])
+        if max_pieces == _NAME_PIECES[-1]:
+            break
+        common = entries.groupBy("signature").count().where(F.col("count") > CROWDED_BLOCK_NAMES).drop("count")
+        crowded = Lookup(materialize(common, "signatures"), ["signature"])
+        if crowded.table.isEmpty():
+            break
+        yield _sharing_signature(crowded.join(probes, "left_anti"), crowded.join(entries, "left_anti"))
+        wanted, known = _names_in(probes, crowded), _names_in(entries, crowded)
+    yield _sharing_signature(probes, entries)
+
+
+def _names_in(signed: DataFrame, crowded: Lookup) -> DataFrame:
+    names = materialize(crowded.join(signed, "left_semi").drop("signature").distinct(), "crowded-names")
+    # Spark sizes tasks by their input, which says nothing about how much it is about to grow.
+    return names.repartition(names.sparkSession.sparkContext.defaultParallelism)
+
+
+def _sharing_signature(probes: DataFrame, entries: DataFrame) -> DataFrame:
+    """A shuffle join. Spark takes signed names to be no larger than the names, and might broadcast far too much."""
+    return probes.hint("merge").join(entries, ["signature", *_BLOCK]).drop("signature")
+
+
+def _with_signatures(names: DataFrame, name: str, max_pieces: int, growths: list[int]) -> DataFrame:
     """Repeat each row with hashes of ``name``, of which one is shared with any known name at most two edits away.
 
-    Cut a known name into equal pieces: two edits spoil at most two of them. A ``signature`` hashes what is left
-    without two pieces, so it covers three quarters of the name. The misspelt side does not know whether the spoilt
-    pieces lost or gained a letter, and tries each of ``growths`` for both. Two edits in one piece are found through
-    a neighbouring piece, since nothing lies between them. A long name has no more signatures than a short one.
+    Cut a known name into equal pieces: two edits spoil at most two of them. A ``signature`` hashes the block and what
+    is left without a ``first`` and a ``second`` piece. The misspelt side does not know whether these lost or gained a
+    letter, and tries each of ``growths`` for both. Two edits in one piece are found through a neighbouring piece,
+    since nothing lies between them.
     """
-    cases = product(combinations(range(_NAME_PIECES), 2), growths, growths)
-    listed = ", ".join(f"({first}, {second}, {grown}, {also_grown})" for (first, second), grown, also_grown in cases)
 
     def start_of(piece: str) -> str:
-        return f"int(known_length * ({piece}) div {_NAME_PIECES})"
+        return f"int(bigint(known_length) * ({piece}) div n_pieces)"
 
     head = f"left({name}, {start_of('first')})"
     middle = f"substr({name}, {start_of('first + 1')} + grown + 1, {start_of('second')} - {start_of('first + 1')})"
-    tail = f"right({name}, int(known_length) - {start_of('second + 1')})"
-    # Spark sizes tasks by their input, which says nothing about how much it is about to grow.
+    tail = f"right({name}, known_length - {start_of('second + 1')})"
+    signature = F.xxhash64(*_BLOCK, "known_length", "first", "second", *map(F.expr, (head, middle, tail)))
     return (
-        names.repartition(names.sparkSession.sparkContext.defaultParallelism, name)
-        .selectExpr("*", f"inline(array({listed})) AS (first, second, grown, also_grown)")
-        .withColumn("known_length", F.expr(f"bigint(length({name}) - grown - also_grown)"))
-        .selectExpr(*names.columns, f"xxhash64(known_length, first, second, {head}, {middle}, {tail}) AS signature")
+        names.withColumn("grown", F.explode(F.lit(growths)))
+        .withColumn("also_grown", F.explode(F.lit(growths)))
+        .withColumn("known_length", F.length(name) - F.col("grown") - F.col("also_grown"))
+        .withColumn("n_pieces", F.expr(f"greatest(least(known_length, {max_pieces}), 2)"))
+        .withColumn("second", F.expr("explode(sequence(1, n_pieces - 1))"))
+        .withColumn("first", F.expr("explode(sequence(0, second - 1))"))
+        .select(*names.columns, signature.alias("signature"))
     )

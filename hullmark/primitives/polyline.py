@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # A point that is off by just the tolerance is kept, so that the bound holds however the distance is rounded.
 _ROUNDING_MARGIN = 1 - 1e-9
 
+# A zigzag, such as two ships sharing a radio id draw, gives up only one point per pass. Halving long spans now and
+# then keeps the number of passes logarithmic, for very few more points.
+_PASSES_PER_HALVING = 16
+_LONG_SPAN = 64
+
 
 def thin_pieces(batches: Iterator[pa.RecordBatch], tolerance: float) -> Iterator[pa.RecordBatch]:
     """Filter ordered fixes in which ``starts_piece`` marks each new line. A line may span batches."""
@@ -37,18 +43,26 @@ def points_to_keep(points: np.ndarray, starts: np.ndarray, tolerance: float) ->
     """Which of the complex ``points`` to keep. Each pass splits every open span at its furthest point."""
     keep = starts | np.roll(starts, -1)
     undecided = np.flatnonzero(~keep)
-    while undecided.size:
+    for pass_no in count(1):
+        if not undecided.size:
+            return keep
         kept = np.flatnonzero(keep)
         span = np.searchsorted(kept, undecided)
-        offset = points[undecided] - points[kept[span - 1]]
-        chord = points[kept[span]] - points[kept[span - 1]]
-        along = np.divide(offset, chord, out=np.zeros_like(offset), where=chord != 0).real.clip(0, 1)
-        error = np.abs(offset - along * chord)
+        first, last = kept[span - 1], kept[span]
+        error = _distance_to_segment(points[undecided], points[first], points[last])
 
         worst = np.zeros(kept.size)
         np.maximum.at(worst, span, error)
         is_open = worst[span] > tolerance * _ROUNDING_MARGIN
         furthest = np.flatnonzero(is_open & (error == worst[span]))
-        keep[undecided[furthest[np.diff(span[furthest], prepend=0) > 0]]] = True
+        one_per_span = furthest[np.diff(span[furthest], prepend=0) > 0]
+        keep[undecided[one_per_span]] = True
+        if pass_no % _PASSES_PER_HALVING == 0:
+            keep[((first + last) // 2)[is_open & (last - first > _LONG_SPAN)]] = True
         undecided = undecided[is_open & ~keep[undecided]]
-    return keep
+
+
+def _distance_to_segment(points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    offset, chord = points - starts, ends - starts
+    along = np.divide(offset, chord, out=np.zeros_like(offset), where=chord != 0).real.clip(0, 1)
+    return np.abs(offset - along * chord)

@@ -193,7 +193,8 @@ def test_shortest_paths_prefer_fewer_links_at_equal_cost(spark, either_size):
     ]
 
 
-def test_name_signatures_lose_no_match_in_a_crowded_block(spark, tmp_path):
+@pytest.mark.parametrize("series", [None, "NORDIC STAR ", "A VERY LONG NAME " * 4], ids=["any", "numbered", "long"])
+def test_name_signatures_lose_no_match_in_a_crowded_block(spark, tmp_path, series):
     rng = random.Random(8)
 
     def misspelt(name):
@@ -203,6 +204,8 @@ def test_name_signatures_lose_no_match_in_a_crowded_block(spark, tmp_path):
         return name
 
     names = ["".join(rng.choices("ABØ", k=rng.randrange(1, 30))) for _ in range(6 * matching.CROWDED_BLOCK_NAMES)]
+    if series:
+        names = [f"{series}{number}" for number in range(4 * matching.CROWDED_BLOCK_NAMES)]
     rows = [(str(number), name) for number, name in enumerate(names)] + [("", misspelt(name)) for name in names * 3]
     registry = [registry_row(row_seq, imo, ship_name=name) for row_seq, (imo, name) in enumerate(rows)]
     data_dir = write_tables(tmp_path, registry_raw=registry)

@@ -4,6 +4,7 @@ import bisect
 import math
 import random
 import statistics
+import time
 from collections import Counter
 from datetime import date, datetime, timedelta
 
@@ -13,7 +14,7 @@ import pytest
 from hullmark.models import deadweight, destinations, segments, size_classes
 from hullmark.operators import tracks
 from hullmark.plans import common_sql, fleet, fleet_sql, learning, tankers, tankers_sql, tracking, tracking_sql
-from hullmark.primitives import sequences
+from hullmark.primitives import polyline, sequences
 from hullmark.sources.tables import read_table, read_tables
 from tests.brute_force import group
 from tests.handmade import ZONES, fix, frame, report, write_tables
@@ -117,6 +118,13 @@ def test_one_track_longer_than_a_batch_a_slice_and_a_piece(spark, tmp_path, monk
     assert len(kept) <= 1.25 * check_thinning(kept, data_dir)
 
 
+def test_a_long_zigzag_is_not_thinned_one_point_at_a_time():
+    steps = np.arange(50_000)
+    started = time.perf_counter()
+    assert polyline.points_to_keep(steps / 1e4 + 50j * (steps % 2), steps == 0, 0.02).all()
+    assert time.perf_counter() - started < 5
+
+
 def test_deadweight_is_predicted_for_every_ship_with_a_tonnage(spark, data_dir):
     rows = rows_of(learning.impute_deadweight(spark, data_dir))
     assert all(0 < row.pop("predicted_dwt") < math.inf for row in rows)
