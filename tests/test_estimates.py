@@ -121,7 +121,7 @@ def test_one_track_longer_than_a_batch_a_slice_and_a_piece(spark, tmp_path, monk
 def test_a_long_zigzag_is_not_thinned_one_point_at_a_time():
     steps = np.arange(50_000)
     started = time.perf_counter()
-    assert polyline.points_to_keep(steps / 1e4 + 50j * (steps % 2), steps == 0, 0.02).all()
+    assert polyline.points_to_keep(steps / 10 + 50j * (steps % 2), steps == 0, 0.02).all()
     assert time.perf_counter() - started < 5
 
 
