@@ -52,12 +52,15 @@ def shared_radio_ships(archive: DataFrame, raw_reports: DataFrame) -> DataFrame:
         .select("mmsi")
     )
     shared = materialize(join_lookup(named, materialize(shared_ids, "shared-ids"), ["mmsi"], "left_semi"), "shared")
-    ships = hops(shared, "ship_name", track=_NAMED_TRACK).groupBy(*_NAMED_TRACK)
-    tracks = ships.agg(
-        F.count("*").alias("n_fixes"),
-        F.count_if(F.expr(IS_JUMP)).alias("n_jumps"),
-        F.min("polled_at").alias("first_seen_at"),
-        F.max("polled_at").alias("last_seen_at"),
+    tracks = (
+        hops(shared, "ship_name", track=_NAMED_TRACK)
+        .groupBy(*_NAMED_TRACK)
+        .agg(
+            F.count("*").alias("n_fixes"),
+            F.count_if(F.expr(IS_JUMP)).alias("n_jumps"),
+            F.min("polled_at").alias("first_seen_at"),
+            F.max("polled_at").alias("last_seen_at"),
+        )
     )
     reports = timed_reports(raw_reports, "imo", "ship_name").where(NAMES_A_SHIP)
     latest = latest_row(reports.withColumn("ship_name", comparable_name("ship_name")), _NAMED_TRACK, REPORT_ORDER)

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hullmark.functions.clock import HOUR, micros_between, period_number, seconds_between, utc_day_sql
 from hullmark.primitives.merging import first_row
 from hullmark.primitives.skew import join_lookup, salted_join
-from hullmark.session import cached, concurrently, materialize
+from hullmark.session import cached, concurrently
 from hullmark.sources.positions import TRACK_ORDER, valid_positions
 from hullmark.sources.reports import check_reports, timed_reports
 from hullmark.sources.stored_table import TableLayout
@@ -107,11 +107,11 @@ def locate_reports(
                 lambda: fixes.append(batch.where("position_id IS NOT NULL"), batch_id),
             )
         earlier = reports.read(_with_adjacent(fix_days), before_batch=batch_id)
-        due = materialize(new_reports.union(_near(earlier, "reported_at", new_fixes, "polled_at")), "due-reports")
         days = {*report_days, *_with_adjacent(fix_days)}
-        nearby = _near(fixes.read(_with_adjacent(days)), "polled_at", due, "reported_at")
-        places = _nearest_fixes(due.select(*_INSTANT).distinct(), nearby)
-        located.upsert(salted_join(due, places, _INSTANT), batch_id, days)
+        with cached(new_reports.union(_near(earlier, "reported_at", new_fixes, "polled_at"))) as due:
+            nearby = _near(fixes.read(_with_adjacent(days)), "polled_at", due, "reported_at")
+            places = _nearest_fixes(due.select(*_INSTANT).distinct(), nearby)
+            located.upsert(salted_join(due, places, _INSTANT), batch_id, days)
 
     fix_feed = valid_positions(positions).select("mmsi", *TRACK_ORDER, "lat", "lon")
     feed = timed_reports(raw_reports).unionByName(fix_feed, allowMissingColumns=True)

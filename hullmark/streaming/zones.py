@@ -10,7 +10,7 @@ from hullmark.functions.clock import HOUR, micros_between, utc_day_sql, utc_hour
 from hullmark.operators.zones import ZoneGrid
 from hullmark.primitives.sequences import slice_groups, with_previous
 from hullmark.primitives.skew import join_lookup
-from hullmark.session import concurrently, materialize
+from hullmark.session import cached, concurrently
 from hullmark.sources.positions import TRACK_ORDER, accepted_lines, decode_response_lines, valid_positions
 from hullmark.sources.stored_table import TableLayout
 from hullmark.streaming.feeds import start_job
@@ -135,9 +135,10 @@ def detect_crossings(
         same_days = join_lookup(ledger.read(days, before_batch=batch_id), ship_days, ["mmsi", "day"], "left_semi")
         ships = arrived.groupBy("mmsi").agg(F.collect_set("day").alias("new_days"))
         other_days = day_ends.read().join(ships, "mmsi").where("NOT array_contains(new_days, day)").drop("new_days")
-        events = _revised_events(_mark_new(arrived, materialize(same_days.unionByName(other_days), "neighbours")))
         days_since = [day for day in ledger.days if days and day >= min(days)]
-        crossings.upsert(events.withColumn("revision", F.lit(batch_id)), batch_id, days_since)
+        with cached(same_days.unionByName(other_days)) as neighbours:
+            events = _revised_events(_mark_new(arrived, neighbours))
+            crossings.upsert(events.withColumn("revision", F.lit(batch_id)), batch_id, days_since)
 
     def apply_batch(fixes: DataFrame, batch_id: int) -> None:
         arrived, days = ledger.append(grid.tag(fixes), batch_id)
