@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hullmark.functions.clock import DAY, micros_between
@@ -12,7 +12,7 @@ from hullmark.operators.zones import berths, zones_by_destination
 from hullmark.primitives.merging import first_row
 from hullmark.primitives.sequences import as_of_join
 from hullmark.primitives.skew import join_lookup
-from hullmark.session import materialize
+from hullmark.session import concurrently, materialize
 from hullmark.sources.positions import TRACK_ORDER
 from hullmark.sources.reports import REPORT_ORDER, timed_reports
 
@@ -22,6 +22,9 @@ MIN_CONFIDENCE = 0.25
 # What a text's spelling suggests is as convincing as this many voyages.
 _SPELLING_VOTES = 4
 
+# Captures the rest of a text from each of its words but the first.
+_ENDINGS = r"[^\p{L}\p{N}](?=([\p{L}\p{N}].*))"
+
 
 def resolve_destinations(raw_reports: DataFrame, archive: DataFrame, zones: DataFrame) -> Estimates:
     """One row per destination text, with the zone that it stands for, or null if it has no clear meaning.
@@ -32,23 +35,19 @@ def resolve_destinations(raw_reports: DataFrame, archive: DataFrame, zones: Data
     ``spelling`` alone. The report checks the learned meaning of the texts that are a zone's name.
     """
     reports = timed_reports(raw_reports, "dest", "speed_kn").withColumn("destination", comparable_name("dest"))
-    declared = materialize(reports.where("destination != ''").drop("dest").distinct(), "declared")
-    votes = materialize(_votes(declared, archive, zones), "votes")
+    declared, stops = concurrently(
+        zones.sparkSession,
+        lambda: materialize(reports.where("destination != ''").drop("dest").distinct(), "declared"),
+        lambda: materialize(berths(archive, zones), "berths"),
+    )
     texts = declared.groupBy("destination").agg(
         F.count("*").alias("n_reports"), F.count_distinct("mmsi").alias("n_ships")
     )
-
-    confidence = f"round((n_votes + {_SPELLING_VOTES} * hint) / (n_voyages + {_SPELLING_VOTES}), 4)"
-    evidence = (
-        votes.unionByName(_spelling_hints(declared.select("destination").distinct(), votes), allowMissingColumns=True)
-        .groupBy("destination", "zone_name")
-        .agg(F.expr("coalesce(sum(n_votes), 0)").alias("n_votes"), F.expr("coalesce(sum(hint), 0)").alias("hint"))
-        .withColumn("n_voyages", F.expr("sum(n_votes) OVER (PARTITION BY destination)"))
-        .withColumn("confidence", F.expr(confidence))
-    )
-    learned = first_row(evidence, ["destination"], [F.desc("confidence"), "zone_name"])
-    names = zones_by_destination(zones).withColumnRenamed("zone_name", "named_zone")
-    meanings = materialize(texts.join(learned, "destination", "left").join(names, "destination", "left"), "meanings")
+    names, votes = zones_by_destination(zones), materialize(_votes(declared, stops), "votes")
+    hints = _fragment_hints(texts.select("destination"), votes).union(_ending_hints(texts.select("destination"), names))
+    learned = texts.join(_likeliest_zones(votes, hints), "destination", "left")
+    named = learned.join(names.withColumnRenamed("zone_name", "named_zone"), "destination", "left")
+    meanings = materialize(named, "meanings")
 
     is_clear = f"confidence >= {MIN_CONFIDENCE}D"
     rows = meanings.selectExpr(
@@ -65,9 +64,23 @@ def resolve_destinations(raw_reports: DataFrame, archive: DataFrame, zones: Data
     return Estimates(rows, checked.selectExpr("count(*) AS n_names", "avg(int(zone_name = named_zone)) AS agreement"))
 
 
-def _votes(declared: DataFrame, archive: DataFrame, zones: DataFrame) -> DataFrame:
+def _likeliest_zones(votes: DataFrame, hints: DataFrame) -> DataFrame:
+    """Each text's best zone and its ``confidence``. The more voyages a text has, the less its spelling counts."""
+    confidence = f"round((n_votes + {_SPELLING_VOTES} * least(hint, 1)) / (n_voyages + {_SPELLING_VOTES}), 4)"
+    evidence = (
+        votes.unionByName(hints, allowMissingColumns=True)
+        .fillna(0)
+        .groupBy("destination", "zone_name")
+        .agg(F.sum("n_votes").alias("n_votes"), F.sum("hint").alias("hint"))
+        .withColumn("n_voyages", F.sum("n_votes").over(Window.partitionBy("destination")))
+        .withColumn("confidence", F.expr(confidence))
+    )
+    return first_row(evidence, ["destination"], [F.desc("confidence"), "zone_name"])
+
+
+def _votes(declared: DataFrame, stops: DataFrame) -> DataFrame:
     """Per text and zone, the voyages that ended there. A ship at rest may still show its last destination."""
-    under_way, stops = declared.where("(speed_kn < 1) IS NOT TRUE"), materialize(berths(archive, zones), "berths")
+    under_way = declared.where("(speed_kn < 1) IS NOT TRUE")
     followed = as_of_join(
         under_way, stops, ["mmsi"], row_order=REPORT_ORDER, event_order=TRACK_ORDER, name="arrival", forward=True
     )
@@ -78,7 +91,7 @@ def _votes(declared: DataFrame, archive: DataFrame, zones: DataFrame) -> DataFra
     )
 
 
-def _spelling_hints(texts: DataFrame, votes: DataFrame) -> DataFrame:
+def _fragment_hints(texts: DataFrame, votes: DataFrame) -> DataFrame:
     """One row per fragment of each text, with the zone it mostly led to. A text's hints add up to at most 1."""
     padded = "concat(' ', destination, ' ')"
     fragments = F.expr(f"explode(transform(sequence(1, length(destination)), start -> substr({padded}, start, 3)))")
@@ -94,3 +107,11 @@ def _spelling_hints(texts: DataFrame, votes: DataFrame) -> DataFrame:
     )
     pointed = join_lookup(texts.withColumn("fragment", fragments), pointers, ["fragment"])
     return pointed.selectExpr("destination", "zone_name", "share / length(destination) AS hint")
+
+
+def _ending_hints(texts: DataFrame, names: DataFrame) -> DataFrame:
+    """A full hint for the zone with the longest name that ends a text, as in ``OFF HOUSTON`` or ``NOLA>HOUSTON``."""
+    endings = texts.withColumn("ending", F.explode(F.regexp_extract_all("destination", F.lit(_ENDINGS), 1)))
+    named = join_lookup(endings, names.withColumnRenamed("destination", "ending"), ["ending"])
+    longest = F.max_by("zone_name", F.length("ending")).alias("zone_name")
+    return named.groupBy("destination").agg(longest, F.lit(1.0).alias("hint"))

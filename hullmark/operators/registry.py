@@ -48,9 +48,13 @@ def select_candidates(df: DataFrame, min_length: int = 200, min_gt: int = 60_000
 
 
 def split_oil_lng(df: DataFrame) -> DataFrame:
-    """Add ``segment``, ``oil`` or ``lng`` by the words in the ship's type. A row may fall in both or neither."""
-    named = "array(if(contains(ship_type, 'Oil'), 'oil', NULL), if(contains(ship_type, 'LNG'), 'lng', NULL))"
-    return df.withColumn("segment", F.expr(f"explode({named})")).where("segment IS NOT NULL")
+    """Add ``segment``, ``oil`` or ``lng`` by the words in the ship's type. A row may fall in both or neither.
+
+    The test for either word reaches the scan, so the cells of other ships are never parsed.
+    """
+    is_oil, is_lng = F.col("ship_type").contains("Oil"), F.col("ship_type").contains("LNG")
+    segments = F.array(F.when(is_oil, "oil"), F.when(is_lng, "lng"))
+    return df.where(is_oil | is_lng).withColumn("segment", F.explode(segments)).where("segment IS NOT NULL")
 
 
 def split_non_lng_lng(df: DataFrame) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hullmark.functions.clock import HOUR, micros_between, period_number
@@ -20,28 +22,46 @@ _ZONE_PAIR = ["from_zone", "to_zone"]
 def zone_visits(archive: DataFrame, zones: DataFrame) -> DataFrame:
     """One row per run of a ship's consecutive fixes inside one zone. Only a fix outside ends it; silence does not.
 
-    Each fix inside a zone, and the first one outside again, is labelled with the fix that opened the visit.
+    Each fix inside a zone, and the first one outside again, is labelled with the fix that opened the visit. Where a
+    long track was sliced, that gives pieces of visits, which are joined in the same way.
     """
     fixes = ZoneGrid(zones).tag(sliced_fixes(archive, "lat", "lon"))
+    stay = slice_keys(fixes, ["mmsi", "zone_name"])
     steps = (
         with_previous(fixes.drop("lat", "lon"), ["mmsi"], TRACK_ORDER, "zones_before", F.col("zones"))
         .withColumn("zone_name", F.expr("explode(array_union(zones, coalesce(zones_before, zones)))"))
+        .withColumn("is_inside", F.array_contains("zones", F.col("zone_name")))
         .selectExpr(
-            *slice_keys(fixes, ["mmsi"]),
+            *stay,
             *TRACK_ORDER,
-            "zone_name",
-            "array_contains(zones, zone_name) AS is_inside",
-            "if(array_contains(zones_before, zone_name), NULL, position_id) AS entry_id",
+            "if(array_contains(zones_before, zone_name), NULL, position_id) AS first_position_id",
+            "polled_at AS entered_at",
+            "if(is_inside, polled_at, NULL) AS last_seen_at",
+            "if(is_inside, NULL, polled_at) AS left_at",
+            "int(is_inside) AS n_fixes",
         )
     )
+    visits = _join_pieces(steps, stay, TRACK_ORDER)
+    if SLICE in stay:
+        # A slice has at most two open pieces per zone: one continued, which sorts first, and one started.
+        pieces = materialize(visits, "visit-pieces")
+        is_whole = F.expr(f"{SLICE} IS NULL OR first_position_id IS NOT NULL AND left_at IS NOT NULL")
+        rejoined = _join_pieces(pieces.where(~is_whole), ["mmsi", "zone_name"], [SLICE, "first_position_id"])
+        visits = pieces.where(is_whole).drop(SLICE).unionByName(rejoined)
+    return visits.select("zone_name", "first_position_id", "mmsi", "entered_at", "last_seen_at", "left_at", "n_fixes")
+
+
+def _join_pieces(pieces: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Merge each piece of a visit that has no ``first_position_id`` into the last one before it that has."""
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        with_previous(steps, ["mmsi", "zone_name"], TRACK_ORDER, "earlier_entry_id", F.col("entry_id"))
-        .groupBy("zone_name", F.expr("coalesce(entry_id, earlier_entry_id)").alias("first_position_id"), "mmsi")
+        pieces.withColumn("first_position_id", F.last("first_position_id", ignorenulls=True).over(so_far))
+        .groupBy(*keys, "first_position_id")
         .agg(
-            F.min("polled_at").alias("entered_at"),
-            F.expr("max(polled_at) FILTER (WHERE is_inside)").alias("last_seen_at"),
-            F.expr("max(polled_at) FILTER (WHERE NOT is_inside)").alias("left_at"),
-            F.count_if("is_inside").alias("n_fixes"),
+            F.min("entered_at").alias("entered_at"),
+            F.max("last_seen_at").alias("last_seen_at"),
+            F.max("left_at").alias("left_at"),
+            F.sum("n_fixes").alias("n_fixes"),
         )
     )
 

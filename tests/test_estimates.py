@@ -239,15 +239,15 @@ def test_destinations_are_learned_from_where_ships_went(spark, tmp_path):
     voyages += [("FOR ORDERS", zone) for zone in berths] * 2
     fixes = [fix(ship, ship, 50, *berths[zone]) for ship, (_, zone) in enumerate(voyages)]
     passing = [fix(100 + ship, ship, 20, *berths["Alder"], speed=120) for ship in range(len(voyages))]
-    reports = [report(ship, ship, 10, dest=text) for ship, (text, _) in enumerate(voyages)] + [
-        report(99, 99, 0, dest="?")
-    ]
+    reports = [report(ship, ship, 10, dest=text) for ship, (text, _) in enumerate(voyages)]
+    reports += [report(98, 98, 0, dest="birc>point"), report(99, 99, 0, dest="?")]
     data_dir = write_tables(tmp_path, port_zones=ZONES, map_positions=fixes + passing, vessel_reports=reports)
     assert dict(tuples_of(learning.resolve_destinations(spark, data_dir), "destination", "zone_name")) == {
         "XQ7": "Birch",
         "ALD>ØRS": "Ørsund",
         "ALDR": "Alder",
         "UNVISITED": "Unvisited",
+        "BIRC>POINT": "Point",
         "FOR ORDERS": None,
         "?": None,
     }

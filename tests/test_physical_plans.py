@@ -5,6 +5,7 @@ import re
 import pytest
 
 from hullmark.plans import crawl, fleet, tankers, tracking
+from tests.helpers import settings
 
 
 @pytest.fixture
@@ -29,6 +30,15 @@ def test_fleet_statistics_read_only_the_cells_that_they_need(final_plan):
     assert "ReadSchema: struct<imo:string,gt:string,ship_size:string>" in final_plan(fleet.tonnage_share)
 
 
+@pytest.mark.parametrize(
+    "query, pushed",
+    [(fleet.gt_class_summary, "StringContains(ship_type,Oil)"), (tracking.positions_in_zones, "IsNotNull(mmsi)")],
+)
+def test_filters_reach_the_scan(spark, final_plan, query, pushed):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        assert pushed in final_plan(query)
+
+
 def test_exact_quartiles_come_from_a_histogram_and_not_from_the_registry_again(final_plan):
     plan = final_plan(fleet.fleet_profile)
     assert plan.count("FileScan") == 1 and "ship_size" not in plan and "percentile" not in plan
