@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,10 +24,10 @@ def forecast_zone_traffic(
     departure from the zone's mean and lets it fade, at the day-to-day persistence measured over all zones. The
     report compares its mean absolute error with that of the mean alone.
     """
-    day_no = F.date_diff("day", F.lit(first_day)).alias("day_no")
-    day_range = (-history_days, horizon_days - 1)
-    fixes = valid_positions(archive).select("mmsi", "lat", "lon", day_no).where(F.col("day_no").between(*day_range))
-    calendar = zones.select("zone_name", F.explode(F.sequence(*map(F.lit, day_range))).alias("day_no"))
+    start, end = (datetime.combine(first_day + timedelta(days), time(), UTC) for days in (-history_days, horizon_days))
+    recent = valid_positions(archive).where((F.col("polled_at") >= start) & (F.col("polled_at") < end))
+    fixes = recent.select("mmsi", "lat", "lon", F.date_diff("day", F.lit(first_day)).alias("day_no"))
+    calendar = zones.selectExpr("zone_name", f"explode(sequence({-history_days}, {horizon_days - 1})) AS day_no")
     counts = (
         positions_in_zones(fixes, zones)
         .unionByName(calendar, allowMissingColumns=True)

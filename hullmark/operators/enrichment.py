@@ -13,7 +13,7 @@ from hullmark.operators.page_store import current_pages, missing_pages, resolve_
 from hullmark.primitives.sequences import slice_groups, with_previous, with_running_totals
 from hullmark.primitives.skew import join_lookup
 from hullmark.session import materialize
-from hullmark.sources.pages import scan_pages, tidy_param
+from hullmark.sources.pages import scan_pages, tidy_label, tidy_param
 
 DETAIL_PATH_PREFIX = "/vessels"
 REPORT_LABEL = "last_report_ts"
@@ -60,9 +60,10 @@ def pivot_params(pages: DataFrame, labels: Sequence[str] | None = None) -> DataF
     row throughout, so nothing is shuffled.
     """
     report = F.expr(f"array(struct('{REPORT_LABEL}' AS label, report_text AS value_text))")
-    pairs = F.concat(F.transform("params", lambda param: F.struct(*tidy_param(param))), report)
-    if labels is not None:
-        pairs = F.filter(pairs, lambda pair: pair["label"].isin(*labels))
+    wanted = F.col("params") if labels is None else F.filter("params", lambda param: tidy_label(param).isin(*labels))
+    pairs = F.transform(wanted, lambda param: F.struct(*tidy_param(param)))
+    if labels is None or REPORT_LABEL in labels:
+        pairs = F.concat(pairs, report)
     first_of_label = "label -> pairs[int(array_position(labels, label)) - 1]"
     return (
         scan_pages(pages, "detail", ["params", "report_text"])

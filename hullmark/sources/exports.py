@@ -84,13 +84,21 @@ def quarantine_exports(files: DataFrame) -> DataFrame:
 
 
 def export_records(files: DataFrame) -> DataFrame:
-    """One row per data record of an accepted file, with the arrays ``header`` and ``cells``."""
-    accepted = classify_exports(spread(files)).where("layout IS NOT NULL")
+    """One row per data record of an accepted file, with the arrays ``header`` and ``cells``.
+
+    ``col_of`` maps each header to its column, counted from 0. Where a header repeats, its last column counts.
+    """
+    last_col = "int(size(header) - array_position(reverse(header), label))"
+    col_of = F.expr(f"map_from_entries(transform(array_distinct(header), label -> struct(label, {last_col})))")
     records = F.posexplode(F.regexp_extract_all("csv_text", F.lit(_RECORD), 0)).alias("row_no", "record")
     return (
-        accepted.select("file_id", "layout", "header", records)
+        classify_exports(spread(files))
+        .where("layout IS NOT NULL")
+        .withColumn("col_of", col_of)
+        .select("file_id", "layout", "header", "col_of", records)
         .where("row_no > 0")
-        .select("file_id", F.col("row_no").cast("bigint"), "layout", "header", _cells("record").alias("cells"))
+        .withColumns({"row_no": F.col("row_no").cast("bigint"), "cells": _cells("record")})
+        .drop("record")
     )
 
 
@@ -103,13 +111,9 @@ def export_cells(files: DataFrame) -> DataFrame:
 
 
 def conform_exports(files: DataFrame) -> DataFrame:
-    """The records of all accepted files as one typed table; see ``conform_registry``.
-
-    Where a header repeats, its last column counts.
-    """
-    last_cell = "coalesce(get(cells, int(size(header) - array_position(reverse(header), label))), '')"
-    by_header = f"map_from_entries(transform(array_distinct(header), label -> struct(label, {last_cell})))"
-    return _conform(export_records(files).selectExpr("file_id", "row_no", "layout", f"{by_header} AS cells"))
+    """The records of all accepted files as one typed table; see ``conform_registry``."""
+    by_header = F.transform_values("col_of", lambda _, col_no: F.coalesce(F.get("cells", col_no), F.lit("")))
+    return _conform(export_records(files).select("file_id", "row_no", "layout", by_header.alias("cells")))
 
 
 def conform_registry(df: DataFrame, layout: str) -> DataFrame:

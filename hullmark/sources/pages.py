@@ -97,13 +97,16 @@ def mask_placeholder(value: Column) -> Column:
     return F.when(is_placeholder(value), "").otherwise(value)
 
 
+def tidy_label(param: Column) -> Column:
+    """The label of a scanned pair. Microdata pairs keep their colons."""
+    return F.when(param["form"] == "itemprop", param["label"]).otherwise(clean_label(param["label"]))
+
+
 def tidy_param(param: Column) -> list[Column]:
-    """The ``label`` and ``value_text`` of a scanned pair. Microdata pairs keep their colons and placeholders."""
-    is_microdata, label, value = param["form"] == "itemprop", param["label"], trimmed(param["value_text"])
-    return [
-        F.when(is_microdata, label).otherwise(clean_label(label)).alias("label"),
-        F.when(is_microdata, value).otherwise(mask_placeholder(value)).alias("value_text"),
-    ]
+    """The ``label`` and ``value_text`` of a scanned pair. Microdata pairs keep their placeholders."""
+    value = trimmed(param["value_text"])
+    shown = F.when(param["form"] == "itemprop", value).otherwise(mask_placeholder(value))
+    return [tidy_label(param).alias("label"), shown.alias("value_text")]
 
 
 def extract_params(pages: DataFrame, keep: Sequence[str] = ("page_id",), section: str | None = None) -> DataFrame:

@@ -65,19 +65,21 @@ def parse_payloads(raw: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 def _typed(key: str, kind: str) -> Column:
     """Convert one parsed value. Variants remember their JSON type but are slow, so they serve only where it matters."""
-    value = f"get(_json, 0).`{key}`"
+    value = F.get("_json", 0)[key]
     match kind:
         case "integer":
-            return whole_number(F.expr(value))
+            return whole_number(value)
         case "time":
-            return from_epoch_seconds(whole_number(F.expr(value)))
+            return from_epoch_seconds(whole_number(value))
         case "decimal":
-            has_exponent = F.expr(f"schema_of_variant({value}) = 'DOUBLE'")
-            return F.when(~has_exponent, decimal_number(F.expr(f"string({value})")))
+            has_exponent = F.schema_of_variant(value) == "DOUBLE"
+            return F.when(~has_exponent, decimal_number(value.cast("string")))
         case "boolean":
-            return F.expr(f"if(schema_of_variant({value}) = 'BOOLEAN', boolean({value}), NULL)")
-    json_type = f"schema_of_variant(from_json(payload, '`{key}` variant').`{key}`)"
-    return F.expr(f"if(left({value}, 1) IN ('[', '{{') AND NOT {json_type} <=> 'STRING', NULL, {value})")
+            return F.when(F.schema_of_variant(value) == "BOOLEAN", value.cast("boolean"))
+    # An array or object is not text, but reads like one that starts with a bracket. Only these rare cases parse again.
+    may_be_nested = F.left(value, F.lit(1)).isin("[", "{")
+    json_type = F.schema_of_variant(F.from_json("payload", f"`{key}` variant")[key])
+    return F.when(~may_be_nested | (json_type == "STRING"), value)
 
 
 def parse_distinct_reports(raw: DataFrame) -> DataFrame:
