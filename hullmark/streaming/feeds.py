@@ -44,13 +44,20 @@ def start_job(
     return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
 
+def remember(ledger: StoredTable, rows: DataFrame, batch_id: int) -> tuple[DataFrame, list[str]]:
+    """Add a batch to the ledger of everything delivered so far. Returns its rows as stored, and their days.
+
+    Each row is stored once, so that a flood of copies does not weigh on every later batch that reads those days.
+    """
+    return ledger.append(rows.distinct(), batch_id)
+
+
 def admit(ledger: StoredTable, rows: DataFrame, key: str, batch_id: int) -> tuple[DataFrame, list[str]]:
-    """Add a batch to the ledger of everything delivered so far.
+    """``remember`` a batch, but return only its rows whose ``key`` no earlier batch had.
 
-    Returns its rows whose ``key`` no earlier batch had, once each, and the days that the batch fell on. The ledger is
-    first narrowed to the batch's keys, so that Spark need not shuffle it when the batch is small.
+    The ledger is first narrowed to the batch's keys, so that Spark need not shuffle it when the batch is small.
     """
-    arrived, days = ledger.append(rows.distinct(), batch_id)
+    arrived, days = remember(ledger, rows, batch_id)
     repeated = ledger.read(days, before_batch=batch_id).select(key).join(arrived, key, "left_semi")
     return arrived.join(repeated, key, "left_anti"), days
 

@@ -17,7 +17,7 @@ from hullmark.sources.positions import TRACK_ORDER, valid_positions
 from hullmark.sources.reports import check_reports, timed_reports
 from hullmark.sources.stored_table import TableLayout
 from hullmark.sources.tables import SCHEMAS
-from hullmark.streaming.feeds import admit, start_job
+from hullmark.streaming.feeds import admit, remember, start_job
 
 MAX_OFFSET = HOUR
 
@@ -103,8 +103,8 @@ def locate_reports(
         with cached(batch):
             (new_reports, report_days), (new_fixes, fix_days) = concurrently(
                 spark,
-                lambda: reports.append(batch.where("report_id IS NOT NULL"), batch_id),
-                lambda: fixes.append(batch.where("position_id IS NOT NULL"), batch_id),
+                lambda: remember(reports, batch.where("report_id IS NOT NULL"), batch_id),
+                lambda: remember(fixes, batch.where("position_id IS NOT NULL"), batch_id),
             )
         earlier = reports.read(_with_adjacent(fix_days), before_batch=batch_id)
         days = {*report_days, *_with_adjacent(fix_days)}

@@ -13,7 +13,7 @@ from hullmark.primitives.skew import join_lookup
 from hullmark.session import cached, concurrently
 from hullmark.sources.positions import TRACK_ORDER, accepted_lines, decode_response_lines, valid_positions
 from hullmark.sources.stored_table import TableLayout
-from hullmark.streaming.feeds import start_job
+from hullmark.streaming.feeds import remember, start_job
 
 _ZONE_HOUR = ["zone_name", "hour_start"]
 _COUNTS = ("n_fixes", "n_ships", "n_stopped", "n_late")
@@ -95,7 +95,7 @@ def count_hourly_traffic(
     ship_hour = [*_ZONE_HOUR, "mmsi"]
 
     def apply_batch(fixes: DataFrame, batch_id: int) -> None:
-        arrived, days = ledger.append(grid.match(fixes), batch_id)
+        arrived, days = remember(ledger, grid.match(fixes), batch_id)
         touched = arrived.select(*ship_hour).distinct()
         earlier = join_lookup(ledger.read(days, before_batch=batch_id), touched, ship_hour, "left_semi")
         additions = (
@@ -141,7 +141,7 @@ def detect_crossings(
             crossings.upsert(events.withColumn("revision", F.lit(batch_id)), batch_id, days_since)
 
     def apply_batch(fixes: DataFrame, batch_id: int) -> None:
-        arrived, days = ledger.append(grid.tag(fixes), batch_id)
+        arrived, days = remember(ledger, grid.tag(fixes), batch_id)
         concurrently(spark, lambda: revise(arrived, days, batch_id), lambda: day_ends.upsert(arrived, batch_id, days))
 
     feed = valid_positions(positions).select("mmsi", "day", *TRACK_ORDER, "lat", "lon")
