@@ -8,18 +8,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 
 # Tasks carry this module with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def contract_edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Replace a task's edges by one from every node to the smallest node that these edges connect it with."""
-    edges = [batch[["node", "parent"]].to_numpy() for batch in batches]
-    if not edges:
-        return
-    nodes, ends = np.unique(np.concatenate(edges), return_inverse=True)
+def stars(ends: np.ndarray) -> pa.RecordBatch:
+    """For edges given as rows of two nodes, an edge from every ``node`` to the smallest that it is connected with."""
+    nodes, ends = np.unique(ends, return_inverse=True)
     ends = ends.reshape(-1, 2)
     roots = np.arange(nodes.size)
     while ends.size:
@@ -28,7 +26,22 @@ def contract_edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             roots = jumped
         ends = roots[ends]
         ends = ends[ends[:, 0] != ends[:, 1]]
-    yield pd.DataFrame({"node": nodes, "parent": nodes[roots]})[nodes != nodes[roots]]
+    has_parent = nodes != nodes[roots]
+    return pa.record_batch({"node": nodes[has_parent], "parent": nodes[roots][has_parent]})
+
+
+def contract_edges(batches: Iterator[pa.RecordBatch], at_once: int) -> Iterator[pa.RecordBatch]:
+    """Replace a task's edges by ``stars``, some ``at_once`` at a time. Successive edges of a node stay together."""
+    held: list[np.ndarray] = []
+    for batch in batches:
+        ends = np.column_stack([batch["node"].to_numpy(), batch["parent"].to_numpy()])
+        if sum(map(len, held)) >= at_once and (is_other := ends[:, 0] != held[-1][-1, 0]).any():
+            cut = is_other.argmax()
+            yield stars(np.concatenate([*held, ends[:cut]]))
+            held, ends = [], ends[cut:]
+        held.append(ends)
+    if held:
+        yield stars(np.concatenate(held))
 
 
 def iterate_ranks(batches: Iterator[pd.DataFrame], damping: float, tolerance: float) -> Iterator[pd.DataFrame]:

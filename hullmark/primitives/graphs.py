@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hullmark.primitives import graph_tasks
 from hullmark.primitives.skew import is_small, join_lookup, salted_join
-from hullmark.session import materialize
+from hullmark.session import materialize, scratch_tables
 
 EDGES_PER_TASK = 1_000_000
 
@@ -22,22 +22,20 @@ EDGES_PER_TASK = 1_000_000
 def connected_components(edges: DataFrame) -> DataFrame:
     """From edges between the integers ``a`` and ``b``, each ``node`` with the smallest node of its ``component``.
 
-    That smallest node has no row of its own. Each task first contracts its share of the edges. What crosses tasks
-    is resolved by the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
-    Beyond" (2014), which need few passes even for very long chains and never add edges.
+    That smallest node has no row of its own. Tasks contract their edges, about ``EDGES_PER_TASK`` at a time, which
+    leaves even a hub with one parent per contraction. What crosses tasks is resolved as in Kiveris et al.,
+    "Connected Components in MapReduce and Beyond" (2014): a large-star step, then a contraction of each node's
+    parents in place of the small-star step. That needs few passes even for very long chains and never adds edges.
     """
-    links = materialize(_pointing_down(edges), "edges")
-    while (n_tasks := math.ceil(links.count() / EDGES_PER_TASK)) > 0:
-        shares = links.repartitionByRange(n_tasks, "parent", "node")
-        links = materialize(shares.mapInPandas(graph_tasks.contract_edges, links.schema), "edges")
-        if n_tasks == 1 or _are_stars(links):
-            break
-        links = materialize(_small_star(materialize(_large_star(links), "edges")), "edges")
-    return links.withColumnRenamed("parent", "component")
+    with scratch_tables(edges.sparkSession, "edges") as save:
+        links = save(_contracted(edges.selectExpr("bigint(a) AS node", "bigint(b) AS parent").dropna()))
+        while not _are_stars(links):
+            links = save(_contracted(_large_star(links).repartition("node").sortWithinPartitions("node")))
+        return materialize(links.withColumnRenamed("parent", "component"), "components")
 
 
-def _pointing_down(edges: DataFrame) -> DataFrame:
-    return edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent").distinct()
+def _contracted(links: DataFrame) -> DataFrame:
+    return links.mapInArrow(partial(graph_tasks.contract_edges, at_once=EDGES_PER_TASK), "node bigint, parent bigint")
 
 
 def _are_stars(links: DataFrame) -> bool:
@@ -46,20 +44,10 @@ def _are_stars(links: DataFrame) -> bool:
     return roles.groupBy("node").agg(F.expr("bool_or(has_parent) AND count(*) > 1").alias("bad")).where("bad").isEmpty()
 
 
-def _lowest_parents(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("parent").alias("lowest"))
-
-
 def _large_star(links: DataFrame) -> DataFrame:
     """Move every node's children to its lowest parent."""
-    moved = salted_join(links, _lowest_parents(links).withColumnRenamed("node", "parent"), ["parent"], "left")
-    return _pointing_down(moved.selectExpr("node AS a", "coalesce(lowest, parent) AS b"))
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Move every node's other parents to its lowest one."""
-    moved = salted_join(links, _lowest_parents(links), ["node"])
-    return _pointing_down(moved.selectExpr("if(parent = lowest, node, parent) AS a", "lowest AS b"))
+    lowest = links.groupBy("node").agg(F.min("parent").alias("lowest")).withColumnRenamed("node", "parent")
+    return salted_join(links, lowest, ["parent"], "left").selectExpr("node", "coalesce(lowest, parent) AS parent")
 
 
 def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:

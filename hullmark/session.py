@@ -12,6 +12,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from hullmark.sources.files import temporary_folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -57,7 +59,17 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     This cuts the lineage in a way that outlives any executor. Later steps also get column pruning and the
     table's true size, which a cached or checkpointed frame does not give them.
     """
-    path = scratch_folder(df.sparkSession, label)
+    return _written(df, scratch_folder(df.sparkSession, label))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``materialize`` whose tables last only as long as the block, for the passes of a loop and for bulky steps."""
+    with temporary_folder(spark, shared_folder(spark), label) as folder:
+        yield lambda df: _written(df, f"{folder}/{uuid.uuid4().hex}")
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
