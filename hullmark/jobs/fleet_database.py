@@ -58,7 +58,7 @@ def rebuild_fleet_database(
     def enrich_ships() -> DataFrame:
         linked = candidates.withColumn("detail_path", F.expr("if(segment = 'non_lng', detail_path, NULL)"))
         vessels = enrichment.with_detail_url(linked, base_url, "detail_path")
-        details = materialize(enrichment.page_details(resolve_pages(vessels, detail_pages)), "details")
+        details = materialize(resolve_pages(vessels, detail_pages, enrichment.page_details), "details")
         write_snapshot(quarantine_pages(details, "detail"), f"{output_dir}/quarantine/kind=detail")
         from_page = {
             "enriched": F.expr("status = 'enriched'"),

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hullmark.operators.page_store import copy_counts, current_page_ids
+from hullmark.operators.page_store import copy_counts, current_page_ids, parse_chosen
 from hullmark.session import concurrently, materialize
 from hullmark.sources.pages import quarantine_pages, scan_pages
 from hullmark.sources.tables import write_snapshot
@@ -49,7 +49,7 @@ def compact_page_store(listing_pages: DataFrame, detail_pages: DataFrame, output
 
     def listings_to_keep() -> DataFrame:
         current = materialize(copy_counts(listing_pages), "current-listings")
-        broken = quarantine_pages(listing_pages.join(current, "page_id", "left_semi"), "listing")
+        broken = parse_chosen(listing_pages, current, partial(quarantine_pages, kind="listing"))
         return current.join(write_snapshot(broken, f"{output_dir}/evicted"), "page_id", "left_anti")
 
     def with_html(kind: str, pages: DataFrame, kept: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,7 +50,7 @@ def detail_requests(vessels: DataFrame, base_url: str) -> DataFrame:
 def detail_backlog(requests: DataFrame, pages: DataFrame) -> DataFrame:
     """The requested detail pages that are missing or broken, each once, with the rows that wait for it."""
     wanted = requests.groupBy("url").agg(F.count("*").alias("n_rows"), F.min("row_seq").alias("first_row_seq"))
-    broken = scan_pages(resolve_pages(requests, pages), "detail").where("reason IS NOT NULL")
+    broken = resolve_pages(requests, pages, partial(scan_pages, kind="detail")).where("reason IS NOT NULL")
     return missing_pages(wanted, pages, broken).select("url", "reason", "n_rows", "first_row_seq")
 
 
@@ -64,17 +65,26 @@ def pivot_params(pages: DataFrame, labels: Sequence[str] | None = None) -> DataF
     pairs = F.transform(wanted, lambda param: F.struct(*tidy_param(param)))
     if labels is None or REPORT_LABEL in labels:
         pairs = F.concat(pairs, report)
-    first_of_label = "label -> pairs[int(array_position(labels, label)) - 1]"
+    is_last_of_label = "(pair, i) -> pair.label IS DISTINCT FROM get(pairs, i + 1).label"
+    entries = f"transform(filter(pairs, {is_last_of_label}), pair -> struct(pair.label, pair.value_text))"
     return (
         scan_pages(pages, "detail", ["params", "report_text"])
-        .withColumn("pairs", F.reverse(pairs))
-        .withColumn("labels", F.col("pairs.label"))
-        .withColumn("attrs", F.expr(f"map_from_entries(transform(array_distinct(labels), {first_of_label}))"))
-        .drop("params", "report_text", "pairs", "labels")
+        .withColumn("pairs", _sorted_by(pairs, "label"))
+        .withColumn("attrs", F.map_from_entries(F.expr(entries)))
+        .drop("params", "report_text", "pairs")
         .transform(evaluated_once, ["attrs"])
     )
 
 
+def _sorted_by(pairs: Column, *keys: str) -> Column:
+    """A page's pairs by ``keys`` and then by position, so that repeats are found by comparing neighbours."""
+
+    def sortable(pair: Column, pos: Column) -> Column:
+        return F.struct(*(pair[key].alias(key) for key in keys), pos, pair["value_text"].alias("value_text"))
+
+    return F.sort_array(F.transform(pairs, sortable))
+
+
 def finalize_details(details: DataFrame) -> DataFrame:
     """Take the units off ``attrs``, shorten the tonnage labels and drop what the registry already has.
 
@@ -101,7 +111,7 @@ def page_details(pages: DataFrame) -> DataFrame:
 
 def detail_page_attributes(pages: DataFrame) -> DataFrame:
     """One row per final attribute of each URL's current page."""
-    attributes = page_details(current_pages(pages)).selectExpr("*", "explode(attrs) AS (label, value_text)")
+    attributes = current_pages(page_details(pages)).selectExpr("*", "explode(attrs) AS (label, value_text)")
     return attributes.select("url", "label", "page_id", "value_text")
 
 
@@ -164,10 +174,10 @@ def label_census(pages: DataFrame) -> DataFrame:
     scanned = materialize(scan_pages(pages.select("fetched_at", "html"), "detail", ["params"]), "params")
     n_usable_pages = scanned.selectExpr("count_if(reason IS NULL)").scalar()
     tidied = F.transform("params", lambda param: F.struct(param["section"].alias("section"), *tidy_param(param)))
+    is_repeat = " AND ".join(f"pair.{key} <=> get(pairs, i - 1).{key}" for key in ("section", "label"))
     return (
-        scanned.withColumn("pairs", tidied)
-        .withColumn("names", F.transform("pairs", lambda pair: F.concat(pair["section"], pair["label"])))
-        .withColumn("firsts", F.transform("names", lambda name, pos: F.array_position("names", name) == pos + 1))
+        scanned.withColumn("pairs", _sorted_by(tidied, "section", "label"))
+        .withColumn("firsts", F.expr(f"transform(pairs, (pair, i) -> NOT ({is_repeat}))"))
         .select("fetched_at", F.inline(F.arrays_zip("pairs", "firsts")).alias("pair", "is_first"))
         .groupBy("pair.section", "pair.label")
         .agg(

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hullmark.primitives.merging import latest_row
+from hullmark.primitives.skew import Lookup
 from hullmark.session import materialize
 
+Parser = Callable[[DataFrame], DataFrame]
+
 
 def fetched_before(pages: DataFrame, time: datetime) -> DataFrame:
     """The store as it was at ``time``."""
@@ -18,7 +21,7 @@ def fetched_before(pages: DataFrame, time: datetime) -> DataFrame:
 
 
 def current_pages(pages: DataFrame, keys: Sequence[str] = ("url",)) -> DataFrame:
-    """The current copy of each page, even if that one is broken."""
+    """The current copy of each page, even if that one is broken. Whole rows are shuffled, so parse them first."""
     return latest_row(pages, keys, ["page_id"])
 
 
@@ -27,14 +30,24 @@ def current_page_ids(pages: DataFrame) -> DataFrame:
     return pages.groupBy("url").agg(F.max("page_id").alias("page_id"))
 
 
-def resolve_pages(requests: DataFrame, pages: DataFrame) -> DataFrame:
+def resolve_pages(requests: DataFrame, pages: DataFrame, parse: Parser = lambda pages: pages) -> DataFrame:
     """The current copy of every requested URL that is stored, once however often it was requested.
 
-    Copies are chosen without their HTML, which is then fetched by the unique ``page_id``, so no URL can crowd a
-    task. The ids are written out so that Spark knows their size, and leaves the HTML in place when they are few.
+    Copies are chosen without their HTML, so no URL can crowd a task. They are returned as ``parse`` leaves them.
     """
     chosen = current_page_ids(pages).join(requests.select("url").distinct(), "url").select("page_id")
-    return pages.join(materialize(chosen, "page-ids"), "page_id", "left_semi")
+    return parse_chosen(pages, chosen, parse)
+
+
+def parse_chosen(pages: DataFrame, chosen: DataFrame, parse: Parser) -> DataFrame:
+    """``parse`` applied to the pages whose ``page_id`` is in ``chosen``. The HTML never leaves the task that read it.
+
+    Ids that measure small are sent to the pages. Otherwise all pages are parsed, and the far smaller results joined.
+    """
+    ids = Lookup(materialize(chosen.select("page_id"), "page-ids"), ["page_id"])
+    if ids.is_small:
+        return parse(ids.join(pages, "left_semi"))
+    return parse(pages).join(ids.table, "page_id", "left_semi")
 
 
 def missing_pages(
