@@ -13,7 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from hullmark.jobs.details import build_details, plan_detail_fetches, resume_details
 from hullmark.jobs.fleet_database import rebuild_fleet_database
 from hullmark.jobs.page_store import compact_page_store, validate_page_store
-from hullmark.jobs.registry import build_registry, import_exports, plan_listing_fetches, snapshot_candidates
+from hullmark.jobs.registry import (
+    build_registry,
+    export_registry,
+    import_exports,
+    plan_listing_fetches,
+    snapshot_candidates,
+)
 from hullmark.jobs.tracking import merge_archive, merge_responses, store_reports
 from hullmark.jobs.vessels import save_clean_vessels, upsert_vessel_master
 from hullmark.operators.fleet import fleet_profile
@@ -21,7 +27,7 @@ from hullmark.operators.zones import us_oil_ports, zone_snapshot
 from hullmark.plans import crawl, fleet, learning, live, tankers, tracking
 from hullmark.plans.settings import SITE_URL
 from hullmark.session import build_session
-from hullmark.sources.csv_files import read_vessels
+from hullmark.sources.csv_files import read_listing_csv, read_vessels
 from hullmark.sources.exports import read_export_folder
 from hullmark.sources.pages import PAGE_KINDS
 from hullmark.sources.positions import load_map_positions
@@ -59,6 +65,7 @@ BASE_URL = _option("--base-url", "address of the vessel site", default=SITE_URL)
 PAGE_START = _option("--page-start", "first listing page to use", type=int, default=1)
 PAGE_MAX = _option("--page-max", "last listing page to use", type=int)
 TYPE_CODES = _option("type_codes", "vessel types; those in crawl_requests if none is given", type=int, nargs="*")
+EXPORTED_TYPES = _option("--types", "vessel types to replace; all that have ships by default", type=int, nargs="+")
 HEAD = _option("--head", "enrich only this many ships, as a trial", type=int)
 SIGMA_COL = _option("--sigma-col", "spread that limits the length", choices=["width_m", "length_m"], default="width_m")
 
@@ -86,6 +93,13 @@ def _build_registry(spark: SparkSession, args: Namespace) -> DataFrame:
     return build_registry(pages, _seeds(spark, args), args.base_url, args.output_dir, args.page_start, args.page_max)
 
 
+@_command("export-registry", _option("registry", "the registry folder of build-registry"), OUTPUT_DIR, EXPORTED_TYPES)
+def _export_registry(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Publish a built registry as CSV files in the listing layout."""
+    built = read_listing_csv(spark, args.registry)
+    return export_registry(built, args.types or built, args.output_dir)
+
+
 @_command("snapshot-candidates", DATA_DIR, INPUT, OUTPUT_DIR)
 def _snapshot_candidates(spark: SparkSession, args: Namespace) -> DataFrame:
     """Save the registry's large ships as an LNG and a non-LNG table."""

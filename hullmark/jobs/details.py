@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,24 +11,16 @@ from pyspark.sql import functions as F
 from hullmark.functions.columns import quoted
 from hullmark.jobs.registry import snapshot_candidates
 from hullmark.operators import enrichment
-from hullmark.operators.page_store import current_page_ids, resolve_pages
+from hullmark.operators.page_store import current_page_ids, parse_chosen, resolve_pages
 from hullmark.operators.registry import head_rows, registry_candidates
 from hullmark.primitives.merging import latest_row
 from hullmark.primitives.skew import salted_join
 from hullmark.session import concurrently, materialize
-from hullmark.sources.csv_files import LAYOUTS, write_csv, write_fetch_list
+from hullmark.sources.csv_files import ENRICHED_HEADERS, write_csv, write_fetch_list
 from hullmark.sources.pages import quarantine_pages
 from hullmark.sources.stored_table import TableLayout
 from hullmark.sources.tables import require_columns, write_snapshot
 
-MAX_LABEL_COLUMNS = 500
-OTHER_LABELS_HEADER = "other_labels"
-
-_REGISTRY_HEADERS = {
-    **{column: header for header, column in LAYOUTS["registry"].columns.items()},
-    "length_m": "Length",
-    "width_m": "Width",
-}
 _CANDIDATE_COLUMNS = ("row_seq", "imo", "ship_type", "gt", "length_m", "width_m", "url")
 
 ENRICHED = TableLayout(
@@ -46,44 +39,47 @@ def build_details(
     """Enrich the candidates of a raw registry, or for a trial the first ``head`` of them, and return them.
 
     The output folder gets the typed ``candidates`` of both segments, the broken pages in ``quarantine``, and the
-    CSV ``details``.
+    CSV ``details``, which the cleaner can read.
     """
     wanted = _non_lng(snapshot_candidates(_checked(registry), output_dir))
     vessels = enrichment.with_detail_url(wanted if head is None else head_rows(wanted, head), base_url)
-    details = materialize(enrichment.page_details(resolve_pages(vessels, pages)), "details")
-    enriched = enrichment.enrich_vessels(vessels, details)
-    concurrently(
+    details = materialize(resolve_pages(vessels, pages, enrichment.page_details), "details")
+    enriched, labels, _ = concurrently(
         pages.sparkSession,
+        lambda: materialize(enrichment.enrich_vessels(vessels, details), "enriched"),
+        lambda: _labels_in(details),
         lambda: write_snapshot(quarantine_pages(details, "detail"), f"{output_dir}/quarantine"),
-        lambda: write_details_csv(enriched.drop("url", "page_id", "status"), f"{output_dir}/details"),
     )
+    write_details_csv(enriched.drop("url", "page_id", "status"), f"{output_dir}/details", labels)
     return enrichment.with_attribute_columns(enriched)
 
 
-def write_details_csv(enriched: DataFrame, path: str) -> None:
+def write_details_csv(enriched: DataFrame, path: str, labels: Sequence[str] | None = None) -> None:
     """Write registry columns and one column per label of ``attrs`` as CSV, in name order, absent values blank.
 
-    A label overwrites the registry column with that header. Should pages use more than ``MAX_LABEL_COLUMNS``
-    labels, the rarest share one column of JSON, so that nothing is lost and the file stays readable.
+    A page's ``Ship type`` overwrites the registry's. Any other label that reads like a registry header gets
+    ``(page)`` after it, so a page cannot change which ship a record is about. Naming the ``labels`` saves a pass.
     """
-    usage = enriched.select(F.explode(F.map_keys("attrs")).alias("label")).groupBy("label").count()
-    labels = [row.label for row in usage.orderBy(F.desc("count"), "label").take(MAX_LABEL_COLUMNS + 1)]
+    labels = _labels_in(enriched) if labels is None else list(labels)
     cells = {
-        _REGISTRY_HEADERS.get(name, name): F.col(quoted(name)).cast("string")
-        for name in enriched.columns
-        if name != "attrs"
+        ENRICHED_HEADERS.get(name, name): F.col(quoted(name)).cast("string") for name in enriched.drop("attrs").columns
     }
-    if len(labels) > MAX_LABEL_COLUMNS:
-        labels = [label for label in labels[:-1] if label != OTHER_LABELS_HEADER]
-        cells[OTHER_LABELS_HEADER] = F.to_json(F.map_filter("attrs", lambda label, _: ~label.isin(labels)))
-    for index, label in enumerate(labels):
-        cells[label] = enrichment.overlaid(label, cells[label]) if label in cells else F.get("_values", index)
+    cells["Ship type"] = enrichment.overlaid("Ship type", cells["Ship type"])
+    for index, header in enumerate(labels):
+        if header != "Ship type":
+            while header in cells:
+                header += " (page)"
+            cells[header] = F.get("_values", index)
 
     # A map look-up per column would make one generated method too long for the JVM to compile.
     looked_up = enriched.withColumn("_values", F.transform(F.lit(labels), lambda label: F.col("attrs")[label]))
     write_csv(looked_up.select(*(cells[header].alias(header) for header in sorted(cells))), path)
 
 
+def _labels_in(details: DataFrame) -> list[str]:
+    return sorted(label for (label,) in details.select(F.explode(F.map_keys("attrs"))).distinct().collect())
+
+
 def plan_detail_fetches(registry: DataFrame, pages: DataFrame, base_url: str, output_dir: str) -> DataFrame:
     """Write ``fetch_list``, the detail pages that a restarted enrichment still has to fetch, and return it."""
     requests = enrichment.detail_requests(_non_lng(registry_candidates(_checked(registry))), base_url)
@@ -106,8 +102,8 @@ def resume_details(registry: DataFrame, pages: DataFrame, base_url: str, output_
 
     if not outdated.isEmpty():
         to_redo = outdated.where("wanted IS NOT NULL").select("wanted.*", "first_page_id", "first_status")
-        new_pages = pages.join(to_redo.select("page_id").distinct(), "page_id", "left_semi")
-        details = materialize(enrichment.page_details(new_pages), "details")
+        new_ids = to_redo.select("page_id").distinct()
+        details = materialize(parse_chosen(pages, new_ids, enrichment.page_details), "details")
         firsts = {
             "first_page_id": F.expr("if(first_status IS NULL, page_id, first_page_id)"),
             "first_status": F.expr("coalesce(first_status, status)"),

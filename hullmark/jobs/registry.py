@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from hullmark.operators import listings
 from hullmark.operators.registry import registry_candidates
+from hullmark.primitives.sequences import SLICE, with_running_totals
 from hullmark.session import concurrently, materialize
 from hullmark.sources import exports
-from hullmark.sources.csv_files import write_fetch_list, write_listing_csv
+from hullmark.sources.csv_files import LAYOUTS, export_listing_csv, write_fetch_list, write_listing_csv
+from hullmark.sources.files import list_names
 from hullmark.sources.pages import quarantine_pages
 from hullmark.sources.tables import write_snapshot
 
@@ -29,27 +31,61 @@ def build_registry(
 ) -> DataFrame:
     """Turn the listing pages of the requested vessel types into a typed registry, and return it.
 
-    ``seeds`` are type codes, or a table with a ``type_code`` column. The output folder gets
-    ``registry/type=<code>`` with CSV for each of them, while other types' files stay as they are; ``quarantine``
-    with this run's broken pages; and ``fetch_list`` with the pages that the crawler still owes.
+    ``seeds`` are type codes, or a table with a ``type_code`` column. The output folder gets the CSV ``registry``, the
+    broken pages in ``quarantine``, and the ranges of pages that the crawler still owes in the CSV ``fetch_list``.
+    Each has a folder ``type=<code>`` per type, and those of types that were not requested stay as they are.
     """
-    seeds = as_seeds(pages, seeds)
-    paged = listings.scan_listings(pages, seeds, ["ships"])
+    spark, seeds = pages.sparkSession, as_seeds(pages, seeds)
+    paged, requested = concurrently(
+        spark, lambda: listings.scan_listings(pages, seeds, ["ships"]), lambda: _types(seeds)
+    )
 
     def write_registry() -> DataFrame:
         registry = materialize(listings.registry_rows(listings.cut_at_last_page(paged, page_start, page_max)), "ships")
-        shipless = listings.distinct_type_codes(seeds).join(listings.distinct_type_codes(registry), "type_code", "anti")
-        if emptied_types := sorted(row.type_code for row in shipless.collect()):
+        if emptied_types := sorted(requested - _types(registry)):
             log.warning("no ships found for the vessel types %s", emptied_types)
         write_listing_csv(registry, f"{output_dir}/registry", emptied_types)
         return registry
 
-    def write_reports() -> None:
-        write_snapshot(quarantine_pages(paged, "listing"), f"{output_dir}/quarantine")
-        backlog = listings.listing_backlog(paged, seeds, base_url, page_start, page_max)
-        write_fetch_list(backlog, f"{output_dir}/fetch_list")
+    def cleared_types(report: DataFrame, path: str) -> set[int]:
+        """The requested types that an earlier run reported on, and that have nothing to report now."""
+        reported = {code for name in list_names(spark, path) for code in requested if name == f"type={code}"}
+        return reported and reported - _types(report)
+
+    def write_quarantine() -> None:
+        broken, path = paged.where("reason IS NOT NULL"), f"{output_dir}/quarantine"
+        for code in cleared_types(broken, path):
+            write_snapshot(quarantine_pages(paged, "listing").limit(0), f"{path}/type={code}")
+        writer = broken.selectExpr("page_id", "url", "reason", "type_code AS type").write.partitionBy("type")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
+
+    def write_gaps() -> None:
+        gaps, path = listings.listing_gaps(paged, seeds, base_url, page_start, page_max), f"{output_dir}/fetch_list"
+        write_listing_csv(gaps, path, cleared_types(gaps, path), order="first_page")
+
+    return concurrently(spark, write_registry, write_quarantine, write_gaps)[0]
+
+
+def export_registry(registry: DataFrame, seeds: DataFrame | Iterable[int], output_dir: str) -> DataFrame:
+    """Publish the requested types of a typed registry as ``listings/type_code=<code>`` in the listing layout.
+
+    Other types' files stay as they are. Returns the whole folder as the importer of outside files reads it, with
+    ``row_no`` counting through each type's files.
+    """
+    path, requested = f"{output_dir}/listings", _types(as_seeds(registry, seeds))
+    wanted = registry.where(F.col("type_code").isin(requested))
+    export_listing_csv(wanted, path, requested - _types(wanted))
+
+    files = exports.read_export_folder(registry.sparkSession, path)
+    records = materialize(exports.conform_exports(files.withColumn("file_id", F.col("file_name"))), "exported")
+    type_code = F.regexp_extract("file_id", "/type_code=(-?[0-9]+)/[^/]*$", 1).cast("int")
+    sliced = records.withColumns({"type_code": type_code, SLICE: F.col("file_id"), "rows": F.lit(1)})
+    numbered = with_running_totals(sliced, ["type_code"], ["row_no"], "rows")
+    return numbered.selectExpr("type_code", "rows_so_far AS row_no", "layout", *LAYOUTS["listing"].columns.values())
+
 
-    return concurrently(pages.sparkSession, write_registry, write_reports)[0]
+def _types(rows: DataFrame) -> set[int]:
+    return {row.type_code for row in listings.distinct_type_codes(rows).collect()}
 
 
 def plan_listing_fetches(

@@ -7,12 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hullmark.functions.clock import utc_day_sql
 from hullmark.operators.traffic import daily_ship_sketches, estimate_zone_ships
 from hullmark.primitives.merging import first_row
 from hullmark.session import concurrently, materialize
 from hullmark.sources import positions, reports
 from hullmark.sources.stored_table import TableLayout
-from hullmark.sources.tables import write_snapshot
+from hullmark.sources.tables import SCHEMAS, write_snapshot
 
 # One record per ship, time and place. The archive wins over a response, and then the record that came first, so
 # merges may be repeated or reordered.
@@ -25,6 +26,18 @@ POSITION_HISTORY = TableLayout(
         first_row, keys=["mmsi", "polled_at", "lat_raw", "lon_raw"], order=["origin", "source_id", "line_no"]
     ),
 )
+REJECTED_POSITIONS = TableLayout(
+    "rejected_positions",
+    f"{SCHEMAS['map_positions']}, reason string",
+    day=utc_day_sql("polled_at"),
+    merge=lambda rows: rows.distinct(),
+)
+REJECTED_LINES = TableLayout(
+    "rejected_lines",
+    "response_id bigint, polled_at timestamp, line_no int, line string, reason string",
+    day=utc_day_sql("polled_at"),
+    merge=lambda rows: rows.distinct(),
+)
 
 
 def decode_responses(responses: DataFrame, output_dir: str) -> DataFrame:
@@ -46,20 +59,26 @@ def store_reports(raw_reports: DataFrame, output_dir: str) -> DataFrame:
 
 
 def merge_archive(archive: DataFrame, output_dir: str) -> DataFrame:
-    """Merge archived fixes into ``POSITION_HISTORY``; this run's other rows are saved in ``rejected_positions``."""
-    source = ("'archive' AS origin", "position_id AS source_id", "0 AS line_no")
+    """Merge archived fixes into ``POSITION_HISTORY``, and the other rows into ``REJECTED_POSITIONS``."""
+    spark, source = archive.sparkSession, ("'archive' AS origin", "position_id AS source_id", "0 AS line_no")
     history, _ = concurrently(
-        archive.sparkSession,
+        spark,
         lambda: _merge_history(positions.valid_positions(archive).selectExpr("*", *source), output_dir),
-        lambda: write_snapshot(positions.rejected_positions(archive), f"{output_dir}/rejected_positions"),
+        lambda: REJECTED_POSITIONS.open(spark, output_dir).upsert(positions.rejected_positions(archive)),
     )
     return history
 
 
 def merge_responses(responses: DataFrame, output_dir: str) -> DataFrame:
-    """Merge the fixes in newly polled map responses into ``POSITION_HISTORY``. Other days keep their files."""
-    fixes = materialize(decode_responses(responses, output_dir), "fixes")
-    return _merge_history(fixes.selectExpr("*", "'response' AS origin", "response_id AS source_id"), output_dir)
+    """Merge newly polled map responses into ``POSITION_HISTORY`` and ``REJECTED_LINES``. Other days stay untouched."""
+    spark, lines = responses.sparkSession, materialize(positions.decode_response_lines(responses), "lines")
+    fixes = positions.accepted_lines(lines).selectExpr("*", "'response' AS origin", "response_id AS source_id")
+    history, _ = concurrently(
+        spark,
+        lambda: _merge_history(fixes, output_dir),
+        lambda: REJECTED_LINES.open(spark, output_dir).upsert(lines.where("reason IS NOT NULL")),
+    )
+    return history
 
 
 def _merge_history(fixes: DataFrame, output_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ WITHOUT_IMO = TableLayout("without_imo", SCHEMAS["details_raw"], merge=lambda re
 
 
 def save_clean_vessels(details: DataFrame, output_dir: str, sigma_col: str = "width_m") -> DataFrame:
-    """Clean the raw details export and save it as the table ``vessels``, in place of the previous one."""
+    """Clean the raw or enriched details and save them as the table ``vessels``, in place of the previous one."""
     return write_snapshot(clean_vessel_details(details, sigma_col), f"{output_dir}/vessels")
 
 

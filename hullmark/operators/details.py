@@ -24,6 +24,7 @@ _TYPED_NAMES = {
     "net_tonnage": "nt",
 }
 _REQUIRED_CELLS = ("imo", "flag", "course_speed", "ship_size", *_TYPED_NAMES)
+_ENRICHED_CELLS = ("imo", "flag", "course_speed", "ship_country_owner", "year_built")
 _UNUSED_CELLS = ("gt", "crude_bbl")
 UNITS = {"current_draught_m": "m", "draught_m": "m", "dwt": "t", "gt": "t", "nt": "t"}
 NUMERIC_TYPES = {
@@ -41,15 +42,20 @@ OUTLIER_DEVIATIONS = 6
 
 
 def measure_texts(raw: DataFrame, decimal_course: bool = False) -> DataFrame:
-    """Give each measure a text column of its own, without unit; null where the cell does not hold it."""
-    return (
-        raw.drop(*_UNUSED_CELLS)
-        .withColumnsRenamed(_TYPED_NAMES)
-        .transform(columns.blank_to_null, ["year_built"])
-        .transform(columns.strip_unit_columns, UNITS)
-        .transform(columns.split_size_x, "ship_size")
-        .transform(columns.split_course_speed, "course_speed", decimal_course)
-    )
+    """Give each measure a text column of its own, without unit; null where the cell does not hold it.
+
+    In enriched details that is already so for all but course and speed.
+    """
+    if _is_enriched(raw):
+        texts = columns.blank_to_null(raw.withColumnsRenamed(_TYPED_NAMES), [*UNITS, *_SIZE])
+    else:
+        renamed = raw.drop(*_UNUSED_CELLS).withColumnsRenamed(_TYPED_NAMES)
+        texts = columns.split_size_x(columns.strip_unit_columns(renamed, UNITS), "ship_size")
+    return columns.split_course_speed(columns.blank_to_null(texts, ["year_built"]), "course_speed", decimal_course)
+
+
+def _is_enriched(details: DataFrame) -> bool:
+    return {*UNITS, *_SIZE} <= set(details.columns)
 
 
 def type_details(raw: DataFrame) -> DataFrame:
@@ -89,7 +95,7 @@ def merge_home_flagged(raw: DataFrame, decimal_course: bool = False) -> DataFram
     blank name, type or flag replaces an earlier one. Further text columns are merged like those.
     """
     vessels = (
-        require_imo(_checked(raw, _REQUIRED_CELLS), strip=False)
+        require_imo(_checked(raw, _ENRICHED_CELLS if _is_enriched(raw) else _REQUIRED_CELLS), strip=False)
         .transform(require_flag_match)
         .fillna("")
         .transform(measure_texts, decimal_course)

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hullmark.functions.text import matched_group
-from hullmark.operators.page_store import current_pages, missing_pages
-from hullmark.primitives.sequences import SLICE, with_running_totals
+from hullmark.operators.page_store import current_pages, missing_pages, parse_chosen
+from hullmark.primitives.sequences import SLICE, with_previous, with_running_totals
 from hullmark.primitives.skew import join_lookup
 from hullmark.session import materialize
 from hullmark.sources.pages import extract_listing_rows, extract_pagination, extract_vessel_types, scan_pages
@@ -50,7 +50,8 @@ def union_listing_pages(*batches: DataFrame) -> DataFrame:
 def scan_listings(pages: DataFrame, seeds: DataFrame | None = None, parts: Sequence[str] = ()) -> DataFrame:
     """Parse the current copy of each numbered page, of the types in ``seeds`` or of all, and keep the result.
 
-    Rows have ``type_code``, ``page_no``, ``reason``, ``page_last`` and the further ``parts`` asked for.
+    Rows have ``type_code``, ``page_no``, ``reason``, ``page_last`` and the further ``parts`` asked for. Every copy is
+    parsed where it is read, and the current one chosen among the results, so no HTML is shuffled.
     """
     address = {
         "type_code": matched_group("url", _LISTING_URL, 1).try_cast("int"),
@@ -59,8 +60,8 @@ def scan_listings(pages: DataFrame, seeds: DataFrame | None = None, parts: Seque
     numbered = pages.withColumns(address).where("type_code IS NOT NULL AND page_no >= 1")
     if seeds is not None:
         numbered = join_lookup(numbered, seeds.select("type_code"), ["type_code"], "left_semi")
-    scanned = scan_pages(current_pages(numbered, PAGE_KEY), "listing", ["pagination", *parts])
-    return materialize(extract_pagination(scanned), "listings")
+    scanned = scan_pages(numbered, "listing", ["pagination", *parts])
+    return materialize(current_pages(extract_pagination(scanned), PAGE_KEY), "listings")
 
 
 def pagination_states(paged: DataFrame, page_start: int = 1, page_max: int | None = None) -> DataFrame:
@@ -110,10 +111,8 @@ def listing_requests(types: DataFrame, base_url: str, page_start: int = 1, page_
     Ranges are dealt out in slices before they are expanded, so one type with very many pages uses many tasks.
     """
     _check_page_start(page_start)
-    end = "coalesce(page_last, 0)" if page_max is None else f"least(coalesce(page_last, 0), {page_max:d})"
-    n_more = f"greatest({end} - {page_start:d}, 0)"
     return (
-        types.selectExpr("type_code", f"{n_more} AS n_more")
+        types.selectExpr("type_code", f"{_last_wanted(page_start, page_max)} - {page_start:d} AS n_more")
         .withColumn("skipped", F.expr(f"explode(sequence(0, n_more, {PAGES_PER_SLICE}))"))
         .repartition(types.sparkSession.sparkContext.defaultParallelism, "type_code", "skipped")
         .withColumn("step", F.expr(f"explode(sequence(0, least(n_more - skipped, {PAGES_PER_SLICE - 1})))"))
@@ -126,16 +125,53 @@ def listing_backlog(
     paged: DataFrame, seeds: DataFrame, base_url: str, page_start: int = 1, page_max: int | None = None
 ) -> DataFrame:
     """The pages of the requested types that are missing or broken, up to the largest total that any page states."""
-    totals = paged.select("type_code", "page_last").union(seeds.selectExpr("type_code", "NULL"))
-    types = totals.groupBy("type_code").agg(F.max("page_last").alias("page_last"))
-    wanted = listing_requests(types, base_url, page_start, page_max)
+    wanted = listing_requests(_stated_totals(paged, seeds), base_url, page_start, page_max)
     return missing_pages(wanted, paged, paged.where("reason IS NOT NULL"), PAGE_KEY)
 
 
+def listing_gaps(
+    paged: DataFrame, seeds: DataFrame, base_url: str, page_start: int = 1, page_max: int | None = None
+) -> DataFrame:
+    """The ``listing_backlog`` as ranges from ``first_page`` through ``last_page``, with the ``url`` of the first.
+
+    The work follows the stored pages, however large a total one of them states: each stored page lowers the number
+    of pages owed by one for its own length, and a gap runs from where that number rises to where it next falls.
+    """
+    _check_page_start(page_start)
+    ends = _stated_totals(paged, seeds).selectExpr("type_code", f"{_last_wanted(page_start, page_max)} AS last_no")
+    stored = join_lookup(paged.select(*PAGE_KEY, "reason"), ends, ["type_code"])
+    stored = stored.where(f"page_no BETWEEN {page_start:d} AND last_no")
+    edges = (
+        ends.selectExpr("type_code", f"stack(2, {page_start - 1:d}L, 1, last_no, -1) AS (behind_no, step)")
+        .union(stored.selectExpr("type_code", "stack(2, page_no - 1, -1, page_no, 1)"))
+        .groupBy("type_code", "behind_no")
+        .agg(F.sum("step").alias("step"))
+        .where("step != 0")
+        .withColumn(SLICE, F.expr(f"behind_no div {PAGES_PER_SLICE}"))
+    )
+    return (
+        with_previous(edges, ["type_code"], ["behind_no"], "rise_no", F.col("behind_no"))
+        .where("step < 0")
+        .selectExpr("type_code", "rise_no + 1 AS first_page", "behind_no AS last_page", "'missing' AS reason")
+        .union(stored.where("reason IS NOT NULL").selectExpr("type_code", "page_no", "page_no", "'broken'"))
+        .withColumn("url", F.concat(F.lit(base_url), F.format_string(LISTING_PATH, "type_code", "first_page")))
+    )
+
+
+def _stated_totals(paged: DataFrame, seeds: DataFrame) -> DataFrame:
+    totals = paged.select("type_code", "page_last").union(seeds.selectExpr("type_code", "NULL"))
+    return totals.groupBy("type_code").agg(F.max("page_last").alias("page_last"))
+
+
+def _last_wanted(page_start: int, page_max: int | None) -> str:
+    stated = "coalesce(page_last, 0)" if page_max is None else f"least(coalesce(page_last, 0), {page_max:d})"
+    return f"greatest({stated}, {page_start:d})"
+
+
 def listing_changes(pages: DataFrame, since: datetime) -> DataFrame:
     """Ships added to, removed from or changed in the listings since the store's state at ``since``.
 
-    Only copies that are current in either state are parsed, and each just once.
+    Only copies that are current in either state count, and none is parsed twice.
     """
     old_id = F.max(F.when(F.col("fetched_at") < since, F.col("page_id"))).alias("old_id")
     roles = (
@@ -144,7 +180,7 @@ def listing_changes(pages: DataFrame, since: datetime) -> DataFrame:
         .withColumn("page_id", F.expr("explode(array_distinct(array(old_id, new_id)))"))
         .selectExpr("page_id", "page_id <=> old_id AS is_old", "page_id = new_id AS is_new")
     )
-    rows = extract_listing_rows(pages.select("page_id", "html").join(roles, "page_id"), roles.columns)
+    rows = parse_chosen(pages.select("page_id", "html"), roles.dropna(), extract_listing_rows).join(roles, "page_id")
     compared = ("ship_name", "country", "gt")
     sides = [
         F.expr(f"max_by(struct({', '.join(compared)}), if(is_{side}, struct(page_id, pos), NULL))").alias(side)

@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hullmark.jobs import details, fleet_database, page_store, registry
+from hullmark.jobs import details, fleet_database, page_store, registry, vessels
 from hullmark.operators import enrichment, listings
 from hullmark.operators.page_store import fetched_before
 from hullmark.plans.settings import CUTOFF, SITE_URL
@@ -92,6 +92,15 @@ def refresh_registry_types(
     return read_listing_csv(spark, f"{output_dir}/registry").select(*rebuilt.columns).drop("row_no", "detail_path")
 
 
+def export_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registry, published as CSV in the listing layout and imported again.
+
+    One row per record of the written files, read like any delivery from outside. It shows what a recipient will get.
+    """
+    seeds = read_table(spark, data_dir, "crawl_requests")
+    return registry.export_registry(build_registry(spark, data_dir), seeds, scratch_folder(spark, "listings"))
+
+
 def extract_ais_params(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label and value pairs in the live-data section of every detail page.
 
@@ -175,6 +184,17 @@ def build_details_head(spark: SparkSession, data_dir: str, head: int = 50) -> Da
     return trial.selectExpr("row_seq", "row_number() OVER (ORDER BY row_seq) AS head_pos", "* EXCEPT (row_seq)")
 
 
+def clean_enriched_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One clean row per IMO, from the details CSV that the enrichment writes.
+
+    The cleaner reads that file and nothing else, as it does when the two jobs run at different times.
+    """
+    raw, stored = read_tables(spark, data_dir, "registry_raw", "detail_pages")
+    output_dir = scratch_folder(spark, "details")
+    details.build_details(raw, stored, SITE_URL, output_dir)
+    return vessels.save_clean_vessels(read_vessels(spark, f"{output_dir}/details", "details"), output_dir)
+
+
 def resume_build_details(spark: SparkSession, data_dir: str, stopped_at: datetime = CUTOFF) -> DataFrame:
     """An enrichment that stopped at ``stopped_at`` and was continued later, with the rows that had to be redone.
 

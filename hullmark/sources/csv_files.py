@@ -72,6 +72,24 @@ LAYOUTS = {
     ),
 }
 
+# The headers of the registry's columns in the enriched details file, and the page labels there that the cleaner uses.
+ENRICHED_HEADERS = {
+    **{column: header for header, column in LAYOUTS["registry"].columns.items()},
+    "row_seq": "row_seq",
+    "length_m": "Length",
+    "width_m": "Width",
+}
+_CLEANED_LABELS = {
+    "flag": "Flag",
+    "year_built": "Built",
+    "current_draught_m": "Current draught",
+    "draught_m": "Draught",
+    "dwt": "DW",
+    "nt": "NT",
+    "course_speed": "Course/Speed",
+}
+_ALWAYS_ENRICHED = ("row_seq", "imo", "ship_type", "gt", "length_m", "width_m")
+
 LISTING_CSV_SCHEMA = (
     "country string, detail_path string, dwt bigint, gt bigint, imo string, length_m bigint, page_no bigint, "
     "pos int, row_no bigint, ship_name string, ship_type string, type_code int, width_m bigint, year_built bigint"
@@ -83,9 +101,11 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
 _WRITE_OPTIONS = {**_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "emptyValue": ""}
 _READ_OPTIONS = {**_DIALECT, "multiLine": True, "enforceSchema": False}
+_WIDE_READ_OPTIONS = {**_READ_OPTIONS, "enforceSchema": True, "maxColumns": 2**18}
 
 _ROW_NUMBER_BITS = 33
 _MAX_ROWS_PER_TYPE = 10**12
+EXPORT_FILE_RECORDS = 200_000
 
 
 def read_vessel_csv(spark: SparkSession, path: str, layout: str) -> DataFrame:
@@ -110,18 +130,42 @@ def read_vessel_csv(spark: SparkSession, path: str, layout: str) -> DataFrame:
 def read_vessels(spark: SparkSession, path: str, layout: str) -> DataFrame:
     """Read vessel records from a Parquet table or from ``.csv`` files, under the raw tables' column names.
 
-    A registry may also be a folder from ``write_listing_csv``, so that one job's output can feed the next.
+    A registry may also be a folder from ``write_listing_csv``, and details may be the enriched details file, so that
+    one job's output can feed the next.
     """
     names = list_names(spark, path)
     if layout == "registry" and any(name.startswith("type=") for name in names):
         listed = read_listing_csv(spark, path).selectExpr(f"type_code * {_MAX_ROWS_PER_TYPE} + row_no AS row_seq", "*")
         return listed.withColumnsRenamed({"country": "ship_country_owner", "detail_path": "ship_details_url_path"})
     if any(name.lower().endswith((".csv", ".csv.gz")) for name in [path, *names]):
+        if layout == "details" and "row_seq" in _header_of(spark, path):
+            return read_enriched_csv(spark, path)
         cells = read_vessel_csv(spark, path, layout)
         return cells.toDF(*(LAYOUTS[layout].columns.get(header, header) for header in cells.columns))
     return spark.read.parquet(path)
 
 
+def read_enriched_csv(spark: SparkSession, path: str) -> DataFrame:
+    """What the cleaner needs of the enriched details file: texts, with each measure on its own and without unit.
+
+    Records state their own ``row_seq``, so it does not matter how they are split into files. Cells are picked by
+    position, because labels may differ only in letter case. A label that no page had reads as blank.
+    """
+    header = _header_of(spark, path)
+    if missing := [ENRICHED_HEADERS[col] for col in _ALWAYS_ENRICHED if ENRICHED_HEADERS[col] not in header]:
+        raise ValueError(f"the enriched details file {path} lacks the columns {', '.join(missing)}")
+    schema = ", ".join(f"cell_{position} string" for position in range(len(header)))
+    cells = spark.read.csv(path, schema=schema, **_WIDE_READ_OPTIONS)
+    own = ("row_seq", "imo", "ship_name", "ship_type", "ship_country_owner", "gt", "length_m", "width_m")
+    wanted = {col: ENRICHED_HEADERS[col] for col in own} | _CLEANED_LABELS
+    texts = ((cells[header.index(name)] if name in header else F.lit("")).alias(col) for col, name in wanted.items())
+    return cells.select(*texts).withColumn("row_seq", F.col("row_seq").cast("bigint"))
+
+
+def _header_of(spark: SparkSession, path: str) -> tuple[str | None, ...]:
+    return tuple(spark.read.csv(path, **{**_WIDE_READ_OPTIONS, "header": False}).first() or ())
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write headed UTF-8 CSV in place of the previous output; an empty table gives just the header."""
     require_replaceable(df.sparkSession, path)
@@ -134,17 +178,33 @@ def write_fetch_list(requests: DataFrame, path: str) -> DataFrame:
     return requests.sparkSession.read.csv(path, schema=requests.schema, lineSep="\n", **_READ_OPTIONS)
 
 
-def write_listing_csv(registry: DataFrame, path: str, emptied_types: Iterable[int] = ()) -> None:
+def write_listing_csv(rows: DataFrame, path: str, emptied_types: Iterable[int] = (), order: str = "row_no") -> None:
     """Write a ``type=<code>`` folder of CSV per vessel type, with columns in name order.
 
-    Only the types in ``registry`` are replaced. A type that no longer has ships leaves no trace in it, so such
-    types are named in ``emptied_types`` and get a file with just the header.
+    Only the types in ``rows`` are replaced. A type that no longer has any leaves no trace in them, so such types
+    are named in ``emptied_types`` and get a file with just the header.
+    """
+    _write_by_type(rows, {col: col for col in rows.columns}, order, path, emptied_types)
+
+
+def export_listing_csv(registry: DataFrame, path: str, emptied_types: Iterable[int] = ()) -> None:
+    """As ``write_listing_csv``, but in the listing layout, which other programs and the importer of exports read.
+
+    That layout has no row numbers, so a type's files, of ``EXPORT_FILE_RECORDS`` at most, are in order by name.
     """
-    ordered = registry.select(*sorted(registry.columns))
-    writer = ordered.withColumn("type", F.col("type_code")).sortWithinPartitions("type", "row_no").write
-    writer.partitionBy("type").option("partitionOverwriteMode", "dynamic").csv(path, mode="overwrite", **_WRITE_OPTIONS)
-    for code in emptied_types:
-        write_csv(ordered.limit(0), f"{path}/type={code}")
+    in_order = registry.repartitionByRange("type_code", "row_no")
+    _write_by_type(in_order, LAYOUTS["listing"].columns, "row_no", path, emptied_types)
+
+
+def _write_by_type(rows: DataFrame, columns: Mapping[str, str], order: str, path: str, emptied: Iterable[int]) -> None:
+    cells = [F.col(columns[header]).alias(header) for header in sorted(columns)]
+    ordered = rows.withColumn("_type", F.col("type_code")).sortWithinPartitions("_type", order)
+    folder = "type_code" if "type" in columns else "type"
+    writer = ordered.select(*cells, F.col("_type").alias(folder)).write.partitionBy(folder)
+    writer = writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=EXPORT_FILE_RECORDS)
+    writer.csv(path, mode="overwrite", **_WRITE_OPTIONS)
+    for code in emptied:
+        write_csv(rows.select(*cells).limit(0), f"{path}/{folder}={code}")
 
 
 def read_listing_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hullmark.functions import columns
 from hullmark.functions.text import without_unit
-from hullmark.sources.csv_files import BYTE_ORDER_MARK, LAYOUTS
+from hullmark.sources.csv_files import BYTE_ORDER_MARK, LAYOUTS, LISTING_CSV_SCHEMA
 from hullmark.sources.tables import spread
 
 # A cell is an optional quoted part, then anything up to a comma or line end. A record is a line of cells that is not
@@ -27,7 +27,9 @@ _TONNAGES = ("gt", "dwt", "nt")
 _NUMBERS = {**dict.fromkeys(("year_built", *_TONNAGES, "length_m", "width_m"), "bigint"), "draught_m": "double"}
 CONFORMED_COLUMNS = (*_TEXTS[:4], "year_built", "gt", "dwt", "length_m", "width_m", "flag", "nt", "draught_m")
 
-# Which header fills which of the common columns, per layout.
+# Which header fills which of the common columns, per layout. The crawled registry's own files pass for listings, but
+# have the common names as headers.
+_CRAWLED_HEADERS = [field.split()[0] for field in LISTING_CSV_SCHEMA.split(",")]
 _SHARED_HEADERS = {
     "imo": "IMO",
     "ship_name": "Name",
@@ -37,6 +39,7 @@ _SHARED_HEADERS = {
 }
 _CONFORMED_HEADERS = {
     "listing": {column: header for header, column in LAYOUTS["listing"].columns.items()},
+    "crawled": {column: column for column in LAYOUTS["listing"].columns.values()},
     "registry": {**_SHARED_HEADERS, "gt": "GT"},
     "details": {
         **_SHARED_HEADERS,
@@ -134,8 +137,10 @@ def _conform(records: DataFrame) -> DataFrame:
     mapped = _by_layout({layout: list(headers.values()) for layout, headers in _CONFORMED_HEADERS.items()})
     other_cells = F.map_filter("cells", lambda header, _: ~F.array_contains(mapped, header))
     is_listing = F.col("layout") == "listing"
+    is_crawled = (F.size("cells") == len(_CRAWLED_HEADERS)) & (F.map_keys("cells") == F.lit(_CRAWLED_HEADERS))
     return (
-        records.select(*passed, *map(_cell_for, picked), other_cells.alias("other_cells"))
+        records.withColumn("headers_of", F.when(is_crawled, "crawled").otherwise(F.col("layout")))
+        .select(*passed, *map(_cell_for, picked), other_cells.alias("other_cells"))
         .transform(columns.strip_columns, picked)
         .transform(columns.blank_to_null, _TEXTS)
         .transform(columns.strip_unit_columns, {"draught_m": "m"})
@@ -155,7 +160,7 @@ def _cell_for(column: str) -> Column:
 
 
 def _by_layout(constants: Mapping[str, object]) -> Column:
-    return F.coalesce(*(F.when(F.col("layout") == layout, F.lit(value)) for layout, value in constants.items()))
+    return F.coalesce(*(F.when(F.col("headers_of") == layout, F.lit(value)) for layout, value in constants.items()))
 
 
 def _cells(record: str) -> Column:

@@ -4,6 +4,7 @@ import csv
 import io
 import itertools
 import re
+import statistics
 from collections import defaultdict
 from datetime import datetime
 from functools import cache
@@ -272,6 +273,13 @@ def refresh_registry_types(data_dir):
         yield {col: None if row[col] == "" else row[col] for col in ("type_code", "page_no", "pos", "imo", *VESSEL)}
 
 
+def export_listing_files(data_dir):
+    texts, numbers = ("imo", "ship_name", "ship_type", "country"), ("year_built", "gt", "dwt", "length_m", "width_m")
+    for ship in build_registry(data_dir):
+        read_back = ship | {"layout": "listing"} | {col: strip(ship[col]) or None for col in texts}
+        yield pick(read_back, "type_code", "row_no", "layout", *texts, *numbers)
+
+
 def listing_changes(data_dir):
     def state(before):
         pages = sorted(current(stored(data_dir, "listing", before)).values(), key=lambda page: page["page_id"])
@@ -377,7 +385,7 @@ def enriched(data_dir, before=datetime.max):
             found = attributes_on(page)
             status = "enriched" if found else "broken" if page else "missing" if url else "no_link"
             overlay = {label.lower().replace(" ", "_"): found[label] for label in labels if label in found}
-            yield ship | {"url": url, "status": status, "page_id": page and page["page_id"]} | overlay
+            yield ship | {"url": url, "status": status, "page_id": page and page["page_id"], "attrs": found} | overlay
 
 
 def build_details(data_dir):
@@ -386,6 +394,31 @@ def build_details(data_dir):
         yield pick(ship, "row_seq", "imo", "status", "ship_type", "gt", "length_m", "width_m", *texts)
 
 
+def clean_enriched_details(data_dir):
+    names, sizes = ("ship_name", "ship_type", "flag"), ("length_m", "width_m")
+    decimals = ("current_draught_m", "draught_m", "dwt", "gt", "nt", "course_deg", "speed_kn")
+    sources = {"year_built": "built", "current_draught_m": "current_draught", "draught_m": "draught", "dwt": "dw"}
+    merged = {}
+    for ship in enriched(data_dir):
+        if (ship["ship_country_owner"] or "") == (ship.get("flag") or ""):
+            if motion := re.match(r"([0-9]++)\W++([0-9.]++)", (ship["attrs"] or {}).get("Course/Speed") or ""):
+                ship["course_deg"], ship["speed_kn"] = motion.groups()
+            texts = {col: ship.get(sources.get(col, col)) for col in ("year_built", *decimals, *sizes)}
+            known = {col: str(text) for col, text in texts.items() if text not in (None, "")}
+            merged.setdefault(ship["imo"], {}).update(known | {col: ship.get(col) or "" for col in names})
+    ships = [
+        {"imo": imo, **pick(texts, *names), "year_built": integer(texts.get("year_built"))}
+        | {col: number(texts.get(col)) for col in decimals}
+        | {col: integer(texts.get(col)) for col in sizes}
+        for imo, texts in merged.items()
+    ]
+    for col in reversed(sizes):
+        values, widths = ([ship[each] for ship in ships if ship[each] is not None] for each in (col, "width_m"))
+        limit = statistics.mean(values) + 6 * statistics.stdev(widths) if values and len(widths) > 1 else 0
+        ships = [ship for ship in ships if ship[col] is not None and ship[col] < limit]
+    return ships
+
+
 def build_details_head(data_dir):
     for pos, ship in zip(range(1, 51), enriched(data_dir)):
         yield pick(ship | {"head_pos": pos}, "row_seq", "head_pos", "imo", "status", *MAIN_ATTRIBUTES)

@@ -1,7 +1,5 @@
 """What the batch jobs leave in their output folders, and how they behave when stopped, repeated or misused."""
 
-import json
-
 import pyarrow.parquet as pq
 import pytest
 
@@ -12,7 +10,7 @@ from hullmark.operators.details import clean_vessel_details
 from hullmark.operators.fleet import fleet_profile
 from hullmark.operators.registry import type_registry
 from hullmark.plans import fleet_sql
-from hullmark.sources import files
+from hullmark.sources import csv_files, files
 from hullmark.sources.csv_files import read_vessels
 from hullmark.sources.tables import read_table
 from hullmark.streaming.catalog import JOBS
@@ -30,6 +28,7 @@ from tests.handmade import (
     registry_row,
     report,
     ship_row,
+    write_tables,
 )
 from tests.helpers import assert_matches_sql, csv_records, file_states, tuples_of
 
@@ -65,6 +64,12 @@ def saved(spark, folder, *cols):
     return tuples_of(spark.read.parquet(str(folder)), *cols)
 
 
+def owed(folder):
+    _, ranges = csv_records(folder / "fetch_list")
+    assert all(r["url"] == f"{SITE}/vessels?type={r['type_code']}&page={r['first_page']}" for r in ranges)
+    return sorted((int(r["type_code"]), int(r["first_page"]), int(r["last_page"]), r["reason"]) for r in ranges)
+
+
 def test_registry_job_writes_csv_quarantine_and_fetch_list(spark, tmp_path):
     registry.build_registry(frame(spark, "listing_pages", LISTINGS), [7, 7, 9], SITE, str(tmp_path))
     header, records = csv_records(tmp_path / "registry/type=7")
@@ -73,18 +78,55 @@ def test_registry_job_writes_csv_quarantine_and_fetch_list(spark, tmp_path):
     assert csv_records(tmp_path / "registry/type=9") == (header, [])
     assert not (tmp_path / "registry/type=8").exists()
     assert saved(spark, tmp_path / "quarantine", "page_id", "reason") == [(2, "no_results")]
-    owed = {r["url"].removeprefix(f"{SITE}/vessels?"): r["reason"] for r in csv_records(tmp_path / "fetch_list")[1]}
-    assert owed == {"type=7&page=2": "broken", "type=7&page=3": "missing", "type=9&page=1": "missing"}
+    assert owed(tmp_path) == [(7, 2, 2, "broken"), (7, 3, 3, "missing"), (9, 1, 1, "missing")]
+
+
+@pytest.mark.parametrize("total", [10**13, 2**63 - 1])
+def test_an_absurd_total_costs_one_range_and_no_ship(spark, tmp_path, total):
+    pages = [listing_page(page_no, 7, page_no, listing_html([ship_row(page_no)], total)) for page_no in (1, 2, 9000)]
+    built = registry.build_registry(frame(spark, "listing_pages", pages), [7], SITE, str(tmp_path))
+    assert built.count() == 3 and owed(tmp_path) == [(7, 3, 8999, "missing"), (7, 9001, total, "missing")]
 
 
-def test_refresh_empties_a_type_and_leaves_the_others_alone(spark, tmp_path):
-    registry.build_registry(frame(spark, "listing_pages", LISTINGS), [7, 8], SITE, str(tmp_path))
-    before = file_states(tmp_path / "registry/type=7")
-    registry.build_registry(
-        frame(spark, "listing_pages", [*LISTINGS, listing_page(5, 8, 1, "")]), [8], SITE, str(tmp_path)
+def test_a_refresh_replaces_all_output_of_its_types_and_none_of_the_others(spark, tmp_path):
+    def build(types, *newer_pages):
+        registry.build_registry(frame(spark, "listing_pages", [*LISTINGS, *newer_pages]), types, SITE, str(tmp_path))
+        return {path: state for path, state in file_states(tmp_path).items() if "type=7" in path.parts}
+
+    before = build([7, 8])
+    assert build([8], listing_page(5, 8, 1, "")) == before
+    assert csv_records(tmp_path / "registry/type=8")[1] == [] and owed(tmp_path)[-1] == (8, 1, 1, "broken")
+    assert saved(spark, tmp_path / "quarantine", "type", "page_id") == [(7, 2), (8, 5)]
+    assert build([8]) == before
+    assert saved(spark, tmp_path / "quarantine", "type") == [(7,)] and [each[0] for each in owed(tmp_path)] == [7, 7]
+
+
+def test_the_jobs_read_each_others_files(spark, tmp_path, monkeypatch):
+    name = 'ASH, "THE"\nFØRST'
+    ships = [ship_row(n, name, size=f"{250 + n} / {40 + n}") for n in range(5)]
+    labels = [("Flag", "Velmora"), ("flag", "x"), ("IMO", "0"), ("Deadweight", "9 t"), ("Course/Speed", "90° / 7 kn")]
+    data_dir = write_tables(
+        tmp_path,
+        listing_pages=[listing_page(1, 7, 1, listing_html(ships, 1))],
+        detail_pages=[detail_page(n, n, detail_html(labels)) for n in range(4)],
     )
-    assert file_states(tmp_path / "registry/type=7") == before
-    assert csv_records(tmp_path / "registry/type=8")[1] == []
+    monkeypatch.setattr(csv_files, "EXPORT_FILE_RECORDS", 2)
+    for command in (
+        "build-registry 7 --data-dir {0} --output-dir {0}/crawled",
+        "build-details --input {0}/crawled/registry --data-dir {0} --output-dir {0}/enriched",
+        "clean-details --input {0}/enriched/details --output-dir {0}/clean",
+        "export-registry {0}/crawled/registry --output-dir {0}/crawled",
+        "import-exports {0}/crawled/registry --output-dir {0}/from-registry",
+        "import-exports {0}/crawled/listings --output-dir {0}/from-listings",
+    ):
+        main(command.format(data_dir).split())
+    cleaned = saved(spark, tmp_path / "clean/vessels", "imo", "ship_name", "flag", "gt", "dwt", "speed_kn", "width_m")
+    assert cleaned == [(str(n), name, "Velmora", 90_000, 9, 7, 40 + n) for n in range(4)]
+    for folder in ("from-registry", "from-listings"):
+        imported = saved(spark, tmp_path / folder / "vessels", "imo", "ship_name", "ship_type", "gt", "dwt", "length_m")
+        assert imported == [(str(n), name, "Crude Oil Tanker", 90_000, 170_000, 250 + n) for n in range(5)]
+    header, records = csv_records(tmp_path / "crawled/listings")
+    assert header == sorted(csv_files.LAYOUTS["listing"].columns) and [each["imo"] for each in records] == [*"01234"]
 
 
 def test_the_written_registry_feeds_enrichment_and_statistics(spark, tmp_path):
@@ -129,10 +171,18 @@ def test_details_csv_has_every_label_and_the_page_overwrites_the_registry(spark,
     assert build_details(spark, tmp_path, head=2)[1].keys() == {"1", "3"}
 
 
-def test_labels_beyond_the_column_limit_are_kept_as_json(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(details, "MAX_LABEL_COLUMNS", 2)
-    ship = build_details(spark, tmp_path)[1]["1"]
-    assert (ship["DW"], ship["Flag"], json.loads(ship["other_labels"])["flag"]) == ("9", "Velmora", "x")
+def test_six_hundred_labels_give_six_hundred_columns(spark, tmp_path):
+    labels = {f"Label {number}": str(number) for number in range(600)}
+    pages = frame(spark, "detail_pages", [detail_page(1, 1, detail_html(labels.items()))])
+    details.build_details(frame(spark, "registry_raw", REGISTRY[:1]), pages, SITE, str(tmp_path))
+    _, (ship,) = csv_records(tmp_path / "details")
+    assert labels.items() < ship.items() and {"NT", "last_report_ts"} < ship.keys()
+
+
+def test_the_last_of_very_many_repeated_labels_wins(spark):
+    html = detail_html((f"Label {number % 20_000}", number) for number in range(40_000))
+    folded = enrichment.pivot_params(frame(spark, "detail_pages", [detail_page(1, 1, html)]))
+    assert folded.selectExpr("size(attrs)", "attrs['Label 7']").first() == (20_001, "20007")
 
 
 def test_a_new_snapshot_replaces_the_old_but_never_foreign_files(spark, tmp_path):
@@ -225,8 +275,10 @@ def test_merging_responses_rewrites_only_their_days(spark, tmp_path):
         history = tracking.merge_responses(responses, folder)
         assert tuples_of(history, "origin", "speed_kn") == [("archive", 0.0), ("archive", 7.0), ("response", 9.0)]
     assert files_of(0) == first_day and len(first_day) == 1
-    assert saved(spark, tmp_path / "rejected_positions", "position_id", "reason") == [(3, "bad_position")]
-    assert saved(spark, tmp_path / "rejected_lines", "line_no", "line", "reason") == [(3, "71014", "wrong_field_count")]
+    tracking.merge_archive(frame(spark, "map_positions", [fix(4, None, 24, 0, 0)]), folder)
+    positions, lines = (each.open(spark, folder) for each in (tracking.REJECTED_POSITIONS, tracking.REJECTED_LINES))
+    assert tuples_of(positions.read(), "position_id", "reason") == [(3, "bad_position"), (4, "bad_mmsi")]
+    assert tuples_of(lines.read(), "line_no", "line", "reason") == [(3, "71014", "wrong_field_count")]
 
 
 def test_malformed_reports_are_set_aside(spark, tmp_path):
@@ -271,8 +323,8 @@ def test_the_usual_length_rule_keeps_long_ships(spark, sample_dir):
         ("validate-pages --output-dir {out}", "is_current", "quarantine"),
         ("compact-pages --output-dir {out}", "n_versions", "pages/kind=detail"),
         ("upsert-master --output-dir {out}", "last_row_seq", None),
-        ("merge-archive --output-dir {out}", "archive", "rejected_positions"),
-        ("merge-responses --output-dir {out}", "response", "rejected_lines"),
+        ("merge-archive --output-dir {out}", "archive", "rejected_positions/data"),
+        ("merge-responses --output-dir {out}", "response", "rejected_lines/data"),
         ("store-reports --output-dir {out}", "etastamp", "reports/status=typed"),
         ("zone-snapshot Alder", "Alder", None),
         ("zone-snapshot Houston --us-ports", "zone_name", None),
@@ -282,7 +334,7 @@ def test_the_usual_length_rule_keeps_long_ships(spark, sample_dir):
 def test_commands(spark, awkward_dir, tmp_path, capsys, command, printed, written):
     main([*command.format(out=tmp_path).split(), "--data-dir", awkward_dir])
     assert printed in capsys.readouterr().out
-    assert written is None or any((tmp_path / written).glob("part-*"))
+    assert written is None or any((tmp_path / written).rglob("part-*"))
 
 
 def test_the_stream_command_continues_with_the_files_that_arrived_since(spark, awkward_dir, tmp_path):
