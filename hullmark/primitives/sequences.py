@@ -16,35 +16,53 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hullmark.functions.columns import evaluated_once
-from hullmark.session import materialize
+from hullmark.session import cached, materialize
 
 SLICE = "_slice"
 MAX_WINDOW_ROWS = 50_000
 MAX_CUTS = 2**16 - 1
 
 _SAMPLES_PER_SLICE = 32
+_MAX_PUSHED_VALUES = 100
 
 
-def slice_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], max_rows: int | None = None) -> DataFrame:
-    """If a group has more than ``max_rows``, by default ``MAX_WINDOW_ROWS``, cut slices of about half that size.
+def slice_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """If a group has more than about ``MAX_WINDOW_ROWS``, cut slices of about half that size.
 
-    As in a distributed sort, a sample only decides where to cut; every row lands in a slice. The cuts follow the
-    rows themselves, so neither a burst at one instant nor a stray timestamp unbalances them. Slices grow with the
-    table once it would need more than ``MAX_CUTS``. ``rows`` is read several times: materialize it if it is costly.
+    As in a distributed sort, one sample shows both whether and where to cut; every row lands in a slice. The cuts
+    follow the rows themselves, so neither a burst at one instant nor a stray timestamp unbalances them. Slices grow
+    with the table once it would need more than ``MAX_CUTS``. ``rows`` is read again later: materialize it if costly.
     """
-    largest, total = rows.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).fillna(0).first()
-    slice_rows = max((max_rows or MAX_WINDOW_ROWS) // 2, 2 * total // MAX_CUTS)
-    if largest <= 2 * slice_rows:
-        return rows
-    stride = min(_SAMPLES_PER_SLICE, slice_rows)
-    openers = (
-        rows.sample(stride / slice_rows, seed=0)
-        .withColumn("_sample_no", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-        .where(F.col("_sample_no") % stride == 0)
-        .drop("_sample_no")
-        .limit(MAX_CUTS)
-    )
-    return _cut_at(rows, materialize(openers, "cuts"), keys, order)
+    stride = min(_SAMPLES_PER_SLICE, MAX_WINDOW_ROWS // 2)
+    with cached(rows.sample(stride / (MAX_WINDOW_ROWS // 2), seed=0)) as sample:
+        largest, total = sample.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).fillna(0).first()
+        per_slice = max(stride, 2 * total // MAX_CUTS)
+        if largest <= 2 * per_slice:
+            return rows
+        openers = materialize(
+            sample.sample(stride / per_slice, seed=1)
+            .withColumn("_sample_no", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+            .where(F.col("_sample_no") % stride == 0)
+            .drop("_sample_no")
+            .limit(MAX_CUTS),
+            "cuts",
+        )
+    return _cut_at(rows, openers, keys, order).withMetadata(SLICE, _sliced_values(openers, keys))
+
+
+def _sliced_values(openers: DataFrame, keys: Sequence[str]) -> dict[str, list]:
+    """The values that sliced groups have in their first key, if these are few and plain enough to filter a scan by."""
+    if not keys or dict(openers.dtypes)[keys[0]] not in ("int", "bigint", "string"):
+        return {}
+    values = [value for (value,) in openers.select(keys[0]).distinct().take(_MAX_PUSHED_VALUES + 1)]
+    return {keys[0]: values} if len(values) <= _MAX_PUSHED_VALUES else {}
+
+
+def _in_slices(sliced: DataFrame) -> DataFrame:
+    """The rows of the groups that were cut. Where their keys are known, the filter reaches the scan."""
+    for key, values in sliced.schema[SLICE].metadata.items():
+        sliced = sliced.where(F.col(key).isin(values))
+    return sliced.where(F.col(SLICE).isNotNull())
 
 
 def _cut_at(rows: DataFrame, openers: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -100,7 +118,7 @@ def with_previous(sliced: DataFrame, keys: Sequence[str], order: Sequence[str],
     if SLICE not in rows.columns:
         return linked
     carried = (
-        rows.where(F.col(SLICE).isNotNull())
+        _in_slices(rows)
         .groupBy(*keys, SLICE)
         .agg(F.max_by("_value", F.when(F.col("_value").isNotNull(), F.struct(*order))).alias("_value"))
         .select(*keys, SLICE, last_value.over(_earlier_slices(keys)).alias("_carried"))
@@ -128,7 +146,7 @@ def with_running_totals(sliced: DataFrame, keys: Sequence[str], order: Sequence[
         return F.struct(*(F.sum(amount).over(slices).alias(amount) for amount in amounts))
 
     other_slices = (
-        sliced.where(F.col(SLICE).isNotNull())
+        _in_slices(sliced)
         .groupBy(*keys, SLICE)
         .agg(*(F.sum(amount).alias(amount) for amount in amounts))
         .withColumns({"_earlier": sums_over(_earlier_slices(keys)), "_all": sums_over(Window.partitionBy(*keys))})

@@ -3,8 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from hullmark.plans import crawl, fleet, tankers, tracking
+from hullmark.primitives import sequences
+from hullmark.sources.positions import DEFAULT_MMSI
 from tests.helpers import settings
 
 
@@ -73,3 +76,27 @@ def test_the_latest_record_is_picked_before_the_shuffle_too(final_plan):
 
 def test_pages_are_parsed_once(final_plan):
     assert final_plan(crawl.detail_page_attributes).count("MapInArrow") == 1
+
+
+@pytest.mark.parametrize("query", [crawl.listing_pagination, crawl.detail_page_attributes, crawl.build_details])
+def test_no_html_is_shuffled_by_key_even_if_nothing_can_be_broadcast(
+    spark, awkward_dir, as_if_huge, monkeypatch, capsys, query
+):
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, *args, **kwargs):
+        writer._df.explain("formatted")
+        write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        query(spark, awkward_dir).explain("formatted")
+    shuffled = re.findall(r"Exchange\nInput (.*)\nArguments: (?:hash|range)partitioning", capsys.readouterr().out)
+    assert shuffled and not any("html#" in columns for columns in shuffled)
+
+
+def test_linking_the_slices_of_a_hot_radio_id_reads_only_its_rows(spark, final_plan, monkeypatch):
+    monkeypatch.setattr(sequences, "MAX_WINDOW_ROWS", 1000)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        scans = re.findall("FileScan .*map_positions.*", final_plan(tankers.positions_with_report))
+    assert sorted(bool(re.search(rf"(EqualTo|In)\(mmsi,\W*{DEFAULT_MMSI}", scan)) for scan in scans) == [False, True]
