@@ -5,23 +5,27 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hullmark.functions.clock import DAY, HOUR, SECOND, micros_between, seconds_between
 from hullmark.functions.columns import evaluated_once
 from hullmark.functions.geo import great_circle_km
 from hullmark.primitives import polyline
-from hullmark.primitives.sequences import SLICE, is_first_copy, slice_groups, slice_keys, slice_window, with_previous
+from hullmark.primitives.sequences import SLICE, is_first_copy, slice_groups, with_previous
+from hullmark.primitives.skew import Lookup, join_lookup
+from hullmark.session import materialize
 from hullmark.sources.positions import TRACK_ORDER, UNITS_PER_DEGREE, valid_positions
 
 MAX_SPEED_KMH = 92.6  # 50 knots
 MIN_JUMP_KM = 10
-MAX_PIECE_FIXES = 50_000
+MAX_PIECE_FIXES = 1_000_000
 
 IS_SAILED = f"hop_hours > 0 AND hop_km <= {MAX_SPEED_KMH}D * hop_hours"
 IS_JUMP = f"hop_km > {MIN_JUMP_KM} AND hop_km > {MAX_SPEED_KMH}D * hop_hours"
 
+_DAILY_TRACK = ("mmsi", "day")
+
 
 def sliced_fixes(archive: DataFrame, *cols: str, track: Sequence[str] = ("mmsi",)) -> DataFrame:
     """The archive's fixes with the given further columns, ready for sliced windows, which drop the last copies."""
@@ -115,18 +119,54 @@ def _fixes_around_noon(archive: DataFrame, max_gap: int) -> DataFrame:
 def simplify_tracks(archive: DataFrame, tolerance: float = 0.02) -> DataFrame:
     """Thin each ship's daily track so that no omitted fix is more than ``tolerance`` degrees off the kept line.
 
-    Spark groups and orders the fixes, and tasks run Douglas-Peucker on thousands of tracks at a time. Cutting a track
-    keeps the error bound but costs about two more fixes, so pieces are only as short as ``MAX_PIECE_FIXES`` demands.
+    The result is that of Douglas-Peucker for tracks of any length. Spark makes the first splits of a track of more
+    than ``MAX_PIECE_FIXES``. Tasks make the others, on thousands of ordered tracks at a time.
     """
-    track = ["mmsi", "day"]
-    points = valid_positions(archive).select(*track, *TRACK_ORDER, "lat", "lon")
-    fixes = slice_groups(points, track, TRACK_ORDER, max_rows=MAX_PIECE_FIXES)
-    window = slice_window(fixes, track, TRACK_ORDER)
-    starts_piece = (F.dense_rank().over(window) - 1) % MAX_PIECE_FIXES == 0
-    ordered = (
-        fixes.withColumns({"starts_piece": starts_piece, "is_first_copy": is_first_copy(window, TRACK_ORDER)})
-        .where("is_first_copy")
-        .sortWithinPartitions(*slice_keys(fixes, track), *TRACK_ORDER)
-        .select("position_id", "mmsi", "polled_at", "lat", "lon", "starts_piece")
-    )
-    return ordered.mapInArrow(partial(polyline.thin_pieces, tolerance=tolerance), ordered.schema).drop("starts_piece")
+    fixes = valid_positions(archive).select(*_DAILY_TRACK, *TRACK_ORDER, "lat", "lon")
+    pieces, piece = _split_long_tracks(fixes, tolerance * polyline.ROUNDING_MARGIN), [*_DAILY_TRACK, "split_id"]
+    window = Window.partitionBy(*piece).orderBy(*TRACK_ORDER)
+    marks = {"starts_piece": F.row_number().over(window) == 1, "is_first_copy": is_first_copy(window, TRACK_ORDER)}
+    ordered = pieces.withColumns(marks).where("is_first_copy").sortWithinPartitions(*piece, *TRACK_ORDER)
+    ordered = ordered.select("position_id", "mmsi", "polled_at", "lat", "lon", "starts_piece", "split_id")
+    kept = ordered.mapInArrow(partial(polyline.thin_pieces, tolerance=tolerance), ordered.schema)
+    return kept.where("NOT position_id <=> split_id").drop("starts_piece", "split_id")
+
+
+def _split_long_tracks(fixes: DataFrame, limit: float) -> DataFrame:
+    """Split each span that is too long for a task at its furthest fix, found by an aggregate, until none is left.
+
+    ``split_id`` tells a track's pieces apart. It is the id of the fix that a piece shares with the one before it. Of
+    a long span with no fix beyond ``limit``, only the ends remain.
+    """
+    fix = F.struct(*TRACK_ORDER, "lat", "lon")
+    whole = fixes.withColumn("split_id", F.lit(None).cast("bigint"))
+    sizes = fixes.groupBy(*_DAILY_TRACK).count()
+    long_tracks = Lookup(materialize(sizes.where(f"count > {MAX_PIECE_FIXES}").drop("count"), "tracks"), _DAILY_TRACK)
+    if long_tracks.table.isEmpty():
+        return whole
+
+    pieces, rows = long_tracks.join(whole, "left_anti"), long_tracks.join(whole, "left_semi").distinct()
+    ends = rows.groupBy(*_DAILY_TRACK).agg(F.min(fix).alias("start"), F.max(fix).alias("end"))
+    rows = join_lookup(rows, materialize(ends, "ends"), _DAILY_TRACK)
+    # The hash breaks ties, so that equally far fixes are not given up one by one from an end.
+    furthest = F.struct(_distance_to_span().alias("error"), F.xxhash64("position_id"), fix.alias("fix"))
+    is_long = F.col("n_fixes") > MAX_PIECE_FIXES
+    needs_split = is_long & (F.col("furthest.error") > limit)
+    halves = "stack(2, split_id, start, furthest.fix, furthest.fix.position_id, furthest.fix, end)"
+    while True:
+        rows = materialize(rows, "spans")
+        spans = rows.groupBy("start").agg(F.count("*").alias("n_fixes"), F.max(furthest).alias("furthest"))
+        rows = join_lookup(rows, spans := materialize(spans, "splits"), ["start"])
+        finished = rows.where(~needs_split & (~is_long | F.expr("position_id IN (start.position_id, end.position_id)")))
+        pieces = pieces.unionByName(finished.select(*whole.columns))
+        if spans.where(needs_split).isEmpty():
+            return pieces
+        halved = rows.where(needs_split).selectExpr(*fixes.columns, f"{halves} AS (split_id, start, end)")
+        rows = halved.where(fix.between(F.col("start"), F.col("end")))
+
+
+def _distance_to_span() -> Column:
+    """Plane degrees from a fix to the segment between the fixes ``start`` and ``end``."""
+    x, y, dx, dy = (F.col(f"{fix}{axis}") - F.col(f"start.{axis}") for fix in ("", "end.") for axis in ("lon", "lat"))
+    along = F.least(F.greatest(F.try_divide(x * dx + y * dy, dx * dx + dy * dy), F.lit(0)), F.lit(1))
+    return F.hypot(x - along * dx, y - along * dy)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
-from itertools import count
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -14,12 +14,10 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A point that is off by just the tolerance is kept, so that the bound holds however the distance is rounded.
-_ROUNDING_MARGIN = 1 - 1e-9
+ROUNDING_MARGIN = 1 - 1e-9
 
-# A zigzag, such as two ships sharing a radio id draw, gives up only one point per pass. Halving long spans now and
-# then keeps the number of passes logarithmic, for very few more points.
-_PASSES_PER_HALVING = 16
-_LONG_SPAN = 64
+_SHORT_SPAN = 256
+_SMALLEST_HULL = 64
 
 
 def thin_pieces(batches: Iterator[pa.RecordBatch], tolerance: float) -> Iterator[pa.RecordBatch]:
@@ -31,35 +29,84 @@ def thin_pieces(batches: Iterator[pa.RecordBatch], tolerance: float) -> Iterator
 
     unfinished = []
     for batch in filter(len, batches):
-        fixes = pa.Table.from_batches([*unfinished, batch])
-        last_start = np.flatnonzero(fixes["starts_piece"].to_numpy())[-1]
-        yield from thinned(fixes.slice(0, last_start))
-        unfinished = fixes.slice(last_start).to_batches()
+        if (starts := np.flatnonzero(batch["starts_piece"])).size:
+            yield from thinned(pa.Table.from_batches([*unfinished, batch.slice(0, starts[-1])]))
+            unfinished, batch = [], batch.slice(starts[-1])
+        unfinished.append(batch)
     if unfinished:
         yield from thinned(pa.Table.from_batches(unfinished))
 
 
 def points_to_keep(points: np.ndarray, starts: np.ndarray, tolerance: float) -> np.ndarray:
-    """Which of the complex ``points`` to keep. Each pass splits every open span at its furthest point."""
-    keep = starts | np.roll(starts, -1)
-    undecided = np.flatnonzero(~keep)
-    for pass_no in count(1):
-        if not undecided.size:
-            return keep
+    """Which of the complex ``points`` to keep. A span is only ever split at its furthest point.
+
+    Long spans are split one by one. Then each pass splits all short ones that are still open.
+    """
+    keep, is_settled, limit = starts | np.roll(starts, -1), np.zeros_like(starts), tolerance * ROUNDING_MARGIN
+    _split_long_spans(points, keep, is_settled, limit)
+    undecided = np.flatnonzero(~keep & ~is_settled)
+    while undecided.size:
         kept = np.flatnonzero(keep)
         span = np.searchsorted(kept, undecided)
-        first, last = kept[span - 1], kept[span]
-        error = _distance_to_segment(points[undecided], points[first], points[last])
+        error = _distance_to_segment(points[undecided], points[kept[span - 1]], points[kept[span]])
 
         worst = np.zeros(kept.size)
         np.maximum.at(worst, span, error)
-        is_open = worst[span] > tolerance * _ROUNDING_MARGIN
+        is_open = worst[span] > limit
         furthest = np.flatnonzero(is_open & (error == worst[span]))
         one_per_span = furthest[np.diff(span[furthest], prepend=0) > 0]
         keep[undecided[one_per_span]] = True
-        if pass_no % _PASSES_PER_HALVING == 0:
-            keep[((first + last) // 2)[is_open & (last - first > _LONG_SPAN)]] = True
         undecided = undecided[is_open & ~keep[undecided]]
+    return keep
+
+
+def _split_long_spans(points: np.ndarray, keep: np.ndarray, is_settled: np.ndarray, limit: float) -> None:
+    """Split spans, marking ``keep`` and ``is_settled``, until every open one is short.
+
+    A zigzag, such as two ships sharing a radio id draw, gives up one point per split. But the furthest point is a
+    corner of its block's convex hull, so each split need only look at the hulls of a few nested blocks.
+    """
+
+    @cache
+    def corners(start: int, size: int) -> np.ndarray:
+        if size == _SMALLEST_HULL:
+            return _hull(points, np.arange(start, start + size))
+        return _hull(points, np.concatenate([corners(start, size // 2), corners(start + size // 2, size // 2)]))
+
+    def suspects(first: int, last: int) -> Iterator[np.ndarray]:
+        start, stop = first + -first % _SMALLEST_HULL, last - last % _SMALLEST_HULL
+        yield from (np.arange(first, start), np.arange(stop, last))
+        while start < stop:
+            size = min(start & -start or stop, 1 << (stop - start).bit_length() - 1)
+            yield corners(start, size)
+            start += size
+
+    kept = np.flatnonzero(keep)
+    spans = np.column_stack([kept[:-1], kept[1:]])[np.diff(kept) > _SHORT_SPAN].tolist()
+    while spans:
+        first, last = spans.pop()
+        among = np.concatenate(list(suspects(first, last)))
+        error = _distance_to_segment(points[among], points[first], points[last])
+        if (worst := error.max()) <= limit:
+            is_settled[first:last] = True
+            continue
+        furthest = min(among[error == worst].tolist(), key=lambda point: abs(2 * point - first - last))
+        keep[furthest] = True
+        spans += [(start, end) for start, end in ((first, furthest), (furthest, last)) if end - start > _SHORT_SPAN]
+
+
+def _hull(points: np.ndarray, among: np.ndarray) -> np.ndarray:
+    """The indices ``among`` whose points are corners of their convex hull, by Andrew's monotone chain."""
+    in_order = sorted(zip(points[among].real.tolist(), points[among].imag.tolist(), among.tolist()))
+    found = set()
+    for side in (in_order, in_order[::-1]):
+        chain = []
+        for x, y, index in side:
+            while len(chain) > 1 and (chain[-2][0] - x) * (chain[-1][1] - y) <= (chain[-2][1] - y) * (chain[-1][0] - x):
+                chain.pop()
+            chain.append((x, y, index))
+        found.update(index for _, _, index in chain)
+    return np.array(sorted(found))
 
 
 def _distance_to_segment(points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
