@@ -1,15 +1,13 @@
-"""The part of each graph algorithm that a single Spark task does on a bounded number of edges."""
+"""The part of finding connected components that a single Spark task does on a bounded number of edges."""
 
 from __future__ import annotations
 
-import heapq
 import sys
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast, cloudpickle
+from pyspark import cloudpickle
 
 # Tasks carry this module with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -42,34 +40,3 @@ def contract_edges(batches: Iterator[pa.RecordBatch], at_once: int) -> Iterator[
         held.append(ends)
     if held:
         yield stars(np.concatenate(held))
-
-
-def iterate_ranks(batches: Iterator[pd.DataFrame], damping: float, tolerance: float) -> Iterator[pd.DataFrame]:
-    """Power iteration over links with their ``share`` of the source's weight; a dead end has a share of zero."""
-    frames = list(batches)
-    if not frames:
-        return
-    links = pd.concat(frames)
-    sources, nodes = pd.factorize(links["source"], sort=True)
-    targets, shares = nodes.get_indexer(links["target"]), links["share"].to_numpy()
-    scores, change = np.full(len(nodes), 1 / len(nodes)), np.inf
-    while change > tolerance:
-        followed = damping * np.bincount(targets, scores[sources] * shares, len(nodes))
-        updated = followed + (1 - followed.sum()) / len(nodes)
-        scores, change = updated, np.abs(updated - scores).sum()
-    yield pd.DataFrame({"node": nodes, "score": scores})
-
-
-def search_routes(batches: Iterator[pd.DataFrame], links: Broadcast) -> Iterator[pd.DataFrame]:
-    """Dijkstra's search from each of the task's sources; among equally cheap routes the shortest chain wins."""
-    for batch in batches:
-        for source in batch["source"]:
-            reached, frontier = {}, [(0.0, 0, source)]
-            while frontier:
-                cost, n_links, node = heapq.heappop(frontier)
-                if node not in reached:
-                    reached[node] = (source, node, cost, n_links)
-                    for target, step in links.value.get(node, ()):
-                        heapq.heappush(frontier, (cost + step, n_links + 1, target))
-            del reached[source]
-            yield pd.DataFrame(reached.values(), columns=["source", "target", "cost", "n_links"])

@@ -1,22 +1,22 @@
 """Connected components, PageRank and shortest paths over tables of edges.
 
-Loops write each pass to the shared folder, so their plans stay short and a lost executor costs one pass at most.
+Loops write to the shared folder every few passes, so their plans stay short and a lost executor costs no more.
 """
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hullmark.primitives import graph_tasks
-from hullmark.primitives.skew import is_small, join_lookup, salted_join
+from hullmark.primitives.skew import Lookup, salted_join
 from hullmark.session import materialize, scratch_tables
 
 EDGES_PER_TASK = 1_000_000
+RANK_PASSES = 6
+ROUTE_PASSES = 2
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -50,55 +50,55 @@ def _large_star(links: DataFrame) -> DataFrame:
     return salted_join(links, lowest, ["parent"], "left").selectExpr("node", "coalesce(lowest, parent) AS parent")
 
 
-def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
+def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """The ``score`` of each ``node``, from materialized links with ``source``, ``target`` and ``weight``.
 
     A walker follows a link, chosen by weight, with probability ``damping``, and otherwise or at a dead end jumps
-    anywhere. A network that measures small is iterated inside one task, and a larger one with a join per pass.
+    anywhere. Each pass is a join and a sum. The share of walkers that jump is held fixed for ``RANK_PASSES`` passes,
+    which only scales the solution. One write and one aggregate then renew it, until the scores change by no more than
+    ``tolerance`` in all.
     """
     totals = links.groupBy("source").agg(F.sum("weight").alias("total"))
-    weighted = links.join(totals, "source").selectExpr("source", "target", "weight / total AS share")
-    shares = materialize(weighted.union(nodes.selectExpr("node", "node", "0D")), "shares")
-    if is_small(shares):
-        iterate = partial(graph_tasks.iterate_ranks, damping=damping, tolerance=tolerance)
-        return shares.coalesce(1).mapInPandas(iterate, nodes.selectExpr("node", "0D AS score").schema)
-
-    n_nodes = nodes.count()
-    scores, change = nodes.select("node", F.lit(1 / n_nodes).alias("score")), math.inf
-    while change > tolerance:
-        flows = join_lookup(shares, scores.withColumnRenamed("node", "source"), ["source"])
-        followed = (F.expr("sum(score * share)") * damping).alias("followed")
-        inflows = flows.groupBy(F.col("target").alias("node")).agg(followed)
-        step = materialize(inflows.join(scores, "node"), "scores")
-        updated = F.col("followed") + (1 - step.agg(F.sum("followed")).first()[0]) / n_nodes
-        change = step.agg(F.sum(F.abs(updated - F.col("score")))).first()[0]
-        scores = step.select("node", updated.alias("score"))
-    return scores
+    followed = links.join(totals, "source").select("source", "target", damping * F.col("weight") / F.col("total"))
+    with scratch_tables(nodes.sparkSession, "scores") as save:
+        # A link from each node to itself, which nobody follows, keeps nodes without incoming links in every pass.
+        shares = save(nodes.selectExpr("node", "node AS target", "0D AS share").union(followed))
+        jumps = shares.groupBy("node").agg((1 - F.sum("share")).alias("jump"))
+        state = jumps.selectExpr("*", "1D AS score", "0D AS before")
+        while True:
+            sums = state.selectExpr("count(*)", "sum(score)", "sum(score * jump)", "sum(abs(score - before))")
+            n_nodes, total, jumping, change = sums.first()
+            scores = state.select("node", (F.col("score") / total).alias("score"))
+            if not n_nodes or change <= tolerance:
+                return materialize(scores, "scores")
+            for _ in range(RANK_PASSES):
+                arriving = F.expr("sum(score * share)") + jumping / total / n_nodes
+                scores = shares.join(scores, "node").groupBy(F.col("target").alias("node")).agg(arriving.alias("score"))
+            state = save(state.select("node", "jump", (F.col("score") / total).alias("before")).join(scores, "node"))
 
 
 def shortest_paths(links: DataFrame) -> DataFrame:
     """The least ``cost`` from every ``source`` to every other ``target``, and the fewest ``n_links`` at that cost.
 
-    Materialized links that measure small are broadcast and the sources shared out among tasks. Otherwise, routes
-    that have just improved are extended by one link per pass until none improves.
+    Routes that have just improved are extended by ``ROUTE_PASSES`` of the materialized links between two writes,
+    until none improves.
     """
     routes = links.where("source != target").selectExpr("source", "target", "double(cost) AS cost", "1 AS n_links")
-    if is_small(links):
-        context = links.sparkSession.sparkContext
-        outgoing = defaultdict(list)
-        for source, target, cost, _ in routes.collect():
-            outgoing[source].append((target, cost))
-        sources = routes.select("source").repartition(context.defaultParallelism, "source").distinct()
-        return sources.mapInPandas(partial(graph_tasks.search_routes, links=context.broadcast(outgoing)), routes.schema)
-
-    onward = routes.selectExpr("source AS target", "target AS next_target", "cost AS step")
-    improved = routes
-    while not improved.isEmpty():
-        extended = salted_join(improved, onward, ["target"]).where("source != next_target")
-        offers = routes.selectExpr("*", "false AS is_new").union(
-            extended.selectExpr("source", "next_target", "cost + step", "n_links + 1", "true")
-        )
-        best = offers.groupBy("source", "target").agg(F.min(F.struct("cost", "n_links", "is_new")).alias("best"))
-        best = materialize(best.select("source", "target", "best.*"), "routes")
-        routes, improved = best.drop("is_new"), best.where("is_new").drop("is_new")
-    return routes
+    onward = Lookup(routes.selectExpr("source AS target", "target AS next_target", "cost AS step"), ["target"])
+    with scratch_tables(links.sparkSession, "routes") as save:
+        unextended = routes
+        while not unextended.isEmpty():
+            offers = routes.withColumn("pass_no", F.lit(0))
+            for pass_no in range(1, ROUTE_PASSES + 1):
+                longer = onward.join(unextended).where("source != next_target")
+                longer = longer.selectExpr("source", "next_target", "cost + step", "n_links + 1", str(pass_no))
+                unextended = _cheapest(longer.toDF(*offers.columns))
+                offers = offers.union(unextended)
+            best = save(_cheapest(offers))
+            routes, unextended = best.drop("pass_no"), best.where(F.col("pass_no") == ROUTE_PASSES)
+        return materialize(routes, "routes")
+
+
+def _cheapest(offers: DataFrame) -> DataFrame:
+    best = offers.groupBy("source", "target").agg(F.min(F.struct("cost", "n_links", "pass_no")).alias("best"))
+    return best.select("source", "target", "best.*")
