@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hullmark.operators.details import vessel_particulars
-from hullmark.primitives.skew import join_lookup
+from hullmark.primitives.skew import is_small
 
 # Rules of thumb of the oil trade. Fuel, stores and crew take about a fifth of a tanker's deadweight.
 LOAD_FACTOR = 0.8
@@ -16,8 +16,6 @@ M3_PER_BARREL = 0.159
 HEAVY_TONNES_PER_BARREL = 0.16
 LIGHT_TONNES_PER_BARREL = 0.11
 
-_GRADE_LOTS = 16
-
 
 def cargo_tonnes(df: DataFrame, load_factor: float = LOAD_FACTOR) -> DataFrame:
     """Add ``cargo_t``, the part of the deadweight ``dwt`` that can be cargo."""
@@ -61,17 +59,15 @@ def vessel_barrel_capacity(details: DataFrame) -> DataFrame:
 def fleet_capacity_by_grade(details: DataFrame, grades: DataFrame) -> DataFrame:
     """How many barrels of each cargo grade the oil fleet of each flag could carry.
 
-    The report has a row for every flag and grade. Ships are summed per flag first, and the grades are dealt into
-    lots that each flag's total visits, so the join yields the report's rows and nothing more.
+    The report has a row for every flag and grade. Ships are summed per flag first, so the product is no larger.
     """
     fleets = (
         oil_carriers(details)
         .groupBy(F.expr("coalesce(flag, '')").alias("flag"))
         .agg(F.count("*").alias("n_vessels"), F.sum("cargo_t").alias("cargo_t"))
-        .withColumn("lot", F.expr(f"explode(sequence(0, {_GRADE_LOTS - 1}))"))
     )
     return (
-        join_lookup(fleets, grades.withColumn("lot", F.expr(f"pmod(hash(grade), {_GRADE_LOTS})")), ["lot"])
+        fleets.crossJoin(F.broadcast(grades) if is_small(grades) else grades)
         .transform(barrels_by_density, "cargo_t", F.col("density"), name="barrels_by_density")
         .transform(barrels_by_factor, "cargo_t", F.col("tonnes_per_barrel"), name="barrels_by_factor")
         .select("flag", "grade", "n_vessels", "cargo_t", "barrels_by_density", "barrels_by_factor")

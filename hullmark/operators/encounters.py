@@ -9,45 +9,57 @@ from hullmark.functions.clock import utc_hour
 from hullmark.functions.geo import earth_centred_km, great_circle_km
 from hullmark.operators.zones import ZoneGrid
 from hullmark.primitives.merging import latest_row
-from hullmark.primitives.skew import salted_join
+from hullmark.primitives.skew import tiled_join
 from hullmark.session import materialize
 from hullmark.sources.positions import TRACK_ORDER, valid_positions
 
+MEETING_KM = 0.5
+
 _ROUNDING_MARGIN = 1.000001
 
 
-def ship_encounters(archive: DataFrame, zones: DataFrame, max_km: float = 0.5) -> DataFrame:
-    """Pairs of ships that ended a clock hour stopped outside all zones and at most ``max_km`` apart.
+def ship_encounters(archive: DataFrame, zones: DataFrame, max_km: float = MEETING_KM) -> DataFrame:
+    """Pairs of ships that ended a clock hour stopped outside all zones and at most ``max_km`` apart."""
+    still = still_at_sea(archive, zones)
+    return (
+        hourly_meetings(still, still, max_km)
+        .where("mmsi_a < mmsi_b")
+        .groupBy("mmsi_a", "mmsi_b")
+        .agg(
+            F.count("*").alias("n_hours"),
+            F.min("hour").alias("first_hour"),
+            F.max("hour").alias("last_hour"),
+            F.min("km").alias("min_km"),
+        )
+    )
 
-    Space is divided into cubes, which need no special case at 180° or the poles. A ship is compared only with
-    those in the cubes within its reach, eight at most, so the work follows the number of real neighbours. A crowded
-    cube is spread over many tasks.
-    """
+
+def still_at_sea(archive: DataFrame, zones: DataFrame) -> DataFrame:
+    """Each ship's last fix of each clock ``hour``, if it lay still there outside all zones; materialized."""
     hour = utc_hour("polled_at").alias("hour")
     fixes = valid_positions(archive).select("mmsi", hour, *TRACK_ORDER, "lat", "lon", "is_stopped")
     hourly = latest_row(fixes, ["mmsi", "hour"], TRACK_ORDER)
     at_sea = ZoneGrid(zones).tag(hourly.where("is_stopped")).where("size(zones) = 0")
-    still = materialize(at_sea.select("hour", "mmsi", "lat", "lon"), "still")
-    still = still.withColumns(earth_centred_km("lat", "lon"))
+    return materialize(at_sea.select("hour", "mmsi", "position_id", "lat", "lon"), "still")
+
 
-    reach = max_km * _ROUNDING_MARGIN
+def hourly_meetings(watched: DataFrame, others: DataFrame, max_km: float = MEETING_KM) -> DataFrame:
+    """Each ``watched`` fix, as ``mmsi_a``, with every other ship ``mmsi_b`` within ``max_km``, from ``still_at_sea``.
+
+    Space is divided into cubes, which need no special case at 180° or the poles. A ship is compared only with
+    those in the cubes within its reach, eight at most, so the work follows the number of real neighbours. The pairs
+    of a crowded cube are spread over many tasks.
+    """
+    reach, space = max_km * _ROUNDING_MARGIN, earth_centred_km("lat", "lon")
     side = 2 * reach
-    own_cube = (f"floor({axis} / {side}D) AS {axis}" for axis in "xyz")
-    residents = still.selectExpr("hour", "mmsi AS mmsi_b", "lat AS lat_b", "lon AS lon_b", *own_cube)
-    visitors = still.withColumnRenamed("mmsi", "mmsi_a")
+    cube = (f"floor({axis} / {side}D) AS {axis}" for axis in "xyz")
+    residents = others.withColumns(space).selectExpr("hour", "mmsi AS mmsi_b", "lat AS lat_b", "lon AS lon_b", *cube)
+    visitors = watched.withColumns(space).withColumnRenamed("mmsi", "mmsi_a")
     for axis in "xyz":
         cubes = f"sequence(floor(({axis} - {reach}D) / {side}D), floor(({axis} + {reach}D) / {side}D))"
         visitors = visitors.withColumn(axis, F.expr(f"explode({cubes})"))
     return (
-        salted_join(residents, visitors, ["hour", *"xyz"])
-        .where("mmsi_a < mmsi_b")
+        tiled_join(residents, visitors, ["hour", *"xyz"])
         .withColumn("km", great_circle_km("lat", "lon", "lat_b", "lon_b"))
-        .where(F.col("km") <= max_km)
-        .groupBy("mmsi_a", "mmsi_b")
-        .agg(
-            F.count("*").alias("n_hours"),
-            F.min("hour").alias("first_hour"),
-            F.max("hour").alias("last_hour"),
-            F.min("km").alias("min_km"),
-        )
+        .where(F.expr("mmsi_a != mmsi_b") & (F.col("km") <= max_km))
     )

@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from hullmark.functions.columns import quoted
+from hullmark.session import materialize
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 HEAVY_GROUP_ROWS = 10_000
 MAX_HEAVY_GROUPS = 10_000
 MAX_SALTS = 4096
+TILE_ROWS = 500
 
+_TILES_PER_TASK = 16
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
@@ -52,7 +55,7 @@ def salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     heavy = heavy_groups(facts, on)
     n_salts = F.expr(f"int(least(ceil(coalesce(_group_rows, 1) / {HEAVY_GROUP_ROWS}), {MAX_SALTS}))")
     has_null_key = F.expr(" OR ".join(f"{quoted(key)} IS NULL" for key in on))
-    row_hash = F.hash(F.spark_partition_id(), *(quoted(name) for name, dtype in facts.dtypes if "map<" not in dtype))
+    row_hash = _row_hash(facts)
     fact_salt = F.when(has_null_key, row_hash).when(n_salts > 1, F.pmod(row_hash, n_salts)).otherwise(0)
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
@@ -62,6 +65,42 @@ def salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return with_salt(facts, fact_salt).join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Inner join whose tasks are sized by the pairs that they form, for keys with many rows on both sides.
+
+    Each side of a crowded key is cut into blocks of about ``TILE_ROWS``, and every left block meets every right one
+    as a tile of its own. Both tables are read twice.
+    """
+    sides = left.selectExpr(*on, "true AS _is_left").union(right.selectExpr(*on, "false"))
+    blocks = (
+        F.ceil(F.count_if(F.col("_is_left") == is_left) / TILE_ROWS).alias(name)
+        for name, is_left in (("_n_left", True), ("_n_right", False))
+    )
+    crowded = Lookup(materialize(sides.groupBy(*on).agg(*blocks).where("_n_left * _n_right > 1"), "crowded"), on)
+    n_tiles = crowded.table.selectExpr("sum(_n_left * _n_right)").first()[0]
+    if not n_tiles:
+        return left.join(right, list(on))
+
+    # Tiles are few bytes but much work, so their tasks are counted out here and not merged by size.
+    tile = [*on, "_left", "_right"]
+    n_tasks = max(min(n_tiles, 4 * left.sparkSession.sparkContext.defaultParallelism), n_tiles // _TILES_PER_TASK)
+
+    def in_tiles(side: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            crowded.join(side, "left")
+            .withColumn(own, F.pmod(_row_hash(side), F.expr(f"nvl(_n{own}, 1)")))
+            .withColumn(other, F.expr(f"explode(sequence(0, nvl(_n{other}, 1) - 1))"))
+            .drop("_n_left", "_n_right")
+            .repartition(n_tasks, *tile)
+        )
+
+    return in_tiles(left, "_left", "_right").join(in_tiles(right, "_right", "_left"), tile).drop("_left", "_right")
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    return F.hash(F.spark_partition_id(), *(quoted(name) for name, dtype in rows.dtypes if "map<" not in dtype))
+
+
 class Lookup:
     """A table that facts are joined to: broadcast if it measures small, otherwise shuffled with salt.
 

@@ -20,6 +20,7 @@ def lower_size_limits(monkeypatch) -> None:
     """Make a few rows take the paths meant for very large and skewed tables."""
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(skew, "HEAVY_GROUP_ROWS", 4)
+    monkeypatch.setattr(skew, "TILE_ROWS", 2)
     monkeypatch.setattr(sequences, "MAX_WINDOW_ROWS", 4)
     monkeypatch.setattr(graphs, "EDGES_PER_TASK", 8)
     monkeypatch.setattr(stored_table, "MAX_REWRITE_BYTES", 0)

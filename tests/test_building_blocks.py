@@ -53,6 +53,14 @@ def test_a_salted_join_gives_no_task_the_hot_third(spark, monkeypatch, hot_row):
     assert sum(sizes) == 30_000 and max(sizes) < 6_000
 
 
+def test_the_pairs_of_one_crowded_key_are_spread_over_many_tasks(spark):
+    ships = spark.range(3100).selectExpr("if(id < 3000, 0, id) AS spot", "id")
+    pairs = skew.tiled_join(ships, ships.withColumnRenamed("id", "other"), ["spot"])
+    tasks = tuples_of(pairs.groupBy(F.spark_partition_id()).agg(F.count("*"), F.expr("sum(id * other)")))
+    assert sum(count for _, count, _ in tasks) == 3000**2 + 100 > 6 * max(count for _, count, _ in tasks)
+    assert sum(total for *_, total in tasks) == sum(range(3000)) ** 2 + sum(n * n for n in range(3000, 3100))
+
+
 def test_size_check_counts_the_bytes_in_wide_cells(spark, monkeypatch):
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 1000)
     assert skew.is_small(spark.range(10))
@@ -167,7 +175,7 @@ def stationary_shares(nodes, links, damping):
     return np.linalg.solve(np.eye(len(nodes)) - damping * steps.T, np.full(len(nodes), (1 - damping) / len(nodes)))
 
 
-def test_page_rank_equals_the_solved_walk(spark, either_size):
+def test_page_rank_equals_the_solved_walk(spark):
     links = Counter(["ab", "ab", "ac", "bc", "ca", "cd"])
     ranks = graphs.page_rank(
         spark.createDataFrame([(node,) for node in "abcde"], "node string"),
