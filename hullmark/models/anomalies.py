@@ -8,15 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hullmark.functions.geo import great_circle_km
-from hullmark.operators.encounters import ship_encounters
-from hullmark.operators.oil import UNKNOWN_ZONE, cargo_operations, tanker_positions
+from hullmark.operators.encounters import hourly_meetings, still_at_sea
+from hullmark.operators.oil import TankerTracks
+from hullmark.operators.tenures import TENURE
 from hullmark.operators.tracks import IS_SAILED, hops
 from hullmark.operators.zones import ZoneGrid
 from hullmark.primitives.sequences import with_running_totals
 from hullmark.primitives.skew import salted_join
 from hullmark.primitives.statistics import column_moments
 from hullmark.session import concurrently, materialize
-from hullmark.sources.positions import TRACK_ORDER
+from hullmark.sources.positions import TRACK_ORDER, valid_positions
 
 # Each sign of unusual behaviour, and the least deviation assumed for it, so that trifles in a calm fleet score low.
 SIGNALS = {
@@ -29,36 +30,25 @@ SIGNALS = {
 MAX_DEVIATIONS = 6
 
 
-def voyage_signals(archive: DataFrame, zones: DataFrame, reports: DataFrame, directory: DataFrame) -> DataFrame:
-    """The ``SIGNALS`` of each tanker in a materialized directory that has a track, over all its radio ids."""
-    parts = concurrently(
+def voyage_signals(tracks: TankerTracks, archive: DataFrame, zones: DataFrame) -> DataFrame:
+    """The ``SIGNALS`` of each tanker that has a track, from what it sent while it held each of its radio ids."""
+    from_tracks, *others = concurrently(
         archive.sparkSession,
-        lambda: _track_signals(tanker_positions(archive, directory), zones),
-        lambda: _meeting_hours(ship_encounters(archive, zones)),
-        lambda: _unplaced_changes(cargo_operations(reports, directory, archive, zones)),
-    )
-    by_radio = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-    summed = [signal for signal in ("n_fixes", *SIGNALS) if signal != "longest_silence_hours"]
-    return (
-        by_radio.join(directory, "mmsi")
-        .groupBy("imo", "ship_type", "barrels")
-        .agg(
-            F.min("mmsi").alias("mmsi"),
-            F.max("longest_silence_hours").alias("longest_silence_hours"),
-            *(F.sum(signal).alias(signal) for signal in summed),
-        )
-        .where("n_fixes > 0")
-        .fillna(0, list(SIGNALS))
+        lambda: _track_signals(tracks.fixes, zones),
+        lambda: _meeting_hours(tracks.fixes, still_at_sea(archive, zones)),
+        lambda: tracks.unseen_cargo_changes(zones).groupBy("imo").agg(F.count("*").alias("unplaced_draught_changes")),
     )
+    signals = reduce(lambda left, right: left.join(right, "imo", "left"), others, from_tracks)
+    return signals.join(tracks.ships, "imo").fillna(0, list(SIGNALS))
 
 
-def _track_signals(archive: DataFrame, zones: DataFrame) -> DataFrame:
+def _track_signals(fixes: DataFrame, zones: DataFrame) -> DataFrame:
     """The signals that a track alone shows. A detour is what a ship sailed on a day at sea beyond the straight line."""
     is_sailed = F.expr(IS_SAILED)
     days = (
         ZoneGrid(zones)
-        .tag(hops(archive, "day", "is_stopped"))
-        .groupBy("mmsi", "day")
+        .tag(hops(fixes, "tenure_no", "imo", "day", "is_stopped", track=TENURE))
+        .groupBy(*TENURE, "imo", "day")
         .agg(
             F.count("*").alias("n_fixes"),
             F.max("hop_hours").alias("silence_hours"),
@@ -70,7 +60,8 @@ def _track_signals(archive: DataFrame, zones: DataFrame) -> DataFrame:
         )
     )
     detour_km = F.col("sailed_km") - great_circle_km("start.lat", "start.lon", "finish.lat", "finish.lon")
-    return days.groupBy("mmsi").agg(
+    return days.groupBy("imo").agg(
+        F.max_by("mmsi", F.struct("day", "mmsi")).alias("mmsi"),
         F.sum("n_fixes").alias("n_fixes"),
         F.sum(F.when(F.col("is_at_sea") & (detour_km > 0), detour_km)).alias("detour_km"),
         F.max("silence_hours").alias("longest_silence_hours"),
@@ -78,15 +69,11 @@ def _track_signals(archive: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def _meeting_hours(encounters: DataFrame) -> DataFrame:
-    each_side = encounters.select(F.explode(F.array("mmsi_a", "mmsi_b")).alias("mmsi"), "n_hours")
-    return each_side.groupBy("mmsi").agg(F.sum("n_hours").alias("meeting_hours"))
-
-
-def _unplaced_changes(operations: DataFrame) -> DataFrame:
-    """The loads and discharges during which the ship was not seen lying in any zone."""
-    unplaced = operations.where(F.col("zone_name") == UNKNOWN_ZONE)
-    return unplaced.groupBy("mmsi").agg(F.count("*").alias("unplaced_draught_changes"))
+def _meeting_hours(fixes: DataFrame, still: DataFrame) -> DataFrame:
+    """Each tanker's hours beside other ships of any kind. No pair without a tanker is formed."""
+    watched = still.join(valid_positions(fixes).where("is_stopped").select("position_id", "imo"), "position_id")
+    meetings = hourly_meetings(materialize(watched, "watched"), still)
+    return meetings.groupBy("imo").agg(F.count("*").alias("meeting_hours"))
 
 
 def rank_unusual(signals: DataFrame) -> DataFrame:

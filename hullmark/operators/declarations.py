@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,16 +37,20 @@ def draught_reports(raw_reports: DataFrame) -> DataFrame:
     return timed_reports(raw_reports, *known).withColumns(known).distinct()
 
 
-def draught_changes(reports: DataFrame, min_change_m: float = MIN_DRAUGHT_CHANGE_M) -> DataFrame:
-    """Loads and discharges: the materialized ``draught_reports`` in which a ship floats notably deeper or higher."""
-    soundings = slice_groups(reports.where("imo IS NOT NULL AND draught_m IS NOT NULL"), ["imo"], REPORT_ORDER)
+def draught_changes(
+    reports: DataFrame, min_change_m: float = MIN_DRAUGHT_CHANGE_M, within: Sequence[str] = ("imo",)
+) -> DataFrame:
+    """Loads and discharges: the materialized ``draught_reports`` in which a ship floats notably deeper or higher.
+
+    A report is compared with the one before it that agrees in the columns ``within``.
+    """
+    soundings = slice_groups(reports.where("imo IS NOT NULL AND draught_m IS NOT NULL"), within, REPORT_ORDER)
     return (
-        with_previous(soundings, ["imo"], REPORT_ORDER, "previous", F.struct("reported_at", "draught_m"))
+        with_previous(soundings, within, REPORT_ORDER, "previous", F.struct("reported_at", "draught_m"))
         .where(F.expr("round(abs(draught_m - previous.draught_m), 3)") >= min_change_m)
         .selectExpr(
             "report_id",
-            "imo",
-            "mmsi",
+            *dict.fromkeys(["imo", "mmsi", *within]),
             "previous.reported_at AS previous_at",
             "reported_at",
             "previous.draught_m AS before_m",

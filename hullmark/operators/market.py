@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from hullmark.functions.clock import DAY, micros_between, utc_day, utc_monday
 from hullmark.functions.geo import KM_PER_NAUTICAL_MILE
-from hullmark.operators.cargo import cargo_tonnes, oil_carriers
-from hullmark.operators.oil import tanker_positions, with_draught
+from hullmark.operators.cargo import oil_carriers
+from hullmark.operators.oil import TankerTracks
+from hullmark.operators.tenures import TENURE
 from hullmark.operators.tracks import IS_SAILED, hops
 from hullmark.primitives.merging import latest_row
 from hullmark.primitives.sequences import slice_groups, with_previous
@@ -77,27 +78,25 @@ def oil_on_water(
     )
 
 
-def tanker_tonne_miles(
-    archive: DataFrame, reports: DataFrame, directory: DataFrame, laden_share: float = LADEN_SHARE
-) -> DataFrame:
+def tanker_tonne_miles(tracks: TankerTracks, laden_share: float = LADEN_SHARE) -> DataFrame:
     """Per day and ``load_state``, how far and how fast tankers sailed, and the cargo tonnes times miles carried.
 
     A hop counts if it was sailed at a knot or more. It is ``laden`` or in ``ballast`` by the draught last reported
     when it ended, and ``unknown`` without that or a design draught.
     """
     under_way = (
-        hops(tanker_positions(archive, directory), "day")
+        hops(tracks.fixes, "tenure_no", "imo", "day", track=TENURE)
         .withColumn("miles", F.col("hop_km") / KM_PER_NAUTICAL_MILE)
         .where(f"{IS_SAILED} AND miles >= hop_hours")
-        .select("mmsi", *TRACK_ORDER, "day", "miles", "hop_hours")
+        .select(*TENURE, "imo", *TRACK_ORDER, "day", "miles", "hop_hours")
     )
     is_laden = F.col("draught_m") >= laden_share * F.col("design_draught_m")
     load_state = F.when(is_laden, "laden").when(~is_laden, "ballast").otherwise("unknown")
     return (
-        with_draught(under_way, reports, "polled_at", "draught_m")
-        .groupBy("mmsi", "day", "draught_m")
+        tracks.with_sounding(under_way, "polled_at", "sounding")
+        .groupBy("imo", "day", "sounding.draught_m")
         .agg(F.sum("miles").alias("miles"), F.sum("hop_hours").alias("hours"))
-        .transform(join_lookup, cargo_tonnes(directory), ["mmsi"])
+        .transform(join_lookup, tracks.ships, ["imo"])
         .groupBy("day", load_state.alias("load_state"))
         .agg(
             F.count_distinct("imo").alias("n_tankers"),

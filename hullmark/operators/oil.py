@@ -6,17 +6,21 @@ that read them more than once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hullmark.functions.clock import utc_day
 from hullmark.operators.cargo import oil_carriers
 from hullmark.operators.declarations import MIN_DRAUGHT_CHANGE_M, draught_changes
+from hullmark.operators.tenures import TENURE, held_fixes, radio_tenures, reports_by_tenure
 from hullmark.operators.tracks import hops
-from hullmark.operators.zones import ZoneGrid, berths, positions_in_zones
+from hullmark.operators.zones import ZoneGrid, berths, in_first_zone, positions_in_zones
 from hullmark.primitives.merging import latest_row
 from hullmark.primitives.sequences import as_of_join
-from hullmark.primitives.skew import join_lookup, salted_join
+from hullmark.primitives.skew import Lookup, join_lookup, salted_join
 from hullmark.session import concurrently, materialize
 from hullmark.sources.positions import DEFAULT_MMSI, TRACK_ORDER, valid_positions
 from hullmark.sources.reports import REPORT_ORDER
@@ -33,24 +37,66 @@ def tanker_directory(reports: DataFrame, details: DataFrame) -> DataFrame:
     )
 
 
-def tanker_positions(positions: DataFrame, directory: DataFrame) -> DataFrame:
-    """The positions of oil carriers, materialized, so that later steps neither read nor sort those of other ships."""
-    lean = positions.drop("received_at", "ship_name", "field_5", "field_8")
-    return materialize(join_lookup(lean, directory.select("mmsi"), ["mmsi"], "left_semi"), "tanker-positions")
+def tanker_positions(archive: DataFrame, directory: DataFrame) -> DataFrame:
+    """The positions sent under the directory's radio ids, so that later steps neither match nor sort any others."""
+    lean = archive.drop("received_at", "ship_name", "field_5", "field_8")
+    return join_lookup(lean, directory.select("mmsi"), ["mmsi"], "left_semi")
+
 
+class TankerTracks(NamedTuple):
+    """Oil carriers by ``imo``, and the ``fixes`` and ``reports`` of their tenures of radio ids; all materialized.
 
-def with_draught(rows: DataFrame, reports: DataFrame, time: str, name: str, forward: bool = False) -> DataFrame:
-    """Add as ``name`` the draught that each row's radio id last reported by ``time``, or first from then on."""
-    soundings = reports.where("draught_m IS NOT NULL").select("mmsi", *REPORT_ORDER, "draught_m")
-    order = {"row_order": (time, "position_id"), "event_order": REPORT_ORDER}
-    matched = as_of_join(materialize(rows, "to-sound"), soundings, ["mmsi"], **order, name=name, forward=forward)
-    return matched.withColumn(name, F.col(name)["draught_m"])
+    The directory credits all that an id ever sent to its last holder. Here a row counts only for the ship that held
+    the id at the time, and nothing is carried from one tenure to another.
+    """
+
+    ships: DataFrame
+    fixes: DataFrame
+    reports: DataFrame
+
+    def with_sounding(self, rows: DataFrame, time: str, name: str, forward: bool = False) -> DataFrame:
+        """Add as ``name`` the last report with a draught in each row's tenure by ``time``, or the first after that."""
+        soundings = self.reports.where("draught_m IS NOT NULL").select(*TENURE, *REPORT_ORDER, "draught_m")
+        order = {"row_order": (time, "position_id"), "event_order": REPORT_ORDER}
+        return as_of_join(materialize(rows, "to-sound"), soundings, TENURE, **order, name=name, forward=forward)
+
+    def unseen_cargo_changes(self, zones: DataFrame) -> DataFrame:
+        """The ``draught_changes`` between whose two reports the ship was never seen lying still in a zone."""
+        changes = draught_changes(self.reports, within=TENURE)
+        placed = self.with_berthing(changes, zones, "previous_at", REPORT_ORDER)
+        return placed.where("NOT has_berthed").drop("has_berthed")
+
+    def with_berthing(self, rows: DataFrame, zones: DataFrame, since: str, until: Sequence[str]) -> DataFrame:
+        """Add ``has_berthed``: whether the ship lay still in a zone from ``since`` to ``until``, a time and an id."""
+        stops = in_first_zone(valid_positions(self.fixes).where("is_stopped"), zones).select(*TENURE, *TRACK_ORDER)
+        order = {"row_order": until, "event_order": TRACK_ORDER}
+        matched = as_of_join(materialize(rows, "to-place"), stops, TENURE, **order, name="berth")
+        return matched.withColumn("has_berthed", F.expr(f"(berth.polled_at >= {since}) IS TRUE")).drop("berth")
+
+
+def tanker_tracks(archive: DataFrame, reports: DataFrame, details: DataFrame) -> TankerTracks:
+    """Follow each oil carrier through the radio ids that it held."""
+    particulars = ("imo", "ship_type", "cargo_t", "draught_m AS design_draught_m", "barrels")
+    ships, numbered = concurrently(
+        archive.sparkSession,
+        lambda: materialize(oil_carriers(details).selectExpr(*particulars), "tankers"),
+        lambda: reports_by_tenure(reports),
+    )
+    tankers = Lookup(ships.select("imo"), ["imo"])
+    tenures, own_reports = concurrently(
+        archive.sparkSession,
+        lambda: radio_tenures(numbered),
+        lambda: materialize(tankers.join(numbered, "left_semi"), "tanker-reports"),
+    )
+    sent = tanker_positions(archive, tankers.join(tenures, "left_semi"))
+    fixes = held_fixes(valid_positions(sent).select(*sent.columns), tenures)
+    return TankerTracks(ships, materialize(tankers.join(fixes, "left_semi"), "tanker-fixes"), own_reports)
 
 
 def tanker_capacity_in_zones(archive: DataFrame, zones: DataFrame, directory: DataFrame) -> DataFrame:
     """The tankers seen in each zone each day and their capacity, each counted once whatever its radio ids."""
     presence = (
-        positions_in_zones(valid_positions(archive), zones)
+        positions_in_zones(valid_positions(tanker_positions(archive, directory)), zones)
         .groupBy("mmsi", "zone_name", "day")
         .agg(F.bool_or("is_stopped").alias("is_stopped"))
     )
@@ -75,9 +121,10 @@ def cargo_operations(reports: DataFrame, directory: DataFrame, archive: DataFram
         capacities = directory.select("mmsi", "imo", "barrels")
         return materialize(join_lookup(draught_changes(reports), capacities, ["mmsi", "imo"]), "changes")
 
-    changes, stops = concurrently(
-        archive.sparkSession, tanker_changes, lambda: tanker_positions(berths(archive, zones), directory)
-    )
+    def tanker_berths() -> DataFrame:
+        return materialize(berths(tanker_positions(archive, directory), zones), "berths")
+
+    changes, stops = concurrently(archive.sparkSession, tanker_changes, tanker_berths)
     placed = as_of_join(changes, stops, ["mmsi"], row_order=REPORT_ORDER, event_order=TRACK_ORDER, name="berth")
     zone = F.expr(f"if(berth.polled_at >= previous_at, berth.zone_name, '{UNKNOWN_ZONE}')")
     return placed.withColumn("zone_name", zone).drop("berth")
@@ -118,29 +165,38 @@ def floating_storage(idle: DataFrame, reports: DataFrame, directory: DataFrame,
     )
 
 
-def dark_periods(archive: DataFrame, reports: DataFrame, directory: DataFrame, min_hours: float = 24) -> DataFrame:
+def dark_periods(tracks: TankerTracks, zones: DataFrame, min_hours: float = 24) -> DataFrame:
     """Each silence of a tanker longer than ``min_hours``, with how far it moved and how deep it floated around it.
 
-    ``cargo_change`` is ``load`` or ``discharge`` if the two draughts differ notably: oil was moved unseen.
+    ``cargo_change`` is ``load`` or ``discharge`` if the ship's draughts before and after differ notably, and it was
+    not seen lying in any zone between reporting the one and the other.
     """
     silences = (
-        hops(tanker_positions(archive, directory))
+        hops(tracks.fixes, "tenure_no", "imo", track=TENURE)
         .where(F.col("hop_hours") > min_hours)
         .selectExpr(
-            "mmsi",
+            *TENURE,
             "position_id",
             "previous.polled_at AS went_dark_at",
             "polled_at AS reappeared_at",
             "hop_hours AS hours",
             "hop_km AS distance_km",
+            "imo",
         )
     )
-    deeper_m = F.round(F.col("after_m") - F.col("before_m"), 3)
+    deeper_m = F.when(~F.col("has_berthed"), F.round(F.col("after.draught_m") - F.col("before.draught_m"), 3))
     change = F.when(deeper_m >= MIN_DRAUGHT_CHANGE_M, "load").when(deeper_m <= -MIN_DRAUGHT_CHANGE_M, "discharge")
     return (
-        silences.join(directory.select("mmsi", "imo", "barrels"), "mmsi")
-        .transform(with_draught, reports, "went_dark_at", "before_m")
-        .transform(with_draught, reports, "reappeared_at", "after_m", forward=True)
-        .withColumn("cargo_change", change)
-        .drop("position_id")
+        silences.transform(tracks.with_sounding, "went_dark_at", "before")
+        .transform(tracks.with_sounding, "reappeared_at", "after", forward=True)
+        .withColumn("sounded_at", F.coalesce("after.reported_at", "reappeared_at"))
+        .transform(tracks.with_berthing, zones, "before.reported_at", ("sounded_at", "position_id"))
+        .join(tracks.ships, "imo")
+        .select(
+            *silences.drop("tenure_no", "position_id").columns,
+            "barrels",
+            F.col("before.draught_m").alias("before_m"),
+            F.col("after.draught_m").alias("after_m"),
+            change.alias("cargo_change"),
+        )
     )

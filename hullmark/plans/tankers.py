@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hullmark.jobs.tracking import store_reports
 from hullmark.models import anomalies
-from hullmark.operators import declarations, identity, market, oil, voyages
+from hullmark.operators import declarations, identity, market, oil, tenures, voyages
 from hullmark.session import materialize, scratch_folder
 from hullmark.sources.tables import read_table, read_tables
 
@@ -21,6 +21,11 @@ def _reports_and_directory(spark: SparkSession, data_dir: str) -> tuple[DataFram
     return reports, materialize(oil.tanker_directory(reports, read_table(spark, data_dir, "details_raw")), "directory")
 
 
+def _tracks(spark: SparkSession, data_dir: str) -> oil.TankerTracks:
+    archive, details = read_tables(spark, data_dir, "map_positions", "details_raw")
+    return oil.tanker_tracks(archive, materialize(_reports(spark, data_dir), "reports"), details)
+
+
 def load_vessel_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON ship reports as a typed table.
 
@@ -74,6 +79,15 @@ def vessel_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.vessel_identity_groups(read_table(spark, data_dir, "vessel_reports"))
 
 
+def radio_id_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which ship held each radio id when, and how many fixes it sent under it.
+
+    One row per radio id and run of reports with one IMO. Fixes between two holders' reports are credited to neither.
+    """
+    reports = materialize(_reports(spark, data_dir), "reports")
+    return tenures.radio_id_history(reports, read_table(spark, data_dir, "map_positions"))
+
+
 def draught_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loadings and discharges, seen in the draughts that ships report.
 
@@ -96,7 +110,7 @@ def tanker_capacity_in_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per zone and day. A tanker counts once, however many fixes or radio ids it has there.
     """
     archive, zones = read_tables(spark, data_dir, "map_positions", "port_zones")
-    return oil.tanker_capacity_in_zones(archive, zones, tanker_directory(spark, data_dir))
+    return oil.tanker_capacity_in_zones(archive, zones, materialize(tanker_directory(spark, data_dir), "directory"))
 
 
 def zone_oil_flows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,16 +147,16 @@ def tanker_tonne_miles(spark: SparkSession, data_dir: str) -> DataFrame:
     Tonne-miles measure the demand for tankers, and the speed of empty ones how keen owners are to take the next
     cargo.
     """
-    archive = read_table(spark, data_dir, "map_positions")
-    return market.tanker_tonne_miles(archive, *_reports_and_directory(spark, data_dir))
+    return market.tanker_tonne_miles(_tracks(spark, data_dir))
 
 
 def dark_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tankers' silences of more than a day, and whether cargo changed meanwhile.
 
-    One row per silence. A tanker that comes back deeper or higher has moved oil where nobody saw it.
+    One row per silence; the pause while a radio id changes hands is none. A tanker that comes back deeper or higher,
+    and was seen at no berth between the two reports, has moved oil where nobody saw it.
     """
-    return oil.dark_periods(read_table(spark, data_dir, "map_positions"), *_reports_and_directory(spark, data_dir))
+    return oil.dark_periods(_tracks(spark, data_dir), read_table(spark, data_dir, "port_zones"))
 
 
 def floating_storage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,8 +165,9 @@ def floating_storage(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per run of at least five idle days outside all zones. A ``draught_ratio`` near 1 means that the ship is
     full, and so is storing oil rather than waiting for work.
     """
-    idle = oil.idle_days(*read_tables(spark, data_dir, "map_positions", "port_zones"))
-    return oil.floating_storage(idle, *_reports_and_directory(spark, data_dir))
+    archive, zones = read_tables(spark, data_dir, "map_positions", "port_zones")
+    reports, directory = _reports_and_directory(spark, data_dir)
+    return oil.floating_storage(oil.idle_days(oil.tanker_positions(archive, directory), zones), reports, directory)
 
 
 def unusual_voyages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,4 +176,4 @@ def unusual_voyages(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per IMO with its signals, a score and the main reason for it, so that an analyst can review from the top.
     """
     archive, zones = read_tables(spark, data_dir, "map_positions", "port_zones")
-    return anomalies.rank_unusual(anomalies.voyage_signals(archive, zones, *_reports_and_directory(spark, data_dir)))
+    return anomalies.rank_unusual(anomalies.voyage_signals(_tracks(spark, data_dir), archive, zones))

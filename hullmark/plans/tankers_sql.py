@@ -144,28 +144,59 @@ SELECT runs.*, imo, barrels,
            / design_draught_m AS draught_ratio
 FROM runs JOIN directory USING (mmsi)"""
 
-_TANKER_HOPS = f"""{FIXES}, {hops()}, {_DIRECTORY},
-tanker_hops AS (SELECT * FROM hops JOIN directory USING (mmsi)),
+_TENURES = f"""{FIXES}, {REPORTS},
+naming AS (
+    SELECT *, imo IS DISTINCT FROM lag(imo) OVER radio AS starts,
+           lead(1) OVER radio IS NULL AND lead(1) OVER ship IS NULL AS is_last_word
+    FROM reports WHERE mmsi <> 100000000 AND imo NOT IN ('', '0')
+    WINDOW radio AS (PARTITION BY mmsi ORDER BY reported_at, report_id),
+           ship AS (PARTITION BY imo ORDER BY reported_at, report_id)),
+numbered AS (
+    SELECT *, (count_if(starts) OVER (PARTITION BY mmsi ORDER BY reported_at, report_id))::INTEGER AS tenure_no
+    FROM naming),
+tenures AS (
+    SELECT mmsi, tenure_no, imo, min(reported_at) AS first_reported_at, max(reported_at) AS last_reported_at,
+           count(*) AS n_reports, bool_or(is_last_word) AS is_current
+    FROM numbered GROUP BY ALL),
+held AS (
+    SELECT fixes.*, tenure_no, imo FROM fixes JOIN tenures USING (mmsi)
+    WHERE polled_at >= first_reported_at AND (polled_at <= last_reported_at OR is_current)
+    QUALIFY tenure_no = max(tenure_no) OVER (PARTITION BY position_id))"""
+
+RADIO_ID_HISTORY = f"""WITH {_TENURES}
+SELECT tenures.*, count(position_id) AS n_fixes, max(polled_at) AS last_fix_at
+FROM tenures LEFT JOIN held USING (mmsi, tenure_no) GROUP BY ALL"""
+
+_TANKER_HOPS = f"""{_TENURES}, {hops("held", "mmsi, tenure_no")}, {VESSELS},
+tanker_hops AS (
+    SELECT hops.*, (mmsi, tenure_no) AS tenure, dwt, draught_m AS design_draught_m
+    FROM hops JOIN vessels USING (imo) WHERE dwt IS NOT NULL AND contains(ship_type, 'Oil')),
 soundings AS (
-    SELECT mmsi AS radio, reported_at, first(draught_m ORDER BY report_id) AS first_m,
+    SELECT (mmsi, tenure_no) AS sender, reported_at, first(draught_m ORDER BY report_id) AS first_m,
            last(draught_m ORDER BY report_id) AS last_m
-    FROM reports WHERE draught_m > 0 GROUP BY ALL)"""
+    FROM numbered WHERE draught_m > 0 GROUP BY ALL)"""
+
+TRACKED_TANKERS = f"WITH {_TANKER_HOPS} SELECT imo, count(*) AS n_fixes FROM tanker_hops GROUP BY imo"
 
 TANKER_TONNE_MILES = f"""WITH {_TANKER_HOPS},
 sailed AS (
     SELECT *, km / 1.852 AS miles, last_m >= 0.75 * design_draught_m AS is_laden
-    FROM tanker_hops ASOF LEFT JOIN soundings ON mmsi = radio AND polled_at >= reported_at
+    FROM tanker_hops ASOF LEFT JOIN soundings ON tenure = sender AND polled_at >= reported_at
     WHERE elapsed > 0 AND km <= 92.6 * elapsed AND miles >= elapsed)
 SELECT day, CASE WHEN is_laden THEN 'laden' WHEN NOT is_laden THEN 'ballast' ELSE 'unknown' END AS load_state,
        count(DISTINCT imo) AS n_tankers, sum(miles) AS nautical_miles, sum(miles) / sum(elapsed) AS mean_speed_kn,
        coalesce(sum(miles * dwt * 0.8) FILTER (WHERE is_laden), 0) AS tonne_miles
 FROM sailed GROUP BY ALL"""
 
-DARK_PERIODS = f"""WITH {_TANKER_HOPS}
-SELECT mmsi, previous_at AS went_dark_at, polled_at AS reappeared_at, elapsed AS hours, km AS distance_km, imo, barrels,
-       earlier.last_m AS before_m, later.first_m AS after_m,
-       CASE WHEN round(after_m - before_m, 3) >= 1 THEN 'load'
+DARK_PERIODS = f"""WITH {_TANKER_HOPS},
+berths AS (
+    SELECT (mmsi, tenure_no) AS sender, polled_at AS berthed_at FROM held, port_zones WHERE {STOPPED} AND {INSIDE})
+SELECT mmsi, previous_at AS went_dark_at, polled_at AS reappeared_at, elapsed AS hours, km AS distance_km, imo,
+       dwt * 0.8 / 0.85 * 6.28981 AS barrels, earlier.last_m AS before_m, later.first_m AS after_m,
+       CASE WHEN EXISTS (FROM berths WHERE berths.sender = tenure
+                                       AND berthed_at BETWEEN earlier.reported_at AND later.reported_at) THEN NULL
+            WHEN round(after_m - before_m, 3) >= 1 THEN 'load'
             WHEN round(after_m - before_m, 3) <= -1 THEN 'discharge' END AS cargo_change
 FROM (SELECT * FROM tanker_hops WHERE elapsed > 24)
-ASOF LEFT JOIN soundings earlier ON mmsi = earlier.radio AND previous_at >= earlier.reported_at
-ASOF LEFT JOIN soundings later ON mmsi = later.radio AND polled_at <= later.reported_at"""
+ASOF LEFT JOIN soundings earlier ON tenure = earlier.sender AND previous_at >= earlier.reported_at
+ASOF LEFT JOIN soundings later ON tenure = later.sender AND polled_at <= later.reported_at"""

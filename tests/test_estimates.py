@@ -14,9 +14,9 @@ import pytest
 from hullmark.models import deadweight, destinations, segments, size_classes
 from hullmark.operators import tracks
 from hullmark.plans import common_sql, fleet, fleet_sql, learning, tankers, tankers_sql, tracking, tracking_sql
-from hullmark.primitives import polyline, sequences
+from hullmark.primitives import polyline
 from hullmark.sources.tables import read_table, read_tables
-from tests.brute_force import group
+from tests.brute_force import group, pick
 from tests.handmade import ZONES, fix, frame, report, write_tables
 from tests.helpers import assert_same_rows, raw_rows, rows_of, run_sql, tuples_of
 from tests.test_building_blocks import stationary_shares
@@ -59,8 +59,7 @@ def test_sketched_ship_counts_are_close(spark, data_dir):
             assert abs(row[name] - exact) <= max(2, 0.05 * exact)
 
 
-def test_zone_scores_are_the_walkers_long_run_shares(spark, data_dir, monkeypatch):
-    monkeypatch.undo()
+def test_zone_scores_are_the_walkers_long_run_shares(spark, data_dir):
     legs = Counter((leg["from_zone"], leg["to_zone"]) for leg in sql_rows(tracking_sql.SAILED_LEGS, data_dir))
     zones = [zone["zone_name"] for zone in raw_rows(data_dir, "port_zones")]
     expected = [
@@ -82,11 +81,14 @@ def distance_to_segment(point, start, end):
 
 
 def douglas_peucker_count(track):
-    errors = [distance_to_segment(point, track[0], track[-1]) for point in track]
-    if max(errors) <= 0.02:
-        return min(len(track), 2)
-    furthest = errors.index(max(errors))
-    return douglas_peucker_count(track[: furthest + 1]) + douglas_peucker_count(track[furthest:]) - 1
+    n_kept, spans = min(len(track), 2), [track]
+    while spans:
+        span = spans.pop()
+        errors = [distance_to_segment(point, span[0], span[-1]) for point in span]
+        if max(errors) > 0.02:
+            furthest = errors.index(max(errors))
+            n_kept, spans = n_kept + 1, [*spans, span[: furthest + 1], span[furthest:]]
+    return n_kept
 
 
 def check_thinning(kept_rows, data_dir):
@@ -108,14 +110,21 @@ def test_simplified_tracks_keep_their_shape_with_few_fixes(spark, data_dir):
     assert len(kept) <= 1.25 * check_thinning(kept, data_dir)
 
 
-@pytest.mark.parametrize("max_cuts", [sequences.MAX_CUTS, 7], ids=["a piece per slice", "several pieces per slice"])
-def test_one_track_longer_than_a_batch_a_slice_and_a_piece(spark, tmp_path, monkeypatch, max_cuts):
-    monkeypatch.setattr(sequences, "MAX_CUTS", max_cuts)
-    monkeypatch.setattr(tracks, "MAX_PIECE_FIXES", 7000)
-    circling = [fix(n, 1, n / 1500, 5 * math.sin(n / 900), 5 * math.cos(n / 900)) for n in range(35_000)]
-    data_dir = write_tables(tmp_path, map_positions=circling)
+@pytest.mark.parametrize("bend", [0, 5], ids=["straight", "winding"])
+def test_a_track_too_long_for_a_task_keeps_no_fix_more(spark, tmp_path, monkeypatch, bend):
+    monkeypatch.setattr(tracks, "MAX_PIECE_FIXES", 12_000)
+    long_track = [fix(n, 1, n / 1500, bend * math.sin((n / 9000) ** 2), n / 1000) for n in range(35_000)]
+    data_dir = write_tables(tmp_path, map_positions=[*long_track, *long_track[::7], fix(-1, 2, 0, 0, 0)])
     kept = rows_of(tracking.simplify_tracks(spark, data_dir))
-    assert len(kept) <= 1.25 * check_thinning(kept, data_dir)
+    assert len(kept) == check_thinning(kept, data_dir) and (bend or len(kept) == 3)
+
+
+@pytest.mark.parametrize("sideways", [0, 0.03, 3], ids=["drifting", "close pair", "two ships"])
+def test_searching_hulls_splits_just_where_searching_all_points_does(sideways):
+    steps, rng = np.arange(900), np.random.default_rng(4)
+    points = np.cumsum(rng.normal(0.001, 0.003, (900, 2)) @ [1, 1j]) + sideways * (1j + steps / 90) * (steps % 2)
+    expected = douglas_peucker_count([{"lon": point.real, "lat": point.imag} for point in points.tolist()])
+    assert polyline.points_to_keep(points, steps == 0, 0.02).sum() == expected
 
 
 def test_a_long_zigzag_is_not_thinned_one_point_at_a_time():
@@ -302,10 +311,8 @@ def test_each_planted_oddity_is_ranked_first_for_its_own_reason(spark, tmp_path)
 
 
 def test_all_tracked_tankers_are_ranked_by_score(spark, data_dir):
-    tracked = {row["mmsi"] for row in sql_rows(tracking_sql.DAILY_DISTANCE, data_dir)}
-    imos = {row["imo"] for row in sql_rows(tankers_sql.TANKER_DIRECTORY, data_dir) if row["mmsi"] in tracked}
     rows = rows_of(tankers.unusual_voyages(spark, data_dir))
-    assert sorted(row["imo"] for row in rows) == sorted(imos)
+    assert_same_rows([pick(row, "imo", "n_fixes") for row in rows], sql_rows(tankers_sql.TRACKED_TANKERS, data_dir))
     assert all(row["rank"] == 1 + sum(other["score"] > row["score"] for other in rows) for row in rows)
 
 
