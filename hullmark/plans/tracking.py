@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from hullmark.jobs import tracking
-from hullmark.operators import encounters, tracks, traffic, voyages, zones
+from hullmark.operators import encounters, polling, tracks, traffic, voyages, zones
 from hullmark.plans.settings import MAP_URL
 from hullmark.session import scratch_folder
 from hullmark.sources import positions
@@ -37,6 +37,14 @@ def load_map_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return fixes.select("response_id", "line_no", "polled_at", "mmsi", "ship_name", *motion, "field_5", "field_8")
 
 
+def zone_poll_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each zone's polls were usable each day, and the longest time that it went unwatched.
+
+    One row per zone and day. It tells a quiet port from one that the poller missed.
+    """
+    return polling.zone_poll_coverage(*read_tables(spark, data_dir, "map_responses", "port_zones"), MAP_URL)
+
+
 def zone_snapshot(spark: SparkSession, data_dir: str, names: Iterable[str] | None = None) -> DataFrame:
     """The ships that are now inside the named zones, or inside any.
 

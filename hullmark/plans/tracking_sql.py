@@ -1,6 +1,6 @@
 """What the queries of ``hullmark.plans.tracking`` return, in DuckDB SQL."""
 
-from hullmark.plans.common_sql import FIXES, INSIDE, RECORDS, STOPPED, TRACK, hops, hours, km, seconds
+from hullmark.plans.common_sql import FIXES, INSIDE, RECORDS, STOPPED, TRACK, hops, hours, km, seconds, utc
 
 _URL_CORNERS = " || ".join(
     f"'/{corner}:' || {corner}::VARCHAR::DECIMAL(38, 2)" for corner in ("sw_x", "sw_y", "ne_x", "ne_y")
@@ -13,6 +13,23 @@ FROM port_zones"""
 
 MAP_POSITIONS = f"WITH {RECORDS} SELECT * EXCLUDE (lat_raw, lon_raw) FROM records"
 
+ZONE_POLL_COVERAGE = f"""WITH {RECORDS}, requests AS ({ZONE_REQUESTS}),
+responses AS (SELECT response_id, url, {utc("polled_at")} AS polled, polled::DATE AS day FROM map_responses),
+polls AS (
+    SELECT zone_name, day, response_id, polled, count(line_no) AS found,
+           count(*) FILTER (WHERE NOT (lon BETWEEN sw_x AND ne_x AND lat BETWEEN sw_y AND ne_y)) AS outside
+    FROM responses JOIN requests USING (url) LEFT JOIN records USING (response_id) GROUP BY ALL),
+calendar AS (SELECT zone_name, day FROM port_zones, (SELECT DISTINCT day FROM responses)),
+marks AS (
+    SELECT zone_name, day, polled FROM polls WHERE found > 0
+    UNION ALL SELECT zone_name, day, unnest([day, day + 1])::TIMESTAMP FROM calendar),
+gaps AS (
+    SELECT zone_name, day, max({seconds("before", "polled")}) AS longest_gap_s
+    FROM (SELECT *, lag(polled) OVER (PARTITION BY zone_name, day ORDER BY polled) AS before FROM marks) GROUP BY ALL)
+SELECT zone_name, day, count(response_id) AS n_polls, count(*) FILTER (WHERE found > 0) AS n_usable,
+       coalesce(sum(found), 0)::BIGINT AS n_records, coalesce(sum(outside), 0)::BIGINT AS n_outside, longest_gap_s
+FROM gaps LEFT JOIN polls USING (zone_name, day) GROUP BY ALL"""
+
 ZONE_SNAPSHOT = f"""WITH {RECORDS},
 latest AS (
     SELECT * FROM records

@@ -6,6 +6,8 @@ every function also takes a stream.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,10 +34,10 @@ _HAS_PLACE = (
 _FAULT = f"CASE WHEN ({_HAS_PLACE}) IS NOT TRUE THEN 'bad_position' WHEN mmsi IS NULL THEN 'bad_mmsi' END"
 
 
-def decode_response_lines(responses: DataFrame) -> DataFrame:
+def decode_response_lines(responses: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per non-empty response line, in the archive's columns, with a ``reason`` if it is not a fix."""
     numbered = F.posexplode(F.split(F.replace("response_text", F.lit("\r\n"), F.lit("\n")), "\n"))
-    lines = responses.select("response_id", "polled_at", numbered.alias("line_no", "line")).where("line != ''")
+    lines = responses.select("response_id", "polled_at", *keep, numbered.alias("line_no", "line")).where("line != ''")
     lat, lon, course, speed, fifth, mmsi, name, eighth = (F.get("fields", n) for n in range(FIELDS_PER_RECORD))
     fields = {
         "n_fields": F.size("fields"),

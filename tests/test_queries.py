@@ -43,6 +43,7 @@ STATED_IN_SQL = {
     fleet.fleet_capacity_by_grade: fleet_sql.CAPACITY_BY_GRADE,
     tracking.zone_requests: tracking_sql.ZONE_REQUESTS,
     tracking.load_map_positions: tracking_sql.MAP_POSITIONS,
+    tracking.zone_poll_coverage: tracking_sql.ZONE_POLL_COVERAGE,
     tracking.zone_snapshot: tracking_sql.ZONE_SNAPSHOT,
     tracking.merge_position_archive: tracking_sql.POSITION_HISTORY,
     tracking.positions_in_zones: tracking_sql.POSITIONS_IN_ZONES,
@@ -65,6 +66,7 @@ STATED_IN_SQL = {
     tankers.eta_accuracy: tankers_sql.ETA_ACCURACY,
     tankers.shared_radio_ships: tankers_sql.SHARED_RADIO_SHIPS,
     tankers.vessel_identity_groups: tankers_sql.IDENTITY_GROUPS,
+    tankers.radio_id_history: tankers_sql.RADIO_ID_HISTORY,
     tankers.draught_changes: tankers_sql.DRAUGHT_CHANGES,
     tankers.tanker_directory: tankers_sql.TANKER_DIRECTORY,
     tankers.tanker_capacity_in_zones: tankers_sql.TANKER_CAPACITY_IN_ZONES,
@@ -92,6 +94,7 @@ STATED_IN_PYTHON = {
     crawl.listing_changes: brute_force.listing_changes,
     crawl.build_registry: brute_force.build_registry,
     crawl.refresh_registry_types: brute_force.refresh_registry_types,
+    crawl.export_listing_files: brute_force.export_listing_files,
     crawl.extract_ais_params: brute_force.extract_ais_params,
     crawl.extract_master_params: brute_force.extract_master_params,
     crawl.extract_last_report: brute_force.extract_last_report,
@@ -101,6 +104,7 @@ STATED_IN_PYTHON = {
     crawl.detail_fetch_backlog: brute_force.detail_fetch_backlog,
     crawl.build_details: brute_force.build_details,
     crawl.build_details_head: brute_force.build_details_head,
+    crawl.clean_enriched_details: brute_force.clean_enriched_details,
     crawl.resume_build_details: brute_force.resume_build_details,
     crawl.rebuild_fleet_database: brute_force.rebuild_fleet_database,
     crawl.quarantine_pages: brute_force.quarantine_pages,

@@ -4,9 +4,11 @@ from datetime import date
 
 import pytest
 
-from hullmark.plans import fleet, tankers
+from hullmark.operators.zones import MAP_PATH
+from hullmark.plans import fleet, tankers, tracking
+from hullmark.plans.settings import MAP_URL
 from hullmark.sources.positions import DEFAULT_MMSI
-from tests.handmade import fix, report, write_tables
+from tests.handmade import at, fix, report, write_tables
 from tests.helpers import tuples_of
 
 MILES_PER_DEGREE = 60.0405
@@ -18,7 +20,7 @@ BARRELS = CARGO_T / 0.85 * 6.28981
 def voyage_dir(tmp_path_factory):
     """A tanker loads in West, sails along the equator to East and discharges, then leaves and loads again unseen."""
     track = [(0, 0, 0), (6, 0, 0), (12, 1, 100), (18, 2, 0), (23, 2, 0), (29, 3, 100), (77, 3.5, 100)]
-    draughts = [(0, 8), (6, 15), (23, 8), (78, 15)]
+    draughts = [(0, 8), (6, 15), (23, 8), (29, 8), (78, 15)]
     declared = {"imo": "7", "dest": " east", "etastamp": "Dec 26, 16:00"}
     return write_tables(
         tmp_path_factory.mktemp("voyage"),
@@ -47,10 +49,65 @@ def test_the_unseen_load_shows_in_the_dark_period(spark, voyage_dir):
     assert tuples_of(silences, "imo", "hours", "before_m", "after_m", "cargo_change") == [("7", 48, 8, 15, "load")]
 
 
+def test_oil_is_on_water_from_the_day_that_ends_laden(spark, voyage_dir):
+    days = tuples_of(tankers.oil_on_water(spark, voyage_dir))
+    assert [day[:3] for day in days] == [(date(2023, 12, 26 + n), 1, n_laden) for n, n_laden in enumerate([0, 0, 0, 1])]
+    assert [day[3] for day in days] == pytest.approx([0, 0, 0, BARRELS])
+
+
+@pytest.fixture(scope="module")
+def handover_dir(tmp_path_factory):
+    """Radio id 5 passes from deep bulk carrier 6 to empty tanker 7, two days later and far away.
+
+    Tanker 8 is seen at a berth in West, falls silent, and only then reports that it has loaded.
+    """
+    tracks = [(5, 0, 10, 100), (5, 6, 11, 100), (5, 54, 20, 100), (5, 60, 21, 100), (9, 1, 0, 0), (9, 49, 0.5, 100)]
+    reports = [(5, 0, "6", 15), (5, 6, "6", 15), (5, 54, "7", 8), (9, 0, "8", 8), (9, 50, "8", 15)]
+    types = {"6": "Bulk Carrier", "7": "Oil", "8": "Oil"}
+    return write_tables(
+        tmp_path_factory.mktemp("handover"),
+        port_zones=[("West", -0.1, -0.1, 0.1, 0.1)],
+        map_positions=[fix(n, mmsi, hours, 0, lon, speed) for n, (mmsi, hours, lon, speed) in enumerate(tracks)],
+        vessel_reports=[report(n, *sent, imo=imo, draught=draught) for n, (*sent, imo, draught) in enumerate(reports)],
+        details_raw=[
+            {"row_seq": int(imo), "imo": imo, "ship_type": kind, "deadweight": "100000 t", "draught": "16 m"}
+            for imo, kind in types.items()
+        ],
+    )
+
+
+def test_a_handover_is_no_silence_and_a_load_at_a_seen_berth_is_not_unseen(spark, handover_dir):
+    silences = tankers.dark_periods(spark, handover_dir)
+    assert tuples_of(silences, "imo", "before_m", "after_m", "cargo_change") == [("8", 8, 15, None)]
+
+
+def test_a_tanker_inherits_no_miles_with_its_radio_id(spark, handover_dir):
+    sailed = tuples_of(tankers.tanker_tonne_miles(spark, handover_dir), "day", "load_state", "nautical_miles")
+    assert sailed == [(date(2023, 12, 28), "ballast", pytest.approx(MILES_PER_DEGREE))]
+
+
+def test_taking_over_a_radio_id_is_not_unusual(spark, handover_dir):
+    ranked = tankers.unusual_voyages(spark, handover_dir)
+    signals = tuples_of(ranked, "imo", "n_fixes", "longest_silence_hours", "unplaced_draught_changes")
+    assert signals == [("7", 2, 6, 0), ("8", 2, 48, 0)]
+
+
 def test_only_promises_made_before_arriving_are_measured(spark, voyage_dir):
     assert tuples_of(tankers.eta_accuracy(spark, voyage_dir)) == [(0, 2, 2.0, 2.0, 2.0)]
 
 
+def test_only_usable_polls_of_the_zones_own_box_end_a_gap(spark, tmp_path):
+    url = f"{MAP_URL}{MAP_PATH % ('0.00', '0.00', '1.00', '1.00', 9)}"
+    inside, outside = "600000\t0\t0\t0\t0\t5\tA\t0\n", "600001\t0\t0\t0\t0\t6\tB\t0\n"
+    polls = [(url, 2, inside * 2 + outside), (url, 2, inside), (url, 9, "<p>Slow down"), (url, 15, inside)]
+    responses = [(n, asked, at(hours), text) for n, (asked, hours, text) in enumerate([*polls, ("other", 30, inside)])]
+    data_dir = write_tables(tmp_path, port_zones=[("West", 1.0, 0.0, 0.0, 1.0)], map_responses=responses)
+    assert tracking.zone_poll_coverage(spark, data_dir).orderBy("day").collect() == [
+        ("West", date(2023, 12, 26), 4, 3, 5, 1, 13 * 3600),
+        ("West", date(2023, 12, 27), 0, 0, 0, 0, 24 * 3600),
+    ]
+
+
 def test_names_untangle_a_shared_radio_id(spark, tmp_path):
     fixes = [fix(n, DEFAULT_MMSI, n, 0, 90 * (n % 2), name=("Ash ", "ELM")[n % 2]) for n in range(6)]
     data_dir = write_tables(
