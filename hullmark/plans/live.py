@@ -52,7 +52,7 @@ def stream_signal_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A silence of more than twelve hours ends a session. A late fix may join two sessions into one.
     """
-    return _backfill(spark, data_dir, "signal-sessions")
+    return _backfill(spark, data_dir, "signal-sessions").drop("revision")
 
 
 def stream_report_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,12 +64,11 @@ class StoredTable:
 
     def __init__(self, spark: SparkSession, path: str, layout: TableLayout):
         self.spark, self.path, self.layout = spark, path, layout
-        self.version, self._batch_id, self._folders = 0, None, []
+        self.version, self._batch_id, self._folders = self._latest_version(), None, []
         self._schema = StructType.fromDDL(layout.schema)
-        if versions := [name for name in files.list_names(spark, f"{path}/manifests") if name.isdigit()]:
-            manifest = json.loads(files.read_text(spark, f"{path}/manifests/{versions[-1]}"))
-            self.version, self._batch_id = int(versions[-1]), manifest["batch_id"]
-            self._folders = [_Folder(*folder) for folder in manifest["folders"]]
+        if self.version:
+            manifest = json.loads(files.read_text(spark, self._manifest_path(self.version)))
+            self._batch_id, self._folders = manifest["batch_id"], [_Folder(*folder) for folder in manifest["folders"]]
 
     @property
     def days(self) -> set[str]:
@@ -135,6 +136,18 @@ class StoredTable:
         """The folders in use. A retention job may remove the others under ``data``; this class deletes nothing."""
         return [f"{self.path}/{folder.path}" for folder in self._folders]
 
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.path}/manifests/{version:012d}"
+
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so doubling and then halving finds the last one without listing them."""
+
+        def is_free(version: int) -> bool:
+            return not files.exists(self.spark, self._manifest_path(version))
+
+        beyond = next(2**power for power in count() if is_free(2**power))
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free) - 1
+
     def _folders_of(self, days: set[str] | None) -> list[_Folder]:
         return [folder for folder in self._folders if days is None or days.intersection(folder.days)]
 
@@ -170,5 +183,5 @@ class StoredTable:
     def _commit(self, folders: list[_Folder], batch_id: int | None) -> None:
         batch_id = self._batch_id if batch_id is None else batch_id
         manifest = json.dumps({"batch_id": batch_id, "folders": folders})
-        files.publish_text(self.spark, f"{self.path}/manifests/{self.version + 1:012d}", manifest)
+        files.publish_text(self.spark, self._manifest_path(self.version + 1), manifest)
         self.version, self._batch_id, self._folders = self.version + 1, batch_id, folders

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hullmark.functions.clock import HOUR, micros_between, period_number, seconds_between, utc_day_sql
+from hullmark.functions.clock import HOUR, micros_between, period_number, seconds_between, utc_day, utc_day_sql
 from hullmark.functions.text import non_empty, trimmed
-from hullmark.primitives.merging import newest_stamped, stamp_values
-from hullmark.session import concurrently
+from hullmark.primitives.merging import latest_row, newest_stamped, stamp_values
+from hullmark.session import cached, concurrently
 from hullmark.sources.positions import TRACK_ORDER, rejected_positions, valid_positions
 from hullmark.sources.stored_table import TableLayout
 from hullmark.sources.tables import SCHEMAS
 from hullmark.streaming.feeds import admit, start_job
+from hullmark.streaming.ship_days import SHIP_DAYS, look_up_days, read_ship_days, record_days
 
 MAX_SILENCE = 12 * HOUR
 
@@ -30,13 +33,17 @@ def _newest_per_ship(fixes: DataFrame) -> DataFrame:
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:
-    """Join spans that overlap or lie close together. A ship has only a few spans a day, however much it sends."""
+    """Join spans that overlap or lie close together. A ship has only a few spans a day, however much it sends.
+
+    A stored session keeps its ``dark_before_s`` unless a span here ends closer to it, so its predecessor may be absent.
+    """
     in_order = "PARTITION BY mmsi ORDER BY started_at, ended_at"
     heard_until = F.expr(f"max(ended_at) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)")
     was_dark = micros_between("heard_until", "started_at") > MAX_SILENCE
+    dark_s = F.least("dark_before_s", seconds_between("heard_until", "started_at"))
     return (
         spans.withColumn("heard_until", heard_until)
-        .withColumn("dark_before_s", F.when(was_dark, seconds_between("heard_until", "started_at")))
+        .withColumn("dark_before_s", F.when(F.col("heard_until").isNull() | was_dark, dark_s))
         .withColumn("session", F.expr(f"count(dark_before_s) OVER ({in_order})"))
         .groupBy("mmsi", "session")
         .agg(
@@ -45,9 +52,17 @@ def _merge_spans(spans: DataFrame) -> DataFrame:
             F.sum("n_fixes").alias("n_fixes"),
             F.max("dark_before_s").alias("dark_before_s"),
         )
+        .drop("session")
     )
 
 
+def _session_changes(stored: DataFrame, merged: DataFrame) -> DataFrame:
+    """The ``merged`` sessions that are not yet stored as they are, and a tombstone for each end that is none now."""
+    key, values = ["mmsi", "ended_at"], "struct(started_at, n_fixes, dark_before_s)"
+    both = stored.selectExpr(*key, f"{values} AS old").join(merged.selectExpr(*key, f"{values} AS new"), key, "full")
+    return both.where("NOT old <=> new").select(*key, "new.*")
+
+
 LATEST_POSITIONS = TableLayout(
     "latest_positions",
     "mmsi bigint, position_id bigint, polled_at timestamp, lat double, lon double, speed_kn double, "
@@ -58,8 +73,10 @@ LATEST_POSITIONS = TableLayout(
 REJECTED_POSITIONS = TableLayout("rejected_positions", f"{SCHEMAS['map_positions']}, reason string")
 SESSIONS = TableLayout(
     "sessions",
-    "mmsi bigint, started_at timestamp, ended_at timestamp, n_fixes bigint, dark_before_s bigint",
-    merge=_merge_spans,
+    "mmsi bigint, started_at timestamp, ended_at timestamp, n_fixes bigint, dark_before_s bigint, revision bigint",
+    day=utc_day_sql("ended_at"),
+    merge=partial(latest_row, keys=["mmsi", "ended_at"], order=["revision"]),
+    tombstone="n_fixes IS NULL",
 )
 
 _HEARD_FIXES = TableLayout(
@@ -86,19 +103,25 @@ def track_signal_sessions(positions: DataFrame, output_dir: str, interval: str |
     """Keep ``SESSIONS``, the periods in which a ship was never silent for longer than ``MAX_SILENCE``.
 
     New fixes are summarised as spans too short to hide such a silence, and these are merged with the stored
-    sessions. So a late fix can extend a session or join two, and no ship's fixes are ever sorted as a whole.
+    sessions. So a late fix can extend a session or join two, and no ship's fixes are ever sorted as a whole. Sessions
+    are stored by the day on which they end, and a batch reads only its own days and each ship's nearest other ones.
     """
     spark = positions.sparkSession
-    sessions, ledger = SESSIONS.open(spark, output_dir), _HEARD_FIXES.open(spark, output_dir)
+    sessions, ledger, index = (table.open(spark, output_dir) for table in (SESSIONS, _HEARD_FIXES, SHIP_DAYS))
 
     def apply_batch(fixes: DataFrame, batch_id: int) -> None:
         new_fixes, _ = admit(ledger, fixes, "position_id", batch_id)
         spans = new_fixes.groupBy("mmsi", period_number("polled_at", MAX_SILENCE).alias("period")).agg(
-            F.min("polled_at").alias("started_at"),
-            F.max("polled_at").alias("ended_at"),
-            F.count("*").alias("n_fixes"),
-            F.expr("bigint(NULL)").alias("dark_before_s"),
+            F.min("polled_at").alias("started_at"), F.max("polled_at").alias("ended_at"), F.count("*").alias("n_fixes")
         )
-        sessions.upsert(spans, batch_id)
+        ships = look_up_days(index, spans.withColumn("day", utc_day("ended_at")))
+        with cached(spans), cached(ships.withColumn("near", F.concat("new_days", "neighbours"))) as ships:
+            stored = read_ship_days(sessions, ships, "near")
+            merged = _merge_spans(stored.unionByName(spans, allowMissingColumns=True))
+            with cached(_session_changes(stored, merged)) as changes:
+                sessions.upsert(changes.withColumn("revision", F.lit(batch_id)), batch_id)
+            # The index follows what was stored, so it also comes right after a stop between the two updates.
+            ends = read_ship_days(sessions, ships, "near").groupBy("mmsi").agg(F.collect_set("day").alias("ends"))
+            record_days(index, ships.join(ends, "mmsi"), "array_union(array_except(days, near), ends)", batch_id)
 
     return start_job(valid_positions(positions).select("mmsi", *TRACK_ORDER), apply_batch, output_dir, interval)

@@ -14,6 +14,7 @@ from hullmark.session import cached, concurrently
 from hullmark.sources.positions import TRACK_ORDER, accepted_lines, decode_response_lines, valid_positions
 from hullmark.sources.stored_table import TableLayout
 from hullmark.streaming.feeds import remember, start_job
+from hullmark.streaming.ship_days import SHIP_DAYS, look_up_days, read_ship_days, record_days
 
 _ZONE_HOUR = ["zone_name", "hour_start"]
 _COUNTS = ("n_fixes", "n_ships", "n_stopped", "n_late")
@@ -44,6 +45,7 @@ REJECTED_LINES = TableLayout("rejected_lines", "response_id bigint, line_no int,
 HOURLY_COUNTS = TableLayout(
     "hourly_counts",
     "zone_name string, hour_start timestamp, n_fixes bigint, n_ships bigint, n_stopped bigint, n_late bigint",
+    day=utc_day_sql("hour_start"),
     merge=_add_counts,
 )
 CROSSINGS = TableLayout(
@@ -110,7 +112,7 @@ def count_hourly_traffic(
                 F.expr("count_if(is_new AND is_late)").alias("n_late"),
             )
         )
-        counts.upsert(additions, batch_id)
+        counts.upsert(additions, batch_id, days)
 
     timing = {"hour_start": utc_hour("polled_at"), "is_late": micros_between("polled_at", "received_at") > HOUR}
     timed = valid_positions(positions).withColumns(timing)
@@ -125,24 +127,30 @@ def detect_crossings(
 
     A new fix, however late, changes only its own events and those of the fix after it, which are written again
     under the batch's number as their ``revision``. Its two neighbours are either on its own day or at the end of
-    another day, so a ship's first and last fix of each day are kept apart, and no batch has to read whole tracks.
+    the ship's previous or next day. So the ends of each day are kept apart, an index says which days those are, and
+    a batch reads only them and rewrites only the days that it has events for.
     """
     spark, grid = positions.sparkSession, ZoneGrid(zones)
-    crossings, ledger, day_ends = (table.open(spark, output_dir) for table in (CROSSINGS, _TAGGED_FIXES, _DAY_ENDS))
+    tables = (CROSSINGS, _TAGGED_FIXES, _DAY_ENDS, SHIP_DAYS)
+    crossings, ledger, day_ends, index = (table.open(spark, output_dir) for table in tables)
 
-    def revise(arrived: DataFrame, days: list[str], batch_id: int) -> None:
+    def revise(arrived: DataFrame, days: list[str], other_days: DataFrame, batch_id: int) -> None:
         ship_days = arrived.select("mmsi", "day").distinct()
         same_days = join_lookup(ledger.read(days, before_batch=batch_id), ship_days, ["mmsi", "day"], "left_semi")
-        ships = arrived.groupBy("mmsi").agg(F.collect_set("day").alias("new_days"))
-        other_days = day_ends.read().join(ships, "mmsi").where("NOT array_contains(new_days, day)").drop("new_days")
-        days_since = [day for day in ledger.days if days and day >= min(days)]
         with cached(same_days.unionByName(other_days)) as neighbours:
-            events = _revised_events(_mark_new(arrived, neighbours))
-            crossings.upsert(events.withColumn("revision", F.lit(batch_id)), batch_id, days_since)
+            with cached(_revised_events(_mark_new(arrived, neighbours))) as events:
+                crossings.upsert(events.withColumn("revision", F.lit(batch_id)), batch_id)
 
     def apply_batch(fixes: DataFrame, batch_id: int) -> None:
         arrived, days = remember(ledger, grid.tag(fixes), batch_id)
-        concurrently(spark, lambda: revise(arrived, days, batch_id), lambda: day_ends.upsert(arrived, batch_id, days))
+        with cached(look_up_days(index, arrived)) as ships:
+            other_days = read_ship_days(day_ends, ships, "neighbours")
+            concurrently(
+                spark,
+                lambda: revise(arrived, days, other_days, batch_id),
+                lambda: day_ends.upsert(arrived, batch_id, days),
+                lambda: record_days(index, ships, "array_union(days, new_days)", batch_id),
+            )
 
     feed = valid_positions(positions).select("mmsi", "day", *TRACK_ORDER, "lat", "lon")
     return start_job(feed, apply_batch, output_dir, interval)

@@ -14,9 +14,11 @@ from hullmark.sources.positions import decode_response_lines, load_map_positions
 from hullmark.sources.reports import check_reports
 from hullmark.sources.tables import read_table, table_path
 from hullmark.streaming import registry, reports, ships, zones
+from hullmark.streaming.catalog import JOBS
 from hullmark.streaming.feeds import read_feed, replay, start_job
+from hullmark.streaming.ship_days import SHIP_DAYS
 from tests import brute_force
-from tests.handmade import fix, report, write_tables
+from tests.handmade import ZONES, arrow_table, at, fix, report, write_tables
 from tests.helpers import assert_matches_sql, assert_same_rows, rows_of, run_sql, tuples_of
 
 
@@ -122,6 +124,40 @@ def test_live_registry(ordeal):
     ordeal.assert_holds(registry.REJECTED_PAGES, rows_of(quarantine_pages(ordeal.raw("listing_pages"), "listing")))
 
 
+@pytest.mark.parametrize(
+    "name, sql",
+    [
+        ("zone-crossings", live_sql.ZONE_CROSSINGS),
+        ("hourly-counts", live_sql.ZONE_HOURLY_COUNTS),
+        ("signal-sessions", live_sql.SIGNAL_SESSIONS),
+    ],
+    ids=["crossings", "counts", "sessions"],
+)
+def test_a_late_day_touches_only_its_neighbours_among_sixty(spark, tmp_path, monkeypatch, name, sql):
+    places = {9: (4.5, -2.5), 20: (40, 40)}
+    fixes = [fix(hours, 5, hours, *places[hours % 24]) for hours in range(61 * 24) if hours % 24 in places]
+    data_dir, job, out = write_tables(tmp_path, port_zones=ZONES, map_positions=fixes), JOBS[name], tmp_path / "out"
+    (tmp_path / "inbox").mkdir()
+
+    def deliver(number, rows):
+        pq.write_table(arrow_table("map_positions", rows), tmp_path / f"inbox/{number}.parquet")
+        job.start([read_feed(spark, str(tmp_path / "inbox"), "map_positions")], data_dir, str(out)).awaitTermination()
+
+    deliver(0, fixes[:60] + fixes[62:])
+    before, read_days, scan = set(out.rglob("date=*")), set(), stored_table.StoredTable._scan
+
+    def recording_scan(table, folders, days=None):
+        read_days.update(day for folder in folders for day in folder.days if table.layout is not SHIP_DAYS)
+        return scan(table, folders, days)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(stored_table.StoredTable, "_scan", recording_scan)
+        deliver(1, fixes[60:62])
+    written_days = {folder.name.removeprefix("date=") for folder in set(out.rglob("date=*")) - before}
+    assert written_days and written_days | read_days <= {str(at(24 * day).date()) for day in (29, 30, 31)}
+    assert_matches_sql(job.result.open(spark, str(out)).read().drop("revision").toArrow(), sql, data_dir)
+
+
 def test_decoding_and_zone_matching_work_directly_on_a_stream(spark, awkward_dir):
     responses, port_zones = (read_table(spark, awkward_dir, name) for name in ("map_responses", "port_zones"))
     stream = spark.readStream.schema(responses.schema).parquet(awkward_dir, pathGlobFilter="map_responses*")
