@@ -40,25 +40,29 @@ REPORT_ORDER = ("reported_at", "report_id")
 NAMES_A_SHIP = "imo NOT IN ('', '0')"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_REWRITTEN_NUMBER = r'\A(?:-?[0-9]++\.|0\z|"-?Infinity)'
+_NEXT_BARE_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 
 
 def parse_payloads(raw: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Add the typed ``fields`` and ``is_object``, whether the payload is exactly one well-formed JSON object.
 
     An unreadable value gives null in its column alone. ``from_json`` ignores whatever follows the first value, so
-    the payload is parsed as the first element of an array: only a complete one lets the parser reach the marker.
+    the payload is parsed as the first element of an array: only a complete one lets the parser reach the marker
+    behind it. That marker is the payload's own digest, which no payload can hold.
     """
     wanted = [_FIELDS[field] for field in fields]
     keys = "".join(f"`{key}` {'variant' if kind in ('decimal', 'boolean') else 'string'}, " for key, kind in wanted)
-    framed = F.concat(F.lit("["), "payload", F.lit(', {"end_of_payload": true}]'))
+    framed = F.concat(F.lit("["), "payload", F.lit(', {"end_of_payload": "'), "_marker", F.lit('"}]'))
     parsed = F.from_json(framed, f"array<struct<{keys}end_of_payload string>>", _STRICT_JSON)
-    is_object = "size(_json) <=> 2 AND get(_json, 0) IS NOT NULL AND get(_json, 1).end_of_payload IS NOT NULL"
+    is_object = "size(_json) <=> 2 AND get(_json, 0) IS NOT NULL AND get(_json, 1).end_of_payload <=> _marker"
     return (
         spread(raw)
+        .withColumn("_marker", F.sha2("payload", 256))
         .withColumn("_json", parsed)
         .transform(evaluated_once, ["_json"])
         .withColumns({"is_object": F.expr(is_object), **{field: _typed(*_FIELDS[field]) for field in fields}})
-        .drop("_json")
+        .drop("_json", "_marker")
         .transform(evaluated_once, ["is_object", *fields])
     )
 
@@ -76,10 +80,15 @@ def _typed(key: str, kind: str) -> Column:
             return F.when(~has_exponent, decimal_number(value.cast("string")))
         case "boolean":
             return F.when(F.schema_of_variant(value) == "BOOLEAN", value.cast("boolean"))
-    # An array or object is not text, but reads like one that starts with a bracket. Only these rare cases parse again.
-    may_be_nested = F.left(value, F.lit(1)).isin("[", "{")
-    json_type = F.schema_of_variant(F.from_json("payload", f"`{key}` variant")[key])
-    return F.when(~may_be_nested | (json_type == "STRING"), value)
+    # Only these rare cases parse again. An array or object is not text, but reads like one that starts with a bracket.
+    # And the parser writes a number anew, 1.50 as 1.5, unless it has been put in quotes.
+    is_string = F.schema_of_variant(F.from_json("payload", f"`{key}` variant")[key]) == "STRING"
+    as_written = F.from_json(F.regexp_replace("payload", _NEXT_BARE_NUMBER, '$1"$2"'), f"`{key}` string")[key]
+    return (
+        F.when(F.left(value, F.lit(1)).isin("[", "{"), F.when(is_string, value))
+        .when(value.rlike(_REWRITTEN_NUMBER), as_written)
+        .otherwise(value)
+    )
 
 
 def parse_distinct_reports(raw: DataFrame) -> DataFrame:

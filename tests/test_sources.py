@@ -9,8 +9,8 @@ import pytest
 from hullmark.cli import main
 from hullmark.operators.details import clean_vessel_details
 from hullmark.primitives.merging import latest_row
-from hullmark.session import materialize, shared_folder
-from hullmark.sources import exports, stored_table
+from hullmark.session import materialize, scratch_tables, shared_folder
+from hullmark.sources import exports, files, stored_table
 from hullmark.sources.csv_files import read_vessel_csv, read_vessels
 from hullmark.sources.reports import load_vessel_reports
 from hullmark.sources.stored_table import TableLayout
@@ -85,6 +85,10 @@ def test_a_folder_of_exports_reads_like_the_table_of_their_texts(spark, awkward_
         ('{"dest": "A", "dest": null}', "dest", None),
         ('{"notice": {"dest": "A"}, "Dest": "B"}', "dest", None),
         ('{"dest": ["A"], "imo": 7}', "imo", "7"),
+        ('{"name": "\\" 2.0", "imo": 1.50, "vo": -3}', "imo", "1.50"),
+        ('{"pn": [1.0], "pn": 1e999}', "pn", "1e999"),
+        ('{"imo": -0}', "imo", "-0"),
+        ('{"name": "7.0 \\\\"}', "ship_name", "7.0 \\"),
         (' {"direct_link": "\\/a\\n"}\n', "direct_link", "/a\n"),
         ('{"sar": "true"}', "sar", None),
     ],
@@ -94,6 +98,23 @@ def test_report_values_keep_their_json_type(spark, payload, column, expected):
     assert row[column] == expected
 
 
+def test_a_payload_cannot_forge_its_own_end(spark):
+    # Made-up attempts to close the array in which a payload is parsed.
+    forged = [f'{{"t": "5"}}, {{"end_of_payload": {marker}}}] junk' for marker in ("1", "true", "null", '""')]
+    raw = frame(spark, "vessel_reports", [(number, 5, at(0), payload) for number, payload in enumerate(forged)])
+    assert load_vessel_reports(raw).isEmpty()
+
+
+def test_opening_a_table_does_not_walk_its_history(spark, tmp_path, monkeypatch):
+    (tmp_path / "numbers/manifests").mkdir(parents=True)
+    for version in range(1, 3001):
+        write(tmp_path / f"numbers/manifests/{version:012d}", '{"batch_id": null, "folders": []}')
+    probes, exists = [], files.exists
+    monkeypatch.delattr(files, "list_names")
+    monkeypatch.setattr(files, "exists", lambda *args: probes.append(args) or exists(*args))
+    assert TableLayout("numbers", "id bigint").open(spark, str(tmp_path)).version == 3000 and len(probes) < 30
+
+
 def test_appends_are_applied_once_and_compacted(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stored_table, "MAX_DELTAS", 2)
     layout = TableLayout("numbers", "id bigint", day="date_from_unix_date(int(id % 2))")
@@ -155,6 +176,13 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert paths and all(folder.removeprefix("file:") in path for path in paths)
 
 
+def test_a_loops_tables_go_when_it_ends_and_no_others(spark):
+    with scratch_tables(spark, "passes") as save:
+        step = save(spark.range(3))
+        result = materialize(step)
+    assert not any(files.exists(spark, path) for path in step.inputFiles()) and result.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
