@@ -16,7 +16,6 @@ from hullmark.session import concurrently, materialize
 from hullmark.sources.positions import TRACK_ORDER
 from hullmark.sources.reports import REPORT_ORDER, timed_reports
 
-MAX_VOYAGE = 30 * DAY
 MIN_CONFIDENCE = 0.25
 
 # What a text's spelling suggests is as convincing as this many voyages.
@@ -26,13 +25,17 @@ _SPELLING_VOTES = 4
 _ENDINGS = r"[^\p{L}\p{N}](?=([\p{L}\p{N}].*))"
 
 
-def resolve_destinations(raw_reports: DataFrame, archive: DataFrame, zones: DataFrame) -> Estimates:
+def resolve_destinations(
+    raw_reports: DataFrame, archive: DataFrame, zones: DataFrame, max_voyage_days: float = 30
+) -> Estimates:
     """One row per destination text, with the zone that it stands for, or null if it has no clear meaning.
 
     Every voyage on which a ship declared the text votes for the zone where it next stopped. Most misspellings are too
     rare for that, so the votes also teach what each three-letter fragment points to, and a text borrows from all
     others that share its fragments. ``basis`` says what carried the decision: the zone's own ``name``, ``voyages`` or
     ``spelling`` alone. The report checks the learned meaning of the texts that are a zone's name.
+
+    A stop more than ``max_voyage_days`` after a report is taken to end another voyage, and casts no vote.
     """
     reports = timed_reports(raw_reports, "dest", "speed_kn").withColumn("destination", comparable_name("dest"))
     declared, stops = concurrently(
@@ -43,7 +46,7 @@ def resolve_destinations(raw_reports: DataFrame, archive: DataFrame, zones: Data
     texts = declared.groupBy("destination").agg(
         F.count("*").alias("n_reports"), F.count_distinct("mmsi").alias("n_ships")
     )
-    names, votes = zones_by_destination(zones), materialize(_votes(declared, stops), "votes")
+    names, votes = zones_by_destination(zones), materialize(_votes(declared, stops, max_voyage_days), "votes")
     hints = _fragment_hints(texts.select("destination"), votes).union(_ending_hints(texts.select("destination"), names))
     learned = texts.join(_likeliest_zones(votes, hints), "destination", "left")
     named = learned.join(names.withColumnRenamed("zone_name", "named_zone"), "destination", "left")
@@ -78,14 +81,14 @@ def _likeliest_zones(votes: DataFrame, hints: DataFrame) -> DataFrame:
     return first_row(evidence, ["destination"], [F.desc("confidence"), "zone_name"])
 
 
-def _votes(declared: DataFrame, stops: DataFrame) -> DataFrame:
+def _votes(declared: DataFrame, stops: DataFrame, max_voyage_days: float) -> DataFrame:
     """Per text and zone, the voyages that ended there. A ship at rest may still show its last destination."""
     under_way = declared.where("(speed_kn < 1) IS NOT TRUE")
     followed = as_of_join(
         under_way, stops, ["mmsi"], row_order=REPORT_ORDER, event_order=TRACK_ORDER, name="arrival", forward=True
     )
     return (
-        followed.where(micros_between("reported_at", "arrival.polled_at") <= MAX_VOYAGE)
+        followed.where(micros_between("reported_at", "arrival.polled_at") <= max_voyage_days * DAY)
         .groupBy("destination", "arrival.zone_name")
         .agg(F.count_distinct("arrival.position_id").alias("n_votes"))
     )

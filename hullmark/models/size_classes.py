@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -11,6 +13,8 @@ from hullmark.models.evaluation import Estimates
 from hullmark.operators.details import vessel_particulars
 from hullmark.session import materialize
 
+log = logging.getLogger(__name__)
+
 MAX_UNEXPLAINED_SHARE = 0.08
 MAX_STARTS = 5
 
@@ -40,12 +44,14 @@ def vessel_size_clusters(details: DataFrame, n_classes: int = 5) -> Estimates:
 
 
 def _best_clustering(points: DataFrame, n_classes: int, total_squares: float) -> KMeansModel:
-    """K-means can settle in a poor optimum or lose a cluster, so it is restarted until its result is good."""
+    """K-means can settle in a poor optimum or lose a cluster, so it is restarted, and warns if that never helps."""
     attempts = []
     for seed in range(MAX_STARTS):
         model = KMeans(k=n_classes, seed=seed, initSteps=2 + seed, maxIter=100, tol=1e-3).fit(points)
         n_lost = n_classes - sum(size > 0 for size in model.summary.clusterSizes)
         attempts.append((n_lost, model.summary.trainingCost, seed, model))
         if n_lost == 0 and model.summary.trainingCost <= MAX_UNEXPLAINED_SHARE * total_squares:
-            break
-    return min(attempts)[-1]
+            return model
+    n_lost, squares, _, model = min(attempts)
+    log.warning("the best size classes leave %.1f%% unexplained, with %d empty", 100 * squares / total_squares, n_lost)
+    return model
