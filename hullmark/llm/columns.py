@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -15,6 +15,11 @@ def text_or_empty(col: str = "text") -> Column:
     return F.coalesce(F.col(col).cast("string"), F.lit(""))
 
 
+def ids_and_texts(docs: DataFrame) -> DataFrame:
+    """Just ``doc_id`` and ``text``, fit for Python: null is empty, and bytes that are no UTF-8 become U+FFFD."""
+    return docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8(text_or_empty()).alias("text"))
+
+
 def bound(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once, even if an array function reads it for every element."""
     return F.transform(F.array(value), lambda computed: use(computed))[0]

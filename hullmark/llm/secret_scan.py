@@ -12,9 +12,8 @@ from typing import NamedTuple
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from hullmark.llm.columns import text_or_empty
+from hullmark.llm.columns import ids_and_texts
 
 
 class Shape(NamedTuple):
@@ -75,9 +74,9 @@ def scan_secrets(
     A null or empty text has no spans. Texts of any length are scanned whole. Repeated rows and null ids pass as
     they are, other columns are ignored, and an empty table gives an empty result.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     scan = partial(_scan_batches, classes=tuple(classes), allowed=[re.compile(each, re.ASCII) for each in allow_list])
-    return texts.mapInArrow(scan, "doc_id bigint, spans array<struct<kind: string, start: bigint, end: bigint>>")
+    schema = "doc_id bigint, spans array<struct<kind: string, start: bigint, end: bigint>>"
+    return ids_and_texts(docs).mapInArrow(scan, schema)
 
 
 def window_entropies(text: str, window: int) -> Iterator[float]:

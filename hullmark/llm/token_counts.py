@@ -15,11 +15,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from hullmark.llm.batches import spans_of_weight, text_slices
-from hullmark.llm.columns import text_or_empty
+from hullmark.llm.columns import ids_and_texts
 
 WORD_START = "▁"
 UNKNOWN_PENALTY = 10.0
@@ -56,8 +55,7 @@ def count_tokens(docs: DataFrame, piece_scores: Mapping[str, float]) -> DataFram
     endings = {piece[start:]: -math.inf for piece in piece_scores for start in range(1, len(piece))}
     model = docs.sparkSession.sparkContext.broadcast(endings | dict(piece_scores))
     count = partial(_count_batches, endings=model, unknown_score=min(piece_scores.values()) - UNKNOWN_PENALTY)
-    texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
-    return texts.mapInArrow(count, "doc_id bigint, n_words bigint, n_tokens bigint, log_prob double")
+    return ids_and_texts(docs).mapInArrow(count, "doc_id bigint, n_words bigint, n_tokens bigint, log_prob double")
 
 
 class ScoredTrie:

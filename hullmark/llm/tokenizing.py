@@ -13,11 +13,10 @@ import pyarrow.compute as pc
 import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from hullmark.llm.batches import ramps, text_slices
-from hullmark.llm.columns import text_or_empty
+from hullmark.llm.columns import ids_and_texts
 
 BATCH_BYTES = 14 * 1024 * 1024
 
@@ -42,8 +41,7 @@ def tokenize_documents(docs: DataFrame, tokenizer_path: str, max_length: int = 2
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     model = docs.sparkSession.sparkContext.broadcast((definition, _merge_ranks(json.loads(definition))))
     cut = partial(_cut_batches, model=model, max_length=max_length, end_id=end_id)
-    texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
-    return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    return ids_and_texts(docs).mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
 
 def _merge_ranks(definition: dict) -> dict[bytes, int]:

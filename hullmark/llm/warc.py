@@ -1,8 +1,9 @@
 """WARC 1.1 archives, written from and read into a table of chunks.
 
 A record is the rows with one ``record_id``, numbered by ``chunk_no`` from 0 up to the one that ``is_last``. Each holds
-a bounded slice of the payload as ``data``, so neither writing nor reading a file ever holds a whole record. Tasks
-stream the files through pyarrow, which reaches shared mounts, HDFS, S3 and GCS.
+a bounded slice of the payload as ``data``, so a record is never put together in memory: reading holds a few chunks at
+a time, and writing cuts each page's row into chunks before it leaves the JVM. Tasks stream the files through pyarrow,
+which reaches shared mounts, HDFS, S3 and GCS.
 """
 
 from __future__ import annotations

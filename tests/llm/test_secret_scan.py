@@ -73,6 +73,11 @@ def test_clean_and_odd_documents_have_no_spans(odd_docs, no_docs):
     assert scan_secrets(no_docs).collect() == []
 
 
+def test_a_byte_that_is_no_utf8_counts_as_one_character(spark):
+    corrupted = spark.sql("SELECT 1 AS doc_id, concat(string(X'FF'), 'token=12345678') AS text")
+    assert scan_secrets(corrupted).first().spans == [("assign", 1, 15)]
+
+
 def test_the_query_counts_and_digests_known_shapes_only(spark, tmp_path):
     docs = documents(spark, [(1, f"é token={HEX_KEY}", None), (2, None, None)])
     docs.write.parquet(table_path(tmp_path, "documents"))

@@ -71,7 +71,7 @@ def test_chunks_are_bounded_and_carry_the_digest_so_far(spark, folder):
 
 
 def test_the_files_are_well_formed_for_another_reader(folder):
-    paths, ids, references = list(folder.glob("*.warc.gz")), [], set()
+    paths, ids, originals = list(folder.glob("*.warc.gz")), [], set()
     rest = b"".join(gzip.decompress(path.read_bytes()) for path in paths)
     while rest:
         header, rest = rest.split(b"\r\n\r\n", 1)
@@ -81,9 +81,9 @@ def test_the_files_are_well_formed_for_another_reader(folder):
         assert version == "WARC/1.1" and rest.startswith(b"HTTP/1.1 200") and rest[length : length + 4] == b"\r\n\r\n"
         assert len(fields) == len(lines) and {"WARC-Type", "WARC-Date", "WARC-Target-URI"} <= fields.keys()
         ids.append(fields["WARC-Record-ID"])
-        references.add(fields.get("WARC-Refers-To", ids[-1]))
+        originals.add(fields.get("WARC-Refers-To", ids[-1]))
         rest = rest[length + 4 :]
-    assert len(ids) == len(PAGES) and references <= set(ids) and len(paths) > 3
+    assert len(ids) == len(PAGES) and originals <= set(ids) and len(paths) > 3
 
 
 def test_archives_of_other_programs_need_no_manifest(spark, tmp_path):
