@@ -6,6 +6,7 @@ Loops write to the shared folder every few passes, so their plans stay short and
 from __future__ import annotations
 
 from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,7 +57,8 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
     A walker follows a link, chosen by weight, with probability ``damping``, and otherwise or at a dead end jumps
     anywhere. Each pass is a join and a sum. The share of walkers that jump is held fixed for ``RANK_PASSES`` passes,
     which only scales the solution. One write and one aggregate then renew it, until the scores change by no more than
-    ``tolerance`` in all.
+    ``tolerance`` in all. The slowest part of the error shrinks by just ``damping`` per pass, and is cancelled after the
+    second write by the power extrapolation of Haveliwala et al. (2003).
     """
     totals = links.groupBy("source").agg(F.sum("weight").alias("total"))
     followed = links.join(totals, "source").select("source", "target", damping * F.col("weight") / F.col("total"))
@@ -65,7 +67,7 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
         shares = save(nodes.selectExpr("node", "node AS target", "0D AS share").union(followed))
         jumps = shares.groupBy("node").agg((1 - F.sum("share")).alias("jump"))
         state = jumps.selectExpr("*", "1D AS score", "0D AS before")
-        while True:
+        for write_no in count(1):
             sums = state.selectExpr("count(*)", "sum(score)", "sum(score * jump)", "sum(abs(score - before))")
             n_nodes, total, jumping, change = sums.first()
             scores = state.select("node", (F.col("score") / total).alias("score"))
@@ -75,6 +77,9 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
                 arriving = F.expr("sum(score * share)") + jumping / total / n_nodes
                 scores = shares.join(scores, "node").groupBy(F.col("target").alias("node")).agg(arriving.alias("score"))
             state = save(state.select("node", "jump", (F.col("score") / total).alias("before")).join(scores, "node"))
+            if write_no == 2:
+                lasting = damping**RANK_PASSES
+                state = state.withColumn("score", (F.col("score") - lasting * F.col("before")) / (1 - lasting))
 
 
 def shortest_paths(links: DataFrame) -> DataFrame:
