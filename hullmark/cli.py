@@ -17,6 +17,7 @@ from hullmark.jobs.registry import (
     build_registry,
     export_registry,
     import_exports,
+    import_large_export,
     plan_listing_fetches,
     snapshot_candidates,
 )
@@ -27,7 +28,7 @@ from hullmark.operators.zones import us_oil_ports, zone_snapshot
 from hullmark.plans import crawl, fleet, learning, live, tankers, tracking
 from hullmark.plans.settings import SITE_URL
 from hullmark.session import build_session
-from hullmark.sources.csv_files import read_listing_csv, read_vessels
+from hullmark.sources.csv_files import LAYOUTS, read_listing_csv, read_vessels
 from hullmark.sources.exports import read_export_folder
 from hullmark.sources.pages import PAGE_KINDS
 from hullmark.sources.positions import load_map_positions
@@ -66,6 +67,7 @@ PAGE_START = _option("--page-start", "first listing page to use", type=int, defa
 PAGE_MAX = _option("--page-max", "last listing page to use", type=int)
 TYPE_CODES = _option("type_codes", "vessel types; those in crawl_requests if none is given", type=int, nargs="*")
 EXPORTED_TYPES = _option("--types", "vessel types to replace; all that have ships by default", type=int, nargs="+")
+LAYOUT = _option("--layout", "stream files of any size, which must share one header of this layout", choices=LAYOUTS)
 HEAD = _option("--head", "enrich only this many ships, as a trial", type=int)
 SIGMA_COL = _option("--sigma-col", "spread that limits the length", choices=["width_m", "length_m"], default="width_m")
 
@@ -155,9 +157,11 @@ def _compact_pages(spark: SparkSession, args: Namespace) -> DataFrame:
     return compact_page_store(*tables, args.output_dir).drop("html")
 
 
-@_command("import-exports", _option("folder", "folder of CSV files"), OUTPUT_DIR)
+@_command("import-exports", _option("folder", "folder of CSV files"), OUTPUT_DIR, LAYOUT)
 def _import_exports(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load a folder of vessel CSV files of any layout into one typed table."""
+    if args.layout:
+        return import_large_export(spark, args.folder, args.layout, args.output_dir)
     return import_exports(read_export_folder(spark, args.folder), args.output_dir)
 
 

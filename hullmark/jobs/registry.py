@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hullmark.operators import listings
@@ -13,7 +13,7 @@ from hullmark.operators.registry import registry_candidates
 from hullmark.primitives.sequences import SLICE, with_running_totals
 from hullmark.session import concurrently, materialize
 from hullmark.sources import exports
-from hullmark.sources.csv_files import LAYOUTS, export_listing_csv, write_fetch_list, write_listing_csv
+from hullmark.sources.csv_files import LAYOUTS, export_listing_csv, read_vessel_csv, write_fetch_list, write_listing_csv
 from hullmark.sources.files import list_names
 from hullmark.sources.pages import quarantine_pages
 from hullmark.sources.tables import write_snapshot
@@ -118,6 +118,12 @@ def import_exports(files: DataFrame, output_dir: str) -> DataFrame:
     return vessels
 
 
+def import_large_export(spark: SparkSession, path: str, layout: str, output_dir: str) -> DataFrame:
+    """Load CSV files of any size that share one header into ``vessels``. Records are streamed, and no file is held."""
+    vessels = exports.conform_registry(read_vessel_csv(spark, path, layout), layout)
+    return write_snapshot(vessels, f"{output_dir}/vessels")
+
+
 def as_seeds(pages: DataFrame, seeds: DataFrame | Iterable[int]) -> DataFrame:
     """Type codes as a table, in the session of ``pages``."""
     if isinstance(seeds, DataFrame):

@@ -117,7 +117,7 @@ def test_the_jobs_read_each_others_files(spark, tmp_path, monkeypatch):
         "clean-details --input {0}/enriched/details --output-dir {0}/clean",
         "export-registry {0}/crawled/registry --output-dir {0}/crawled",
         "import-exports {0}/crawled/registry --output-dir {0}/from-registry",
-        "import-exports {0}/crawled/listings --output-dir {0}/from-listings",
+        "import-exports {0}/crawled/listings/type_code=7 --layout listing --output-dir {0}/from-listings",
     ):
         main(command.format(data_dir).split())
     cleaned = saved(spark, tmp_path / "clean/vessels", "imo", "ship_name", "flag", "gt", "dwt", "speed_kn", "width_m")
