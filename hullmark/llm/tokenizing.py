@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +19,10 @@ from tokenizers import Tokenizer
 from hullmark.llm.batches import ramps, text_slices
 from hullmark.llm.columns import ids_and_texts
 
-BATCH_BYTES = 14 * 1024 * 1024
+BATCH_BYTES = 8 * 1024 * 1024
+SLICE_BYTES = 512 * 1024
+
+_WORDS_AT_ONCE = 16 * 1024
 
 # The split pattern of byte-level BPE, and the bytes that its vocabulary files write as themselves.
 _PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -35,8 +39,8 @@ def tokenize_documents(docs: DataFrame, tokenizer_path: str, max_length: int = 2
     little-endian unsigned 32-bit integers. The tokenizer is a byte-level BPE file of the ``tokenizers`` library. It
     is read here and broadcast, so executors need no copy.
 
-    A null or empty text is the end id alone. Repeated rows and null ids pass as they are, other columns are ignored,
-    and an empty table gives an empty result.
+    A null or empty text is the end id alone, and a very long one is encoded whole. Repeated rows and null ids pass as
+    they are, other columns are ignored, and an empty table gives an empty result.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     model = docs.sparkSession.sparkContext.broadcast((definition, _merge_ranks(json.loads(definition))))
@@ -72,12 +76,21 @@ class _WordEncoder:
         self.token_bytes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
         self.token_bytes[list(ranks.values())] = list(map(len, ranks))
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and where each text's ids start, followed by their total."""
-        words, first_words = _split_words(texts)
-        words = words.dictionary_encode()
-        encoded = self._encode_words(words.dictionary).take(words.indices)
-        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[first_words].astype(np.int64)
+    def encode(self, slices: Sequence[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each slice of texts: all their ids in a row, and where each text's ids start, followed by their total.
+
+        The slices share one dictionary of words. Everything bulkier exists for one slice at a time.
+        """
+        words, first_words = zip(*map(_split_words, slices))
+        counts = list(map(len, words))
+        # The empty word keeps the dictionary in being even if no text has a word.
+        words = pa.chunked_array([*words, [""]]).dictionary_encode()
+        distinct, uses = words.chunk(0).dictionary, pa.chunked_array(chunk.indices for chunk in words.chunks)
+        lots = (distinct.slice(start, _WORDS_AT_ONCE) for start in range(0, len(distinct), _WORDS_AT_ONCE))
+        ids_of_word = pa.concat_arrays(map(self._encode_words, lots))
+        for start, count, firsts in zip(accumulate(counts, initial=0), counts, first_words):
+            encoded = ids_of_word.take(uses.slice(start, count).combine_chunks())
+            yield encoded.values.to_numpy(), encoded.offsets.to_numpy()[firsts].astype(np.int64)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
@@ -110,7 +123,7 @@ def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_cut[:-1] &= (data == 0x20) | (data == 0x0A)
     is_cut[starts] = True
     cuts = np.flatnonzero(is_cut)
-    words = pa.LargeStringArray.from_buffers(cuts.size - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    words = pa.StringArray.from_buffers(cuts.size - 1, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data))
     return words, np.searchsorted(cuts, starts)
 
 
@@ -119,20 +132,18 @@ def _cut_batches(
 ) -> Iterator[pa.RecordBatch]:
     encoder = None
     for batch in text_slices(batches, BATCH_BYTES):
-        encoder = encoder or _WordEncoder(*model.value)
-        ids, bounds = encoder.encode(batch["text"])
-        ids, sizes = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False), np.diff(bounds) + 1
-        n_pieces = -(-sizes // max_length)
-        row, piece = np.repeat(np.arange(len(batch)), n_pieces), ramps(n_pieces)
-        end = sizes[row] - (n_pieces[row] - 1 - piece) * max_length
-        length = np.minimum(end, max_length)
-        byte_bounds = pa.array(np.concatenate([[0], np.cumsum(length)]) * ids.itemsize, pa.int32()).buffers()[1]
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"].take(row),
-                "piece": piece.astype(np.int32),
-                "start": end - length,
-                "length": length,
-                "ids": pa.Array.from_buffers(pa.binary(), row.size, [None, byte_bounds, pa.py_buffer(ids)]),
-            }
-        )
+        encoder, slices = encoder or _WordEncoder(*model.value), list(text_slices([batch], SLICE_BYTES))
+        for docs, (ids, bounds) in zip(slices, encoder.encode([docs["text"] for docs in slices]), strict=True):
+            yield _pieces(docs["doc_id"], np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, max_length)
+        pa.default_memory_pool().release_unused()
+
+
+def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, max_length: int) -> pa.RecordBatch:
+    n_pieces = -(-sizes // max_length)
+    row, piece = np.repeat(np.arange(sizes.size), n_pieces), ramps(n_pieces)
+    end = sizes[row] - (n_pieces[row] - 1 - piece) * max_length
+    length = np.minimum(end, max_length)
+    bounds = (np.concatenate([[0], np.cumsum(length)]) * ids.itemsize).astype(np.int32)
+    cells = pa.Array.from_buffers(pa.binary(), row.size, [None, pa.py_buffer(bounds), pa.py_buffer(ids.astype("<u4"))])
+    columns = [doc_ids.take(row), piece.astype(np.int32), end - length, length, cells]
+    return pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids"])

@@ -73,13 +73,14 @@ def fewest_by_search(lengths, capacity, fills=()):
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join), min_size=1, max_size=4))
 def test_encoding_word_by_word_gives_the_tokenizers_ids(encoder, texts):
-    ids, bounds = encoder.encode(pa.array(["left out", *texts])[1:])
+    slices = encoder.encode([pa.array(texts)[start : start + 2] for start in range(0, len(texts), 2)])
     expected = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
+    assert [part.tolist() for ids, bounds in slices for part in np.split(ids, bounds[1:-1])] == expected
 
 
 def test_every_document_can_be_read_back_from_the_sequences(odd_docs, tokenizer_path, monkeypatch):
-    monkeypatch.setattr(tokenizing, "BATCH_BYTES", 5000)
+    monkeypatch.setattr(tokenizing, "BATCH_BYTES", 20_000)
+    monkeypatch.setattr(tokenizing, "SLICE_BYTES", 2000)
     packed = pack_pieces(tokenize_documents(odd_docs, tokenizer_path, 300), 300, Search(pool_pieces=40))
     pieces, sequences = rows_of(packed), {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}
     assert checked_sequence_count(pieces, 300) == len(sequences)
