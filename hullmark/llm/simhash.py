@@ -44,9 +44,9 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     the smallest ``doc_id`` that links lead to, and that row is kept. Equal fingerprints enter the index once, crowded
     shards are split over tasks, and tasks pass on a spanning forest instead of pairs. No link is lost.
 
-    A null or blank text has fingerprint zero and links like any other. A null id loses to any other, and of repeated
-    rows exactly one is kept. Texts of any length are read whole. Other columns are ignored, and an empty table gives
-    an empty result.
+    A null or blank text has fingerprint zero and links like any other. A tied vote gives a zero bit. A null id loses
+    to any other, and of repeated rows exactly one is kept. Texts of any length are read whole. Other columns are
+    ignored, and an empty table gives an empty result.
     """
     decisions = _decide(docs, shingle_words, max_distance)
     return decisions.selectExpr("doc_id", "fingerprint", "keep_id AS component_id", "group_size", "kept")
@@ -95,7 +95,9 @@ def _decide(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame
     schema = texts.selectExpr("row_key", "doc_id", "0L AS fingerprint").schema
     hashed = texts.mapInArrow(partial(_fingerprint_batches, shingle_words=shingle_words), schema)
     rows = materialize(hashed.withColumn("row_id", F.monotonically_increasing_id()), "fingerprints")
-    roots = connected_components(link_fingerprints(rows, max_distance)).withColumnRenamed("node", "fingerprint")
+    # Written out, the links need not share a task, and so a second Python process, with their contraction.
+    links = materialize(link_fingerprints(rows, max_distance), "links")
+    roots = connected_components(links).withColumnRenamed("node", "fingerprint")
     grouped = join_lookup(rows, roots, ["fingerprint"], "left")
     return with_survivors(grouped.withColumn("component", F.coalesce("component", "fingerprint")), "component")
 
