@@ -53,8 +53,8 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     shared among the others by weight. The result depends on the rows and the seed alone.
 
     A document without words, as one with a null text, stays once and takes nothing. Rows without a source form one
-    source. Repeated rows are separate documents, and ids may be null. Other columns are ignored, and an empty table
-    gives an empty result.
+    source. Repeated rows are separate documents, ids may be null, and a hash of id and text decides between equal
+    rates. Texts of any length are counted whole. Other columns are ignored, and an empty table gives an empty result.
     """
     columns = ["doc_id", "size", "source_size", "target", "size * copies AS taken", "key.source", "rate", "copies"]
     return _decide(docs, mix).selectExpr(*columns)

@@ -34,14 +34,19 @@ class Search:
     children: int = 60
     seed: int = 0
 
+    def __post_init__(self):
+        if min(self.pool_pieces, self.islands, self.epochs, self.population) < 1:
+            raise ValueError("a search needs room for one piece, and at least one island, epoch and packing")
+
 
 def pack_pieces(pieces: DataFrame, capacity: int = 2048, search: Search = Search()) -> DataFrame:
     """Every row of ``pieces`` with a ``sequence_id`` and its ``offset`` there, gapless from 0.
 
     No sequence is longer than ``capacity``, and no pool needs more of them than best-fit decreasing does. A row needs
     only a ``length`` from 1 to ``capacity``; any other length is an error. Repeated rows, such as the copies of a
-    mix, each get a place. Other columns pass through, unless they have the name of an added one. An empty table
-    gives an empty result. All chance is seeded, so a retried task repeats its first attempt.
+    mix, each get a place, and pieces of equal length are told apart by the order in which they were read. Other columns
+    pass through, unless they have the name of an added one. An empty table gives an empty result. All chance is seeded,
+    so a retried task repeats its first attempt.
     """
     rows = pieces.drop("sequence_id", "offset").selectExpr("bigint(length) AS length", "struct(*) AS row")
     rows = materialize(rows.withColumn("row_id", F.monotonically_increasing_id()), "pieces")

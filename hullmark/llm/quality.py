@@ -57,8 +57,8 @@ def judge_documents(docs: DataFrame, host: Column | str = "source", rules: Rules
 
     A document is kept if it breaks no rule and its host is not rejected. ``base_failed`` says whether it breaks a
     base rule. A null or empty text has no words and is too short. Rows without a host form one host together.
-    Repeated rows each count, and ids may be null. Texts of any length are measured whole. Other columns are ignored,
-    and an empty table gives an empty result.
+    Repeated rows each count, ids may be null, and a figure exactly at its limit passes. Texts of any length are
+    measured whole. Other columns are ignored, and an empty table gives an empty result.
     """
     return _decide(docs, host, rules).drop("row_key")
 

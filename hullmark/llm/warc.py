@@ -47,8 +47,8 @@ def write_archives(
     alone, so whatever a lost executor left behind is never read.
 
     A null ``html`` is an empty payload and a null ``url`` is ``UNKNOWN_URL``; spaces and line breaks in a URL are
-    percent-encoded. A null id loses to any other. Repeated rows give repeated records of the same type and id. Other
-    columns are ignored, and an empty table gives no archive.
+    percent-encoded. A null id loses to any other. Rows that tie in id and payload give repeated records of the same
+    type. A very long page just has more chunks. Other columns are ignored, and an empty table gives no archive.
     """
     page_id = F.col("page_id").cast("bigint").alias("page_id")
     url = F.coalesce(F.col("url").cast("string"), F.lit(UNKNOWN_URL))
