@@ -44,11 +44,3 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def as_if_huge(monkeypatch):
     lower_size_limits(monkeypatch)
-
-
-@pytest.fixture(params=["sample", "awkward", "empty"])
-def data_dir(request):
-    """Realistic tables, then small hostile ones treated as if they were huge, then tables without rows."""
-    if request.param == "awkward":
-        request.getfixturevalue("as_if_huge")
-    return request.getfixturevalue(f"{request.param}_dir")

@@ -6,6 +6,7 @@ import random
 import statistics
 import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
 
 import numpy as np
@@ -18,9 +19,39 @@ from hullmark.primitives import polyline
 from hullmark.sources.tables import read_table, read_tables
 from tests.brute_force import group, pick
 from tests.handmade import ZONES, fix, frame, report, write_tables
-from tests.helpers import assert_same_rows, raw_rows, rows_of, run_sql, tuples_of
+from tests.helpers import assert_same_rows, lower_size_limits, raw_rows, rows_of, run_sql, tuples_of
 from tests.test_building_blocks import stationary_shares
 
+ESTIMATES = (
+    tracking.zone_rank,
+    tankers.unusual_voyages,
+    fleet.approx_fleet_quartiles,
+    tracking.approx_zone_ships,
+    tracking.simplify_tracks,
+    learning.impute_deadweight,
+    learning.classify_ship_segment,
+    learning.vessel_size_clusters,
+    learning.predict_next_zone,
+    learning.forecast_zone_traffic,
+    learning.resolve_destinations,
+)
+
+
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def data_dir(request):
+    """Realistic tables, then small hostile ones, then tables without rows."""
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(scope="module")
+def rows_from(spark, data_dir, awkward_dir):
+    """The rows of any of the ``ESTIMATES``, which run side by side. Hostile tables are treated as if they were huge."""
+    with pytest.MonkeyPatch.context() as monkeypatch, ThreadPoolExecutor(5) as pool:
+        if data_dir == awkward_dir:
+            lower_size_limits(monkeypatch)
+        runs = {query: pool.submit(lambda run=query: rows_of(run(spark, data_dir))) for query in ESTIMATES}
+    return lambda query: runs[query].result()
+
 
 def sql_rows(sql, data_dir):
     return run_sql(sql, data_dir).to_pylist()
@@ -34,11 +65,11 @@ def split_of(imo):
     return "test" if imo[-1] in "05" else "train"
 
 
-def test_approximate_quartiles_stand_near_their_ranks(spark, data_dir):
+def test_approximate_quartiles_stand_near_their_ranks(data_dir, rows_from):
     ships = sql_rows(fleet_sql.TYPED_REGISTRY, data_dir)
     cells = [((s["ship_type"] or "").strip(), m, s[m]) for s in ships for m in ("gt", "length_m", "width_m")]
     groups = group((cell for cell in cells if cell[2] is not None), lambda cell: cell[:2])
-    for row in rows_of(fleet.approx_fleet_quartiles(spark, data_dir)):
+    for row in rows_from(fleet.approx_fleet_quartiles):
         values = sorted(cell[2] for cell in groups.pop((row["ship_type"], row["metric"])))
         assert (row["n"], row["min"], row["max"]) == (len(values), values[0], values[-1])
         for name, share in (("p25", 0.25), ("p50", 0.5), ("p75", 0.75)):
@@ -47,10 +78,10 @@ def test_approximate_quartiles_stand_near_their_ranks(spark, data_dir):
     assert not groups
 
 
-def test_sketched_ship_counts_are_close(spark, data_dir):
+def test_sketched_ship_counts_are_close(data_dir, rows_from):
     fixes = sql_rows(tracking_sql.POSITIONS_IN_ZONES, data_dir)
     days = dict(group(fixes, lambda fix: (fix["zone_name"], fix["polled_at"].date())))
-    rows = rows_of(tracking.approx_zone_ships(spark, data_dir))
+    rows = rows_from(tracking.approx_zone_ships)
     assert {(row["zone_name"], row["day"]): row["n_fixes"] for row in rows} == {key: len(f) for key, f in days.items()}
     for row in rows:
         for name, n_days in (("ships_day", 1), ("ships_7d", 7)):
@@ -59,7 +90,7 @@ def test_sketched_ship_counts_are_close(spark, data_dir):
             assert abs(row[name] - exact) <= max(2, 0.05 * exact)
 
 
-def test_zone_scores_are_the_walkers_long_run_shares(spark, data_dir):
+def test_zone_scores_are_the_walkers_long_run_shares(data_dir, rows_from):
     legs = Counter((leg["from_zone"], leg["to_zone"]) for leg in sql_rows(tracking_sql.SAILED_LEGS, data_dir))
     zones = [zone["zone_name"] for zone in raw_rows(data_dir, "port_zones")]
     expected = [
@@ -71,7 +102,7 @@ def test_zone_scores_are_the_walkers_long_run_shares(spark, data_dir):
         }
         for zone, score in zip(zones, stationary_shares(zones, legs, 0.85) if zones else [])
     ]
-    assert_same_rows(rows_of(tracking.zone_rank(spark, data_dir)), expected)
+    assert_same_rows(rows_from(tracking.zone_rank), expected)
 
 
 def distance_to_segment(point, start, end):
@@ -105,8 +136,8 @@ def check_thinning(kept_rows, data_dir):
     return sum(map(douglas_peucker_count, daily_tracks))
 
 
-def test_simplified_tracks_keep_their_shape_with_few_fixes(spark, data_dir):
-    kept = rows_of(tracking.simplify_tracks(spark, data_dir))
+def test_simplified_tracks_keep_their_shape_with_few_fixes(data_dir, rows_from):
+    kept = rows_from(tracking.simplify_tracks)
     assert len(kept) <= 1.25 * check_thinning(kept, data_dir)
 
 
@@ -134,8 +165,8 @@ def test_a_long_zigzag_is_not_thinned_one_point_at_a_time():
     assert time.perf_counter() - started < 5
 
 
-def test_deadweight_is_predicted_for_every_ship_with_a_tonnage(spark, data_dir):
-    rows = rows_of(learning.impute_deadweight(spark, data_dir))
+def test_deadweight_is_predicted_for_every_ship_with_a_tonnage(data_dir, rows_from):
+    rows = rows_from(learning.impute_deadweight)
     assert all(0 < row.pop("predicted_dwt") < math.inf for row in rows)
     expected = [
         {"imo": v["imo"], "split": split_of(v["imo"]) if v["dwt"] else "missing", "gt": v["gt"], "dwt": v["dwt"]}
@@ -163,13 +194,13 @@ def test_without_training_ships_models_still_answer(spark):
     assert tuples_of(segments.classify_ship_segment(details).rows) == [("15", "unlabelled", None, "other")]
 
 
-def test_every_ship_gets_a_segment(spark, data_dir):
+def test_every_ship_gets_a_segment(data_dir, rows_from):
     types = {}
     for record in sorted(raw_rows(data_dir, "details_raw"), key=lambda record: record["row_seq"]):
         imo, stated = ((record[col] or "").strip() for col in ("imo", "ship_type"))
         types[imo] = types.get(imo) if stated.lower() in ("", "unknown") else stated.lower()
     labels = {imo: t and ("lng" if "lng" in t else "oil" if "oil" in t else "other") for imo, t in types.items() if imo}
-    rows = rows_of(learning.classify_ship_segment(spark, data_dir))
+    rows = rows_from(learning.classify_ship_segment)
     assert all(row.pop("predicted") in segments.SEGMENTS for row in rows)
     expected = [
         {"imo": imo, "split": split_of(imo) if label else "unlabelled", "label": label} for imo, label in labels.items()
@@ -182,8 +213,8 @@ def test_segments_are_accurate_on_held_out_ships(spark, sample_dir):
     assert sum(n for label, predicted, n in counts if label == predicted) >= 0.88 * sum(n for *_, n in counts) > 100
 
 
-def test_size_classes_are_tight_settled_and_ordered(spark, data_dir):
-    rows = rows_of(learning.vessel_size_clusters(spark, data_dir))
+def test_size_classes_are_tight_settled_and_ordered(data_dir, rows_from):
+    rows = rows_from(learning.vessel_size_clusters)
     measured = [v for v in vessels_of(data_dir) if v["dwt"] and v["gt"] and v["draught_m"]]
     assert sorted(row["imo"] for row in rows) == sorted(v["imo"] for v in measured if "Oil" in (v["ship_type"] or ""))
     if rows:
@@ -204,9 +235,9 @@ def test_few_distinct_ships_get_a_class_each(spark, sizes):
     assert sorted(set(tuples_of(found, "size_class", "dwt"))) == list(enumerate(sizes, 1))
 
 
-def test_next_zone_is_at_least_as_good_as_the_commonest_destination(spark, data_dir):
+def test_next_zone_is_at_least_as_good_as_the_commonest_destination(data_dir, rows_from):
     legs, cutoff = sql_rows(tracking_sql.SAILED_LEGS, data_dir), datetime(2024, 1, 1)
-    rows = rows_of(learning.predict_next_zone(spark, data_dir))
+    rows = rows_from(learning.predict_next_zone)
     later = [tuple(leg.values())[:4] for leg in legs if leg["departed_at"] >= cutoff]
     assert sorted(tuple(row.values())[:4] for row in rows) == sorted(later)
     zones = {zone["zone_name"] for zone in raw_rows(data_dir, "port_zones")}
@@ -218,7 +249,7 @@ def test_next_zone_is_at_least_as_good_as_the_commonest_destination(spark, data_
     assert len(rows) < 200 or hits >= sum(usual.get(row["from_zone"]) == row["actual_zone"] for row in rows)
 
 
-def test_traffic_forecast_holds_up_against_the_mean(spark, data_dir):
+def test_traffic_forecast_holds_up_against_the_mean(data_dir, rows_from):
     traffic = sql_rows(tracking_sql.ZONE_DAILY_TRAFFIC, data_dir)
     counts = Counter({(row["zone_name"], (row["day"] - date(2024, 1, 1)).days): row["n_ships"] for row in traffic})
     expected = [
@@ -231,7 +262,7 @@ def test_traffic_forecast_holds_up_against_the_mean(spark, data_dir):
         for zone in (row["zone_name"] for row in raw_rows(data_dir, "port_zones"))
         for ahead in range(7)
     ]
-    rows = rows_of(learning.forecast_zone_traffic(spark, data_dir))
+    rows = rows_from(learning.forecast_zone_traffic)
     errors = {
         col: sum(abs(row[col] - row["actual_ships"]) for row in rows) for col in ("forecast_ships", "baseline_ships")
     }
@@ -310,14 +341,15 @@ def test_each_planted_oddity_is_ranked_first_for_its_own_reason(spark, tmp_path)
     }
 
 
-def test_all_tracked_tankers_are_ranked_by_score(spark, data_dir):
-    rows = rows_of(tankers.unusual_voyages(spark, data_dir))
+def test_all_tracked_tankers_are_ranked_by_score(data_dir, rows_from):
+    rows = rows_from(tankers.unusual_voyages)
     assert_same_rows([pick(row, "imo", "n_fixes") for row in rows], sql_rows(tankers_sql.TRACKED_TANKERS, data_dir))
     assert all(row["rank"] == 1 + sum(other["score"] > row["score"] for other in rows) for row in rows)
 
 
-def test_every_destination_text_gets_one_row(spark, data_dir):
+def test_every_destination_text_gets_one_row(data_dir, rows_from):
     text = common_sql.tidy_name("dest")
     sql = f"WITH {common_sql.REPORTS} SELECT {text} AS text, count(*) FROM reports WHERE text <> '' GROUP BY 1"
     expected = sorted(tuple(row.values()) for row in sql_rows(sql, data_dir))
-    assert tuples_of(learning.resolve_destinations(spark, data_dir), "destination", "n_reports") == expected
+    rows = rows_from(learning.resolve_destinations)
+    assert sorted((row["destination"], row["n_reports"]) for row in rows) == expected

@@ -1,6 +1,8 @@
 """The streaming jobs under the worst conditions: rows in random order, and a crash at every table update."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
+from itertools import accumulate
 
 import pyarrow.parquet as pq
 import pytest
@@ -27,12 +29,11 @@ class Ordeal:
 
     def __init__(self, spark, data_dir, folder, monkeypatch):
         self.spark, self.data_dir, self.folder = spark, data_dir, folder
-        self.zones = self.raw("port_zones")
         self._is_fragile, self._crashed_at, self._publish = False, set(), files.publish
         monkeypatch.setattr(files, "publish", self._publish_on_second_try)
 
     def _publish_on_second_try(self, spark, draft, path):
-        if self._is_fragile and path not in self._crashed_at:
+        if self._is_fragile and path.startswith(str(self.folder)) and path not in self._crashed_at:
             self._crashed_at.add(path)
             raise OSError("made-up crash")
         self._publish(spark, draft, path)
@@ -40,22 +41,23 @@ class Ordeal:
     def raw(self, name):
         return read_table(self.spark, self.data_dir, name)
 
-    def run(self, job, feeds, *arguments, n_deliveries=3):
+    def run(self, job, n_deliveries=3):
         for delivery in range(n_deliveries):
-            for name in feeds:
+            for name in job.feeds:
                 table = pq.read_table(table_path(self.data_dir, name))
                 order = random.Random(name).sample(range(len(table)), len(table))
                 (self.folder / name).mkdir(exist_ok=True)
                 pq.write_table(table.take(order[delivery::n_deliveries]), self.folder / name / f"{delivery}.parquet")
             self._is_fragile = delivery == 1
-            while not self._drains(job, feeds, arguments):
+            while not self._drains(job):
                 pass
         assert self._crashed_at
+        return self
 
-    def _drains(self, job, feeds, arguments):
-        streams = (read_feed(self.spark, str(self.folder / name), name) for name in feeds)
+    def _drains(self, job):
+        streams = [read_feed(self.spark, str(self.folder / name), name) for name in job.feeds]
         try:
-            job(*streams, *arguments, str(self.folder / "out")).awaitTermination()
+            job.start(streams, self.data_dir, str(self.folder / "out")).awaitTermination()
         except StreamingQueryException as error:
             assert "made-up crash" in str(error)
             return False
@@ -69,57 +71,59 @@ class Ordeal:
         assert_same_rows(rows_of(self.table(layout).select(*rows[0])), rows)
 
 
-@pytest.fixture
-def ordeal(spark, awkward_dir, tmp_path, monkeypatch):
-    """Tables take deltas and compact them often, so that crashes also hit those steps."""
-    monkeypatch.setattr(stored_table, "MAX_REWRITE_BYTES", -1)
-    monkeypatch.setattr(stored_table, "MAX_DELTAS", 1)
-    return Ordeal(spark, awkward_dir, tmp_path, monkeypatch)
+@pytest.fixture(scope="module")
+def ordeals(spark, awkward_dir, tmp_path_factory):
+    """Every job's ordeal, run side by side. Tables take deltas and compact them often, so crashes hit those too."""
+    with pytest.MonkeyPatch.context() as monkeypatch, ThreadPoolExecutor(len(JOBS)) as pool:
+        monkeypatch.setattr(stored_table, "MAX_REWRITE_BYTES", -1)
+        monkeypatch.setattr(stored_table, "MAX_DELTAS", 1)
+        prepared = {name: Ordeal(spark, awkward_dir, tmp_path_factory.mktemp(name), monkeypatch) for name in JOBS}
+        return {name: pool.submit(ordeal.run, JOBS[name]) for name, ordeal in prepared.items()}
 
 
-def test_sightings(ordeal):
-    ordeal.run(zones.record_sightings, ["map_responses"], ordeal.zones)
+def test_sightings(ordeals):
+    ordeal = ordeals["zone-sightings"].result()
     ordeal.assert_holds(zones.SIGHTINGS, live_sql.ZONE_SIGHTINGS)
     ordeal.assert_holds(
         zones.REJECTED_LINES, rows_of(rejected_lines(decode_response_lines(ordeal.raw("map_responses"))))
     )
 
 
-def test_hourly_counts(ordeal):
-    ordeal.run(zones.count_hourly_traffic, ["map_positions"], ordeal.zones)
+def test_hourly_counts(ordeals):
+    ordeal = ordeals["hourly-counts"].result()
     ordeal.assert_holds(zones.HOURLY_COUNTS, live_sql.ZONE_HOURLY_COUNTS)
 
 
-def test_crossings(ordeal):
-    ordeal.run(zones.detect_crossings, ["map_positions"], ordeal.zones)
+def test_crossings(ordeals):
+    ordeal = ordeals["zone-crossings"].result()
     ordeal.assert_holds(zones.CROSSINGS, live_sql.ZONE_CROSSINGS)
 
 
-def test_latest_positions(ordeal):
-    ordeal.run(ships.track_latest_positions, ["map_positions"])
+def test_latest_positions(ordeals):
+    ordeal = ordeals["latest-positions"].result()
     ordeal.assert_holds(ships.LATEST_POSITIONS, live_sql.LATEST_POSITIONS)
     ordeal.assert_holds(ships.REJECTED_POSITIONS, rows_of(rejected_positions(ordeal.raw("map_positions"))))
 
 
-def test_signal_sessions(ordeal):
-    ordeal.run(ships.track_signal_sessions, ["map_positions"])
+def test_signal_sessions(ordeals):
+    ordeal = ordeals["signal-sessions"].result()
     ordeal.assert_holds(ships.SESSIONS, live_sql.SIGNAL_SESSIONS)
 
 
-def test_report_deduplication(ordeal):
-    ordeal.run(reports.deduplicate_reports, ["vessel_reports"])
+def test_report_deduplication(ordeals):
+    ordeal = ordeals["distinct-reports"].result()
     ordeal.assert_holds(reports.REPORTS, live_sql.DEDUPLICATED_REPORTS)
     unusable = check_reports(ordeal.raw("vessel_reports")).where("reason IS NOT NULL").drop("reported_at")
     ordeal.assert_holds(reports.REJECTED_REPORTS, rows_of(unusable))
 
 
-def test_located_reports(ordeal):
-    ordeal.run(reports.locate_reports, ["vessel_reports", "map_positions"])
+def test_located_reports(ordeals):
+    ordeal = ordeals["located-reports"].result()
     ordeal.assert_holds(reports.LOCATED_REPORTS, live_sql.LOCATED_REPORTS)
 
 
-def test_live_registry(ordeal):
-    ordeal.run(registry.maintain_registry, ["listing_pages"])
+def test_live_registry(ordeals):
+    ordeal = ordeals["live-registry"].result()
     ordeal.assert_holds(registry.LIVE_REGISTRY, brute_force.stream_registry_upserts(ordeal.data_dir))
     ordeal.assert_holds(registry.REJECTED_PAGES, rows_of(quarantine_pages(ordeal.raw("listing_pages"), "listing")))
 
@@ -158,6 +162,17 @@ def test_a_late_day_touches_only_its_neighbours_among_sixty(spark, tmp_path, mon
     assert_matches_sql(job.result.open(spark, str(out)).read().drop("revision").toArrow(), sql, data_dir)
 
 
+def test_sessions_that_span_many_days_grow_together_from_scattered_fixes(spark, tmp_path):
+    rng = random.Random(5)
+    steps = [0, 5, 11, 12, 12, 12, 13, 30]
+    heard = [(ship, hours) for ship in range(150) for hours in accumulate(rng.choices(steps, k=12))]
+    fixes = [fix(number, *sent, 0, 0, late_hours=rng.randrange(10**5)) for number, sent in enumerate(heard)]
+    data_dir, out = write_tables(tmp_path, map_positions=fixes), str(tmp_path / "out")
+    ships.track_signal_sessions(replay(spark, data_dir, "map_positions", n_batches=4), out).awaitTermination()
+    sessions = ships.SESSIONS.open(spark, out).read().drop("revision")
+    assert_matches_sql(sessions.toArrow(), live_sql.SIGNAL_SESSIONS, data_dir)
+
+
 def test_decoding_and_zone_matching_work_directly_on_a_stream(spark, awkward_dir):
     responses, port_zones = (read_table(spark, awkward_dir, name) for name in ("map_responses", "port_zones"))
     stream = spark.readStream.schema(responses.schema).parquet(awkward_dir, pathGlobFilter="map_responses*")
