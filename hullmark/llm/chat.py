@@ -159,23 +159,36 @@ def _in_dependency_order(ledger: DataFrame) -> DataFrame:
     """Add ``call_place``, a topological order, with ``is_cyclic`` and ``lacks_dependency``.
 
     A place is a list of steps, at first just the call's own. A call that is not yet behind a dependency takes that
-    one's place plus its own step, until no call moves. So a log in good order needs one pass however deep its
-    dependencies go. A call that is offered a place with its own step in it lies on a cycle.
+    one's place plus its own step, until no call moves. Only calls that move are kept from pass to pass, so a log in
+    good order needs one pass however deep its dependencies go.
     """
     needs = ledger.selectExpr("link AS dependant", "call.step", "explode(call.depends_on) AS id")
     needs = needs.selectExpr("dependant", "step", "struct(dependant.conv_id, id) AS link")
-    closes_cycle = F.expr("rank.is_cyclic OR array_contains(rank.place, step)")
-    further = F.when(~closes_cycle, F.array_append("rank.place", F.col("step")))
-    offer = F.max(F.struct(closes_cycle.alias("is_cyclic"), further.alias("place"))).alias("offer")
-    calls = ledger.where("call IS NOT NULL")
-    ranks = moved = calls.selectExpr("link", "named_struct('is_cyclic', false, 'place', array(call.step)) AS rank")
+    as_logged = ledger.where("call IS NOT NULL").select("link", _rank(F.array("call.step")).alias("rank"))
     with scratch_tables(ledger.sparkSession, "ranks") as save:
+        needs = save(needs.join(as_logged, "link", "left"))
+        ranks = moved = save(_offers(needs).groupBy("link").agg(F.max("rank").alias("rank")))
         while not moved.isEmpty():
-            offers = needs.join(moved, "link").groupBy("dependant").agg(offer).withColumnRenamed("dependant", "link")
-            offered = ranks.join(offers, "link", "left")
-            ranks = save(offered.selectExpr("link", "greatest(rank, offer) AS rank", "offer > rank AS has_moved"))
-            moved = ranks.where("has_moved")
-        lacking = needs.join(calls, "link", "left_anti").selectExpr("dependant AS link", "true AS lacks_dependency")
-        ordered = ledger.join(ranks, "link", "left").join(lacking.distinct(), "link", "left")
+            offers = _offers(needs.drop("rank").join(moved, "link")).withColumn("before", F.lit(None))
+            both = ranks.selectExpr("link", "rank", "rank AS before").union(offers)
+            ranks = save(both.groupBy("link").agg(F.max("rank").alias("rank"), F.max("before").alias("before")))
+            moved = ranks.where("NOT rank <=> before")
+        lacking = needs.where("rank IS NULL").selectExpr("dependant AS link", "true AS lacks_dependency").distinct()
+        ordered = ledger.join(ranks, "link", "left").join(lacking, "link", "left")
         place = "nvl2(call, nvl(rank.place, array(call.step)), NULL) AS call_place"
         return materialize(ordered.selectExpr(*ledger.columns, "lacks_dependency", "rank.is_cyclic", place), "ledger")
+
+
+def _rank(place: Column) -> Column:
+    """A place in the form in which offers are compared. A call on a cycle has none, and that outranks every place."""
+    return F.struct(place.isNull().alias("is_cyclic"), place.alias("place"))
+
+
+def _offers(needs: DataFrame) -> DataFrame:
+    """For each call that was not logged behind a dependency's ``rank``, the rank directly behind that one.
+
+    If the dependency's place already holds the call's own step, the two lie on a cycle.
+    """
+    behind = F.when(~F.array_contains("rank.place", F.col("step")), F.array_append("rank.place", F.col("step")))
+    misplaced = needs.where(F.col("rank") >= _rank(F.array("step")))
+    return misplaced.select(F.col("dependant").alias("link"), _rank(behind).alias("rank"))

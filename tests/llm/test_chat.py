@@ -66,6 +66,7 @@ CONVERSATIONS = {
         *(call("a", "nobody", name="oracle"), result("lost"), ("tool_call", "{not json"), ("tool", None)),
         *(call("r", name="route", arguments={"knots": 0}), call("r", arguments=[]), result("r", 1), result("r", 2)),
     ],
+    3: [call("self", "self"), result("self")],
     **{seed: tangled(seed) for seed in range(10, 30)},
 }
 ODD_TURNS = [(None, None, None, None), (None, -5, "user", "x" * 500_000), *[(None, 2, "user", "again")] * 3]
@@ -101,6 +102,7 @@ def test_flawed_messages_stay_and_say_what_is_wrong(formatted):
         (2, ["repeated_id"]),
         ("r", ["$: type", "repeated_id"]),
     ]
+    assert formatted[3][0]["problems"] == ["cycle"]
 
 
 @pytest.mark.parametrize("seed", range(10, 30))
