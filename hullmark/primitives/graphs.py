@@ -19,6 +19,8 @@ EDGES_PER_TASK = 1_000_000
 RANK_PASSES = 6
 ROUTE_PASSES = 2
 
+_EXTRAPOLATED_WRITES = (3, 5)
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """From edges between the integers ``a`` and ``b``, each ``node`` with the smallest node of its ``component``.
@@ -57,8 +59,8 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
     A walker follows a link, chosen by weight, with probability ``damping``, and otherwise or at a dead end jumps
     anywhere. Each pass is a join and a sum. The share of walkers that jump is held fixed for ``RANK_PASSES`` passes,
     which only scales the solution. One write and one aggregate then renew it, until the scores change by no more than
-    ``tolerance`` in all. The slowest part of the error shrinks by just ``damping`` per pass, and is cancelled after the
-    second write by the power extrapolation of Haveliwala et al. (2003).
+    ``tolerance`` in all. Where a network has nearly closed parts, some of the error shrinks by little more than
+    ``damping`` per pass. Two power extrapolations (Haveliwala et al., 2003) cancel most of that.
     """
     totals = links.groupBy("source").agg(F.sum("weight").alias("total"))
     followed = links.join(totals, "source").select("source", "target", damping * F.col("weight") / F.col("total"))
@@ -77,7 +79,7 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
                 arriving = F.expr("sum(score * share)") + jumping / total / n_nodes
                 scores = shares.join(scores, "node").groupBy(F.col("target").alias("node")).agg(arriving.alias("score"))
             state = save(state.select("node", "jump", (F.col("score") / total).alias("before")).join(scores, "node"))
-            if write_no == 2:
+            if write_no in _EXTRAPOLATED_WRITES:
                 lasting = damping**RANK_PASSES
                 state = state.withColumn("score", (F.col("score") - lasting * F.col("before")) / (1 - lasting))
 
