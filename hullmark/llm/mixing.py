@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hullmark.llm.columns import WORD, text_or_empty
@@ -21,6 +21,7 @@ from hullmark.primitives.skew import join_lookup
 from hullmark.session import materialize, scratch_tables
 
 TOLERANCE = 1e-5
+MARGINAL_DOCS = 64
 
 
 @dataclass(frozen=True)
@@ -49,8 +50,8 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` and how it came about.
 
     Sizes are in words, and ``taken`` is ``size`` times ``copies``, which is the ``rate`` rounded up or down. A source
-    takes its target to within half of its longest document. What a source cannot supply within ``max_copies`` is
-    shared among the others by weight. The result depends on the rows and the seed alone.
+    misses its target by less than a short document as a rule, and by half of its longest at worst. What it cannot
+    supply within ``max_copies`` is shared among the others by weight. The result depends on the rows and seed alone.
 
     A document without words, as one with a null text, stays once and takes nothing. Rows without a source form one
     source. Repeated rows are separate documents, ids may be null, and a hash of id and text decides between equal
@@ -126,7 +127,8 @@ def _solve_dual(histogram: DataFrame, targets: DataFrame, mix: Mix) -> DataFrame
 
     ends = as_if_all("shortest"), as_if_all("longest")
     start = {"multiplier": as_if_all("source_size / n_worded"), "low": F.least(*ends), "high": F.greatest(*ends)}
-    state = targets.withColumns(start).select("key", "source_size", "target", *start)
+    given = ["key", "source_size", "longest", "target"]
+    state = targets.withColumns(start).select(*given, *start)
     words, rate = F.col("size") * F.col("n_docs"), _rate(mix)
     sums = (
         (F.sum(words * rate) - F.col("target")).alias("gradient"),
@@ -141,7 +143,7 @@ def _solve_dual(histogram: DataFrame, targets: DataFrame, mix: Mix) -> DataFrame
         while True:
             scored = save(histogram.join(state, "key").groupBy(*state.columns).agg(*sums))
             if scored.where(~is_met).isEmpty():
-                return materialize(scored.select("key", "source_size", "target", "multiplier", "missing"), "dual")
+                return materialize(scored.select(*given, "multiplier", "missing"), "dual")
             stepped = step.otherwise(F.expr("sign(low) * sqrt(low * high)"))
             state = scored.withColumns(bracket).withColumn("multiplier", stepped).select(*state.columns)
 
@@ -155,4 +157,46 @@ def _with_copies(sized: DataFrame, solved: DataFrame, mix: Mix) -> DataFrame:
     turn = F.expr("try_divide(draw * (1 - rate % 1), (1 - draw) * (rate % 1))")
     ranged = sort_into_ranges(rated, "key.source", turn, "draw")
     summed = with_prefix_sums(ranged, ["key"], words_before=F.expr("if(rate % 1 > 0, size, 0)"))
-    return summed.withColumn("copies", F.expr("int(rate) + int(rate % 1 > 0 AND words_before + size / 2 <= missing)"))
+    cut = summed.withColumn("is_up", F.expr("rate % 1 > 0 AND words_before + size / 2 <= missing"))
+    settled = join_lookup(cut, materialize(_reversals(cut), "reversals"), ["place"], "left")
+    return settled.withColumn("copies", F.expr("int(rate) + int(is_up != (is_reversed IS TRUE))"))
+
+
+def _reversals(cut: DataFrame) -> DataFrame:
+    """The ``place`` of each document that is better rounded the other way, since a long one may straddle the cut.
+
+    A source's ``MARGINAL_DOCS`` nearest to the cut are reconsidered, longest first. One is reversed if that brings
+    the words still wanted further within reach of the shorter ones. Reversals that gain nothing in all are dropped.
+    """
+
+    def reconsider(state: Column, doc: Column) -> Column:
+        def wanted(is_up: Column) -> Column:
+            return state["wanted"] - is_up.cast("int") * doc["size"]
+
+        def out_of_reach(is_up: Column) -> Column:
+            return F.greatest(-wanted(is_up), wanted(is_up) - spare, F.lit(0))
+
+        spare = state["spare"] - doc["size"]
+        reverses = out_of_reach(~doc["is_up"]) < out_of_reach(doc["is_up"])
+        places = F.when(reverses, F.array_append(state["places"], doc["place"])).otherwise(state["places"])
+        return F.struct(wanted(doc["is_up"] != reverses).alias("wanted"), spare.alias("spare"), places.alias("places"))
+
+    distance = F.expr("abs(words_before + size / 2 - missing)")
+    margins = (
+        cut.where((F.col("rate") % 1 > 0) & (distance <= MARGINAL_DOCS * F.col("longest")))
+        .withColumn("nearness", F.row_number().over(Window.partitionBy("key").orderBy(distance, "place")))
+        .where(F.col("nearness") <= MARGINAL_DOCS)
+        .groupBy("key")
+        .agg(
+            F.expr("sort_array(collect_list(struct(size, place, is_up)), false) AS docs"),
+            F.expr("max(missing - words_before) AS wanted"),
+            F.expr("sum(size) AS spare"),
+            F.expr("sum(if(is_up, size, 0)) AS supplied"),
+        )
+    )
+    start = F.struct("wanted", "spare", F.array().cast("array<bigint>").alias("places"))
+    return (
+        margins.withColumn("outcome", F.aggregate("docs", start, reconsider))
+        .where("abs(outcome.wanted) < abs(wanted - supplied)")
+        .selectExpr("explode(outcome.places) AS place", "true AS is_reversed")
+    )

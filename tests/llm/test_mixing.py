@@ -10,7 +10,7 @@ from hullmark.llm import queries
 from hullmark.llm.mixing import Mix, mix_sources, plan_mix
 from tests.brute_force import group
 from tests.helpers import rows_of, settings
-from tests.llm.corpus import ODD_ROWS, kept_rows, words
+from tests.llm.corpus import ODD_ROWS, documents, kept_rows, words
 
 
 def reshared(sizes, weights, total, max_copies):
@@ -40,6 +40,11 @@ def check_plan(plan, mix):
         assert multipliers == pytest.approx(multipliers[:1] * len(free))
 
 
+def misses_and_targets(plan):
+    for rows in group(plan, lambda row: row["source"]).values():
+        yield abs(sum(row["taken"] for row in rows) - rows[0]["target"]), rows[0]["target"]
+
+
 def test_odd_documents_are_mixed_alike_however_they_are_partitioned(spark, odd_docs):
     plan = rows_of(plan_mix(odd_docs, queries.TRAINING_MIX))
     check_plan(plan, queries.TRAINING_MIX)
@@ -60,6 +65,16 @@ def test_other_mixes(odd_docs, mix):
     check_plan(rows_of(plan_mix(odd_docs, mix)), mix)
 
 
+@pytest.mark.parametrize("n_docs", [40, 400])
+def test_short_documents_make_good_what_rounding_long_ones_misses(spark, n_docs):
+    sizes = [1000 + number if number % 8 == 0 else 1 + number * 7 % 90 for number in range(n_docs)]
+    rows = [(number, f"{source} " * size, source) for source in "abcdef" for number, size in enumerate(sizes)]
+    mix = Mix([7, 5, 4], scale=0.5, tilt=0)
+    plan = rows_of(plan_mix(documents(spark, rows), mix))
+    check_plan(plan, mix)
+    assert max(miss for miss, _ in misses_and_targets(plan)) < 10
+
+
 def test_no_documents_no_words_and_no_weights(odd_docs, no_docs):
     assert plan_mix(no_docs, Mix([1])).collect() == []
     wordless = plan_mix(odd_docs.where("text IS NULL"), Mix({"hot": 1}))
@@ -69,4 +84,6 @@ def test_no_documents_no_words_and_no_weights(odd_docs, no_docs):
 
 
 def test_the_query_meets_every_target(spark, sample_dir):
-    check_plan(rows_of(queries.source_mix(spark, sample_dir)), queries.TRAINING_MIX)
+    plan = rows_of(queries.source_mix(spark, sample_dir))
+    check_plan(plan, queries.TRAINING_MIX)
+    assert all(miss <= 0.005 * target for miss, target in misses_and_targets(plan))
