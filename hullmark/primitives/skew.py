@@ -45,12 +45,15 @@ def heavy_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return F.broadcast(sizes.orderBy(F.desc("_group_rows"), *keys).limit(MAX_HEAVY_GROUPS))
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", hashed: bool = False
+) -> DataFrame:
     """Shuffle join that spreads each heavy key of ``facts`` over many tasks.
 
     Only the lookup rows of heavy keys are repeated. The salt is a hash of the fact row and of its partition, which
     spreads even identical rows, and lets a retried task send every row where the first attempt did. Rows with a null
-    key match nothing and go to any task. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    key match nothing and go to any task. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. With
+    ``hashed``, each task holds its share of the lookup in a hash table, and the facts are not sorted.
     """
     heavy = heavy_groups(facts, on)
     n_salts = F.expr(f"int(least(ceil(coalesce(_group_rows, 1) / {HEAVY_GROUP_ROWS}), {MAX_SALTS}))")
@@ -62,6 +65,8 @@ def salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
         return side.join(heavy, list(on), "left").withColumn("_salt", salt).drop("_group_rows")
 
     copies = with_salt(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    if hashed:
+        copies = copies.hint("shuffle_hash")
     return with_salt(facts, fact_salt).join(copies, [*on, "_salt"], how).drop("_salt")
 
 
