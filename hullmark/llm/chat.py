@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from hullmark.functions.columns import evaluated_once
 from hullmark.llm.columns import text_or_empty
 from hullmark.llm.json_schema import Schema, violations
-from hullmark.primitives.skew import join_lookup
+from hullmark.primitives.skew import join_lookup, salted_join
 from hullmark.session import materialize, scratch_tables
 
 CALL, RESULT = "tool_call", "tool"
@@ -83,7 +83,10 @@ def link_messages(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
         F.array().cast("array<string>").alias("problems"),
         _canonical(content=F.col("text"), role=F.col("role")),
     )
-    return plain.unionByName(_linked(materialize(_parsed(log.where(is_traffic), tools), "traffic")))
+    with scratch_tables(turns.sparkSession, "traffic") as save:
+        traffic = save(_parsed(log.where(is_traffic), tools))
+        ledger = _in_dependency_order(save(_ledger(traffic)))
+        return plain.unionByName(materialize(_linked(traffic, ledger), "linked"))
 
 
 def _canonical(**fields: Column) -> Column:
@@ -121,14 +124,19 @@ def _parsed(traffic: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     )
 
 
-def _linked(traffic: DataFrame) -> DataFrame:
-    """Hash-join calls and results to a ledger that has one narrow row per identifier."""
-    is_call, is_sound = F.col("role") == CALL, F.col("link").isNotNull()
+def _ledger(traffic: DataFrame) -> DataFrame:
+    """One narrow row per identifier, with its first ``call`` and the step of its first ``answer``."""
+    is_call = F.col("role") == CALL
     firsts = (
         F.min(F.when(is_call, F.struct("step", "name", "depends_on"))).alias("call"),
         F.min(F.when(~is_call, F.col("step"))).alias("answer"),
     )
-    ledger = _in_dependency_order(materialize(traffic.where(is_sound).groupBy("link").agg(*firsts), "ledger"))
+    return traffic.where("link IS NOT NULL").groupBy("link").agg(*firsts)
+
+
+def _linked(traffic: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Hash-join calls and results to the ledger. Overused identifiers and malformed messages are spread by salt."""
+    is_call, is_sound = F.col("role") == CALL, F.col("link").isNotNull()
     is_first = F.col("step") == F.when(is_call, F.col("call.step")).otherwise(F.col("answer"))
     flags = {
         "repeated_id": ~is_first,
@@ -151,7 +159,7 @@ def _linked(traffic: DataFrame) -> DataFrame:
         role=F.col("role"),
         tool_call_id=F.when(~is_call, F.col("link.id")),
     )
-    joined = traffic.join(ledger.hint("shuffle_hash"), "link", "left").withColumn("problems", problems)
+    joined = salted_join(traffic, ledger, ["link"], "left", hashed=True).withColumn("problems", problems)
     return joined.select("conv_id", place.alias("place"), "role", "problems", json)
 
 
@@ -166,17 +174,18 @@ def _in_dependency_order(ledger: DataFrame) -> DataFrame:
     needs = needs.selectExpr("dependant", "step", "struct(dependant.conv_id, id) AS link")
     as_logged = ledger.where("call IS NOT NULL").select("link", _rank(F.array("call.step")).alias("rank"))
     with scratch_tables(ledger.sparkSession, "ranks") as save:
-        needs = save(needs.join(as_logged, "link", "left"))
+        needs = save(salted_join(needs, as_logged, ["link"], "left"))
         ranks = moved = save(_offers(needs).groupBy("link").agg(F.max("rank").alias("rank")))
         while not moved.isEmpty():
-            offers = _offers(needs.drop("rank").join(moved, "link")).withColumn("before", F.lit(None))
-            both = ranks.selectExpr("link", "rank", "rank AS before").union(offers)
+            offers = _offers(join_lookup(needs.drop("rank"), moved.drop("before"), ["link"]))
+            both = ranks.selectExpr("link", "rank", "rank AS before").unionByName(offers, allowMissingColumns=True)
             ranks = save(both.groupBy("link").agg(F.max("rank").alias("rank"), F.max("before").alias("before")))
             moved = ranks.where("NOT rank <=> before")
         lacking = needs.where("rank IS NULL").selectExpr("dependant AS link", "true AS lacks_dependency").distinct()
-        ordered = ledger.join(ranks, "link", "left").join(lacking, "link", "left")
-        place = "nvl2(call, nvl(rank.place, array(call.step)), NULL) AS call_place"
-        return materialize(ordered.selectExpr(*ledger.columns, "lacks_dependency", "rank.is_cyclic", place), "ledger")
+        irregular = materialize(ranks.drop("before").join(lacking, "link", "full"), "irregular-calls")
+    place = "nvl2(call, nvl(rank.place, array(call.step)), NULL) AS call_place"
+    ordered = join_lookup(ledger, irregular, ["link"], "left")
+    return ordered.selectExpr(*ledger.columns, "lacks_dependency", "rank.is_cyclic", place)
 
 
 def _rank(place: Column) -> Column:

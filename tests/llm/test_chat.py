@@ -6,9 +6,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from hullmark.llm.chat import format_conversations
+from hullmark.llm.chat import format_conversations, link_messages
 from hullmark.llm.json_schema import violations
 from tests.brute_force import group
+from tests.helpers import settings
 
 PORT = {"type": "object", "properties": {"name": {"type": "string", "minLength": 2, "pattern": "^[A-Z]"}}}
 ROUTE = {
@@ -127,6 +128,17 @@ def test_an_endless_conversation_comes_in_bounded_parts(spark):
     assert numbers[:200] + sorted(numbers[200:]) == list(range(600)) and max(part.n_messages for part in parts) < 100
 
 
+def test_an_overused_identifier_and_malformed_messages_are_spread_over_tasks(spark, as_if_huge):
+    said = [each for n in range(600) for each in (result("hot", n), ("tool", f"{{{n}"), call(str(n), "hot"))]
+    rows = [(1, turn, *each) for turn, each in enumerate([*said, call("hot")])]
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        linked = link_messages(log(spark, rows), TOOLS).where("role LIKE 'tool%'")
+        messages = linked.withColumn("task", F.input_file_name()).orderBy("place").collect()
+    assert max(map(len, group(messages, lambda message: message.task).values())) < len(rows) / 4
+    sound = [json.loads(message.json) for message in messages if "malformed" not in message.problems]
+    assert [each.get("id", each.get("content")) for each in sound] == ["hot", *range(600), *map(str, range(600))]
+
+
 def test_no_turns_give_no_conversations(spark):
     assert format_conversations(log(spark, []), TOOLS).collect() == []
 
