@@ -7,6 +7,7 @@ trie whose nodes hold Viterbi's forward score, and each word's count is read fro
 from __future__ import annotations
 
 import math
+from array import array
 from collections.abc import Iterator, Mapping
 from functools import partial
 
@@ -25,6 +26,8 @@ UNKNOWN_PENALTY = 10.0
 BATCH_BYTES = 32 * 1024 * 1024
 TRIE_BYTES = 256 * 1024
 
+_CHAIN_END = -1
+
 
 def read_piece_scores(model_path: str) -> dict[str, float]:
     """The log probability of each piece of a SentencePiece model.
@@ -61,23 +64,40 @@ def count_tokens(docs: DataFrame, piece_scores: Mapping[str, float]) -> DataFram
 class ScoredTrie:
     """A trie whose node ``n`` has the ``scores[n]`` and token ``counts[n]`` of the best segmentation of its prefix.
 
-    ``endings`` holds every piece with its score, and every other ending of a piece with minus infinity.
+    ``endings`` holds every piece with its score, and every other ending of a piece with minus infinity. The nodes
+    that a word adds form a chain with successive numbers, so only the edge into a chain is kept in ``branches``.
+    Within it, the code point ``onward[n]`` leads to node ``n + 1``. A node thus takes 20 bytes of flat arrays.
     """
 
     def __init__(self, endings: Mapping[str, float], unknown_score: float):
         self.endings, self.unknown_score = endings, unknown_score
-        self.children: list[dict[str, int]] = [{}]
-        self.scores, self.counts = [0.0], [0]
+        self.branches: dict[tuple[int, str], int] = {}
+        self.onward, self.scores, self.counts = array("i", [_CHAIN_END]), array("d", [0]), array("q", [0])
 
     def insert(self, word: str) -> int:
         """Add and score the nodes that ``word`` still lacks, and return the one at which it ends."""
-        children, scores, counts, score_of = self.children, self.scores, self.counts, self.endings.get
-        path, node = [], 0
-        for end, character in enumerate(word, 1):
+        path = self._descend(word)
+        if rest := word[len(path) - 1 :]:
+            self.branches[path[-1], rest[0]] = len(self.onward)
+            self.onward.extend(map(ord, rest[1:]))
+            self.onward.append(_CHAIN_END)
+            self._score_chain(word, path)
+        return path[-1]
+
+    def _descend(self, word: str) -> array:
+        """The nodes of all prefixes of ``word`` that the trie has, from the root on."""
+        path, node = array("i", [0]), 0
+        for character in word:
+            node = node + 1 if self.onward[node] == ord(character) else self.branches.get((node, character))
+            if node is None:
+                break
             path.append(node)
-            node = children[node].setdefault(character, len(children))
-            if node < len(children):
-                continue
+        return path
+
+    def _score_chain(self, word: str, path: array) -> None:
+        """Extend ``path`` to the end of ``word``, scoring each new node from the ancestors at which a piece starts."""
+        scores, counts, score_of = self.scores, self.counts, self.endings.get
+        for end in range(len(path), len(word) + 1):
             best, best_start = -math.inf, 0
             for start in range(end - 1, -1, -1):
                 if (score := score_of(word[start:end])) is None:
@@ -86,11 +106,10 @@ class ScoredTrie:
                     best, best_start = score, start
             count = counts[path[best_start]] + 1
             if (spelt := scores[path[-1]] + self.unknown_score) > best:
-                best, count = spelt, counts[path[-1]] + len(character.encode())
-            children.append({})
+                best, count = spelt, counts[path[-1]] + len(word[end - 1].encode())
+            path.append(len(scores))
             scores.append(best)
             counts.append(count)
-        return node
 
 
 def _score_words(words: pa.Array, endings: Mapping[str, float], unknown_score: float) -> tuple[np.ndarray, np.ndarray]:

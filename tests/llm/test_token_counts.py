@@ -1,6 +1,7 @@
 """Unigram token counts against trying every segmentation, and against an independent implementation."""
 
 import math
+import tracemalloc
 
 import pytest
 from hypothesis import given
@@ -46,6 +47,15 @@ def test_the_trie_scores_each_prefix_once_and_finds_the_best_segmentation(some_w
     assert len(trie.scores) - 1 == len({word[:end] for word in some_words for end in range(1, len(word) + 1)})
 
 
+def test_a_very_long_word_takes_few_bytes_a_character():
+    trie, word = ScoredTrie(ENDINGS, unknown_score=-20), "ab" * 20_000
+    tracemalloc.start()
+    node = trie.insert(word)
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert trie.counts[node] == 20_000 and peak_bytes < 40 * len(word)
+
+
 def test_odd_documents_count_as_in_the_tokenizers_library(odd_docs, piece_scores, counted, monkeypatch):
     monkeypatch.setattr(token_counts, "BATCH_BYTES", 5000)
     monkeypatch.setattr(token_counts, "TRIE_BYTES", 500)
