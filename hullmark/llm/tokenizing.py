@@ -21,6 +21,7 @@ from hullmark.llm.columns import ids_and_texts
 
 BATCH_BYTES = 8 * 1024 * 1024
 SLICE_BYTES = 512 * 1024
+WINDOW_CHARS = 16 * 1024
 
 _WORDS_AT_ONCE = 16 * 1024
 
@@ -54,7 +55,8 @@ def _merge_ranks(definition: dict) -> dict[bytes, int]:
     if (
         (model["type"], splitter.get("type"), splitter.get("use_regex", True)) != ("BPE", "ByteLevel", True)
         or any([splitter["add_prefix_space"], *(definition[step] for step in ("normalizer", "truncation", "padding"))])
-        or any(token["lstrip"] or token["rstrip"] or token["content"].split() != [token["content"]] for token in added)
+        or any(token[option] for token in added for option in ("lstrip", "rstrip", "single_word"))
+        or any(token["content"].split() != [token["content"]] for token in added)
         or (merged := [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]) != sorted(merged)
     ):
         raise ValueError("the tokenizer must be a plain byte-level BPE whose ids follow the order of its merges")
@@ -72,6 +74,9 @@ class _WordEncoder:
 
     def __init__(self, definition: str, ranks: dict[bytes, int]):
         self.tokenizer = Tokenizer.from_str(definition)
+        # With no special tokens to add, a post-processor would only trim the offsets at which windows resume.
+        self.tokenizer.post_processor = None
+        self.added_tokens = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.merger = tiktoken.Encoding("words", pat_str=_PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
         self.token_bytes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
         self.token_bytes[list(ranks.values())] = list(map(len, ranks))
@@ -94,15 +99,33 @@ class _WordEncoder:
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
-        for token in self.tokenizer.get_added_tokens_decoder().values():
-            is_plain = pc.and_not(is_plain, pc.match_substring(words, token.content))
+        for token in self.added_tokens:
+            is_plain = pc.and_not(is_plain, pc.match_substring(words, token))
         data, starts = _bytes_and_starts(words.filter(is_plain))
         ids = np.array(self.merger.encode_ordinary(data.tobytes().decode()), np.uint32)
         plain = pa.ListArray.from_arrays(np.searchsorted(np.cumsum(self.token_bytes[ids]), starts, side="right"), ids)
         others = words.filter(pc.invert(is_plain)).to_pylist()
-        other = pa.array((self.tokenizer.encode(word, add_special_tokens=False).ids for word in others), plain.type)
+        other = pa.array((np.concatenate([*self._encode_by_windows(word)]) for word in others), plain.type)
         return pa.concat_arrays([other, plain]).take(pc.rank(is_plain, tiebreaker="first").to_numpy() - 1)
 
+    def _encode_by_windows(self, word: str) -> Iterator[np.ndarray]:
+        """The ids of a word, which may be a whole text without spaces, about ``WINDOW_CHARS`` characters at a time.
+
+        The tokenizer needs hundreds of bytes for each that it is given. Where a pre-token ends depends on no more
+        than the next two characters and an added token that starts at them. So the ids stand up to the pre-token that
+        comes this close to the window's end, and the next window starts with it. One that fills a window widens it.
+        """
+        margin = max(map(len, self.added_tokens), default=0) + 2
+        start, width = 0, WINDOW_CHARS
+        while start + width + margin < len(word):
+            window = self.tokenizer.encode(word[start : start + width + margin], add_special_tokens=False)
+            if unsettled := window.char_to_word(width):
+                yield np.array(window.ids[: window.word_to_tokens(unsettled)[0]], np.uint32)
+                start, width = start + window.word_to_chars(unsettled)[0], WINDOW_CHARS
+            else:
+                width *= 4
+        yield np.array(self.tokenizer.encode(word[start:], add_special_tokens=False).ids, np.uint32)
+
 
 def _bytes_and_starts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     texts = texts.cast(pa.large_string())

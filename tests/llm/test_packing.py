@@ -5,6 +5,7 @@ import math
 import zlib
 from collections import Counter
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -78,6 +79,22 @@ def test_encoding_word_by_word_gives_the_tokenizers_ids(encoder, texts):
     assert [part.tolist() for ids, bounds in slices for part in np.split(ids, bounds[1:-1])] == expected
 
 
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), min_size=20).map("".join), st.integers(1, 12))
+def test_no_window_changes_the_ids(encoder, text, window_chars):
+    with patch.object(tokenizing, "WINDOW_CHARS", window_chars):
+        found = np.concatenate([*encoder._encode_by_windows(text)])
+    assert found.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_a_long_text_without_spaces_never_reaches_the_tokenizer_whole(encoder):
+    text = "漢字の文。\n1.5,x2/" * 10_000
+    with patch.object(encoder, "tokenizer", wraps=encoder.tokenizer) as watched:
+        [(ids, _)] = encoder.encode([pa.array([text])])
+    assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert max(len(call.args[0]) for call in watched.encode.call_args_list) < 2 * tokenizing.WINDOW_CHARS
+
+
 def test_every_document_can_be_read_back_from_the_sequences(odd_docs, tokenizer_path, monkeypatch):
     monkeypatch.setattr(tokenizing, "BATCH_BYTES", 20_000)
     monkeypatch.setattr(tokenizing, "SLICE_BYTES", 2000)
