@@ -27,7 +27,7 @@ from hullmark.operators.fleet import fleet_profile
 from hullmark.operators.zones import us_oil_ports, zone_snapshot
 from hullmark.plans import crawl, fleet, learning, live, tankers, tracking
 from hullmark.plans.settings import SITE_URL
-from hullmark.session import build_session
+from hullmark.session import build_session, scratch_scope
 from hullmark.sources.csv_files import LAYOUTS, read_listing_csv, read_vessels
 from hullmark.sources.exports import read_export_folder
 from hullmark.sources.pages import PAGE_KINDS
@@ -274,8 +274,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("hullmark").setLevel(logging.INFO)
-    result = args.run(SparkSession.getActiveSession() or build_session(), args)
-    if args.save_to:
-        result.write.parquet(args.save_to)
-        result = result.sparkSession.read.parquet(args.save_to)
-    result.show(args.show, truncate=40)
+    spark = SparkSession.getActiveSession() or build_session()
+    with scratch_scope(spark):
+        result = args.run(spark, args)
+        if args.save_to:
+            result.write.parquet(args.save_to)
+            result = spark.read.parquet(args.save_to)
+        result.show(args.show, truncate=40)

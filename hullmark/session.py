@@ -16,6 +16,8 @@ from hullmark.sources.files import temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SCOPE_FOLDER = "hullmark.scope.folder"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The library works in any session; this one merely has sensible defaults."""
@@ -36,8 +38,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a single-machine session may go without the setting; it gets a temporary folder.
+    Only a single-machine session may go without the setting; it gets a temporary folder. Within a
+    ``scratch_scope``, this is the scope's own part of the folder.
     """
+    if scoped := spark.conf.get(_SCOPE_FOLDER, None):
+        return scoped
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
@@ -69,6 +74,22 @@ def scratch_tables(spark: SparkSession, label: str) -> Iterator[Callable[[DataFr
         yield lambda df: _written(df, f"{folder}/{uuid.uuid4().hex}")
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Put all of the session's intermediate tables into a new folder, and remove that folder when the block ends.
+
+    Wrap a whole job in it, and save the results inside the block, as they may read those tables. Scopes may nest. Jobs
+    that run side by side need a ``newSession()`` each.
+    """
+    outer = spark.conf.get(_SCOPE_FOLDER, "")
+    with temporary_folder(spark, shared_folder(spark), "scope") as folder:
+        spark.conf.set(_SCOPE_FOLDER, folder)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SCOPE_FOLDER, outer)
+
+
 def _written(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

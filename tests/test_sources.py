@@ -9,7 +9,7 @@ import pytest
 from hullmark.cli import main
 from hullmark.operators.details import clean_vessel_details
 from hullmark.primitives.merging import latest_row
-from hullmark.session import materialize, scratch_tables, shared_folder
+from hullmark.session import materialize, scratch_scope, scratch_tables, shared_folder
 from hullmark.sources import exports, files, stored_table
 from hullmark.sources.csv_files import read_vessel_csv, read_vessels
 from hullmark.sources.reports import load_vessel_reports
@@ -183,6 +183,21 @@ def test_a_loops_tables_go_when_it_ends_and_no_others(spark):
     assert not any(files.exists(spark, path) for path in step.inputFiles()) and result.count() == 3
 
 
+def test_a_scope_removes_its_own_tables_alone_even_if_its_job_fails(spark):
+    def is_stored(table):
+        return files.exists(spark, table.inputFiles()[0])
+
+    earlier = materialize(spark.range(1))
+    with scratch_scope(spark):
+        outer = materialize(earlier)
+        with pytest.raises(RuntimeError, match="the job fails"), scratch_scope(spark):
+            inner = materialize(outer)
+            raise RuntimeError("the job fails")
+        resumed = materialize(outer)
+        assert [is_stored(table) for table in (outer, inner, resumed)] == [True, False, True]
+    assert [is_stored(table) for table in (earlier, outer, resumed, materialize(earlier))] == [True, False, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
