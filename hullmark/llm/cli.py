@@ -20,7 +20,7 @@ from hullmark.llm.sharding import assign_shards, write_shards
 from hullmark.llm.simhash import drop_near_duplicates
 from hullmark.llm.token_counts import count_tokens, read_piece_scores
 from hullmark.llm.tokenizing import tokenize_documents
-from hullmark.session import build_session
+from hullmark.session import build_session, scratch_scope
 
 
 def _json_file(path: str) -> dict | list:
@@ -80,9 +80,7 @@ def _transformed(table: DataFrame, args: Namespace) -> DataFrame:
     return format_conversations(table, args.tools)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    args = _parser().parse_args(argv)
-    spark = SparkSession.getActiveSession() or build_session()
+def _run(spark: SparkSession, args: Namespace) -> None:
     match args.step:
         case "read-warc":
             warc.read_chunks(spark, args.input).write.parquet(args.output)
@@ -92,3 +90,10 @@ def main(argv: Sequence[str] | None = None) -> None:
             write_shards(assign_shards(spark.read.parquet(args.input), args.shards), args.output)
         case _:
             _transformed(spark.read.parquet(args.input), args).write.parquet(args.output)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    args = _parser().parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session()
+    with scratch_scope(spark):
+        _run(spark, args)

@@ -5,6 +5,8 @@ from tokenizers import Tokenizer
 
 from hullmark.llm import queries
 from hullmark.llm.cli import main
+from hullmark.session import shared_folder
+from hullmark.sources.files import list_names
 from tests.llm.corpus import documents
 
 
@@ -23,3 +25,10 @@ def test_pages_go_into_archives_and_come_out_as_chunks(spark, tmp_path):
     main(["write-warc", f"{tmp_path}/pages", f"{tmp_path}/archives"])
     main(["read-warc", f"{tmp_path}/archives", f"{tmp_path}/chunks"])
     assert [chunk.data for chunk in spark.read.parquet(f"{tmp_path}/chunks").collect()] == [b"<p>Ahoy"]
+
+
+def test_a_step_leaves_no_copy_of_the_corpus_in_the_shared_folder(spark, tmp_path):
+    documents(spark, [(1, "Fair winds", "a"), (2, "Foul weather", "a")]).write.parquet(f"{tmp_path}/raw")
+    before = list_names(spark, shared_folder(spark))
+    main(["shard", f"{tmp_path}/raw", f"{tmp_path}/shards"])
+    assert list_names(spark, shared_folder(spark)) == before and spark.read.parquet(f"{tmp_path}/shards").count() == 2
