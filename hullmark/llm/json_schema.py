@@ -3,43 +3,99 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Mapping
+import operator
+from collections.abc import Callable, Iterator, Mapping
+from functools import partial
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-Schema = Mapping[str, Any]
+Schema = Mapping[str, Any] | bool
 
 KEYWORDS = {
-    *("type", "enum", "minimum", "maximum", "minLength", "maxLength", "pattern"),
-    *("properties", "required", "additionalProperties", "items", "minItems", "maxItems"),
-    *("$schema", "title", "description", "default", "examples", "format"),
+    *("type", "enum", "const", "minLength", "maxLength", "pattern"),
+    *("minimum", "maximum", "exclusiveMinimum", "exclusiveMaximum", "multipleOf"),
+    *("properties", "required", "additionalProperties", "minProperties", "maxProperties"),
+    *("prefixItems", "items", "minItems", "maxItems", "uniqueItems"),
+    *("allOf", "anyOf", "oneOf", "not", "$ref", "$defs", "definitions"),
+    *("$schema", "$comment", "title", "description", "default", "examples", "format", "deprecated", "discriminator"),
 }
 
 # What the first character of a JSON text says about its type. Anything else is a number.
 _TYPES = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 
+# The relative error that a quotient of two decimal fractions may have in binary, as 0.3 / 0.1 does.
+_ROUNDING = 2.0**-51
 
-def violations(value: Column, schema: Schema, path: str = "$") -> Column:
+
+def violations(value: Column, schema: Schema) -> Column:
     """An array with a text such as ``$.ports[].name: type`` for each keyword that ``value`` breaks.
 
-    An absent value, a SQL null, breaks none. A schema that needs more than ``KEYWORDS`` is refused, not half checked.
+    An absent value, a SQL null, breaks none. A schema is refused, not half checked, if it needs more than ``KEYWORDS``
+    or has a ``$ref`` that leaves it or is recursive.
     """
-    if set(schema) - KEYWORDS or not isinstance(schema.get("additionalProperties", True), bool):
-        raise ValueError(f"the schema of {path} uses unsupported keywords among {', '.join(schema)}")
+    return _violations(value, schema, "$", root=schema, followed=())
+
+
+def _violations(value: Column, schema: Schema, path: str, root: Schema, followed: tuple[str, ...]) -> Column:
+    if isinstance(schema, bool):
+        schema = {} if schema else {"not": {}}
+    if refused := [key for key, setting in schema.items() if key not in KEYWORDS or key.endswith("Of") and not setting]:
+        raise ValueError(f"the schema of {path} has empty or unsupported keywords: {', '.join(refused)}")
+    check = partial(_violations, root=root, followed=followed)
+
+    def check_each(values: Column, part: Schema, suffix: str) -> Column:
+        of_values = F.flatten(F.transform(values, lambda each: check(each, part, path + suffix)))
+        return F.coalesce(F.array_distinct(of_values), F.array())
+
+    def meets(part: Schema) -> Column:
+        return F.when(value.isNotNull(), F.size(check(value, part, path)) == 0)
+
     fields, items = value.try_cast("map<string, variant>"), value.try_cast("array<variant>")
-    own = [F.when(~holds, f"{path}: {keyword}") for keyword, holds in _conditions(value, fields, items, schema)]
+    properties, leading = schema.get("properties", {}), schema.get("prefixItems", ())
+    conditions = (*_conditions(value, fields, items, schema), *_choices(schema, meets))
+    own = [F.when(~holds, f"{path}: {keyword}") for keyword, holds in conditions]
     own += [F.when(~F.map_contains_key(fields, key), f"{path}.{key}: required") for key in schema.get("required", ())]
     found = [F.array(*own).cast("array<string>")]
-    for key, part in schema.get("properties", {}).items():
-        found.append(violations(F.try_element_at(fields, F.lit(key)), part, f"{path}.{key}"))
+    found += [check(F.try_element_at(fields, F.lit(key)), part, f"{path}.{key}") for key, part in properties.items()]
+    found += [check(F.get(items, at), part, f"{path}[{at}]") for at, part in enumerate(leading)]
+    found += [check(value, part, path) for part in schema.get("allOf", ())]
     if "items" in schema:
-        of_items = F.flatten(F.transform(items, lambda item: violations(item, schema["items"], f"{path}[]")))
-        found.append(F.coalesce(F.array_distinct(of_items), F.array()))
+        later = F.filter(items, lambda _, at: at >= len(leading)) if leading else items
+        found.append(check_each(later, schema["items"], "[]"))
+    if isinstance(schema.get("additionalProperties"), Mapping):
+        others = F.map_values(F.map_filter(fields, lambda key, _: ~key.isin(list(properties))))
+        found.append(check_each(others, schema["additionalProperties"], ".*"))
+    if (pointer := schema.get("$ref")) is not None:
+        if pointer in followed:
+            raise ValueError(f"the schema of {path} is recursive through {pointer}")
+        found.append(_violations(value, _pointed_to(root, pointer), path, root, (*followed, pointer)))
     return F.array_compact(F.concat(*found))
 
 
+def _pointed_to(root: Schema, pointer: str) -> Schema:
+    """The part of ``root`` that a JSON pointer such as ``#/$defs/Port`` names."""
+    part: Any = {"#": root}
+    try:
+        for step in unquote(pointer).split("/"):
+            part = part[int(step) if isinstance(part, list) else step.replace("~1", "/").replace("~0", "~")]
+    except (LookupError, TypeError, ValueError):
+        raise ValueError(f"{pointer} names no part of its own schema") from None
+    return part
+
+
+def _choices(schema: Schema, meets: Callable[[Schema], Column]) -> Iterator[tuple[str, Column]]:
+    """The keywords that count how many of their schemas the value ``meets``, with whether each holds."""
+    if "anyOf" in schema:
+        yield "anyOf", sum(meets(part).cast("int") for part in schema["anyOf"]) >= 1
+    if "oneOf" in schema:
+        yield "oneOf", sum(meets(part).cast("int") for part in schema["oneOf"]) == 1
+    if "not" in schema:
+        yield "not", ~meets(schema["not"])
+
+
 def _conditions(value: Column, fields: Column, items: Column, schema: Schema) -> Iterator[tuple[str, Column]]:
     """Each keyword with whether it holds, which is null where it does not apply to the value's type."""
     text = F.to_json(value)
@@ -49,21 +105,39 @@ def _conditions(value: Column, fields: Column, items: Column, schema: Schema) ->
     number, string = text.try_cast("double"), F.when(initial == '"', value.try_cast("string"))
     if "type" in schema:
         allowed = [schema["type"]] if isinstance(schema["type"], str) else list(schema["type"])
-        yield "type", kind.isin(allowed) | (number % 1).eqNullSafe(0) if "integer" in allowed else kind.isin(allowed)
+        is_allowed = kind.isin(allowed)
+        yield "type", is_allowed | (number % 1).eqNullSafe(0) if "integer" in allowed else is_allowed
     if "enum" in schema:
-        yield "enum", text.isin([F.to_json(F.parse_json(F.lit(json.dumps(each)))) for each in schema["enum"]])
+        yield "enum", text.isin([_canonical(each) for each in schema["enum"]])
+    if "const" in schema:
+        yield "const", text == _canonical(schema["const"])
     if "pattern" in schema:
         yield "pattern", string.rlike(schema["pattern"])
+    if "multipleOf" in schema:
+        quotient = F.abs(number / schema["multipleOf"])
+        yield "multipleOf", F.abs(quotient - F.rint(quotient)) <= _ROUNDING * quotient
+    if schema.get("uniqueItems"):
+        distinct = F.array_distinct(F.transform(items, lambda item: F.to_json(item)))
+        yield "uniqueItems", F.array_size(distinct) == F.array_size(items)
     if schema.get("additionalProperties") is False:
         known = list(schema.get("properties", ()))
         yield "additionalProperties", F.forall(F.map_keys(fields), lambda key: key.isin(known))
-    measures = {
-        ("minimum", "maximum"): number,
-        ("minLength", "maxLength"): F.length(string),
-        ("minItems", "maxItems"): F.array_size(items),
+    limits = {
+        "minimum": (number, operator.ge),
+        "maximum": (number, operator.le),
+        "exclusiveMinimum": (number, operator.gt),
+        "exclusiveMaximum": (number, operator.lt),
+        "minLength": (F.length(string), operator.ge),
+        "maxLength": (F.length(string), operator.le),
+        "minItems": (F.array_size(items), operator.ge),
+        "maxItems": (F.array_size(items), operator.le),
+        "minProperties": (F.array_size(F.map_keys(fields)), operator.ge),
+        "maxProperties": (F.array_size(F.map_keys(fields)), operator.le),
     }
-    for (least, most), measure in measures.items():
-        if least in schema:
-            yield least, measure >= schema[least]
-        if most in schema:
-            yield most, measure <= schema[most]
+    for keyword, (measure, compare) in limits.items():
+        if keyword in schema:
+            yield keyword, compare(measure, schema[keyword])
+
+
+def _canonical(constant: Any) -> Column:
+    return F.to_json(F.parse_json(F.lit(json.dumps(constant))))

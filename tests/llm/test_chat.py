@@ -158,3 +158,51 @@ def test_arguments_are_checked_at_every_depth(spark):
     assert dict(texts.select("text", violations(F.parse_json("text"), ROUTE)).collect()) == cases
     with pytest.raises(ValueError, match="unsupported keywords"):
         violations(F.parse_json("text"), {"items": {"oneOf": []}})
+
+
+# Shaped like the schemas that are generated from typed function signatures.
+CARGO = {
+    "$defs": {"Port": PORT, "a/b": {"const": {"unit": "t", "net": True}}},
+    "properties": {
+        "port": {"anyOf": [{"$ref": "#/$defs/Port"}, {"type": "null"}], "default": None},
+        "via": {"allOf": [{"$ref": "#/properties/port/anyOf/0"}, {"minProperties": 1, "maxProperties": 1}]},
+        "basis": {"$ref": "#/$defs/a~1b"},
+        "share": {"exclusiveMinimum": 0, "exclusiveMaximum": 1, "multipleOf": 0.1},
+        "lots": {"oneOf": [{"multipleOf": 2}, {"multipleOf": 3}], "not": {"const": 9}},
+        "spot": {"prefixItems": [{"type": "string"}, True], "items": {"type": "number"}, "uniqueItems": True},
+        "legacy": False,
+    },
+    "additionalProperties": {"type": "boolean"},
+}
+
+
+def test_references_alternatives_and_open_ranges_are_checked(spark):
+    cases = {
+        "{}": [],
+        '{"port": null, "via": {"name": "Ash"}, "basis": {"net": true, "unit": "t"}, "wet": false}': [],
+        '{"port": {"name": "Ash"}, "share": 0.3, "lots": 4, "spot": ["a", null, 1, 2]}': [],
+        '{"port": {"name": "a"}, "via": {}}': ["$.port: anyOf", "$.via: minProperties"],
+        '{"via": {"name": "ash", "z": 1}}': ["$.via.name: pattern", "$.via: maxProperties"],
+        '{"basis": null, "share": 0, "lots": 6}': ["$.basis: const", "$.share: exclusiveMinimum", "$.lots: oneOf"],
+        '{"share": 1.05, "lots": 9}': ["$.share: multipleOf", "$.share: exclusiveMaximum", "$.lots: not"],
+        '{"lots": 10000000001}': ["$.lots: oneOf"],
+        '{"spot": [{"a": 1, "b": 2}, {"b": 2, "a": 1}]}': ["$.spot: uniqueItems", "$.spot[0]: type"],
+        '{"spot": ["a", "b", "c"], "legacy": null, "wet": 1}': ["$.spot[]: type", "$.legacy: not", "$.*: type"],
+        None: [],
+    }
+    texts = spark.createDataFrame([(text,) for text in cases], "text string")
+    assert dict(texts.select("text", violations(F.parse_json("text"), CARGO)).collect()) == cases
+
+
+@pytest.mark.parametrize(
+    "schema, reason",
+    [
+        ({"items": {"$ref": "#"}}, "is recursive"),
+        ({"$ref": "#/$defs/Missing"}, "names no part"),
+        ({"$ref": "https://tools.example/port.json"}, "names no part"),
+        ({"anyOf": [{"patternProperties": {}}]}, "unsupported keywords: patternProperties"),
+    ],
+)
+def test_a_schema_that_cannot_be_checked_whole_is_refused(spark, schema, reason):
+    with pytest.raises(ValueError, match=reason):
+        violations(F.parse_json(F.lit("{}")), schema)
