@@ -8,6 +8,21 @@ SELECT doc_id, min(doc_id) OVER same AS keep_id, count(*) OVER same AS group_siz
 FROM (SELECT doc_id, regexp_replace(coalesce(text, ''), '[{_SPACE}]+', ' ', 'g') AS normal FROM documents)
 WINDOW same AS (PARTITION BY normal)"""
 
+ARCHIVED_PAGES = r"""WITH
+payloads AS (
+    SELECT page_id, coalesce(nullif(url, ''), 'about:blank') AS target, strlen(coalesce(html, '')) AS payload_bytes,
+           sha256(coalesce(html, '')) AS payload_digest
+    FROM pages),
+linked AS (
+    SELECT *, CASE WHEN payload_bytes >= 100 THEN nullif(min(page_id) OVER same, page_id) END AS refers_to
+    FROM payloads WINDOW same AS (PARTITION BY payload_digest))
+SELECT page_id, payload_bytes, payload_digest, if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to,
+       replace(replace(replace(replace(target, ' ', '%20'), chr(9), '%09'), chr(13), '%0D'), chr(10), '%0A') AS url,
+       regexp_replace(sha256(payload_digest || ':' || page_id), '^(.{8})(.{4}).(.{3}).(.{3})(.{12}).*',
+                      '<urn:uuid:\1-\2-8\3-8\4-\5>') AS record_id,
+       true AS is_intact
+FROM linked"""
+
 QUALITY_VERDICTS = f"""WITH
 texts AS (
     SELECT doc_id, source AS host, coalesce(text, '') AS body, regexp_extract_all(body, '[^{_SPACE}]+') AS words,

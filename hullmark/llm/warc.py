@@ -46,12 +46,13 @@ def write_archives(
     others are revisits that refer to it. The ``MANIFEST`` is committed last and lists the files of successful tasks
     alone, so whatever a lost executor left behind is never read.
 
-    A null ``html`` is an empty payload and a null ``url`` is ``UNKNOWN_URL``; spaces and line breaks in a URL are
-    percent-encoded. A null id loses to any other. Rows that tie in id and payload give repeated records of the same
-    type. A very long page just has more chunks. Other columns are ignored, and an empty table gives no archive.
+    A null ``html`` is an empty payload and a null or empty ``url`` is ``UNKNOWN_URL``; spaces and line breaks in a URL
+    are percent-encoded, and its bytes that are no UTF-8 become U+FFFD, while a payload's stay. A null id loses to any
+    other. Rows that tie in id and payload give repeated records of the same type. A very long page just has more
+    chunks. Other columns are ignored, and an empty table gives no archive.
     """
     page_id = F.col("page_id").cast("bigint").alias("page_id")
-    url = F.coalesce(F.col("url").cast("string"), F.lit(UNKNOWN_URL))
+    url = F.make_valid_utf8(F.when(text_or_empty("url") == "", UNKNOWN_URL).otherwise(text_or_empty("url")))
     for character in " \t\r\n":
         url = F.replace(url, F.lit(character), F.lit(f"%{ord(character):02X}"))
     payloads = pages.select(page_id, url.alias("url"), text_or_empty("html").cast("binary").alias("payload"))
@@ -71,8 +72,9 @@ def read_chunks(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES
     """The chunk table of the archives in a folder's manifest or, without one, of all its WARC files.
 
     ``bytes_so_far`` and ``digest_so_far``, a SHA-256, cover the payload up to the end of each chunk, so the last
-    chunk describes all of it. The first and last chunk carry the WARC and HTTP ``header``. A record without payload
-    has one empty chunk. A damaged file fails the job with its name.
+    chunk describes all of it. That chunk also has a ``labelled_digest``, measured by the algorithm that the record
+    states, such as the SHA-1 in base 32 of most crawlers. The first and last chunk carry the WARC and HTTP ``header``.
+    A record without payload has one empty chunk. A damaged file fails the job with its name.
     """
     if exists(spark, f"{folder}/{MANIFEST}"):
         names = spark.read.schema("name string").parquet(f"{folder}/{MANIFEST}")
@@ -90,17 +92,17 @@ def list_records(chunks: DataFrame) -> DataFrame:
 
     ``payload_bytes`` and ``payload_digest`` are measured on the stored payload, and are null for a revisit whose
     original is absent. ``refers_to`` is the original's ``page_id``. ``is_intact`` compares the measured digest with
-    the stated one, if that is a hexadecimal SHA-256.
+    the stated one. It is null without one, for an unknown algorithm, or if a revisit's differs from its original's.
     """
-    stated = F.regexp_extract(_header_field("WARC-Payload-Digest"), "^sha256:([0-9a-f]{64})$", 1)
+    stated = F.lower(F.regexp_replace(_header_field("WARC-Payload-Digest"), r"[=\s]+$", ""))
     summaries = chunks.where("is_last").select(
         "record_id",
-        F.struct(F.col("bytes_so_far").alias("bytes"), F.col("digest_so_far").alias("digest")).alias("payload"),
+        F.expr("struct(bytes_so_far AS bytes, digest_so_far AS digest, labelled_digest AS labelled) AS payload"),
         _header_field("Page-ID").try_cast("bigint").alias("page_id"),
         _header_field("WARC-Type").alias("record_type"),
         _header_field("WARC-Target-URI").alias("url"),
         _header_field("WARC-Refers-To").alias("original_id"),
-        F.nullif(stated, F.lit("")).alias("stated_digest"),
+        stated.alias("stated_digest"),
     )
     records = materialize(summaries, "records")
     is_revisit = F.col("record_type").eqNullSafe("revisit")
@@ -111,6 +113,7 @@ def list_records(chunks: DataFrame) -> DataFrame:
         .dropDuplicates(["original_id"])
     )
     resolved = join_lookup(revisits, materialize(originals, "originals"), ["original_id"], "left")
+    is_comparable = f"{_form('payload.labelled')} = {_form('stated_digest')}"
     return stored.unionByName(resolved, allowMissingColumns=True).selectExpr(
         "page_id",
         "payload.bytes AS payload_bytes",
@@ -119,10 +122,15 @@ def list_records(chunks: DataFrame) -> DataFrame:
         "refers_to",
         "url",
         "record_id",
-        "payload.digest = stated_digest AS is_intact",
+        f"if({is_comparable}, payload.labelled = stated_digest, NULL) AS is_intact",
     )
 
 
+def _form(digest: str) -> str:
+    """SQL for a labelled digest's algorithm and length, which tells its encoding."""
+    return f"concat_ws(':', substring_index({digest}, ':', 1), length({digest}))"
+
+
 def _header_field(name: str) -> Column:
     warc_header = F.substring_index("header", "\r\n\r\n", 1)
     return F.nullif(F.regexp_extract(warc_header, rf"\n(?i){name}:[ \t]*([^\r\n]*)", 1), F.lit(""))

@@ -8,6 +8,7 @@ import io
 import re
 import uuid
 import zlib
+from base64 import b32encode
 from collections.abc import Iterator
 from itertools import chain, count
 
@@ -23,9 +24,11 @@ CHUNKS = pa.schema(
         "bytes_so_far": pa.int64(),
         "digest_so_far": pa.string(),
         "header": pa.string(),
+        "labelled_digest": pa.string(),
     }
 )
 MAX_HEADER_BYTES = 16 * 1024 * 1024
+OTHER_ALGORITHMS = ("md5", "sha1", "sha512")
 
 _BATCH_BYTES = 4 * 1024 * 1024
 _BUFFER_BYTES = 1024 * 1024
@@ -99,23 +102,33 @@ def _field(header: str, name: str) -> str:
     return found[1].strip() if found else ""
 
 
+def _labelled(algorithm: str, digest: bytes, stated: str) -> str:
+    """A digest in lower case behind its algorithm: in base 32 if the ``stated`` one is as long, else hexadecimal."""
+    is_base32 = len(stated.rstrip("=")) == -(-8 * len(digest) // 5)
+    return f"{algorithm}:{b32encode(digest).decode().rstrip('=').lower() if is_base32 else digest.hex()}"
+
+
 def _chunk_rows(stream: io.BufferedIOBase, chunk_bytes: int) -> Iterator[dict]:
     while header := _read_header(stream, MAX_HEADER_BYTES).decode(errors="replace"):
         record_id, left = _field(header, "WARC-Record-ID"), int(_field(header, "Content-Length") or -1)
         if not header.startswith("WARC/") or left < 0:
             raise ValueError("a record lacks its version or length")
+        algorithm, _, stated = _field(header, "WARC-Payload-Digest").lower().partition(":")
         if _field(header, "Content-Type").startswith("application/http"):
             http_header = _read_header(stream, min(left, MAX_HEADER_BYTES))
             header, left = header + http_header.decode(errors="replace"), left - len(http_header)
         digest, done = hashlib.sha256(), 0
+        as_stated = hashlib.new(algorithm, usedforsecurity=False) if algorithm in OTHER_ALGORITHMS else digest
         for chunk_no in count():
             data = stream.read(wanted := min(chunk_bytes, left - done))
-            digest.update(data)
+            for each in {digest, as_stated}:
+                each.update(data)
             done += wanted
             is_last = done == left
             if len(data) < wanted or is_last and stream.read(len(_RECORD_END)) != _RECORD_END:
                 raise ValueError(f"record {record_id} does not have its stated length")
             cells = record_id, chunk_no, is_last, data, done, digest.hexdigest()
-            yield dict(zip(CHUNKS.names, (*cells, header if chunk_no == 0 or is_last else None)))
+            labelled = _labelled(as_stated.name, as_stated.digest(), stated) if is_last else None
+            yield dict(zip(CHUNKS.names, (*cells, header if chunk_no == 0 or is_last else None, labelled)))
             if is_last:
                 break

@@ -62,7 +62,7 @@ def smallest_id(ids):
     return min((doc_id for doc_id in ids if doc_id is not None), default=None)
 
 
-def assert_equals_sql(result, sql, data_dir):
+def assert_equals_sql(result, sql, data_dir, table="documents"):
     with duckdb.connect() as connection:
-        connection.read_parquet(table_path(data_dir, "documents")).create_view("documents")
+        connection.read_parquet(table_path(data_dir, table)).create_view(table)
         assert_same_rows(rows_of(result), connection.sql(sql).to_arrow_table().to_pylist())

@@ -2,17 +2,19 @@
 
 import gzip
 import tracemalloc
+from base64 import b32encode
 from collections import Counter
-from hashlib import sha256
+from hashlib import md5, sha1, sha256
 from itertools import accumulate
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from hullmark.llm import queries, warc, warc_streams
+from hullmark.llm import queries, queries_sql, warc, warc_streams
 from tests.brute_force import group
 from tests.helpers import raw_rows, rows_of, tuples_of
-from tests.llm.corpus import ODD_ROWS, documents, smallest_id
+from tests.llm.corpus import ODD_ROWS, assert_equals_sql, documents, smallest_id
 
 PAGES = [
     *ODD_ROWS,
@@ -93,6 +95,33 @@ def test_archives_of_other_programs_need_no_manifest(spark, tmp_path):
     assert tuples_of(records, "record_type", "payload_bytes") == [("resource", 2), ("revisit", None), ("warcinfo", 7)]
 
 
+def test_the_digests_of_other_programs_are_verified(spark, tmp_path):
+    payload = b"made up " * 100
+    verdicts = {
+        f"sha1:{b32encode(sha1(payload).digest()).decode()}": True,
+        f"sha1:{b32encode(sha1(b'other').digest()).decode()}": False,
+        f"SHA1:{sha1(payload).hexdigest().upper()}": True,
+        f"md5:{b32encode(md5(payload).digest()).decode()}": True,
+        f"sha256:{b32encode(sha256(payload).digest()).decode()}": True,
+        f"sha256:{sha256(b'other').hexdigest()}": False,
+        f"blake3:{sha256(payload).hexdigest()}": None,
+        "": None,
+    }
+    labelled = (
+        record(payload, str(number)).replace(b"\r\n", f"\r\nWARC-Payload-Digest: {digest}\r\n".encode(), 1)
+        for number, digest in enumerate(verdicts)
+    )
+    (tmp_path / "foreign.warc").write_bytes(b"".join(labelled))
+    records = warc.list_records(warc.read_chunks(spark, str(tmp_path), chunk_bytes=64))
+    assert [row.is_intact for row in records.orderBy("record_type").collect()] == list(verdicts.values())
+
+
+def test_bytes_that_are_no_utf8_stay_in_a_payload_and_are_replaced_in_a_url(spark, tmp_path):
+    warc.write_archives(spark.sql("SELECT 1 page_id, string(X'61FF') url, string(X'FFFE') html"), str(tmp_path))
+    (found,) = warc.list_records(warc.read_chunks(spark, str(tmp_path))).collect()
+    assert (found.url, found.payload_digest) == ("a\N{REPLACEMENT CHARACTER}", sha256(b"\xff\xfe").hexdigest())
+
+
 def test_a_huge_record_is_never_in_memory_whole(tmp_path):
     (tmp_path / "huge.warc.gz").write_bytes(gzip.compress(record(bytes(100_000_000)), 1))
     tracemalloc.start()
@@ -117,3 +146,9 @@ def test_no_pages_give_no_records(spark, no_docs, tmp_path):
 def test_the_query_archives_every_page(spark, sample_dir):
     pages = [(row["page_id"], row["html"]) for row in raw_rows(sample_dir, "pages")]
     assert tuples_of(queries.archived_pages(spark, sample_dir), *RECORD_COLUMNS) == sorted(expected_records(pages))
+
+
+def test_the_query_finds_the_revisits_that_its_sql_does(spark, tmp_path):
+    numbered = [{"page_id": number, "html": html, "url": url} for number, (_, html, url) in enumerate(PAGES)]
+    pq.write_table(pa.Table.from_pylist(numbered), tmp_path / "pages.parquet")
+    assert_equals_sql(queries.archived_pages(spark, str(tmp_path)), queries_sql.ARCHIVED_PAGES, tmp_path, "pages")
