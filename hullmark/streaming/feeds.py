@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from hullmark.session import scratch_folder
+from hullmark.session import scratch_folder, scratch_scope
 from hullmark.sources.stored_table import StoredTable
 from hullmark.sources.tables import SCHEMAS, read_table, table_path
 
@@ -39,8 +39,14 @@ def start_job(
 
     Progress is kept in the output folder, beside the tables that it describes. After a stop Spark repeats the
     unfinished batch under the same number, and each stored table ignores a number that it has already applied.
+    Intermediate tables made from a batch's rows are removed when it ends, so that they do not pile up.
     """
-    writer = feed.writeStream.foreachBatch(apply_batch).option("checkpointLocation", f"{output_dir}/progress")
+
+    def apply_in_scope(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            apply_batch(batch, batch_id)
+
+    writer = feed.writeStream.foreachBatch(apply_in_scope).option("checkpointLocation", f"{output_dir}/progress")
     return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
 

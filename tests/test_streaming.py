@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from hullmark.operators.zones import positions_in_zones
 from hullmark.plans import live, live_sql
+from hullmark.session import materialize
 from hullmark.sources import files, stored_table
 from hullmark.sources.pages import quarantine_pages
 from hullmark.sources.positions import decode_response_lines, load_map_positions, rejected_lines, rejected_positions
@@ -209,3 +210,15 @@ def test_a_backfill_takes_every_row_once_in_several_batches(spark, awkward_dir,
     start_job(feed, lambda batch, _: batches.append(rows_of(batch)), str(tmp_path / "out")).awaitTermination()
     assert len(batches) >= 3
     assert_same_rows([row for batch in batches for row in batch], rows_of(rows))
+
+
+def test_a_batch_removes_its_intermediate_tables_and_not_those_of_other_jobs(spark, awkward_dir, tmp_path):
+    own, others = [], []
+
+    def apply_batch(batch, batch_id):
+        own.extend(materialize(batch).inputFiles())
+        others.extend(materialize(spark.range(1)).inputFiles())
+
+    start_job(replay(spark, awkward_dir, "map_positions"), apply_batch, str(tmp_path)).awaitTermination()
+    assert {files.exists(spark, path) for path in own} == {False}
+    assert {files.exists(spark, path) for path in others} == {True}
