@@ -36,6 +36,7 @@ _PART_TYPES = {
     "params": _records("section", "form", "label", "value_text"),
     "report_text": StringType(),
 }
+_PIECE_CHARS = 512
 
 PAGE_KINDS = tuple(_READERS)
 VESSEL_COLUMNS = ("ship_name", "ship_type", "country", "year_built", "gt", "dwt", "length_m", "width_m")
@@ -54,7 +55,19 @@ def scan_pages(pages: DataFrame, kind: str, parts: Sequence[str] = (), keep_reje
     passed = [field for field in pages.schema if field.name != "html"]
     schema = StructType(passed + [StructField(name, _PART_TYPES[name]) for name in added])
     read = partial(markup.read_pages, reader=_READERS[kind], parts=tuple(parts), schema=to_arrow_schema(schema))
-    return spread(pages).mapInArrow(read, schema)
+    return _in_pieces(spread(pages)).mapInArrow(read, schema)
+
+
+def _in_pieces(pages: DataFrame) -> DataFrame:
+    """Each page as successive rows with short pieces of its ``html``, and a closing row with the other columns.
+
+    Spark fills an Arrow batch up to 10,000 rows or 64 MB, and whole pages reach the latter. Short rows keep a batch
+    at a few MB without changing the caller's session. The pattern's last match is always the empty, closing one.
+    """
+    pieces = F.regexp_extract_all("html", F.lit(f"(?s).{{0,{_PIECE_CHARS}}}"), 0)
+    is_closing = F.expr("html IS NULL OR html = ''")
+    others = {name: F.when(is_closing, F.col(columns.quoted(name))) for name in pages.columns if name != "html"}
+    return pages.withColumn("html", F.explode_outer(pieces)).withColumns(others)
 
 
 def quarantine_pages(pages: DataFrame, kind: str) -> DataFrame:
