@@ -77,3 +77,7 @@ def test_long_tags_do_not_outlive_their_page():
 
 def test_building_the_registry_holds_few_pages_at_once(in_little_memory):
     assert in_little_memory(crawl.build_registry, "row_no", "imo") == [(no, str(no)) for no in NUMBERS]
+
+
+def test_refreshing_types_holds_few_pages_at_once(in_little_memory):
+    assert in_little_memory(crawl.refresh_registry_types, "page_no", "imo") == [(no, str(no)) for no in NUMBERS]
