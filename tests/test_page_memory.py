@@ -81,3 +81,8 @@ def test_building_the_registry_holds_few_pages_at_once(in_little_memory):
 
 def test_refreshing_types_holds_few_pages_at_once(in_little_memory):
     assert in_little_memory(crawl.refresh_registry_types, "page_no", "imo") == [(no, str(no)) for no in NUMBERS]
+
+
+def test_the_quarantine_holds_few_pages_at_once(in_little_memory):
+    expected = [("detail", no, "no_ais_data") for no in NUMBERS[::2]]
+    assert in_little_memory(crawl.quarantine_pages, "kind", "page_id", "reason") == expected
