@@ -86,3 +86,8 @@ def test_refreshing_types_holds_few_pages_at_once(in_little_memory):
 def test_the_quarantine_holds_few_pages_at_once(in_little_memory):
     expected = [("detail", no, "no_ais_data") for no in NUMBERS[::2]]
     assert in_little_memory(crawl.quarantine_pages, "kind", "page_id", "reason") == expected
+
+
+def test_comparing_listings_holds_few_pages_at_once(in_little_memory):
+    expected = sorted((str(no), "added") for no in NUMBERS[::2])
+    assert in_little_memory(crawl.listing_changes, "imo", "change") == expected
