@@ -91,3 +91,8 @@ def test_the_quarantine_holds_few_pages_at_once(in_little_memory):
 def test_comparing_listings_holds_few_pages_at_once(in_little_memory):
     expected = sorted((str(no), "added") for no in NUMBERS[::2])
     assert in_little_memory(crawl.listing_changes, "imo", "change") == expected
+
+
+def test_rebuilding_the_fleet_holds_few_pages_at_once(in_little_memory):
+    expected = sorted((str(no), no % 2 == 0) for no in NUMBERS)
+    assert in_little_memory(crawl.rebuild_fleet_database, "imo", "enriched") == expected
